@@ -52,6 +52,13 @@ def approx_pending_people(spark: SparkSession, folder: str) -> DataFrame:
     return counted.select("job_id", "pending_rows", "pending_people")
 
 
+EXACT_PENDING_PEOPLE_SQL = f"""
+WITH {sql.PENDING}
+SELECT job_id, count(ts) AS pending_rows, count(DISTINCT id) AS pending_people
+FROM jobs LEFT JOIN pending USING (job_id) GROUP BY job_id
+"""
+
+
 def next_chunk_per_job(spark: SparkSession, folder: str) -> DataFrame:
     """Each job's next chunk, in order and never larger than the job's chunk size."""
     tables = Tables(spark, folder)
