@@ -33,6 +33,7 @@ STATED_IN_SQL = [
     (records.csv_sink_round_trip, records.ALL_PEOPLE_SQL),
     (records.cursor_validation, records.CURSOR_VERDICTS_SQL),
     (chunks.next_chunk, chunks.OLDEST_EVENTS_SQL),
+    (chunks.tie_rule_comparison, chunks.TIE_RULES_SQL),
     (chunks.global_row_number, chunks.ROW_NUMBERS_SQL),
     (chunks.strict_drain, chunks.STRICT_FATES_SQL),
     (backlogs.pending_rows_per_job, backlogs.PENDING_ROWS_SQL),
@@ -40,11 +41,14 @@ STATED_IN_SQL = [
     (backlogs.next_chunk_per_job, backlogs.NEXT_CHUNKS_SQL),
     (backlogs.catch_up_plan, backlogs.CATCH_UP_CHUNKS_SQL),
     (backlogs.launch_all_jobs, backlogs.FLEET_LAUNCH_SQL),
+    (backlogs.catch_up_all_jobs, backlogs.CATCH_UP_COMMITS_SQL),
+    (backlogs.job_settings_check, backlogs.SETTINGS_PROBLEMS_SQL),
     (offsets.offset_lookup, offsets.CURRENT_OFFSETS_SQL),
     (offsets.ledger_audit, offsets.COMMIT_FLAGS_SQL),
     (offsets.rewind_jobs_to_time, offsets.REWOUND_OFFSETS_SQL),
     (offsets.start_new_jobs_at_latest, offsets.STARTING_OFFSETS_SQL),
     (offsets.future_offset_repair, offsets.REPAIRED_OFFSETS_SQL),
+    (offsets.recover_offsets_from_folders, offsets.RECOVERED_OFFSETS_SQL),
     (offsets.ledger_compaction, offsets.COMPACTED_LEDGER_SQL),
     (offsets.source_retention, offsets.RETAINED_ROWS_SQL),
     (transforms.row_transform_runs, transforms.FULL_NAMES_SQL),

@@ -1,95 +1,120 @@
-"""Launch every job once, in a fixed number of Spark jobs however many there are."""
+"""Launch every job at once, in a number of Spark jobs that does not grow with theirs.
+
+A folder per chunk would mean millions of tiny files. The chunks go to one Parquet folder
+`output/<ledger batch>` instead, sorted by `job_id` and with their commit's `new_offset` and
+`output_path`. All commits are then added in one step. Tied rows stay together.
+"""
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tidemark.errors import StaleOffsetError
 from tidemark.fleet.offsets import with_offsets
-from tidemark.fleet.pending import has_chunk_size, numbered_backlogs
+from tidemark.fleet.pending import numbered_backlogs
+from tidemark.fleet.settings import is_runnable
+from tidemark.operators.chains import plan_chunks
 from tidemark.operators.joins import lookup, rows_in_spans, sized
 from tidemark.storage.formats import PARQUET
 from tidemark.storage.ledger import Ledger
 from tidemark.storage.locations import Draft, Location
 from tidemark.storage.scratch import checkpoint
 
-# The source types that a job's settings may name.
-SOURCE_TYPES = ("csv", "mysql")
-
-
-def is_runnable() -> Column:
-    """Whether a job's settings name a known source type, a cursor column and a chunk size."""
-    described = F.col("source_type").isin(*SOURCE_TYPES) & (F.col("cursor_column") != "")
-    return F.coalesce(described, F.lit(False)) & has_chunk_size()
-
 
 def launch_all(jobs: DataFrame, records: DataFrame, ledger: Ledger, output: Location) -> DataFrame:
-    """Write each job's next chunk, tied rows included, and then add all commits in one step.
-
-    A folder per job would mean millions of tiny files. The chunks go to one Parquet folder
-    `output/<ledger batch>` instead, sorted by `job_id` and with their commit's `output_path`.
+    """Deliver each job's next chunk. A job with bad settings does not stop the others.
 
     Returns per job its `status` ('rejected', 'empty' or 'committed'), `previous_offset`,
     `new_offset`, `rows_in` and the new commit's `run_seq`.
     """
-    batch = ledger.next_batch()
-    commits = ledger.commits()
-    had_leftover = (output / batch).exists()
-    checked = jobs.select("job_id", "feed_id", "chunk_size", is_runnable().alias("runnable"))
-    states = with_offsets(checked, commits)
-    numbered, backlogs = numbered_backlogs(states.where("runnable"), records)
-    chunks = checkpoint(_named(_through_last_tie(backlogs, numbered), commits))
-
-    spans = chunks.select("job_id", "new_offset", "output_path", "first_row", "last_row")
-    rows = rows_in_spans(numbered, spans).repartitionByRange("job_id", "row_no")
-    written = rows.sortWithinPartitions("job_id", "row_no").drop("row_no", "first_row", "last_row")
-    with Draft(output) as draft:
-        PARQUET.write(written, draft)
-        if ledger.next_batch() != batch:
-            raise StaleOffsetError("the ledger was extended while the chunks were being written")
-        if had_leftover:
-            output.set_aside(str(batch))
-        draft.move_to(output / batch)
-    ledger.append(chunks.withColumnRenamed("new_offset", "offset_value"), batch)
-
+    launch = _FleetLaunch(jobs, records, ledger, output)
+    chunks = launch.deliver(_first_chunks(launch.backlogs, launch.numbered))
     status = (
         F.when(~F.col("runnable"), "rejected")
         .when(F.col("rows_in").isNull(), "empty")
         .otherwise("committed")
     )
-    return states.drop("run_seq").join(chunks, "job_id", "left").select(
-        "job_id",
-        status.alias("status"),
-        F.col("offset_value").alias("previous_offset"),
-        F.coalesce("new_offset", "offset_value").alias("new_offset"),
-        F.coalesce("rows_in", F.lit(0)).alias("rows_in"),
-        "run_seq",
+    return (
+        launch.jobs.drop("run_seq")
+        .join(chunks, "job_id", "left")
+        .select(
+            "job_id",
+            status.alias("status"),
+            F.col("offset_value").alias("previous_offset"),
+            F.coalesce("new_offset", "offset_value").alias("new_offset"),
+            F.coalesce("rows_in", F.lit(0)).alias("rows_in"),
+            "run_seq",
+        )
     )
 
 
-def _through_last_tie(backlogs: DataFrame, numbered: DataFrame) -> DataFrame:
-    """Stretch each chunk from its N-th row to the last row with the same cursor."""
+def catch_up_all(jobs: DataFrame, records: DataFrame, ledger: Ledger, output: Location) -> DataFrame:
+    """Deliver the chunks that repeating `launch_all` until nothing is left would, with one sort.
+
+    Returns the new commits: `job_id`, `run_seq`, `new_offset`, `rows_in` and `output_path`.
+    """
+    launch = _FleetLaunch(jobs, records, ledger, output)
+    ties = launch.numbered.groupBy("feed_id", F.col("ts").alias("cursor")).agg(
+        F.min("row_no").alias("first_row"), F.max("row_no").alias("last_row")
+    )
+    planned = plan_chunks(ties, launch.backlogs)
+    return launch.deliver(lookup(planned, launch.jobs.select("job_id", "run_seq"), ["job_id"]))
+
+
+class _FleetLaunch:
+    """The jobs' state when the launch began, and their backlogs as spans of numbered records."""
+
+    def __init__(self, jobs: DataFrame, records: DataFrame, ledger: Ledger, output: Location):
+        self._ledger, self._output = ledger, output
+        self._batch = ledger.next_batch()
+        self._commits = ledger.commits()
+        self._has_leftover = (output / self._batch).exists()
+        checked = jobs.select("job_id", "feed_id", "chunk_size", is_runnable().alias("runnable"))
+        self.jobs = with_offsets(checked, self._commits)
+        self.numbered, self.backlogs = numbered_backlogs(self.jobs.where("runnable"), records)
+
+    def deliver(self, spans: DataFrame) -> DataFrame:
+        """Write and commit spans of records. Each has a `chunk_no` and its job's last `run_seq`."""
+        chunks = checkpoint(self._as_commits(spans))
+        rows = (
+            rows_in_spans(self.numbered, chunks.drop("run_seq", "rows_in"))
+            .repartitionByRange("job_id", "row_no")
+            .sortWithinPartitions("job_id", "row_no")
+        )
+        with Draft(self._output) as draft:
+            PARQUET.write(rows.drop("row_no", "first_row", "last_row"), draft)
+            if self._ledger.next_batch() != self._batch:
+                raise StaleOffsetError("the ledger was extended while the chunks were written")
+            if self._has_leftover:
+                self._output.set_aside(str(self._batch))
+            draft.move_to(self._output / self._batch)
+        self._ledger.append(chunks.withColumnRenamed("new_offset", "offset_value"), self._batch)
+        return chunks.drop("first_row", "last_row")
+
+    def _as_commits(self, spans: DataFrame) -> DataFrame:
+        """Give each span its commit's number, size and `output_path`, which no earlier commit has."""
+        run_seq = F.coalesce("run_seq", F.lit(0)) + F.col("chunk_no")
+        plain = spans.withColumn("output_path", F.concat_ws("_", "job_id", "new_offset"))
+        taken = self._commits.select("output_path", F.lit(True).alias("is_taken")).distinct()
+        path = F.concat_ws("_", "output_path", F.when(F.col("is_taken"), run_seq))
+        return plain.join(taken, "output_path", "left").select(
+            "job_id",
+            run_seq.alias("run_seq"),
+            "new_offset",
+            (F.col("last_row") - F.col("first_row") + 1).alias("rows_in"),
+            path.alias("output_path"),
+            "first_row",
+            "last_row",
+        )
+
+
+def _first_chunks(backlogs: DataFrame, numbered: DataFrame) -> DataFrame:
+    """Stretch each job's first chunk from its N-th row to the last row with the same cursor."""
     cursors = numbered.select("feed_id", F.col("ts").alias("new_offset"), "row_no")
     wanted = backlogs.select("job_id", "run_seq", "first_row", F.col("nth_row").alias("row_no"))
     ends = checkpoint(cursors.join(sized(wanted), "row_no").drop("row_no"))
     tie = ["feed_id", "new_offset"]
     tied = lookup(cursors, ends.select(*tie).distinct(), tie, "left_semi")
-    return ends.join(tied.groupBy(*tie).agg(F.max("row_no").alias("last_row")), tie)
-
-
-def _named(chunks: DataFrame, commits: DataFrame) -> DataFrame:
-    """Give each chunk its commit's number, size and `output_path`, which no earlier commit has."""
-    run_seq = F.coalesce("run_seq", F.lit(0)) + 1
-    plain = chunks.withColumn("output_path", F.concat_ws("_", "job_id", "new_offset"))
-    taken = commits.select("output_path", F.lit(True).alias("is_taken")).distinct()
-    path = F.concat_ws("_", "output_path", F.when(F.col("is_taken"), run_seq))
-    return plain.join(taken, "output_path", "left").select(
-        "job_id",
-        run_seq.alias("run_seq"),
-        "new_offset",
-        (F.col("last_row") - F.col("first_row") + 1).alias("rows_in"),
-        path.alias("output_path"),
-        "first_row",
-        "last_row",
-    )
+    tie_ends = tied.groupBy(*tie).agg(F.max("row_no").alias("last_row"))
+    return ends.join(tie_ends, tie).withColumn("chunk_no", F.lit(1))

@@ -7,6 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tidemark.fleet.settings import has_chunk_size
 from tidemark.fleet.totals import (
     of_feeds,
     row_count,
@@ -25,10 +26,6 @@ from tidemark.storage.scratch import checkpoint, pin
 _SKETCH_BITS = 14
 
 
-def has_chunk_size() -> Column:
-    return F.coalesce(F.col("chunk_size") >= 1, F.lit(False))
-
-
 def pending_records(jobs: DataFrame, records: DataFrame) -> DataFrame:
     """Each job's records past its offset, with `job_id` and `offset_value`."""
     offsets = jobs.select("job_id", "feed_id", "offset_value")

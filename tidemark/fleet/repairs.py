@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tidemark.fleet.offsets import last_commit, last_commits
 from tidemark.fleet.totals import of_feeds, row_count, totals_by_job
-from tidemark.functions.columns import zero_filled
+from tidemark.functions.columns import count_rows, zero_filled
 from tidemark.functions.times import timestamp
 from tidemark.operators.joins import lookup
 from tidemark.storage.batches import Batches
@@ -55,8 +55,7 @@ def start_at_latest(jobs: DataFrame, records: DataFrame, ledger: Ledger, now: in
     `rows_pending`, the records beyond `now`.
     """
     batch = ledger.next_batch()
-    known = ledger.commits().select("job_id").distinct()
-    fresh = checkpoint(jobs.select("job_id", "feed_id").join(known, "job_id", "left_anti"))
+    fresh = _never_committed(jobs.select("job_id", "feed_id"), ledger)
     is_history = F.col("ts") <= now
     marks = records.groupBy("feed_id").agg(
         F.max(F.when(is_history, F.col("ts"))).alias("new_offset"),
@@ -65,10 +64,7 @@ def start_at_latest(jobs: DataFrame, records: DataFrame, ledger: Ledger, now: in
     )
     started = lookup(fresh, marks, ["feed_id"], "left").drop("feed_id")
     started = checkpoint(zero_filled(started, "rows_skipped", "rows_pending"))
-    firsts = started.where(F.col("new_offset").isNotNull()).select(
-        "job_id", F.lit(1).alias("run_seq"), F.col("new_offset").alias("offset_value")
-    )
-    ledger.append(firsts, batch)
+    ledger.append(_first_commits(started), batch)
     return started
 
 
@@ -106,3 +102,38 @@ def repair_future_offsets(
     )
     repaired = F.col("offset_value").alias("repaired_offset")
     return counted.select("job_id", "bad_offset", repaired, "hidden_rows", "future_rows")
+
+
+def recover_from_folders(jobs: DataFrame, outputs: DataFrame, ledger: Ledger, now: int) -> DataFrame:
+    """Give jobs without commits the offset that their output folders vouch for.
+
+    This rebuilds a lost ledger, or starts one for jobs that kept their offsets elsewhere. A folder
+    counts if it is named `<job_id>_<its greatest cursor>`, with or without a commit number after
+    that, and the cursor is not beyond `now`. A half-written folder that lacks its last row does
+    not. Returns those jobs with `new_offset`, null if no folder counts, and their `folders`.
+    """
+    batch = ledger.next_batch()
+    lost = _never_committed(jobs.select("job_id"), ledger)
+    ends = outputs.groupBy("output_path").agg(F.max("ts").alias("ts")).where(F.col("ts") <= now)
+    path, suffix = F.col("output_path"), F.concat(F.lit("_"), F.col("ts").cast("string"))
+    readings = F.array_distinct(F.array(path, F.regexp_replace(path, r"_[0-9]+\z", "")))
+    name = F.col("name")
+    owners = (
+        ends.withColumn("name", F.explode(readings))
+        .where(name.endswith(suffix))
+        .groupBy(F.left(name, F.length(name) - F.length(suffix)).alias("job_id"))
+        .agg(F.max("ts").alias("new_offset"), count_rows().alias("folders"))
+    )
+    recovered = checkpoint(zero_filled(lost.join(owners, "job_id", "left"), "folders"))
+    ledger.append(_first_commits(recovered), batch)
+    return recovered
+
+
+def _never_committed(jobs: DataFrame, ledger: Ledger) -> DataFrame:
+    return jobs.join(ledger.commits().select("job_id").distinct(), "job_id", "left_anti")
+
+
+def _first_commits(jobs: DataFrame) -> DataFrame:
+    return jobs.where(F.col("new_offset").isNotNull()).select(
+        "job_id", F.lit(1).alias("run_seq"), F.col("new_offset").alias("offset_value")
+    )

@@ -21,7 +21,8 @@ from pyspark.sql import functions as F
 
 from tidemark import tuning
 from tidemark.functions.columns import divide, divide_up
-from tidemark.storage.scratch import checkpoint, pin
+from tidemark.operators.joins import sized
+from tidemark.storage.scratch import Pinned, checkpoint, pin
 
 _STEP_COLUMNS = ("step", "chunk_first", "chunk_last", "cursor_before", "cursor")
 
@@ -91,7 +92,8 @@ def _hops(blocks: DataFrame, crossing: DataFrame, width: int, end_row: int) -> D
     from_before = crossed.select(size, F.explode(nth_rows).alias("nth_row")).select(
         size, (F.col("nth_row") - size + 1).alias("first_row")
     )
-    after_tie = crossed.join(blocks.where(F.col("first_row") < block_start), "block").select(
+    reaching_in = blocks.where(F.col("first_row") < block_start)
+    after_tie = crossed.hint("merge").join(reaching_in, "block").select(
         size, (F.col("last_row") + 1).alias("first_row")
     )
     ways_in = (
@@ -114,17 +116,18 @@ def _hops(blocks: DataFrame, crossing: DataFrame, width: int, end_row: int) -> D
 def _follow_all(starts: DataFrame, hops: DataFrame, most_hops: int, width: int) -> DataFrame:
     """Every state that the jobs reach by hopping. Each pass doubles the length of the hops."""
     goes_on = (F.col("first_row") <= F.col("end_row")) & (F.col("left_block") < _end_block(width))
-    reached = starts
+    reached, current = starts, pin(hops)
     for doubling in range(most_hops.bit_length()):
-        hops = checkpoint(_follow(hops, hops) if doubling else hops)
-        further = _follow(reached, hops).where(goes_on).drop("left_block")
+        if doubling:
+            current = pin(_follow(current.rows, current))
+        further = _follow(reached, current).where(goes_on).drop("left_block")
         reached = checkpoint(reached.unionByName(further))
     return reached
 
 
-def _follow(states: DataFrame, hops: DataFrame) -> DataFrame:
+def _follow(states: DataFrame, hops: Pinned) -> DataFrame:
     hop = F.struct("first_row", "chunks", "offset", "left_block").alias("hop")
-    leaving = hops.select("chunk_size", F.col("start").alias("first_row"), hop)
+    leaving = sized(hops).select("chunk_size", F.col("start").alias("first_row"), hop)
     moved = {
         "first_row": F.col("hop.first_row"),
         "chunks": F.col("chunks") + F.col("hop.chunks"),
@@ -142,7 +145,7 @@ def _walk_blocks(blocks: DataFrame, states: DataFrame, width: int, last_step_onl
     states = checkpoint(states.withColumn("block", _block(width)))
     rows_ahead = F.least(F.col("end_row") - F.col("first_row"), F.lit(width))
     steps = divide(rows_ahead, F.col("chunk_size")) + 1
-    lanes = states.groupBy("block").agg(divide_up(F.sum(steps), 2 * width).alias("lanes"))
+    lanes = sized(states.groupBy("block").agg(divide_up(F.sum(steps), 2 * width).alias("lanes")))
     ties = blocks.join(lanes, "block").select(
         "block", F.explode(F.sequence(F.lit(0), F.col("lanes") - 1)).alias("lane"), "cursor", "last_row"
     )

@@ -28,12 +28,13 @@ _BINS_PER_E_FOLD = 256
 class Chunk:
     """The rows of one launch and the position to save after them.
 
+    `rows_in` is None where counting would take a pass of its own and the write can do it instead.
     `rows_skipped` counts the tied rows that a strict order leaves behind.
     """
 
     rows: DataFrame
     end: Position
-    rows_in: int
+    rows_in: int | None
     rows_skipped: int = 0
 
 

@@ -21,9 +21,12 @@ def fits_broadcast(side: Pinned) -> bool:
 
 
 def sized(side: DataFrame | Pinned) -> DataFrame:
-    """Measure a join side, and mark it for broadcast if it turns out small enough."""
+    """Measure a join side, and have it broadcast if it is small enough and shuffled if not.
+
+    Spark's own estimate is not trusted either way; after an explode it can be far too low.
+    """
     side = _pinned(side)
-    return F.broadcast(side.rows) if fits_broadcast(side) else side.rows
+    return side.rows.hint("broadcast" if fits_broadcast(side) else "merge")
 
 
 def lookup(
@@ -40,11 +43,9 @@ def lookup(
     `how` is "inner", "left", "left_semi" or "left_anti"; `where` is a further join condition.
     """
     side = _pinned(side)
-    if fits_broadcast(side):
-        return _join(rows, F.broadcast(side.rows), on, how, where)
-    hot = _hot_keys(rows, on)
-    if hot.count == 0:
-        return _join(rows, side.rows, on, how, where)
+    hot = None if fits_broadcast(side) else _hot_keys(rows, on)
+    if hot is None or hot.count == 0:
+        return _join(rows, sized(side), on, how, where)
 
     def with_ways(frame: DataFrame) -> DataFrame:
         # There are at most as many hot keys as shuffle partitions.
@@ -55,22 +56,25 @@ def lookup(
     origins = rows.withColumn("_salt", F.spark_partition_id())
     salted = with_ways(origins).withColumn("_salt", F.col("_salt") % F.col("_ways"))
     every_salt = F.explode(F.sequence(F.lit(0), F.col("_ways") - 1))
-    copied = with_ways(side.rows).withColumn("_salt", every_salt)
+    copied = with_ways(side.rows).withColumn("_salt", every_salt).hint("merge")
     joined = _join(salted.drop("_ways"), copied.drop("_ways"), [*on, "_salt"], how, where)
     return joined.drop("_salt")
 
 
-def unseen(rows: DataFrame | Pinned, seen: DataFrame, on: Sequence[str]) -> DataFrame:
-    """The rows that have no equal in `seen`, nulls being equal. Both are distinct in `on`.
+def unseen(rows: DataFrame, seen: DataFrame, on: Sequence[str]) -> DataFrame:
+    """The rows that have no equal in `seen`, nulls being equal. Both are distinct in `on`."""
+    keyed = rows.withColumn("_record", _record(on))
+    return keyed.join(seen.select(_record(on).alias("_record")), "_record", "left_anti").drop("_record")
+
+
+def narrowed(stored: DataFrame, keys: Pinned) -> DataFrame:
+    """Drop the stored rows that match none of a few `keys`, so that they need not be shuffled.
 
-    When there are few rows, `seen` is first narrowed to their keys: scanned, but not shuffled.
+    If the keys are too many to broadcast, this would itself take a shuffle, and all rows stay.
     """
-    rows = _pinned(rows)
-    keyed = rows.rows.withColumn("_record", _record(on))
-    known = seen.select(_record(on).alias("_record"))
-    if fits_broadcast(rows):
-        known = known.join(F.broadcast(keyed.select("_record")), "_record", "left_semi")
-    return keyed.join(known, "_record", "left_anti").drop("_record")
+    if not fits_broadcast(keys):
+        return stored
+    return stored.join(F.broadcast(keys.rows), keys.rows.columns, "left_semi")
 
 
 def split_crowded(side: DataFrame, by: Sequence[str]) -> tuple[Pinned, Pinned | None]:

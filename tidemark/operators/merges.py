@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidemark.functions.columns import column
-from tidemark.operators.joins import lookup
+from tidemark.operators.joins import narrowed
 from tidemark.operators.ordering import OrderedGroups, neighbour, running_sum
 from tidemark.storage.scratch import pin
 
@@ -50,18 +50,17 @@ def history_changes(
             column(cursor).alias("valid_from"),
         )
     )
-    timeline = latest
+    timeline = latest.rows
     if history is not None:
-        touched = latest.rows.select(*key).distinct()
         unclosed = history.where(F.col("valid_to").isNull()).drop("valid_to")
-        current = newest_rows(lookup(unclosed, touched, key, "left_semi"), key, ["version_no"])
-        timeline = pin(latest.rows.unionByName(current))
+        current = newest_rows(narrowed(unclosed, latest.select(*key)), key, ["version_no"])
+        timeline = timeline.unionByName(current)
 
     content = F.struct(*map(column, values))
     is_stored = F.col("version_no").isNotNull()
     step = F.coalesce("version_no", F.lit(1))
     return (
-        OrderedGroups.of(timeline.rows, key, ["valid_from"], at_most=timeline.count)
+        OrderedGroups.of(timeline, key, ["valid_from"], at_most=latest.count + 1)
         .with_running(_before=neighbour(content))
         .where(~F.col("_before").eqNullSafe(content))
         .with_running(_versions=running_sum(step), valid_to=neighbour(F.col("valid_from"), after=True))

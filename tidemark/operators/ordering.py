@@ -91,7 +91,7 @@ class OrderedGroups:
     ) -> OrderedGroups:
         """Slice the rows if a group is too large for a plain window.
 
-        Finding that out reads `rows` once more, unless `at_most` already bounds their number.
+        Finding that out reads `rows` once more, unless `at_most` bounds the size of a group.
         """
         is_small = at_most is not None and at_most <= tuning.task_rows(rows.sparkSession)
         if is_small or (by and not _has_hot_group(rows, by)):

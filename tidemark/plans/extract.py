@@ -41,6 +41,8 @@ def extraction(
     sources = [source] if isinstance(source, Source) else list(source)
     if not sources:
         raise SettingsError("a job needs a source")
+    first, *others = sources
+    is_plain_table = first.is_database and not (others or first.schema or first.columns)
     return Job(
         job_id,
         source=lambda: reduce(DataFrame.unionByName, (one.load(spark) for one in sources)),
@@ -50,7 +52,8 @@ def extraction(
         ledger=Ledger(Location(spark, ledger)),
         transform=transform,
         on_invalid=on_invalid,
-        pin_chunks=any(one.may_change for one in sources),
+        pin_chunks=any(one.is_database for one in sources),
+        reach=first.table(spark).reach if is_plain_table else None,
     )
 
 

@@ -27,6 +27,9 @@ log = logging.getLogger(__name__)
 
 OnInvalid = Literal["fail", "report", "skip"]
 
+# For a cursor column, a position and a chunk size: a position that the chunk will not pass, if known.
+Reach = Callable[[str, Position | None, int], Position | None]
+
 
 @dataclass(frozen=True)
 class LaunchReport:
@@ -82,7 +85,8 @@ class Job:
 
     The position is taken from the chunk before `transform`, so the job advances even when the
     transform drops rows. Set `pin_chunks` if the source can change while a launch runs, as a
-    database can: the chunk is then read once, and counted and transformed from that copy.
+    database can: the chunk is then read once, and counted and transformed from that copy. A source
+    with an index can also offer a `reach`, so that a launch does not read its whole backlog.
     """
 
     job_id: str
@@ -94,6 +98,7 @@ class Job:
     transform: Transform = unchanged
     on_invalid: OnInvalid = "fail"
     pin_chunks: bool = False
+    reach: Reach | None = None
 
     def __post_init__(self) -> None:
         check_job_id(self.job_id)
@@ -144,7 +149,7 @@ class Job:
             position=chunk.end,
             run_seq=delivery.run_seq,
             folder=delivery.folder,
-            rows_in=chunk.rows_in,
+            rows_in=rows_out if chunk.rows_in is None else chunk.rows_in,
             rows_out=rows_out,
             rows_skipped=chunk.rows_skipped,
         )
@@ -195,6 +200,9 @@ class Job:
         return self.order.is_after(rows.schema, start)
 
     def _cut(self, rows: DataFrame, start: Position | None) -> Chunk | None:
+        bound = self.reach and self.reach(self.order.cursor, start, self.chunk_size)
+        if bound is not None:
+            rows = rows.where(self.order.is_before(rows.schema, bound, or_at=True))
         chunk = cut_chunk(rows, self.order, start, self.chunk_size)
         if chunk is None or not self.pin_chunks:
             return chunk

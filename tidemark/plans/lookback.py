@@ -42,11 +42,13 @@ class LookbackJob(Job):
 
     def _cut(self, rows: DataFrame, start: Position | None) -> Chunk | None:
         ahead = cut_chunk(rows, self.order, start, self.chunk_size)
-        records = ahead.rows.distinct() if ahead else rows.limit(0)
+        if ahead is None:
+            late = start and pin(self._latecomers(rows, start))
+            return Chunk(late.rows, start, late.count) if late and late.count else None
+        records = ahead.rows.distinct()
         if start is not None:
             records = records.unionByName(self._latecomers(rows, start))
-        fresh = pin(records)
-        return Chunk(fresh.rows, ahead.end if ahead else start, fresh.count) if fresh.count else None
+        return Chunk(records, ahead.end, rows_in=None)
 
     def _latecomers(self, rows: DataFrame, start: Position) -> DataFrame:
         in_reach = self._is_wanted(rows, start) & ~self.order.is_after(rows.schema, start)

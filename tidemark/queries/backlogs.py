@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tidemark.fleet import pending
-from tidemark.fleet.launch import launch_all
+from tidemark.fleet.launch import catch_up_all, launch_all
+from tidemark.fleet.settings import settings_problems
 from tidemark.queries import shared_sql as sql
 from tidemark.queries.setups import ledger_copy
 from tidemark.queries.tables import RECORD, Tables
@@ -81,8 +82,7 @@ def catch_up_plan(spark: SparkSession, folder: str) -> DataFrame:
     return pending.catch_up_chunks(tables.jobs_with_offsets(), tables.records("feed_id", "ts"))
 
 
-CATCH_UP_CHUNKS_SQL = f"""
-WITH RECURSIVE {sql.PENDING},
+_CATCH_UP = f"""{sql.PENDING},
 places AS MATERIALIZED (
     SELECT job_id, offset_value, chunk_size, ts,
            row_number() OVER (PARTITION BY job_id ORDER BY ts) AS place,
@@ -100,7 +100,10 @@ chunks AS (
     FROM chunks c
     JOIN places p ON p.job_id = c.job_id AND p.place = least(c.tie_end + c.chunk_size, c.total)
     WHERE c.tie_end < c.total
-)
+)"""
+
+CATCH_UP_CHUNKS_SQL = f"""
+WITH RECURSIVE {_CATCH_UP}
 SELECT job_id, chunk_no, previous_offset, new_offset, rows_in FROM chunks
 """
 
@@ -112,6 +115,8 @@ def launch_all_jobs(spark: SparkSession, folder: str) -> DataFrame:
     return launch_all(tables["extract_jobs"], records, ledger_copy(tables), workspace(spark, "chunks"))
 
 
+_RUNNABLE = "source_type IN ('csv', 'mysql') AND cursor_column <> '' AND chunk_size >= 1"
+
 FLEET_LAUNCH_SQL = f"""
 WITH {sql.PENDING},
 chunks AS (
@@ -119,11 +124,7 @@ chunks AS (
     FROM (SELECT * FROM pending QUALIFY rank() OVER (PARTITION BY job_id ORDER BY ts) <= chunk_size)
     GROUP BY job_id
 ),
-checked AS (
-    SELECT *, coalesce(source_type IN ('csv', 'mysql') AND cursor_column <> '' AND chunk_size >= 1,
-                       false) AS runnable
-    FROM jobs
-)
+checked AS (SELECT *, coalesce({_RUNNABLE}, false) AS runnable FROM jobs)
 SELECT j.job_id,
        CASE WHEN NOT runnable THEN 'rejected' WHEN rows_in IS NULL THEN 'empty' ELSE 'committed' END
            AS status,
@@ -132,3 +133,44 @@ SELECT j.job_id,
        CASE WHEN rows_in IS NOT NULL THEN coalesce(run_seq, 0) + 1 END AS run_seq
 FROM checked j LEFT JOIN chunks c ON c.job_id = j.job_id AND runnable
 """
+
+
+def catch_up_all_jobs(spark: SparkSession, folder: str) -> DataFrame:
+    """Deliver the whole backlog of every job with sound settings; one row per new commit."""
+    tables = Tables(spark, folder)
+    records, output = tables.records("feed_id", *RECORD), workspace(spark, "chunks")
+    return catch_up_all(tables["extract_jobs"], records, ledger_copy(tables), output)
+
+
+CATCH_UP_COMMITS_SQL = f"""
+WITH RECURSIVE {_CATCH_UP},
+commits AS (
+    SELECT job_id, coalesce(run_seq, 0) + chunk_no AS run_seq, new_offset, rows_in,
+           job_id || '_' || new_offset AS plain
+    FROM chunks JOIN (SELECT job_id, run_seq FROM jobs WHERE {_RUNNABLE}) USING (job_id)
+)
+SELECT job_id, run_seq, new_offset, rows_in,
+       if(plain IN (SELECT output_path FROM offset_commits), plain || '_' || run_seq, plain) AS output_path
+FROM commits
+"""
+
+
+def job_settings_check(spark: SparkSession, folder: str) -> DataFrame:
+    """What is wrong with each job's settings, and whether it keeps the job from launching."""
+    tables = Tables(spark, folder)
+    return settings_problems(tables["extract_jobs"], tables["feed_rows"])
+
+
+SETTINGS_PROBLEMS_SQL = """
+SELECT job_id, 'unknown_source_type' AS problem, true AS blocks FROM extract_jobs
+WHERE source_type IS NULL OR source_type NOT IN ('csv', 'mysql')
+UNION ALL SELECT job_id, 'no_cursor_column', true FROM extract_jobs WHERE coalesce(cursor_column, '') = ''
+UNION ALL SELECT job_id, 'bad_chunk_size', true FROM extract_jobs WHERE coalesce(chunk_size, 0) < 1
+UNION ALL SELECT job_id, 'no_path', false FROM extract_jobs
+WHERE source_type = 'csv' AND coalesce(source_path, '') = ''
+UNION ALL SELECT job_id, 'bad_header_option', false FROM extract_jobs
+WHERE source_type = 'csv' AND header_option NOT IN ('true', 'false')
+UNION ALL SELECT job_id, 'no_feed', false FROM extract_jobs WHERE feed_id IS NULL
+UNION ALL SELECT job_id, 'empty_feed', false FROM extract_jobs ANTI JOIN feed_rows USING (feed_id)
+WHERE feed_id IS NOT NULL
+"""

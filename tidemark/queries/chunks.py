@@ -3,15 +3,19 @@
 from __future__ import annotations
 
 from datetime import datetime
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from tidemark.functions.columns import count_rows
 from tidemark.functions.positions import Order, Position
 from tidemark.functions.times import micros_of
-from tidemark.operators.chunking import preview
+from tidemark.operators.chunking import cut_chunk, pending_rows, preview
 from tidemark.operators.ordering import number_rows
 from tidemark.plans.backlog import strict_fates
 from tidemark.queries import shared_sql as sql
+from tidemark.queries.setups import share_of
 from tidemark.queries.tables import RECORD, Tables
 
 _BY_FEED_AND_NAMES = ("feed_id", "id", "first_name", "last_name")
@@ -32,6 +36,40 @@ LIMIT 100
 """
 
 
+def tie_rule_comparison(spark: SparkSession, folder: str) -> DataFrame:
+    """The oldest tenth of the orders under each rule for ties: rows, high-water mark and losses."""
+    orders = Tables(spark, folder)["orders"]
+    rules = {
+        "with_ties": Order("o_orderdate"),
+        "by_key": Order("o_orderdate", ("o_orderkey",)),
+        "strict": Order("o_orderdate", ("o_orderkey",), strict=True),
+    }
+    size = share_of(pending_rows(orders, rules["with_ties"], None).count(), 10)
+    summaries = []
+    for name, order in rules.items():
+        chunk = cut_chunk(orders, order, None, size)
+        summary = (chunk.rows if chunk else orders.limit(0)).agg(
+            F.lit(name).alias("rule"),
+            count_rows().alias("rows_in"),
+            F.max(order.cursor).alias("high_water"),
+            F.lit(chunk.rows_skipped if chunk else 0).cast("long").alias("rows_skipped"),
+        )
+        summaries.append(summary)
+    return reduce(DataFrame.unionByName, summaries)
+
+
+TIE_RULES_SQL = f"""
+WITH {sql.keyed_chunks("orders", "o_orderdate", "o_orderkey", 10)},
+first_chunk AS (SELECT count(*) AS size, max(o_orderdate) AS high_water FROM chunked WHERE run_seq = 1),
+sizes AS (
+    SELECT *, (SELECT count(*) FROM orders WHERE o_orderdate <= high_water) AS tied FROM first_chunk
+)
+SELECT 'with_ties' AS rule, tied AS rows_in, high_water, 0 AS rows_skipped FROM sizes
+UNION ALL SELECT 'by_key', size, high_water, 0 FROM sizes
+UNION ALL SELECT 'strict', size, high_water, tied - size FROM sizes
+"""
+
+
 def global_row_number(spark: SparkSession, folder: str) -> DataFrame:
     """Number all feed rows in cursor order, so that chunks of any size can be cut from them."""
     records = Tables(spark, folder).records()

@@ -11,6 +11,7 @@ from tidemark.functions.columns import local_rows
 from tidemark.queries import shared_sql as sql
 from tidemark.queries.tables import NOW, Tables, with_ts
 from tidemark.reports import estimates, feeds, launches
+from tidemark.reports.capacity import advise_chunk_sizes
 from tidemark.reports.forecast import forecast_arrivals
 
 
@@ -137,3 +138,12 @@ def approx_hot_cursors(spark: SparkSession, folder: str) -> DataFrame:
 def arrival_forecast(spark: SparkSession, folder: str) -> DataFrame:
     """Each feed's expected arrivals in the week from March 25, next to what really came."""
     return forecast_arrivals(Tables(spark, folder)["feed_rows"], datetime(2024, 3, 25))
+
+
+def chunk_size_advice(spark: SparkSession, folder: str) -> DataFrame:
+    """Which jobs will fall behind in the week from March 25, if a launch may take five minutes."""
+    tables, week_start = Tables(spark, folder), datetime(2024, 3, 25)
+    past = tables["job_launches"]
+    largest_chunk = launches.fit_run_time(past, week_start).chunk_size_for(300)
+    forecast = forecast_arrivals(tables["feed_rows"], week_start)
+    return advise_chunk_sizes(tables["extract_jobs"], forecast, past, week_start, largest_chunk)

@@ -12,6 +12,7 @@ from tidemark.queries import shared_sql as sql
 from tidemark.queries.setups import ledger_copy
 from tidemark.queries.tables import NOW, Tables
 from tidemark.reports.ledger import audit_commits
+from tidemark.storage.ledger import Ledger
 from tidemark.storage.scratch import workspace
 
 
@@ -104,6 +105,22 @@ WHERE offset_value > {NOW} GROUP BY ALL
 """
 
 
+def recover_offsets_from_folders(spark: SparkSession, folder: str) -> DataFrame:
+    """Build a new ledger from the output folders alone, as after the loss of the old one."""
+    tables, ledger = Tables(spark, folder), Ledger(workspace(spark, "ledger"))
+    return repairs.recover_from_folders(tables["extract_jobs"], tables["chunk_outputs"], ledger, NOW)
+
+
+RECOVERED_OFFSETS_SQL = f"""
+WITH ends AS (SELECT output_path, max(ts) AS ts FROM chunk_outputs GROUP BY ALL HAVING max(ts) <= {NOW})
+SELECT job_id, max(ts) AS new_offset, count(ts) AS folders
+FROM extract_jobs LEFT JOIN ends
+  ON starts_with(output_path, job_id || '_' || ts)
+ AND regexp_full_match(output_path[length(job_id || '_' || ts) + 1:], '(_[0-9]+)?')
+GROUP BY job_id
+"""
+
+
 def ledger_compaction(spark: SparkSession, folder: str) -> DataFrame:
     """Archive all but each job's last three commit numbers and the commits since March 15."""
     commits = Tables(spark, folder)["offset_commits"]

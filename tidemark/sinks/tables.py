@@ -106,7 +106,7 @@ class History(TableSink):
             self.cursor,
             self.tie_break,
         )
-        return self.table.write(changes, draft, run_seq)
+        return self.table.write(changes, draft, run_seq, is_merged=True)
 
     def layout(self, no_rows: DataFrame) -> DataFrame:
         period = [column(self.cursor).alias(name) for name in ("valid_from", "valid_to")]

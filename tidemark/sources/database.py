@@ -4,15 +4,17 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 from dataclasses import dataclass, field
+from datetime import timedelta
 from functools import cached_property
 from itertools import pairwise
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import DateType, IntegerType, LongType, StructType, TimestampNTZType
 
 from tidemark.errors import SettingsError
-from tidemark.functions.columns import column
-from tidemark.functions.positions import from_offset, to_offset
+from tidemark.functions.positions import Order, Position
+from tidemark.functions.times import EPOCH
 
 # The time before which no change can still appear, for writers that stamp rows with NOW(6).
 MYSQL_HORIZON = (
@@ -20,6 +22,15 @@ MYSQL_HORIZON = (
 )
 
 _BINS_PER_PASS = 4096
+_LONGEST_SKIP = 2**31 - 1
+
+# How an offset is written in SQL, by the cursor's type.
+_LITERALS = {
+    IntegerType(): str,
+    LongType(): str,
+    DateType(): lambda days: f"'{(EPOCH + timedelta(days=days)).date()}'",
+    TimestampNTZType(): lambda micros: f"'{EPOCH + timedelta(microseconds=micros)}'",
+}
 
 
 @dataclass(frozen=True)
@@ -52,12 +63,23 @@ class DatabaseTable:
         An offset that has passed the stamp by then would skip them for good. `horizon_query` gives
         the earliest stamp that an open or future transaction may use, as `MYSQL_HORIZON` does.
         """
-        found = self.query(horizon_query).toDF("horizon")
-        horizon_type = found.schema["horizon"].dataType
-        [(horizon,)] = found.select(to_offset(F.col("horizon"), horizon_type)).collect()
+        horizon = self._position(horizon_query)
         if horizon is None:
             raise SettingsError("the horizon query must give a value even when nothing is open")
-        return self.read().where(column(cursor) < from_offset(horizon, horizon_type))
+        rows = self.read()
+        return rows.where(Order(cursor).is_before(rows.schema, horizon))
+
+    def reach(self, cursor: str, start: Position | None, size: int) -> Position | None:
+        """The cursor of the `size`-th row beyond the offset, found in the database's own index.
+
+        None if there are fewer such rows, or if the cursor's type has no portable literal.
+        """
+        name, literal = self._quoted(cursor), _LITERALS.get(self._schema[cursor].dataType)
+        if literal is None or size > _LONGEST_SKIP:
+            return None
+        beyond = f"{name} IS NOT NULL" if start is None else f"{name} > {literal(start.offset)}"
+        nth = f"LIMIT 1 OFFSET {size - 1}" if self._is_mysql else f"OFFSET {size - 1} ROWS FETCH NEXT 1 ROWS ONLY"
+        return self._position(f"SELECT {name} FROM {self.table} WHERE {beyond} ORDER BY {name} {nth}")
 
     def query(self, sql: str) -> DataFrame:
         """The result of a small query that the database answers by itself."""
@@ -73,6 +95,20 @@ class DatabaseTable:
         between = [f"{key} >= {low} AND {key} < {high}" for low, high in pairwise(cuts)]
         return [f"{key} < {cuts[0]} OR {key} IS NULL", *between, f"{key} >= {cuts[-1]}"]
 
+    @cached_property
+    def _schema(self) -> StructType:
+        return self._jdbc(self.table, None).schema
+
+    @property
+    def _is_mysql(self) -> bool:
+        return self.url.startswith(("jdbc:mysql:", "jdbc:mariadb:"))
+
+    def _position(self, sql: str) -> Position | None:
+        """The position at the single value that a query gives, if it gives one."""
+        found = self.query(sql).toDF("value")
+        offsets = found.dropna().select(Order("value").offset_of(found.schema)).collect()
+        return Position(offsets[0][0]) if offsets else None
+
     def _cuts(self) -> list[int]:
         """Where to divide the key so that ranges hold equally many rows, whatever its gaps.
 
@@ -105,7 +141,7 @@ class DatabaseTable:
         return [tuple(row) for row in bins.select(as_integers).collect()]
 
     def _quoted(self, name: str) -> str:
-        quote = "`" if self.url.startswith(("jdbc:mysql:", "jdbc:mariadb:")) else '"'
+        quote = "`" if self._is_mysql else '"'
         return quote + name.replace(quote, quote * 2) + quote
 
     def _jdbc(self, table: str, ranges: list[str] | None) -> DataFrame:

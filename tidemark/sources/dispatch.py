@@ -45,10 +45,16 @@ class Source:
                 raise SettingsError(f"a {self.type} source needs the option {option!r}")
 
     @property
-    def may_change(self) -> bool:
-        """Whether two passes over one loaded DataFrame can see different rows."""
+    def is_database(self) -> bool:
         return _READERS[self.type][0] is _read_database
 
+    def table(self, spark: SparkSession) -> DatabaseTable:
+        """The table that a database source describes."""
+        options = {name: str(value) for name, value in self.options.items()}
+        url, table = options.pop("url"), options.pop("table")
+        split_by, connections = options.pop("split_by", None), int(options.pop("connections", "1"))
+        return DatabaseTable(spark, url, table, split_by, connections, options)
+
     def load(self, spark: SparkSession) -> DataFrame:
         rows = _READERS[self.type][0](spark, self)
         return rows if self.columns is None else bind_by_position(rows, self.columns)
@@ -74,10 +80,7 @@ def _read_parquet(spark: SparkSession, source: Source) -> DataFrame:
 
 
 def _read_database(spark: SparkSession, source: Source) -> DataFrame:
-    options = {name: str(value) for name, value in source.options.items()}
-    url, table, split_by = options.pop("url"), options.pop("table"), options.pop("split_by", None)
-    connections = int(options.pop("connections", "1"))
-    rows = DatabaseTable(spark, url, table, split_by, connections, options).read()
+    rows = source.table(spark).read()
     if source.schema is None:
         return rows
     declared = StructType.fromDDL(source.schema)

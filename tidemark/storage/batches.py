@@ -67,13 +67,17 @@ class MergedTable:
         parts = self._parts(before)
         return PARQUET.read(parts) if parts else None
 
-    def write(self, changes: DataFrame, draft: Location, number: int) -> int:
-        """Put this table's share of batch `number` into its draft; returns the rows stored."""
-        parts = self._parts(number)
-        if parts and not self._is_due(parts):
-            return PARQUET.write(self.merge(changes), draft / self.name / "changes")
-        rows = PARQUET.read(parts).unionByName(changes) if parts else changes
-        return PARQUET.write(self.merge(rows), draft / self.name / "snapshot")
+    def write(self, changes: DataFrame, draft: Location, number: int, is_merged: bool = False) -> int:
+        """Put this table's share of batch `number` into its draft; returns the rows stored.
+
+        `is_merged` says that the changes already have one row per key.
+        """
+        parts, folder = self._parts(number), draft / self.name
+        if parts and self._is_due(parts):
+            whole = self.merge(PARQUET.read(parts).unionByName(changes))
+            return PARQUET.write(whole, folder / "snapshot")
+        merged = changes if is_merged else self.merge(changes)
+        return PARQUET.write(merged, folder / ("changes" if parts else "snapshot"))
 
     def _parts(self, before: int | None) -> list[Location]:
         """The last snapshot, followed by the changes since."""

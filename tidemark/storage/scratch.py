@@ -5,7 +5,7 @@ from __future__ import annotations
 import re
 import tempfile
 import uuid
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -51,6 +51,10 @@ class Pinned:
     size: int
     measures: dict[str, object]
 
+    def select(self, *names: str) -> Pinned:
+        """Some of the columns, for which the size still is a bound."""
+        return replace(self, rows=self.rows.select(*names))
+
 
 def pin(rows: DataFrame, **measures: Column) -> Pinned:
     """Checkpoint `rows` and, in the same pass, take their count, bytes and further aggregates."""

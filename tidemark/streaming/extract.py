@@ -12,7 +12,7 @@ from pyspark.sql.types import StructType
 from tidemark.functions.columns import column
 from tidemark.functions.positions import Order, Position
 from tidemark.operators.chunking import pending_rows
-from tidemark.operators.joins import unseen
+from tidemark.operators.joins import narrowed, unseen
 from tidemark.operators.transforms import Transform, unchanged
 from tidemark.storage.formats import PARQUET
 from tidemark.storage.locations import Location
@@ -49,7 +49,7 @@ class FirstCopies(BatchedStream):
 
     No watermark could promise that, and without one `dropDuplicates` would hold a second copy of
     the whole output as state. So the output is the memory. A copy has the same `cursor` as its
-    original, which limits the part of the output that a batch is compared with.
+    original, so a batch is compared only with the output rows that have one of its cursors.
     """
 
     cursor: str
@@ -62,7 +62,7 @@ class FirstCopies(BatchedStream):
         records = batch.where(cursor.isNotNull()).distinct()
         delivered = self.batches.read("records", before=number)
         if delivered is not None:
-            distinct = pin(records, low=F.min(cursor), high=F.max(cursor))
-            in_range = cursor.between(distinct.measures["low"], distinct.measures["high"])
-            records = unseen(distinct, delivered.where(in_range), batch.columns)
+            cursors = pin(batch.select(cursor).distinct(), low=F.min(cursor), high=F.max(cursor))
+            in_range = cursor.between(cursors.measures["low"], cursors.measures["high"])
+            records = unseen(records, narrowed(delivered.where(in_range), cursors), batch.columns)
         PARQUET.write(records.sortWithinPartitions(cursor), draft / "records")
