@@ -30,7 +30,8 @@ HEADERS = [
     "\ufeff",
     "",
 ]
-ODD_LINES = ["", " ", ",,,", "1,a", '1,"a,b,5', '1,a"b,c,5', '"1"x,a,b,5', '#,"""",\\,+05,x', '"",a,"b,c","6"']
+BROKEN_LINES = ['1,"a,b,5', '1,a"b,c,5', '"1"x,a,b,5']
+ODD_LINES = ["", " ", ",,,", "1,a", *BROKEN_LINES, '#,"""",\\,+05,x', '"",a,"b,c","6"']
 
 _TYPES = {
     "bigint": pa.int64(),
@@ -143,7 +144,8 @@ def _commits(dice: random.Random, jobs: list[tuple]) -> list[tuple]:
     commits = []
     for job_id in [*(job[0] for job in jobs), "retired"]:
         for _ in range(60 if job_id == jobs[0][0] else dice.choice([0, 1, 2, 2, 6])):
-            [offset] = dice.choices([_second(dice), 0, -5, 1705622400, HIGHEST, 9999999999], [12, 1, 1, 2, 1, 2])
+            offsets = [_second(dice), 0, -5, 1705622400, HIGHEST, 9999999999]
+            [offset] = dice.choices(offsets, [12, 1, 1, 2, 1, 2])
             path = dice.choice([f"{job_id}_{offset}"] * 4 + ["shared", None])
             rows_in = _maybe(dice, dice.randrange(12))
             commits.append((job_id, dice.randrange(1, 12), offset, rows_in, path, _moment(dice)))
@@ -217,8 +219,12 @@ def _others(dice: random.Random) -> dict[str, list[tuple]]:
             (dice.randrange(3), when(), _maybe(dice, 1, 0.5), dice.choice(NAMES), _maybe(dice, 0.5), None)
             for _ in range(300)
         ],
-        "embeddings": [(key, dice.choice(vectors), _maybe(dice, 1)) for key in [LOWEST, *range(-5, 6), HIGHEST]],
-        "orders": [(key, dice.choice([1, 1, 1, 2, 3, 9, None]), _maybe(dice, 1.25), when()) for key in range(60)],
+        "embeddings": [
+            (key, dice.choice(vectors), _maybe(dice, 1)) for key in [LOWEST, *range(-5, 6), HIGHEST]
+        ],
+        "orders": [
+            (key, dice.choice([1, 1, 1, 2, 3, 9, None]), _maybe(dice, 1.25), when()) for key in range(60)
+        ],
         "lineitem": [
             (dice.choice([7, dice.randrange(70)]), _maybe(dice, 1), dice.randrange(2), when())
             for _ in range(200)

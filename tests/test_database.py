@@ -7,9 +7,11 @@ from decimal import Decimal
 
 import pytest
 from pyspark.sql import functions as F
+from pyspark.sql.types import DataType
 
 from tests.support import bag, frame, plan_of, tuples
 from tidemark import ChunkFolders, Job, Ledger, Order, Parquet, Position, Source, extraction
+from tidemark.functions.positions import from_offset
 from tidemark.operators.chunking import pending_rows
 from tidemark.sources.database import DatabaseTable
 
@@ -35,7 +37,8 @@ def test_a_database_job_keeps_every_value_and_no_chunk_exceeds_its_size(spark, s
     people = frame(spark, values, "id bigint, at timestamp_ntz, balance decimal(12,2), note string")
     options = {"url": stored(people), "table": "people", "split_by": "id", "connections": 2}
     places = {"output": str(tmp_path / "out"), "ledger": str(tmp_path / "ledger")}
-    job = extraction(spark, Source("mysql", options), "job", "at", 2, key=["id"], output_format=Parquet(), **places)
+    source = Source("mysql", options)
+    job = extraction(spark, source, "job", "at", 2, key=["id"], output_format=Parquet(), **places)
     assert [report.rows_in for report in job.drain()] == [2, 1, 0]
     assert bag(job.delivered(), *people.columns) == bag(people)
 
@@ -48,9 +51,19 @@ def test_the_database_applies_the_whole_position(spark, stored):
     assert "Filter (" not in plan
 
 
+@pytest.mark.parametrize("data_type", ["bigint", "date", "timestamp_ntz"])
+def test_the_database_finds_how_far_a_chunk_reaches(spark, stored, data_type):
+    cursor_type = DataType.fromDDL(data_type)
+    values = F.array(*(from_offset(offset, cursor_type) for offset in (9, -1, 5, 5, 7)), F.lit(None))
+    table = DatabaseTable(spark, stored(spark.range(1).select(F.explode(values).alias("at"))), "people")
+    reaches = [table.reach("at", start, 3) for start in (None, Position(-1), Position(5))]
+    assert reaches == [Position(5), Position(7), None]
+
+
 def test_connections_get_equal_shares_despite_jumps_in_the_key(spark, stored):
     keys = [None, -(10**15), *range(-200, 200), *range(10**9, 10**9 + 400), 10**18]
-    table = DatabaseTable(spark, stored(frame(spark, [(key,) for key in keys], "id bigint")), "people", "id", 4)
+    url = stored(frame(spark, [(key,) for key in keys], "id bigint"))
+    table = DatabaseTable(spark, url, "people", split_by="id", connections=4)
     assert bag(table.read()) == {(key,): 1 for key in keys}
     sizes = [size for _, size in tuples(table.read().groupBy(F.spark_partition_id()).count())]
     assert len(sizes) == 4

@@ -13,6 +13,7 @@ from tidemark.functions.times import LAST_PLAUSIBLE_SECOND, seconds_of
 from tidemark.queries import backlogs, monitoring, runs
 from tidemark.queries.tables import Tables
 from tidemark.reports import estimates
+from tidemark.reports.capacity import advise_chunk_sizes
 from tidemark.reports.forecast import forecast_arrivals
 from tidemark.reports.launches import RunTimeModel
 
@@ -132,6 +133,30 @@ def test_a_chunk_size_follows_from_the_run_time_line():
     assert RunTimeModel(1, 0, None, None, None).chunk_size_for(60) is None
 
 
+def test_advice_weighs_the_forecast_against_launches_and_the_slot(spark):
+    jobs = [("fine", 1, 50), ("small", 1, 49), ("unset", 9, None), ("rare", 2, 10), ("idle", 1, 5)]
+    started = [(job[0], WEEK_START - timedelta(days=day)) for job in jobs[:4] for day in [0, *range(21, 30)]]
+    advised = advise_chunk_sizes(
+        frame(spark, jobs, "job_id string, feed_id bigint, chunk_size int"),
+        frame(spark, [(1, 99.5), (2, 500.0)], "feed_id bigint, forecast_rows double"),
+        frame(spark, started, "job_id string, started_at timestamp_ntz"),
+        WEEK_START,
+        largest_chunk=100,
+    )
+    assert set(tuples(advised, "job_id", "needed_chunk_size", "advice")) == {
+        ("fine", 50, "keeps_up"),
+        ("small", 50, "raise_chunk_size"),
+        ("unset", 0, "raise_chunk_size"),
+        ("rare", 250, "launch_more_often"),
+        ("idle", None, "not_scheduled"),
+    }
+
+
+def test_every_job_gets_advice(spark, folder):
+    advised = monitoring.chunk_size_advice(spark, folder).dropna(subset="advice")
+    assert bag(advised, "job_id") == bag(Tables(spark, folder)["extract_jobs"], "job_id")
+
+
 def test_an_ample_time_budget_drains_everything_in_growing_chunks(spark, folder):
     cursors = sorted(ts for (ts,) in tuples(Tables(spark, folder).records("ts")))
     launches = runs.time_budget_runs(spark, folder).collect()

@@ -7,8 +7,9 @@ import pytest
 from tests.support import bag, frame, tuples
 from tidemark import Ledger, Position
 from tidemark.fleet import delivery, outputs, repairs, retention
-from tidemark.fleet.launch import launch_all
+from tidemark.fleet.launch import catch_up_all, launch_all
 from tidemark.fleet.offsets import last_commits, with_offsets
+from tidemark.fleet.pending import near_next_chunks
 from tidemark.queries.tables import RECORD, Tables
 from tidemark.storage.formats import PARQUET
 
@@ -51,6 +52,30 @@ def test_fleet_launches_resume_and_write_what_they_commit(jobs, records, place):
     assert ledger.last("bad") is None
 
 
+def test_catching_up_at_once_equals_launching_until_empty(jobs, records, place):
+    looped, at_once = Ledger(place / "looped"), Ledger(place / "at_once")
+    for _ in range(4):
+        launch_all(jobs, records, looped, place / "out")
+    catch_up_all(jobs, records, at_once, place / "all")
+    assert bag(at_once.commits().drop("committed_at")) == bag(looped.commits().drop("committed_at"))
+    launches = [place / "out" / number for number in range(1, 5)]
+    assert bag(PARQUET.read([place / "all" / 1])) == bag(PARQUET.read(launches))
+
+
+def test_only_the_start_of_a_long_backlog_is_sorted(spark):
+    feed = spark.range(1_700_000_000, 1_710_000_000, 100).selectExpr("1 AS feed_id", "id AS ts")
+    offsets = [("a", 1, 1_700_000_000, 50), ("b", 1, 1_708_000_000, 50), ("c", 1, None, 50)]
+    jobs = frame(spark, offsets, "job_id string, feed_id int, offset_value bigint, chunk_size int")
+    assert 100 < near_next_chunks(jobs, feed).count() < 3000
+
+
+def test_a_lost_ledger_is_rebuilt_from_complete_folders(spark, jobs, place):
+    rows = [("a_20", 20), ("a_20_3", 20), ("a_30", 25), ("a_999", 999), ("b_-5", -5), ("a_b_7", 7)]
+    ledger = Ledger(place)
+    repairs.recover_from_folders(jobs, frame(spark, rows, "output_path string, ts bigint"), ledger, now=100)
+    assert set(tuples(ledger.commits(), "job_id", "offset_value")) == {("a", 20), ("b", -5)}
+
+
 def test_repairs_add_commits_and_keep_the_old_ones(jobs, records, place):
     ledger = Ledger(place / "ledger")
     ledger.commit("a", ledger.commit("a", None, Position(10)), Position(999))

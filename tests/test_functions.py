@@ -59,7 +59,7 @@ def test_every_short_line_splits_as_by_hand(spark):
 
 
 def test_header_names_ignore_only_ascii_case(spark):
-    headers = ["﻿ID,x", 'x,"Id",id', "İd,x", " id", "", '"id']
+    headers = ["\ufeffID,x", 'x,"Id",id', "İd,x", " id", "", '"id']
     rows = frame(spark, [(header,) for header in headers], "line string")
     places = tuples(rows, place_of(header_names(F.col("line")), "iD"))
     assert places == [(1,), (2,), (None,), (None,), (None,), (None,)]

@@ -81,10 +81,9 @@ def test_text_cursors_compare_as_numbers(job_on):
     assert folders_of(job) == {"job_10": "ab", "job_100": "c"}
 
 
-@pytest.mark.parametrize("schema", ["id string, ts string", "id string, ts bigint"])
-def test_rows_without_a_cursor_fail_or_are_reported(job_on, schema):
-    rows = [("a", None), ("b", "x"), ("c", "10")] if "ts string" in schema else [("a", None), ("b", None), ("c", 10)]
-    job = job_on(rows, schema=schema)
+@pytest.mark.parametrize(("kind", "cursors"), [("string", [None, "x", "10"]), ("bigint", [None, None, 10])])
+def test_rows_without_a_cursor_fail_or_are_reported(job_on, kind, cursors):
+    job = job_on(list(zip("abc", cursors)), schema=f"id string, ts {kind}")
     with pytest.raises(InvalidCursorError, match="2 rows"):
         job.launch()
     assert job.position() is None

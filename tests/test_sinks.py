@@ -66,9 +66,9 @@ def test_totals_count_a_person_once_a_day_and_refuse_a_replay(drained, place):
 
 def test_a_day_keeps_other_chunks_and_loses_a_failed_attempt(spark, place):
     first, second = date(2024, 1, 1), date(2024, 1, 2)
-    rows = [(1, first), (2, first), (4, second)]
+    source = frame(spark, [(1, first), (2, first), (4, second)], "ts int, day date")
     sink = DayPartitions(place / "table", "day")
-    job = Job("job", lambda: frame(spark, rows, "ts int, day date"), Order("ts"), 1, sink, Ledger(place / "ledger"))
+    job = Job("job", lambda: source, Order("ts"), 1, sink, Ledger(place / "ledger"))
     job.launch()
     with pytest.raises(drills.DrillFault):
         drills.failing_before_commit(replace(job, chunk_size=2)).launch()
@@ -90,7 +90,8 @@ def test_a_commit_by_hand_does_not_adopt_a_failed_merge(spark, place):
 def test_a_stopped_sync_leaves_the_old_mirror_and_a_second_one_finds_nothing(spark, place):
     source = frame(spark, [("a", None, 9), ("b", "new", 3), ("c", "C", 8)], SCHEMA)
     copy = frame(spark, [("a", "A", 1), ("b", "old", 5), ("gone", "G", None)], SCHEMA)
-    job = mirror.adopt_copy("job", lambda: source, copy, ["id"], "ts", place / "table", Ledger(place / "ledger"))
+    ledger = Ledger(place / "ledger")
+    job = mirror.adopt_copy("job", lambda: source, copy, ["id"], "ts", place / "table", ledger)
     with pytest.raises(drills.DrillFault):
         drills.failing_before_commit(job).launch()
     assert bag(job.delivered(), *copy.columns) == bag(copy)

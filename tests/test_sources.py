@@ -14,6 +14,7 @@ from tidemark.sources import csv_files
 from tidemark.sources.text_files import read_lines
 from tidemark.storage.formats import PARQUET
 
+LINES = "file_id int, line_no int, line_text string"
 PEOPLE = "id,first_name,last_name,timestamp\n3,Cy,\"O'Neil, Jr\",30\n1,Ann,,10\n2,Bea, Lee ,20\n"
 
 
@@ -39,7 +40,7 @@ def test_a_scan_guesses_nothing_and_a_broken_line_harms_no_other(spark, tmp_path
 
 def test_rejected_lines_keep_their_text_and_reason(spark, place):
     texts = ["id,a,b,ts", "1,a,b,5", '1,"a', "1,a", "1,a,b,x"]
-    lines = frame(spark, [(1, *line) for line in enumerate(texts, 1)], "file_id int, line_no int, line_text string")
+    lines = frame(spark, [(1, *line) for line in enumerate(texts, 1)], LINES)
     files = frame(spark, [(1, "true")], "file_id int, header_option string")
     csv_files.bind_and_quarantine(lines, files, place / "out")
     assert tuples(PARQUET.read([place / "out" / "accepted"]), "id", "ts") == [("1", 5)]
@@ -52,11 +53,7 @@ def test_rejected_lines_keep_their_text_and_reason(spark, place):
 
 def test_binding_by_header_reports_what_it_leaves_out(spark):
     texts = {1: ["TS,id", "5,a", "x,b", '"'], 2: ['"ts', "5"], 3: ["5"]}
-    lines = frame(
-        spark,
-        [(file_id, *line) for file_id, own in texts.items() for line in enumerate(own, 1)],
-        "file_id int, line_no int, line_text string",
-    )
+    lines = frame(spark, [(file, *line) for file, own in texts.items() for line in enumerate(own, 1)], LINES)
     files = frame(spark, [(1, "true"), (2, "true"), (3, None)], "file_id int, header_option string")
     bound = csv_files.bind_by_header(lines, files, {"id": "id", "cursor": "ts"}, "cursor")
     assert tuples(bound.where("reason IS NULL"), "id", "cursor") == [("a", 5)]

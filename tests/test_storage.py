@@ -7,10 +7,11 @@ from itertools import product
 from types import SimpleNamespace
 
 import pytest
+from pyspark.errors import SparkRuntimeException
 from pyspark.sql import functions as F
 
 from tests.support import bag, frame, tuples
-from tidemark import Csv, Ledger, Position, SettingsError, StaleOffsetError
+from tidemark import Csv, Ledger, Location, Position, SettingsError, StaleOffsetError
 from tidemark.storage.batches import Batches, MergedTable
 from tidemark.storage.locations import Draft
 from tidemark.storage.scratch import pin, shared_folder, workspace
@@ -27,6 +28,19 @@ def test_a_move_never_overwrites_or_merges(place):
     assert (place / "first" / "file").read_text() == "first"
 
 
+def test_other_file_systems_refuse_a_taken_name_too(spark, tmp_path):
+    mount = "fs.viewfs.mounttable.tests.link./shared"
+    spark.conf.set(mount, tmp_path.as_uri())
+    try:
+        ledger = Ledger(Location(spark, "viewfs://tests/shared/ledger"))
+        saved = ledger.commit("job", None, Position(1))
+        with pytest.raises(StaleOffsetError):
+            ledger.commit("job", None, Position(2))
+        assert ledger.last("job") == saved
+    finally:
+        spark.conf.unset(mount)
+
+
 def test_a_draft_that_was_not_moved_is_removed(place):
     with pytest.raises(KeyError), Draft(place) as draft:
         (draft / "file").write_text("half")
@@ -51,7 +65,7 @@ def test_pinning_measures_text_by_its_length(spark):
 
 
 def test_csv_gives_every_short_text_back(spark, place):
-    texts = ["".join(chars) for size in range(4) for chars in product('",\\ \r\n\0#N﻿', repeat=size)]
+    texts = ["".join(chars) for size in range(4) for chars in product('",\\ \r\n\0#N\ufeff', repeat=size)]
     texts += [None, "NULL", "x" * 50_000, "É 🌱"]
     rows = frame(spark, [(text, text) for text in texts], "first string, last string")
     assert Csv().write(rows, place / "out") == len(texts)
@@ -67,6 +81,11 @@ def test_csv_keeps_typed_values(spark, place):
     assert bag(Csv().read([place / "out"])) == bag(rows)
 
 
+def test_csv_refuses_a_row_that_it_would_lose(spark, place):
+    with pytest.raises(SparkRuntimeException, match="lone null"):
+        Csv().write(frame(spark, [("a",), (None,)], "only string"), place / "out")
+
+
 def test_csv_can_be_one_file_with_a_header(spark, place):
     rows = spark.range(0, 3, numPartitions=3).withColumn("name", F.lit(""))
     Csv(single_file=True).write(rows, place / "out")

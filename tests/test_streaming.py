@@ -80,7 +80,8 @@ def test_jobs_keep_their_start_offsets_while_the_ledger_advances(spark, place, p
     takeover.take_over(jobs)
     play(takeover, [(1, "a", 10), (1, "b", 50)], [(1, "c", 20), (1, "d", 60)])
     takeover.take_over(jobs)
-    assert set(tuples(takeover.summary())) == {("old", 10, 3, 60), ("new", None, 4, 60), ("idle", None, 0, None)}
+    summary = set(tuples(takeover.summary()))
+    assert summary == {("old", 10, 3, 60), ("new", None, 4, 60), ("idle", None, 0, None)}
     assert ledger.last("old").run_seq == 3
 
 

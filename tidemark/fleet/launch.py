@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from tidemark.errors import StaleOffsetError
 from tidemark.fleet.offsets import with_offsets
-from tidemark.fleet.pending import numbered_backlogs
+from tidemark.fleet.pending import near_next_chunks, numbered_backlogs, pending_for_some_job
 from tidemark.fleet.settings import is_runnable
 from tidemark.operators.chains import plan_chunks
 from tidemark.operators.joins import lookup, rows_in_spans, sized
@@ -28,8 +28,9 @@ def launch_all(jobs: DataFrame, records: DataFrame, ledger: Ledger, output: Loca
     Returns per job its `status` ('rejected', 'empty' or 'committed'), `previous_offset`,
     `new_offset`, `rows_in` and the new commit's `run_seq`.
     """
-    launch = _FleetLaunch(jobs, records, ledger, output)
-    chunks = launch.deliver(_first_chunks(launch.backlogs, launch.numbered))
+    launch = _FleetLaunch(jobs, ledger, output)
+    numbered, backlogs = numbered_backlogs(launch.runnable, near_next_chunks(launch.runnable, records))
+    chunks = launch.deliver(numbered, _first_chunks(backlogs, numbered))
     status = (
         F.when(~F.col("runnable"), "rejected")
         .when(F.col("rows_in").isNull(), "empty")
@@ -54,31 +55,32 @@ def catch_up_all(jobs: DataFrame, records: DataFrame, ledger: Ledger, output: Lo
 
     Returns the new commits: `job_id`, `run_seq`, `new_offset`, `rows_in` and `output_path`.
     """
-    launch = _FleetLaunch(jobs, records, ledger, output)
-    ties = launch.numbered.groupBy("feed_id", F.col("ts").alias("cursor")).agg(
+    launch = _FleetLaunch(jobs, ledger, output)
+    numbered, backlogs = numbered_backlogs(launch.runnable, pending_for_some_job(launch.runnable, records))
+    ties = numbered.groupBy("feed_id", F.col("ts").alias("cursor")).agg(
         F.min("row_no").alias("first_row"), F.max("row_no").alias("last_row")
     )
-    planned = plan_chunks(ties, launch.backlogs)
-    return launch.deliver(lookup(planned, launch.jobs.select("job_id", "run_seq"), ["job_id"]))
+    planned = lookup(plan_chunks(ties, backlogs), launch.jobs.select("job_id", "run_seq"), ["job_id"])
+    return launch.deliver(numbered, planned)
 
 
 class _FleetLaunch:
-    """The jobs' state when the launch began, and their backlogs as spans of numbered records."""
+    """The jobs' state when the launch began, and the way to write and commit from there."""
 
-    def __init__(self, jobs: DataFrame, records: DataFrame, ledger: Ledger, output: Location):
+    def __init__(self, jobs: DataFrame, ledger: Ledger, output: Location):
         self._ledger, self._output = ledger, output
         self._batch = ledger.next_batch()
         self._commits = ledger.commits()
         self._has_leftover = (output / self._batch).exists()
         checked = jobs.select("job_id", "feed_id", "chunk_size", is_runnable().alias("runnable"))
         self.jobs = with_offsets(checked, self._commits)
-        self.numbered, self.backlogs = numbered_backlogs(self.jobs.where("runnable"), records)
+        self.runnable = self.jobs.where("runnable")
 
-    def deliver(self, spans: DataFrame) -> DataFrame:
+    def deliver(self, numbered: DataFrame, spans: DataFrame) -> DataFrame:
         """Write and commit spans of records. Each has a `chunk_no` and its job's last `run_seq`."""
         chunks = checkpoint(self._as_commits(spans))
         rows = (
-            rows_in_spans(self.numbered, chunks.drop("run_seq", "rows_in"))
+            rows_in_spans(numbered, chunks.drop("run_seq", "rows_in"))
             .repartitionByRange("job_id", "row_no")
             .sortWithinPartitions("job_id", "row_no")
         )

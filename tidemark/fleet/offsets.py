@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tidemark.functions.columns import count_rows
 from tidemark.storage.ledger import COMMIT_ORDER
 from tidemark.storage.scratch import checkpoint
 
@@ -15,6 +16,11 @@ def last_commit(where: Column | None = None) -> Column:
     return F.max(commit if where is None else F.when(where, commit))
 
 
+def lowest_offset() -> Column:
+    """Aggregates jobs to their lowest `offset_value`, or to null if one of them has none."""
+    return F.when(F.count("offset_value") == count_rows(), F.min("offset_value"))
+
+
 def last_commits(commits: DataFrame) -> DataFrame:
     """`job_id`, `run_seq`, `committed_at` and `offset_value` of each job's last commit."""
     return commits.groupBy("job_id").agg(last_commit().alias("last")).select("job_id", "last.*")

@@ -4,19 +4,15 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tidemark import tuning
+from tidemark.fleet.offsets import lowest_offset
 from tidemark.fleet.settings import has_chunk_size
-from tidemark.fleet.totals import (
-    of_feeds,
-    row_count,
-    split_by_crowding,
-    swept_totals,
-    totals_by_job,
-)
+from tidemark.fleet.totals import of_feeds, row_count, split_by_crowding, swept_totals, totals_by_job
 from tidemark.functions.columns import count_rows, divide_up, zero_filled
-from tidemark.functions.cursors import is_past
+from tidemark.functions.cursors import is_past, log_bin
 from tidemark.operators.chains import plan_chunks
 from tidemark.operators.joins import lookup, rows_in_spans
 from tidemark.operators.ordering import OrderedGroups, number_rows, running_sum
@@ -25,6 +21,10 @@ from tidemark.storage.scratch import checkpoint, pin
 # 2^14 registers keep the standard error of a distinct count below 1%.
 _SKETCH_BITS = 14
 
+# Bins per e-fold. Without an offset they are measured from 0, and must be far finer to tell days apart.
+_BINS_PAST_OFFSET = 4
+_BINS_WITHOUT_OFFSET = 8192
+
 
 def pending_records(jobs: DataFrame, records: DataFrame) -> DataFrame:
     """Each job's records past its offset, with `job_id` and `offset_value`."""
@@ -73,15 +73,49 @@ def pending_distinct(jobs: DataFrame, records: DataFrame, of: str, name: str) ->
     return zero_filled(jobs.join(found, "job_id", "left"), "pending_rows", name)
 
 
+def pending_for_some_job(jobs: DataFrame, records: DataFrame) -> DataFrame:
+    """The records that at least one job has still to process, each once."""
+    lowest = jobs.groupBy("feed_id").agg(lowest_offset().alias("_lowest"))
+    return lookup(records, lowest, ["feed_id"], "left_semi", is_past(F.col("ts"), F.col("_lowest")))
+
+
+def near_next_chunks(jobs: DataFrame, records: DataFrame) -> DataFrame:
+    """The records of all next chunks, ties included, and few others, however long the backlogs are.
+
+    A coarse count of the cursors shows how far beyond its offset a job must look to fill a chunk.
+    A feed's jobs are pooled into a bounded number of lanes, so that none multiplies its records.
+    """
+    ts, highest, lane = F.col("ts"), F.col("_highest"), ["feed_id", "_lane"]
+    lane_no = F.pmod(F.xxhash64("job_id"), F.lit(tuning.fan_out(jobs.sparkSession)))
+    lanes = pin(
+        jobs.groupBy("feed_id", lane_no.alias("_lane")).agg(
+            lowest_offset().alias("_lowest"),
+            F.max("offset_value").alias("_highest"),
+            F.max("chunk_size").alias("_size"),
+        )
+    )
+    fineness = F.when(highest.isNull(), _BINS_WITHOUT_OFFSET).otherwise(_BINS_PAST_OFFSET)
+    bins = (
+        lookup(records.select("feed_id", "ts"), lanes, ["feed_id"], where=is_past(ts, highest))
+        .groupBy(*lane, "_size", log_bin(ts, F.coalesce(highest, F.lit(0)), fineness))
+        .agg(count_rows().alias("_rows"), F.max(ts).alias("_top"))
+    )
+    through = F.sum("_rows").over(Window.partitionBy(*lane).orderBy("_top"))
+    is_full = F.col("_through") >= F.col("_size")
+    tops = bins.withColumn("_through", through).where(is_full).groupBy(*lane).agg(F.min("_top").alias("_top"))
+    in_reach = is_past(ts, F.col("_lowest")) & F.coalesce(ts <= F.col("_top"), F.lit(True))
+    return lookup(records, lanes.rows.join(tops, lane, "left"), ["feed_id"], "left_semi", in_reach)
+
+
 def numbered_backlogs(
     jobs: DataFrame, records: DataFrame, tie_break: Sequence[str] = ()
 ) -> tuple[DataFrame, DataFrame]:
-    """Sort the pending records once, however many jobs share a feed.
+    """Sort the records once, however many jobs share a feed.
 
-    Returns them with a `row_no`, and the jobs that have a backlog with its `first_row`, its
-    `last_row` and the `nth_row` at which a chunk of the job's size is full or the backlog ends.
+    Returns them with a `row_no`, and the jobs that have some pending with their `first_row`, their
+    `last_row` and the `nth_row` at which a chunk of the job's size is full or the records end.
     """
-    numbered = number_rows(_pending_for_some_job(jobs, records), ["feed_id", "ts", *tie_break])
+    numbered = number_rows(records, ["feed_id", "ts", *tie_break])
     spans = _spans(jobs, numbered, F.col("row_no"), F.col("row_no"))
     nth_row = F.least(F.col("first_row") + F.col("chunk_size") - 1, "last_row")
     return numbered, spans.withColumn("nth_row", nth_row)
@@ -89,7 +123,8 @@ def numbered_backlogs(
 
 def next_chunks(jobs: DataFrame, records: DataFrame, tie_break: Sequence[str]) -> DataFrame:
     """Each job's first `chunk_size` pending records, with `job_id` and their `place` from 1."""
-    numbered, spans = numbered_backlogs(jobs.where(has_chunk_size()), records, tie_break)
+    jobs = jobs.where(has_chunk_size())
+    numbered, spans = numbered_backlogs(jobs, near_next_chunks(jobs, records), tie_break)
     chunks = spans.select("job_id", "first_row", F.col("nth_row").alias("last_row"))
     place = F.col("row_no") - F.col("first_row") + 1
     return rows_in_spans(numbered, chunks).select("job_id", place.alias("place"), *records.columns)
@@ -98,7 +133,7 @@ def next_chunks(jobs: DataFrame, records: DataFrame, tie_break: Sequence[str]) -
 def catch_up_chunks(jobs: DataFrame, records: DataFrame) -> DataFrame:
     """Every chunk that each job needs to catch up when tied rows stay together."""
     jobs = jobs.where(has_chunk_size())
-    wanted = _pending_for_some_job(jobs, records.select("feed_id", "ts"))
+    wanted = pending_for_some_job(jobs, records.select("feed_id", "ts"))
     counts = pin(wanted.groupBy("feed_id", "ts").agg(count_rows().alias("tied")))
     in_order = OrderedGroups.of(counts.rows, [], ["feed_id", "ts"], at_most=counts.count)
     ties = checkpoint(
@@ -116,14 +151,6 @@ def catch_up_chunks(jobs: DataFrame, records: DataFrame) -> DataFrame:
     )
 
 
-def _pending_for_some_job(jobs: DataFrame, records: DataFrame) -> DataFrame:
-    all_have_offsets = F.count("offset_value") == count_rows()
-    lowest = jobs.groupBy("feed_id").agg(
-        F.when(all_have_offsets, F.min("offset_value")).alias("_lowest")
-    )
-    return lookup(records, lowest, ["feed_id"], "left_semi", is_past(F.col("ts"), F.col("_lowest")))
-
-
 def _spans(jobs: DataFrame, numbered: DataFrame, first: Column, last: Column) -> DataFrame:
     spans = totals_by_job(jobs, numbered, first_row=(F.min, first), last_row=(F.max, last))
     return spans.where(F.col("first_row").isNotNull())

@@ -14,7 +14,7 @@ from tidemark.functions.times import timestamp
 from tidemark.operators.joins import lookup
 from tidemark.storage.batches import Batches
 from tidemark.storage.formats import PARQUET
-from tidemark.storage.ledger import Ledger
+from tidemark.storage.ledger import COMMIT_ORDER, Ledger
 from tidemark.storage.locations import Location
 from tidemark.storage.scratch import checkpoint
 
@@ -26,14 +26,13 @@ def rewind_to_time(ledger: Ledger, time: datetime) -> DataFrame:
     `new_offset` and `run_seq` that the ledger gives afterwards.
     """
     batch = ledger.next_batch()
-    order = ("run_seq", "committed_at", "offset_value", "offset_key")
-    commit = F.struct(*order)
+    commit = F.struct(*COMMIT_ORDER, "offset_key")
     states = ledger.commits().groupBy("job_id").agg(
         F.max(commit).alias("now"),
         F.max(F.when(F.col("committed_at") < timestamp(time), commit)).alias("then"),
     )
-    is_same = F.struct("now.offset_value", "now.offset_key") == F.struct("then.offset_value", "then.offset_key")
-    status = F.when(F.col("then").isNull(), "no_history").when(is_same, "unchanged").otherwise("rewound")
+    now, then = (F.struct(f"{state}.offset_value", f"{state}.offset_key") for state in ("now", "then"))
+    status = F.when(F.col("then").isNull(), "no_history").when(now == then, "unchanged").otherwise("rewound")
     states = checkpoint(states.withColumn("status", status))
     rewinds = states.where(F.col("status") == "rewound").select(
         "job_id", (F.col("now.run_seq") + 1).alias("run_seq"), "then.offset_value", "then.offset_key"

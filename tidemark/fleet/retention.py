@@ -7,7 +7,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tidemark.functions.columns import count_rows
+from tidemark.fleet.offsets import lowest_offset
 from tidemark.functions.cursors import parse_cursor
 from tidemark.functions.times import timestamp
 from tidemark.operators.joins import lookup
@@ -50,15 +50,13 @@ def compact_ledger(
 def archive_passed_rows(
     jobs: DataFrame, rows: DataFrame, cursor_text: str, target: Location
 ) -> DataFrame:
-    """Split raw feed rows into `target/archived`, which all of a feed's jobs have passed, and
-    `target/kept`, the new source.
+    """Move the raw rows that all of their feed's jobs have passed to `target/archived`.
 
-    A feed's `safe_offset` is the lowest offset of its jobs, and null if one has none or there is
-    no job. Returns it per feed, with `archived_rows` and `kept_rows` as counted in the two folders.
+    The others go to `target/kept`, the new source. A feed's `safe_offset` is the lowest offset of
+    its jobs, and null if one has none or there is no job. Returns it per feed, with `archived_rows`
+    and `kept_rows` as counted in the two folders.
     """
-    all_have_offsets = F.count("offset_value") == count_rows()
-    safe_offset = F.when(all_have_offsets, F.min("offset_value")).alias("safe_offset")
-    safe = pin(jobs.groupBy("feed_id").agg(safe_offset))
+    safe = pin(jobs.groupBy("feed_id").agg(lowest_offset().alias("safe_offset")))
     is_passed = parse_cursor(F.col(cursor_text)) <= F.col("safe_offset")
     publish_parts(
         lookup(rows, safe, ["feed_id"], "left"),

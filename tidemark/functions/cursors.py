@@ -24,3 +24,13 @@ def cursor_verdict(text: Column, parsed: Column) -> Column:
 def is_past(cursor: Column, offset: Column) -> Column:
     """Whether a cursor lies strictly above an offset; all do where the offset is null."""
     return offset.isNull() | (cursor > offset)
+
+
+def log_bin(offset: Column, origin: Column, bins_per_e_fold: Column | int) -> Column:
+    """A bin for counting offsets whose range is unknown: bins widen with the distance from `origin`.
+
+    Each bin is one unbroken range, and all 64-bit integers take at most 89 times `bins_per_e_fold`.
+    Distances that overflow give null, which is simply the farthest bin.
+    """
+    distance = F.try_subtract(offset, origin).cast("double")
+    return F.floor(F.signum(distance) * F.log1p(F.abs(distance)) * bins_per_e_fold)

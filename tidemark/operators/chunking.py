@@ -9,12 +9,13 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tidemark import tuning
 from tidemark.errors import SettingsError
 from tidemark.functions.columns import column, count_rows
+from tidemark.functions.cursors import log_bin
 from tidemark.functions.positions import Order, Position, to_offset
 from tidemark.operators.ordering import OrderedGroups, number_rows, running_sum
 
@@ -131,12 +132,10 @@ def _bin_of_row(pending: DataFrame, order: Order, rank: int, origin: int) -> tup
 
 
 def _histogram(rows: DataFrame, order: Order, origin: int) -> list[_Bin]:
-    """Bins that widen with their distance from `origin`, so no range has to be known.
-
-    The whole 64-bit range has fewer than 23,000 of them, and outliers do not blur the rest.
-    """
+    """The rows in fewer than 23,000 bins, which are finest around `origin`."""
     cursor, cursor_type = column(order.cursor), rows.schema[order.cursor].dataType
-    bins = rows.groupBy(_bin_no(order.offset_of(rows.schema), origin)).agg(
+    bin_no = log_bin(order.offset_of(rows.schema), F.lit(origin), _BINS_PER_E_FOLD)
+    bins = rows.groupBy(bin_no).agg(
         to_offset(F.min(cursor), cursor_type).alias("low"),
         to_offset(F.max(cursor), cursor_type).alias("high"),
         count_rows().alias("rows"),
@@ -144,12 +143,6 @@ def _histogram(rows: DataFrame, order: Order, origin: int) -> list[_Bin]:
     return [_Bin(*row) for row in sorted(bins.select("low", "high", "rows").collect())]
 
 
-def _bin_no(offset: Column, origin: int) -> Column:
-    """Distances that overflow give null, which is simply the farthest bin."""
-    distance = F.try_subtract(offset, F.lit(origin)).cast("double")
-    return F.floor(F.signum(distance) * F.log1p(F.abs(distance)) * _BINS_PER_E_FOLD)
-
-
 def _within(pending: DataFrame, order: Order, found: _Bin) -> DataFrame:
     schema = pending.schema
     from_low = ~order.is_before(schema, Position(found.low))

@@ -23,7 +23,7 @@ _PLACE = "_place"
 
 
 def number_rows(rows: DataFrame, order: Sequence[str], name: str = "row_no") -> DataFrame:
-    """Number all rows from 1 in ascending order, nulls first. Costs one shuffle."""
+    """Number all rows from 1 in ascending order, nulls first, with one shuffle and a checkpoint."""
     sliced = _sorted_slices(rows, order)
     slices = sliced.groupBy(_SLICE).agg(F.min(_PLACE), count_rows()).collect()
     shifts = [0] * (max((slice_no for slice_no, _, _ in slices), default=0) + 1)

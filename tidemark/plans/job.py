@@ -169,10 +169,14 @@ class Job:
         stored = self.sink.read_committed(self.ledger, self.job_id)
         if stored is not None:
             return stored
-        return self.sink.layout(self.transform(self._typed(self.source()).limit(0)))
+        return self.sink.layout(self.transform(self.typed_source().limit(0)))
+
+    def typed_source(self) -> DataFrame:
+        """The whole source, with a text cursor turned into a number or null."""
+        return self._typed(self.source())
 
     def read(self, start: Position | None) -> tuple[DataFrame, int | None]:
-        """The source with a typed cursor, and how many of its rows have none."""
+        """The rows to cut a chunk from after `start`, and how many rows of the source have no cursor."""
         source = self.source()
         rows = self._typed(source)
         self.order.check(rows.schema)

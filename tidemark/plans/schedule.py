@@ -38,7 +38,7 @@ class Schedule:
         """Launch `job` once per time. `shape` is applied to what each launch sees."""
 
         def source_at(time: datetime) -> DataFrame:
-            rows = job.source().where(self.is_seen(time) & self.is_settled(job, time))
+            rows = job.typed_source().where(self.is_seen(time) & self.is_settled(job, time))
             return rows if shape is None else shape(rows)
 
         reports = [replace(job, source=partial(source_at, time)).launch() for time in self.times]
@@ -75,7 +75,7 @@ class ScheduledRun:
         Each launch took exactly the visible rows between two positions, so the undelivered rows
         are found by a filter, without comparing source and output.
         """
-        rows, order = self.job.source(), self.job.order
+        rows, order = self.job.typed_source(), self.job.order
         taken = F.lit(False)
         for time, report in zip(self.schedule.times, self.reports):
             if report.run_seq is not None:
@@ -92,7 +92,7 @@ class ScheduledRun:
 
     def summary(self) -> DataFrame:
         """Per launch: the rows it took, those it held back, and those missed by then for good."""
-        rows, order = self.job.source(), self.job.order
+        rows, order = self.job.typed_source(), self.job.order
         counts = []
         for time, report in zip(self.schedule.times, self.reports):
             seen = self.schedule.is_seen(time) & column(order.cursor).isNotNull()

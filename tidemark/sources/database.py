@@ -78,8 +78,9 @@ class DatabaseTable:
         if literal is None or size > _LONGEST_SKIP:
             return None
         beyond = f"{name} IS NOT NULL" if start is None else f"{name} > {literal(start.offset)}"
-        nth = f"LIMIT 1 OFFSET {size - 1}" if self._is_mysql else f"OFFSET {size - 1} ROWS FETCH NEXT 1 ROWS ONLY"
-        return self._position(f"SELECT {name} FROM {self.table} WHERE {beyond} ORDER BY {name} {nth}")
+        nth = "LIMIT 1 OFFSET {}" if self._is_mysql else "OFFSET {} ROWS FETCH NEXT 1 ROWS ONLY"
+        in_order = f"SELECT {name} FROM {self.table} WHERE {beyond} ORDER BY {name}"
+        return self._position(f"{in_order} {nth.format(size - 1)}")
 
     def query(self, sql: str) -> DataFrame:
         """The result of a small query that the database answers by itself."""

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, DataFrameReader, DataFrameWriter, Observation
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from tidemark.functions.columns import column, count_rows
 from tidemark.storage.locations import Location
 
 SCHEMA_FILE = "_schema.json"
@@ -53,7 +54,7 @@ class Format(ABC):
     def write(self, rows: DataFrame, folder: Location, partition_by: Sequence[str] = ()) -> int:
         """Write a new folder and return the number of rows in it."""
         observation = Observation()
-        counted = self._arrange(rows).observe(observation, F.count(F.lit(1)).alias("rows"))
+        counted = self._arrange(rows).observe(observation, count_rows().alias("rows"))
         self._configure(counted.write).partitionBy(*partition_by).save(folder.path)
         save_schema(rows.schema, folder)
         return observation.get["rows"]
@@ -95,6 +96,10 @@ class Csv(Format):
     rows_per_file: int = 2_000_000
 
     def _arrange(self, rows: DataFrame) -> DataFrame:
+        if len(rows.columns) == 1:
+            # The row would be an empty line, which readers skip.
+            has_value = F.assert_true(column(rows.columns[0]).isNotNull(), "CSV cannot hold a lone null")
+            rows = rows.where(has_value.isNull())
         return rows.repartition(1) if self.single_file else rows
 
     def _configure(self, writer: DataFrameWriter) -> DataFrameWriter:
