@@ -75,7 +75,7 @@ def test_the_offset_waits_for_an_open_transaction(spark, stored, place):
     run = spark._jvm.java.sql.DriverManager.getConnection(url).createStatement().execute
     table = DatabaseTable(spark, url, "people")
     sink, ledger = ChunkFolders(place / "out"), Ledger(place / "ledger")
-    careless = Job("careless", table.read, Order("stamp"), 9, sink, ledger, pin_chunks=True)
+    careless = Job("careless", table.read, Order("stamp"), 9, sink, ledger, is_live=True)
     horizon = "SELECT MIN(stamp) AS horizon FROM stamps"
     careful = replace(careless, job_id="careful", source=lambda: table.read_settled("stamp", horizon))
 

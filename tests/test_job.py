@@ -122,6 +122,22 @@ def test_python_transforms_reshape_drop_and_fail(job_on):
     assert replace(job, transform=ids).launch().rows_out == 1
 
 
+def test_a_live_source_is_counted_and_written_from_one_reading(spark, tmp_path, job_on):
+    marker = tmp_path / "was read"
+
+    def changing(batches):
+        """The row 'b' is updated right after the first reading."""
+        is_first = not marker.exists()
+        marker.touch()
+        for _ in batches:
+            yield pa.record_batch({"id": ["a", "b", "c"], "ts": [1, 2 if is_first else 9, 3]})
+
+    source = spark.range(1, numPartitions=1).mapInArrow(changing, "id string, ts bigint")
+    job = replace(job_on([], order=KEYED, on_invalid="skip", is_live=True), source=lambda: source)
+    assert [report.rows_in for report in job.drain()] == [1, 2, 0]
+    assert folders_of(job) == {"job_2": "a", "job_9": "bc"}
+
+
 def test_every_failure_is_reported_and_leaves_no_trace_in_the_output(job_on):
     job = job_on(list(zip("abcde", range(5))))
     errors = drills.failure_drill(job)

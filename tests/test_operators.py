@@ -65,7 +65,7 @@ def test_running_values_in_both_directions(spark, any_plan):
 def test_a_hot_group_is_not_one_window(spark, split_plans):
     rows = spark.range(0, 8000, numPartitions=8).withColumn("key", F.lit(1))
     totals = OrderedGroups.of(rows, ["key"], ["id"]).with_running(before=running_sum(F.lit(1))).rows
-    assert largest_share(totals.where(F.col("before") == F.col("id"))) < 0.6
+    assert largest_share(totals.where(F.col("before") == F.col("id"))) < 0.2
     assert totals.where(F.col("before") != F.col("id")).isEmpty()
 
 

@@ -58,11 +58,10 @@ def test_an_older_row_never_replaces_a_newer_one(place, play):
     assert set(tuples(upsert.read().drop("arrived_at"))) == {(1, "a", 9, 2), (3, "b", 1, 1)}
 
 
-def test_marks_survive_restarts_and_only_changed_feeds_are_published(spark, place, play):
+def test_marks_survive_restarts_and_only_changed_feeds_are_published(place, play):
     marks = play(FeedMarks(place), [(1, "a", 9), (2, "b", None)], [(1, "c", 3)])
     assert set(tuples(marks.read())) == {(1, 2, 0, 9, AT), (2, 1, 1, None, AT)}
-    published = spark.read.parquet((marks.batches.root / 1 / "table" / "changes").path)
-    assert tuples(published, "feed_id") == [(1,)]
+    assert tuples(marks.changed_in(1), "feed_id") == [(1,)]
 
 
 def test_rows_are_late_only_behind_earlier_batches_of_their_feed(place, play):

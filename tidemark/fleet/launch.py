@@ -90,7 +90,10 @@ class _FleetLaunch:
                 raise StaleOffsetError("the ledger was extended while the chunks were written")
             if self._has_leftover:
                 self._output.set_aside(str(self._batch))
-            draft.move_to(self._output / self._batch)
+            try:
+                draft.move_to(self._output / self._batch)
+            except FileExistsError as error:
+                raise StaleOffsetError(f"another launch has just written batch {self._batch}") from error
         self._ledger.append(chunks.withColumnRenamed("new_offset", "offset_value"), self._batch)
         return chunks.drop("first_row", "last_row")
 

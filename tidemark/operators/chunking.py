@@ -72,40 +72,50 @@ def preview(rows: DataFrame, order: Order, position: Position | None, size: int)
     return pending_rows(rows, order, position).orderBy(*map(column, order.columns)).limit(size)
 
 
-def cut_chunk(rows: DataFrame, order: Order, position: Position | None, size: int) -> Chunk | None:
-    """The next chunk, or None if no row is pending."""
+def cut_chunk(
+    rows: DataFrame, order: Order, position: Position | None, size: int, index: DataFrame | None = None
+) -> Chunk | None:
+    """The next chunk, or None if no row is pending.
+
+    The search reads the order columns a few times. Where that is dear, or where they may change
+    meanwhile, give it a stored copy of them as `index`.
+    """
     check_chunk_size(size)
     pending = pending_rows(rows, order, position)
-    found = _bin_of_row(pending, order, size, origin=position.offset if position else 0)
+    searched = pending if index is None else pending_rows(index, order, position)
+    origin = position.offset if position else _any_offset(searched, order)
+    found = None if origin is None else _bin_of_row(searched, order, size, origin)
     if found is None:
         return None
-    last, before = found
-    ends_with_bin = before + last.rows <= size
-    if not order.key and (ends_with_bin or (last.low == last.high and not order.strict)):
-        return _chunk_through(pending, order, Position(last.high), before + last.rows)
-
-    end, earlier, tied = _position_of_row(pending, order, last, min(size - before, last.rows))
-    if order.strict:
-        return _strict_chunk(pending, order, end, before + earlier, tied, size)
-    return _chunk_through(pending, order, end, before + earlier + tied)
-
 
-def _chunk_through(pending: DataFrame, order: Order, end: Position, rows_in: int) -> Chunk:
-    return Chunk(pending.where(order.is_before(pending.schema, end, or_at=True)), end, rows_in)
-
-
-def _strict_chunk(
-    pending: DataFrame, order: Order, end: Position, earlier: int, tied: int, size: int
-) -> Chunk:
-    schema = pending.schema
-    taken = min(tied, size - earlier)
-    rows = pending.where(order.is_before(schema, end, or_at=taken == tied))
-    if taken < tied:
-        at_end = number_rows(pending.where(order.is_at(schema, end)), order.columns, "_copy")
-        rows = rows.unionByName(at_end.where(F.col("_copy") <= taken).drop("_copy"))
-    saved = Position(end.offset)
-    behind = pending.where(order.is_at(schema, saved) & order.is_after(schema, end))
-    return Chunk(rows, saved, earlier + taken, tied - taken + (behind.count() if order.key else 0))
+    last, before = found
+    if not order.key and (last.low == last.high or before + last.rows <= size):
+        end, earlier, tied = Position(last.high), before, last.rows
+    else:
+        end, within, tied = _position_of_row(searched, order, last, min(size - before, last.rows))
+        earlier = before + within
+    through_end = pending.where(order.is_before(rows.schema, end, or_at=True))
+    if not order.strict:
+        return Chunk(through_end, end, earlier + tied)
+
+    taken, saved = min(tied, size - earlier), Position(end.offset)
+    unreached = searched.where(order.is_at(rows.schema, saved) & order.is_after(rows.schema, end))
+    skipped = tied - taken + (unreached.count() if order.key else 0)
+    taken_rows = through_end if taken == tied else _into_tie(pending, order, end, taken)
+    return Chunk(taken_rows, saved, earlier + taken, skipped)
+
+
+def _into_tie(pending: DataFrame, order: Order, end: Position, taken: int) -> DataFrame:
+    """The rows before `end`, and `taken` of the rows at it, which the order cannot tell apart."""
+    at_end = number_rows(pending.where(order.is_at(pending.schema, end)), order.columns, "_copy")
+    before = pending.where(order.is_before(pending.schema, end))
+    return before.unionByName(at_end.where(F.col("_copy") <= taken).drop("_copy"))
+
+
+def _any_offset(pending: DataFrame, order: Order) -> int | None:
+    """Bins around an offset that occurs are far finer than around 0, which saves a pass."""
+    row = pending.select(order.offset_of(pending.schema)).first()
+    return None if row is None else row[0]
 
 
 def _bin_of_row(pending: DataFrame, order: Order, rank: int, origin: int) -> tuple[_Bin, int] | None:

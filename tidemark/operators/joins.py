@@ -130,14 +130,13 @@ def rows_in_spans(numbered: DataFrame, spans: DataFrame) -> DataFrame:
     """
     first = divide(F.col("first_row"), _ROWS_PER_BUCKET)
     last = divide(F.col("last_row"), _ROWS_PER_BUCKET)
-    stretch = F.col("_stretch")
-    stretch_end = F.least(stretch + _BUCKETS_PER_STRETCH - 1, last)
-    buckets = (
-        spans.withColumn("_stretch", F.explode(F.sequence(first, last, F.lit(_BUCKETS_PER_STRETCH))))
-        .repartition("first_row", "_stretch")
-        .withColumn("_bucket", F.explode(F.sequence(stretch, stretch_end)))
-        .drop("_stretch")
-    )
+    pinned = pin(spans, stretched=F.count_if(last - first >= _BUCKETS_PER_STRETCH))
+    every_stretch = F.explode(F.sequence(first, last, F.lit(_BUCKETS_PER_STRETCH)))
+    stretches = pinned.rows.withColumn("_stretch", every_stretch)
+    if pinned.measures["stretched"]:
+        stretches = stretches.repartition(tuning.partitions(spans.sparkSession), "first_row", "_stretch")
+    stretch_end = F.least(F.col("_stretch") + _BUCKETS_PER_STRETCH - 1, last)
+    buckets = stretches.withColumn("_bucket", F.explode(F.sequence("_stretch", stretch_end))).drop("_stretch")
     bucketed = numbered.withColumn("_bucket", divide(F.col("row_no"), _ROWS_PER_BUCKET))
     inside = F.col("row_no").between(F.col("first_row"), F.col("last_row"))
     return bucketed.join(sized(buckets), "_bucket").where(inside).drop("_bucket")

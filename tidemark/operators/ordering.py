@@ -108,8 +108,10 @@ class OrderedGroups:
     def with_running(self, **values: Running) -> OrderedGroups:
         """Add one column per running value."""
         if _SLICE not in self._rows.columns:
-            return replace(self, _rows=self._within(self.by, self.order, values))
-        local = self._within([*self.by, _SLICE], [_PLACE], values)
+            return replace(self, _rows=_windowed(self._rows, self.by, self.order, values))
+        # One task per slice; hashing them would put several into some tasks and none into others.
+        slices = self._rows.repartitionById(tuning.partitions(self._rows.sparkSession), _SLICE)
+        local = _windowed(slices, [*self.by, _SLICE], [_PLACE], values)
         same_group = F.col(_SLICE) == F.col("_carry.slice")
         for name in self.by:
             same_group &= column(name).eqNullSafe(F.col("_carry.by")[name])
@@ -121,14 +123,6 @@ class OrderedGroups:
         }
         return replace(self, _rows=joined.withColumns(combined).drop("_carry"))
 
-    def _within(self, by: Sequence[str], order: Sequence[str], values: dict) -> DataFrame:
-        return self._rows.withColumns(
-            {
-                name: value.over(value.value, _window(by, order, value.after))
-                for name, value in values.items()
-            }
-        )
-
     def _carries(self, values: dict[str, Running]) -> DataFrame:
         """For each slice of a group that has several, the running values of the other slices."""
         by = [column(name) for name in self.by]
@@ -172,6 +166,14 @@ def _has_hot_group(rows: DataFrame, by: Sequence[str]) -> bool:
     return bool(total) and largest > max(tuning.task_rows(spark), total / tuning.partitions(spark))
 
 
+def _windowed(
+    rows: DataFrame, by: Sequence[str], order: Sequence[str], values: dict[str, Running]
+) -> DataFrame:
+    return rows.withColumns(
+        {name: value.over(value.value, _window(by, order, value.after)) for name, value in values.items()}
+    )
+
+
 def _window(by: Sequence[str], order: Sequence[str], backwards: bool) -> WindowSpec:
     columns = [column(name).desc() if backwards else column(name) for name in order]
     return Window.partitionBy(*map(column, by)).orderBy(*columns)

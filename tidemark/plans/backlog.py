@@ -35,7 +35,7 @@ def drain_at_once(job: Job) -> DataFrame:
         raise SettingsError("draining at once needs an order with a unique key, and chunk folders")
     previous = job.ledger.last(job.job_id)
     start = previous and previous.position
-    source, _ = job.read(start)
+    source = job.read(start).rows
     numbered = number_rows(pending_rows(source, job.order, start), job.order.columns, "_row")
     chunked = numbered.withColumn(CHUNK_NO, divide_up(F.col("_row"), job.chunk_size)).drop("_row")
     output = job.transform(chunked)

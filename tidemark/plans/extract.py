@@ -52,7 +52,7 @@ def extraction(
         ledger=Ledger(Location(spark, ledger)),
         transform=transform,
         on_invalid=on_invalid,
-        pin_chunks=any(one.is_database for one in sources),
+        is_live=any(one.is_database for one in sources),
         reach=first.table(spark).reach if is_plain_table else None,
     )
 

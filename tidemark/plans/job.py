@@ -5,23 +5,23 @@ from __future__ import annotations
 import logging
 from collections.abc import Callable
 from dataclasses import dataclass, replace
-from typing import Literal
+from typing import Literal, NamedTuple
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
 from tidemark.errors import InvalidCursorError, SettingsError
 from tidemark.functions.columns import column
 from tidemark.functions.positions import Order, Position
-from tidemark.operators.chunking import Chunk, check_chunk_size, cut_chunk
+from tidemark.operators.chunking import Chunk, check_chunk_size, cut_chunk, pending_rows
 from tidemark.operators.transforms import Transform, unchanged
 from tidemark.operators.validation import with_cursor
 from tidemark.plans.delivery import Delivery
 from tidemark.sinks.base import Sink
 from tidemark.storage.ledger import Commit, Ledger, check_job_id, next_run_seq
 from tidemark.storage.locations import Draft
-from tidemark.storage.scratch import pin
+from tidemark.storage.scratch import checkpoint, pin
 
 log = logging.getLogger(__name__)
 
@@ -59,6 +59,14 @@ class LaunchReport:
         return self.position and self.position.offset
 
 
+class Reading(NamedTuple):
+    """A source as one launch sees it. `index` is a stored copy of its pending order columns."""
+
+    rows: DataFrame
+    index: DataFrame | None
+    rows_invalid: int | None
+
+
 @dataclass(frozen=True)
 class PreparedLaunch:
     """A launch whose chunk is written but not yet visible. `report` holds if it is committed."""
@@ -84,9 +92,9 @@ class Job:
     its report, or are skipped without the pass that counting takes.
 
     The position is taken from the chunk before `transform`, so the job advances even when the
-    transform drops rows. Set `pin_chunks` if the source can change while a launch runs, as a
-    database can: the chunk is then read once, and counted and transformed from that copy. A source
-    with an index can also offer a `reach`, so that a launch does not read its whole backlog.
+    transform drops rows. Set `is_live` if the source can change while a launch runs, as a
+    database can: its cursors and then the chunk are each read once, into a checkpoint. A source
+    that can look ahead cheaply may offer a `reach`, so that a launch does not read its whole backlog.
     """
 
     job_id: str
@@ -97,7 +105,7 @@ class Job:
     ledger: Ledger
     transform: Transform = unchanged
     on_invalid: OnInvalid = "fail"
-    pin_chunks: bool = False
+    is_live: bool = False
     reach: Reach | None = None
 
     def __post_init__(self) -> None:
@@ -127,9 +135,9 @@ class Job:
         previous = self.ledger.last(self.job_id)
         start = previous and previous.position
         log.info("job %s starts from %s", self.job_id, start)
-        rows, rows_invalid = self.read(start)
-        report = LaunchReport(self.job_id, "empty", start, start, rows_invalid=rows_invalid)
-        chunk = self._cut(rows, start)
+        reading = self.read(start)
+        report = LaunchReport(self.job_id, "empty", start, start, rows_invalid=reading.rows_invalid)
+        chunk = self._cut(reading, start)
         if chunk is None:
             log.info("job %s has no pending rows", self.job_id)
             return PreparedLaunch(report)
@@ -175,40 +183,43 @@ class Job:
         """The whole source, with a text cursor turned into a number or null."""
         return self._typed(self.source())
 
-    def read(self, start: Position | None) -> tuple[DataFrame, int | None]:
-        """The rows to cut a chunk from after `start`, and how many rows of the source have no cursor."""
+    def read(self, start: Position | None) -> Reading:
+        """Open the source for a launch from `start`, and deal with rows that have no cursor."""
         source = self.source()
-        rows = self._typed(source)
+        rows, index = self._typed(source), None
         self.order.check(rows.schema)
         is_invalid = column(self.order.cursor).isNull()
         if rows is not source:
-            # Parsing text is the dear part, so it is done once and what is still needed is kept.
-            needed = rows.where(is_invalid | self._is_wanted(rows, start))
-            pinned = pin(needed, invalid=F.count_if(is_invalid))
-            rows, invalid = pinned.rows, pinned.measures["invalid"]
+            # Parsing text is the dear part, so one pass both checks the cursors and keeps them.
+            needed = rows.where(is_invalid | self.order.is_after(rows.schema, start))
+            pinned = pin(self._order_columns(needed), invalid=F.count_if(is_invalid))
+            index, invalid = pinned.rows, pinned.measures["invalid"]
         else:
             invalid = None if self.on_invalid == "skip" else rows.where(is_invalid).count()
         if invalid and self.on_invalid == "fail":
             raise InvalidCursorError(f"{invalid} rows have no valid {self.order.cursor!r}")
         if invalid and self.on_invalid == "report":
             log.warning("job %s leaves out %d rows without a cursor", self.job_id, invalid)
-        return rows, invalid
-
-    def _typed(self, rows: DataFrame) -> DataFrame:
-        cursor = self.order.cursor
-        if cursor in rows.columns and isinstance(rows.schema[cursor].dataType, StringType):
-            return with_cursor(rows, cursor, cursor)
-        return rows
+        return Reading(rows, index, invalid)
 
-    def _is_wanted(self, rows: DataFrame, start: Position | None) -> Column:
-        return self.order.is_after(rows.schema, start)
-
-    def _cut(self, rows: DataFrame, start: Position | None) -> Chunk | None:
+    def _cut(self, reading: Reading, start: Position | None) -> Chunk | None:
+        rows, index, _ = reading
         bound = self.reach and self.reach(self.order.cursor, start, self.chunk_size)
         if bound is not None:
             rows = rows.where(self.order.is_before(rows.schema, bound, or_at=True))
-        chunk = cut_chunk(rows, self.order, start, self.chunk_size)
-        if chunk is None or not self.pin_chunks:
+        if self.is_live and index is None:
+            index = checkpoint(self._order_columns(pending_rows(rows, self.order, start)))
+        chunk = cut_chunk(rows, self.order, start, self.chunk_size, index)
+        if chunk is None or not self.is_live:
             return chunk
         pinned = pin(chunk.rows)
         return replace(chunk, rows=pinned.rows, rows_in=pinned.count)
+
+    def _typed(self, rows: DataFrame) -> DataFrame:
+        cursor = self.order.cursor
+        if cursor in rows.columns and isinstance(rows.schema[cursor].dataType, StringType):
+            return with_cursor(rows, cursor, cursor)
+        return rows
+
+    def _order_columns(self, rows: DataFrame) -> DataFrame:
+        return rows.select([column(name) for name in self.order.columns])

@@ -4,15 +4,15 @@ from __future__ import annotations
 
 from dataclasses import dataclass, field
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tidemark.errors import SettingsError
 from tidemark.functions.positions import Position
-from tidemark.operators.chunking import Chunk, cut_chunk
+from tidemark.operators.chunking import Chunk
 from tidemark.operators.joins import unseen
 from tidemark.operators.transforms import unchanged
-from tidemark.plans.job import Job
+from tidemark.plans.job import Job, Reading
 from tidemark.sinks.folders import ChunkFolders
 from tidemark.storage.scratch import pin
 
@@ -37,31 +37,22 @@ class LookbackJob(Job):
         if not plain or not isinstance(self.sink, ChunkFolders):
             raise SettingsError("a look-back needs chunk folders, a plain cursor and no transform")
 
-    def _is_wanted(self, rows: DataFrame, start: Position | None) -> Column:
-        return self.order.is_after(rows.schema, self._floor(start))
-
-    def _cut(self, rows: DataFrame, start: Position | None) -> Chunk | None:
-        ahead = cut_chunk(rows, self.order, start, self.chunk_size)
+    def _cut(self, reading: Reading, start: Position | None) -> Chunk | None:
+        ahead = super()._cut(reading, start)
         if ahead is None:
-            late = start and pin(self._latecomers(rows, start))
+            late = start and pin(self._latecomers(reading.rows, start))
             return Chunk(late.rows, start, late.count) if late and late.count else None
         records = ahead.rows.distinct()
         if start is not None:
-            records = records.unionByName(self._latecomers(rows, start))
+            records = records.unionByName(self._latecomers(reading.rows, start))
         return Chunk(records, ahead.end, rows_in=None)
 
     def _latecomers(self, rows: DataFrame, start: Position) -> DataFrame:
-        in_reach = self._is_wanted(rows, start) & ~self.order.is_after(rows.schema, start)
-        behind = rows.where(in_reach).distinct()
-        commits, floor = self.ledger.commits([self.job_id]), self._floor(start)
-        if floor is not None:
+        """The records within the look-back that no committed folder holds."""
+        commits, floor = self.ledger.commits([self.job_id]), None
+        if start.offset - self.lookback >= _LOWEST_OFFSET:
+            floor = Position(start.offset - self.lookback)
             commits = commits.where(F.col("offset_value") > floor.offset)
-        delivered = self.sink.read(commits)
-        if delivered is None:
-            return behind
-        return unseen(behind, delivered.where(in_reach), rows.columns)
-
-    def _floor(self, start: Position | None) -> Position | None:
-        if start is None or start.offset - self.lookback < _LOWEST_OFFSET:
-            return None
-        return Position(start.offset - self.lookback)
+        in_reach = self.order.is_after(rows.schema, floor) & ~self.order.is_after(rows.schema, start)
+        behind, delivered = rows.where(in_reach).distinct(), self.sink.read(commits)
+        return behind if delivered is None else unseen(behind, delivered.where(in_reach), rows.columns)

@@ -33,7 +33,8 @@ def incremental_upsert(spark: SparkSession, folder: str) -> DataFrame:
     sink = partial(NewestRecords, key=PERSON_KEY, newest_by=NEWEST_BY)
     job = feed_job(Tables(spark, folder), _PARTS, ("feed_id", *RECORD, "arrived_at"), sink=sink)
     drain_with_repeat(job)
-    log.info("%d rows have no id and are left out", job.source().where(~has_key(PERSON_KEY)).count())
+    if without_id := job.source().where(~has_key(PERSON_KEY)).count():
+        log.warning("%d rows have no id and are left out", without_id)
     return job.delivered()
 
 

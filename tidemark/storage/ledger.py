@@ -2,8 +2,10 @@
 
 A single launch adds a one-line file `jobs/<job_id>/<run_seq>.json`. Work on many jobs at once adds
 a Parquet folder `batches/<number>`. Either name can be taken only once, which is what refuses a
-writer that started from an outdated state. A job's position is that of its last commit, not its
-greatest, so a rewind is just another commit.
+writer that started from an outdated state. The two kinds do not exclude each other, so pause a
+job's own launches while a batch moves it; `reports.ledger` flags such rivals afterwards.
+
+A job's position is that of its last commit, not its greatest, so a rewind is just another commit.
 """
 
 from __future__ import annotations

@@ -10,7 +10,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from tidemark.functions.columns import count_rows
+from tidemark.operators.merges import newest_rows
 from tidemark.sinks.tables import NewestRecords
+from tidemark.storage.formats import PARQUET
 from tidemark.storage.locations import Location
 from tidemark.streaming.base import BatchedStream
 
@@ -35,24 +37,31 @@ class StreamUpsert(BatchedStream):
 
 
 @dataclass(frozen=True)
-class FeedMarks(StreamUpsert):
+class FeedMarks(BatchedStream):
     """Each feed's `rows_seen`, `invalid_rows`, `high_water` and `last_arrived_at` so far.
 
     The totals are Spark's own state: one row per feed, reduced before the shuffle, and without a
-    watermark, so no row is too late and a quiet feed is not forgotten. Every batch publishes the
-    feeds that it changed. The stream has `feed_id`, `arrived_at` and `ts`, null where invalid.
+    watermark, so no row is too late and a quiet feed is not forgotten. The stream has `feed_id`,
+    `arrived_at` and `ts`, which is null where the cursor is invalid.
     """
 
-    key: Sequence[str] = ("feed_id",)
-    newest_by: Sequence[str] = ("rows_seen",)
-
     def writer(self, stream: DataFrame) -> DataStreamWriter:
-        return super().writer(self.totals(stream)).outputMode("update")
-
-    def totals(self, rows: DataFrame) -> DataFrame:
-        return rows.groupBy(*self.key).agg(
+        totals = stream.groupBy("feed_id").agg(
             count_rows().alias("rows_seen"),
             F.count_if(F.col("ts").isNull()).alias("invalid_rows"),
             F.max("ts").alias("high_water"),
             F.max("arrived_at").alias("last_arrived_at"),
         )
+        return super().writer(totals).outputMode("update")
+
+    def changed_in(self, number: int) -> DataFrame:
+        """The feeds that a batch changed, as it left them."""
+        return PARQUET.read([self.batches.root / number / "changed"])
+
+    def read(self) -> DataFrame | None:
+        """The latest state that was published for each feed."""
+        published = self.batches.read("changed")
+        return None if published is None else newest_rows(published, ["feed_id"], ["rows_seen"])
+
+    def _write(self, batch: DataFrame, draft: Location, number: int) -> None:
+        PARQUET.write(batch, draft / "changed")
