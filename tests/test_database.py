@@ -2,7 +2,7 @@
 
 import uuid
 from dataclasses import replace
-from datetime import datetime
+from datetime import datetime, timedelta
 from decimal import Decimal
 
 import pytest
@@ -43,6 +43,24 @@ def test_a_database_job_keeps_every_value_and_no_chunk_exceeds_its_size(spark, s
     assert bag(job.delivered(), *people.columns) == bag(people)
 
 
+@pytest.fixture
+def machine_in_another_zone(spark):
+    zones = spark._jvm.java.util.TimeZone
+    own = zones.getDefault()
+    zones.setDefault(zones.getTimeZone("America/New_York"))
+    yield
+    zones.setDefault(own)
+
+
+def test_chunk_edges_do_not_move_with_the_machines_zone(spark, machine_in_another_zone, stored, place):
+    values = [(hour, SKIPPED_HOUR + timedelta(hours=hour // 2)) for hour in range(12)]
+    table = DatabaseTable(spark, stored(frame(spark, values, "id bigint, at timestamp_ntz")), "people")
+    sink, ledger = ChunkFolders(place / "out"), Ledger(place / "ledger")
+    job = Job("job", table.read, Order("at", ("id",)), 5, sink, ledger, is_live=True, reach=table.reach)
+    job.drain()
+    assert bag(job.delivered(), "id", "run_seq") == {(hour, hour // 5 + 1): 1 for hour in range(12)}
+
+
 def test_the_database_applies_the_whole_position(spark, stored):
     people = frame(spark, [(1, SKIPPED_HOUR)], "id bigint, at timestamp_ntz")
     table = DatabaseTable(spark, stored(people), "people")

@@ -11,7 +11,7 @@ from tests.support import HIGHEST, LOWEST, frame, tuples
 from tidemark import Order, Position, SettingsError
 from tidemark.functions.csv_fields import header_names, place_of, split_line, unquote
 from tidemark.functions.cursors import cursor_verdict, parse_cursor
-from tidemark.functions.times import epoch_micros, epoch_seconds, micros_of, seconds_of
+from tidemark.functions.times import epoch_micros, epoch_seconds, in_utc, micros_of, seconds_of
 from tidemark.operators.chunking import high_water, pending_rows
 
 
@@ -74,6 +74,11 @@ MOMENTS = [
 ]
 
 
+def test_instants_are_shown_in_utc(spark):
+    rows = frame(spark, [(moment.replace(tzinfo=UTC),) for moment in MOMENTS[1:4]], "at timestamp")
+    assert tuples(rows, in_utc(F.col("at"))) == [(moment,) for moment in MOMENTS[1:4]]
+
+
 def test_epoch_arithmetic_ignores_the_session_zone(spark):
     rows = frame(spark, [(moment,) for moment in MOMENTS], "at timestamp_ntz")
     found = tuples(rows, epoch_micros(F.col("at")), epoch_seconds(F.col("at")))

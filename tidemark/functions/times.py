@@ -43,6 +43,11 @@ def epoch_seconds(moment: Column) -> Column:
     return (moment - timestamp(datetime.min)).cast("long") + seconds_of(datetime.min)
 
 
+def in_utc(instant: Column) -> Column:
+    """The `timestamp_ntz` that a clock in UTC shows at a `timestamp`."""
+    return F.timestamp_add("MICROSECOND", F.unix_micros(instant), timestamp(EPOCH))
+
+
 def is_plausible_second(cursor: Column) -> Column:
     return cursor.between(0, LAST_PLAUSIBLE_SECOND)
 

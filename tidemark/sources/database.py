@@ -38,7 +38,10 @@ class DatabaseTable:
     """A table that is read over `connections` connections, each with a range of `split_by`.
 
     `split_by` is an indexed integer column. `properties` go to Spark's JDBC reader as they are.
-    Timestamps are read without a zone.
+
+    Where the JVM runs in UTC, timestamps are read as they are stored, without a zone. Elsewhere
+    Spark would shift such values but not the offset that it sends to the database, and chunks
+    would lose rows at their edges. There they are read as instants in the JVM's zone instead.
     """
 
     spark: SparkSession
@@ -146,5 +149,6 @@ class DatabaseTable:
         return quote + name.replace(quote, quote * 2) + quote
 
     def _jdbc(self, table: str, ranges: list[str] | None) -> DataFrame:
-        properties = {"preferTimestampNTZ": "true", "fetchsize": "10000", **self.properties}
+        zone = getattr(self.spark._jvm, "java.time.ZoneId").systemDefault().normalized().getId()
+        properties = {"preferTimestampNTZ": str(zone == "Z").lower(), "fetchsize": "10000", **self.properties}
         return self.spark.read.jdbc(self.url, table, predicates=ranges, properties=properties)
