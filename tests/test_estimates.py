@@ -82,6 +82,7 @@ def test_hot_cursors_among_more_values_than_the_sketch_holds(spark):
     random.Random(0).shuffle(cursors)
     records = frame(spark, [(ts,) for ts in cursors], "ts bigint")
     check_hot_cursors(dict(tuples(estimates.hot_cursors(records, 0.001))), Counter(cursors))
+    assert estimates.hot_cursors(records.where("ts < -9"), 0.001).isEmpty()
 
 
 def test_pending_people_are_close(spark, any_plan, folder):

@@ -15,7 +15,7 @@ from tidemark.functions.times import epoch_micros, epoch_seconds, in_utc, micros
 from tidemark.operators.chunking import high_water, pending_rows
 
 
-def judge(text):
+def read_by_hand(text):
     if not text:
         return None, "missing"
     if not re.fullmatch("[+-]?[0-9]+", text):
@@ -30,7 +30,7 @@ def test_cursor_is_a_sign_and_digits_and_nothing_else(spark):
     text = F.col("text")
     rows = frame(spark, [(one,) for one in texts], "text string")
     found = tuples(rows, text, parse_cursor(text), cursor_verdict(text, parse_cursor(text)))
-    assert found == [(one, *judge(one)) for one in texts]
+    assert found == [(one, *read_by_hand(one)) for one in texts]
 
 
 def fields_by_hand(line):

@@ -44,12 +44,12 @@ def lookup(
     """
     side = _pinned(side)
     hot = None if fits_broadcast(side) else _hot_keys(rows, on)
-    if hot is None or hot.count == 0:
+    if hot is None:
         return _join(rows, sized(side), on, how, where)
 
     def with_ways(frame: DataFrame) -> DataFrame:
         # There are at most as many hot keys as shuffle partitions.
-        joined = frame.join(F.broadcast(hot.rows), _record(on) == F.col("_key"), "left")
+        joined = frame.join(F.broadcast(hot), _record(on) == F.col("_key"), "left")
         return joined.withColumn("_ways", F.coalesce("_ways", F.lit(1))).drop("_key")
 
     # Unlike a random salt, the input partition is the same again when a task is retried.
@@ -160,11 +160,18 @@ def _join(
     return rows.join(side.withColumnsRenamed(renamed), condition, how).drop(*renamed.values())
 
 
-def _hot_keys(rows: DataFrame, on: Sequence[str]) -> Pinned:
-    """The keys that would overfill a task, each with the number of `_ways` to split it."""
-    spark = rows.sparkSession
-    sizes = rows.groupBy(_record(on).alias("_key")).agg(count_rows().alias("_rows"))
-    average = rows.count() // tuning.partitions(spark) + 1
-    per_task = max(tuning.task_rows(spark), average)
-    ways = divide_up(F.col("_rows"), per_task).cast("int")
-    return pin(sizes.where(F.col("_rows") > per_task).select("_key", ways.alias("_ways")))
+def _hot_keys(rows: DataFrame, on: Sequence[str]) -> DataFrame | None:
+    """The keys that would overfill a task, each with the number of `_ways` to split it; or None."""
+    spark, key, size = rows.sparkSession, F.col("_key"), F.col("_rows")
+    # The rollup adds a row without a key that holds the total, which saves a second pass.
+    sizes = rows.select(_record(on).alias("_key")).rollup("_key").agg(count_rows().alias("_rows"))
+    large = pin(
+        sizes.where(size > tuning.task_rows(spark)),
+        total=F.coalesce(F.max(size), F.lit(0)),
+        largest=F.coalesce(F.max(F.when(key.isNotNull(), size)), F.lit(0)),
+    )
+    per_task = max(tuning.task_rows(spark), large.measures["total"] // tuning.partitions(spark) + 1)
+    if large.measures["largest"] <= per_task:
+        return None
+    hot = large.rows.where(key.isNotNull() & (size > per_task))
+    return hot.select(key, divide_up(size, per_task).cast("int").alias("_ways"))

@@ -85,7 +85,7 @@ FROM line
 
 
 def cursor_profile(spark: SparkSession, folder: str) -> DataFrame:
-    """Judge each feed's cursor: invalid values, range, ties and values in the future."""
+    """Profile each feed's cursor: invalid values, range, ties and values in the future."""
     return feeds.profile_cursors(with_ts(Tables(spark, folder)["feed_rows"]), "ts_text", NOW)
 
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 import math
 from itertools import pairwise
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from tidemark.functions.columns import count_rows, local_rows
@@ -16,6 +16,8 @@ _QUANTILE_ACCURACY = 1000
 # A KLL sketch of this size is off by about 0.07% of the rows.
 _KLL_SIZE = 4000
 
+_LANES = 256
+
 _DELAY_QUANTILES = {"delay_p50": 0.5, "delay_p90": 0.9, "delay_p99": 0.99}
 
 
@@ -27,11 +29,14 @@ def even_ranges(records: DataFrame, count: int) -> DataFrame:
     `percentile_approx` would round large ones to doubles.
     """
     ts, schema = F.col("ts"), "range_no int, upper_bound bigint, rows_in bigint"
-    sketched = records.agg(F.kll_sketch_agg_bigint(ts, _KLL_SIZE).alias("sketch"), F.max(ts).alias("top"))
+    lanes = _by_lane(records).agg(
+        F.kll_sketch_agg_bigint(ts, _KLL_SIZE).alias("sketch"), F.max(ts).alias("top")
+    )
+    merged = F.kll_merge_agg_bigint("sketch", _KLL_SIZE)
+    sketched = lanes.agg(merged.alias("sketch"), F.max("top").alias("top"))
     ranks = F.array(*(F.lit(number / count) for number in range(1, count + 1)))
-    found = sketched.where(F.col("top").isNotNull()).select(
-        F.kll_sketch_get_quantile_bigint("sketch", ranks), "top"
-    ).first()
+    quantiles = F.kll_sketch_get_quantile_bigint("sketch", ranks)
+    found = sketched.where(F.col("top").isNotNull()).select(quantiles, "top").first()
     if found is None:
         return local_rows(records.sparkSession, [], schema)
     bounds = [*found[0][:-1], found.top]
@@ -60,10 +65,19 @@ def hot_cursors(records: DataFrame, share: float) -> DataFrame:
     It is sized to keep that below a fifth of `share`, and cut at three quarters of it.
     """
     reported, tracked = math.ceil(2 / share), math.ceil(20 / share)
-    top = F.call_function("approx_top_k", F.col("ts"), F.lit(reported), F.lit(tracked))
-    sketched = records.agg(top.alias("top"), count_rows().alias("rows"))
+    sketch = F.call_function("approx_top_k_accumulate", F.col("ts"), F.lit(tracked))
+    lanes = _by_lane(records).agg(sketch.alias("sketch"), count_rows().alias("rows"))
+    merged = F.call_function("approx_top_k_combine", F.col("sketch"), F.lit(tracked))
+    # Spark cannot combine no sketches at all; one constant group is simply absent without rows.
+    sketched = lanes.groupBy(F.lit(True)).agg(merged.alias("sketch"), F.sum("rows").alias("rows"))
+    top = F.call_function("approx_top_k_estimate", F.col("sketch"), F.lit(reported))
     return (
-        sketched.select("rows", F.inline("top"))
+        sketched.select("rows", F.inline(top))
         .where(F.col("count") >= F.col("rows") * (0.75 * share))
         .select(F.col("item").alias("ts"), F.col("count").alias("row_estimate"))
     )
+
+
+def _by_lane(records: DataFrame) -> GroupedData:
+    """Every task leaves a sketch; merging them in lanes first keeps the last merge small."""
+    return records.withColumn("_lane", F.spark_partition_id() % _LANES).groupBy("_lane")

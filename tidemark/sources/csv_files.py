@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark.errors import SettingsError
-from tidemark.functions.columns import compute_once, zero_filled
+from tidemark.functions.columns import compute_once, count_rows, zero_filled
 from tidemark.functions.csv_fields import field, header_names, place_of, split_line, unquote
 from tidemark.functions.cursors import parse_cursor
 from tidemark.operators.joins import lookup
@@ -96,29 +96,18 @@ def bind_and_quarantine(lines: DataFrame, files: DataFrame, target: Location) ->
 
 def check_headers(lines: DataFrame, files: DataFrame, cursor: str, expected_place: int) -> DataFrame:
     """Per file, whether the cursor column is where binding by position expects it."""
-    per_file = lines.where(F.col("line_text") != "").groupBy("file_id").agg(
-        F.count_if(F.col("line_no") > 1).alias("later_lines"),
-        F.max(F.when(F.col("line_no") == 1, F.col("line_text"))).alias("first_line"),
-    )
-    joined = zero_filled(files.join(per_file, "file_id", "left"), "later_lines")
+    counts = without_headers(lines, files).groupBy("file_id").agg(count_rows().alias("data_lines"))
+    joined = files.join(_headers(lines, files), "file_id", "left").join(counts, "file_id", "left")
     names, place = F.col("_names"), F.col("cursor_position")
-    first_is_data = F.col("first_line").isNotNull() & ~has_header()
     verdict = (
         F.when(names.isNull(), "no_header")
         .when(place.isNull(), "cursor_missing")
         .when(place != expected_place, "cursor_moved")
         .otherwise("ok")
     )
-    return (
-        joined.withColumn("_names", F.when(has_header(), header_names(F.col("first_line"))))
-        .withColumn("cursor_position", place_of(names, cursor))
-        .select(
-            "file_id",
-            F.array_size(names).alias("column_count"),
-            place,
-            verdict.alias("verdict"),
-            (F.col("later_lines") + first_is_data.cast("long")).alias("data_lines"),
-        )
+    judged = zero_filled(joined, "data_lines").withColumn("cursor_position", place_of(names, cursor))
+    return judged.select(
+        "file_id", F.array_size(names).alias("column_count"), place, verdict.alias("verdict"), "data_lines"
     )
 
 
@@ -130,13 +119,8 @@ def bind_by_header(
     `columns` maps each output column to its name in a header; `cursor` is the one that must be an
     integer. Adds `reason`: null, 'no_header', 'bad_quoting' or 'bad_cursor'.
     """
-    headers = lines.where(F.col("line_no") == 1).join(files.where(has_header()), "file_id")
-    names = F.col("_names")
-    places = (
-        compute_once(headers, "_names", header_names(F.col("line_text")))
-        .where(names.isNotNull())
-        .select("file_id", F.array(*(place_of(names, name) for name in columns.values())).alias("_at"))
-    )
+    wanted = F.array(*(place_of(F.col("_names"), name) for name in columns.values()))
+    places = _headers(lines, files).select("file_id", wanted.alias("_at"))
     located = _with_fields(lookup(without_headers(lines, files), places, ["file_id"], "left"))
     values = {name: field(F.col("_fields"), F.col("_at")[no]) for no, name in enumerate(columns)}
     parsed = compute_once(located, cursor, parse_cursor(values.pop(cursor))).withColumns(values)
@@ -154,6 +138,13 @@ def left_out_per_file(bound: DataFrame) -> DataFrame:
     return left_out.groupBy("file_id", "reason").agg(F.count("line_no").alias("lines"))
 
 
+def _headers(lines: DataFrame, files: DataFrame) -> DataFrame:
+    """`file_id` and `_names` of the files that have a usable header."""
+    first_lines = lines.where(F.col("line_no") == 1).join(files.where(has_header()), "file_id", "left_semi")
+    named = compute_once(first_lines, "_names", header_names(F.col("line_text")))
+    return named.where(F.col("_names").isNotNull()).select("file_id", "_names")
+
+
 def _with_fields(lines: DataFrame) -> DataFrame:
     return compute_once(lines, "_fields", split_line(F.col("line_text")))
 
