@@ -101,7 +101,7 @@ def test_a_preview_is_a_top_k(spark, sample_folder):
     assert "TakeOrderedAndProject" in plan_of(preview(events, Order("ts"), Position(0), 10))
 
 
-@pytest.mark.parametrize("seed", range(2))
+@pytest.mark.parametrize("seed", range(3))
 def test_planned_chunks_equal_a_walk_over_the_ties(spark, any_plan, seed):
     dice = random.Random(seed)
     ties, row_no = [], 0

@@ -9,7 +9,7 @@ whole backlog. It runs in parallel instead:
 3. Hops are joined to hops of twice the length until each job knows where it enters every block.
 4. Each block walks its jobs from there and emits their chunks.
 
-Jobs that share a source share its blocks and hops, and no task sees more than one block.
+Jobs that share a source share its blocks and hops, and Python never holds more than one block.
 """
 
 from __future__ import annotations
@@ -80,26 +80,20 @@ def _end_block(width: int) -> Column:
 
 def _hops(blocks: DataFrame, crossing: DataFrame, width: int, end_row: int) -> DataFrame:
     """For each way into a block that some job crosses, the first row of the chunk that leaves it."""
-    size, block_start = F.col("chunk_size"), F.col("block") * width
+    size = F.col("chunk_size")
     crossed = (
         crossing.groupBy("chunk_size", "end_row")
         .agg(F.min(_block(width)).alias("first_block"))
         .select(size, F.explode(F.sequence("first_block", _end_block(width) - 1)).alias("block"))
         .distinct()
     )
-    # A chunk enters with its N-th row among the block's first N, or follows a tie that reaches in.
-    nth_rows = F.sequence(block_start, block_start + F.least(size, F.lit(width)) - 1)
-    from_before = crossed.select(size, F.explode(nth_rows).alias("nth_row")).select(
-        size, (F.col("nth_row") - size + 1).alias("first_row")
-    )
-    reaching_in = blocks.where(F.col("first_row") < block_start)
-    after_tie = crossed.hint("merge").join(reaching_in, "block").select(
-        size, (F.col("last_row") + 1).alias("first_row")
-    )
+    # A chunk starts after a tie. Only a block's last few ties are followed by one that ends elsewhere.
+    leaves_block = divide(F.col("last_row") + size, width) > F.col("block")
     ways_in = (
-        from_before.unionByName(after_tie)
+        blocks.join(sized(crossed), "block")
+        .where(leaves_block & (F.col("last_row") < end_row))
+        .select(size, (F.col("last_row") + 1).alias("first_row"))
         .unionByName(crossing.select(size, "first_row"))
-        .where(F.col("first_row").between(1, end_row))
         .distinct()
         .withColumn("end_row", F.lit(end_row).cast("long"))
     )
@@ -140,6 +134,7 @@ def _follow(states: DataFrame, hops: Pinned) -> DataFrame:
 def _walk_blocks(blocks: DataFrame, states: DataFrame, width: int, last_step_only: bool) -> DataFrame:
     """Walk each state, chunk by chunk, to the end of its block.
 
+    A state is a chain of chunks of `chunk_size` that goes on at `first_row` and ends at `end_row`.
     A block with many states is copied into several lanes, so that each task's output is bounded.
     """
     states = checkpoint(states.withColumn("block", _block(width)))
@@ -181,9 +176,7 @@ def _walker(width: int, last_step_only: bool):
         walker, step_no, chunk_first, tie = np.concatenate(found, axis=1)
         cursor_before = cursors[np.searchsorted(tie_ends, chunk_first - 1)]
         result = walkers.take(walker)
-        for name, values in zip(
-            names, (step_no, chunk_first, tie_ends[tie], cursor_before, cursors[tie])
-        ):
+        for name, values in zip(names, (step_no, chunk_first, tie_ends[tie], cursor_before, cursors[tie])):
             result = result.append_column(name, pa.array(values, pa.int64()))
         return result
 

@@ -60,7 +60,7 @@ def failure_drill(job: Job) -> list[str]:
                 raise
             errors.append(str(error))
         if job.position() != before:
-            raise AssertionError(f"a launch {sabotage.__name__} moved job {job.job_id}")
+            raise RuntimeError(f"a launch {sabotage.__name__} moved job {job.job_id}")
     job.drain()
     return errors
 

@@ -17,8 +17,10 @@ from tidemark.functions.positions import Order, Position
 from tidemark.functions.times import EPOCH
 
 # The time before which no change can still appear, for writers that stamp rows with NOW(6).
+# The margin covers a statement that has read the clock but is not yet listed as a transaction.
 MYSQL_HORIZON = (
-    "SELECT COALESCE(MIN(trx_started), NOW(6)) AS horizon FROM information_schema.innodb_trx"
+    "SELECT COALESCE(MIN(trx_started), NOW(6)) - INTERVAL 5 SECOND AS horizon "
+    "FROM information_schema.innodb_trx"
 )
 
 _BINS_PER_PASS = 4096

@@ -12,7 +12,6 @@ import errno
 import os
 import uuid
 
-from py4j.protocol import Py4JJavaError
 from pyspark.sql import SparkSession
 
 DRAFTS = "_drafts"
@@ -24,10 +23,9 @@ class Location:
 
     def __init__(self, spark: SparkSession, path: str | os.PathLike):
         self.spark = spark
-        self._conf = spark._jsparkSession.sessionState().newHadoopConf()
-        self._path_class = self._java("org.apache.hadoop.fs.Path")
+        self._path_class = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
         given = self._path_class(os.fspath(path))
-        self._fs = given.getFileSystem(self._conf)
+        self._fs = given.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
         self.path: str = self._fs.makeQualified(given).toString().rstrip("/")
 
     def __truediv__(self, name: str | int) -> Location:
@@ -82,19 +80,14 @@ class Location:
         if self._fs.getScheme() == "file":
             _move_mounted(source.toUri().getPath(), destination.toUri().getPath())
             return
-        self._fs.mkdirs(destination.getParent())
-        context = self._java("org.apache.hadoop.fs.FileContext").getFileContext(
-            self._fs.getUri(), self._conf
-        )
-        no_options = self.spark.sparkContext._gateway.new_array(
-            self._java("org.apache.hadoop.fs.Options$Rename"), 0
-        )
-        try:
-            context.rename(source, destination, no_options)
-        except Py4JJavaError as error:
-            if target.exists():
-                raise FileExistsError(target.path) from error
-            raise
+        target.parent.make_folder()
+        if target.exists() or not self._fs.rename(source, destination):
+            raise (FileExistsError if target.exists() else OSError)(f"cannot move to {target.path}")
+        # Hadoop moves a folder into a target that a rival has only just created.
+        nested = target / source.getName()
+        if nested.exists():
+            self._fs.rename(nested._hadoop_path, source)
+            raise FileExistsError(f"cannot move to {target.path}")
 
     def set_aside(self, name: str) -> None:
         """Free a child's name without destroying it: it is kept under `_set_aside`."""
@@ -104,9 +97,6 @@ class Location:
     def _hadoop_path(self):
         return self._path_class(self.path)
 
-    def _java(self, class_name: str):
-        return getattr(self.spark._jvm, class_name)
-
 
 class Draft:
     """A private folder below `root`, hidden from readers until it is moved to a name.
@@ -132,6 +122,7 @@ def _move_mounted(source: str, target: str) -> None:
     os.makedirs(os.path.dirname(target), exist_ok=True)
     if os.path.isfile(source):
         os.link(source, target)
+        os.unlink(source)
         return
     try:
         os.rename(source, target)
