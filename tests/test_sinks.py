@@ -53,6 +53,12 @@ def test_history_closes_versions_across_chunks(drained, place):
     }
 
 
+def test_history_refuses_chunks_that_could_split_a_tie(place):
+    sink = History(place / "table", ["id"], ["name"], "ts", tie_break=["name"])
+    with pytest.raises(SettingsError, match="cannot take chunks"):
+        Job("job", list, Order("ts", ("id",)), 3, sink, Ledger(place / "ledger"))
+
+
 def test_totals_count_a_person_once_a_day_and_refuse_a_replay(drained, place):
     job = drained(DailyTotals(place / "table", by=[], person="id", cursor="ts"))
     assert set(bag(job.delivered())) == {

@@ -90,12 +90,11 @@ def test_csv_refuses_a_row_that_it_would_lose(spark, place):
         Csv().write(frame(spark, [("a",), (None,)], "only string"), place / "out")
 
 
-def test_csv_can_be_one_file_with_a_header(spark, place):
-    rows = spark.range(0, 3, numPartitions=3).withColumn("name", F.lit(""))
-    Csv(single_file=True).write(rows, place / "out")
+def test_csv_can_be_one_sorted_file_with_a_header(spark, place):
+    rows = spark.range(2, -1, -1, numPartitions=3).withColumn("name", F.lit(""))
+    Csv(single_file=True, sort_by=["dropped", "id"]).write(rows, place / "out")
     [name] = (place / "out").names()
-    header, *lines = (place / "out" / name).read_text().splitlines()
-    assert (header, sorted(lines)) == ("id,name", ['0,""', '1,""', '2,""'])
+    assert (place / "out" / name).read_text() == 'id,name\n0,""\n1,""\n2,""\n'
 
 
 def test_the_last_commit_wins_even_if_it_is_lower(place):

@@ -22,8 +22,6 @@ from tidemark.plans.job import Job
 from tidemark.sources.dispatch import Source
 from tidemark.storage.formats import CSV, PARQUET, Csv
 
-_FORMATS = {"csv": CSV, "single_csv": Csv(single_file=True), "parquet": PARQUET}
-
 
 def main(arguments: Sequence[str] | None = None) -> int:
     """Bad settings exit with status 2. A failed launch raises, so a scheduler sees it fail."""
@@ -58,11 +56,12 @@ def job_from(spark: SparkSession, settings: dict) -> Job:
         raise SettingsError(f"the settings are incomplete or misspelt: {error}") from error
     if "transform" in settings:
         settings["transform"] = pkgutil.resolve_name(settings["transform"])
-    if "output_format" in settings:
-        if settings["output_format"] not in _FORMATS:
-            raise SettingsError(f"output_format is one of {', '.join(_FORMATS)}")
-        settings["output_format"] = _FORMATS[settings["output_format"]]
-    return extraction(spark, **settings)
+    in_order = (settings["cursor"], *settings.get("key", ()))
+    formats = {"csv": CSV, "single_csv": Csv(single_file=True, sort_by=in_order), "parquet": PARQUET}
+    format_name = settings.pop("output_format", "csv")
+    if format_name not in formats:
+        raise SettingsError(f"output_format is one of {', '.join(formats)}, not {format_name!r}")
+    return extraction(spark, output_format=formats[format_name], **settings)
 
 
 def _run(job: Job, options: argparse.Namespace) -> list:

@@ -28,7 +28,10 @@ def compact_ledger(
 
     Kept are each job's `keep_runs` greatest commit numbers and everything since `keep_since`, so
     no job's offset changes. Both folders appear in one step; until jobs are pointed at the new
-    ledger, the old one stays complete. Returns all distinct commits with their `location`.
+    ledger, the old one stays complete. Folders that only archived commits name are then found
+    through the archive, so compact their output first.
+
+    Returns all distinct commits with their `location`.
     """
     # Filtering on the rank lets Spark keep only each task's top few before the shuffle.
     rank = F.row_number().over(Window.partitionBy("job_id").orderBy(F.desc("run_seq")))

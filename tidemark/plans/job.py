@@ -111,6 +111,8 @@ class Job:
     def __post_init__(self) -> None:
         check_job_id(self.job_id)
         check_chunk_size(self.chunk_size)
+        if not self.sink.accepts(self.order):
+            raise SettingsError(f"a {type(self.sink).__name__} cannot take chunks in {self.order}")
         if self.on_invalid not in ("fail", "report", "skip"):
             raise SettingsError(f"on_invalid is fail, report or skip, not {self.on_invalid!r}")
 

@@ -7,13 +7,17 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
+from tidemark.functions.positions import Order
 from tidemark.storage.ledger import Commit, Ledger, next_run_seq
 from tidemark.storage.locations import Location
 
 
 @dataclass(frozen=True)
 class Target:
-    """A folder in which finished drafts get their names; by default, their commit's number."""
+    """A folder in which finished drafts get their names; by default, their commit's number.
+
+    Such numbers are a job's own, so a target that uses them serves one job only.
+    """
 
     root: Location
 
@@ -43,6 +47,10 @@ class Sink(Target, ABC):
         """Whether rows may be delivered again after a rewind without spoiling the result."""
         return True
 
+    def accepts(self, order: Order) -> bool:
+        """Whether chunks that are cut in this order add up to the right result."""
+        return True
+
     @abstractmethod
     def write(self, rows: DataFrame, draft: Location, run_seq: int) -> int:
         """Write the chunk of commit `run_seq` into `draft`; returns the number of rows stored."""

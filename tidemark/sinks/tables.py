@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidemark.functions.columns import column, count_rows
+from tidemark.functions.positions import Order
 from tidemark.functions.times import is_plausible_second, utc_day
 from tidemark.operators.joins import unseen
 from tidemark.operators.merges import history_changes, newest_rows
@@ -94,6 +95,9 @@ class History(TableSink):
     def allows_replay(self) -> bool:
         return False
 
+    def accepts(self, order: Order) -> bool:
+        return order == Order(self.cursor)
+
     def merge(self, rows: DataFrame) -> DataFrame:
         return newest_rows(rows, [*self.key, "version_no"], ["valid_to"])
 

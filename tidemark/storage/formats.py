@@ -90,17 +90,21 @@ class Csv(Format):
     """CSV with a header. `single_file` sends a chunk through one task, so keep it for small ones.
 
     Values may hold line breaks, so a reader cannot split a file; `rows_per_file` bounds them.
+    Each file is sorted by those of the `sort_by` columns that the rows have.
     """
 
     single_file: bool = False
     rows_per_file: int = 2_000_000
+    sort_by: Sequence[str] = ()
 
     def _arrange(self, rows: DataFrame) -> DataFrame:
         if len(rows.columns) == 1:
             # The row would be an empty line, which readers skip.
             has_value = F.assert_true(column(rows.columns[0]).isNotNull(), "CSV cannot hold a lone null")
             rows = rows.where(has_value.isNull())
-        return rows.repartition(1) if self.single_file else rows
+        rows = rows.repartition(1) if self.single_file else rows
+        order = [column(name) for name in self.sort_by if name in rows.columns]
+        return rows.sortWithinPartitions(order) if order else rows
 
     def _configure(self, writer: DataFrameWriter) -> DataFrameWriter:
         per_file = 0 if self.single_file else self.rows_per_file

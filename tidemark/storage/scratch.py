@@ -19,21 +19,21 @@ _FIELD_BYTES = 16
 
 
 def shared_folder(spark: SparkSession) -> str:
-    """The session's checkpoint folder. Only a single-machine session may do without the setting."""
+    """The folder that the session names. Only one that runs on a single machine may name none."""
     context = spark.sparkContext
+    folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
+    if folder is None:
+        if not re.fullmatch(r"local(\[.*\])?", context.master):
+            raise SettingsError("set spark.checkpoint.dir to a folder that all executors share")
+        folder = tempfile.mkdtemp(prefix="tidemark-")
     if context.getCheckpointDir() is None:
-        folder = spark.conf.get("spark.checkpoint.dir", None)
-        if folder is None:
-            if not re.fullmatch(r"local(\[.*\])?", context.master):
-                raise SettingsError("set spark.checkpoint.dir to a folder that all executors share")
-            folder = tempfile.mkdtemp(prefix="tidemark-")
         context.setCheckpointDir(folder)
-    return context.getCheckpointDir()
+    return folder
 
 
 def workspace(spark: SparkSession, label: str) -> Location:
     """A new, empty place below the shared folder."""
-    return Location(spark, shared_folder(spark)) / f"{label}-{uuid.uuid4().hex}"
+    return Location(spark, shared_folder(spark)) / "tidemark" / f"{label}-{uuid.uuid4().hex}"
 
 
 def checkpoint(rows: DataFrame) -> DataFrame:
