@@ -181,9 +181,11 @@ def test_a_launch_gives_way_to_a_rival_that_has_published_but_not_committed(job_
 def test_a_replay_never_touches_committed_folders(job_on):
     job = job_on([("a", 10), ("b", 20), ("c", 30)], size=3)
     job.launch()
+    (job.sink.root / "2" / "someone else's").write_text("")
     job.move_to(Position(10))
     job.launch()
     assert folders_of(job) == {"job_30": "abc", "job_30_3": "bc"}
+    assert job.sink.root.names() == ["2", "job_30", "job_30_3"]
 
 
 def test_jobs_are_independent_even_when_their_folder_names_meet(job_on):

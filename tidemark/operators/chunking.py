@@ -159,18 +159,30 @@ def _within(pending: DataFrame, order: Order, found: _Bin) -> DataFrame:
     return pending.where(from_low & order.is_before(schema, Position(found.high), or_at=True))
 
 
-def _position_of_row(
-    pending: DataFrame, order: Order, found: _Bin, rank: int
-) -> tuple[Position, int, int]:
+def _position_of_row(pending: DataFrame, order: Order, found: _Bin, rank: int) -> tuple[Position, int, int]:
     """The position of the bin's `rank`-th row, with the bin's rows before it and at it."""
-    positions = _within(pending, order, found).groupBy(*map(column, order.columns))
-    counted = positions.agg(count_rows().alias("_tied"))
-    groups = OrderedGroups.of(counted, [], order.columns, at_most=found.rows)
-    earlier, tied = F.col("_earlier"), F.col("_tied")
-    [(offset, key, rows_before, rows_at)] = (
-        groups.with_running(_earlier=running_sum(tied))
-        .rows.where((earlier < rank) & (earlier + tied >= rank))
-        .select(order.offset_of(pending.schema), order.key_of(pending.schema), earlier, tied)
-        .collect()
-    )
+    positions = _within(pending, order, found).select([column(name) for name in order.columns])
+    is_small = found.rows <= tuning.task_rows(pending.sparkSession)
+    nth = (_nth_of_few if is_small else _nth_of_many)(positions, rank)
+    [(offset, key, rows_before, rows_at)] = nth.select(
+        order.offset_of(pending.schema), order.key_of(pending.schema), "_earlier", "_tied"
+    ).collect()
     return Position(offset, tuple(key)), rows_before, rows_at
+
+
+def _nth_of_few(positions: DataFrame, rank: int) -> DataFrame:
+    """For a bin that was counted and fits one task."""
+    in_order, nth = F.col("_in_order"), F.col("_in_order")[rank - 1]
+    return positions.agg(F.sort_array(F.collect_list(F.struct("*"))).alias("_in_order")).select(
+        F.inline(F.array(nth)),
+        (F.array_position(in_order, nth) - 1).alias("_earlier"),
+        (F.size(in_order) - F.size(F.array_remove(in_order, nth))).alias("_tied"),
+    )
+
+
+def _nth_of_many(positions: DataFrame, rank: int) -> DataFrame:
+    """For a single cursor with any number of rows, which only their keys put in order."""
+    counted = positions.groupBy(*map(column, positions.columns)).agg(count_rows().alias("_tied"))
+    earlier, tied = F.col("_earlier"), F.col("_tied")
+    ranked = OrderedGroups.of(counted, [], positions.columns).with_running(_earlier=running_sum(tied))
+    return ranked.rows.where((earlier < rank) & (earlier + tied >= rank))

@@ -170,7 +170,7 @@ class Job:
         previous = self.ledger.last(self.job_id)
         if previous and position.offset <= previous.peak and not self.sink.allows_replay:
             raise SettingsError(f"a {type(self.sink).__name__} would count replayed rows twice")
-        for name in self.sink.leftovers(self.sink.numbered(next_run_seq(previous))):
+        for name in self.sink.leftovers_of(next_run_seq(previous)):
             self.sink.root.set_aside(name)
         return self.ledger.commit(self.job_id, previous, position)
 

@@ -26,13 +26,17 @@ class Target:
         return self.numbered(next_run_seq(previous))
 
     def numbered(self, run_seq: int) -> str:
-        """The name under which readers would take a folder to belong to commit `run_seq`."""
+        """The name that ties a folder to commit `run_seq`."""
         return str(run_seq)
 
     def leftovers(self, folder: str) -> list[str]:
         """What a failed launch has published under this name, relative to `root`."""
         return [folder] if (self.root / folder).exists() else []
 
+    def leftovers_of(self, run_seq: int) -> list[str]:
+        """What readers would wrongly take for the output of commit `run_seq` if it had none."""
+        return self.leftovers(self.numbered(run_seq))
+
     def publish(self, draft: Location, folder: str) -> None:
         """Raises `FileExistsError` rather than overwrite anything."""
         draft.move_to(self.root / folder)

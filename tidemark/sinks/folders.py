@@ -37,6 +37,10 @@ class ChunkFolders(Sink):
             name += suffix
         return name
 
+    def leftovers_of(self, run_seq: int) -> list[str]:
+        """Nothing: these folders are found by the name in their commit, not by its number."""
+        return []
+
     def read_committed(self, ledger: Ledger, job_id: str) -> DataFrame | None:
         return self.read(ledger.commits([job_id]))
 
