@@ -7,15 +7,8 @@ import pytest
 from pyspark.sql import SparkSession
 
 from tests import small_tables
-from tidemark import Location, tuning
-
-# Settings under which a few rows take the plans that are meant for hot keys and large sides.
-SPLIT_EVERYTHING = {
-    tuning.BROADCAST_BYTES: "0",
-    tuning.TASK_ROWS: "5",
-    tuning.FAN_OUT: "2",
-    "spark.sql.adaptive.coalescePartitions.enabled": "false",
-}
+from tests.support import SPLIT_EVERYTHING
+from tidemark import Location
 
 
 @pytest.fixture(scope="session")

@@ -1,8 +1,13 @@
-"""Each ready-made query against its SQL statement, run by DuckDB on the same tables."""
+"""Each ready-made query against its SQL statement, run by DuckDB on the same tables.
+
+Once on the sample tables, and once on awkward ones with the plans that are meant for large inputs.
+"""
+
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
-from tests.support import assert_matches_sql
+from tests.support import SPLIT_EVERYTHING, assert_matches_sql
 from tidemark.queries import (
     backlogs,
     chunks,
@@ -75,16 +80,28 @@ STATED_IN_SQL = [
     (monitoring.out_of_order_profile, monitoring.ARRIVAL_LAGS_SQL),
 ]
 
-each_query = pytest.mark.parametrize(
-    ("query", "statement"), STATED_IN_SQL, ids=[query.__name__ for query, _ in STATED_IN_SQL]
-)
 
+@pytest.fixture(scope="module")
+def comparisons(request, spark, sample_folder, awkward_folder):
+    """The selected comparisons, started side by side, since each mostly waits for small jobs."""
+    splitting = spark.newSession()
+    for name, value in SPLIT_EVERYTHING.items():
+        splitting.conf.set(name, value)
+    settings = {"sample": (spark, sample_folder), "awkward and split": (splitting, awkward_folder)}
 
-@each_query
-def test_sample_tables(spark, sample_folder, query, statement):
-    assert_matches_sql(query(spark, sample_folder), statement, sample_folder)
+    def compare(query, statement, tables):
+        session, folder = settings[tables]
+        assert_matches_sql(query(session, folder), statement, folder)
 
+    selected = [item for item in request.session.items if item.module is request.module]
+    pool = ThreadPoolExecutor(4)
+    yield {item.name: pool.submit(compare, **item.callspec.params) for item in selected}
+    pool.shutdown(cancel_futures=True)
 
-@each_query
-def test_awkward_tables_with_split_plans(spark, split_plans, awkward_folder, query, statement):
-    assert_matches_sql(query(spark, awkward_folder), statement, awkward_folder)
+
+@pytest.mark.parametrize("tables", ["sample", "awkward and split"])
+@pytest.mark.parametrize(
+    ("query", "statement"), STATED_IN_SQL, ids=[query.__name__ for query, _ in STATED_IN_SQL]
+)
+def test_query_matches_its_sql(request, comparisons, query, statement, tables):
+    comparisons[request.node.name].result()
