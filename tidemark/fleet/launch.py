@@ -60,8 +60,8 @@ def catch_up_all(jobs: DataFrame, records: DataFrame, ledger: Ledger, output: Lo
     ties = numbered.groupBy("feed_id", F.col("ts").alias("cursor")).agg(
         F.min("row_no").alias("first_row"), F.max("row_no").alias("last_row")
     )
-    planned = lookup(plan_chunks(ties, backlogs), launch.jobs.select("job_id", "run_seq"), ["job_id"])
-    return launch.deliver(numbered, planned)
+    planned = checkpoint(plan_chunks(ties, backlogs))
+    return launch.deliver(numbered, lookup(planned, launch.jobs.select("job_id", "run_seq"), ["job_id"]))
 
 
 class _FleetLaunch:

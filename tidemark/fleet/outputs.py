@@ -62,15 +62,14 @@ def compact_outputs(
     `folders` it lies and how many `copies` they hold. Files are as large as Spark's adaptive
     execution makes them, and sorted by job and cursor within.
     """
-    per_folder = outputs.groupBy("output_path", *record).agg(count_rows().alias("copies"))
     records = (
-        committed_rows(commits, per_folder)
+        committed_rows(commits, outputs)
         .groupBy("job_id", *record)
         .agg(
             F.min("run_seq").alias("first_run_seq"),
             F.max("run_seq").alias("last_run_seq"),
-            count_rows().alias("folders"),
-            F.sum("copies").alias("copies"),
+            F.count_distinct("output_path").alias("folders"),
+            count_rows().alias("copies"),
         )
     )
     versions = Batches(target)

@@ -10,7 +10,10 @@ from pyspark.sql import functions as F
 from tidemark import tuning
 from tidemark.functions.columns import column, count_rows, divide, divide_up
 from tidemark.operators.ordering import OrderedGroups, running_max
-from tidemark.storage.scratch import Pinned, pin
+from tidemark.storage.scratch import Pinned, checkpoint, pin
+
+# Salted pieces land in tasks by hash. Several small ones per task even out better than one large.
+_PIECES_PER_TASK = 4
 
 _ROWS_PER_BUCKET = 128
 _BUCKETS_PER_STRETCH = 4096
@@ -39,7 +42,8 @@ def lookup(
     """Join `rows`, whose keys may be hot, to a smaller `side`. Null keys match nothing.
 
     `side` is measured first. If it is small it is broadcast and `rows` are not shuffled at all.
-    Otherwise each hot key is salted over as many tasks as its share of the rows calls for.
+    Otherwise each hot key is salted over as many tasks as its share of the rows calls for. Finding
+    those keys takes a pass of its own, so checkpoint `rows` first if they are dear to compute.
     `how` is "inner", "left", "left_semi" or "left_anti"; `where` is a further join condition.
     """
     side = _pinned(side)
@@ -97,6 +101,9 @@ def as_of(rows: DataFrame, marks: DataFrame, by: Sequence[str], at: str, since:
     Marks are unique in `by` and `since`. Rows without such a mark are left out.
     """
     few, crowded = split_crowded(marks, by)
+    if crowded is not None or not fits_broadcast(few):
+        # The plans below read the rows several times, and the rows are often a join themselves.
+        rows = checkpoint(rows)
     until = F.lead(since).over(Window.partitionBy(*by).orderBy(since))
     in_force = (F.col(at) > F.col(since)) & F.coalesce(F.col(at) <= F.col("_until"), F.lit(True))
     joined = lookup(rows, few.rows.withColumn("_until", until), by, where=in_force).drop("_until")
@@ -174,4 +181,4 @@ def _hot_keys(rows: DataFrame, on: Sequence[str]) -> DataFrame | None:
     if large.measures["largest"] <= per_task:
         return None
     hot = large.rows.where(key.isNotNull() & (size > per_task))
-    return hot.select(key, divide_up(size, per_task).cast("int").alias("_ways"))
+    return hot.select(key, divide_up(size * _PIECES_PER_TASK, per_task).cast("int").alias("_ways"))

@@ -121,8 +121,8 @@ def _move_mounted(source: str, target: str) -> None:
     """Hadoop's local rename overwrites files and merges folders; these system calls refuse to."""
     os.makedirs(os.path.dirname(target), exist_ok=True)
     if os.path.isfile(source):
+        # Files are only ever moved out of drafts, which take the old name with them.
         os.link(source, target)
-        os.unlink(source)
         return
     try:
         os.rename(source, target)
