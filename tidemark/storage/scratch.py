@@ -9,13 +9,22 @@ from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DatetimeType, NumericType, StringType, StructField
+from pyspark.sql.types import (
+    ArrayType,
+    BinaryType,
+    BooleanType,
+    DatetimeType,
+    NumericType,
+    StringType,
+    StructField,
+)
 
 from tidemark.errors import SettingsError
 from tidemark.functions.columns import column, count_rows
 from tidemark.storage.locations import Location
 
 _FIELD_BYTES = 16
+_FIXED_WIDTH = (NumericType, DatetimeType, BooleanType)
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -55,6 +64,15 @@ class Pinned:
         """Some of the columns, for which the size still is a bound."""
         return replace(self, rows=self.rows.select(*names))
 
+    def renamed(self, *names: str) -> Pinned:
+        """The same columns under new names."""
+        return replace(self, rows=self.rows.toDF(*names))
+
+    def with_columns(self, **numbers: Column) -> Pinned:
+        """Add numeric columns."""
+        size = self.size + self.count * len(numbers) * _FIELD_BYTES
+        return replace(self, rows=self.rows.withColumns(numbers), size=size)
+
 
 def pin(rows: DataFrame, **measures: Column) -> Pinned:
     """Checkpoint `rows` and, in the same pass, take their count, bytes and further aggregates."""
@@ -63,6 +81,13 @@ def pin(rows: DataFrame, **measures: Column) -> Pinned:
     return _pinned(stored, observation.get)
 
 
+def store(rows: DataFrame, **measures: Column) -> Pinned:
+    """Like `pin`, but as Parquet: smaller on disk, and later reads take only the columns they need."""
+    observation, path = Observation(), workspace(rows.sparkSession, "stored").path
+    rows.observe(observation, *_aggregates(rows, measures)).write.parquet(path)
+    return _pinned(rows.sparkSession.read.schema(rows.schema).parquet(path), observation.get)
+
+
 def measure(stored: DataFrame, **measures: Column) -> Pinned:
     """Like `pin` for rows that already lie in files and need no copy."""
     return _pinned(stored, stored.agg(*_aggregates(stored, measures)).first().asDict())
@@ -79,8 +104,10 @@ def _pinned(rows: DataFrame, measured: dict[str, object]) -> Pinned:
 
 
 def _bytes_of(field: StructField) -> Column | int:
-    if isinstance(field.dataType, (NumericType, DatetimeType)):
+    kind, value = field.dataType, column(field.name)
+    if isinstance(kind, _FIXED_WIDTH):
         return _FIELD_BYTES
-    value = column(field.name)
-    text = value if isinstance(field.dataType, StringType) else value.cast("string")
+    if isinstance(kind, ArrayType) and isinstance(kind.elementType, _FIXED_WIDTH):
+        return (F.coalesce(F.array_size(value), F.lit(0)).cast("long") + 1) * _FIELD_BYTES
+    text = value if isinstance(kind, (StringType, BinaryType)) else value.cast("string")
     return F.coalesce(F.octet_length(text), F.lit(0)) + _FIELD_BYTES
