@@ -24,6 +24,7 @@ from tidemark.storage.scratch import Pinned, store
 
 # A document above this part of a shard would leave a visible step if it were dealt last.
 _BULKY = 0.05
+_KINDS = ("linked", "bulky", "small")
 
 
 @dataclass(frozen=True)
@@ -60,25 +61,16 @@ def assign_shards(rows: DataFrame, links: DataFrame, balance: Balance) -> DataFr
     mean = (nodes.measures["total"] or 0) / balance.shards
     edges = store(both_ways(links.where(F.col("a") != F.col("b"))).select(_key("a", "a"), _key("b", "b")).distinct())
     linked = edges.rows.select(F.col("a").alias("id"), F.lit(True).alias("linked")).distinct()
-    goes_first = F.col("linked").isNotNull() | (F.col("size") > _BULKY * mean)
+    kind = F.when(F.col("linked"), "linked").when(F.col("size") > _BULKY * mean, "bulky").otherwise("small")
     marked = store(
-        nodes.rows.join(linked, "id", "left").select("id", "size", goes_first.alias("first")),
-        filler=F.sum(F.when(~F.col("first"), F.col("size"))),
+        nodes.rows.join(linked, "id", "left").select("id", "size", kind.alias("kind")),
+        **{name: F.sum(F.when(F.col("kind") == name, F.col("size")).otherwise(0)) for name in _KINDS},
     )
-    filler = marked.measures["filler"] or 0
-    placed = store(_dealt(marked.rows.where("first"), [0] * balance.shards, mean * balance.shards - filler, marked.count))
-    # A shard may fall as far short as its share of the filler will make up for.
-    floor, ceiling = (1 - balance.slack) * mean - filler / balance.shards, (1 + balance.slack) * mean
-    loads = _loads(placed, balance.shards)
-    for round_no in range(balance.rounds):
-        moves = _granted(_requests(placed, edges, round_no), loads, floor, ceiling)
-        if moves is None:
-            break
-        moved = placed.rows.join(sized(moves), "id", "left")
-        placed = store(moved.select("id", "size", F.coalesce("to", "shard").alias("shard")))
-        loads = _loads(placed, balance.shards)
-
-    shards = placed.rows.unionByName(_dealt(marked.rows.where(~F.col("first")), loads, filler, marked.count))
+    linked_bytes = marked.measures["linked"] or 0
+    placed = _propagated(store(_dealt(marked, "linked", [0] * balance.shards)), edges, balance, mean, linked_bytes)
+    if marked.measures["bulky"]:
+        placed = store(placed.rows.unionByName(_dealt(marked, "bulky", _loads(placed, balance.shards))))
+    shards = placed.rows.unionByName(_dealt(marked, "small", _loads(placed, balance.shards)))
     keyed = rows.drop("shard", "slot").select(_key("doc_id"), F.struct("*").alias("row"))
     sharded = store(keyed.join(shards.drop("size"), "id").withColumn("draw", F.xxhash64("id")))
     slotted = with_sum_before(sharded.rows, ["shard"], ["draw", "id", "row"], F.lit(1), "slot", sharded.count)
@@ -95,13 +87,28 @@ def _loads(placed: Pinned, shards: int) -> list[int]:
     return [found.get(shard, 0) for shard in range(shards)]
 
 
-def _dealt(nodes: DataFrame, loads: list[int], amount: float, at_most: int) -> DataFrame:
-    """Cut `nodes`, `amount` bytes in hash order, into the pieces that raise the lowest `loads` to one level."""
+def _propagated(placed: Pinned, edges: Pinned, balance: Balance, mean: float, linked_bytes: int) -> Pinned:
+    """Move the linked nodes until no request is granted, or the rounds are over."""
+    # If half of all bytes are still to be dealt, they even out whatever the ceiling allows.
+    share = linked_bytes / balance.shards
+    floor = 0 if 2 * share <= mean else share - balance.slack * mean
+    for round_no in range(balance.rounds):
+        requests = _requests(placed, edges, round_no)
+        moves = requests.count and _granted(requests, _loads(placed, balance.shards), floor, (1 + balance.slack) * mean)
+        if not (moves and moves.count):
+            break
+        moved = placed.rows.join(sized(moves), "id", "left")
+        placed = store(moved.select("id", "size", F.coalesce("to", "shard").alias("shard")))
+    return placed
+
+
+def _dealt(nodes: Pinned, kind: str, loads: list[int]) -> DataFrame:
+    """Cut the nodes of a kind, in hash order, into the pieces that raise the lowest `loads` to one level."""
+    amount = nodes.measures[kind] or 0
     level = min((amount + held) / filled for filled, held in enumerate(accumulate(sorted(loads)), 1))
     ends = list(accumulate(max(level - load, 0.0) for load in loads))[:-1]
-    drawn = nodes.select("id", "size", F.xxhash64("id", F.lit("deal")).alias("draw"))
-    # Any column of one value makes all nodes one group.
-    queued = with_sum_before(drawn.withColumn("all", F.lit(0)), ["all"], ["draw", "id"], F.col("size"), "before", at_most)
+    drawn = nodes.rows.where(F.col("kind") == kind).withColumn("draw", F.xxhash64("id", "kind"))
+    queued = with_sum_before(drawn, ["kind"], ["draw", "id"], F.col("size"), "before", nodes.count)
     return queued.select("id", "size", _piece(F.col("before") + F.col("size") / 2, ends).alias("shard"))
 
 
@@ -132,10 +139,8 @@ def _requests(placed: Pinned, edges: Pinned, round_no: int) -> Pinned:
     return store(wishes.rows.join(outranked.select(F.col("a").alias("id")).distinct(), "id", "left_anti"))
 
 
-def _granted(requests: Pinned, loads: list[int], floor: float, ceiling: float) -> Pinned | None:
-    """The requests (`id`, `to`) that fit the quotas, or None if none does."""
-    if not requests.count:
-        return None
+def _granted(requests: Pinned, loads: list[int], floor: float, ceiling: float) -> Pinned:
+    """The requests (`id`, `to`) that fit the quotas."""
     summed = requests.rows.groupBy("shard", "to").sum("size").collect()
     demand = {(origin, target): size for origin, target, size in summed}
     quotas = _quotas(demand, loads, floor, ceiling)
@@ -145,8 +150,7 @@ def _granted(requests: Pinned, loads: list[int], floor: float, ceiling: float) -
     rated = requests.rows.withColumn("bytes_per_gain", F.col("size") / F.col("gain"))
     queued = with_sum_before(rated, ["shard", "to"], ["bytes_per_gain", "id"], F.col("size"), "before", requests.count)
     limited = lookup(queued, local_rows(queued.sparkSession, limits, "shard int, to int, quota double"), ["shard", "to"])
-    moves = store(limited.where(F.col("before") + F.col("size") <= F.col("quota")).select("id", "to"))
-    return moves if moves.count else None
+    return store(limited.where(F.col("before") + F.col("size") <= F.col("quota")).select("id", "to"))
 
 
 def _quotas(demand: dict[tuple[int, int], int], loads: list[int], floor: float, ceiling: float) -> dict:
