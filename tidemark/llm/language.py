@@ -228,15 +228,20 @@ def _epoch(sample: DataFrame, state: np.ndarray, epoch: int, training: Training)
 
 
 def _temperature(kept_back: DataFrame, features: np.ndarray, sparse: np.ndarray) -> float:
-    """The temperature with the least log loss on rows that the weights have not seen; 1 without any."""
+    """The temperature with the least log loss on rows that the weights have not seen; 1 without any.
+
+    As in Platt scaling, the labels are doubted by one part in the number of rows. Otherwise a sample
+    without errors would call for certainty about every text.
+    """
+    doubt = 1 / (kept_back.count() + 2)
     shared = kept_back.sparkSession.sparkContext.broadcast((features, sparse))
 
     def losses(rows):
         weights, total = _dense(*shared.value), np.zeros(len(_TEMPERATURES), np.int64)
         for label, present, values in rows:
-            chances = _softmax(np.array(values) @ weights[present] / _TEMPERATURES[:, None])
+            surprise = -np.log(_softmax(np.array(values) @ weights[present] / _TEMPERATURES[:, None]) + 1e-300)
             # Whole millionths add up to the same sum in any order.
-            total += (-1e6 * np.log(chances[:, label] + 1e-12)).astype(np.int64)
+            total += (1e6 * ((1 - doubt) * surprise[:, label] + doubt * surprise.mean(axis=1))).astype(np.int64)
         yield from enumerate(total.tolist())
 
     scored = map_stream(kept_back.select("label", "present", "values"), losses, "step int, loss long")
