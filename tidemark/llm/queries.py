@@ -6,14 +6,28 @@ The tables are `documents` (doc_id, text, lang, source), `benchmark` (item_id, t
 
 from __future__ import annotations
 
+from datetime import UTC, datetime
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidemark.llm import decontamination, jaccard, language, mixing, sharding
+from tidemark.llm import (
+    chat,
+    decontamination,
+    embeddings,
+    jaccard,
+    language,
+    lines,
+    mixing,
+    reply_trees,
+    sharding,
+    warc,
+    wrappers,
+)
 from tidemark.llm.set_signatures import Similarity
 from tidemark.operators.ordering import number_rows
 from tidemark.queries.tables import Tables
-from tidemark.storage.scratch import store
+from tidemark.storage.scratch import store, workspace
 
 MIX = mixing.Budget(share=1.5, max_repeats=2)
 MEAN_WEIGHTS = (5.0, 2.0, 1.0)
@@ -23,6 +37,41 @@ SHARDS = sharding.Balance(shards=24)
 _ROW_OVERHEAD_BYTES = 8
 
 
+def chat_digests(turns: DataFrame) -> DataFrame:
+    """Format each conversation of `turns`, read it back, and sum up its turns and the text under its mask."""
+    formatted = chat.format_chats(reply_trees.best_paths(reply_trees.thread_by_turn(turns)))
+    read = formatted.withColumn("read", chat.read_chat(F.col("formatted"), F.col("loss_spans")))
+    spelled = F.transform("read.turns", lambda turn: F.concat(turn["role"], F.lit("\n"), turn["text"], F.lit("\n")))
+    return read.select(
+        "conv_id",
+        F.size("read.turns").cast("long").alias("n_turns"),
+        F.sha2(F.array_join(spelled, ""), 256).alias("turns_sha256"),
+        F.length("read.loss_text").cast("long").alias("loss_chars"),
+        F.sha2("read.loss_text", 256).alias("loss_sha256"),
+        F.length("formatted").cast("long").alias("formatted_chars"),
+    )
+
+
+def deduplicated_lines(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Every document without the lines that an earlier one has, exactly or within two edits."""
+    cleaned = lines.drop_repeated_lines(Tables(spark, sf_dir)["documents"].select("doc_id", "text"))
+    return cleaned.select("doc_id", "text", "lines_removed")
+
+
+def page_articles(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Every page's main text, by wrappers induced from the pages of its host."""
+    pages = Tables(spark, sf_dir)["pages"]
+    articles = wrappers.extract_articles(pages, wrappers.induce_wrappers(pages))
+    return articles.withColumn("n_chars", F.length("text").cast("long"))
+
+
+def archived_pages(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Archive all pages in a new workspace, and list the payloads that reading the archives gives."""
+    folder = workspace(spark, "archives") / "pages"
+    warc.write_archives(Tables(spark, sf_dir)["pages"], folder, datetime.now(UTC))
+    return warc.list_payloads(warc.read_archives(folder))
+
+
 def curriculum_mix(spark: SparkSession, sf_dir: str) -> DataFrame:
     """How many words of each document a mix of one and a half times the corpus takes, and when."""
     docs = Tables(spark, sf_dir)["documents"]
@@ -47,6 +96,11 @@ def rising_schedules(docs: DataFrame) -> DataFrame:
     return ranked.select("source", F.array(F.lit(1.0), 2 * mean - 1).alias("weights"))
 
 
+def embedding_groups(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Every vector's number of links and its group, where vectors link at a cosine of 0.9."""
+    return embeddings.near_duplicate_groups(Tables(spark, sf_dir)["embeddings"])
+
+
 def benchmark_leaks(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each document that holds a benchmark item, with the item and the share of it that was found."""
     tables = Tables(spark, sf_dir)
