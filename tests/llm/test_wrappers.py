@@ -16,12 +16,13 @@ def extracted(spark, rows):
 
 
 def unmarked_page(dice, title, paragraphs):
-    """Nothing but a comparison of pages tells that the first and last lines in the story's box are template."""
+    """Only a comparison of pages tells that the first and last lines of the story's box are template."""
     optional = "<section><div>Breaking</div></section>" * dice.randrange(2)
     body = "".join(f"<p>{paragraph}" for paragraph in paragraphs)
     return (
         f'<div class="k1"><ul><li><a href="/">{prose(dice, 1)}</a></ul></div>{optional}'
-        f'<div class="k2"><div>Read us every day</div><h1>{title}</h1>{body}<div>All rights reserved</div></div>'
+        f'<div class="k2"><div>Read us every day</div><h1>{title}</h1>{body}'
+        "<div>All rights reserved</div></div>"
         f'<div class="k3">{prose(dice, 3)}</div>'
     )
 
@@ -29,19 +30,26 @@ def unmarked_page(dice, title, paragraphs):
 def marked_page(dice, title, paragraphs):
     body = "".join(f"<p>{paragraph}</p>" for paragraph in paragraphs)
     return (
-        f'<header>{prose(dice, 3)}</header><div class="has-sidebar"><main><div class="ad">{prose(dice, 9)}</div>'
-        f'<article><header><h1>{title}</h1></header>{body}<div class="shareBar">{prose(dice, 2)}</div></article>'
+        f'<header>{prose(dice, 3)}</header><div class="has-sidebar"><main>'
+        f'<div class="ad">{prose(dice, 9)}</div>'
+        f'<article><header><h1>{title}</h1></header>{body}'
+        f'<div class="shareBar">{prose(dice, 2)}</div></article>'
         f'<div id="comments"><article><p>{prose(dice, 300)}</p></article></div></main>'
-        f"<aside>{prose(dice, 50)}</aside></div><form>{prose(dice, 2)}</form><footer>{prose(dice, 2)}</footer>"
+        f"<aside>{prose(dice, 50)}</aside></div>"
+        f"<form>{prose(dice, 2)}</form><footer>{prose(dice, 2)}</footer>"
     )
 
 
 def test_templates_go_and_articles_stay_whole(spark, any_plan):
     dice, rows, expected = random.Random(6), [], {}
-    hosts = [("a", unmarked_page)] * 30 + [("b", unmarked_page)] * 3 + [("c", marked_page)] * 8 + [("d", marked_page)]
+    hosts = [
+        ("a", unmarked_page)
+    ] * 30 + [("b", unmarked_page)] * 3 + [("c", marked_page)] * 8 + [("d", marked_page)]
     for page_id, (host, layout) in enumerate(hosts):
         title = "Same title" if layout is marked_page else prose(dice, 4)
-        paragraphs = [prose(dice, 30) for _ in range(dice.randrange(1, 7))] + ["A line that all stories have."]
+        paragraphs = (
+            [prose(dice, 30) for _ in range(dice.randrange(1, 7))] + ["A line that all stories have."]
+        )
         rows.append((page_id, f"https://{host}.example.com/{page_id}", layout(dice, title, paragraphs)))
         expected[page_id, "\n".join([title, *paragraphs])] = 1
     assert extracted(spark, rows) == expected
@@ -53,9 +61,16 @@ def test_odd_pages_have_a_defined_text(spark):
         (None, ""),
         ("", ""),
         ("just  text &amp; 1 < 2", "just text & 1 < 2"),
-        ('<title>t</title><script>"</p>"</script><p>a <b>b</b>c\n&#233;<!-- <p>x --><br>d<style>', "a bc é\nd"),
-        ('<article><p title="a>b">one<p hidden>no<ul><li>two<li>three</ul><p>cut <a href="', "one\ntwo\nthree\ncut"),
+        (
+            '<title>t</title><script>"</p>"</script><p>a <b>b</b>c\n&#233;<!-- <p>x --><br>d<style>',
+            "a bc é\nd",
+        ),
+        (
+            '<article><p title="a>b">one<p hidden>no<ul><li>two<li>three</ul><p>cut <a href="',
+            "one\ntwo\nthree\ncut",
+        ),
         ("<form><nav>menu</nav><h1>Title</h1><p>Story</p></form>", "Title\nStory"),
+        ('<div class="sidebar-left"><article><h1>Title</h1><p>Story</article></div>end', "Title\nStory"),
         ("<nav>only a menu</nav>", ""),
         ("<div>" * 5000 + "deep", "deep"),
         (f"<p>{long}</p>", long.strip()),

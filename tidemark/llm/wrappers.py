@@ -29,15 +29,23 @@ _STORIES_PER_ARTICLE_TEXT = 5
 # A container with this share of a page's text is the article, where no markup names one.
 _ARTICLE_SHARE = 2 / 3
 
+_WRAPPING_TAGS = ("article", "div", "form", "main", "section")
+
 
 def induce_wrappers(pages: DataFrame) -> DataFrame:
     """Per `host` of `pages` (`url`, `html`): the `model` tree, and its slots that are `template`."""
     hosted = _hosted(pages).where(F.col("host").isNotNull() & F.col("html").isNotNull())
     ranked = hosted.withColumn("rank", F.struct(F.octet_length("html"), F.xxhash64("html")))
     largest = ranked.groupBy("host").agg(F.max("rank").alias("rank"))
-    examples = lookup(ranked, store(largest), ["host", "rank"]).select("host", "html").dropDuplicates(["host"])
+    examples = (
+        lookup(ranked, store(largest), ["host", "rank"]).select("host", "html").dropDuplicates(["host"])
+    )
     models = store(
-        map_rows(examples, lambda host, source: [(host, json.dumps(Page(source).shape))], "host string, model string")
+        map_rows(
+            examples,
+            lambda host, source: [(host, json.dumps(Page(source).shape))],
+            "host string, model string",
+        )
     )
 
     def sayings(rows):
@@ -54,7 +62,9 @@ def induce_wrappers(pages: DataFrame) -> DataFrame:
     texts = said.distinct().groupBy("host", "slot", "in_article", "text").agg(count_rows().alias("stories"))
     slots = texts.groupBy("host", "slot", "in_article").agg(F.avg("stories").alias("stories"))
     needed = F.when(F.col("in_article"), _STORIES_PER_ARTICLE_TEXT).otherwise(_STORIES_PER_TEXT)
-    templates = slots.where(F.col("stories") >= needed).groupBy("host").agg(F.collect_set("slot").alias("template"))
+    templates = slots.where(F.col("stories") >= needed).groupBy("host").agg(
+        F.collect_set("slot").alias("template")
+    )
     return models.rows.join(templates, "host", "left")
 
 
@@ -149,13 +159,19 @@ def _is_title(node: Node) -> bool:
 
 
 def _without_sides(lines: list[tuple[Node, str, int]]) -> list[tuple[Node, str, int]]:
-    """Drop what markup puts outside the article. An element that wraps the whole page stays, as a form may."""
+    """Drop what markup puts outside the article, unless it holds the title and most of the text.
+
+    Such an element wraps the page, as a form or a box named after its sidebar may.
+    """
     paths = [[above for above in node.upwards() if above.side] for node, _, _ in lines]
-    kept = [line for line, sides in zip(lines, paths) if not sides]
-    if kept or not lines:
-        return kept
-    around = {side for (node, _, _), sides in zip(lines, paths) if node.tag == "h1" for side in sides}
-    wrapping = {side for side in around if side.tag in ("div", "form", "article", "main", "section")}
+    chars, titled = Counter(), set()
+    for (node, text, _), sides in zip(lines, paths):
+        for side in sides:
+            chars[side] += len(text)
+        if node.tag == "h1":
+            titled.update(sides)
+    half = sum(len(text) for _, text, _ in lines) / 2
+    wrapping = {side for side in titled if side.tag in _WRAPPING_TAGS and chars[side] > half}
     return [line for line, sides in zip(lines, paths) if wrapping.issuperset(sides)]
 
 
@@ -165,5 +181,9 @@ def _story_root(chars: Counter) -> Node | None:
     articles = [node for node in chars if node.tag == "article"]
     if marked := articles or [node for node in chars if node.is_main]:
         return max(marked, key=chars.get)
-    holders = [node for node in chars if node.children and node.label not in PROSE and chars[node] >= _ARTICLE_SHARE * total]
+    holders = [
+        node
+        for node in chars
+        if node.children and node.label not in PROSE and chars[node] >= _ARTICLE_SHARE * total
+    ]
     return max(holders, key=lambda node: sum(1 for _ in node.upwards()), default=None)
