@@ -154,7 +154,9 @@ def _inverse_frequencies(rows: DataFrame, total: int) -> np.ndarray:
         yield seen, documents[seen]
 
     counted = map_stream(rows.select("text"), count, "feature array<long>, documents array<long>")
-    summed = counted.select(F.inline(F.arrays_zip("feature", "documents"))).groupBy("feature").sum("documents")
+    summed = (
+        counted.select(F.inline(F.arrays_zip("feature", "documents"))).groupBy("feature").sum("documents")
+    )
     features, counts = (values.to_numpy() for values in summed.toArrow().columns)
     documents = np.zeros(_FEATURES)
     documents[features] = counts
@@ -220,6 +222,7 @@ def _epoch(sample: DataFrame, state: np.ndarray, epoch: int, training: Training)
     shares = sample.withColumns(
         {"learner": F.col("place") % training.learners, "turn": F.xxhash64("label", "place", F.lit(epoch))}
     )
+    shares = shares.repartitionById(training.learners, "learner")
     states = shares.groupBy("learner").applyInPandas(learn, "learner int, features binary, state binary")
     return [
         (np.frombuffer(features, np.int64), np.frombuffer(values, np.float32).reshape(-1, 2 * classes))
@@ -239,9 +242,13 @@ def _temperature(kept_back: DataFrame, features: np.ndarray, sparse: np.ndarray)
     def losses(rows):
         weights, total = _dense(*shared.value), np.zeros(len(_TEMPERATURES), np.int64)
         for label, present, values in rows:
-            surprise = -np.log(_softmax(np.array(values) @ weights[present] / _TEMPERATURES[:, None]) + 1e-300)
+            surprise = -np.log(
+                _softmax(np.array(values) @ weights[present] / _TEMPERATURES[:, None]) + 1e-300
+            )
             # Whole millionths add up to the same sum in any order.
-            total += (1e6 * ((1 - doubt) * surprise[:, label] + doubt * surprise.mean(axis=1))).astype(np.int64)
+            total += (
+                1e6 * ((1 - doubt) * surprise[:, label] + doubt * surprise.mean(axis=1))
+            ).astype(np.int64)
         yield from enumerate(total.tolist())
 
     scored = map_stream(kept_back.select("label", "present", "values"), losses, "step int, loss long")
