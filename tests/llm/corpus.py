@@ -46,6 +46,8 @@ def edit_distance(one: str, other: str) -> int:
     for row, letter in enumerate(one, 1):
         current = [row]
         for column, other_letter in enumerate(other, 1):
-            current.append(min(above[column] + 1, current[-1] + 1, above[column - 1] + (letter != other_letter)))
+            current.append(
+                min(above[column] + 1, current[-1] + 1, above[column - 1] + (letter != other_letter))
+            )
         above = current
     return above[-1]

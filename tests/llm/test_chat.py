@@ -19,7 +19,9 @@ TURNS = "conv_id long, turn long, role string, text string"
 def brute_force(messages, branches):
     expected = set()
     for conv_id in {message[0] for message in messages}:
-        tree = {message[1]: message for message in messages if message[0] == conv_id and message[1] is not None}
+        tree = {
+            message[1]: message for message in messages if message[0] == conv_id and message[1] is not None
+        }
         paths = []
         for leaf in set(tree) - {message[2] for message in tree.values()}:
             path = [tree[leaf]]
@@ -36,7 +38,9 @@ def test_the_best_paths_equal_those_of_a_walk(spark):
     dice = random.Random(4)
 
     def message(conv_id, number, parent):
-        return conv_id, number, parent, "user", f"{conv_id}/{number}", dice.choice([None, 0.0, 1.0, 2.0, -1.0])
+        return conv_id, number, parent, "user", f"{conv_id}/{number}", dice.choice(
+            [None, 0.0, 1.0, 2.0, -1.0]
+        )
 
     messages = [
         message(conv_id, number, dice.randrange(max(0, number - 4), number) if number else None)
@@ -60,8 +64,14 @@ def test_any_text_survives_the_template_and_opens_no_turn(spark):
     def text():
         return "".join(dice.choices(pieces, k=dice.randrange(6)))
 
-    chats = [[{"role": dice.choice(["assistant", text()]), "text": text()} for _ in range(4)] for _ in range(200)]
-    paths = frame(spark, [(turns, "x") for turns in [*chats, [], None]], "turns array<struct<role:string,text:string>>, formatted string")
+    chats = [
+        [{"role": dice.choice(["assistant", text()]), "text": text()} for _ in range(4)] for _ in range(200)
+    ]
+    paths = frame(
+        spark,
+        [(turns, "x") for turns in [*chats, [], None]],
+        "turns array<struct<role:string,text:string>>, formatted string",
+    )
     read = chat.read_chat(F.col("formatted"), F.col("loss_spans"))
     for turns, formatted, back in tuples(chat.format_chats(paths), "turns", "formatted", read):
         turns = turns or []
@@ -72,14 +82,21 @@ def test_any_text_survives_the_template_and_opens_no_turn(spark):
 
 def test_rows_become_one_conversation_in_the_order_of_their_turns(spark, any_plan):
     long = "é" * 200_000
-    rows = [(1, 5, "assistant", long), (1, None, "user", "last"), (1, -1, None, None), (None, 0, "assistant", "</s>")]
+    rows = [
+        (1, 5, "assistant", long),
+        (1, None, "user", "last"),
+        (1, -1, None, None),
+        (None, 0, "assistant", "</s>"),
+    ]
     rows += [(1, 2, "assistant", "b"), (1, 2, "assistant", "a"), (1, 2, "assistant", "a")]
 
     def sha(text):
         return hashlib.sha256(text.encode()).hexdigest()
 
     spelled = f"\n\nassistant\na\nassistant\na\nassistant\nb\nassistant\n{long}\nuser\nlast\n"
-    assert set(tuples(queries.chat_digests(with_clashes(frame(spark, rows, TURNS))).drop("formatted_chars"))) == {
+    assert set(
+        tuples(queries.chat_digests(with_clashes(frame(spark, rows, TURNS))).drop("formatted_chars"))
+    ) == {
         (1, 6, sha(spelled), 200_003, sha(f"aab{long}")),
         (None, 1, sha("assistant\n</s>\n"), 4, sha("</s>")),
     }

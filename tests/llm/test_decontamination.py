@@ -18,7 +18,9 @@ def brute_force(docs, items, containment):
     def shingles(text, width):
         words = re.findall(r"[^\W_]+", (text or "").lower())
         width = min(width, len(words))
-        return {tuple(words[start : start + width]) for start in range(len(words) - width + 1) if words}, width
+        return {
+            tuple(words[start : start + width]) for start in range(len(words) - width + 1) if words
+        }, width
 
     found = {}
     for item_id, item in items:
@@ -36,7 +38,11 @@ def test_pairs_equal_those_of_a_full_search(spark, any_plan, containment):
     texts = [prose(dice, words) for words in (1, 2, 5, 6, 12, 20, 21, 36, 37, 60, 140)] + ["Où est-ce ÇA"]
     items = [*enumerate(texts), (3, texts[3]), (4, texts[5]), (20, None), (21, "?!"), (None, texts[6])]
     docs = [
-        (number, f"{prose(dice, dice.choice([0, 5, 400]))} {reworded(dice, dice.choice(texts), dice.randrange(4))}.")
+        (
+            number,
+            f"{prose(dice, dice.choice([0, 5, 400]))} "
+            f"{reworded(dice, dice.choice(texts), dice.randrange(4))}.",
+        )
         for number in range(90)
     ]
     docs += [docs[0], (91, None), (92, ""), (None, texts[7]), (93, "« où EST\nce ça »")]

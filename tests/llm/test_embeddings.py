@@ -32,7 +32,9 @@ def test_groups_equal_those_of_all_pairs(spark, any_plan, dimensions):
     linked = (unit(vectors) @ unit(vectors).T >= 0.9) & ~np.eye(len(vectors), dtype=bool)
     groups = smallest_reachable(range(len(vectors)), np.argwhere(linked).tolist())
     found = near_duplicate_groups(table(spark, enumerate(vectors.tolist())), Closeness(block_rows=25))
-    assert sorted(tuples(found)) == [(row, linked[row].sum(), first, row == first) for row, first in groups.items()]
+    assert sorted(tuples(found)) == [
+        (row, linked[row].sum(), first, row == first) for row, first in groups.items()
+    ]
 
 
 def test_pairs_are_exactly_those_at_the_threshold(spark):
@@ -47,7 +49,9 @@ def test_levels_nest_and_halve():
     tree = CoverTree.build(np.arange(len(points)), np.ones(len(points)), points, 0.9)
     for level, owner in enumerate(tree.owner):
         assert (owner[owner] == owner).all() and tree.radius[level].max() <= 2 * chord(0.9) / 2**level
-        assert (np.linalg.norm(tree.points - tree.points[owner], axis=1) <= tree.radius[level, owner] + 1e-6).all()
+        assert (
+            np.linalg.norm(tree.points - tree.points[owner], axis=1) <= tree.radius[level, owner] + 1e-6
+        ).all()
         if level:
             assert (tree.owner[level - 1, owner] == tree.owner[level - 1]).all()
 

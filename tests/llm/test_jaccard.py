@@ -34,7 +34,9 @@ def brute_force(rows, similarity):
 def corpus(seed):
     dice = random.Random(seed)
     passage = prose(dice, 60)
-    texts = [None, None, "", " \t", "One two", "one\x0bTWO", "two one", "É", "é", "a b", "a b", "a " * 50, "a " * 9]
+    texts = [
+        None, None, "", " \t", "One two", "one\x0bTWO", "two one", "É", "é", "a b", "a b", "a " * 50, "a " * 9
+    ]
     for words in (5, 9, 14, 30, 60, 110, 400):
         base = prose(dice, words)
         texts += [reworded(dice, base, dice.randrange(2 + words // 20)) for _ in range(14)]
@@ -59,7 +61,9 @@ def test_hot_keys_and_large_sides_change_nothing(spark, split_plans):
     dice = random.Random(2)
     base = prose(dice, 12)
     rows = [(number, f"{base} end{number}" if number % 3 == 0 else prose(dice, 3)) for number in range(240)]
-    assert sorted(tuples(jaccard.similar_groups(documents(spark, rows))), key=str) == brute_force(rows, Similarity())
+    assert sorted(tuples(jaccard.similar_groups(documents(spark, rows))), key=str) == brute_force(
+        rows, Similarity()
+    )
 
 
 def test_any_allocation_of_the_needed_units_finds_a_linked_set():
@@ -99,6 +103,10 @@ def test_no_documents_give_no_groups(spark):
 
 def test_components_of_chains_and_stars_that_fit_no_task(spark, split_plans):
     spark.conf.unset(tuning.BROADCAST_BYTES)
-    links = [(node, node + 1) for node in range(150)] + [(1000, -node) for node in range(1, 90)] + [(500, 500)]
+    links = (
+        [(node, node + 1) for node in range(150)] + [(1000, -node) for node in range(1, 90)] + [(500, 500)]
+    )
     expected = smallest_reachable({node for link in links for node in link}, links)
-    assert bag(connected_components(frame(spark, links, "a long, b long")).rows) == dict.fromkeys(expected.items(), 1)
+    assert bag(connected_components(frame(spark, links, "a long, b long")).rows) == dict.fromkeys(
+        expected.items(), 1
+    )

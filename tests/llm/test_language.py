@@ -42,19 +42,25 @@ def test_unseen_texts_are_named_with_honest_scores(spark, model):
 
 
 def test_training_again_on_other_partitions_gives_the_same_model(spark, examples, model):
-    again = train_language_model(labelled(spark, examples[::-1]).repartition(2), Training(rows_per_language=100))
+    again = train_language_model(
+        labelled(spark, examples[::-1]).repartition(2), Training(rows_per_language=100)
+    )
     assert again.temperature == model.temperature and np.array_equal(again.weights, model.weights)
 
 
 def test_a_stronger_l1_penalty_leaves_fewer_features(spark, examples, model):
-    sparse = train_language_model(labelled(spark, examples), Training(rows_per_language=100, epochs=1, l1=0.3))
+    sparse = train_language_model(
+        labelled(spark, examples), Training(rows_per_language=100, epochs=1, l1=0.3)
+    )
     assert 0 < len(sparse.features) < len(model.features)
 
 
 def test_texts_without_letters_are_undetermined_and_whole_texts_count(spark, model):
     dice = random.Random(10)
     late = speak(dice, "cc", 20) + " 1" * 50_000 + " " + speak(dice, "bb", 30_000)
-    docs = documents(spark, [(1, None), (2, ""), (3, "12 ?!"), (None, late)]).selectExpr("*", "'old' AS score")
+    docs = documents(spark, [(1, None), (2, ""), (3, "12 ?!"), (None, late)]).selectExpr(
+        "*", "'old' AS score"
+    )
     found = tuples(identify_language(docs, model), "lang_pred", "score")
     assert found[:3] == [("und", 0.0)] * 3 and found[3][0] == "bb"
     assert keep_identified(docs, model, min_score=0.34).collect() == docs.where("doc_id IS NULL").collect()
@@ -63,4 +69,6 @@ def test_texts_without_letters_are_undetermined_and_whole_texts_count(spark, mod
 def test_without_labels_nothing_is_known_and_one_row_is_enough(spark):
     docs = documents(spark, [(1, "text")])
     for rows, expected in [([], ("und", 0.0)), ([("aa", "ka")], ("aa", 1.0))]:
-        assert tuples(identify_language(docs, train_language_model(labelled(spark, rows))), "lang_pred", "score") == [expected]
+        assert tuples(
+            identify_language(docs, train_language_model(labelled(spark, rows))), "lang_pred", "score"
+        ) == [expected]

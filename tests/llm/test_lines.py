@@ -23,8 +23,12 @@ def mistyped(dice, text, edits):
 @pytest.mark.parametrize("band", [0, 1, 2, 5])
 def test_banded_distance_is_exact_within_the_band(spark, band):
     dice = random.Random(band)
-    words = ["".join(dice.choices(LETTERS[: dice.randrange(2, 7)], k=dice.randrange(16))) for _ in range(1500)]
-    pairs = frame(spark, [(word, mistyped(dice, word, dice.randrange(9))) for word in words], "a string, b string")
+    words = [
+        "".join(dice.choices(LETTERS[: dice.randrange(2, 7)], k=dice.randrange(16))) for _ in range(1500)
+    ]
+    pairs = frame(
+        spark, [(word, mistyped(dice, word, dice.randrange(9))) for word in words], "a string, b string"
+    )
     a, b = F.col("a"), F.col("b")
     flipped = F.bit_count(letter_parity(a).bitwiseXOR(letter_parity(b)))
     for one, other, found, flips in tuples(pairs, a, b, banded_distance(a, b, band), flipped):
@@ -39,10 +43,14 @@ def test_repeats_equal_those_of_all_pairs(spark, any_plan, tolerance):
     bases = ["".join(dice.choices(LETTERS, k=length)) for length in (3, 5, 7, 11, 12, 13, 18, 25)]
 
     def line():
-        return dice.choice([mistyped(dice, dice.choice(bases), dice.randrange(6))] * 4 + ["", " ", "hot line"])
+        return dice.choice(
+            [mistyped(dice, dice.choice(bases), dice.randrange(6))] * 4 + ["", " ", "hot line"]
+        )
 
     rows = [(doc_id, "\n".join(line() for _ in range(6))) for doc_id in dice.sample(range(-50, 50), 40)]
-    numbered = [(doc_id, no, text) for doc_id, whole in sorted(rows) for no, text in enumerate(whole.split("\n"))]
+    numbered = [
+        (doc_id, no, text) for doc_id, whole in sorted(rows) for no, text in enumerate(whole.split("\n"))
+    ]
     numbered = [entry for entry in numbered if entry[2].strip()]
 
     def match(one, other):
@@ -60,7 +68,15 @@ def test_repeats_equal_those_of_all_pairs(spark, any_plan, tolerance):
 
 def test_dropping_leaves_odd_rows_and_other_columns_alone(spark):
     long = "long " * 20_000
-    rows = [(1, f"a\n\na\n{long}."), (1, f"a\n\na\n{long}."), (2, f"{long}!\nb"), (3, "b"), (4, None), (5, ""), (None, "a")]
+    rows = [
+        (1, f"a\n\na\n{long}."),
+        (1, f"a\n\na\n{long}."),
+        (2, f"{long}!\nb"),
+        (3, "b"),
+        (4, None),
+        (5, ""),
+        (None, "a"),
+    ]
     docs = documents(spark, rows)
     cleaned = lines.drop_repeated_lines(docs)
     assert cleaned.columns == [*docs.columns, "lines_removed"]

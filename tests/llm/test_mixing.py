@@ -48,13 +48,19 @@ def test_words_fall_due_as_the_schedule_demands(spark):
     rows = [(number, source, "one") for number, source in enumerate([*weights, "unplanned"] * 400)]
     docs = documents(spark, rows)
     plan = plan_curriculum(docs, schedules(spark, weights.items()), Budget(share=0.2)).cache()
-    due = sorted((moment, doc_id, source) for doc_id, source, moments in tuples(plan, "doc_id", "source", "positions") for moment in moments)
+    due = sorted(
+        (moment, doc_id, source)
+        for doc_id, source, moments in tuples(plan, "doc_id", "source", "positions")
+        for moment in moments
+    )
     assert Counter(source for _, _, source in due) == {"rises": 200, "pauses": 100, "steady": 100}
     for source in ("rises", "pauses", "steady"):
         for moment in (0.1, 0.3, 0.5, 0.8):
             grid = np.linspace(0, moment, 2001)
             rate = np.interp(grid, np.linspace(0, 1, len(weights[source])), weights[source])
-            assert abs(sum(at <= moment and own == source for at, _, own in due) - 100 * rate.mean() * moment) <= 1
+            assert abs(
+                sum(at <= moment and own == source for at, _, own in due) - 100 * rate.mean() * moment
+            ) <= 1
     ordered = in_training_order(docs, plan)
     assert ordered.columns == docs.columns
     assert tuples(ordered, "doc_id") == [(doc_id,) for _, doc_id, _ in due]

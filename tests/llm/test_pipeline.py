@@ -23,8 +23,13 @@ def write_tables(spark, folder, docs, items):
 def test_each_stage_removes_its_own_cases_and_nothing_else(spark, tmp_path):
     dice = random.Random(14)
     item, texts = prose(dice, 20), [prose(dice, 100) for _ in range(30)] + [prose(dice, 20_000)]
-    planted = {40: None, 41: "", 42: "12 34", 50: texts[0], 51: f"{texts[1]} more", 60: f"{prose(dice, 90)} {item}"}
-    rows = [(doc_id, text, "en", [None, "web"][doc_id % 2]) for doc_id, text in [*enumerate(texts), *planted.items()]]
+    planted = {
+        40: None, 41: "", 42: "12 34", 50: texts[0], 51: f"{texts[1]} more", 60: f"{prose(dice, 90)} {item}"
+    }
+    rows = [
+        (doc_id, text, "en", [None, "web"][doc_id % 2])
+        for doc_id, text in [*enumerate(texts), *planted.items()]
+    ]
     write_tables(spark, tmp_path, [*rows, rows[2], (None, prose(dice, 9), None, None)], [(1, item)])
 
     docs, removed = Tables(spark, str(tmp_path))["documents"], []
@@ -54,7 +59,10 @@ def test_sample_pages_give_the_text_of_their_article_element(spark, sample_folde
         lines = (" ".join(html.unescape(block.replace("<b>", "")).split()) for block in blocks)
         return "\n".join(filter(None, lines))
 
-    expected = {page_id: article(source) for page_id, source in tuples(Tables(spark, sample_folder)["pages"], "page_id", "html")}
+    expected = {
+        page_id: article(source)
+        for page_id, source in tuples(Tables(spark, sample_folder)["pages"], "page_id", "html")
+    }
     assert dict(tuples(queries.page_articles(spark, sample_folder), "page_id", "text")) == expected
 
 
@@ -71,4 +79,6 @@ def test_sample_pages_give_the_text_of_their_article_element(spark, sample_folde
 )
 def test_queries_give_a_row_for_every_row(spark, sample_folder, query, table):
     rows = Tables(spark, sample_folder)[table]
-    assert sorted(tuples(query(spark, sample_folder), rows.columns[0])) == sorted(tuples(rows, rows.columns[0]))
+    assert sorted(tuples(query(spark, sample_folder), rows.columns[0])) == sorted(
+        tuples(rows, rows.columns[0])
+    )

@@ -56,4 +56,6 @@ def test_odd_rows_each_get_a_slot(spark):
 
 def test_texts_are_measured_in_bytes(spark):
     placed = queries.shards_by_text(documents(spark, [(1, None), (2, ""), (3, "é")]))
-    assert set(bag(placed, "doc_id", "size", "text_crc32")) == {(1, 8, 0), (2, 8, 0), (3, 10, zlib.crc32("é".encode()))}
+    assert set(bag(placed, "doc_id", "size", "text_crc32")) == {
+        (1, 8, 0), (2, 8, 0), (3, 10, zlib.crc32("é".encode()))
+    }

@@ -26,7 +26,10 @@ def archive(spark, rows, folder, **settings):
 def sample_pages(count):
     dice = random.Random(7)
     chrome = prose(dice, 150)
-    return [(number, f"http://example.com/{number}", f"<html>{chrome}{prose(dice, 30)}") for number in range(count)]
+    return [
+        (number, f"http://example.com/{number}", f"<html>{chrome}{prose(dice, 30)}")
+        for number in range(count)
+    ]
 
 
 def test_every_payload_comes_back_and_copies_revisit_the_first(spark, any_plan, place):
@@ -37,7 +40,9 @@ def test_every_payload_comes_back_and_copies_revisit_the_first(spark, any_plan,
     expected = Counter()
     for page_id, _, html in rows:
         payload = (html or "").encode()
-        first = min(other for other, _, same in rows if (same or "").encode() == payload and other is not None)
+        first = min(
+            other for other, _, same in rows if (same or "").encode() == payload and other is not None
+        )
         refers_to = first if len(payload) >= 100 and page_id not in (None, first) else None
         kind = "response" if refers_to is None else "revisit"
         expected[page_id, len(payload), hashlib.sha256(payload).hexdigest(), kind, refers_to] += 1

@@ -16,7 +16,9 @@ from pyspark.sql import functions as F
 # The template's own marks, and those that common chat tokenizers treat as special.
 CONTROL_STRINGS = ("<|", "|>", "<s>", "</s>", "[INST]", "[/INST]")
 
-_UNSAFE = re.compile("|".join([r"\\", *(f"{re.escape(mark[0])}(?={re.escape(mark[1:])})" for mark in CONTROL_STRINGS)]))
+_UNSAFE = re.compile(
+    "|".join([r"\\", *(f"{re.escape(mark[0])}(?={re.escape(mark[1:])})" for mark in CONTROL_STRINGS)])
+)
 _ESCAPED = re.compile(r"\\(.)", re.DOTALL)
 _TURN = re.compile(r"<\|(.*?)\|>\n(.*?)</s>\n", re.DOTALL)
 
@@ -40,7 +42,7 @@ def format_chats(paths: DataFrame, trained_roles: Sequence[str] = ("assistant",)
 
 
 def read_chat(formatted: Column, loss_spans: Column) -> Column:
-    """The inverse of `format_chats`: a struct of the `turns` and the `loss_text` under the spans, unescaped."""
+    """The inverse of `format_chats`: the `turns` and the unescaped `loss_text` under the spans."""
 
     @F.pandas_udf(f"turns {_TURNS}, loss_text string")
     def read(texts: pd.Series, masks: pd.Series) -> pd.DataFrame:

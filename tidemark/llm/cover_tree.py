@@ -78,8 +78,12 @@ class CoverTree:
         reach = chord(threshold)
         rows, columns = np.unique(self.owner[0]), np.unique(other.owner[0])
         cosines = self.points[rows] @ other.points[columns].T
-        near_rows = chord(cosines.max(axis=1)) - self.radius[0, rows] - other.radius[0].max() <= reach + MARGIN
-        near_columns = chord(cosines.max(axis=0)) - other.radius[0, columns] - self.radius[0].max() <= reach + MARGIN
+        near_rows = (
+            chord(cosines.max(axis=1)) - self.radius[0, rows] - other.radius[0].max() <= reach + MARGIN
+        )
+        near_columns = (
+            chord(cosines.max(axis=0)) - other.radius[0, columns] - self.radius[0].max() <= reach + MARGIN
+        )
         rows, columns = rows[near_rows], columns[near_columns]
         state = np.full((len(rows), len(columns)), _OPEN, np.int8)
         for level in range(_LEVELS):

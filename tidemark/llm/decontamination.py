@@ -50,10 +50,14 @@ def find_items(docs: DataFrame, items: DataFrame, containment: Containment = Con
     hashes = _hashes(texts, sorted(shingled.measures["widths"]) or [containment.words])
     low_hashes = hashes.where(F.col("hash") <= F.lit(sketches.measures["ceiling"]).cast("long"))
     hits = lookup(low_hashes, sketches, ["hash"]).groupBy("doc_id", "item", "needed_hits")
-    candidates = hits.agg(F.size(F.collect_set("hash")).alias("hits")).where(F.col("hits") >= F.col("needed_hits"))
+    candidates = hits.agg(F.size(F.collect_set("hash")).alias("hits")).where(
+        F.col("hits") >= F.col("needed_hits")
+    )
 
     with_items = lookup(store(candidates.select("doc_id", "item")).rows, shingled, ["item"])
-    suspects = with_items.groupBy("doc_id", "width").agg(F.collect_list(F.struct("item_id", "shingles")).alias("items"))
+    suspects = with_items.groupBy("doc_id", "width").agg(
+        F.collect_list(F.struct("item_id", "shingles")).alias("items")
+    )
     worded = compute_once(texts.join(sized(suspects), "doc_id"), "words", _words(F.col("text")))
     own = compute_once(worded, "own", _shingles(F.col("words"), F.col("width")))
     compared = own.select("doc_id", "own", F.inline("items")).select(
@@ -66,7 +70,9 @@ def find_items(docs: DataFrame, items: DataFrame, containment: Containment = Con
     return held.groupBy("doc_id", "item_id").agg(F.max(F.col("found") / F.col("size")).alias("containment"))
 
 
-def drop_contaminated(docs: DataFrame, items: DataFrame, containment: Containment = Containment()) -> DataFrame:
+def drop_contaminated(
+    docs: DataFrame, items: DataFrame, containment: Containment = Containment()
+) -> DataFrame:
     """The rows of `docs`, with all columns, that hold no item."""
     tainted = find_items(docs, items, containment).select("doc_id").distinct()
     return docs.join(sized(tainted), "doc_id", "left_anti").select(docs["*"])
@@ -82,7 +88,9 @@ def _starts(words: Column, width: Column | int) -> Column:
 
 
 def _shingles(words: Column, width: Column) -> Column:
-    return F.transform(_starts(words, width), lambda start: F.array_join(F.slice(words, start + 1, width), " "))
+    return F.transform(
+        _starts(words, width), lambda start: F.array_join(F.slice(words, start + 1, width), " ")
+    )
 
 
 def _shingled_items(items: DataFrame, containment: Containment) -> DataFrame:
@@ -91,7 +99,12 @@ def _shingled_items(items: DataFrame, containment: Containment) -> DataFrame:
     usable = worded.where(F.col("item_id").isNotNull() & (F.size("words") > 0))
     width = F.least(F.size("words"), F.lit(containment.words))
     shingles = F.array_distinct(_shingles(F.col("words"), width))
-    return usable.select(F.xxhash64("item_id", "words").alias("item"), "item_id", width.alias("width"), shingles.alias("shingles"))
+    return usable.select(
+        F.xxhash64("item_id", "words").alias("item"),
+        "item_id",
+        width.alias("width"),
+        shingles.alias("shingles"),
+    )
 
 
 def _sketches(items: DataFrame, containment: Containment) -> DataFrame:
@@ -116,4 +129,6 @@ def _hashes(texts: DataFrame, widths: list[int]) -> DataFrame:
         F.when(start + width <= F.size(words), F.xxhash64(*(words[start + step] for step in range(width))))
         for width in widths
     ]
-    return placed.select("doc_id", (hashes[0] if len(hashes) == 1 else F.explode(F.array(*hashes))).alias("hash"))
+    return placed.select(
+        "doc_id", (hashes[0] if len(hashes) == 1 else F.explode(F.array(*hashes))).alias("hash")
+    )

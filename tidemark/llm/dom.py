@@ -15,22 +15,32 @@ BLOCKS = frozenset(
 # Blocks of running text, of which any number may follow each other in one slot.
 PROSE = frozenset("blockquote dl h2 h3 h4 h5 h6 ol p pre table ul".split())
 # The open elements that a start tag ends, besides a paragraph.
-IMPLIED_ENDS = {"li": ("li",), "dd": ("dd", "dt"), "dt": ("dd", "dt"), "td": ("td", "th"), "th": ("td", "th"), "tr": ("td", "th", "tr")}
+IMPLIED_ENDS = {
+    "li": ("li",),
+    "dd": ("dd", "dt"),
+    "dt": ("dd", "dt"),
+    "td": ("td", "th"),
+    "th": ("td", "th"),
+    "tr": ("td", "th", "tr"),
+}
 
 # Markup that says of an element that it is no part of the article.
 SIDE_TAGS = frozenset("aside button dialog footer form menu nav select".split())
-SIDE_ROLES = frozenset("alert alertdialog banner complementary contentinfo dialog menu menubar navigation search".split())
+SIDE_ROLES = frozenset(
+    "alert alertdialog banner complementary contentinfo dialog menu menubar navigation search".split()
+)
 SIDE_NAMES = frozenset(
-    "ad ads advert advertisement adverts banner breadcrumb breadcrumbs comment comments consent cookie cookies "
-    "footer masthead menu nav navbar navigation newsletter notice popup promo related replies share sidebar "
-    "social sponsor sponsored subscribe".split()
+    "ad ads advert advertisement adverts banner breadcrumb breadcrumbs comment comments consent "
+    "cookie cookies footer masthead menu nav navbar navigation newsletter notice popup promo related "
+    "replies share sidebar social sponsor sponsored subscribe".split()
 )
 
 _MARKUP = re.compile(
     r"""<(?: !--.*?(?:-->|\Z)
            | (?P<raw>script|style|title|textarea|noscript|template|iframe|svg)(?=[\s/>])
              (?:[^<>]*/>|.*?(?:</(?P=raw)\s*>|\Z))
-           | (?P<end>/?)(?P<tag>[a-z][^\s/>]*+)(?P<attributes>(?:[^>=]++|=\s*"[^"]*+"|=\s*'[^']*+'|=)*+)(?:>|\Z)
+           | (?P<end>/?)(?P<tag>[a-z][^\s/>]*+)
+             (?P<attributes>(?:[^>=]++|=\s*"[^"]*+"|=\s*'[^']*+'|=)*+)(?:>|\Z)
            | [!?/][^>]*+(?:>|\Z) )""",
     re.DOTALL | re.IGNORECASE | re.VERBOSE,
 )
@@ -60,11 +70,15 @@ class Node:
             self._read({name.lower(): "".join(value) for name, *value in _ATTRIBUTE.findall(attributes)})
 
     def _read(self, given: dict[str, str]) -> None:
-        names = [_NAME_PART.findall(name) for name in f"{given.get('class', '')} {given.get('id', '')}".split()]
+        names = [
+            _NAME_PART.findall(name) for name in f"{given.get('class', '')} {given.get('id', '')}".split()
+        ]
         self.label = "-".join([self.tag, *(names[0] if names else ())])
         self.is_main |= given.get("role") == "main" or given.get("itemprop") == "articleBody"
         # A name such as "has-sidebar" tells what is beside an element, not what it is.
-        telling = [parts for parts in names if parts and parts[0] not in ("has", "no", "with", "tag", "category")]
+        telling = [
+            parts for parts in names if parts and parts[0] not in ("has", "no", "with", "tag", "category")
+        ]
         self.side |= (
             any(part.lower() in SIDE_NAMES for parts in telling for part in parts)
             or given.get("role") in SIDE_ROLES
@@ -150,7 +164,7 @@ def _shape(node: Node) -> Shape:
 
 
 class Matcher:
-    """Yang's simple tree matching: the largest mapping that keeps labels, levels and the order of siblings."""
+    """Yang's simple tree matching: the largest mapping that keeps labels, levels and sibling order."""
 
     _REMEMBERED = 20_000
 
@@ -181,7 +195,9 @@ class Matcher:
         best = [[0] * (len(other) + 1) for _ in range(len(own) + 1)]
         for i in reversed(range(len(own))):
             for j in reversed(range(len(other))):
-                best[i][j] = max(best[i + 1][j], best[i][j + 1], best[i + 1][j + 1] + self._match(own[i], other[j])[0])
+                best[i][j] = max(
+                    best[i + 1][j], best[i][j + 1], best[i + 1][j + 1] + self._match(own[i], other[j])[0]
+                )
         pairs, i, j = {}, 0, 0
         while i < len(own) and j < len(other):
             gain = self._match(own[i], other[j])[0]

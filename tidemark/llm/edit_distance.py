@@ -20,7 +20,9 @@ def banded_distance(one: Column, other: Column, band: int) -> Column:
     if not 0 <= band <= MAX_BAND:
         raise ValueError(f"the band must lie from 0 to {MAX_BAND}")
     swap = F.length(one) < F.length(other)
-    long, short = _characters(F.when(swap, other).otherwise(one)), _characters(F.when(swap, one).otherwise(other))
+    long, short = _characters(F.when(swap, other).otherwise(one)), _characters(
+        F.when(swap, one).otherwise(other)
+    )
     return _let(long, lambda rows: _let(short, lambda columns: _distance(rows, columns, band)))
 
 
@@ -29,7 +31,9 @@ def letter_parity(text: Column) -> Column:
     return F.aggregate(
         _characters(text),
         F.lit(0).cast("long"),
-        lambda bits, letter: bits.bitwiseXOR(F.call_function("shiftleft", F.lit(1).cast("long"), F.ascii(letter))),
+        lambda bits, letter: bits.bitwiseXOR(
+            F.call_function("shiftleft", F.lit(1).cast("long"), F.ascii(letter))
+        ),
     )
 
 
@@ -52,7 +56,9 @@ def _distance(rows: Column, columns: Column, band: int) -> Column:
     def from_column(start: Column) -> Column:
         def matches(column: Column) -> Column:
             bits = (
-                F.when((row >= start) & (F.get(rows, row) == F.get(columns, column)), F.lit(2**bit)).otherwise(0)
+                F.when(
+                    (row >= start) & (F.get(rows, row) == F.get(columns, column)), F.lit(2**bit)
+                ).otherwise(0)
                 for bit, row in enumerate(column + offset for offset in range(-band, band + 1))
             )
             return sum(bits, F.lit(0).cast("long"))

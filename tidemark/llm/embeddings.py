@@ -49,9 +49,13 @@ def near_duplicate_groups(vectors: DataFrame, closeness: Closeness = Closeness()
     """
     members, points = _distinct_points(vectors)
     found = store(_traverse(points, closeness, _summarise, "point long, links long, partner long")).rows
-    forest = found.where(F.col("point") != F.col("partner")).select(F.col("point").alias("a"), F.col("partner").alias("b"))
+    forest = found.where(F.col("point") != F.col("partner")).select(
+        F.col("point").alias("a"), F.col("partner").alias("b")
+    )
     owners = points.rows.select("point", "first", "weight")
-    named = lookup(forest, store(owners.select(F.col("point").alias("a"), F.col("first").alias("from"))), ["a"])
+    named = lookup(
+        forest, store(owners.select(F.col("point").alias("a"), F.col("first").alias("from"))), ["a"]
+    )
     named = lookup(named, store(owners.select(F.col("point").alias("b"), F.col("first").alias("to"))), ["b"])
     groups = connected_components(named.select(F.col("from").alias("a"), F.col("to").alias("b")).distinct())
     counted = owners.join(found.groupBy("point").agg(F.sum("links").alias("links")), "point", "left")
@@ -74,7 +78,9 @@ def near_duplicate_pairs(vectors: DataFrame, closeness: Closeness = Closeness())
     points = _distinct_points(vectors)[1]
     pairs = _traverse(points, closeness, _list_pairs, "one long, other long")
     firsts = store(points.rows.select("point", "first"))
-    named = lookup(lookup(pairs, firsts.renamed("one", "x"), ["one"]), firsts.renamed("other", "y"), ["other"])
+    named = lookup(
+        lookup(pairs, firsts.renamed("one", "x"), ["one"]), firsts.renamed("other", "y"), ["other"]
+    )
     return named.select(F.least("x", "y").alias("a"), F.greatest("x", "y").alias("b"))
 
 
@@ -89,12 +95,16 @@ def _distinct_points(vectors: DataFrame) -> tuple[DataFrame, Pinned]:
         F.min("vec_id").alias("first"), count_rows().alias("weight"), F.first("vector").alias("vector")
     )
     # Ids may repeat, so points get numbers of their own; storing them makes those final.
-    points = store(distinct.withColumn("point", F.monotonically_increasing_id()), dimensions=F.max(F.size("vector")))
+    points = store(
+        distinct.withColumn("point", F.monotonically_increasing_id()), dimensions=F.max(F.size("vector"))
+    )
     members = lookup(rows.drop("vector"), store(points.rows.select("digest", "point")), ["digest"], "left")
     return members.drop("digest"), points
 
 
-def _traverse(points: Pinned, closeness: Closeness, report: Callable[..., Iterator[tuple]], schema: str) -> DataFrame:
+def _traverse(
+    points: Pinned, closeness: Closeness, report: Callable[..., Iterator[tuple]], schema: str
+) -> DataFrame:
     """What `report` makes of the links between each two blocks that may have any."""
     spark, threshold = points.rows.sparkSession, closeness.threshold
     if not points.count:
@@ -169,9 +179,13 @@ def _summarise(ids, weights, other_ids, other_weights, linked) -> Iterator[tuple
     points, places = np.unique(np.append(ids, other_ids), return_inverse=True)
     rows, columns = np.nonzero(linked)
     one, other = places[rows], places[len(ids) + columns]
-    links = np.bincount(one, other_weights[columns], len(points)) + np.bincount(other, weights[rows], len(points))
+    links = np.bincount(one, other_weights[columns], len(points)) + np.bincount(
+        other, weights[rows], len(points)
+    )
     partners, has_links = points[smallest_reachable(len(points), one, other)], links > 0
-    return zip(points[has_links].tolist(), links[has_links].astype(np.int64).tolist(), partners[has_links].tolist())
+    return zip(
+        points[has_links].tolist(), links[has_links].astype(np.int64).tolist(), partners[has_links].tolist()
+    )
 
 
 def _list_pairs(ids, _weights, other_ids, _other_weights, linked) -> Iterator[tuple[int, int]]:

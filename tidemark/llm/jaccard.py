@@ -51,9 +51,8 @@ def similar_groups(docs: DataFrame, similarity: Similarity = Similarity()) -> Da
     )
     linkable = profiles.rows.where(F.col("id").isNotNull() & (F.col("size") > 0))
     copies = _copies(linkable)
-    # An id may also hold a text that is no copy; only its text tells which.
     originals = texts.where(F.col("id").isNotNull()).join(sized(copies.select("id")), "id", "left_anti")
-    links = _links(originals, profiles, similarity)
+    links = _links(originals, texts, profiles, similarity)
     copy_links = copies.rows.select(F.col("id").alias("a"), F.col("original").alias("b"))
     groups = connected_components(links.unionByName(copy_links)).renamed("id", "component")
     return profiles.rows.join(sized(groups), "id", "left").select(
@@ -80,9 +79,9 @@ def _copies(profiles: DataFrame) -> Pinned:
     return store(per_id.where(is_copy).drop("other"))
 
 
-def _links(texts: DataFrame, profiles: Pinned, similarity: Similarity) -> DataFrame:
-    """Verified links (`a`, `b`) that connect whatever the full join would."""
-    members = store(_list_members(_shared_signatures(texts, profiles, similarity))).rows
+def _links(originals: DataFrame, texts: DataFrame, profiles: Pinned, similarity: Similarity) -> DataFrame:
+    """Verified links (`a`, `b`) that connect whatever the full join of the `originals` would."""
+    members = store(_list_members(_shared_signatures(originals, profiles, similarity))).rows
     hubs = store(members.where(~F.col("probes")).groupBy("list").agg(F.min("id").alias("hub")))
     to_hubs = lookup(members.where("probes"), hubs, ["list"]).where(F.col("id") != F.col("hub"))
     tried = store(_pairs(to_hubs, "id", "hub"))
@@ -115,7 +114,9 @@ def _shared_signatures(texts: DataFrame, profiles: Pinned, similarity: Similarit
     """
     spark = texts.sparkSession
     signatures = _signatures(texts, similarity)
-    per_task = max(tuning.task_rows(spark), (profiles.measures["shingles"] or 0) // (2 * tuning.partitions(spark)))
+    per_task = max(
+        tuning.task_rows(spark), (profiles.measures["shingles"] or 0) // (2 * tuning.partitions(spark))
+    )
     estimate, keys = F.lit(None).cast("long"), ["key"]
     if profiles.count > per_task:
         stride = max(1, per_task // _SIGHTINGS)
@@ -143,7 +144,9 @@ def _list_members(shared: DataFrame) -> DataFrame:
     subset_list, deletion_list = F.col("key"), F.bitwise_not("key")
 
     def role(applies: Column, unit: Column | int, among: Column, cost: Column | int) -> Column:
-        return F.when(applies, F.struct(F.lit(unit).alias("unit"), among.alias("list"), F.lit(cost).alias("cost")))
+        return F.when(
+            applies, F.struct(F.lit(unit).alias("unit"), among.alias("list"), F.lit(cost).alias("cost"))
+        )
 
     others = F.col("subsets") - (~visiting & ~deletion).cast("int")
     roles = F.array(
@@ -189,7 +192,9 @@ def _pairs_across_groups(members: DataFrame, profiles: Pinned, similarity: Simil
     )
     apart = F.greatest(flipped, F.abs(x["size"] - y["size"]))
     percent = similarity.percent
-    may_link = (x["group"] != y["group"]) & (apart * (100 + percent) <= (x["size"] + y["size"]) * (100 - percent))
+    may_link = (x["group"] != y["group"]) & (
+        apart * (100 + percent) <= (x["size"] + y["size"]) * (100 - percent)
+    )
     met = lookup(rows.select(*side("x", F.col("probes"))), outsiders, ["list", "probes"], where=may_link)
     return _pairs(met, "x.id", "y.id")
 

@@ -46,7 +46,9 @@ class Tolerance:
             for edits in range(1, self.max_edits + 1)
             for shorter in range(edits + 1)
             for segment in range(edits + 1)
-            for shift in range(max(-segment, shorter - edits + segment), min(segment, shorter + edits - segment) + 1)
+            for shift in range(
+                max(-segment, shorter - edits + segment), min(segment, shorter + edits - segment) + 1
+            )
         ]
 
 
@@ -74,7 +76,9 @@ def drop_repeated_lines(docs: DataFrame, tolerance: Tolerance = Tolerance()) ->
     thinned = _without(rows, repeated_lines(docs, tolerance))
     text = F.array_join(F.transform("kept", lambda line_no: F.col("lines")[line_no]), "\n")
     removed = F.coalesce(F.array_size("lines") - F.array_size("kept"), F.lit(0)).cast("long")
-    return thinned.select(F.col("row").withField("text", text).withField("lines_removed", removed).alias("row")).select("row.*")
+    return thinned.select(
+        F.col("row").withField("text", text).withField("lines_removed", removed).alias("row")
+    ).select("row.*")
 
 
 def _has_content(line: Column) -> Column:
@@ -94,8 +98,14 @@ def _exact_repeats(texts: DataFrame) -> DataFrame:
     lines = texts.select("doc_id", F.posexplode("lines").alias("line_no", "line")).where(_has_content(line))
     # 96 bits, so that no two of a trillion lines are likely to collide.
     prints = store(lines.select(*_PLACE, F.xxhash64(line).alias("high"), F.hash(line).alias("low"))).rows
-    groups = prints.groupBy("high", "low").agg(F.min(F.struct(*_PLACE)).alias("first"), count_rows().alias("rows"))
-    firsts = store(groups.where(F.col("rows") > 1).select("high", "low", *(F.col("first")[name].alias(f"first_{name}") for name in _PLACE)))
+    groups = prints.groupBy("high", "low").agg(
+        F.min(F.struct(*_PLACE)).alias("first"), count_rows().alias("rows")
+    )
+    firsts = store(
+        groups.where(F.col("rows") > 1).select(
+            "high", "low", *(F.col("first")[name].alias(f"first_{name}") for name in _PLACE)
+        )
+    )
     later = (F.col("doc_id") != F.col("first_doc_id")) | (F.col("line_no") != F.col("first_line_no"))
     return lookup(prints, firsts, ["high", "low"]).where(later).select(*_PLACE)
 
@@ -103,7 +113,12 @@ def _exact_repeats(texts: DataFrame) -> DataFrame:
 def _substrings(lines: DataFrame, tolerance: Tolerance) -> DataFrame:
     """A row per probe of each line, with its `key` and whether it is one of the line's own segments."""
     names = ("edits", "shorter", "segment", "shift")
-    probes = F.array(*(F.struct(*(F.lit(value).alias(name) for name, value in zip(names, probe))) for probe in tolerance.probes()))
+    probes = F.array(
+        *(
+            F.struct(*(F.lit(value).alias(name) for name, value in zip(names, probe)))
+            for probe in tolerance.probes()
+        )
+    )
     probed = lines.withColumn("length", F.length("line")).select("*", F.inline(probes))
     length, segment = F.col("length") - F.col("shorter"), F.col("segment")
     start, end = (divide(length.cast("long") * cut, F.col("edits") + 1) for cut in (segment, segment + 1))
@@ -134,5 +149,7 @@ def _near_repeats(lines: DataFrame, tolerance: Tolerance) -> DataFrame:
         & (x["indexed"] | y["indexed"])
         & (y["place"] < x["place"])
     )
-    matches = F.when(may_match, banded_distance(x["line"], y["line"], tolerance.max_edits) <= edits).otherwise(False)
+    matches = F.when(
+        may_match, banded_distance(x["line"], y["line"], tolerance.max_edits) <= edits
+    ).otherwise(False)
     return lookup(side("x"), store(side("y")), ["key"], "left_semi", matches).select("x.place.*").distinct()

@@ -59,16 +59,23 @@ def plan_curriculum(docs: DataFrame, schedules: DataFrame, budget: Budget = Budg
     sources = _with_targets(_with_areas(totals.join(weights, "origin", "left")), budget)
 
     drawn = sizes.rows.withColumn("draw", F.xxhash64("doc_id", F.lit(budget.seed)))
-    queued = with_sum_before(drawn, ["origin"], ["draw", "doc_id", "size"], F.col("size"), "before", sizes.count)
+    queued = with_sum_before(
+        drawn, ["origin"], ["draw", "doc_id", "size"], F.col("size"), "before", sizes.count
+    )
     rows = lookup(queued, sources, ["origin"])
     # A copy is due when the demand reaches its middle, and is taken if the demand ever does.
     middles = F.array(
-        *(F.col("before") + F.col("size") / 2 + epoch * F.col("source_size") for epoch in range(budget.max_repeats))
+        *(
+            F.col("before") + F.col("size") / 2 + epoch * F.col("source_size")
+            for epoch in range(budget.max_repeats)
+        )
     )
     due = F.filter(middles, lambda middle: (middle < F.col("target")) & (F.col("size") > 0))
     positions = F.transform(due, lambda middle: _moment(middle / F.col("target") * F.col("area")))
     taken = (F.size(due) * F.col("size")).alias("taken")
-    return rows.select("doc_id", "origin.source", "size", "source_size", "target", taken, positions.alias("positions"))
+    return rows.select(
+        "doc_id", "origin.source", "size", "source_size", "target", taken, positions.alias("positions")
+    )
 
 
 def in_training_order(docs: DataFrame, plan: DataFrame) -> DataFrame:
@@ -85,8 +92,10 @@ def in_training_order(docs: DataFrame, plan: DataFrame) -> DataFrame:
 
 
 def _with_areas(sources: DataFrame) -> DataFrame:
-    """Clean the `weights`, and add their integral up to each of their moments (`areas`) and in all (`area`)."""
-    given = F.transform("weights", lambda weight: F.greatest(F.nanvl(weight.cast("double"), F.lit(0.0)), F.lit(0.0)))
+    """Clean the `weights`, and add their integral up to each moment (`areas`) and in all (`area`)."""
+    given = F.transform(
+        "weights", lambda weight: F.greatest(F.nanvl(weight.cast("double"), F.lit(0.0)), F.lit(0.0))
+    )
     constant = F.array_repeat(F.coalesce(F.get(given, 0), F.lit(0.0)), 2)
     cleaned = sources.withColumn("weights", F.when(F.size(given) > 1, given).otherwise(constant))
     weights, spans = F.col("weights"), F.size("weights") - 1

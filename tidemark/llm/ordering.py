@@ -10,7 +10,12 @@ from tidemark.operators.ordering import OrderedGroups, running_sum
 
 
 def with_sum_before(
-    rows: DataFrame, by: Sequence[str], order: Sequence[str], value: Column, name: str, at_most: int | None = None
+    rows: DataFrame,
+    by: Sequence[str],
+    order: Sequence[str],
+    value: Column,
+    name: str,
+    at_most: int | None = None,
 ) -> DataFrame:
     """Add the sum of `value` over the earlier rows of each group. `at_most` bounds the rows, if known."""
     return OrderedGroups.of(rows, by, order, at_most).with_running(**{name: running_sum(value)}).rows

@@ -41,7 +41,9 @@ def chat_digests(turns: DataFrame) -> DataFrame:
     """Format each conversation of `turns`, read it back, and sum up its turns and the text under its mask."""
     formatted = chat.format_chats(reply_trees.best_paths(reply_trees.thread_by_turn(turns)))
     read = formatted.withColumn("read", chat.read_chat(F.col("formatted"), F.col("loss_spans")))
-    spelled = F.transform("read.turns", lambda turn: F.concat(turn["role"], F.lit("\n"), turn["text"], F.lit("\n")))
+    spelled = F.transform(
+        "read.turns", lambda turn: F.concat(turn["role"], F.lit("\n"), turn["text"], F.lit("\n"))
+    )
     return read.select(
         "conv_id",
         F.size("read.turns").cast("long").alias("n_turns"),
@@ -89,7 +91,7 @@ def curriculum_mix(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def rising_schedules(docs: DataFrame) -> DataFrame:
-    """Schedules that start level and average `MEAN_WEIGHTS`, repeating over the sources by name, null last."""
+    """Schedules that start level and average `MEAN_WEIGHTS`, in turn by source name, null last."""
     sources = store(docs.select("source").distinct()).rows.withColumn("unnamed", F.col("source").isNull())
     ranked = number_rows(sources, ["unnamed", "source"], "rank")
     mean = F.lit(list(MEAN_WEIGHTS))[(F.col("rank") - 1) % len(MEAN_WEIGHTS)]
@@ -143,7 +145,9 @@ def shards_by_text(docs: DataFrame) -> DataFrame:
             F.unhex(F.md5(text)).alias("digest"),
         )
     ).rows
-    return sharding.assign_shards(measured.drop("digest"), sharding.equal_value_links(measured, "digest"), SHARDS)
+    return sharding.assign_shards(
+        measured.drop("digest"), sharding.equal_value_links(measured, "digest"), SHARDS
+    )
 
 
 def jaccard_groups(spark: SparkSession, sf_dir: str) -> DataFrame:

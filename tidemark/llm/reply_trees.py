@@ -17,9 +17,13 @@ def thread_by_turn(turns: DataFrame) -> DataFrame:
     Rows without a turn come last, ties go by role and text, and repeated rows each stay a message.
     """
     rows = turns.select("conv_id", F.col("turn").isNull().alias("unnumbered"), "turn", "role", "text")
-    placed = with_sum_before(rows, ["conv_id"], ["unnumbered", "turn", "role", "text"], F.lit(1), "message_id")
+    placed = with_sum_before(
+        rows, ["conv_id"], ["unnumbered", "turn", "role", "text"], F.lit(1), "message_id"
+    )
     parent = F.when(F.col("message_id") > 0, F.col("message_id") - 1).alias("parent_id")
-    return store(placed.select("conv_id", "message_id", parent, "role", "text", F.lit(0.0).alias("score"))).rows
+    return store(
+        placed.select("conv_id", "message_id", parent, "role", "text", F.lit(0.0).alias("score"))
+    ).rows
 
 
 def best_paths(messages: DataFrame, branches: int = 1) -> DataFrame:
@@ -37,7 +41,9 @@ def best_paths(messages: DataFrame, branches: int = 1) -> DataFrame:
     known = messages.where(F.col("message_id").isNotNull()).withColumn("tree", F.struct("conv_id"))
     chosen = F.max(F.struct(score, F.col("parent_id").alias("up"), body)).alias("chosen")
     nodes = known.groupBy(*_MESSAGE).agg(chosen).select(*_MESSAGE, "chosen.*")
-    levels = _climb(nodes.withColumns({"depth": F.lit(0).cast("long"), "total": F.col("score")}).drop("score"))
+    levels = _climb(
+        nodes.withColumns({"depth": F.lit(0).cast("long"), "total": F.col("score")}).drop("score")
+    )
 
     parents = levels[0].rows.select("tree", F.col("up").alias("message_id")).distinct()
     leaves = levels[-1].rows.where(F.col("up").isNull()).join(parents, _MESSAGE, "left_anti")
@@ -51,7 +57,9 @@ def best_paths(messages: DataFrame, branches: int = 1) -> DataFrame:
     bodies = known.select(*_MESSAGE, body, "role", "text").dropDuplicates([*_MESSAGE, "body"])
     spoken = steps.join(levels[0].rows.select(*_MESSAGE, "body"), _MESSAGE).join(bodies, [*_MESSAGE, "body"])
     ordered = F.sort_array(F.collect_list(F.struct("depth", F.struct("role", "text").alias("turn"))))
-    return spoken.groupBy("tree", "path").agg(ordered["turn"].alias("turns")).select("tree.conv_id", "path.*", "turns")
+    return spoken.groupBy("tree", "path").agg(ordered["turn"].alias("turns")).select(
+        "tree.conv_id", "path.*", "turns"
+    )
 
 
 def _climb(nodes: DataFrame) -> list[Pinned]:
@@ -60,7 +68,9 @@ def _climb(nodes: DataFrame) -> list[Pinned]:
     levels = [store(nodes, climbing=climbing)]
     while levels[-1].measures["climbing"]:
         rows = levels[-1].rows
-        above = rows.select("tree", F.col("message_id").alias("up"), F.struct("up", "depth", "total").alias("above"))
+        above = rows.select(
+            "tree", F.col("message_id").alias("up"), F.struct("up", "depth", "total").alias("above")
+        )
         climbed = rows.where(F.col("up").isNotNull()).join(above, ["tree", "up"], "left").select(
             *_MESSAGE,
             "above.up",

@@ -106,7 +106,9 @@ class Bands:
         """For each band that a set searches: the units that it may leave unused, keys and tags."""
         size = len(hashes)
         while (top := self._bands[-1].top) < size:
-            self._bands.append(Band(max(top * 3 // 2, self._similarity.largest_partner(top)), self._similarity))
+            self._bands.append(
+                Band(max(top * 3 // 2, self._similarity.largest_partner(top)), self._similarity)
+            )
         for band in self._bands:
             if self._similarity.largest_partner(band.top) < size:
                 continue

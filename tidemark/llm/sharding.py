@@ -59,7 +59,9 @@ def assign_shards(rows: DataFrame, links: DataFrame, balance: Balance) -> DataFr
     sizes = rows.select(_key("doc_id"), F.greatest(F.col("size").cast("long"), F.lit(0)).alias("size"))
     nodes = store(sizes.groupBy("id").agg(F.sum("size").alias("size")), total=F.sum("size"))
     mean = (nodes.measures["total"] or 0) / balance.shards
-    edges = store(both_ways(links.where(F.col("a") != F.col("b"))).select(_key("a", "a"), _key("b", "b")).distinct())
+    edges = store(
+        both_ways(links.where(F.col("a") != F.col("b"))).select(_key("a", "a"), _key("b", "b")).distinct()
+    )
     linked = edges.rows.select(F.col("a").alias("id"), F.lit(True).alias("linked")).distinct()
     kind = F.when(F.col("linked"), "linked").when(F.col("size") > _BULKY * mean, "bulky").otherwise("small")
     marked = store(
@@ -67,7 +69,9 @@ def assign_shards(rows: DataFrame, links: DataFrame, balance: Balance) -> DataFr
         **{name: F.sum(F.when(F.col("kind") == name, F.col("size")).otherwise(0)) for name in _KINDS},
     )
     linked_bytes = marked.measures["linked"] or 0
-    placed = _propagated(store(_dealt(marked, "linked", [0] * balance.shards)), edges, balance, mean, linked_bytes)
+    placed = _propagated(
+        store(_dealt(marked, "linked", [0] * balance.shards)), edges, balance, mean, linked_bytes
+    )
     if marked.measures["bulky"]:
         placed = store(placed.rows.unionByName(_dealt(marked, "bulky", _loads(placed, balance.shards))))
     shards = placed.rows.unionByName(_dealt(marked, "small", _loads(placed, balance.shards)))
@@ -94,7 +98,9 @@ def _propagated(placed: Pinned, edges: Pinned, balance: Balance, mean: float, li
     floor = 0 if 2 * share <= mean else share - balance.slack * mean
     for round_no in range(balance.rounds):
         requests = _requests(placed, edges, round_no)
-        moves = requests.count and _granted(requests, _loads(placed, balance.shards), floor, (1 + balance.slack) * mean)
+        moves = requests.count and _granted(
+            requests, _loads(placed, balance.shards), floor, (1 + balance.slack) * mean
+        )
         if not (moves and moves.count):
             break
         moved = placed.rows.join(sized(moves), "id", "left")
@@ -148,14 +154,21 @@ def _granted(requests: Pinned, loads: list[int], floor: float, ceiling: float) -
         return requests.select("id", "to")
     limits = [(origin, target, float(quota)) for (origin, target), quota in quotas.items()]
     rated = requests.rows.withColumn("bytes_per_gain", F.col("size") / F.col("gain"))
-    queued = with_sum_before(rated, ["shard", "to"], ["bytes_per_gain", "id"], F.col("size"), "before", requests.count)
-    limited = lookup(queued, local_rows(queued.sparkSession, limits, "shard int, to int, quota double"), ["shard", "to"])
+    queued = with_sum_before(
+        rated, ["shard", "to"], ["bytes_per_gain", "id"], F.col("size"), "before", requests.count
+    )
+    limited = lookup(
+        queued, local_rows(queued.sparkSession, limits, "shard int, to int, quota double"), ["shard", "to"]
+    )
     return store(limited.where(F.col("before") + F.col("size") <= F.col("quota")).select("id", "to"))
 
 
 def _quotas(demand: dict[tuple[int, int], int], loads: list[int], floor: float, ceiling: float) -> dict:
     """The bytes that may move between two shards: an even trade, and a share of the room beyond it."""
-    traded = {(origin, target): min(size, demand.get((target, origin), 0)) for (origin, target), size in demand.items()}
+    traded = {
+        (origin, target): min(size, demand.get((target, origin), 0))
+        for (origin, target), size in demand.items()
+    }
     leaving, arriving = Counter(), Counter()
     for (origin, target), size in demand.items():
         leaving[origin] += size - traded[origin, target]

@@ -67,7 +67,9 @@ def write_archives(
     """
     payload = F.coalesce(F.col("html").cast("binary"), F.lit(b""))
     rows = pages.select(
-        F.col("page_id").cast("long"), "url", payload.alias("payload"), F.unhex(F.sha2(payload, 256)).alias("digest")
+        F.col("page_id").cast("long"), "url", payload.alias("payload"), F.unhex(
+            F.sha2(payload, 256)
+        ).alias("digest")
     )
     date = captured_at.astimezone(UTC).strftime("%Y-%m-%dT%H:%M:%SZ")
     prints = store(rows.select("page_id", "digest", F.octet_length("payload").alias("bytes")))
@@ -112,12 +114,19 @@ def list_payloads(records: DataFrame) -> DataFrame:
 
     Size and SHA-256 are taken from the payload as read; a revisit gets those of its response.
     """
-    payload = [F.octet_length("payload").cast("long").alias("payload_bytes"), F.sha2("payload", 256).alias("payload_digest")]
+    payload = [
+        F.octet_length("payload").cast("long").alias("payload_bytes"),
+        F.sha2("payload", 256).alias("payload_digest"),
+    ]
     read = store(records.select("page_id", "record_type", "record_id", "refers_to_record", *payload)).rows
     responses = read.where(F.col("record_type") == "response")
-    revisits = read.where(F.col("record_type") == "revisit").select("page_id", "record_type", "refers_to_record")
+    revisits = read.where(F.col("record_type") == "revisit").select(
+        "page_id", "record_type", "refers_to_record"
+    )
     targets = responses.select(
-        F.col("record_id").alias("refers_to_record"), F.col("page_id").alias("refers_to"), "payload_bytes", "payload_digest"
+        F.col("record_id").alias(
+            "refers_to_record"
+        ), F.col("page_id").alias("refers_to"), "payload_bytes", "payload_digest"
     )
     referred = targets.join(revisits.select("refers_to_record").distinct(), "refers_to_record", "left_semi")
     resolved = lookup(revisits, store(referred.distinct()), ["refers_to_record"], "left")
@@ -134,7 +143,9 @@ def _train(rows: DataFrame, count: int, date: str, archiving: Archiving) -> byte
         for page_id, url, payload, digest in sample.limit(archiving.sample_records).collect()
     ]
     try:
-        return zstandard.train_dictionary(archiving.dictionary_bytes, samples, k=256, d=8, level=archiving.level).as_bytes()
+        return zstandard.train_dictionary(
+            archiving.dictionary_bytes, samples, k=256, d=8, level=archiving.level
+        ).as_bytes()
     except zstandard.ZstdError:
         return None
 
@@ -144,7 +155,12 @@ def _record_id(page_id: int | None, digest: bytes) -> str:
 
 
 def _record(
-    page_id: int | None, url: str | None, digest: bytes, original: int | None, payload: bytes | None, date: str
+    page_id: int | None,
+    url: str | None,
+    digest: bytes,
+    original: int | None,
+    payload: bytes | None,
+    date: str,
 ) -> bytes:
     fields = {
         "WARC-Type": "response" if original is None else "revisit",
@@ -192,7 +208,9 @@ def _read_archive(path: str, content: bytes) -> Iterator[tuple]:
         kind, digest = fields["warc-type"], fields.get("warc-payload-digest")
         if kind not in ("response", "revisit"):
             continue
-        payload = rest[: int(fields["content-length"])].partition(_BLANK_LINE)[2] if kind == "response" else None
+        payload = (
+            rest[: int(fields["content-length"])].partition(_BLANK_LINE)[2] if kind == "response" else None
+        )
         page_id = int(fields["page-id"]) if "page-id" in fields else None
         identity = fields["warc-record-id"], fields.get("warc-refers-to")
         yield page_id, fields.get("warc-target-uri"), kind, *identity, digest, payload, path, offset
