@@ -109,3 +109,14 @@ def test_the_offset_waits_for_an_open_transaction(spark, stored, place):
         job.launch()
     assert sorted(tuples(careless.delivered(), "id")) == [(1,), (3,)]
     assert sorted(tuples(careful.delivered(), "id")) == [(1,), (2,), (3,)]
+
+
+def test_a_source_with_a_horizon_holds_back_what_open_transactions_may_precede(spark, stored, tmp_path):
+    url = stored(frame(spark, [(key, key * 10) for key in range(1, 9)], "id bigint, stamp bigint"))
+    options = {"url": url, "table": "people", "split_by": "id", "connections": 2}
+    source = Source("jdbc", {**options, "horizon": 'SELECT MAX("stamp") - 25 AS horizon FROM people'})
+    job = extraction(
+        spark, source, "job", "stamp", 3, output=str(tmp_path / "out"), ledger=str(tmp_path / "ledger")
+    )
+    assert [report.new_offset for report in job.drain()] == [30, 50, 50]
+    assert source.table(spark).balanced_after("stamp", Position(50)).ranges[0].startswith('"id" < 7')

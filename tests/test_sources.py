@@ -54,14 +54,17 @@ def test_rejected_lines_keep_their_text_and_reason(spark, place):
 def test_binding_by_header_reports_what_it_leaves_out(spark):
     texts = {1: ["TS,id", "5,a", "x,b", '"'], 2: ['"ts', "5"], 3: ["5"]}
     lines = frame(spark, [(file, *line) for file, own in texts.items() for line in enumerate(own, 1)], LINES)
-    files = frame(spark, [(1, "true"), (2, "true"), (3, None)], "file_id int, header_option string")
+    files = frame(
+        spark, [(1, "true"), (2, "true"), (3, None), (4, "true")], "file_id int, header_option string"
+    )
     bound = csv_files.bind_by_header(lines, files, {"id": "id", "cursor": "ts"}, "cursor")
     assert tuples(bound.where("reason IS NULL"), "id", "cursor") == [("a", 5)]
-    assert set(tuples(csv_files.left_out_per_file(bound))) == {
-        (1, "bad_cursor", 1),
-        (1, "bad_quoting", 1),
-        (2, "no_header", 1),
-        (3, "no_header", 1),
+    assert set(tuples(csv_files.left_out(bound, lines, files))) == {
+        (1, 3, "bad_cursor"),
+        (1, 4, "bad_quoting"),
+        (2, 2, "no_header"),
+        (3, 1, "no_header"),
+        *((file, None, "no_header") for file in (2, 3, 4)),
     }
 
 

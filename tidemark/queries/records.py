@@ -79,15 +79,14 @@ FROM csv_files f LEFT JOIN headers USING (file_id)
 def csv_bind_by_header(spark: SparkSession, folder: str) -> DataFrame:
     """Read files whose columns moved over time into one schema, each by its own header.
 
-    What is left out is written per file and reason to a report, whose place is logged.
+    Every file and line that is left out is written with its reason to a report, whose place is logged.
     """
     tables = Tables(spark, folder)
-    bound = checkpoint(
-        csv_files.bind_by_header(tables["csv_lines"], tables["csv_files"], _HEADER_NAMES, "ts")
-    )
+    lines, files = tables["csv_lines"], tables["csv_files"]
+    bound = checkpoint(csv_files.bind_by_header(lines, files, _HEADER_NAMES, "ts"))
     report = workspace(spark, "left-out")
-    entries = PARQUET.write(csv_files.left_out_per_file(bound), report)
-    log.info("%d counts of lines left out, by file and reason, are in %s", entries, report.path)
+    entries = PARQUET.write(csv_files.left_out(bound, lines, files), report)
+    log.info("the %d files and lines that were left out are listed in %s", entries, report.path)
     return bound.where(F.col("reason").isNull()).drop("reason")
 
 

@@ -42,11 +42,17 @@ def scan_csv(
 
     The first fields get `names`, which default to those of a header or else to `_c0`, `_c1`, ...
     Missing fields are null and further ones are dropped. A line with broken quoting is left out,
-    or with `keep_broken` becomes a row of nulls, so that it can be counted.
+    or with `keep_broken` becomes a row of nulls, so that it can be counted. Where the names come from
+    a header, a file with another header fails the scan, since its columns would be taken for others.
     """
     text = with_origin(spark.read.text(paths))
-    names = _names_from_first_line(text, header) if names is None else names
-    lines = _with_fields(data_lines(text, header))
+    is_right_header = None
+    if names is None:
+        first = _first_fields(text)
+        names = [name if header and name else f"_c{place}" for place, name in enumerate(first)]
+        expected = F.array(*(F.lit(name).cast("string") for name in first))
+        is_right_header = (F.col("line_text") == "") | _values_of(F.col("line_text")).eqNullSafe(expected)
+    lines = _with_fields(data_lines(text, header, is_right_header))
     if not keep_broken:
         lines = lines.where(F.col("_fields").isNotNull())
     values = [field(F.col("_fields"), place).alias(name) for place, name in enumerate(names, 1)]
@@ -132,10 +138,15 @@ def bind_by_header(
     return parsed.select("file_id", "line_no", reason.alias("reason"), *columns)
 
 
-def left_out_per_file(bound: DataFrame) -> DataFrame:
-    """How many lines each file lost, by `reason`. A file without a usable header loses all."""
-    left_out = bound.where(F.col("reason").isNotNull())
-    return left_out.groupBy("file_id", "reason").agg(F.count("line_no").alias("lines"))
+def left_out(bound: DataFrame, lines: DataFrame, files: DataFrame) -> DataFrame:
+    """What `bind_by_header` has left out, as `file_id`, `line_no` and `reason`.
+
+    A file without a usable header has a row of its own, without a `line_no`, even if it has no lines.
+    """
+    unusable = files.join(_headers(lines, files), "file_id", "left_anti")
+    whole_files = unusable.select("file_id", F.lit("no_header").alias("reason"))
+    lost_lines = bound.where(F.col("reason").isNotNull()).select("file_id", "line_no", "reason")
+    return lost_lines.unionByName(whole_files, allowMissingColumns=True)
 
 
 def _headers(lines: DataFrame, files: DataFrame) -> DataFrame:
@@ -149,9 +160,13 @@ def _with_fields(lines: DataFrame) -> DataFrame:
     return compute_once(lines, "_fields", split_line(F.col("line_text")))
 
 
-def _names_from_first_line(text: DataFrame, header: bool) -> list[str]:
+def _values_of(line: Column) -> Column:
+    return F.transform(split_line(line), unquote)
+
+
+def _first_fields(text: DataFrame) -> list[str | None]:
     opening = text.where((F.col("split_start") == 0) & (F.col("line_text") != ""))
-    first = opening.select(F.transform(split_line(F.col("line_text")), unquote)).first()
+    first = opening.select(_values_of(F.col("line_text"))).first()
     if first is None or first[0] is None:
         raise SettingsError("the CSV source has no sound first line to take its columns from")
-    return [name if header and name else f"_c{place}" for place, name in enumerate(first[0])]
+    return first[0]

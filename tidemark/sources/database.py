@@ -2,15 +2,15 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
-from dataclasses import dataclass, field
+from collections.abc import Mapping, Sequence
+from dataclasses import dataclass, field, replace
 from datetime import timedelta
 from functools import cached_property
 from itertools import pairwise
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DateType, IntegerType, LongType, StructType, TimestampNTZType
+from pyspark.sql.types import DateType, IntegerType, LongType, StructType, TimestampNTZType, TimestampType
 
 from tidemark.errors import SettingsError
 from tidemark.functions.positions import Order, Position
@@ -39,7 +39,8 @@ _LITERALS = {
 class DatabaseTable:
     """A table that is read over `connections` connections, each with a range of `split_by`.
 
-    `split_by` is an indexed integer column. `properties` go to Spark's JDBC reader as they are.
+    `split_by` is an indexed integer column, and the ranges hold equally many of the rows that meet the
+    SQL condition `balanced_over`. `properties` go to Spark's JDBC reader as they are.
 
     Where the JVM runs in UTC, timestamps are read as they are stored, without a zone. Elsewhere
     Spark would shift such values but not the offset that it sends to the database, and chunks
@@ -52,6 +53,7 @@ class DatabaseTable:
     split_by: str | None = None
     connections: int = 1
     properties: Mapping[str, str] = field(default_factory=dict)
+    balanced_over: str = "1 = 1"
 
     def __post_init__(self) -> None:
         if self.connections > 1 and self.split_by is None:
@@ -74,6 +76,27 @@ class DatabaseTable:
         rows = self.read()
         return rows.where(Order(cursor).is_before(rows.schema, horizon))
 
+    def default_horizon(self, cursor: str) -> str | None:
+        """The horizon query for a cursor, if this database has a known one."""
+        has_one = self._is_mysql and isinstance(
+            self._schema[cursor].dataType, (TimestampNTZType, TimestampType)
+        )
+        return MYSQL_HORIZON if has_one else None
+
+    def name_of(self, column: str, renamed: Sequence[str] | None) -> str:
+        """The table's own name for a column, if its first columns were `renamed` by position."""
+        own_names = dict(zip(self._schema.names if renamed is None else renamed, self._schema.names))
+        if column not in own_names:
+            raise SettingsError(f"the source has no column {column!r}, only {list(own_names)}")
+        return own_names[column]
+
+    def balanced_after(self, cursor: str, start: Position | None) -> DatabaseTable:
+        """The table with ranges that are cut by counting only the rows from `start` on."""
+        literal = start and _LITERALS.get(self._schema[cursor].dataType)
+        if not literal:
+            return self
+        return replace(self, balanced_over=f"{self._quoted(cursor)} >= {literal(start.offset)}")
+
     def reach(self, cursor: str, start: Position | None, size: int) -> Position | None:
         """The cursor of the `size`-th row beyond the offset, found in the database's own index.
 
@@ -121,7 +144,7 @@ class DatabaseTable:
         The database counts the keys into bins, and again within each bin that is too full.
         """
         key = self._quoted(self.split_by)
-        [whole] = self._bins(f"(SELECT {key} AS k FROM {self.table}) key_values")
+        [whole] = self._bins(f"(SELECT {key} AS k FROM {self.table} WHERE {self.balanced_over}) key_values")
         share = whole[2] / self.connections
         coarse, fine = [whole] if whole[2] else [], []
         while coarse:
@@ -132,7 +155,8 @@ class DatabaseTable:
             width = (high - low) // _BINS_PER_PASS + 1
             coarse += self._bins(
                 f"(SELECT {key} AS k, {key} - MOD({key}, {width}) AS bin_start FROM {self.table} "
-                f"WHERE {key} BETWEEN {low} AND {high}) key_values GROUP BY bin_start"
+                f"WHERE {self.balanced_over} AND {key} BETWEEN {low} AND {high}) key_values "
+                "GROUP BY bin_start"
             )
         cuts, passed = [], 0
         for low, rows in sorted(fine):
@@ -152,5 +176,10 @@ class DatabaseTable:
 
     def _jdbc(self, table: str, ranges: list[str] | None) -> DataFrame:
         zone = getattr(self.spark._jvm, "java.time.ZoneId").systemDefault().normalized().getId()
-        properties = {"preferTimestampNTZ": str(zone == "Z").lower(), "fetchsize": "10000", **self.properties}
-        return self.spark.read.jdbc(self.url, table, predicates=ranges, properties=properties)
+        properties = {"preferTimestampNTZ": str(zone == "Z").lower(), "fetchsize": "10000"}
+        if self._is_mysql:
+            # Without it, MySQL's driver ignores the fetch size and holds the whole result in memory.
+            properties["useCursorFetch"] = "true"
+        return self.spark.read.jdbc(
+            self.url, table, predicates=ranges, properties=properties | dict(self.properties)
+        )

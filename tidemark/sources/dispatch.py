@@ -10,6 +10,7 @@ from pyspark.sql.types import StructType
 
 from tidemark.errors import SettingsError
 from tidemark.functions.columns import column
+from tidemark.functions.positions import Position
 from tidemark.operators.validation import bind_by_position
 from tidemark.sources.csv_files import scan_csv
 from tidemark.sources.database import DatabaseTable
@@ -21,10 +22,14 @@ class Source:
     """What to read. Types are matched exactly.
 
     - `csv`: option `path`, and `header`, which is false by default. Without a `schema` every
-      column is text, and a line with broken quoting becomes a row of nulls.
+      column is text, a line is a record, and one with broken quoting becomes a row of nulls. Set
+      `multi_line` if quoted fields hold line breaks; each file is then read by one task. Files whose
+      headers differ are refused, unless `schema` or `columns` bind them by position.
     - `parquet`: option `path`.
     - `mysql` or `jdbc`: options `url` and `table`; `split_by` and `connections` for a parallel
-      read. Other options, such as `user`, go to the connection.
+      read. `horizon` is a query for `DatabaseTable.read_settled`, which holds back rows that open
+      transactions could still precede; MySQL has a default, and an empty text turns it off. Other
+      options, such as `user`, go to the connection.
 
     `schema` gives columns their types, as DDL. `columns` instead renames the first columns by
     position and drops the rest.
@@ -52,26 +57,42 @@ class Source:
         """The table that a database source describes."""
         options = {name: str(value) for name, value in self.options.items()}
         url, table = options.pop("url"), options.pop("table")
+        options.pop("horizon", None)
         split_by, connections = options.pop("split_by", None), int(options.pop("connections", "1"))
         return DatabaseTable(spark, url, table, split_by, connections, options)
 
-    def load(self, spark: SparkSession) -> DataFrame:
-        rows = _READERS[self.type][0](spark, self)
+    def load(
+        self, spark: SparkSession, cursor: str | None = None, start: Position | None = None
+    ) -> DataFrame:
+        """The source's rows. For a job, a database also takes its `cursor` and where it stands."""
+        if self.is_database:
+            rows = _read_database(spark, self, cursor, start)
+        else:
+            rows = _READERS[self.type][0](spark, self)
         return rows if self.columns is None else bind_by_position(rows, self.columns)
 
 
 def _read_csv(spark: SparkSession, source: Source) -> DataFrame:
     options = dict(source.options)
-    path, header = options.pop("path"), str(options.pop("header", False)).lower()
-    if header not in ("true", "false"):
-        raise SettingsError(f"the option 'header' is true or false, not {header!r}")
+    path, header, multi_line = options.pop("path"), _flag(options, "header"), _flag(options, "multi_line")
     if source.schema is not None:
         reader = spark.read.schema(source.schema)
         return reader.options(**{**csv_read_options(), **options, "header": header}).csv(path)
     if options:
         raise SettingsError(f"the CSV options {sorted(options)} can only be used with a schema")
-    rows = scan_csv(spark, path, header == "true", source.columns, keep_broken=True)
-    return rows.drop("file_path")
+    if multi_line:
+        by_position = source.columns is not None
+        return spark.read.options(**{**csv_read_options(), "header": header}).csv(
+            path, enforceSchema=by_position
+        )
+    return scan_csv(spark, path, header, source.columns, keep_broken=True).drop("file_path")
+
+
+def _flag(options: dict[str, object], name: str) -> bool:
+    value = str(options.pop(name, False)).lower()
+    if value not in ("true", "false"):
+        raise SettingsError(f"the option {name!r} is true or false, not {value!r}")
+    return value == "true"
 
 
 def _read_parquet(spark: SparkSession, source: Source) -> DataFrame:
@@ -79,8 +100,17 @@ def _read_parquet(spark: SparkSession, source: Source) -> DataFrame:
     return reader.format("parquet").options(**source.options).load()
 
 
-def _read_database(spark: SparkSession, source: Source) -> DataFrame:
-    rows = source.table(spark).read()
+def _read_database(
+    spark: SparkSession, source: Source, cursor: str | None = None, start: Position | None = None
+) -> DataFrame:
+    table = source.table(spark)
+    if cursor is None:
+        rows = table.read()
+    else:
+        name = table.name_of(cursor, source.columns)
+        horizon = source.options.get("horizon", table.default_horizon(name))
+        table = table.balanced_after(name, start)
+        rows = table.read_settled(name, horizon) if horizon else table.read()
     if source.schema is None:
         return rows
     declared = StructType.fromDDL(source.schema)

@@ -2,13 +2,15 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
-from pyspark.sql import DataFrame, SparkSession, Window
+import pandas as pd
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tidemark.functions.columns import count_rows
 from tidemark.operators.joins import sized
+from tidemark.storage.scratch import store
 
 
 def with_origin(text: DataFrame) -> DataFrame:
@@ -23,11 +25,11 @@ def with_origin(text: DataFrame) -> DataFrame:
 def number_lines(text: DataFrame) -> DataFrame:
     """Turn `with_origin` rows into `file_path`, `line_no` (from 1) and `line_text`.
 
-    One pass counts the lines of each split; the lines themselves are never sorted. Tasks read
-    their splits from start to end, so a line gets the same id in both passes and in every retry.
+    The lines are never sorted, but they are stored: Spark sizes splits by the cores that it has at
+    the time, so counts and lines must come from one and the same scan.
     """
     split = ["file_path", "split_start"]
-    with_ids = text.withColumn("_id", F.monotonically_increasing_id())
+    with_ids = store(text.withColumn("_id", F.monotonically_increasing_id())).rows
     sizes = with_ids.groupBy(*split).agg(F.min("_id").alias("_first"), count_rows().alias("_lines"))
     through = F.sum("_lines").over(Window.partitionBy("file_path").orderBy("split_start"))
     shifts = sizes.select(*split, (through - F.col("_lines") + 1 - F.col("_first")).alias("_shift"))
@@ -40,7 +42,35 @@ def read_lines(spark: SparkSession, paths: str | Sequence[str]) -> DataFrame:
     return number_lines(with_origin(spark.read.text(paths)))
 
 
-def data_lines(text: DataFrame, header: bool) -> DataFrame:
-    """`file_path` and `line_text` of the non-empty lines, without each file's first if `header`."""
-    lines = number_lines(text).where(F.col("line_no") > 1) if header else text
-    return lines.where(F.col("line_text") != "").select("file_path", "line_text")
+def data_lines(text: DataFrame, header: bool, is_right_header: Column | None = None) -> DataFrame:
+    """`file_path` and `line_text` of the non-empty lines, without each file's first if `header`.
+
+    This takes a single scan. A header for which `is_right_header` does not hold makes it fail.
+    """
+    if header:
+        is_first = F.col("_is_first")
+        if is_right_header is not None:
+            complaint = F.concat(F.lit("the header differs from that of the other files: "), "file_path")
+            is_first = F.when(is_first & ~is_right_header, F.raise_error(complaint)).otherwise(is_first)
+        text = text.withColumn("_is_first", opens_file()).where(~is_first)
+    return text.where(F.col("line_text") != "").select("file_path", "line_text")
+
+
+def opens_file() -> Column:
+    """Whether a `with_origin` row is the first of the split that starts at byte 0.
+
+    No built-in function sees the row before without a shuffle. Only one number per row goes to Python.
+    """
+
+    @F.pandas_udf("boolean")
+    def differs_from_last(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+        last = None
+        for splits in batches:
+            changed = splits != splits.shift(fill_value=0)
+            if len(splits):
+                changed.iloc[0], last = splits.iloc[0] != last, splits.iloc[-1]
+            yield changed
+
+    # As a nondeterministic function it keeps later filters from taking rows away before it.
+    opens_split = differs_from_last.asNondeterministic()(F.xxhash64("file_path", "split_start"))
+    return opens_split & (F.col("split_start") == 0)
