@@ -1,13 +1,14 @@
 """Resumable, incremental extraction on Spark: move a source chunk by chunk, and remember where."""
 
-from tidemark.errors import InvalidCursorError, SettingsError, StaleOffsetError
+from tidemark.errors import InvalidCursorError, SettingsError, SourceChangedError, StaleOffsetError
 from tidemark.functions.positions import Order, Position
 from tidemark.operators.chunking import UNLIMITED
-from tidemark.operators.transforms import per_batch, per_row
+from tidemark.operators.transforms import per_batch, per_job, per_row
 from tidemark.plans.extract import extract, extraction
 from tidemark.plans.job import Job, LaunchReport
-from tidemark.sinks.folders import ChunkFolders
+from tidemark.sinks.folders import ChunkFolders, UniqueFolders
 from tidemark.sources.dispatch import Source
+from tidemark.storage.database_ledger import DatabaseLedger
 from tidemark.storage.formats import Csv, Parquet
 from tidemark.storage.ledger import Ledger
 from tidemark.storage.locations import Location
@@ -16,6 +17,7 @@ __all__ = [
     "UNLIMITED",
     "ChunkFolders",
     "Csv",
+    "DatabaseLedger",
     "InvalidCursorError",
     "Job",
     "LaunchReport",
@@ -26,9 +28,12 @@ __all__ = [
     "Position",
     "SettingsError",
     "Source",
+    "SourceChangedError",
     "StaleOffsetError",
+    "UniqueFolders",
     "extract",
     "extraction",
     "per_batch",
+    "per_job",
     "per_row",
 ]

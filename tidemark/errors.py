@@ -11,3 +11,7 @@ class InvalidCursorError(ValueError):
 
 class StaleOffsetError(RuntimeError):
     """Another writer committed after this one had read the ledger, so this one was refused."""
+
+
+class SourceChangedError(RuntimeError):
+    """The rows that a launch was about to commit are not those that it had counted. Nothing was saved."""

@@ -7,7 +7,7 @@ position's, so they are pushed down to Parquet files and databases.
 from __future__ import annotations
 
 from dataclasses import dataclass
-from datetime import timedelta
+from datetime import datetime, timedelta
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -70,6 +70,15 @@ class Order:
                 "it must be an integer, a date or a timestamp"
             )
 
+    def beginning(self, schema: StructType) -> Position:
+        """A position before all rows, for a commit that must have one but has passed nothing."""
+        cursor_type, earliest = schema[self.cursor].dataType, datetime.min - EPOCH
+        if isinstance(cursor_type, IntegralType):
+            return Position(-(2**63))
+        return Position(
+            earliest // timedelta(**{"days" if isinstance(cursor_type, DateType) else "microseconds": 1})
+        )
+
     def offset_of(self, schema: StructType) -> Column:
         """Each row's cursor as an offset."""
         return to_offset(column(self.cursor), schema[self.cursor].dataType)

@@ -7,6 +7,7 @@ bins, and the chunk is then a plain range filter that reaches the scan.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -46,6 +47,14 @@ class _Bin:
     rows: int
 
 
+@dataclass(frozen=True)
+class Survey:
+    """A first count of the pending cursors, and of the rows that have none."""
+
+    bins: list[_Bin]
+    rows_invalid: int
+
+
 def check_chunk_size(size: object) -> None:
     """A size below 1 would look like a job that has caught up, so it is refused."""
     if isinstance(size, bool) or not isinstance(size, int) or size < 1:
@@ -72,23 +81,42 @@ def preview(rows: DataFrame, order: Order, position: Position | None, size: int)
     return pending_rows(rows, order, position).orderBy(*map(column, order.columns)).limit(size)
 
 
+def survey(rows: DataFrame, order: Order, position: Position | None) -> Survey:
+    """In one pass, count the rows without a cursor and take the first step of `cut_chunk`."""
+    origin = position.offset if position else _any_offset(pending_rows(rows, order, None), order)
+    needed = rows.where(column(order.cursor).isNull() | order.is_after(rows.schema, position))
+    return _histogram(needed, order, origin or 0)
+
+
 def cut_chunk(
-    rows: DataFrame, order: Order, position: Position | None, size: int, index: DataFrame | None = None
+    rows: DataFrame,
+    order: Order,
+    position: Position | None,
+    size: int,
+    index: DataFrame | None = None,
+    surveyed: Survey | None = None,
+    stage: Callable[[DataFrame, int], DataFrame] | None = None,
 ) -> Chunk | None:
     """The next chunk, or None if no row is pending.
 
-    The search reads the order columns a few times. Where that is dear, or where they may change
-    meanwhile, give it a stored copy of them as `index`.
+    The search reads the order columns a few times. Where they may change meanwhile, give it a stored
+    copy of them as `index`. Where reading is dear, give it a way to `stage` counted rows: it then
+    stores the chunk and a few rows beyond as soon as it knows them, and goes on with those.
     """
     check_chunk_size(size)
     pending = pending_rows(rows, order, position)
     searched = pending if index is None else pending_rows(index, order, position)
-    origin = position.offset if position else _any_offset(searched, order)
-    found = None if origin is None else _bin_of_row(searched, order, size, origin)
+    if surveyed is None:
+        origin = position.offset if position else _any_offset(searched, order)
+        surveyed = Survey([], 0) if origin is None else _histogram(searched, order, origin)
+    found = _bin_of_row(searched, order, size, surveyed.bins)
     if found is None:
         return None
 
     last, before = found
+    if stage is not None and last.rows <= max(size, tuning.task_rows(rows.sparkSession)):
+        through_bin = pending.where(order.is_before(rows.schema, Position(last.high), or_at=True))
+        pending = searched = stage(through_bin, before + last.rows)
     if not order.key and (last.low == last.high or before + last.rows <= size):
         end, earlier, tied = Position(last.high), before, last.rows
     else:
@@ -118,17 +146,14 @@ def _any_offset(pending: DataFrame, order: Order) -> int | None:
     return None if row is None else row[0]
 
 
-def _bin_of_row(pending: DataFrame, order: Order, rank: int, origin: int) -> tuple[_Bin, int] | None:
+def _bin_of_row(pending: DataFrame, order: Order, rank: int, bins: list[_Bin]) -> tuple[_Bin, int] | None:
     """A narrow bin with the `rank`-th row, or else the last row, and the count of rows before it.
 
     Every pass shrinks the range at least a hundredfold, and stops as soon as the bin is small,
     holds a single cursor, or ends with the wanted row.
     """
-    candidates, before = pending, 0
-    while True:
-        bins = _histogram(candidates, order, origin)
-        if not bins:
-            return None
+    before = 0
+    while bins:
         found = bins[-1]
         for candidate in bins[:-1]:
             if before + candidate.rows >= rank:
@@ -138,19 +163,22 @@ def _bin_of_row(pending: DataFrame, order: Order, rank: int, origin: int) -> tup
         is_narrow = found.low == found.high or found.rows <= tuning.task_rows(pending.sparkSession)
         if is_narrow or (before + found.rows <= rank and not order.key):
             return found, before
-        candidates, origin = _within(pending, order, found), found.low
+        bins = _histogram(_within(pending, order, found), order, found.low).bins
+    return None
 
 
-def _histogram(rows: DataFrame, order: Order, origin: int) -> list[_Bin]:
+def _histogram(rows: DataFrame, order: Order, origin: int) -> Survey:
     """The rows in fewer than 23,000 bins, which are finest around `origin`."""
     cursor, cursor_type = column(order.cursor), rows.schema[order.cursor].dataType
     bin_no = log_bin(order.offset_of(rows.schema), F.lit(origin), _BINS_PER_E_FOLD)
-    bins = rows.groupBy(bin_no).agg(
+    bins = rows.groupBy(bin_no, cursor.isNull()).agg(
         to_offset(F.min(cursor), cursor_type).alias("low"),
         to_offset(F.max(cursor), cursor_type).alias("high"),
         count_rows().alias("rows"),
     )
-    return [_Bin(*row) for row in sorted(bins.select("low", "high", "rows").collect())]
+    counted = bins.select("low", "high", "rows").collect()
+    valid = sorted(row for row in counted if row.low is not None)
+    return Survey([_Bin(*row) for row in valid], sum(row.rows for row in counted if row.low is None))
 
 
 def _within(pending: DataFrame, order: Order, found: _Bin) -> DataFrame:

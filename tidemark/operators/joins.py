@@ -101,8 +101,8 @@ def as_of(rows: DataFrame, marks: DataFrame, by: Sequence[str], at: str, since:
     Marks are unique in `by` and `since`. Rows without such a mark are left out.
     """
     few, crowded = split_crowded(marks, by)
-    if crowded is not None or not fits_broadcast(few):
-        # The plans below read the rows several times, and the rows are often a join themselves.
+    if not fits_broadcast(few):
+        # Looking for hot keys reads the rows once more, and the rows are often a join themselves.
         rows = checkpoint(rows)
     until = F.lead(since).over(Window.partitionBy(*by).orderBy(since))
     in_force = (F.col(at) > F.col(since)) & F.coalesce(F.col(at) <= F.col("_until"), F.lit(True))
@@ -111,7 +111,7 @@ def as_of(rows: DataFrame, marks: DataFrame, by: Sequence[str], at: str, since:
         return joined
 
     values = [since, *(name for name in marks.columns if name not in (*by, since))]
-    waiting = lookup(rows, crowded.rows.select(*by).distinct(), by, "left_semi")
+    waiting = checkpoint(lookup(rows, crowded.rows.select(*by).distinct(), by, "left_semi"))
     timeline = waiting.withColumn("_is_mark", F.lit(False)).unionByName(
         crowded.rows.select(
             *by,

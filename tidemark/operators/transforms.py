@@ -1,18 +1,21 @@
 """Adapters that turn the caller's Python code into a job's transform.
 
 A transform is any function from DataFrame to DataFrame. Built-in expressions are many times
-faster than either adapter; these are for logic that only exists in Python.
+faster than any adapter; these are for logic that only exists in Python.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
+from itertools import groupby
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from tidemark.sinks.folders import SHARED_COLUMNS
+
 Transform = Callable[[DataFrame], DataFrame]
 
 
@@ -38,3 +41,41 @@ def per_row(function: Callable[[dict], dict | None], schema: str) -> Transform:
         return pa.RecordBatch.from_pylist([row for row in results if row is not None], arrow_schema)
 
     return per_batch(over_rows, schema)
+
+
+def per_job(function: Callable[[pa.RecordBatch], pa.RecordBatch], schema: str) -> Transform:
+    """Like `per_batch` for fleet launches: a batch has one job's rows, and an error fails only that job."""
+    shared = list(SHARED_COLUMNS)
+
+    def transform(rows: DataFrame) -> DataFrame:
+        full = StructType(
+            [*rows.select(shared).schema, *StructType.fromDDL(f"{schema}, error string")]
+        ).toNullable()
+        fields = to_arrow_schema(full)
+
+        def guarded(chunk: pa.RecordBatch) -> pa.RecordBatch:
+            [labels] = chunk.select(shared).slice(0, 1).to_pylist()
+            try:
+                made = function(chunk.drop_columns(shared))
+                values, size = {name: made[name] for name in fields.names[len(shared) : -1]}, made.num_rows
+            except Exception as error:
+                values, size, labels["error"] = {}, 1, f"{type(error).__name__}: {error}"
+            columns = [
+                values[field.name] if field.name in values else pa.repeat(
+                    pa.scalar(labels.get(field.name), field.type), size
+                )
+                for field in fields
+            ]
+            return pa.RecordBatch.from_arrays(columns, schema=fields)
+
+        def over_chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                start = 0
+                for _, alike in groupby(zip(batch["job_id"].to_pylist(), batch["output_path"].to_pylist())):
+                    size = sum(1 for _ in alike)
+                    yield guarded(batch.slice(start, size))
+                    start += size
+
+        return rows.mapInArrow(over_chunks, full)
+
+    return transform

@@ -2,38 +2,45 @@
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+from itertools import islice
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from tidemark.errors import SettingsError
+from tidemark.errors import SettingsError, StaleOffsetError
 from tidemark.functions.columns import count_rows, divide_up
-from tidemark.functions.positions import Order, Position
+from tidemark.functions.positions import Order
 from tidemark.operators.chains import plan_chunks
 from tidemark.operators.chunking import check_chunk_size, pending_rows
 from tidemark.operators.joins import rows_in_spans
 from tidemark.operators.ordering import number_rows
-from tidemark.plans.delivery import Delivery
 from tidemark.plans.job import Job
 from tidemark.sinks.folders import ChunkFolders
 from tidemark.storage.formats import save_schema
-from tidemark.storage.locations import Draft
+from tidemark.storage.ledger import Commit, namesakes, next_run_seq
+from tidemark.storage.locations import Draft, Location
 from tidemark.storage.scratch import checkpoint
 
 CHUNK_NO = "chunk_no"
 
+_RENAMES_AT_ONCE = 16
+_FOLDERS_PER_PAGE = 4096
+
 
 def drain_at_once(job: Job) -> DataFrame:
     """Leave the folders and commits that launching until empty would, but sort the source once.
 
     The job needs a unique key and `ChunkFolders`. Its transform sees all chunks together, so it
-    must work row by row and keep the column `chunk_no`. Commits are saved in order after the
-    write; if that stops midway, the next launch goes on from the last one saved.
+    must work row by row and keep the column `chunk_no`. The folders are published side by side, and
+    all commits are then saved in one step, or none.
 
     Returns per chunk `chunk_no`, `rows_in`, and the order columns of its `first` and `last` row.
     """
     if not job.order.key or job.order.strict or not isinstance(job.sink, ChunkFolders):
         raise SettingsError("draining at once needs an order with a unique key, and chunk folders")
-    previous = job.ledger.last(job.job_id)
+    batch, previous = job.ledger.next_batch(), job.ledger.last(job.job_id)
     start = previous and previous.position
     source = job.read(start).rows
     numbered = number_rows(pending_rows(source, job.order, start), job.order.columns, "_row")
@@ -48,20 +55,59 @@ def drain_at_once(job: Job) -> DataFrame:
             count_rows().alias("rows_in"), F.min(place).alias("first"), F.max(place).alias("last")
         )
     )
-    ends = chunks.select(F.struct(CHUNK_NO, "rows_in").alias("_chunk"), "last.*").select(
-        "_chunk.*", job.order.offset_of(source.schema), job.order.key_of(source.schema)
-    )
+    commits = checkpoint(_as_commits(job, previous, chunks, source.schema))
     with Draft(job.sink.root) as draft:
         job.sink.format.write(output, draft, partition_by=[CHUNK_NO])
-        for chunk_no, rows_in, offset, key in ends.orderBy(CHUNK_NO).toLocalIterator():
-            folder = draft / f"{CHUNK_NO}={chunk_no}"
-            save_schema(output.drop(CHUNK_NO).schema, folder)
-            end = Position(offset, tuple(key))
-            delivery = Delivery(job.job_id, job.ledger, job.sink, previous, end)
-            previous = delivery.commit(folder, rows_in)
+        job.ledger.check_current(job.job_id, previous)
+        _publish(job, draft, commits, output.drop(CHUNK_NO).schema)
+    job.ledger.append(commits, batch)
     return chunks
 
 
+def _as_commits(job: Job, previous: Commit | None, chunks: DataFrame, schema: StructType) -> DataFrame:
+    """Each chunk's commit, with the folder name that a launch of its own would have given it."""
+    ends = chunks.select(F.struct(CHUNK_NO, "rows_in").alias("_chunk"), "last.*").select(
+        "_chunk.*",
+        job.order.offset_of(schema).alias("offset_value"),
+        F.to_json(job.order.key_of(schema)).alias("offset_key"),
+    )
+    firsts = ends.groupBy("offset_value").agg(F.min(CHUNK_NO).alias("first_chunk"))
+    plain = ends.join(firsts, "offset_value").withColumn(
+        "name", F.concat_ws("_", F.lit(job.job_id), "offset_value")
+    )
+    history = job.ledger.history(namesakes(f"{job.job_id}_"))
+    taken = history.select(F.col("output_path").alias("name"), F.lit(True).alias("is_taken")).distinct()
+    run_seq = F.col(CHUNK_NO) + (next_run_seq(previous) - 1)
+    needs_number = F.col("is_taken").isNotNull() | (F.col(CHUNK_NO) > F.col("first_chunk"))
+    return plain.join(taken, "name", "left").withColumns(
+        {
+            "job_id": F.lit(job.job_id),
+            "run_seq": run_seq,
+            "output_path": F.concat_ws("_", "name", F.when(needs_number, run_seq)),
+            "peak": F.lit(previous and previous.peak),
+        }
+    )
+
+
+def _publish(job: Job, draft: Location, commits: DataFrame, schema: StructType) -> None:
+    """Give each chunk's folder its name. Renames are the driver's work, so it pages through them."""
+    root = job.sink.root
+
+    def publish(chunk: tuple[int, str]) -> None:
+        chunk_no, name = chunk
+        save_schema(schema, draft / f"{CHUNK_NO}={chunk_no}")
+        if (root / name).exists():
+            if job.ledger.names(name):
+                raise StaleOffsetError(f"another launch has committed {name}")
+            root.set_aside(name)
+        job.sink.publish(draft / f"{CHUNK_NO}={chunk_no}", name)
+
+    names = commits.select(CHUNK_NO, "output_path").toLocalIterator()
+    with ThreadPoolExecutor(_RENAMES_AT_ONCE) as pool:
+        while page := list(islice(names, _FOLDERS_PER_PAGE)):
+            list(pool.map(publish, page))
+
+
 def strict_fates(rows: DataFrame, order: Order, chunk_size: int) -> DataFrame:
     """What draining `rows` under the strict rule would do with each of them, without running it.
 

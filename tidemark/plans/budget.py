@@ -11,9 +11,12 @@ from tidemark.plans.job import Job, LaunchReport
 
 @dataclass(frozen=True)
 class TimedLaunch:
+    """`sized_by` tells what decided the chunk size: the job's 'setting', the 'growth' limit or 'time'."""
+
     chunk_size: int
     seconds: float
     report: LaunchReport
+    sized_by: str
 
 
 def drain_within(
@@ -31,15 +34,16 @@ def drain_within(
     """
     deadline = clock() + budget_seconds
     launches: list[TimedLaunch] = []
-    size, quickest = job.chunk_size, 0.0
+    size, sized_by, quickest = job.chunk_size, "setting", 0.0
     while deadline - clock() > quickest:
         started = clock()
         report = replace(job, chunk_size=size).launch()
-        launches.append(TimedLaunch(size, clock() - started, report))
+        launches.append(TimedLaunch(size, clock() - started, report, sized_by))
         if report.status == "empty":
             break
         quickest = min(launch.seconds for launch in launches)
         rows_per_second = report.rows_in / max(launches[-1].seconds, 1e-9)
         affordable = rows_per_second * share * (deadline - clock())
+        sized_by = "time" if affordable < size * max_growth else "growth"
         size = max(1, int(min(size * max_growth, affordable)))
     return launches

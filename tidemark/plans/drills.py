@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import copy
 from collections.abc import Sequence
 from contextlib import suppress
 from dataclasses import dataclass, replace
@@ -41,7 +42,7 @@ def failing_in_write(job: Job) -> Job:
 
 def failing_before_commit(job: Job) -> Job:
     """The job with a ledger that is gone by the time the chunk has been written and published."""
-    return replace(job, ledger=_UnreachableLedger(job.ledger.root))
+    return replace(job, ledger=_unreachable(job.ledger))
 
 
 def failure_drill(job: Job) -> list[str]:
@@ -100,6 +101,10 @@ class _BreakingFolders(ChunkFolders):
         raise DrillFault(f"{_FAULT} partway through the write")
 
 
-class _UnreachableLedger(Ledger):
-    def commit(self, *_args, **_kwargs):
+def _unreachable(ledger: Ledger) -> Ledger:
+    def fail(*_args, **_kwargs):
         raise DrillFault(f"{_FAULT} before the commit")
+
+    broken = copy.copy(ledger)
+    broken.commit = fail
+    return broken

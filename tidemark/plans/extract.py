@@ -11,7 +11,7 @@ from tidemark.errors import SettingsError
 from tidemark.functions.positions import Order
 from tidemark.operators.transforms import Transform, unchanged
 from tidemark.plans.job import Job, LaunchReport, OnInvalid
-from tidemark.sinks.folders import ChunkFolders
+from tidemark.sinks.folders import ChunkFolders, UniqueFolders
 from tidemark.sources.dispatch import Source
 from tidemark.storage.formats import CSV, Format
 from tidemark.storage.ledger import Ledger
@@ -26,7 +26,7 @@ def extraction(
     chunk_size: int | None = None,
     *,
     output: str,
-    ledger: str,
+    ledger: str | Ledger,
     key: Sequence[str] = (),
     strict: bool = False,
     transform: Transform = unchanged,
@@ -35,6 +35,7 @@ def extraction(
 ) -> Job:
     """A job that writes each chunk of `source` to a folder below `output`.
 
+    `ledger` is a folder or a `DatabaseLedger`. Output to an object store is written without renames.
     Several sources with the same columns count as one. `key` and `strict` choose the `Order`.
     Settings are checked before anything is read; a missing chunk size is refused like a bad one.
     """
@@ -43,16 +44,27 @@ def extraction(
         raise SettingsError("a job needs a source")
     first, *others = sources
     is_plain_table = first.is_database and not (others or first.schema or first.columns)
+    is_live = any(one.is_database for one in sources)
+    if not isinstance(ledger, Ledger):
+        ledger = Ledger(Location(spark, ledger))
+    folders = ChunkFolders if Location(spark, output).renames_atomically else UniqueFolders
+
+    def load() -> DataFrame:
+        last = ledger.last(job_id) if is_live else None
+        return reduce(
+            DataFrame.unionByName, (one.load(spark, cursor, last and last.position) for one in sources)
+        )
+
     return Job(
         job_id,
-        source=lambda: reduce(DataFrame.unionByName, (one.load(spark) for one in sources)),
+        source=load,
         order=Order(cursor, tuple(key), strict),
         chunk_size=chunk_size,
-        sink=ChunkFolders(Location(spark, output), output_format),
-        ledger=Ledger(Location(spark, ledger)),
+        sink=folders(Location(spark, output), output_format),
+        ledger=ledger,
         transform=transform,
         on_invalid=on_invalid,
-        is_live=any(one.is_database for one in sources),
+        is_live=is_live,
         reach=first.table(spark).reach if is_plain_table else None,
     )
 

@@ -5,22 +5,23 @@ from __future__ import annotations
 import logging
 from collections.abc import Callable
 from dataclasses import dataclass, replace
+from functools import partial
 from typing import Literal, NamedTuple
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
-from tidemark.errors import InvalidCursorError, SettingsError
+from tidemark.errors import InvalidCursorError, SettingsError, SourceChangedError
 from tidemark.functions.columns import column
 from tidemark.functions.positions import Order, Position
-from tidemark.operators.chunking import Chunk, check_chunk_size, cut_chunk, pending_rows
+from tidemark.operators.chunking import Chunk, Survey, check_chunk_size, cut_chunk, pending_rows, survey
 from tidemark.operators.transforms import Transform, unchanged
 from tidemark.operators.validation import with_cursor
 from tidemark.plans.delivery import Delivery
 from tidemark.sinks.base import Sink
+from tidemark.storage.formats import PARQUET
 from tidemark.storage.ledger import Commit, Ledger, check_job_id, next_run_seq
-from tidemark.storage.locations import Draft
+from tidemark.storage.locations import Draft, Location
 from tidemark.storage.scratch import checkpoint, pin
 
 log = logging.getLogger(__name__)
@@ -60,10 +61,10 @@ class LaunchReport:
 
 
 class Reading(NamedTuple):
-    """A source as one launch sees it. `index` is a stored copy of its pending order columns."""
+    """A source as one launch sees it. A text cursor has been `surveyed` while it was checked."""
 
     rows: DataFrame
-    index: DataFrame | None
+    surveyed: Survey | None
     rows_invalid: int | None
 
 
@@ -91,6 +92,7 @@ class Job:
     cursor can never be delivered: `on_invalid` says whether they fail the launch, are counted in
     its report, or are skipped without the pass that counting takes.
 
+    A launch whose chunk turns out to have other than the counted rows raises `SourceChangedError`.
     The position is taken from the chunk before `transform`, so the job advances even when the
     transform drops rows. Set `is_live` if the source can change while a launch runs, as a
     database can: its cursors and then the chunk are each read once, into a checkpoint. A source
@@ -134,12 +136,16 @@ class Job:
 
     def prepare(self) -> PreparedLaunch:
         """The first half of a launch: look up the position, cut the chunk, transform and write."""
+        with Draft(self.sink.root) as scratch:
+            return self._prepare(scratch)
+
+    def _prepare(self, scratch: Location) -> PreparedLaunch:
         previous = self.ledger.last(self.job_id)
         start = previous and previous.position
         log.info("job %s starts from %s", self.job_id, start)
         reading = self.read(start)
         report = LaunchReport(self.job_id, "empty", start, start, rows_invalid=reading.rows_invalid)
-        chunk = self._cut(reading, start)
+        chunk = self._cut(reading, start, scratch)
         if chunk is None:
             log.info("job %s has no pending rows", self.job_id)
             return PreparedLaunch(report)
@@ -147,9 +153,11 @@ class Job:
             log.warning("job %s skips %d tied rows for good", self.job_id, chunk.rows_skipped)
 
         delivery = Delivery(self.job_id, self.ledger, self.sink, previous, chunk.end)
-        draft = Draft(self.sink.root)
+        draft = self.sink.draft(delivery.folder)
         try:
             rows_out = self.sink.write(self.transform(chunk.rows), draft.location, delivery.run_seq)
+            if self._stores_chunk_as_is and chunk.rows_in is not None:
+                self._check_count(rows_out, chunk.rows_in)
         except BaseException:
             draft.discard()
             raise
@@ -188,34 +196,53 @@ class Job:
     def read(self, start: Position | None) -> Reading:
         """Open the source for a launch from `start`, and deal with rows that have no cursor."""
         source = self.source()
-        rows, index = self._typed(source), None
+        rows, surveyed = self._typed(source), None
         self.order.check(rows.schema)
-        is_invalid = column(self.order.cursor).isNull()
-        if rows is not source:
-            # Parsing text is the dear part, so one pass both checks the cursors and keeps them.
-            needed = rows.where(is_invalid | self.order.is_after(rows.schema, start))
-            pinned = pin(self._order_columns(needed), invalid=F.count_if(is_invalid))
-            index, invalid = pinned.rows, pinned.measures["invalid"]
+        if rows is not source and not self.is_live:
+            # Parsing text is the dear part, so one pass both checks the cursors and counts them.
+            surveyed = survey(rows, self.order, start)
+            invalid = surveyed.rows_invalid
+        elif self.on_invalid == "skip":
+            invalid = None
         else:
-            invalid = None if self.on_invalid == "skip" else rows.where(is_invalid).count()
+            invalid = rows.where(column(self.order.cursor).isNull()).count()
         if invalid and self.on_invalid == "fail":
             raise InvalidCursorError(f"{invalid} rows have no valid {self.order.cursor!r}")
         if invalid and self.on_invalid == "report":
             log.warning("job %s leaves out %d rows without a cursor", self.job_id, invalid)
-        return Reading(rows, index, invalid)
+        return Reading(rows, surveyed, invalid)
+
+    @property
+    def _stores_chunk_as_is(self) -> bool:
+        """Whether the rows written can be checked against the rows counted."""
+        return self.transform is unchanged and self.sink.stores_each_row
 
-    def _cut(self, reading: Reading, start: Position | None) -> Chunk | None:
-        rows, index, _ = reading
+    def _cut(self, reading: Reading, start: Position | None, scratch: Location) -> Chunk | None:
+        rows, surveyed, _ = reading
         bound = self.reach and self.reach(self.order.cursor, start, self.chunk_size)
         if bound is not None:
-            rows = rows.where(self.order.is_before(rows.schema, bound, or_at=True))
-        if self.is_live and index is None:
+            rows, surveyed = rows.where(self.order.is_before(rows.schema, bound, or_at=True)), None
+        if self.is_live:
             index = checkpoint(self._order_columns(pending_rows(rows, self.order, start)))
-        chunk = cut_chunk(rows, self.order, start, self.chunk_size, index)
-        if chunk is None or not self.is_live:
+            chunk = cut_chunk(rows, self.order, start, self.chunk_size, index)
+            pinned = chunk and pin(chunk.rows)
+            return chunk and replace(chunk, rows=pinned.rows, rows_in=pinned.count)
+
+        near = scratch / "near"
+        stage = surveyed and partial(self._staged, near)
+        chunk = cut_chunk(rows, self.order, start, self.chunk_size, surveyed=surveyed, stage=stage)
+        if chunk is None or self._stores_chunk_as_is or near.exists():
             return chunk
-        pinned = pin(chunk.rows)
-        return replace(chunk, rows=pinned.rows, rows_in=pinned.count)
+        return replace(chunk, rows=self._staged(scratch / "chunk", chunk.rows, chunk.rows_in))
+
+    def _staged(self, folder: Location, rows: DataFrame, counted: int) -> DataFrame:
+        """One evaluation of `rows`, kept until the chunk is written."""
+        self._check_count(PARQUET.write(rows, folder), counted)
+        return PARQUET.read([folder], rows.schema)
+
+    def _check_count(self, found: int, counted: int) -> None:
+        if found != counted:
+            raise SourceChangedError(f"job {self.job_id} counted {counted} rows, but then read {found}")
 
     def _typed(self, rows: DataFrame) -> DataFrame:
         cursor = self.order.cursor

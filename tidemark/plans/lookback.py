@@ -14,6 +14,7 @@ from tidemark.operators.joins import unseen
 from tidemark.operators.transforms import unchanged
 from tidemark.plans.job import Job, Reading
 from tidemark.sinks.folders import ChunkFolders
+from tidemark.storage.locations import Location
 from tidemark.storage.scratch import pin
 
 _LOWEST_OFFSET = -(2**63)
@@ -37,8 +38,8 @@ class LookbackJob(Job):
         if not plain or not isinstance(self.sink, ChunkFolders):
             raise SettingsError("a look-back needs chunk folders, a plain cursor and no transform")
 
-    def _cut(self, reading: Reading, start: Position | None) -> Chunk | None:
-        ahead = super()._cut(reading, start)
+    def _cut(self, reading: Reading, start: Position | None, scratch: Location) -> Chunk | None:
+        ahead = super()._cut(reading, start, scratch)
         if ahead is None:
             late = start and pin(self._latecomers(reading.rows, start))
             return Chunk(late.rows, start, late.count) if late and late.count else None
@@ -49,7 +50,7 @@ class LookbackJob(Job):
 
     def _latecomers(self, rows: DataFrame, start: Position) -> DataFrame:
         """The records within the look-back that no committed folder holds."""
-        commits, floor = self.ledger.commits([self.job_id]), None
+        commits, floor = self.ledger.history([self.job_id]), None
         if start.offset - self.lookback >= _LOWEST_OFFSET:
             floor = Position(start.offset - self.lookback)
             commits = commits.where(F.col("offset_value") > floor.offset)

@@ -1,24 +1,38 @@
-"""Keep a copy of a table that is updated in place, and find where such a copy has drifted."""
+"""Keep a copy of a table that is updated in place, and find and repair where such a copy has drifted."""
 
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tidemark.functions.columns import column
-from tidemark.functions.positions import Order
+from tidemark.functions.positions import Order, Position
 from tidemark.operators.chunking import UNLIMITED, high_water
+from tidemark.operators.joins import lookup
+from tidemark.plans.delivery import Delivery
 from tidemark.plans.job import Job, LaunchReport
-from tidemark.sinks.tables import Mirror
+from tidemark.sinks.tables import ChangedTable, Mirror
 from tidemark.storage.batches import Batches
 from tidemark.storage.ledger import Ledger
-from tidemark.storage.locations import Location
+from tidemark.storage.locations import Draft, Location
+from tidemark.storage.scratch import store
 
 _ADOPTED = 0
 
 
+@dataclass(frozen=True)
+class RepairReport:
+    """The commit that a repair made, None if there was nothing to repair, and the rows that it changed."""
+
+    run_seq: int | None
+    removed: int
+    inserted: int
+    updated: int
+
+
 def adopt_copy(
     job_id: str,
     source: Callable[[], DataFrame],
@@ -41,7 +55,7 @@ def adopt_copy(
     return job
 
 
-def with_sync_action(job: Job, sync: LaunchReport) -> DataFrame:
+def with_sync_action(job: Job, sync: LaunchReport | RepairReport) -> DataFrame:
     """The mirror, with what `sync` did to each row: 'inserted', 'updated' or 'kept'."""
     action = (
         F.when(F.col("added_in") == F.lit(sync.run_seq), "inserted")
@@ -57,12 +71,81 @@ def drift(source: DataFrame, copy: DataFrame, key: Sequence[str], cursor: str) -
     `drift` is 'deleted' for keys only in the copy, 'missed' for keys only in the source, and
     'stale' for rows that differ. Keys whose change is still pending are not listed.
     """
-    order = Order(cursor)
-    mark = high_water(copy, order)
-    values = F.struct(*(column(name) for name in copy.columns if name not in key))
+    both = _compared(source, copy, key, Order(cursor), high_water(copy, Order(cursor)))
+    cursors = [F.col(side)[cursor].alias(f"{side}_{cursor}") for side in ("source", "mirror")]
+    return both.select(*key, "drift", *cursors).where(F.col("drift").isNotNull())
+
+
+def repair(job: Job) -> RepairReport:
+    """Remove the `drift` from the mirror that `job` syncs, and leave what is pending to the next sync.
+
+    The repaired table is a commit of its own at the job's present position, so readers see the old
+    mirror until it is whole.
+    """
+    previous, key, source = job.ledger.last(job.job_id), job.sink.key, job.typed_source()
+    position = previous.position if previous else job.order.beginning(source.schema)
+    stored = job.delivered()
+    both = _compared(source, stored, key, job.order, position)
+    counts = {kind: F.count_if(F.col("drift") == kind) for kind in ("deleted", "missed", "stale")}
+    judged = store(both, **counts)
+    found = [judged.measures[kind] for kind in counts]
+    if not any(found):
+        return RepairReport(None, *found)
+
+    delivery = Delivery(job.job_id, job.ledger, job.sink, previous, position)
+    is_repaired, now = F.col("drift").isNotNull(), F.lit(delivery.run_seq).cast("long")
+    row = F.when(is_repaired, F.col("source")).otherwise(F.col("mirror"))
+    stamps = F.coalesce("added_in", now).alias("added_in"), F.when(is_repaired, now).otherwise(
+        F.col("changed_in")
+    ).alias("changed_in")
+    repaired = judged.rows.select(*key, row.alias("row"), *stamps).where(F.col("row").isNotNull())
+    with Draft(job.sink.root) as draft:
+        job.sink.table.replace(
+            repaired.select(*key, "row.*", "added_in", "changed_in").select(*stored.columns), draft
+        )
+        delivery.commit(draft, sum(found))
+    return RepairReport(delivery.run_seq, *found)
+
+
+def committed_changes(changes: DataFrame, transactions: DataFrame) -> DataFrame:
+    """The `changes` (`txn_id`, `operation`) of committed `transactions`, with `ended_at` and `is_delete`."""
+    committed = transactions.where(F.col("outcome") == "committed").select("txn_id", "ended_at")
+    log = lookup(changes, committed, ["txn_id"])
+    return log.withColumn("is_delete", F.col("operation") == "delete").drop("operation")
+
+
+def follow_change_log(
+    job_id: str,
+    log: Callable[[], DataFrame],
+    copy: DataFrame,
+    key: Sequence[str],
+    chunk_size: int,
+    root: Location,
+    ledger: Ledger,
+) -> Job:
+    """Store `copy` below `root`, and give the job that applies the `committed_changes` in `log` to it.
+
+    The cursor is the order of commits, in which no open transaction can turn up behind the offset. A
+    transaction's changes tie in that order, so a chunk holds all of them or none.
+    """
+    order = Order("ended_at", ("txn_id",))
+    table = ChangedTable(root, key, [*order.columns, "change_id"])
+    rows = log().limit(0).unionByName(copy.withColumn("is_delete", F.lit(False)), allowMissingColumns=True)
+    with Batches(root).writing(_ADOPTED) as draft:
+        table.write(rows, draft, _ADOPTED)
+    return Job(job_id, log, order, chunk_size, table, ledger, on_invalid="skip")
+
+
+def _compared(
+    source: DataFrame, copy: DataFrame, key: Sequence[str], order: Order, mark: Position | None
+) -> DataFrame:
+    """Per key, the values in `source` and `mirror`, their `drift`, and the copy's other columns."""
+    shared = [name for name in copy.columns if name in source.columns and name not in key]
+    others = [column(name) for name in copy.columns if name not in source.columns]
+    values = F.struct(*map(column, shared))
     is_pending = F.coalesce(order.is_after(source.schema, mark), F.lit(False))
     both = source.select(*key, values.alias("source"), is_pending.alias("is_pending")).join(
-        copy.select(*key, values.alias("mirror")), list(key), "full"
+        copy.select(*key, values.alias("mirror"), *others), list(key), "full"
     )
     kind = (
         F.when(F.col("source").isNull(), "deleted")
@@ -70,5 +153,4 @@ def drift(source: DataFrame, copy: DataFrame, key: Sequence[str], cursor: str) -
         .when(F.col("mirror").isNull(), "missed")
         .when(F.col("source") != F.col("mirror"), "stale")
     )
-    cursors = [F.col(side)[cursor].alias(f"{side}_{cursor}") for side in ("source", "mirror")]
-    return both.select(*key, kind.alias("drift"), *cursors).where(F.col("drift").isNotNull())
+    return both.withColumn("drift", kind)

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 
 from tidemark.functions.positions import Order
 from tidemark.storage.ledger import Commit, Ledger, next_run_seq
-from tidemark.storage.locations import Location
+from tidemark.storage.locations import Draft, Location
 
 
 @dataclass(frozen=True)
@@ -37,6 +37,10 @@ class Target:
         """What readers would wrongly take for the output of commit `run_seq` if it had none."""
         return self.leftovers(self.numbered(run_seq))
 
+    def draft(self, folder: str) -> Draft:
+        """Where to write what is to be published as `folder`."""
+        return Draft(self.root)
+
     def publish(self, draft: Location, folder: str) -> None:
         """Raises `FileExistsError` rather than overwrite anything."""
         draft.move_to(self.root / folder)
@@ -51,6 +55,11 @@ class Sink(Target, ABC):
         """Whether rows may be delivered again after a rewind without spoiling the result."""
         return True
 
+    @property
+    def stores_each_row(self) -> bool:
+        """Whether `write` stores as many rows as it is given."""
+        return False
+
     def accepts(self, order: Order) -> bool:
         """Whether chunks that are cut in this order add up to the right result."""
         return True

@@ -2,16 +2,23 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+import uuid
+from dataclasses import dataclass, replace
+from functools import partial, reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tidemark.functions.columns import local_rows
+from tidemark.errors import SettingsError
+from tidemark.operators.joins import lookup
 from tidemark.sinks.base import Sink
 from tidemark.storage.formats import PARQUET, Format
 from tidemark.storage.ledger import Commit, Ledger, next_run_seq
-from tidemark.storage.locations import Location
+from tidemark.storage.locations import Draft, Location, WrittenInPlace
+from tidemark.storage.scratch import pin
+
+# What a row in a folder that many jobs share has besides its own columns.
+SHARED_COLUMNS = ("job_id", "new_offset", "output_path")
 
 
 @dataclass(frozen=True)
@@ -24,6 +31,10 @@ class ChunkFolders(Sink):
 
     format: Format = PARQUET
 
+    @property
+    def stores_each_row(self) -> bool:
+        return True
+
     def write(self, rows: DataFrame, draft: Location, run_seq: int) -> int:
         return self.format.write(rows, draft)
 
@@ -42,7 +53,7 @@ class ChunkFolders(Sink):
         return []
 
     def read_committed(self, ledger: Ledger, job_id: str) -> DataFrame | None:
-        return self.read(ledger.commits([job_id]))
+        return self.read(ledger.history([job_id]))
 
     def layout(self, no_rows: DataFrame) -> DataFrame:
         unknown = F.lit(None)
@@ -50,19 +61,62 @@ class ChunkFolders(Sink):
             unknown.cast("long").alias("run_seq"), unknown.cast("string").alias("folder"), "*"
         )
 
-    def read(self, commits: DataFrame) -> DataFrame | None:
-        """The rows in the folders that `commits` name, with `run_seq` and `folder` in front.
+    def read(self, commits: DataFrame, with_job: bool = False) -> DataFrame | None:
+        """The rows that `commits` name, with `run_seq` and `folder` in front, and `job_id` if asked for.
 
-        None if they name no folder. Folders that no commit names are never opened.
+        None if they name no folder. Folders that no commit names are never opened. A reader takes its
+        paths as a list, so filter the commits to read a long history in parts. The chunks of fleet
+        launches, which share a folder per batch, are read like any other.
         """
-        named = commits.where(F.col("output_path").isNotNull()).select("run_seq", "output_path")
-        run_seqs = {folder: run_seq for run_seq, folder in sorted(named.collect(), reverse=True)}
-        if not run_seqs:
+        batch = F.col("output_batch") if "output_batch" in commits.columns else F.lit(None).cast("long")
+        named = commits.where(F.col("output_path").isNotNull()).groupBy(
+            F.col("job_id").alias("_job_id"), F.col("output_path").alias("_folder"), batch.alias("_batch")
+        )
+        chunks = pin(
+            named.agg(F.min("run_seq").alias("_run_seq")),
+            batches=F.collect_set("_batch"),
+            own=F.count_if(F.col("_batch").isNull()),
+        )
+        parts = []
+        if chunks.measures["own"]:
+            own = chunks.rows.where(F.col("_batch").isNull()).select("_run_seq", "_folder")
+            rows = self.format.read([self.root / folder for _, folder in sorted(own.collect())])
+            parts.append(rows.withColumns({"_folder": _folder_of_file(), "_batch": F.lit(None).cast("long")}))
+        if chunks.measures["batches"]:
+            rows = PARQUET.read([self.root / number for number in sorted(chunks.measures["batches"])])
+            located = rows.withColumns(
+                {"_folder": F.col("output_path"), "_batch": _folder_of_file().cast("long")}
+            )
+            parts.append(located.drop(*SHARED_COLUMNS))
+        if not parts:
             return None
-        rows = self.format.read([self.root / folder for folder in reversed(run_seqs)])
-        # One short row per folder, and so smaller than the list of files that the reader holds.
-        labels = local_rows(self.root.spark, run_seqs.items(), "_folder string, _run_seq bigint")
-        folder = F.substring_index(F.substring_index("_metadata.file_path", "/", -2), "/", 1)
-        labelled = rows.withColumn("_folder", folder).join(F.broadcast(labels), "_folder")
-        front = [F.col("_run_seq").alias("run_seq"), F.col("_folder").alias("folder")]
-        return labelled.select(*front, "*").drop("_run_seq", "_folder")
+        rows = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), parts)
+        place = F.struct("_folder", "_batch")
+        labels = replace(chunks, rows=chunks.rows.select(place.alias("_place"), "_job_id", "_run_seq"))
+        labelled = lookup(rows.withColumn("_place", place), labels, ["_place"])
+        front = {"job_id": "_job_id"} if with_job else {}
+        front |= {"run_seq": "_run_seq", "folder": "_folder"}
+        named_rows = labelled.select(*(F.col(own).alias(name) for name, own in front.items()), "*")
+        return named_rows.drop("_job_id", "_run_seq", "_folder", "_batch", "_place")
+
+
+@dataclass(frozen=True)
+class UniqueFolders(ChunkFolders):
+    """Writes each chunk straight to `root/<job_id>_<offset>_<random suffix>`, and never renames it.
+
+    This suits object stores. Only the commit makes a folder count; those of failed launches stay.
+    """
+
+    def folder_name(self, ledger: Ledger, job_id: str, previous: Commit | None, offset: int) -> str:
+        return f"{job_id}_{offset}_{uuid.uuid4().hex}"
+
+    def draft(self, folder: str) -> Draft:
+        return WrittenInPlace(self.root / folder)
+
+    def publish(self, draft: Location, folder: str) -> None:
+        if draft.path != (self.root / folder).path:
+            raise SettingsError("only plain launches can write to unique folders")
+
+
+def _folder_of_file() -> Column:
+    return F.substring_index(F.substring_index("_metadata.file_path", "/", -2), "/", 1)

@@ -195,5 +195,34 @@ class Mirror(TableSink):
         return rows.withColumns({"added_in": _long(run_seq), "changed_in": _long(run_seq)})
 
 
+@dataclass(frozen=True)
+class ChangedTable(TableSink):
+    """A copy of a keyed table to which chunks of its change log are applied, deletions included.
+
+    The log's rows have the key, the new values and `is_delete`, and `log_order` tells which is the
+    later. A deletion is stored as a row that readers skip. `changed_in` is a row's last merge.
+    """
+
+    key: Sequence[str]
+    log_order: Sequence[str]
+
+    @property
+    def allows_replay(self) -> bool:
+        return False
+
+    def merge(self, rows: DataFrame) -> DataFrame:
+        return newest_rows(rows, self.key, ["changed_in", *self.log_order])
+
+    def write(self, rows: DataFrame, draft: Location, run_seq: int) -> int:
+        return self.table.write(rows.withColumn("changed_in", _long(run_seq)), draft, run_seq)
+
+    def read_committed(self, ledger: Ledger, job_id: str) -> DataFrame | None:
+        stored = super().read_committed(ledger, job_id)
+        return None if stored is None else stored.where(~F.col("is_delete")).drop("is_delete")
+
+    def layout(self, no_rows: DataFrame) -> DataFrame:
+        return no_rows.withColumn("changed_in", _long(0)).drop("is_delete")
+
+
 def _long(value: int) -> Column:
     return F.lit(value).cast("long")

@@ -79,6 +79,10 @@ class MergedTable:
         merged = changes if is_merged else self.merge(changes)
         return PARQUET.write(merged, folder / ("changes" if parts else "snapshot"))
 
+    def replace(self, rows: DataFrame, draft: Location) -> int:
+        """Put the whole table, with one row per key, into a batch's draft; returns the rows stored."""
+        return PARQUET.write(rows, draft / self.name / "snapshot")
+
     def _parts(self, before: int | None) -> list[Location]:
         """The last snapshot, followed by the changes since."""
         changes: list[Location] = []

@@ -2,8 +2,11 @@
 
 A single launch adds a one-line file `jobs/<job_id>/<run_seq>.json`. Work on many jobs at once adds
 a Parquet folder `batches/<number>`. Either name can be taken only once, which is what refuses a
-writer that started from an outdated state. The two kinds do not exclude each other, so pause a
-job's own launches while a batch moves it; `reports.ledger` flags such rivals afterwards.
+writer that started from an outdated state.
+
+The two kinds exclude each other without a lock. Each first shows itself and then looks for the
+other: a batch that finds a rival file gives up, and a single commit that finds a batch on its way
+takes that batch's number, or withdraws if the batch was faster and has moved the same job.
 
 A job's position is that of its last commit, not its greatest, so a rewind is just another commit.
 """
@@ -13,6 +16,7 @@ from __future__ import annotations
 import json
 import re
 from collections.abc import Sequence
+from contextlib import suppress
 from dataclasses import dataclass
 from datetime import UTC, datetime
 from functools import reduce
@@ -25,7 +29,7 @@ from tidemark.functions.columns import local_rows
 from tidemark.functions.positions import Position
 from tidemark.functions.times import timestamp
 from tidemark.storage.batches import Batches
-from tidemark.storage.locations import Draft, Location
+from tidemark.storage.locations import DRAFTS, Draft, Location
 
 COLUMN_TYPES = {
     "job_id": "string",
@@ -35,12 +39,19 @@ COLUMN_TYPES = {
     "output_path": "string",
     "committed_at": "timestamp_ntz",
     "offset_key": "string",
+    # Set if the chunk lies in a folder that many jobs share, instead of in one of its own.
+    "output_batch": "bigint",
+    # Set if an earlier commit of the job may have had a greater offset.
+    "peak": "bigint",
 }
 SCHEMA = ", ".join(f"{name} {data_type}" for name, data_type in COLUMN_TYPES.items())
 
 # A job's commits are ordered by these columns; the last one counts.
 COMMIT_ORDER = ("run_seq", "committed_at", "offset_value")
 
+# A compacted ledger has this file, with the name of the folder beside it that holds the older commits.
+ARCHIVE_NOTE = "archive.txt"
+
 _JOB_ID = re.compile(r"[A-Za-z0-9][A-Za-z0-9_.-]*")
 
 
@@ -68,12 +79,21 @@ def next_run_seq(previous: Commit | None) -> int:
     return 1 if previous is None else previous.run_seq + 1
 
 
+def namesakes(folder: str) -> list[str]:
+    """The job ids that a folder's name could start with."""
+    return [folder[: match.start()] for match in re.finditer("_", folder)]
+
+
 class Ledger:
     """The commits stored below one folder, which need not exist yet."""
 
     def __init__(self, root: Location):
+        if not root.renames_atomically:
+            raise SettingsError(f"{root.path} cannot rename atomically; use a DatabaseLedger there")
         self.root = root
         self._batches = Batches(root / "batches")
+        # Batches never change, so what was found in them holds until there is another.
+        self._found: dict[str, tuple[list[int], Commit | None]] = {}
 
     @classmethod
     def starting_with(cls, root: Location, commits: DataFrame) -> Ledger:
@@ -88,26 +108,30 @@ class Ledger:
         folders = [self.root / "jobs"]
         if job_ids is not None:
             folders = [self.root / "jobs" / job_id for job_id in job_ids]
-        paths = [folder.path for folder in folders if folder.exists()]
-        parts = [self._batched(job_ids)]
-        if paths:
-            reader = spark.read.schema(SCHEMA).options(recursiveFileLookup=True, mode="FAILFAST")
-            parts.append(reader.json(paths))
+        folders = [folder for folder in folders if folder.exists()]
+        parts = [self._batched(job_ids), self._singles(folders) if folders else None]
         parts = [part for part in parts if part is not None]
         return reduce(DataFrame.unionByName, parts) if parts else local_rows(spark, [], SCHEMA)
 
+    def history(self, job_ids: Sequence[str] | None = None) -> DataFrame:
+        """Like `commits`, but with those that compaction has archived, which still name their folders."""
+        commits, note = self.commits(job_ids), self.root / ARCHIVE_NOTE
+        if not note.exists():
+            return commits
+        archived = self.root.spark.read.schema(SCHEMA).parquet((self.root.parent / note.read_text()).path)
+        return commits.unionByName(_of_jobs(archived, job_ids))
+
     def last(self, job_id: str) -> Commit | None:
         """The job's last commit, or None if it has never committed."""
         batched = self._last_batched(job_id)
         run_seq = self._last_file(job_id, next_run_seq(batched))
         if run_seq is None:
             return batched
-        return _commit_from(json.loads(self._file(job_id, run_seq).read_text()))
+        return commit_from(json.loads(self._file(job_id, run_seq).read_text()))
 
     def names(self, folder: str) -> bool:
         """Whether a commit names the folder `<job_id>_<suffix>`, wherever its job id may end."""
-        job_ids = [folder[: match.start()] for match in re.finditer("_", folder)]
-        return not self.commits(job_ids).where(F.col("output_path") == folder).isEmpty()
+        return not self.history(namesakes(folder)).where(F.col("output_path") == folder).isEmpty()
 
     def check_current(self, job_id: str, previous: Commit | None) -> None:
         """Raise `StaleOffsetError` unless `previous` is still the job's last commit."""
@@ -123,58 +147,67 @@ class Ledger:
         output_path: str | None = None,
     ) -> Commit:
         """Save the commit that follows `previous`, unless another writer has already done so."""
-        check_job_id(job_id)
-        run_seq = next_run_seq(previous)
-        line = {
-            "job_id": job_id,
-            "run_seq": run_seq,
-            "offset_value": position.offset,
-            "rows_in": rows_in,
-            "output_path": output_path,
-            "committed_at": _now().isoformat(timespec="microseconds"),
-            "offset_key": json.dumps(position.key) if position.key else None,
-            "peak": position.offset if previous is None else max(previous.peak, position.offset),
-        }
+        line = commit_line(job_id, previous, position, rows_in, output_path)
+        file = self._file(job_id, line["run_seq"])
         with Draft(self.root) as draft:
             (draft / "commit.json").write_text(json.dumps(line) + "\n")
             try:
-                (draft / "commit.json").move_to(self._file(job_id, run_seq))
+                (draft / "commit.json").move_to(file)
             except FileExistsError as error:
-                raise StaleOffsetError(f"job {job_id} already has commit {run_seq}") from error
-        return _commit_from(line)
+                raise StaleOffsetError(f"job {job_id} already has commit {line['run_seq']}") from error
+            self._preempt_batch()
+            if next_run_seq(self._last_batched(job_id)) > line["run_seq"]:
+                file.move_to(draft / "withdrawn.json")
+                raise StaleOffsetError(f"a batch has moved job {job_id} since this launch read its offset")
+        return commit_from(line)
 
     def next_batch(self) -> int:
         """The number to `append` under. Take it before reading the commits to build on."""
         return self._batches.next_number()
 
     def append(self, commits: DataFrame, batch: int) -> None:
-        """Add many commits, all or none. A missing `committed_at` is now; other columns, null."""
-        given = {name: F.col(name) for name in commits.columns}
-        given.setdefault("committed_at", timestamp(_now()))
-        typed = [
-            given.get(name, F.lit(None)).cast(data_type).alias(name)
-            for name, data_type in COLUMN_TYPES.items()
-        ]
-        try:
-            with self._batches.writing(batch) as draft:
-                commits.select(typed).sortWithinPartitions("job_id").write.parquet(draft.path)
-        except FileExistsError as error:
-            raise StaleOffsetError(f"the ledger already has batch {batch}") from error
+        """Add many commits, all or none. A missing `committed_at` is now; other columns, null.
+
+        Raises `StaleOffsetError` if another batch was first, or one of the jobs has committed meanwhile.
+        """
+        with Draft(self._batches.root) as draft, Draft(self.root / "arriving" / batch) as sign:
+            in_ledger_columns(commits).sortWithinPartitions("job_id").write.parquet(draft.path)
+            sign.make_folder()
+            if (self.root / "jobs").exists():
+                added = self.root.spark.read.schema(SCHEMA).parquet(draft.path)
+                rival = added.join(self._singles([self.root / "jobs"]), ["job_id", "run_seq"]).first()
+                if rival is not None:
+                    raise StaleOffsetError(f"job {rival.job_id} already has commit {rival.run_seq}")
+            try:
+                draft.move_to(self._batches.root / batch)
+            except FileExistsError as error:
+                raise StaleOffsetError(f"the ledger already has batch {batch}") from error
+
+    def _preempt_batch(self) -> None:
+        """Take the number of a batch that may have looked for rivals too early to see this writer."""
+        batch = self.next_batch()
+        if (self.root / "arriving" / batch / DRAFTS).names():
+            with suppress(FileExistsError), self._batches.writing(batch) as draft:
+                (draft / "_preempted").write_text("")
+
+    def _singles(self, folders: Sequence[Location]) -> DataFrame:
+        reader = self.root.spark.read.schema(SCHEMA).options(recursiveFileLookup=True, mode="FAILFAST")
+        return reader.json([folder.path for folder in folders])
 
     def _batched(self, job_ids: Sequence[str] | None) -> DataFrame | None:
         paths = [(self._batches.root / number).path for number in self._batches.numbers()]
-        if not paths:
-            return None
-        rows = self.root.spark.read.schema(SCHEMA).parquet(*paths)
-        return rows if job_ids is None else rows.where(F.col("job_id").isin(list(job_ids)))
+        return _of_jobs(self.root.spark.read.schema(SCHEMA).parquet(*paths), job_ids) if paths else None
 
     def _last_batched(self, job_id: str) -> Commit | None:
-        rows = self._batched([job_id])
-        if rows is None:
-            return None
-        last = F.max(F.struct(*COMMIT_ORDER, "offset_key", "rows_in", "output_path", "job_id"))
-        found = rows.agg(last.alias("last"), F.max("offset_value").alias("peak")).first()
-        return found.last and _commit_from({**found.last.asDict(), "peak": found.peak})
+        numbers = self._batches.numbers()
+        if numbers and self._found.get(job_id, ([], None))[0] != numbers:
+            last = F.max(F.struct(*COMMIT_ORDER, "offset_key", "rows_in", "output_path", "job_id"))
+            peak = F.max(F.greatest("offset_value", "peak"))
+            found = self._batched([job_id]).agg(last.alias("last"), peak.alias("peak")).first()
+            self._found[job_id] = numbers, found.last and commit_from(
+                {**found.last.asDict(), "peak": found.peak}
+            )
+        return self._found[job_id][1] if numbers else None
 
     def _last_file(self, job_id: str, first: int) -> int | None:
         """Files are numbered without gaps, so a search finds the last without listing them all."""
@@ -193,7 +226,36 @@ class Ledger:
         return self.root / "jobs" / job_id / f"{run_seq}.json"
 
 
-def _commit_from(line: dict) -> Commit:
+def commit_line(
+    job_id: str, previous: Commit | None, position: Position, rows_in: int | None, output_path: str | None
+) -> dict:
+    """The commit that follows `previous`, as plain values under the ledger's column names."""
+    check_job_id(job_id)
+    return {
+        "job_id": job_id,
+        "run_seq": next_run_seq(previous),
+        "offset_value": position.offset,
+        "rows_in": rows_in,
+        "output_path": output_path,
+        "committed_at": _now().isoformat(timespec="microseconds"),
+        "offset_key": json.dumps(position.key) if position.key else None,
+        "peak": position.offset if previous is None else max(previous.peak, position.offset),
+    }
+
+
+def in_ledger_columns(commits: DataFrame) -> DataFrame:
+    given = {name: F.col(name) for name in commits.columns}
+    given.setdefault("committed_at", timestamp(_now()))
+    return commits.select(
+        [given.get(name, F.lit(None)).cast(kind).alias(name) for name, kind in COLUMN_TYPES.items()]
+    )
+
+
+def _of_jobs(commits: DataFrame, job_ids: Sequence[str] | None) -> DataFrame:
+    return commits if job_ids is None else commits.where(F.col("job_id").isin(list(job_ids)))
+
+
+def commit_from(line: dict) -> Commit:
     position = Position(line["offset_value"], tuple(json.loads(line["offset_key"] or "[]")))
     return Commit(
         line["job_id"], line["run_seq"], position, line["peak"], line["rows_in"], line["output_path"]

@@ -17,6 +17,9 @@ from pyspark.sql import SparkSession
 DRAFTS = "_drafts"
 SET_ASIDE = "_set_aside"
 
+# File systems of object stores, on which a rename is a copy that others can see half done.
+_OBJECT_STORES = ("cos", "cosn", "gs", "obs", "oss", "s3", "s3a", "s3n", "swift", "wasb", "wasbs")
+
 
 class Location:
     """A file or folder. `location / "name"` gives a child."""
@@ -42,6 +45,10 @@ class Location:
         parent.path = self.path.rpartition("/")[0]
         return parent
 
+    @property
+    def renames_atomically(self) -> bool:
+        return self.path.partition(":")[0] not in _OBJECT_STORES
+
     def exists(self) -> bool:
         return self._fs.exists(self._hadoop_path)
 
@@ -117,12 +124,25 @@ class Draft:
         self.location._fs.delete(self.location._hadoop_path, True)
 
 
+class WrittenInPlace(Draft):
+    """A draft under its final name, which no other writer has and no reader knows until it is committed.
+
+    It is never removed: a commit whose answer was lost may still have been saved.
+    """
+
+    def __init__(self, location: Location):
+        self.location = location
+
+    def discard(self) -> None:
+        pass
+
+
 def _move_mounted(source: str, target: str) -> None:
     """Hadoop's local rename overwrites files and merges folders; these system calls refuse to."""
     os.makedirs(os.path.dirname(target), exist_ok=True)
     if os.path.isfile(source):
-        # Files are only ever moved out of drafts, which take the old name with them.
         os.link(source, target)
+        os.unlink(source)
         return
     try:
         os.rename(source, target)
