@@ -10,7 +10,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tidemark.fleet.offsets import with_offsets
+from tidemark.fleet.offsets import passed_offset, with_offsets
 from tidemark.fleet.outputs import committed_folders
 from tidemark.fleet.totals import row_count, totals_by_job
 from tidemark.functions.columns import count_rows, divide_up, zero_filled
@@ -21,7 +21,7 @@ from tidemark.storage.batches import Batches
 from tidemark.storage.formats import PARQUET
 from tidemark.storage.ledger import COMMIT_ORDER
 from tidemark.storage.locations import Location
-from tidemark.storage.scratch import pin
+from tidemark.storage.scratch import checkpoint, pin
 
 # The reported waits, by their place in hundredths of a job's records.
 _WAIT_PERCENTILES = {"median_wait": 50, "p95_wait": 95, "max_wait": 100}
@@ -74,7 +74,8 @@ def backfill(
     """
     states = with_offsets(jobs.select("job_id", "feed_id"), commits).drop("run_seq")
     identity = F.struct("job_id", *record).alias("record")
-    due = lookup(records, states, ["feed_id"], where=F.col("ts") <= F.col("offset_value"))
+    distinct = checkpoint(records.groupBy("feed_id", *record).agg(F.min("arrived_at").alias("arrived_at")))
+    due = lookup(distinct, states, ["feed_id"], where=F.col("ts") <= passed_offset())
     delivered = _job_outputs(states, commits, outputs).select(identity)
     batches = Batches(target)
     number = batches.next_number()

@@ -1,91 +1,149 @@
 """Launch every job at once, in a number of Spark jobs that does not grow with theirs.
 
 A folder per chunk would mean millions of tiny files. The chunks go to one Parquet folder
-`output/<ledger batch>` instead, sorted by `job_id` and with their commit's `new_offset` and
-`output_path`. All commits are then added in one step. Tied rows stay together.
+`output/<ledger batch>` instead, sorted by `job_id` within each file and with their commit's
+`new_offset` and `output_path`. All commits are then added in one step, and name that batch, so that
+`ChunkFolders` on the same folder reads them like those of single launches. Tied rows stay together.
+
+A `transform` sees the chunks of all jobs, and must keep the three columns above. It fails a job, and
+no other, by giving one of its rows an `error`; `per_job` turns Python code that raises into that.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+import logging
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegralType, StringType
 
-from tidemark.errors import StaleOffsetError
-from tidemark.fleet.offsets import with_offsets
+from tidemark import tuning
+from tidemark.errors import SettingsError, StaleOffsetError
+from tidemark.fleet.offsets import some_job_ids, with_offsets
 from tidemark.fleet.pending import near_next_chunks, numbered_backlogs, pending_for_some_job
 from tidemark.fleet.settings import is_runnable
+from tidemark.functions.columns import column, divide
 from tidemark.operators.chains import plan_chunks
 from tidemark.operators.joins import lookup, rows_in_spans, sized
+from tidemark.operators.transforms import Transform, unchanged
+from tidemark.sinks.folders import SHARED_COLUMNS
 from tidemark.storage.formats import PARQUET
 from tidemark.storage.ledger import Ledger
 from tidemark.storage.locations import Draft, Location
-from tidemark.storage.scratch import checkpoint
+from tidemark.storage.scratch import checkpoint, store
+
+log = logging.getLogger(__name__)
+
+_UNFIT_KEY = "its saved position has a key that this launch does not order by"
+
 
+def launch_all(
+    jobs: DataFrame,
+    records: DataFrame,
+    ledger: Ledger,
+    output: Location,
+    transform: Transform = unchanged,
+    key: Sequence[str] = (),
+    is_sound: Column | None = None,
+) -> DataFrame:
+    """Deliver each job's next chunk. A job that cannot launch does not stop the others.
 
-def launch_all(jobs: DataFrame, records: DataFrame, ledger: Ledger, output: Location) -> DataFrame:
-    """Deliver each job's next chunk. A job with bad settings does not stop the others.
+    Ties are ordered by the text or integer columns in `key`, whose values are saved with the offset. A
+    job whose position has another number of key values is rejected, as is one whose settings fail
+    `is_sound`, by default `is_runnable`.
 
-    Returns per job its `status` ('rejected', 'empty' or 'committed'), `previous_offset`,
-    `new_offset`, `rows_in` and the new commit's `run_seq`.
+    Returns per job its `status` ('rejected', 'empty', 'failed' or 'committed'), `previous_offset`,
+    `new_offset`, `rows_in`, the new commit's `run_seq`, and any `error`.
     """
-    launch = _FleetLaunch(jobs, ledger, output)
-    numbered, backlogs = numbered_backlogs(launch.runnable, near_next_chunks(launch.runnable, records))
-    chunks = launch.deliver(numbered, _first_chunks(backlogs, numbered))
+    launch = _FleetLaunch(jobs, ledger, output, transform, key, is_sound)
+    # Sorting samples its input first, and would otherwise read the source once more for that.
+    near = checkpoint(near_next_chunks(launch.runnable, records))
+    chunks = launch.deliver(
+        *(_keyed_chunks(launch.runnable, near, key) if key else _plain_chunks(launch.runnable, near))
+    )
     status = (
         F.when(~F.col("runnable"), "rejected")
         .when(F.col("rows_in").isNull(), "empty")
+        .when(F.col("error").isNotNull(), "failed")
         .otherwise("committed")
     )
-    return (
-        launch.jobs.drop("run_seq")
-        .join(chunks, "job_id", "left")
-        .select(
-            "job_id",
-            status.alias("status"),
-            F.col("offset_value").alias("previous_offset"),
-            F.coalesce("new_offset", "offset_value").alias("new_offset"),
-            F.coalesce("rows_in", F.lit(0)).alias("rows_in"),
-            "run_seq",
-        )
+
+    def if_committed(name: str) -> Column:
+        return F.when(status == "committed", F.col(name))
+
+    outcomes = launch.jobs.drop("run_seq").join(chunks.drop("offset_key"), "job_id", "left")
+    return outcomes.select(
+        "job_id",
+        status.alias("status"),
+        F.col("offset_value").alias("previous_offset"),
+        F.coalesce(if_committed("new_offset"), "offset_value").alias("new_offset"),
+        F.coalesce(if_committed("rows_in"), F.lit(0)).alias("rows_in"),
+        if_committed("run_seq").alias("run_seq"),
+        F.coalesce("error", F.when(~F.col("key_fits"), _UNFIT_KEY)).alias("error"),
     )
 
 
-def catch_up_all(jobs: DataFrame, records: DataFrame, ledger: Ledger, output: Location) -> DataFrame:
+def catch_up_all(
+    jobs: DataFrame, records: DataFrame, ledger: Ledger, output: Location, transform: Transform = unchanged
+) -> DataFrame:
     """Deliver the chunks that repeating `launch_all` until nothing is left would, with one sort.
 
+    Jobs whose position has a key, and jobs that the transform fails, stay where they are and are logged.
     Returns the new commits: `job_id`, `run_seq`, `new_offset`, `rows_in` and `output_path`.
     """
-    launch = _FleetLaunch(jobs, ledger, output)
+    launch = _FleetLaunch(jobs, ledger, output, transform, (), None)
+    if keyed := some_job_ids(launch.jobs.where(~F.col("key_fits"))):
+        log.warning("these jobs save a key with their offset, and are not caught up: %s", keyed)
     numbered, backlogs = numbered_backlogs(launch.runnable, pending_for_some_job(launch.runnable, records))
     ties = numbered.groupBy("feed_id", F.col("ts").alias("cursor")).agg(
         F.min("row_no").alias("first_row"), F.max("row_no").alias("last_row")
     )
     planned = checkpoint(plan_chunks(ties, backlogs))
-    return launch.deliver(numbered, lookup(planned, launch.jobs.select("job_id", "run_seq"), ["job_id"]))
+    spans = lookup(planned, launch.jobs.select("job_id", "run_seq"), ["job_id"])
+    chunks = launch.deliver(numbered, spans.withColumn("offset_key", _no_text()))
+    return chunks.where(F.col("error").isNull()).select(
+        "job_id", "run_seq", "new_offset", "rows_in", "output_path"
+    )
 
 
 class _FleetLaunch:
     """The jobs' state when the launch began, and the way to write and commit from there."""
 
-    def __init__(self, jobs: DataFrame, ledger: Ledger, output: Location):
-        self._ledger, self._output = ledger, output
+    def __init__(
+        self,
+        jobs: DataFrame,
+        ledger: Ledger,
+        output: Location,
+        transform: Transform,
+        key: Sequence[str],
+        is_sound: Column | None,
+    ):
+        self._ledger, self._output, self._transform = ledger, output, transform
         self._batch = ledger.next_batch()
-        self._commits = ledger.commits()
+        self._history = ledger.history()
         self._has_leftover = (output / self._batch).exists()
-        checked = jobs.select("job_id", "feed_id", "chunk_size", is_runnable().alias("runnable"))
-        self.jobs = with_offsets(checked, self._commits)
+        sound = (is_runnable() if is_sound is None else is_sound).alias("sound")
+        states = with_offsets(jobs.select("job_id", "feed_id", "chunk_size", sound), ledger.commits())
+        key_fits = F.col("offset_key").isNull() | (F.json_array_length("offset_key") == len(key))
+        self.jobs = states.withColumns({"key_fits": key_fits, "runnable": F.col("sound") & key_fits})
         self.runnable = self.jobs.where("runnable")
 
     def deliver(self, numbered: DataFrame, spans: DataFrame) -> DataFrame:
-        """Write and commit spans of records. Each has a `chunk_no` and its job's last `run_seq`."""
+        """Write and commit spans of records. Each has a `chunk_no` and its job's last `run_seq`.
+
+        Returns their commits with an `error`, which is null for those that were saved.
+        """
         chunks = checkpoint(self._as_commits(spans))
+        stretch = divide(F.col("row_no"), tuning.task_rows(chunks.sparkSession))
         rows = (
-            rows_in_spans(numbered, chunks.drop("run_seq", "rows_in"))
-            .repartitionByRange("job_id", "row_no")
+            rows_in_spans(numbered, chunks.select(*SHARED_COLUMNS, "first_row", "last_row"))
+            .repartition("job_id", stretch)
             .sortWithinPartitions("job_id", "row_no")
         )
+        rows, chunks = self._transformed(rows.drop("row_no", "first_row", "last_row"), chunks)
         with Draft(self._output) as draft:
-            PARQUET.write(rows.drop("row_no", "first_row", "last_row"), draft)
+            PARQUET.write(rows, draft)
             if self._ledger.next_batch() != self._batch:
                 raise StaleOffsetError("the ledger was extended while the chunks were written")
             if self._has_leftover:
@@ -94,19 +152,37 @@ class _FleetLaunch:
                 draft.move_to(self._output / self._batch)
             except FileExistsError as error:
                 raise StaleOffsetError(f"another launch has just written batch {self._batch}") from error
-        self._ledger.append(chunks.withColumnRenamed("new_offset", "offset_value"), self._batch)
+        commits = chunks.where(F.col("error").isNull()).withColumnRenamed("new_offset", "offset_value")
+        self._ledger.append(commits.withColumn("output_batch", F.lit(self._batch)), self._batch)
         return chunks.drop("first_row", "last_row")
 
+    def _transformed(self, rows: DataFrame, chunks: DataFrame) -> tuple[DataFrame, DataFrame]:
+        """The transformed rows of the jobs that did not fail, and all chunks with their job's `error`."""
+        result = self._transform(rows)
+        if missing := [name for name in SHARED_COLUMNS if name not in result.columns]:
+            raise SettingsError(f"the transform must keep the columns {missing}")
+        if "error" in rows.columns or "error" not in result.columns:
+            return result, chunks.withColumn("error", _no_text())
+        stored = store(result).rows
+        failures = store(stored.dropna(subset="error").groupBy("job_id").agg(F.min("error").alias("error")))
+        if failures.count:
+            log.warning(
+                "the transform failed %d jobs, among them %s", failures.count, some_job_ids(failures.rows)
+            )
+        sound_rows = lookup(stored.drop("error"), failures.select("job_id"), ["job_id"], "left_anti")
+        return sound_rows, lookup(chunks, failures, ["job_id"], "left")
+
     def _as_commits(self, spans: DataFrame) -> DataFrame:
         """Give each span its commit's number, size and `output_path`, which no earlier commit has."""
         run_seq = F.coalesce("run_seq", F.lit(0)) + F.col("chunk_no")
         plain = spans.withColumn("output_path", F.concat_ws("_", "job_id", "new_offset"))
-        taken = self._commits.select("output_path", F.lit(True).alias("is_taken")).distinct()
+        taken = self._history.select("output_path", F.lit(True).alias("is_taken")).distinct()
         path = F.concat_ws("_", "output_path", F.when(F.col("is_taken"), run_seq))
         return plain.join(taken, "output_path", "left").select(
             "job_id",
             run_seq.alias("run_seq"),
             "new_offset",
+            "offset_key",
             (F.col("last_row") - F.col("first_row") + 1).alias("rows_in"),
             path.alias("output_path"),
             "first_row",
@@ -114,12 +190,41 @@ class _FleetLaunch:
         )
 
 
-def _first_chunks(backlogs: DataFrame, numbered: DataFrame) -> DataFrame:
-    """Stretch each job's first chunk from its N-th row to the last row with the same cursor."""
+def _plain_chunks(jobs: DataFrame, records: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The numbered records, and each job's first chunk, stretched to the end of its N-th row's tie."""
+    numbered, backlogs = numbered_backlogs(jobs, records)
     cursors = numbered.select("feed_id", F.col("ts").alias("new_offset"), "row_no")
     wanted = backlogs.select("job_id", "run_seq", "first_row", F.col("nth_row").alias("row_no"))
-    ends = checkpoint(cursors.join(sized(wanted), "row_no").drop("row_no"))
-    tie = ["feed_id", "new_offset"]
-    tied = lookup(cursors, ends.select(*tie).distinct(), tie, "left_semi")
-    tie_ends = tied.groupBy(*tie).agg(F.max("row_no").alias("last_row"))
-    return ends.join(tie_ends, tie).withColumn("chunk_no", F.lit(1))
+    ends = cursors.join(sized(wanted), "row_no").drop("row_no")
+    tie_ends = cursors.groupBy("feed_id", "new_offset").agg(F.max("row_no").alias("last_row"))
+    chunks = ends.join(tie_ends, ["feed_id", "new_offset"])
+    return numbered, chunks.withColumns({"chunk_no": F.lit(1), "offset_key": _no_text()})
+
+
+def _keyed_chunks(jobs: DataFrame, records: DataFrame, key: Sequence[str]) -> tuple[DataFrame, DataFrame]:
+    """Like `_plain_chunks`, with cursor and key together in the place of the cursor."""
+    types = [records.schema[name].dataType for name in key]
+    if not all(isinstance(kind, (StringType, IntegralType)) for kind in types):
+        raise SettingsError(f"the key {list(key)} of a fleet launch must be text or integers")
+
+    def position(cursor: Column, is_behind_tie: Column, values: list[Column]) -> Column:
+        named = (value.alias(f"key_{place}") for place, value in enumerate(values))
+        return F.struct(cursor.cast("long").alias("cursor"), is_behind_tie.alias("is_behind_tie"), *named)
+
+    saved, offset = F.from_json("offset_key", "array<string>"), F.col("offset_value")
+    saved_key = [F.get(saved, place).cast(kind) for place, kind in enumerate(types)]
+    starts = F.when(offset.isNotNull(), position(offset, saved.isNull(), saved_key))
+    places = position(F.col("ts"), F.lit(False), [column(name) for name in key])
+    numbered, chunks = _plain_chunks(
+        jobs.withColumn("offset_value", starts), records.withColumn("ts", places)
+    )
+    end = F.col("new_offset")
+    end_key = F.to_json(F.array(*(end[f"key_{place}"].cast("string") for place in range(len(key)))))
+    return (
+        numbered.withColumn("ts", F.col("ts")["cursor"]),
+        chunks.withColumns({"new_offset": end["cursor"], "offset_key": end_key}),
+    )
+
+
+def _no_text() -> Column:
+    return F.lit(None).cast("string")

@@ -12,22 +12,37 @@ from tidemark.storage.scratch import checkpoint
 
 def last_commit(where: Column | None = None) -> Column:
     """Aggregates a job's commits, or those for which `where` holds, to the last one as a struct."""
-    commit = F.struct(*COMMIT_ORDER)
+    commit = F.struct(*COMMIT_ORDER, "offset_key")
     return F.max(commit if where is None else F.when(where, commit))
 
 
+def with_keys(rows: DataFrame) -> DataFrame:
+    """Commits or jobs with an `offset_key`, which tables that were kept without keys lack."""
+    return rows if "offset_key" in rows.columns else rows.withColumn("offset_key", F.lit(None).cast("string"))
+
+
+def passed_offset() -> Column:
+    """The greatest cursor that a job has wholly passed. One with a key may stand inside its offset's tie."""
+    return F.try_subtract("offset_value", F.col("offset_key").isNotNull().cast("long"))
+
+
 def lowest_offset() -> Column:
-    """Aggregates jobs to their lowest `offset_value`, or to null if one of them has none."""
-    return F.when(F.count("offset_value") == count_rows(), F.min("offset_value"))
+    """Aggregates jobs to their lowest `passed_offset`, or to null if one of them has none."""
+    return F.when(F.count(passed_offset()) == count_rows(), F.min(passed_offset()))
+
+
+def some_job_ids(jobs: DataFrame) -> str:
+    """The first few ids, to name in a message; empty if there is no job."""
+    return ", ".join(job_id for (job_id,) in jobs.select("job_id").orderBy("job_id").take(20))
 
 
 def last_commits(commits: DataFrame) -> DataFrame:
-    """`job_id`, `run_seq`, `committed_at` and `offset_value` of each job's last commit."""
-    return commits.groupBy("job_id").agg(last_commit().alias("last")).select("job_id", "last.*")
+    """`job_id`, `run_seq`, `committed_at`, `offset_value` and `offset_key` of each job's last commit."""
+    return with_keys(commits).groupBy("job_id").agg(last_commit().alias("last")).select("job_id", "last.*")
 
 
 def with_offsets(jobs: DataFrame, commits: DataFrame) -> DataFrame:
-    """The jobs with `offset_value` and `run_seq`, both null if they have never committed.
+    """The jobs with `offset_value`, `offset_key` and `run_seq`, all null if they have never committed.
 
     The result is checkpointed: callers use it several times, and the ledger may grow meanwhile.
     """

@@ -1,4 +1,7 @@
-"""What each job has still to do. All functions take `jobs` as `with_offsets` gives them."""
+"""What each job has still to do. All functions take `jobs` as `with_offsets` gives them.
+
+Counts and listings go by the offset alone, so they omit the rest of a tie that a keyed job stands in.
+"""
 
 from __future__ import annotations
 
@@ -8,19 +11,16 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidemark import tuning
-from tidemark.fleet.offsets import lowest_offset
+from tidemark.fleet.offsets import lowest_offset, with_keys
 from tidemark.fleet.settings import has_chunk_size
-from tidemark.fleet.totals import of_feeds, row_count, split_by_crowding, swept_totals, totals_by_job
-from tidemark.functions.columns import count_rows, divide_up, zero_filled
+from tidemark.fleet.totals import row_count, totals_by_job
+from tidemark.functions.columns import count_rows, divide_up
 from tidemark.functions.cursors import is_past, log_bin
 from tidemark.operators.chains import plan_chunks
 from tidemark.operators.joins import lookup, rows_in_spans
 from tidemark.operators.ordering import OrderedGroups, number_rows, running_sum
 from tidemark.storage.scratch import checkpoint, pin
 
-# 2^14 registers keep the standard error of a distinct count below 1%.
-_SKETCH_BITS = 14
-
 # Bins per e-fold. Without an offset they are measured from 0, and must be far finer to tell days apart.
 _BINS_PAST_OFFSET = 4
 _BINS_WITHOUT_OFFSET = 8192
@@ -46,36 +46,22 @@ def backlogs(jobs: DataFrame, records: DataFrame) -> DataFrame:
 
 
 def pending_distinct(jobs: DataFrame, records: DataFrame, of: str, name: str) -> DataFrame:
-    """Add `pending_rows`, and as `name` an estimate of their distinct non-null values in `of`.
+    """Add `pending_rows`, and as `name` the number of their distinct non-null values in `of`.
 
-    Sketches are built before the shuffle, so only they travel. On a feed with many jobs, a value
-    is instead counted exactly, at its last cursor: it is pending for every offset below that.
+    A value is counted once, at its last cursor: it is pending for every offset below that. So the
+    count is exact, and no job needs a set or a sketch of its own.
     """
-    few, crowded = split_by_crowding(jobs)
-    value = F.col(of)
-    sketch = F.hll_sketch_agg(F.when(value.isNotNull(), F.xxhash64(value)), _SKETCH_BITS)
-    found = (
-        lookup(records, few, ["feed_id"], where=is_past(F.col("ts"), F.col("offset_value")))
-        .groupBy("job_id")
-        .agg(
-            count_rows().alias("pending_rows"),
-            F.least(F.hll_sketch_estimate(sketch), F.count(value)).alias(name),
-        )
+    last_seen = records.where(F.col(of).isNotNull()).groupBy("feed_id", of).agg(F.max("ts").alias("ts"))
+    marked = records.select("feed_id", "ts", F.lit(False).alias("is_last")).unionByName(
+        last_seen.select("feed_id", "ts", F.lit(True).alias("is_last"))
     )
-    if crowded is not None:
-        named = of_feeds(records, crowded.rows).where(value.isNotNull())
-        last_seen = named.groupBy("feed_id", of).agg(F.max("ts").alias("ts"))
-        marked = records.select("feed_id", "ts", F.lit(False).alias("is_last")).unionByName(
-            last_seen.select("feed_id", "ts", F.lit(True).alias("is_last"))
-        )
-        totals = {"pending_rows": row_count(~F.col("is_last")), name: row_count(F.col("is_last"))}
-        found = found.unionByName(swept_totals(crowded, marked, False, **totals))
-    return zero_filled(jobs.join(found, "job_id", "left"), "pending_rows", name)
+    totals = {"pending_rows": row_count(~F.col("is_last")), name: row_count(F.col("is_last"))}
+    return totals_by_job(jobs, marked, **totals)
 
 
 def pending_for_some_job(jobs: DataFrame, records: DataFrame) -> DataFrame:
     """The records that at least one job has still to process, each once."""
-    lowest = jobs.groupBy("feed_id").agg(lowest_offset().alias("_lowest"))
+    lowest = with_keys(jobs).groupBy("feed_id").agg(lowest_offset().alias("_lowest"))
     return lookup(records, lowest, ["feed_id"], "left_semi", is_past(F.col("ts"), F.col("_lowest")))
 
 
@@ -83,12 +69,14 @@ def near_next_chunks(jobs: DataFrame, records: DataFrame) -> DataFrame:
     """The records of all next chunks, ties included, and few others, however long the backlogs are.
 
     A coarse count of the cursors shows how far beyond its offset a job must look to fill a chunk.
-    A feed's jobs are pooled into a bounded number of lanes, so that none multiplies its records.
+    A feed's jobs are pooled into a bounded number of lanes, so that none multiplies its records. The
+    lanes are divided at the widest gaps between offsets, and so jobs that are far apart share none.
     """
     ts, highest, lane = F.col("ts"), F.col("_highest"), ["feed_id", "_lane"]
-    lane_no = F.pmod(F.xxhash64("job_id"), F.lit(tuning.fan_out(jobs.sparkSession)))
     lanes = pin(
-        jobs.groupBy("feed_id", lane_no.alias("_lane")).agg(
+        _in_lanes(with_keys(jobs))
+        .groupBy(*lane)
+        .agg(
             lowest_offset().alias("_lowest"),
             F.max("offset_value").alias("_highest"),
             F.max("chunk_size").alias("_size"),
@@ -124,7 +112,7 @@ def numbered_backlogs(
 def next_chunks(jobs: DataFrame, records: DataFrame, tie_break: Sequence[str]) -> DataFrame:
     """Each job's first `chunk_size` pending records, with `job_id` and their `place` from 1."""
     jobs = jobs.where(has_chunk_size())
-    numbered, spans = numbered_backlogs(jobs, near_next_chunks(jobs, records), tie_break)
+    numbered, spans = numbered_backlogs(jobs, checkpoint(near_next_chunks(jobs, records)), tie_break)
     chunks = spans.select("job_id", "first_row", F.col("nth_row").alias("last_row"))
     place = F.col("row_no") - F.col("first_row") + 1
     return rows_in_spans(numbered, chunks).select("job_id", place.alias("place"), *records.columns)
@@ -151,6 +139,20 @@ def catch_up_chunks(jobs: DataFrame, records: DataFrame) -> DataFrame:
     )
 
 
+def _in_lanes(jobs: DataFrame) -> DataFrame:
+    """Each feed's distinct offsets with their greatest `chunk_size`, a key if one has any, and a `_lane`."""
+    offsets = jobs.groupBy("feed_id", "offset_value").agg(
+        F.max("chunk_size").alias("chunk_size"), F.max("offset_key").alias("offset_key")
+    )
+    feed, offset = Window.partitionBy("feed_id"), F.col("offset_value").cast("double")
+    gap = F.coalesce(offset - F.lag(offset).over(feed.orderBy("offset_value")), F.lit(float("inf")))
+    is_wide = F.row_number().over(feed.orderBy(F.desc("_gap"), "offset_value")) <= tuning.fan_out(
+        jobs.sparkSession
+    )
+    marked = offsets.withColumn("_gap", gap).withColumn("_opens", is_wide)
+    return marked.withColumn("_lane", F.count_if("_opens").over(feed.orderBy("offset_value")))
+
+
 def _spans(jobs: DataFrame, numbered: DataFrame, first: Column, last: Column) -> DataFrame:
     spans = totals_by_job(jobs, numbered, first_row=(F.min, first), last_row=(F.max, last))
     return spans.where(F.col("first_row").isNotNull())

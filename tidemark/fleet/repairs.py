@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from datetime import datetime
 
 from pyspark.sql import DataFrame
@@ -9,14 +10,16 @@ from pyspark.sql import functions as F
 
 from tidemark.fleet.offsets import last_commit, last_commits
 from tidemark.fleet.totals import of_feeds, row_count, totals_by_job
-from tidemark.functions.columns import count_rows, zero_filled
+from tidemark.functions.columns import column, count_rows, zero_filled
+from tidemark.functions.positions import Order
 from tidemark.functions.times import timestamp
 from tidemark.operators.joins import lookup
+from tidemark.operators.ordering import OrderedGroups, neighbour, running_sum
 from tidemark.storage.batches import Batches
 from tidemark.storage.formats import PARQUET
-from tidemark.storage.ledger import COMMIT_ORDER, Ledger
+from tidemark.storage.ledger import Ledger
 from tidemark.storage.locations import Location
-from tidemark.storage.scratch import checkpoint
+from tidemark.storage.scratch import checkpoint, pin
 
 
 def rewind_to_time(ledger: Ledger, time: datetime) -> DataFrame:
@@ -26,10 +29,8 @@ def rewind_to_time(ledger: Ledger, time: datetime) -> DataFrame:
     `new_offset` and `run_seq` that the ledger gives afterwards.
     """
     batch = ledger.next_batch()
-    commit = F.struct(*COMMIT_ORDER, "offset_key")
-    states = ledger.commits().groupBy("job_id").agg(
-        F.max(commit).alias("now"),
-        F.max(F.when(F.col("committed_at") < timestamp(time), commit)).alias("then"),
+    states = ledger.history().groupBy("job_id").agg(
+        last_commit().alias("now"), last_commit(F.col("committed_at") < timestamp(time)).alias("then")
     )
     now, then = (F.struct(f"{state}.offset_value", f"{state}.offset_key") for state in ("now", "then"))
     status = F.when(F.col("then").isNull(), "no_history").when(now == then, "unchanged").otherwise("rewound")
@@ -77,7 +78,7 @@ def repair_future_offsets(
     had a sound one), `hidden_rows` that the bad offset kept from them, and `future_rows`.
     """
     batch = ledger.next_batch()
-    states = ledger.commits().groupBy("job_id").agg(
+    states = ledger.history().groupBy("job_id").agg(
         last_commit().alias("last"), last_commit(F.col("offset_value") <= now).alias("sound")
     )
     stalled = checkpoint(
@@ -89,6 +90,7 @@ def repair_future_offsets(
             (F.col("last.run_seq") + 1).alias("run_seq"),
             F.col("last.offset_value").alias("bad_offset"),
             "sound.offset_value",
+            "sound.offset_key",
         )
     )
     is_future = F.col("ts") > now
@@ -103,29 +105,66 @@ def repair_future_offsets(
     return counted.select("job_id", "bad_offset", repaired, "hidden_rows", "future_rows")
 
 
-def recover_from_folders(jobs: DataFrame, outputs: DataFrame, ledger: Ledger, now: int) -> DataFrame:
-    """Give jobs without commits the offset that their output folders vouch for.
+def recover_from_folders(
+    jobs: DataFrame, outputs: DataFrame, ledger: Ledger, now: int, key: Sequence[str] = ()
+) -> DataFrame:
+    """Give jobs without commits one for each of their output folders, in the order of the cursors.
 
     This rebuilds a lost ledger, or starts one for jobs that kept their offsets elsewhere. A folder
     counts if it is named `<job_id>_<its greatest cursor>`, with or without a commit number after
-    that, and the cursor is not beyond `now`. A half-written folder that lacks its last row does
-    not. Returns those jobs with `new_offset`, null if no folder counts, and their `folders`.
+    that, and the cursor is not beyond `now`. Name the `key` of jobs that order their ties by one;
+    without it they would go on behind the whole tie.
+
+    Returns those jobs with `new_offset`, null if no folder counts, their `folders`, and the `doubt`
+    that keeps the folders from proving that offset: one of them lacks its last row ('incomplete_folder'),
+    or two overlap, as after a rewind, whose order no folder tells ('overlapping_folders'). Rows that
+    are missing from the middle of a folder cannot be seen here; `delivery.reconcile` finds them.
     """
     batch = ledger.next_batch()
-    lost = _never_committed(jobs.select("job_id"), ledger)
-    ends = outputs.groupBy("output_path").agg(F.max("ts").alias("ts")).where(F.col("ts") <= now)
-    path, suffix = F.col("output_path"), F.concat(F.lit("_"), F.col("ts").cast("string"))
-    readings = F.array_distinct(F.array(path, F.regexp_replace(path, r"_[0-9]+\z", "")))
-    name = F.col("name")
-    owners = (
-        ends.withColumn("name", F.explode(readings))
-        .where(name.endswith(suffix))
-        .groupBy(F.left(name, F.length(name) - F.length(suffix)).alias("job_id"))
-        .agg(F.max("ts").alias("new_offset"), count_rows().alias("folders"))
+    lost = pin(_never_committed(jobs.select("job_id"), ledger))
+    place = F.struct("ts", *map(column, key))
+    ends = outputs.groupBy("output_path").agg(
+        F.min(place).alias("first"), F.max(place).alias("last"), count_rows().alias("rows_in")
+    )
+    # A job id may itself end in a number, so a name has two readings.
+    readings = (
+        F.struct(
+            *(
+                F.regexp_extract("output_path", pattern, group).alias(name)
+                for group, name in enumerate(("job_id", "named"), 1)
+            )
+        )
+        for pattern in (r"\A(.+)_(-?[0-9]+)\z", r"\A(.+)_(-?[0-9]+)_[0-9]+\z")
+    )
+    is_whole = F.col("named") == F.col("last.ts").cast("string")
+    owned = lookup(ends.select("*", F.inline(F.array(*readings))), lost, ["job_id"], "left_semi")
+    owned = pin(owned.where(F.col("named").try_cast("long") <= now).withColumn("is_whole", is_whole))
+    # Of folders that end alike, the one with the longer name has the greater commit number.
+    whole = owned.rows.where("is_whole").withColumn("name_length", F.length("output_path"))
+    in_order = OrderedGroups.of(
+        whole, ["job_id"], ["last", "name_length", "output_path"], at_most=owned.count
+    )
+    folders = checkpoint(
+        in_order.with_running(earlier=running_sum(F.lit(1)), before=neighbour(F.col("last"))).rows
+    )
+
+    ends_of = folders.select(F.struct("*").alias("_folder"), "last.*")
+    saved_key = F.to_json(Order("ts", tuple(key)).key_of(outputs.schema)) if key else F.lit(None)
+    commits = ends_of.select("_folder.*", F.col("ts").alias("offset_value"), saved_key.alias("offset_key"))
+    ledger.append(commits.withColumn("run_seq", F.col("earlier") + 1), batch)
+
+    found = folders.groupBy("job_id").agg(
+        F.max("last.ts").alias("new_offset"),
+        count_rows().alias("folders"),
+        F.max(F.col("first") <= F.col("before")).alias("overlaps"),
+    )
+    broken = owned.rows.where(~F.col("is_whole")).join(folders, "output_path", "left_anti")
+    incomplete = broken.select("job_id", F.lit(True).alias("is_incomplete")).distinct()
+    doubt = F.when(F.col("is_incomplete"), "incomplete_folder").when(F.col("overlaps"), "overlapping_folders")
+    judged = zero_filled(
+        lost.rows.join(found, "job_id", "left").join(incomplete, "job_id", "left"), "folders"
     )
-    recovered = checkpoint(zero_filled(lost.join(owners, "job_id", "left"), "folders"))
-    ledger.append(_first_commits(recovered), batch)
-    return recovered
+    return judged.select("job_id", "new_offset", "folders", doubt.alias("doubt"))
 
 
 def _never_committed(jobs: DataFrame, ledger: Ledger) -> DataFrame:

@@ -7,12 +7,12 @@ from datetime import datetime
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tidemark.fleet.offsets import lowest_offset
+from tidemark.fleet.offsets import lowest_offset, with_keys
 from tidemark.functions.cursors import parse_cursor
 from tidemark.functions.times import timestamp
 from tidemark.operators.joins import lookup
 from tidemark.storage.formats import PARQUET
-from tidemark.storage.ledger import Ledger
+from tidemark.storage.ledger import ARCHIVE_NOTE, Ledger, in_ledger_columns
 from tidemark.storage.locations import Draft, Location
 from tidemark.storage.scratch import checkpoint, pin
 from tidemark.storage.splits import publish_parts, read_parts
@@ -22,29 +22,34 @@ ARCHIVED = "archived"
 
 
 def compact_ledger(
-    commits: DataFrame, target: Location, keep_runs: int, keep_since: datetime
+    commits: DataFrame | Ledger, target: Location, keep_runs: int, keep_since: datetime
 ) -> DataFrame:
     """Write a smaller ledger to `target/kept` and the older commits to `target/archived`.
 
     Kept are each job's `keep_runs` greatest commit numbers and everything since `keep_since`, so
     no job's offset changes. Both folders appear in one step; until jobs are pointed at the new
-    ledger, the old one stays complete. Folders that only archived commits name are then found
-    through the archive, so compact their output first.
+    ledger, the old one stays complete. The new ledger consults the archive for the folders that only
+    older commits name, so keep the two side by side. Given a `Ledger`, this takes its archive along.
 
     Returns all distinct commits with their `location`.
     """
+    commits = commits.history() if isinstance(commits, Ledger) else commits
     # Filtering on the rank lets Spark keep only each task's top few before the shuffle.
     rank = F.row_number().over(Window.partitionBy("job_id").orderBy(F.desc("run_seq")))
     newest = commits.select("job_id", "run_seq").distinct().withColumn("rank", rank)
     cuts = newest.where(F.col("rank") <= keep_runs).groupBy("job_id").agg(F.min("run_seq").alias("_cut"))
     is_kept = (F.col("run_seq") >= F.col("_cut")) | (F.col("committed_at") >= timestamp(keep_since))
-    judged = checkpoint(lookup(commits.distinct(), cuts, ["job_id"]))
+    peaks = commits.groupBy("job_id").agg(F.max("offset_value").alias("_peak"))
+    judged = checkpoint(lookup(commits.distinct(), cuts.join(peaks, "job_id"), ["job_id"]))
     with Draft(target.parent) as draft:
-        PARQUET.write(judged.where(~is_kept).drop("_cut"), draft / ARCHIVED)
-        Ledger.starting_with(draft / KEPT, judged.where(is_kept).drop("_cut"))
+        PARQUET.write(
+            in_ledger_columns(judged.where(~is_kept)).sortWithinPartitions("job_id"), draft / ARCHIVED
+        )
+        Ledger.starting_with(draft / KEPT, judged.where(is_kept).withColumn("peak", F.col("_peak")))
+        (draft / KEPT / ARCHIVE_NOTE).write_text(ARCHIVED)
         draft.move_to(target)
     kept = Ledger(target / KEPT).commits().select(*commits.columns)
-    archived = PARQUET.read([target / ARCHIVED])
+    archived = PARQUET.read([target / ARCHIVED]).select(*commits.columns)
     return kept.withColumn("location", F.lit(KEPT)).unionByName(
         archived.withColumn("location", F.lit(ARCHIVED))
     )
@@ -56,10 +61,10 @@ def archive_passed_rows(
     """Move the raw rows that all of their feed's jobs have passed to `target/archived`.
 
     The others go to `target/kept`, the new source. A feed's `safe_offset` is the lowest offset of
-    its jobs, and null if one has none or there is no job. Returns it per feed, with `archived_rows`
-    and `kept_rows` as counted in the two folders.
+    its jobs, one less for a job that saves a key, and null if one has none or there is no job.
+    Returns it per feed, with `archived_rows` and `kept_rows` as counted in the two folders.
     """
-    safe = pin(jobs.groupBy("feed_id").agg(lowest_offset().alias("safe_offset")))
+    safe = pin(with_keys(jobs).groupBy("feed_id").agg(lowest_offset().alias("safe_offset")))
     is_passed = parse_cursor(F.col(cursor_text)) <= F.col("safe_offset")
     publish_parts(
         lookup(rows, safe, ["feed_id"], "left"),

@@ -7,6 +7,7 @@ from datetime import datetime, timedelta
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tidemark.fleet.settings import is_runnable
 from tidemark.functions.columns import count_rows, zero_filled
 from tidemark.functions.times import timestamp
 from tidemark.operators.joins import lookup
@@ -23,25 +24,33 @@ def advise_chunk_sizes(
 ) -> DataFrame:
     """Compare each job's `chunk_size` with the `needed_chunk_size` for the coming week.
 
-    That size takes the feed's `forecast_rows` in as many launches as the job had per week lately.
-    `largest_chunk` is what fits a launch's time slot, if that is known. The `advice` is
-    'not_scheduled', 'keeps_up', 'raise_chunk_size' or, if that would not fit, 'launch_more_often'.
+    That size takes the feed's `forecast_rows` in as many launches as ended well per week lately.
+    `largest_chunk` is what fits a launch's time slot, if that is known. The `advice` is the first of:
+    'blocked' by the job's settings, 'not_scheduled', 'failing' in every launch, 'launch_more_often' if
+    the needed size would not fit the slot, 'lower_chunk_size' if the present one does not,
+    'raise_chunk_size' and 'keeps_up'.
     """
     since = week_start - timedelta(weeks=_WEEKS_OF_LAUNCHES)
-    started = F.col("started_at")
+    started, ended_well = F.col("started_at"), F.col("outcome").isin("committed", "empty")
     rates = (
         launches.where((started >= timestamp(since)) & (started < timestamp(week_start)))
         .groupBy("job_id")
-        .agg((count_rows() / _WEEKS_OF_LAUNCHES).alias("weekly_launches"))
+        .agg(
+            (F.count_if(ended_well) / _WEEKS_OF_LAUNCHES).alias("weekly_launches"),
+            count_rows().alias("tried"),
+        )
     )
     expected = lookup(jobs, forecast.select("feed_id", "forecast_rows"), ["feed_id"], "left")
     both = zero_filled(expected.join(rates, "job_id", "left"), "forecast_rows", "weekly_launches")
     needed = F.ceil(F.try_divide("forecast_rows", "weekly_launches"))
     advice = (
-        F.when(needed.isNull(), "not_scheduled")
-        .when(F.col("chunk_size") >= F.greatest(needed, F.lit(1)), "keeps_up")
+        F.when(~is_runnable(), "blocked")
+        .when(F.col("tried").isNull(), "not_scheduled")
+        .when(needed.isNull(), "failing")
         .when(needed > F.lit(largest_chunk), "launch_more_often")
-        .otherwise("raise_chunk_size")
+        .when(F.col("chunk_size") > F.lit(largest_chunk), "lower_chunk_size")
+        .when(F.col("chunk_size") < needed, "raise_chunk_size")
+        .otherwise("keeps_up")
     )
     return both.select(
         "job_id",

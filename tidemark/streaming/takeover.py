@@ -7,7 +7,8 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tidemark.fleet.offsets import last_commits, with_offsets
+from tidemark.errors import SettingsError
+from tidemark.fleet.offsets import last_commits, some_job_ids, with_offsets
 from tidemark.functions.columns import count_rows, zero_filled
 from tidemark.functions.cursors import is_past
 from tidemark.operators.joins import lookup
@@ -30,11 +31,15 @@ class Takeover(BatchedStream):
     ledger: Ledger
 
     def take_over(self, jobs: DataFrame) -> None:
-        """Fix the start offsets of `jobs`. Does nothing if that was done before."""
+        """Fix the start offsets of `jobs`. Does nothing if that was done before.
+
+        Jobs that save a key are refused, since the stream would skip the rest of their offset's tie.
+        """
         if not (self.root / "start").exists():
-            starts = with_offsets(jobs.select("job_id", "feed_id"), self.ledger.commits()).select(
-                "job_id", "feed_id", F.col("offset_value").alias("start_offset")
-            )
+            states = with_offsets(jobs.select("job_id", "feed_id"), self.ledger.commits())
+            if keyed := some_job_ids(states.where(F.col("offset_key").isNotNull())):
+                raise SettingsError(f"these jobs save a key with their offset: {keyed}")
+            starts = states.select("job_id", "feed_id", F.col("offset_value").alias("start_offset"))
             with Draft(self.root) as draft:
                 PARQUET.write(starts, draft)
                 draft.move_to(self.root / "start")
