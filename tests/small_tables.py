@@ -58,6 +58,9 @@ _COLUMNS = {
     "db_people": "person_id:bigint first_name:text last_name:text updated_at:time created_on:date "
     "balance:money is_active:flag note:text",
     "people_mirror": "person_id:bigint first_name:text last_name:text updated_at:time",
+    "db_transactions": "txn_id:bigint began_at:time ended_at:time outcome:text",
+    "db_changes": "change_id:bigint txn_id:bigint person_id:bigint operation:text first_name:text "
+    "last_name:text updated_at:time",
     "events": "event_id:bigint ts:time user_id:bigint event_type:text value:double props:text",
     "embeddings": "vec_id:bigint embedding:floats label:int",
     "orders": "o_orderkey:bigint o_custkey:bigint o_totalprice:double o_orderdate:time",
@@ -91,6 +94,7 @@ def awkward(seed: int) -> dict[str, list[tuple]]:
         **_csv(dice),
         **_people(dice),
         **_others(dice),
+        **_change_log(dice),
     }
 
 
@@ -232,3 +236,21 @@ def _others(dice: random.Random) -> dict[str, list[tuple]]:
         "customer": [(1, "One", 1), (2, None, 9), (3, "Three", None)],
         "nation": [(1, "Here")],
     }
+
+
+def _change_log(dice: random.Random) -> dict[str, list[tuple]]:
+    outcomes = ["committed"] * 5 + ["rolled_back", "Committed", None]
+    transactions = [(txn_id, START, _moment(dice), dice.choice(outcomes)) for txn_id in range(-3, 40)]
+    changes = [
+        (
+            change_id,
+            dice.choice([7, dice.randrange(45)]),
+            dice.choice([3, dice.randrange(40)]),
+            dice.choice(["insert", "update", "delete"]),
+            dice.choice(NAMES),
+            dice.choice(NAMES),
+            _maybe(dice, _moment(dice)),
+        )
+        for change_id in range(200)
+    ]
+    return {"db_transactions": transactions, "db_changes": changes}

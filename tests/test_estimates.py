@@ -135,20 +135,36 @@ def test_a_chunk_size_follows_from_the_run_time_line():
 
 
 def test_advice_weighs_the_forecast_against_launches_and_the_slot(spark):
-    jobs = [("fine", 1, 50), ("small", 1, 49), ("unset", 9, None), ("rare", 2, 10), ("idle", 1, 5)]
-    started = [(job[0], WEEK_START - timedelta(days=day)) for job in jobs[:4] for day in [0, *range(21, 30)]]
+    jobs = [
+        ("fine", 1, 50),
+        ("small", 1, 49),
+        ("unset", 9, None),
+        ("rare", 2, 10),
+        ("large", 1, 101),
+        ("broken", 1, 50),
+    ]
+    started = [
+        (job_id, WEEK_START - timedelta(days=day), outcome)
+        for job_id, _, _ in jobs
+        for day in [0, *range(21, 30)]
+        for outcome in ["failed", None, *(["empty"] if job_id != "broken" else [])]
+    ]
     advised = advise_chunk_sizes(
-        frame(spark, jobs, "job_id string, feed_id bigint, chunk_size int"),
+        frame(spark, [*jobs, ("idle", 1, 5)], "job_id string, feed_id bigint, chunk_size int").selectExpr(
+            "*", "'csv' AS source_type", "'ts' AS cursor_column"
+        ),
         frame(spark, [(1, 99.5), (2, 500.0)], "feed_id bigint, forecast_rows double"),
-        frame(spark, started, "job_id string, started_at timestamp_ntz"),
+        frame(spark, started, "job_id string, started_at timestamp_ntz, outcome string"),
         WEEK_START,
         largest_chunk=100,
     )
     assert set(tuples(advised, "job_id", "needed_chunk_size", "advice")) == {
         ("fine", 50, "keeps_up"),
         ("small", 50, "raise_chunk_size"),
-        ("unset", 0, "raise_chunk_size"),
+        ("unset", 0, "blocked"),
         ("rare", 250, "launch_more_often"),
+        ("large", 50, "lower_chunk_size"),
+        ("broken", None, "failing"),
         ("idle", None, "not_scheduled"),
     }
 
@@ -160,8 +176,9 @@ def test_every_job_gets_advice(spark, folder):
 
 def test_an_ample_time_budget_drains_everything_in_growing_chunks(spark, folder):
     cursors = sorted(ts for (ts,) in tuples(Tables(spark, folder).records("ts")))
-    launches = runs.time_budget_runs(spark, folder).collect()
+    launches = runs.time_budget_runs(spark, folder, slot_seconds=3600).collect()
     assert (launches[-1].status, launches[-1].rows_left) == ("empty", 0)
+    assert (launches[1].sized_by, launches[-1].stopped_because) == ("growth", "caught_up")
     assert launches[1].chunk_size > launches[0].chunk_size
     for launch in launches:
         assert launch.rows_left == sum(ts > launch.new_offset for ts in cursors)

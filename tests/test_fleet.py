@@ -57,7 +57,8 @@ def test_catching_up_at_once_equals_launching_until_empty(jobs, records, place):
     for _ in range(4):
         launch_all(jobs, records, looped, place / "out")
     catch_up_all(jobs, records, at_once, place / "all")
-    assert bag(at_once.commits().drop("committed_at")) == bag(looped.commits().drop("committed_at"))
+    when_and_where = "committed_at", "output_batch"
+    assert bag(at_once.commits().drop(*when_and_where)) == bag(looped.commits().drop(*when_and_where))
     launches = [place / "out" / number for number in range(1, 5)]
     assert bag(PARQUET.read([place / "all" / 1])) == bag(PARQUET.read(launches))
 
@@ -67,13 +68,26 @@ def test_only_the_start_of_a_long_backlog_is_sorted(spark):
     offsets = [("a", 1, 1_700_000_000, 50), ("b", 1, 1_708_000_000, 50), ("c", 1, None, 50)]
     jobs = frame(spark, offsets, "job_id string, feed_id int, offset_value bigint, chunk_size int")
     assert 100 < near_next_chunks(jobs, feed).count() < 3000
+    clusters = [
+        (f"{start}+{step}", 1, start + step, 50)
+        for start in (1_700_000_000, 1_708_000_000)
+        for step in range(40)
+    ]
+    assert 100 < near_next_chunks(frame(spark, clusters, jobs.schema), feed).count() < 300
 
 
 def test_a_lost_ledger_is_rebuilt_from_complete_folders(spark, jobs, place):
     rows = [("a_20", 20), ("a_20_3", 20), ("a_30", 25), ("a_999", 999), ("b_-5", -5), ("a_b_7", 7)]
     ledger = Ledger(place)
-    repairs.recover_from_folders(jobs, frame(spark, rows, "output_path string, ts bigint"), ledger, now=100)
-    assert set(tuples(ledger.commits(), "job_id", "offset_value")) == {("a", 20), ("b", -5)}
+    found = repairs.recover_from_folders(
+        jobs, frame(spark, rows, "output_path string, ts bigint"), ledger, 100
+    )
+    assert set(tuples(ledger.commits(), "job_id", "run_seq", "offset_value", "output_path", "rows_in")) == {
+        ("a", 1, 20, "a_20", 1),
+        ("a", 2, 20, "a_20_3", 1),
+        ("b", 1, -5, "b_-5", 1),
+    }
+    assert dict(tuples(found, "job_id", "doubt")) == {"a": "incomplete_folder", "b": None, "bad": None}
 
 
 def test_repairs_add_commits_and_keep_the_old_ones(jobs, records, place):

@@ -29,6 +29,7 @@ STATED_IN_SQL = [
     (runs.backlog_drain_at_once, runs.BACKLOG_CHUNK_EDGES_SQL),
     (runs.competing_launches, runs.COMPETING_LAUNCHES_SQL),
     (runs.id_cursor_runs, runs.VECTORS_IN_THIRDS_SQL),
+    (runs.separate_offset_store_runs, runs.PEOPLE_WITH_POSITIONS_SQL),
     (schedules.scheduled_runs_growing_source, schedules.ROW_FATES_SQL),
     (schedules.lookback_runs, schedules.FIRST_READS_SQL),
     (schedules.settle_delay_runs, schedules.SETTLED_LAUNCHES_SQL),
@@ -43,6 +44,7 @@ STATED_IN_SQL = [
     (chunks.strict_drain, chunks.STRICT_FATES_SQL),
     (backlogs.pending_rows_per_job, backlogs.PENDING_ROWS_SQL),
     (backlogs.backlog_per_job, backlogs.BACKLOG_SIZES_SQL),
+    (backlogs.approx_pending_people, backlogs.EXACT_PENDING_PEOPLE_SQL),
     (backlogs.next_chunk_per_job, backlogs.NEXT_CHUNKS_SQL),
     (backlogs.catch_up_plan, backlogs.CATCH_UP_CHUNKS_SQL),
     (backlogs.launch_all_jobs, backlogs.FLEET_LAUNCH_SQL),
@@ -58,6 +60,7 @@ STATED_IN_SQL = [
     (offsets.source_retention, offsets.RETAINED_ROWS_SQL),
     (transforms.row_transform_runs, transforms.FULL_NAMES_SQL),
     (transforms.filtering_transform_runs, transforms.FILTERED_CHUNKS_SQL),
+    (transforms.fleet_transform_runs, transforms.DATED_CHUNKS_SQL),
     (transforms.incremental_enrich, transforms.ENRICHED_ORDERS_SQL),
     (transforms.two_source_runs, transforms.ORDER_LINE_PAIRS_SQL),
     (merges.incremental_upsert, merges.NEWEST_RECORDS_SQL),
@@ -66,6 +69,9 @@ STATED_IN_SQL = [
     (merges.daily_partition_load, merges.PEOPLE_BY_DAY_SQL),
     (merges.mirror_sync, merges.SYNCED_MIRROR_SQL),
     (merges.mirror_drift_audit, merges.MIRROR_DRIFT_SQL),
+    (merges.mirror_repair, merges.REPAIRED_MIRROR_SQL),
+    (merges.change_log_sync, merges.CHANGED_PEOPLE_SQL),
+    (outputs.load_committed_chunks, outputs.LOADED_ROWS_SQL),
     (outputs.committed_output_read, outputs.COMMITTED_ROWS_SQL),
     (outputs.output_folder_audit, outputs.FOLDER_VERDICTS_SQL),
     (outputs.output_compaction, outputs.DISTINCT_OUTPUT_SQL),

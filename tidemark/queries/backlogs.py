@@ -46,7 +46,7 @@ GROUP BY j.job_id, j.offset_value, j.chunk_size
 
 
 def approx_pending_people(spark: SparkSession, folder: str) -> DataFrame:
-    """About how many distinct people each job's backlog touches, to size the merge after it."""
+    """How many distinct people each job's backlog touches, to size the merge after it."""
     tables = Tables(spark, folder)
     records = tables.records("feed_id", "id", "ts")
     counted = pending.pending_distinct(tables.jobs_with_offsets(), records, "id", "pending_people")
@@ -112,7 +112,8 @@ def launch_all_jobs(spark: SparkSession, folder: str) -> DataFrame:
     """Launch every job with sound settings once, write the chunks and extend a copy of the ledger."""
     tables = Tables(spark, folder)
     records = tables.records("feed_id", *RECORD)
-    return launch_all(tables["extract_jobs"], records, ledger_copy(tables), workspace(spark, "chunks"))
+    output = workspace(spark, "chunks")
+    return launch_all(tables["extract_jobs"], records, ledger_copy(tables), output).drop("error")
 
 
 _RUNNABLE = "source_type IN ('csv', 'mysql') AND cursor_column <> '' AND chunk_size >= 1"

@@ -10,13 +10,14 @@ from pyspark.sql import functions as F
 
 from tidemark.plans import mirror
 from tidemark.plans.drills import drain_with_repeat
+from tidemark.plans.job import Job
 from tidemark.queries import shared_sql as sql
-from tidemark.queries.setups import JOB_ID, PERSON, feed_job, people_job
+from tidemark.queries.setups import JOB_ID, PERSON, feed_job, people_job, share_of
 from tidemark.queries.tables import RECORD, Tables
 from tidemark.sinks.days import DayPartitions
 from tidemark.sinks.tables import DailyTotals, History, NewestRecords, has_key
 from tidemark.storage.ledger import Ledger
-from tidemark.storage.scratch import workspace
+from tidemark.storage.scratch import store, workspace
 
 log = logging.getLogger(__name__)
 
@@ -33,7 +34,7 @@ def incremental_upsert(spark: SparkSession, folder: str) -> DataFrame:
     sink = partial(NewestRecords, key=PERSON_KEY, newest_by=NEWEST_BY)
     job = feed_job(Tables(spark, folder), _PARTS, ("feed_id", *RECORD, "arrived_at"), sink=sink)
     drain_with_repeat(job)
-    if without_id := job.source().where(~has_key(PERSON_KEY)).count():
+    if without_id := job.typed_source().where(F.col("ts").isNotNull() & ~has_key(PERSON_KEY)).count():
         log.warning("%d rows have no id and are left out", without_id)
     return job.delivered()
 
@@ -112,8 +113,13 @@ FROM chunked
 
 def mirror_sync(spark: SparkSession, folder: str) -> DataFrame:
     """Bring a copy of the people up to date with the rows changed since its high-water mark."""
-    tables, place = Tables(spark, folder), workspace(spark, "mirror")
-    job = mirror.adopt_copy(
+    job = _mirror_job(Tables(spark, folder))
+    return mirror.with_sync_action(job, job.drain()[0])
+
+
+def _mirror_job(tables: Tables) -> Job:
+    place = workspace(tables.spark, "mirror")
+    return mirror.adopt_copy(
         JOB_ID,
         lambda: tables["db_people"],
         tables["people_mirror"],
@@ -122,7 +128,6 @@ def mirror_sync(spark: SparkSession, folder: str) -> DataFrame:
         root=place / "table",
         ledger=Ledger(place / "ledger"),
     )
-    return mirror.with_sync_action(job, job.drain()[0])
 
 
 _CHANGES = """
@@ -157,3 +162,59 @@ WHERE coalesce(s.person_id, m.person_id) NOT IN (SELECT person_id FROM changes)
   AND (s.person_id IS DISTINCT FROM m.person_id OR s.first_name IS DISTINCT FROM m.first_name
        OR s.last_name IS DISTINCT FROM m.last_name OR s.updated_at IS DISTINCT FROM m.updated_at)
 """
+
+
+def mirror_repair(spark: SparkSession, folder: str) -> DataFrame:
+    """Repair in a stored copy of the people what no sync will, and show what was done to each."""
+    job = _mirror_job(Tables(spark, folder))
+    report = mirror.repair(job)
+    log.info("removed %d people, inserted %d and updated %d", report.removed, report.inserted, report.updated)
+    return mirror.with_sync_action(job, report).withColumnRenamed("sync_action", "repair_action")
+
+
+REPAIRED_MIRROR_SQL = f"""
+WITH {_CHANGES}
+SELECT person_id, first_name, last_name, updated_at, 'kept' AS repair_action
+FROM people_mirror SEMI JOIN changes USING (person_id)
+UNION ALL
+SELECT s.person_id, s.first_name, s.last_name, s.updated_at,
+       CASE WHEN m.person_id IS NULL THEN 'inserted'
+            WHEN s.first_name IS DISTINCT FROM m.first_name OR s.last_name IS DISTINCT FROM m.last_name
+              OR s.updated_at IS DISTINCT FROM m.updated_at THEN 'updated' ELSE 'kept' END
+FROM db_people s LEFT JOIN people_mirror m ON s.person_id = m.person_id
+WHERE s.person_id NOT IN (SELECT person_id FROM changes)
+"""
+
+
+def change_log_sync(spark: SparkSession, folder: str) -> DataFrame:
+    """Keep a copy of the people current from their change log, in four chunks of whole transactions."""
+    tables, place = Tables(spark, folder), workspace(spark, "changes")
+    changes = store(mirror.committed_changes(tables["db_changes"], tables["db_transactions"]))
+    job = mirror.follow_change_log(
+        JOB_ID,
+        lambda: changes.rows,
+        tables["db_people"].select(*PERSON),
+        key=["person_id"],
+        chunk_size=share_of(changes.count, 4),
+        root=place / "table",
+        ledger=Ledger(place / "ledger"),
+    )
+    drain_with_repeat(job)
+    return job.delivered().select(*PERSON, "txn_id", F.nullif("changed_in", F.lit(0)).alias("run_seq"))
+
+
+CHANGED_PEOPLE_SQL = f"""
+WITH RECURSIVE log AS MATERIALIZED (
+    SELECT *, dense_rank() OVER (ORDER BY ended_at, txn_id) AS commit_no
+    FROM db_changes JOIN db_transactions USING (txn_id) WHERE outcome = 'committed'
+),
+{sql.chunks_with_ties("chunks", "log", "commit_no", sql.share(4))},
+last_changes AS (
+    SELECT l.*, c.run_seq FROM log l ASOF JOIN chunks c ON l.commit_no <= c.new_offset
+    QUALIFY row_number() OVER (PARTITION BY person_id ORDER BY commit_no DESC, change_id DESC) = 1
+)
+SELECT person_id, first_name, last_name, updated_at, txn_id, run_seq FROM last_changes
+WHERE operation <> 'delete'
+UNION ALL
+SELECT person_id, first_name, last_name, updated_at, NULL, NULL FROM db_people ANTI JOIN log USING (person_id)
+"""

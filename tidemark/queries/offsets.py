@@ -112,12 +112,20 @@ def recover_offsets_from_folders(spark: SparkSession, folder: str) -> DataFrame:
 
 
 RECOVERED_OFFSETS_SQL = f"""
-WITH ends AS (SELECT output_path, max(ts) AS ts FROM chunk_outputs GROUP BY ALL HAVING max(ts) <= {NOW})
-SELECT job_id, max(ts) AS new_offset, count(ts) AS folders
-FROM extract_jobs LEFT JOIN ends
-  ON starts_with(output_path, job_id || '_' || ts)
- AND regexp_full_match(output_path[length(job_id || '_' || ts) + 1:], '(_[0-9]+)?')
-GROUP BY job_id
+WITH ends AS (SELECT output_path, min(ts) AS first_ts, max(ts) AS ts FROM chunk_outputs GROUP BY ALL),
+owned AS (
+    SELECT *, regexp_extract(output_path[length(job_id) + 2:], '^(-?[0-9]+)(_[0-9]+)?$', 1) AS named
+    FROM extract_jobs JOIN ends ON starts_with(output_path, job_id || '_')
+    WHERE TRY_CAST(named AS BIGINT) <= {NOW}
+),
+whole AS (
+    SELECT *, lag(ts) OVER (PARTITION BY job_id ORDER BY ts, length(output_path), output_path) AS before
+    FROM owned WHERE named = ts::VARCHAR
+)
+SELECT job_id, max(ts) AS new_offset, count(ts) AS folders,
+       CASE WHEN job_id IN (SELECT job_id FROM owned ANTI JOIN whole USING (output_path))
+            THEN 'incomplete_folder' WHEN bool_or(first_ts <= before) THEN 'overlapping_folders' END AS doubt
+FROM (SELECT job_id FROM extract_jobs) LEFT JOIN whole USING (job_id) GROUP BY job_id
 """
 
 

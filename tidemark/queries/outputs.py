@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tidemark.fleet import delivery, outputs
+from tidemark.fleet.loader import ChunkLoader
 from tidemark.queries import shared_sql as sql
 from tidemark.queries.tables import RECORD, Tables
 from tidemark.storage.scratch import workspace
@@ -144,3 +146,26 @@ FROM waits GROUP BY job_id
 def _delivery_tables(spark: SparkSession, folder: str) -> tuple[DataFrame, ...]:
     tables = Tables(spark, folder)
     return tables["extract_jobs"], tables["offset_commits"], tables.records(), tables["chunk_outputs"]
+
+
+def load_committed_chunks(spark: SparkSession, folder: str) -> DataFrame:
+    """Load all jobs' chunks in three runs while the ledger grows, the second stopped once and repeated."""
+    tables, loader = Tables(spark, folder), ChunkLoader(workspace(spark, "target"))
+    commits, outputs = tables["offset_commits"], tables["chunk_outputs"]
+    loader.run(commits.where(F.col("run_seq") <= 2), outputs)
+    loader.load(commits.where(F.col("run_seq") <= 5), outputs)
+    loader.run(commits.where(F.col("run_seq") <= 5), outputs)
+    loader.run(commits, outputs)
+    return loader.read().select("job_id", "run_seq", *RECORD)
+
+
+LOADED_ROWS_SQL = """
+WITH spans AS (
+    SELECT *, lag(offset_value) OVER job AS above,
+           min(offset_value) OVER (job ROWS BETWEEN CURRENT ROW AND UNBOUNDED FOLLOWING) AS through
+    FROM (SELECT DISTINCT job_id, run_seq, committed_at, offset_value, output_path FROM offset_commits)
+    WINDOW job AS (PARTITION BY job_id ORDER BY run_seq, committed_at, offset_value, output_path NULLS FIRST)
+)
+SELECT job_id, run_seq, id, first_name, last_name, ts FROM spans JOIN chunk_outputs USING (output_path)
+WHERE ts <= through AND coalesce(ts > above, true)
+"""

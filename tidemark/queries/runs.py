@@ -2,22 +2,27 @@
 
 from __future__ import annotations
 
+import sqlite3
+from contextlib import closing, suppress
 from dataclasses import replace
-from datetime import datetime
+from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark.functions.columns import local_rows
 from tidemark.functions.positions import Order, Position
-from tidemark.functions.times import micros_of
+from tidemark.functions.times import EPOCH, micros_of, timestamp
 from tidemark.operators.chunking import pending_rows
+from tidemark.operators.joins import lookup
 from tidemark.plans.backlog import drain_at_once
 from tidemark.plans.budget import drain_within
-from tidemark.plans.drills import failure_drill, overlap_drill
+from tidemark.plans.drills import DrillFault, failing_before_commit, failure_drill, overlap_drill
 from tidemark.queries import shared_sql as sql
 from tidemark.queries.setups import csv_folders, feed_job, new_job, people_job, share_of
 from tidemark.queries.tables import Tables
+from tidemark.sinks.folders import UniqueFolders
+from tidemark.storage.database_ledger import DatabaseLedger
 
 
 def resume_from_saved_offset(spark: SparkSession, folder: str) -> DataFrame:
@@ -142,7 +147,7 @@ def backlog_drain_at_once(spark: SparkSession, folder: str) -> DataFrame:
     """Cut the people changed since January 10 into twenty chunks and commits, with one sort."""
     job = people_job(Tables(spark, folder), parts=20)
     start = job.move_to(Position(micros_of(datetime(2024, 1, 10)))).position
-    backlog = pending_rows(job.source(), job.order, start).count()
+    backlog = pending_rows(job.typed_source(), job.order, start).count()
     chunks = drain_at_once(replace(job, chunk_size=share_of(backlog, 20)))
     if job.launch().status != "empty":
         raise RuntimeError("the source grew while its backlog was drained")
@@ -182,21 +187,59 @@ FROM chunked
 """
 
 
-def time_budget_runs(spark: SparkSession, folder: str) -> DataFrame:
-    """Drain the feeds within an hour, starting with a twentieth and resizing by the time taken.
+def time_budget_runs(spark: SparkSession, folder: str, slot_seconds: float = 10.0) -> DataFrame:
+    """Drain the feeds within a time slot, starting with a twentieth and resizing by the time taken.
 
-    One row per launch, with the size that it was given and the rows left after it.
+    One row per launch, with its size, what decided that, its seconds and the rows left after it. The
+    last row tells why the run stopped: it had 'caught_up', or the 'slot_was_used'.
     """
     tables = Tables(spark, folder)
     left = tables.records().count()
+    launches = drain_within(feed_job(tables, parts=20), slot_seconds)
     lines = []
-    for number, launch in enumerate(drain_within(feed_job(tables, parts=20), 3600), 1):
+    for number, launch in enumerate(launches, 1):
         report = launch.report
         left -= report.rows_in
-        lines.append((number, report.status, launch.chunk_size, report.rows_in, report.new_offset, left))
+        stop = None if number < len(launches) else "slot_was_used" if left else "caught_up"
+        sizing = launch.chunk_size, launch.sized_by, launch.seconds
+        lines.append((number, report.status, *sizing, report.rows_in, report.new_offset, left, stop))
     return local_rows(
         spark,
         lines,
-        "launch_no bigint, status string, chunk_size bigint, rows_in bigint, new_offset bigint, "
-        "rows_left bigint",
+        "launch_no bigint, status string, chunk_size bigint, sized_by string, seconds double, "
+        "rows_in bigint, new_offset bigint, rows_left bigint, stopped_because string",
     )
+
+
+def separate_offset_store_runs(spark: SparkSession, folder: str) -> DataFrame:
+    """Move a job's commits to a database after its first launch, and finish it without any rename.
+
+    The first launch after the move stops between write and commit. The database is an embedded one
+    that lasts for the run; a scheduled job would connect to a lasting one.
+    """
+    job = people_job(Tables(spark, folder), parts=4)
+    job.launch()
+    with closing(sqlite3.connect(":memory:")) as connection:
+        offsets = DatabaseLedger(spark, connection)
+        offsets.adopt(job.ledger, job.job_id)
+        job = replace(job, ledger=offsets, sink=UniqueFolders(job.sink.root))
+        with suppress(DrillFault):
+            failing_before_commit(job).launch()
+        job.drain()
+        rows, commits = job.delivered(), offsets.commits()
+    saved = commits.select(
+        "run_seq",
+        (timestamp(EPOCH) + F.col("offset_value") * F.lit(timedelta(microseconds=1))).alias(
+            "saved_updated_at"
+        ),
+        F.from_json("offset_key", "array<string>")[0].cast("long").alias("saved_person_id"),
+    )
+    return lookup(rows.drop("folder"), saved, ["run_seq"])
+
+
+PEOPLE_WITH_POSITIONS_SQL = f"""
+WITH {sql.keyed_chunks("db_people", "updated_at", "person_id", 4)}
+SELECT run_seq, person_id, first_name, last_name, updated_at,
+       first(updated_at) OVER chunk AS saved_updated_at, first(person_id) OVER chunk AS saved_person_id
+FROM chunked WINDOW chunk AS (PARTITION BY run_seq ORDER BY updated_at DESC, person_id DESC)
+"""

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable
+from dataclasses import replace
 from functools import partial
 
 from pyspark.sql import DataFrame
@@ -42,14 +43,17 @@ def new_job(
     """A job without an offset, in a workspace of its own, with chunks of 1/`parts` of the source."""
     rows = source()
     place = workspace(rows.sparkSession, "job")
-    size = share_of(pending_rows(rows, order, None).count(), parts)
-    ledger = Ledger(place / "ledger")
-    return Job(JOB_ID, source, order, size, sink(place / "output"), ledger, transform, "skip")
+    job = Job(JOB_ID, source, order, 1, sink(place / "output"), Ledger(place / "ledger"), transform, "skip")
+    return replace(job, chunk_size=share_of(pending_rows(job.typed_source(), order, None).count(), parts))
 
 
 def feed_job(tables: Tables, parts: int, columns=("feed_id", *RECORD), **settings) -> Job:
     """A job that takes all feeds for one source, and keeps tied rows together."""
-    return new_job(lambda: tables.records(*columns), FEED_ORDER, parts, **settings)
+
+    def source() -> DataFrame:
+        return tables["feed_rows"].withColumnRenamed("ts_text", "ts").select(*columns)
+
+    return new_job(source, FEED_ORDER, parts, **settings)
 
 
 def people_job(tables: Tables, parts: int, **settings) -> Job:

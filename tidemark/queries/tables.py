@@ -33,6 +33,9 @@ SCHEMAS = {
     "csv_lines": "file_id bigint, line_no bigint, line_text string",
     "db_people": "person_id bigint, first_name string, last_name string, updated_at timestamp_ntz, "
     "created_on date, balance decimal(12,2), is_active boolean, note string",
+    "db_transactions": "txn_id bigint, began_at timestamp_ntz, ended_at timestamp_ntz, outcome string",
+    "db_changes": "change_id bigint, txn_id bigint, person_id bigint, operation string, "
+    "first_name string, last_name string, updated_at timestamp_ntz",
     "people_mirror": "person_id bigint, first_name string, last_name string, updated_at timestamp_ntz",
 }
 

@@ -2,23 +2,31 @@
 
 from __future__ import annotations
 
+import logging
 from datetime import datetime
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tidemark.fleet.launch import launch_all
+from tidemark.fleet.settings import has_chunk_size
 from tidemark.functions.columns import local_rows
 from tidemark.functions.positions import Order
-from tidemark.functions.times import seconds_of
+from tidemark.functions.times import DAY, LAST_PLAUSIBLE_SECOND, seconds_of
 from tidemark.operators.joins import lookup
-from tidemark.operators.transforms import per_row
+from tidemark.operators.transforms import per_job, per_row
 from tidemark.plans.paired import PairedJob, Side
 from tidemark.queries import shared_sql as sql
-from tidemark.queries.setups import JOB_ID, feed_job, new_job, share_of
-from tidemark.queries.tables import Tables
+from tidemark.queries.setups import JOB_ID, feed_job, ledger_copy, new_job, share_of
+from tidemark.queries.tables import RECORD, Tables
+from tidemark.sinks.folders import ChunkFolders
+from tidemark.storage.formats import PARQUET
 from tidemark.storage.ledger import Ledger
 from tidemark.storage.scratch import measure, workspace
 
+log = logging.getLogger(__name__)
+
 
 def row_transform_runs(spark: SparkSession, folder: str) -> DataFrame:
     """Drain the feeds through a plain Python function that gives each row new columns."""
@@ -125,3 +133,53 @@ FROM pairs
 ASOF JOIN order_chunks o ON o_orderdate <= o.new_offset
 ASOF JOIN line_chunks l ON l_shipdate <= l.new_offset
 """
+
+
+def fleet_transform_runs(spark: SparkSession, folder: str) -> DataFrame:
+    """Launch all jobs twice through Python code that dates each row, and fails on implausible cursors."""
+
+    def with_cursor_day(rows: pa.RecordBatch) -> pa.RecordBatch:
+        seconds = rows["ts"].to_numpy()
+        if seconds.min() < 0 or seconds.max() > LAST_PLAUSIBLE_SECOND:
+            raise ValueError(f"the cursors from {seconds.min()} to {seconds.max()} are not all dates")
+        return rows.append_column("cursor_day", pa.array((seconds // DAY).astype("int32")).cast(pa.date32()))
+
+    tables, output = Tables(spark, folder), workspace(spark, "chunks")
+    ledger, records = ledger_copy(tables), tables.records("feed_id", *RECORD)
+    transform = per_job(
+        with_cursor_day, "id string, first_name string, last_name string, ts bigint, cursor_day date"
+    )
+    first_batch = ledger.next_batch()
+    for _ in range(2):
+        outcomes = launch_all(
+            tables["extract_jobs"], records, ledger, output, transform, ["id"], has_chunk_size()
+        )
+        failures = outcomes.where(F.col("status") == "failed").select("job_id", "error")
+        report = workspace(spark, "failures")
+        log.info(
+            "%d failed jobs are listed with their errors in %s", PARQUET.write(failures, report), report.path
+        )
+    commits = ledger.commits().where(F.col("output_batch").isNotNull())
+    launches = commits.select(
+        "job_id", "run_seq", (F.col("output_batch") - first_batch + 1).alias("launch_no")
+    )
+    rows = ChunkFolders(output).read(commits, with_job=True)
+    if rows is None:
+        rows = PARQUET.read([output / first_batch]).withColumn("run_seq", F.lit(None).cast("long"))
+    return lookup(rows, launches, ["job_id", "run_seq"]).select("job_id", "launch_no", *RECORD, "cursor_day")
+
+
+DATED_CHUNKS_SQL = f"""
+WITH {sql.PENDING},
+ranked AS (
+    SELECT *, rank() OVER (PARTITION BY job_id ORDER BY ts, id NULLS FIRST) AS place FROM pending
+),
+first_chunks AS (SELECT job_id, count(*) AS taken FROM ranked WHERE place <= chunk_size GROUP BY job_id),
+chunked AS (
+    SELECT *, if(place <= chunk_size, 1, 2)::BIGINT AS launch_no FROM ranked JOIN first_chunks USING (job_id)
+    WHERE place <= taken + chunk_size
+    QUALIFY bool_and(ts BETWEEN 0 AND {LAST_PLAUSIBLE_SECOND}) OVER (PARTITION BY job_id ORDER BY launch_no)
+)
+SELECT job_id, launch_no, id, first_name, last_name, ts, DATE '1970-01-01' + (ts // 86400)::INT AS cursor_day
+FROM chunked
+"""
