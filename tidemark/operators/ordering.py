@@ -96,6 +96,11 @@ class OrderedGroups:
         is_small = at_most is not None and at_most <= tuning.task_rows(rows.sparkSession)
         if is_small or (by and not _has_hot_group(rows, by)):
             return cls(rows, by, order)
+        return cls.sliced(rows, by, order)
+
+    @classmethod
+    def sliced(cls, rows: DataFrame, by: Sequence[str], order: Sequence[str]) -> OrderedGroups:
+        """Slice the rows without looking, where a few groups are expected to hold most of them."""
         return cls(_sorted_slices(rows, [*by, *order]), by, order)
 
     @property

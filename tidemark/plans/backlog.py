@@ -84,7 +84,7 @@ def _as_commits(job: Job, previous: Commit | None, chunks: DataFrame, schema: St
             "job_id": F.lit(job.job_id),
             "run_seq": run_seq,
             "output_path": F.concat_ws("_", "name", F.when(needs_number, run_seq)),
-            "peak": F.lit(previous and previous.peak),
+            "peak": F.greatest("offset_value", F.lit(previous and previous.peak)),
         }
     )
 
