@@ -15,8 +15,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidemark.functions.columns import count_rows
-from tidemark.llm.ordering import with_sum_before
 from tidemark.operators.joins import lookup, sized
+from tidemark.operators.ordering import OrderedGroups, running_sum
 from tidemark.storage.scratch import Pinned, store
 
 
@@ -59,9 +59,8 @@ def plan_curriculum(docs: DataFrame, schedules: DataFrame, budget: Budget = Budg
     sources = _with_targets(_with_areas(totals.join(weights, "origin", "left")), budget)
 
     drawn = sizes.rows.withColumn("draw", F.xxhash64("doc_id", F.lit(budget.seed)))
-    queued = with_sum_before(
-        drawn, ["origin"], ["draw", "doc_id", "size"], F.col("size"), "before", sizes.count
-    )
+    in_order = OrderedGroups.sliced(drawn, ["origin"], ["draw", "doc_id", "size"])
+    queued = in_order.with_running(before=running_sum(F.col("size"))).rows
     rows = lookup(queued, sources, ["origin"])
     # A copy is due when the demand reaches its middle, and is taken if the demand ever does.
     middles = F.array(
