@@ -37,9 +37,10 @@ def test_other_file_systems_refuse_a_taken_name_too(spark, tmp_path):
         with pytest.raises(StaleOffsetError):
             ledger.commit("job", None, Position(2))
         assert ledger.last("job") == saved
-        ledger.append(ledger.commits(), 1)
-        with pytest.raises(StaleOffsetError):
-            ledger.append(ledger.commits(), 1)
+        of_another_job = ledger.commits().replace("job", "other")
+        ledger.append(of_another_job, 1)
+        with pytest.raises(StaleOffsetError, match="already has batch"):
+            ledger.append(of_another_job, 1)
         assert ledger.commits().count() == 2
     finally:
         spark.conf.unset(mount)
