@@ -7,6 +7,7 @@ import pytest
 
 from tests.support import bag, frame, tuples
 from tidemark import Ledger, Order, Position
+from tidemark.operators.chunking import covering_ranges
 from tidemark.streaming.base import run_available, watch_folder
 from tidemark.streaming.csv_ingest import CsvIngest, watch_csv
 from tidemark.streaming.extract import FirstCopies, StreamExtract
@@ -93,3 +94,24 @@ def test_each_landed_file_is_ingested_once(place, tmp_path):
     run_available(ingest.writer(watch_csv(place / "landing", header=True)))
     assert bag(ingest.accepted(), "id", "ts") == {("1", 5): 1, ("2", 7): 1}
     assert tuples(ingest.quarantined(), "line_text", "reason") == [("short", "too_few_fields")]
+
+
+def test_stray_cursors_do_not_make_a_batch_read_all_history(spark):
+    batch = frame(spark, [(0,), (1_700_000_000,), (1_700_000_500,), (253_402_300_799,)], "ts bigint")
+    history = spark.range(1_600_000_000, 1_700_001_000, 500).withColumnRenamed("id", "ts")
+    in_range = covering_ranges(batch, Order("ts"), most=3)
+    assert (batch.where(in_range).count(), history.where(in_range).count()) == (4, 2)
+
+
+def test_a_takeover_reads_the_ledger_again_only_after_another_writer(spark, place, play, monkeypatch):
+    takeover = Takeover(place, Ledger(place / "ledger"))
+    takeover.take_over(frame(spark, [("job", 1)], "job_id string, feed_id bigint"))
+    play(takeover, [(1, "a", 10)])
+    with monkeypatch.context() as patch:
+        patch.delattr(Ledger, "commits")
+        play(takeover, [(1, "b", 20)])
+    takeover.ledger.commit("job", takeover.ledger.last("job"), Position(25))
+    play(takeover, [(1, "c", 30)])
+    assert sorted(tuples(takeover.ledger.commits(), "run_seq", "offset_value")) == [
+        (1, 10), (2, 20), (3, 25), (4, 30)
+    ]

@@ -9,9 +9,13 @@ from __future__ import annotations
 
 from collections.abc import Callable
 from dataclasses import dataclass
+from functools import reduce
+from itertools import pairwise
+from operator import or_
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tidemark import tuning
 from tidemark.errors import SettingsError
@@ -133,6 +137,19 @@ def cut_chunk(
     return Chunk(taken_rows, saved, earlier + taken, skipped)
 
 
+def covering_ranges(rows: DataFrame, order: Order, most: int = 16) -> Column:
+    """A filter of at `most` ranges that all cursors of `rows` pass. It leaves out their widest gaps.
+
+    A single range would be voided by one stray cursor at each end.
+    """
+    origin = _any_offset(pending_rows(rows, order, None), order)
+    bins = [] if origin is None else _histogram(rows, order, origin).bins
+    widest = sorted(range(1, len(bins)), key=lambda place: bins[place - 1].high - bins[place].low)[: most - 1]
+    edges = [0, *sorted(widest), len(bins)] if bins else []
+    stretches = (_Bin(bins[first].low, bins[last - 1].high, 0) for first, last in pairwise(edges))
+    return reduce(or_, (_is_within(rows.schema, order, stretch) for stretch in stretches), F.lit(False))
+
+
 def _into_tie(pending: DataFrame, order: Order, end: Position, taken: int) -> DataFrame:
     """The rows before `end`, and `taken` of the rows at it, which the order cannot tell apart."""
     at_end = number_rows(pending.where(order.is_at(pending.schema, end)), order.columns, "_copy")
@@ -182,9 +199,12 @@ def _histogram(rows: DataFrame, order: Order, origin: int) -> Survey:
 
 
 def _within(pending: DataFrame, order: Order, found: _Bin) -> DataFrame:
-    schema = pending.schema
+    return pending.where(_is_within(pending.schema, order, found))
+
+
+def _is_within(schema: StructType, order: Order, found: _Bin) -> Column:
     from_low = ~order.is_before(schema, Position(found.low))
-    return pending.where(from_low & order.is_before(schema, Position(found.high), or_at=True))
+    return from_low & order.is_before(schema, Position(found.high), or_at=True)
 
 
 def _position_of_row(pending: DataFrame, order: Order, found: _Bin, rank: int) -> tuple[Position, int, int]:

@@ -11,14 +11,14 @@ from pyspark.sql import functions as F
 from tidemark.functions.columns import column
 from tidemark.functions.positions import Order, Position
 from tidemark.operators.chunking import cut_chunk
-from tidemark.operators.joins import lookup
+from tidemark.operators.joins import lookup, narrowed
 from tidemark.plans.delivery import Delivery
 from tidemark.sinks.base import Target
 from tidemark.storage.batches import Batches
 from tidemark.storage.formats import PARQUET
 from tidemark.storage.ledger import Commit, Ledger, next_run_seq
 from tidemark.storage.locations import Draft, Location
-from tidemark.storage.scratch import measure
+from tidemark.storage.scratch import Pinned, pin, store
 
 _PARTNER = "_partner"
 
@@ -37,8 +37,9 @@ class Side:
 class PairedJob:
     """Delivers each pair of a parent and a child once, in the launch that takes its later half.
 
-    A parent may have any number of children. Each launch stores both its chunks, for partners that
-    come later, next to the pairs that it completes. One commit holds both offsets.
+    A parent is unique in `join_on`, and may have any number of children. Next to the pairs that it
+    completes, each launch stores its parents and the children that still wait for theirs. One commit
+    holds both offsets.
     """
 
     job_id: str
@@ -61,9 +62,7 @@ class PairedJob:
         )
         delivery = Delivery(self.job_id, self.ledger, Target(self.root), previous, both)
         with Draft(self.root) as draft:
-            PARQUET.write(parents, draft / "parents")
-            PARQUET.write(children, draft / "children")
-            PARQUET.write(self._new_pairs(draft, delivery.run_seq), draft / "pairs")
+            self._write(parents, children, draft, delivery.run_seq)
             return delivery.commit(draft, parent_count + child_count)
 
     def drain(self) -> None:
@@ -76,7 +75,8 @@ class PairedJob:
         pairs = Batches(self.root).read("pairs", before)
         if pairs is not None:
             return pairs
-        return self._pairs(self.parents.source().limit(0), self.children.source().limit(0), 0)
+        no_parents = self.parents.source().limit(0).withColumn(_PARTNER, column(self.parents.join_on))
+        return self._pairs(no_parents, self.children.source().limit(0), 0)
 
     def _cut(self, side: Side, previous: Commit | None, place: int) -> tuple[DataFrame, int | None, int]:
         saved = previous and previous.position.key[place]
@@ -87,21 +87,22 @@ class PairedJob:
             return rows.limit(0), start and start.offset, 0
         return chunk.rows, chunk.end.offset, chunk.rows_in
 
-    def _new_pairs(self, draft: Location, run_seq: int) -> DataFrame:
-        """New children with all parents so far, and earlier children with the new parents."""
-        parents, children = PARQUET.read([draft / "parents"]), PARQUET.read([draft / "children"])
-        earlier = Batches(self.root)
-        old_parents = earlier.read("parents", run_seq)
-        if old_parents is None:
-            return self._pairs(parents, children, run_seq)
-        return self._pairs(old_parents.unionByName(parents), children, run_seq).unionByName(
-            self._pairs(parents, earlier.read("children", run_seq), run_seq)
+    def _write(self, parents: DataFrame, children: DataFrame, draft: Location, run_seq: int) -> None:
+        """Match the new and the waiting children. Of earlier parents, only the new children's are joined."""
+        key, child_key = self.parents.join_on, column(self.children.join_on)
+        PARQUET.write(parents.sortWithinPartitions(column(key)), draft / "parents")
+        parents, children = PARQUET.read([draft / "parents"]), store(children).rows
+        if run_seq > 1:
+            wanted = pin(children.select(child_key.alias(key)).distinct())
+            parents = parents.unionByName(narrowed(Batches(self.root).read("parents", run_seq), wanted))
+            children = children.unionByName(PARQUET.read([self.root / (run_seq - 1) / "waiting"]))
+        known = store(parents.withColumn(_PARTNER, column(key)))
+        PARQUET.write(self._pairs(known, children, run_seq), draft / "pairs")
+        unmatched = lookup(
+            children.withColumn(_PARTNER, child_key), known.select(_PARTNER), [_PARTNER], "left_anti"
         )
+        PARQUET.write(unmatched.where(F.col(_PARTNER).isNotNull()).drop(_PARTNER), draft / "waiting")
 
-    def _pairs(self, parents: DataFrame, children: DataFrame, run_seq: int) -> DataFrame:
-        joined = lookup(
-            children.withColumn(_PARTNER, column(self.children.join_on)),
-            measure(parents.withColumn(_PARTNER, column(self.parents.join_on))),
-            [_PARTNER],
-        )
+    def _pairs(self, parents: DataFrame | Pinned, children: DataFrame, run_seq: int) -> DataFrame:
+        joined = lookup(children.withColumn(_PARTNER, column(self.children.join_on)), parents, [_PARTNER])
         return joined.drop(_PARTNER).withColumn("run_seq", F.lit(run_seq).cast("long"))

@@ -5,13 +5,12 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import StructType
 
 from tidemark.functions.columns import column
 from tidemark.functions.positions import Order, Position
-from tidemark.operators.chunking import pending_rows
+from tidemark.operators.chunking import covering_ranges, pending_rows
 from tidemark.operators.joins import narrowed, unseen
 from tidemark.operators.transforms import Transform, unchanged
 from tidemark.storage.formats import PARQUET
@@ -49,7 +48,8 @@ class FirstCopies(BatchedStream):
 
     No watermark could promise that, and without one `dropDuplicates` would hold a second copy of
     the whole output as state. So the output is the memory. A copy has the same `cursor` as its
-    original, so a batch is compared only with the output rows that have one of its cursors.
+    original, so a batch is compared only with the output rows that have one of its cursors. The
+    output is sorted, so the scan skips what lies outside the few ranges that those cursors fill.
     """
 
     cursor: str
@@ -62,7 +62,7 @@ class FirstCopies(BatchedStream):
         records = batch.where(cursor.isNotNull()).distinct()
         delivered = self.batches.read("records", before=number)
         if delivered is not None:
-            cursors = pin(batch.select(cursor).distinct(), low=F.min(cursor), high=F.max(cursor))
-            in_range = cursor.between(cursors.measures["low"], cursors.measures["high"])
+            cursors = pin(records.select(cursor).distinct())
+            in_range = covering_ranges(cursors.rows, Order(self.cursor))
             records = unseen(records, narrowed(delivered.where(in_range), cursors), batch.columns)
         PARQUET.write(records.sortWithinPartitions(cursor), draft / "records")

@@ -2,20 +2,22 @@
 
 from __future__ import annotations
 
+from contextlib import suppress
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tidemark.errors import SettingsError
+from tidemark.errors import SettingsError, StaleOffsetError
 from tidemark.fleet.offsets import last_commits, some_job_ids, with_offsets
 from tidemark.functions.columns import count_rows, zero_filled
 from tidemark.functions.cursors import is_past
 from tidemark.operators.joins import lookup
+from tidemark.storage.batches import Batches
 from tidemark.storage.formats import PARQUET
 from tidemark.storage.ledger import Ledger
 from tidemark.storage.locations import Draft, Location
-from tidemark.storage.scratch import measure
+from tidemark.storage.scratch import measure, store
 from tidemark.streaming.base import BatchedStream
 
 
@@ -71,16 +73,33 @@ class Takeover(BatchedStream):
         PARQUET.write(records.drop("start_offset"), draft / "records")
 
     def _advance_offsets(self, number: int) -> None:
-        """Commit only offsets that rise, which makes this safe to repeat after a crash."""
-        ledger_batch = self.ledger.next_batch()
+        """Commit only offsets that rise, which makes this safe to repeat after a crash.
+
+        The current offsets are kept under the number of the ledger batch that they follow, so the ledger's
+        history is read only at the start, and when another writer has added to it.
+        """
+        batch, current = self.ledger.next_batch(), Batches(self.root / "offsets")
         reached = (
             PARQUET.read([self.batches.root / number / "records"])
             .groupBy("job_id")
             .agg(F.max("ts").alias("reached"))
         )
-        risen = reached.join(last_commits(self.ledger.commits()), "job_id", "left").where(
-            is_past(F.col("reached"), F.col("offset_value"))
-        )
-        run_seq = F.coalesce("run_seq", F.lit(0)) + 1
-        commits = risen.select("job_id", run_seq.alias("run_seq"), F.col("reached").alias("offset_value"))
-        self.ledger.append(commits, ledger_batch)
+
+        def advance(offsets: DataFrame) -> None:
+            has_risen = F.col("reached").isNotNull() & is_past(F.col("reached"), F.col("offset_value"))
+            moved = store(
+                offsets.join(reached, "job_id", "full").select(
+                    "job_id",
+                    (F.coalesce("run_seq", F.lit(0)) + has_risen.cast("long")).alias("run_seq"),
+                    F.greatest("reached", "offset_value").alias("offset_value"),
+                    has_risen.alias("has_risen"),
+                )
+            ).rows
+            self.ledger.append(moved.where("has_risen"), batch)
+            with current.writing(batch) as draft:
+                PARQUET.write(moved, draft)
+
+        if (current.root / (batch - 1)).exists():
+            with suppress(StaleOffsetError):
+                return advance(PARQUET.read([current.root / (batch - 1)]))
+        advance(last_commits(self.ledger.commits()))
