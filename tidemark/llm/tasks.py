@@ -1,4 +1,4 @@
-"""Run a small Python function over rows, which travel to and from it in Arrow batches."""
+"""Size tasks, and run a small Python function over rows, which travel in Arrow batches."""
 
 from __future__ import annotations
 
@@ -9,7 +9,19 @@ from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from tidemark import tuning
+
+# Rows become Python objects a few at a time, since those take several times the memory.
 _ROWS_PER_STEP = 256
+_BYTES_PER_STEP = 2 * 1024 * 1024
+
+
+def in_few_tasks(rows: DataFrame, at_most: int) -> DataFrame:
+    """Run the last stage of `rows` in no more tasks than `at_most` rows of input call for.
+
+    A loop over a small part of the data would otherwise start, and write a file for, every partition.
+    """
+    return rows.coalesce(at_most // tuning.task_rows(rows.sparkSession) + 1)
 
 
 def map_rows(rows: DataFrame, function: Callable[..., Iterable[Sequence]], schema: str) -> DataFrame:
@@ -41,8 +53,9 @@ def map_stream(
 
 def _values(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
     for batch in batches:
-        for start in range(0, batch.num_rows, _ROWS_PER_STEP):
-            yield from zip(*(values.to_pylist() for values in batch.slice(start, _ROWS_PER_STEP).columns))
+        step = min(_ROWS_PER_STEP, batch.num_rows * _BYTES_PER_STEP // (batch.nbytes + 1) + 1)
+        for start in range(0, batch.num_rows, step):
+            yield from zip(*(values.to_pylist() for values in batch.slice(start, step).columns))
 
 
 def _batch(rows: list[Sequence], fields: pa.Schema) -> pa.RecordBatch:
