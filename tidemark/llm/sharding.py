@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from tidemark.functions.columns import count_rows, local_rows
 from tidemark.llm.components import both_ways
 from tidemark.llm.ordering import with_sum_before
+from tidemark.llm.tasks import in_few_tasks
 from tidemark.operators.joins import lookup, sized
 from tidemark.storage.scratch import Pinned, store
 
@@ -69,9 +70,8 @@ def assign_shards(rows: DataFrame, links: DataFrame, balance: Balance) -> DataFr
         **{name: F.sum(F.when(F.col("kind") == name, F.col("size")).otherwise(0)) for name in _KINDS},
     )
     linked_bytes = marked.measures["linked"] or 0
-    placed = _propagated(
-        store(_dealt(marked, "linked", [0] * balance.shards)), edges, balance, mean, linked_bytes
-    )
+    spread = store(_dealt(marked, "linked", [0] * balance.shards))
+    placed = _propagated(spread, edges, balance, mean, linked_bytes)
     if marked.measures["bulky"]:
         placed = store(placed.rows.unionByName(_dealt(marked, "bulky", _loads(placed, balance.shards))))
     shards = placed.rows.unionByName(_dealt(marked, "small", _loads(placed, balance.shards)))
@@ -87,7 +87,7 @@ def _key(source: str, name: str = "id") -> Column:
 
 
 def _loads(placed: Pinned, shards: int) -> list[int]:
-    found = dict(placed.rows.groupBy("shard").sum("size").collect())
+    found = dict(in_few_tasks(placed.rows.groupBy("shard").sum("size"), placed.count).collect())
     return [found.get(shard, 0) for shard in range(shards)]
 
 
@@ -98,10 +98,10 @@ def _propagated(placed: Pinned, edges: Pinned, balance: Balance, mean: float, li
     floor = 0 if 2 * share <= mean else share - balance.slack * mean
     for round_no in range(balance.rounds):
         requests = _requests(placed, edges, round_no)
-        moves = requests.count and _granted(
-            requests, _loads(placed, balance.shards), floor, (1 + balance.slack) * mean
-        )
-        if not (moves and moves.count):
+        if not requests.count:
+            break
+        moves = _granted(requests, _loads(placed, balance.shards), floor, (1 + balance.slack) * mean)
+        if not moves.count:
             break
         moved = placed.rows.join(sized(moves), "id", "left")
         placed = store(moved.select("id", "size", F.coalesce("to", "shard").alias("shard")))
@@ -115,7 +115,8 @@ def _dealt(nodes: Pinned, kind: str, loads: list[int]) -> DataFrame:
     ends = list(accumulate(max(level - load, 0.0) for load in loads))[:-1]
     drawn = nodes.rows.where(F.col("kind") == kind).withColumn("draw", F.xxhash64("id", "kind"))
     queued = with_sum_before(drawn, ["kind"], ["draw", "id"], F.col("size"), "before", nodes.count)
-    return queued.select("id", "size", _piece(F.col("before") + F.col("size") / 2, ends).alias("shard"))
+    shard = _piece(F.col("before") + F.col("size") / 2, ends).alias("shard")
+    return in_few_tasks(queued.select("id", "size", shard), nodes.count)
 
 
 def _piece(place: Column, ends: list[float], first: int = 0) -> Column:
@@ -133,21 +134,22 @@ def _requests(placed: Pinned, edges: Pinned, round_no: int) -> Pinned:
     votes = seen.groupBy(F.col("a").alias("id"), "to").agg(count_rows().alias("votes"))
     at_home = F.sum(F.when(F.col("to") == F.col("shard"), F.col("votes")).otherwise(0))
     best = F.max(F.struct("votes", F.xxhash64("id", "to", F.lit(round_no)), "to"))
-    tallied = votes.join(sized(placed), "id").groupBy("id", "size", "shard")
+    tallied = in_few_tasks(votes, edges.count).join(sized(placed), "id").groupBy("id", "size", "shard")
     gains = tallied.agg(best["to"].alias("to"), (best["votes"] - at_home).alias("gain"))
-    wishes = store(gains.where(F.col("gain") > 0))
+    wishes = store(in_few_tasks(gains.where(F.col("gain") > 0), edges.count))
     if not wishes.count:
         return wishes
 
     # Neighbours that move at once could just trade places.
     rivals = lookup(edges.rows, wishes.select("id").renamed("b"), ["b"], "left_semi")
     outranked = rivals.where(F.xxhash64("a", F.lit(round_no)) < F.xxhash64("b", F.lit(round_no)))
-    return store(wishes.rows.join(outranked.select(F.col("a").alias("id")).distinct(), "id", "left_anti"))
+    yielding = store(in_few_tasks(outranked.select(F.col("a").alias("id")).distinct(), edges.count))
+    return store(wishes.rows.join(sized(yielding), "id", "left_anti"))
 
 
 def _granted(requests: Pinned, loads: list[int], floor: float, ceiling: float) -> Pinned:
     """The requests (`id`, `to`) that fit the quotas."""
-    summed = requests.rows.groupBy("shard", "to").sum("size").collect()
+    summed = in_few_tasks(requests.rows.groupBy("shard", "to").sum("size"), requests.count).collect()
     demand = {(origin, target): size for origin, target, size in summed}
     quotas = _quotas(demand, loads, floor, ceiling)
     if quotas == demand:
@@ -157,10 +159,10 @@ def _granted(requests: Pinned, loads: list[int], floor: float, ceiling: float) -
     queued = with_sum_before(
         rated, ["shard", "to"], ["bytes_per_gain", "id"], F.col("size"), "before", requests.count
     )
-    limited = lookup(
-        queued, local_rows(queued.sparkSession, limits, "shard int, to int, quota double"), ["shard", "to"]
-    )
-    return store(limited.where(F.col("before") + F.col("size") <= F.col("quota")).select("id", "to"))
+    # One row per pair of shards at most.
+    table = F.broadcast(local_rows(queued.sparkSession, limits, "shard int, to int, quota double"))
+    fitting = queued.join(table, ["shard", "to"]).where(F.col("before") + F.col("size") <= F.col("quota"))
+    return store(in_few_tasks(fitting.select("id", "to"), requests.count))
 
 
 def _quotas(demand: dict[tuple[int, int], int], loads: list[int], floor: float, ceiling: float) -> dict:
