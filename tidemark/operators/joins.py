@@ -47,9 +47,27 @@ def lookup(
     `how` is "inner", "left", "left_semi" or "left_anti"; `where` is a further join condition.
     """
     side = _pinned(side)
-    hot = None if fits_broadcast(side) else _hot_keys(rows, on)
-    if hot is None:
+    if fits_broadcast(side):
         return _join(rows, sized(side), on, how, where)
+    return salted_join(rows, side.rows, on, how, where)
+
+
+def salted_join(
+    rows: DataFrame,
+    side: DataFrame,
+    on: Sequence[str],
+    how: str = "inner",
+    where: Column | None = None,
+    at_most: int | None = None,
+) -> DataFrame:
+    """Like `lookup`, but always shuffled, which spreads dear work that follows the join over all tasks.
+
+    `at_most` bounds the number of `rows`, if known; few rows need not be searched for hot keys.
+    """
+    is_small = at_most is not None and at_most <= tuning.task_rows(rows.sparkSession)
+    hot = None if is_small else _hot_keys(rows, on)
+    if hot is None:
+        return _join(rows, side.hint("merge"), on, how, where)
 
     def with_ways(frame: DataFrame) -> DataFrame:
         # There are at most as many hot keys as shuffle partitions.
@@ -60,7 +78,7 @@ def lookup(
     origins = rows.withColumn("_salt", F.spark_partition_id())
     salted = with_ways(origins).withColumn("_salt", F.col("_salt") % F.col("_ways"))
     every_salt = F.explode(F.sequence(F.lit(0), F.col("_ways") - 1))
-    copied = with_ways(side.rows).withColumn("_salt", every_salt).hint("merge")
+    copied = with_ways(side).withColumn("_salt", every_salt).hint("merge")
     joined = _join(salted.drop("_ways"), copied.drop("_ways"), [*on, "_salt"], how, where)
     return joined.drop("_salt")
 
