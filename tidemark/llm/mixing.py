@@ -14,8 +14,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tidemark.functions.columns import count_rows
-from tidemark.operators.joins import lookup, sized
+from tidemark.llm.identity import content_hash, with_rows
+from tidemark.operators.joins import lookup
 from tidemark.operators.ordering import OrderedGroups, running_sum
 from tidemark.storage.scratch import Pinned, store
 
@@ -42,24 +42,24 @@ def plan_curriculum(docs: DataFrame, schedules: DataFrame, budget: Budget = Budg
     """Decide how often and when each row of `docs` (`doc_id`, `source`, `text`) is trained on.
 
     `schedules` has a `source` and its `weights`, an array; a single weight is constant. Returns per row
-    `doc_id`, `source`, its `size` in words, `source_size`, the source's `target`, the words `taken`, and
-    `positions`: a moment from 0 to 1 for each time that it is taken.
+    `doc_id`, `source`, its `size` in words, `source_size`, the source's `target`, the words `taken`,
+    `positions`, a moment from 0 to 1 for each time that it is taken, and the hash of its `content`.
 
     A target stops at `max_repeats` times the source, and the excess goes to the others by weight.
     Documents are taken whole, in an order fixed by the seed, so a source misses its target by half a
     document at most. The null source is a source like any other. Nothing is taken of texts without
     words, nor of sources without a schedule. Null and negative weights count as 0, and of several
-    schedules for a source the greatest holds. Repeated rows each count. Other columns are ignored.
+    schedules for a source the greatest holds. Repeated rows each count. Other columns only break ties.
     """
     # A struct, unlike a null, can be joined on.
     origin = F.struct("source").alias("origin")
-    sizes = store(docs.select("doc_id", origin, word_count(F.col("text")).alias("size")))
+    sizes = store(docs.select("doc_id", content_hash(), origin, word_count(F.col("text")).alias("size")))
     totals = sizes.rows.groupBy("origin").agg(F.sum("size").alias("source_size"))
     weights = schedules.groupBy(origin).agg(F.max("weights").alias("weights"))
     sources = _with_targets(_with_areas(totals.join(weights, "origin", "left")), budget)
 
     drawn = sizes.rows.withColumn("draw", F.xxhash64("doc_id", F.lit(budget.seed)))
-    in_order = OrderedGroups.sliced(drawn, ["origin"], ["draw", "doc_id", "size"])
+    in_order = OrderedGroups.sliced(drawn, ["origin"], ["draw", "doc_id", "content"])
     queued = in_order.with_running(before=running_sum(F.col("size"))).rows
     rows = lookup(queued, sources, ["origin"])
     # A copy is due when the demand reaches its middle, and is taken if the demand ever does.
@@ -72,22 +72,19 @@ def plan_curriculum(docs: DataFrame, schedules: DataFrame, budget: Budget = Budg
     due = F.filter(middles, lambda middle: (middle < F.col("target")) & (F.col("size") > 0))
     positions = F.transform(due, lambda middle: _moment(middle / F.col("target") * F.col("area")))
     taken = (F.size(due) * F.col("size")).alias("taken")
-    return rows.select(
-        "doc_id", "origin.source", "size", "source_size", "target", taken, positions.alias("positions")
+    return rows.withColumn("positions", positions).select(
+        "doc_id", "origin.source", "size", "source_size", "target", taken, "positions", "content"
     )
 
 
 def in_training_order(docs: DataFrame, plan: DataFrame) -> DataFrame:
     """The rows of `docs`, with their own columns, as often as `plan` takes them, range-sorted by position.
 
-    Ties go by `doc_id`. Rows that share an id are taken to be copies, of which one stands for all.
+    The plan must have been made from these `docs`. Ties go by `doc_id`. Rows that share an id, or have
+    none, each keep their own text and their own positions.
     """
-    key = F.struct("doc_id").alias("key")
-    steps = plan.select(key, F.explode("positions").alias("position"))
-    rows = docs.select(key, F.struct("*").alias("row"))
-    if not plan.groupBy("doc_id").agg(count_rows().alias("rows")).where(F.col("rows") > 1).isEmpty():
-        rows = rows.dropDuplicates(["key"])
-    return rows.join(sized(steps), "key").orderBy("position", "key").select("row.*")
+    steps = plan.select("doc_id", "content", F.explode("positions").alias("position"))
+    return with_rows(steps, docs).orderBy("position", "row.doc_id").select("row.*")
 
 
 def _with_areas(sources: DataFrame) -> DataFrame:

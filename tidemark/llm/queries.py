@@ -24,6 +24,7 @@ from tidemark.llm import (
     warc,
     wrappers,
 )
+from tidemark.llm.identity import content_hash, with_rows
 from tidemark.llm.set_signatures import Similarity
 from tidemark.operators.ordering import number_rows
 from tidemark.queries.tables import Tables
@@ -133,8 +134,18 @@ def balanced_shards(spark: SparkSession, sf_dir: str) -> DataFrame:
     )
 
 
-def shards_by_text(docs: DataFrame) -> DataFrame:
-    """Per row: `doc_id`, `size`, `text_crc32`, `shard` and `slot`. A null text has no bytes and no links."""
+def with_shards(docs: DataFrame) -> DataFrame:
+    """Every row of `docs` with its `shard` and `slot` added or replaced. Repeated rows get a slot each."""
+    rows = docs.drop("shard", "slot")
+    places = shards_by_text(rows, content_hash()).select("doc_id", "content", "shard", "slot")
+    return with_rows(places, rows).select("row.*", "shard", "slot")
+
+
+def shards_by_text(docs: DataFrame, *carried: Column) -> DataFrame:
+    """Per row: `doc_id`, `size`, `text_crc32`, the `carried` values, `shard` and `slot`.
+
+    A null text has no bytes and no links.
+    """
     text = F.col("text").cast("binary")
     content = F.coalesce(text, F.lit(b""))
     measured = store(
@@ -143,6 +154,7 @@ def shards_by_text(docs: DataFrame) -> DataFrame:
             (F.octet_length(content).cast("long") + _ROW_OVERHEAD_BYTES).alias("size"),
             F.crc32(content).alias("text_crc32"),
             F.unhex(F.md5(text)).alias("digest"),
+            *carried,
         )
     ).rows
     return sharding.assign_shards(
