@@ -3,12 +3,14 @@
 import html
 import random
 import re
+from collections import Counter
 
 import pytest
+from pyspark.sql import functions as F
 
 import corpus_pipeline
 from tests.llm.corpus import prose, with_clashes
-from tests.support import frame, tuples
+from tests.support import bag, frame, tuples
 from tidemark.llm import queries
 from tidemark.queries.tables import Tables
 
@@ -82,3 +84,15 @@ def test_queries_give_a_row_for_every_row(spark, sample_folder, query, table):
     assert sorted(tuples(query(spark, sample_folder), rows.columns[0])) == sorted(
         tuples(rows, rows.columns[0])
     )
+
+
+def test_rows_that_share_an_id_or_have_none_keep_their_own_texts(spark, any_plan):
+    rows = [(doc_id, f"text number {number}", "en", "web") for doc_id in (None, 7) for number in range(5)]
+    rows += [rows[0], (7, rows[5][1], "fr", "web"), (8, "one more text", None, "web")]
+    docs = frame(spark, rows, DOCUMENTS).withColumn("tags", F.create_map(F.lit("kind"), F.lit("note")))
+    columns = docs.columns[:4]
+    sharded = corpus_pipeline.assign_shards(spark, docs, "")
+    assert bag(sharded, *columns) == Counter(rows)
+    # One and a half times a source takes each of its rows once or twice.
+    mixed = bag(corpus_pipeline.mix_sources(spark, docs, ""), *columns)
+    assert all(times <= mixed[row] <= 2 * times for row, times in Counter(rows).items())
