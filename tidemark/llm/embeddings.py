@@ -2,7 +2,8 @@
 
 The top of the tree is a set of pivots, picked farthest first, each with the measured radius of the
 vectors nearest to it. Such a cell is cut into blocks of a bounded size, and each block has a tree of
-its own. Only blocks whose cells' radii leave a link possible meet in a task.
+its own. Only blocks whose cells' radii leave a link possible meet. The pairs of blocks are gathered
+into square tiles, so that a block travels once per tile and not once per partner.
 
 No bound prunes vectors that are spread evenly over many dimensions. All blocks then meet, and the
 work grows with the square of the rows, though in tasks of a fixed size.
@@ -13,6 +14,7 @@ from __future__ import annotations
 import math
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from itertools import combinations_with_replacement, groupby
 
 import numpy as np
 import pandas as pd
@@ -20,10 +22,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tidemark import tuning
-from tidemark.functions.columns import count_rows, local_rows
+from tidemark.functions.columns import count_rows, divide, local_rows
 from tidemark.llm.components import connected_components, smallest_reachable
 from tidemark.llm.cover_tree import MARGIN, CoverTree, chord, unit_vector
-from tidemark.llm.tasks import map_rows
+from tidemark.llm.tasks import map_rows, map_stream
 from tidemark.operators.joins import lookup, sized
 from tidemark.storage.scratch import Pinned, store
 
@@ -32,11 +34,15 @@ _SAMPLE_PER_PIVOT = 8
 
 @dataclass(frozen=True)
 class Closeness:
-    """Vectors link at a cosine of `threshold` or more. The other settings change only the plan."""
+    """Vectors link at a cosine of `threshold` or more. The other settings change only the plan.
+
+    A task holds twice `tile_blocks` blocks of about `block_rows` vectors at a time.
+    """
 
     threshold: float = 0.9
     block_rows: int = 2000
     max_pivots: int = 512
+    tile_blocks: int = 8
 
 
 def near_duplicate_groups(vectors: DataFrame, closeness: Closeness = Closeness()) -> DataFrame:
@@ -119,39 +125,45 @@ def _traverse(
 
     located = "point long, weight long, unit binary, cell int, distance double"
     placed = store(map_rows(points.rows.select("point", "weight", "vector"), place, located)).rows
-    cells = placed.groupBy("cell").agg(count_rows(), F.max("distance")).collect()
-    blocks = {cell: -(-size // closeness.block_rows) for cell, size, _ in cells}
+    sizes, radii = np.zeros(len(pivots), int), np.full(len(pivots), -np.inf)
+    for cell, size, radius in placed.groupBy("cell").agg(count_rows(), F.max("distance")).collect():
+        sizes[cell], radii[cell] = size, radius
+    # Blocks are numbered cell by cell.
+    parts = -(-sizes // closeness.block_rows)
+    starts, ends = (np.cumsum(parts) - parts).tolist(), np.cumsum(parts).tolist()
 
     def build(block: pd.DataFrame) -> pd.DataFrame:
         units = np.frombuffer(b"".join(block["unit"]), np.float64).reshape(-1, dimensions)
         tree = CoverTree.build(block["point"].to_numpy(), block["weight"].to_numpy(), units, threshold)
-        return pd.DataFrame([(block["cell"].iloc[0], block["part"].iloc[0], tree.to_bytes())])
-
-    parts = F.lit([blocks.get(cell, 1) for cell in range(len(pivots))])[F.col("cell")]
-    cut = placed.withColumn("part", F.pmod(F.xxhash64("point"), parts).cast("int"))
-    trees = store(cut.groupBy("cell", "part").applyInPandas(build, "cell int, part int, tree binary")).rows
-
-    gaps = chord(pivots @ pivots.T)
-    meetings = [
-        (cell, blocks[cell], other, blocks[other])
-        for cell, _, radius in cells
-        for other, _, other_radius in cells
-        if cell <= other and gaps[cell, other] - radius - other_radius <= chord(threshold) + MARGIN
-    ]
-    tiles = _block_pairs(local_rows(spark, meetings, "cell int, parts int, other_cell int, other_parts int"))
-    same = (F.col("cell") == F.col("other_cell")) & (F.col("part") == F.col("other_part"))
-    paired = tiles.join(trees.hint("merge"), ["cell", "part"]).join(
-        trees.toDF("other_cell", "other_part", "other_tree").hint("merge"), ["other_cell", "other_part"]
-    )
-
-    def meet(data, other_data, is_same):
-        tree, other = CoverTree.from_bytes(data), CoverTree.from_bytes(other_data)
-        rows, columns, linked = tree.links(other, threshold)
-        if is_same:
-            linked &= rows[:, None] < columns
-        return report(tree.ids[rows], tree.weights[rows], other.ids[columns], other.weights[columns], linked)
-
-    return map_rows(paired.select("tree", "other_tree", same), meet, schema)
+        return pd.DataFrame([(block["block"].iloc[0], block["cell"].iloc[0], tree.to_bytes())])
+
+    start, end = F.lit(starts)[F.col("cell")], F.lit(ends)[F.col("cell")]
+    cut = placed.withColumn("block", start + F.pmod(F.xxhash64("point"), end - start))
+    trees = store(cut.groupBy("block").applyInPandas(build, "block long, cell int, tree binary")).rows
+
+    may_link = np.triu(chord(pivots @ pivots.T) - radii[:, None] - radii <= chord(threshold) + MARGIN)
+    meetings = [(starts[one], ends[one], starts[other], ends[other]) for one, other in np.argwhere(may_link)]
+    ranges = local_rows(spark, meetings, "start long, end long, other_start long, other_end long")
+    side = closeness.tile_blocks
+    tiled = _tiles(ranges, side).join(trees.hint("merge"), "block")
+
+    def meet(rows):
+        for tile, members in groupby(rows, key=lambda row: row[:2]):
+            blocks = [(block, cell, CoverTree.from_bytes(data)) for *_, block, cell, data in members]
+            for (block, cell, tree), (to, to_cell, other) in combinations_with_replacement(blocks, 2):
+                if (block // side, to // side) == tile and may_link[cell, to_cell]:
+                    own, others, linked = tree.links(other, threshold)
+                    if block == to:
+                        linked &= own[:, None] < others
+                    yield from report(
+                        tree.ids[own], tree.weights[own], other.ids[others], other.weights[others], linked
+                    )
+
+    # Dealing the tiles in turn is more even than hashing them, as they are few and large.
+    tasks, across = tuning.partitions(spark), F.col("across")
+    task = F.pmod(divide(across * (across + 1), 2) + F.col("down"), F.lit(tasks)).cast("int")
+    dealt = tiled.repartitionById(tasks, task).sortWithinPartitions("down", "across", "block")
+    return map_stream(dealt.select("down", "across", "block", "cell", "tree"), meet, schema)
 
 
 def _pivots(points: Pinned, closeness: Closeness) -> np.ndarray:
@@ -166,12 +178,20 @@ def _pivots(points: Pinned, closeness: Closeness) -> np.ndarray:
     return sample[chosen]
 
 
-def _block_pairs(meetings: DataFrame) -> DataFrame:
-    """Open pairs of cells into pairs of their blocks."""
-    halves = meetings.withColumn("part", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
-    spread = halves.repartition(tuning.partitions(meetings.sparkSession), "cell", "part", "other_cell")
-    first = F.when(F.col("cell") == F.col("other_cell"), F.col("part")).otherwise(0)
-    return spread.withColumn("other_part", F.explode(F.sequence(first, F.col("other_parts") - 1)))
+def _tiles(ranges: DataFrame, side: int) -> DataFrame:
+    """For pairs of ranges of blocks that meet, each `block` that each tile (`down`, `across`) needs."""
+    halves = ranges.withColumn("one", F.explode(F.sequence("start", F.col("end") - 1)))
+    spread = halves.repartition(tuning.partitions(ranges.sparkSession), "one")
+    others = F.sequence(F.greatest("one", "other_start"), F.col("other_end") - 1)
+    return (
+        spread.withColumn("other", F.explode(others))
+        .select(
+            divide(F.col("one"), side).alias("down"),
+            divide(F.col("other"), side).alias("across"),
+            F.explode(F.array("one", "other")).alias("block"),
+        )
+        .distinct()
+    )
 
 
 def _summarise(ids, weights, other_ids, other_weights, linked) -> Iterator[tuple[int, int, int]]:
