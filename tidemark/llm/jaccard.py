@@ -25,7 +25,7 @@ from tidemark.llm import set_signatures
 from tidemark.llm.components import connected_components
 from tidemark.llm.set_signatures import DELETION, FLAG_BITS, PARITY_WORDS, VISITING, WIDE, Bands, Similarity
 from tidemark.llm.tasks import map_rows, map_stream
-from tidemark.operators.joins import lookup, sized
+from tidemark.operators.joins import lookup, salted_join, sized
 from tidemark.storage.scratch import Pinned, store
 
 # A key that fills a task shows about this often in the sample that looks for such keys.
@@ -207,9 +207,9 @@ def _verified(pairs: Pinned, texts: DataFrame, similarity: Similarity) -> DataFr
     """The pairs that link, judged on their words and not on hashes."""
     wanted = pairs.rows.select(F.explode(F.array("a", "b")).alias("id")).distinct()
     needed = store(texts.join(sized(wanted), "id", "left_semi")).rows
-    with_texts = pairs.rows.join(needed.toDF("a", "first").hint("merge"), "a").join(
-        needed.toDF("b", "second").hint("merge"), "b"
-    )
+    # A hub is one end of a pair with each of its near copies, and may be either end.
+    with_first = salted_join(pairs.rows, needed.toDF("a", "first"), ["a"], at_most=pairs.count)
+    with_texts = salted_join(with_first, needed.toDF("b", "second"), ["b"], at_most=pairs.count)
 
     def verify(rows):
         shingles = functools.lru_cache(maxsize=16)(similarity.shingles)
