@@ -124,9 +124,10 @@ def list_payloads(records: DataFrame) -> DataFrame:
         "page_id", "record_type", "refers_to_record"
     )
     targets = responses.select(
-        F.col("record_id").alias(
-            "refers_to_record"
-        ), F.col("page_id").alias("refers_to"), "payload_bytes", "payload_digest"
+        F.col("record_id").alias("refers_to_record"),
+        F.col("page_id").alias("refers_to"),
+        "payload_bytes",
+        "payload_digest",
     )
     referred = targets.join(revisits.select("refers_to_record").distinct(), "refers_to_record", "left_semi")
     resolved = lookup(revisits, store(referred.distinct()), ["refers_to_record"], "left")
