@@ -118,7 +118,7 @@ def late_records(jobs: DataFrame, commits: DataFrame, records: DataFrame) -> Dat
     readers = jobs.select("job_id", "feed_id").join(reach, "job_id")
     could_be_late = (F.col("ts") <= F.col("_peak")) & (F.col("arrived_at") > F.col("_since"))
     candidates = lookup(records, readers, ["feed_id"], where=could_be_late).drop("_peak", "_since")
-    placed = as_of(candidates, offsets.rows, ["job_id"], at="arrived_at", since="committed_at")
+    placed = as_of(candidates, offsets, ["job_id"], at="arrived_at", since="committed_at")
     return placed.where(F.col("ts") <= F.col("offset_value")).drop("committed_at")
 
 

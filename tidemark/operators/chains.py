@@ -137,10 +137,12 @@ def _walk_blocks(blocks: DataFrame, states: DataFrame, width: int, last_step_onl
     A state is a chain of chunks of `chunk_size` that goes on at `first_row` and ends at `end_row`.
     A block with many states is copied into several lanes, so that each task's output is bounded.
     """
-    states = checkpoint(states.withColumn("block", _block(width)))
+    pinned = pin(states.withColumn("block", _block(width)))
+    states = pinned.rows
     rows_ahead = F.least(F.col("end_row") - F.col("first_row"), F.lit(width))
     steps = divide(rows_ahead, F.col("chunk_size")) + 1
-    lanes = sized(states.groupBy("block").agg(divide_up(F.sum(steps), 2 * width).alias("lanes")))
+    per_block = states.groupBy("block").agg(divide_up(F.sum(steps), 2 * width).alias("lanes"))
+    lanes = sized(pinned.reduced(per_block))
     ties = blocks.join(lanes, "block").select(
         "block", F.explode(F.sequence(F.lit(0), F.col("lanes") - 1)).alias("lane"), "cursor", "last_row"
     )

@@ -99,24 +99,24 @@ def narrowed(stored: DataFrame, keys: Pinned) -> DataFrame:
     return stored.join(F.broadcast(keys.rows), keys.rows.columns, "left_semi")
 
 
-def split_crowded(side: DataFrame, by: Sequence[str]) -> tuple[Pinned, Pinned | None]:
+def split_crowded(side: DataFrame | Pinned, by: Sequence[str]) -> tuple[Pinned, Pinned | None]:
     """Split a join side into keys with few rows, and crowded keys (None if there are none).
 
     Joining on a crowded key would pair everything with everything, so callers sort those instead.
     """
-    limit = tuning.fan_out(side.sparkSession)
-    sizes = side.groupBy(*by).agg(count_rows().alias("_partners"))
-    crowded_keys = pin(sizes.where(F.col("_partners") > limit).select(*by))
+    side = _pinned(side)
+    sizes = side.rows.groupBy(*by).agg(count_rows().alias("_partners"))
+    crowded_keys = pin(sizes.where(F.col("_partners") > tuning.fan_out(sizes.sparkSession)).select(*by))
     if crowded_keys.count == 0:
-        return pin(side), None
-    few = lookup(side, crowded_keys, by, "left_anti")
-    return pin(few), pin(lookup(side, crowded_keys, by, "left_semi"))
+        return side, None
+    few = lookup(side.rows, crowded_keys, by, "left_anti")
+    return pin(few), pin(lookup(side.rows, crowded_keys, by, "left_semi"))
 
 
-def as_of(rows: DataFrame, marks: DataFrame, by: Sequence[str], at: str, since: str) -> DataFrame:
+def as_of(rows: DataFrame, marks: DataFrame | Pinned, by: Sequence[str], at: str, since: str) -> DataFrame:
     """Give each row the last mark of its key whose `since` is strictly before the row's `at`.
 
-    Marks are unique in `by` and `since`. Rows without such a mark are left out.
+    Marks are unique in `by` and `since`, a number or a time. Rows without such a mark are left out.
     """
     few, crowded = split_crowded(marks, by)
     if not fits_broadcast(few):
@@ -124,12 +124,12 @@ def as_of(rows: DataFrame, marks: DataFrame, by: Sequence[str], at: str, since:
         rows = checkpoint(rows)
     until = F.lead(since).over(Window.partitionBy(*by).orderBy(since))
     in_force = (F.col(at) > F.col(since)) & F.coalesce(F.col(at) <= F.col("_until"), F.lit(True))
-    joined = lookup(rows, few.rows.withColumn("_until", until), by, where=in_force).drop("_until")
+    joined = lookup(rows, few.with_columns(_until=until), by, where=in_force).drop("_until")
     if crowded is None:
         return joined
 
-    values = [since, *(name for name in marks.columns if name not in (*by, since))]
-    waiting = checkpoint(lookup(rows, crowded.rows.select(*by).distinct(), by, "left_semi"))
+    values = [since, *(name for name in few.rows.columns if name not in (*by, since))]
+    waiting = checkpoint(lookup(rows, crowded.reduced(crowded.rows.select(*by).distinct()), by, "left_semi"))
     timeline = waiting.withColumn("_is_mark", F.lit(False)).unionByName(
         crowded.rows.select(
             *by,

@@ -68,8 +68,12 @@ class Pinned:
         """The same columns under new names."""
         return replace(self, rows=self.rows.toDF(*names))
 
+    def reduced(self, rows: DataFrame) -> Pinned:
+        """A filter or summary of these rows that is no larger. The count and size then are bounds."""
+        return replace(self, rows=rows)
+
     def with_columns(self, **numbers: Column) -> Pinned:
-        """Add numeric columns."""
+        """Add columns of a fixed width, such as numbers and times."""
         size = self.size + self.count * len(numbers) * _FIELD_BYTES
         return replace(self, rows=self.rows.withColumns(numbers), size=size)
 
