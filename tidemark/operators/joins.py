@@ -10,13 +10,14 @@ from pyspark.sql import functions as F
 from tidemark import tuning
 from tidemark.functions.columns import column, count_rows, divide, divide_up
 from tidemark.operators.ordering import OrderedGroups, running_max
-from tidemark.storage.scratch import Pinned, checkpoint, pin
+from tidemark.storage.scratch import Pinned, checkpoint, pin, row_bytes
 
 # Salted pieces land in tasks by hash. Several small ones per task even out better than one large.
 _PIECES_PER_TASK = 4
 
 _ROWS_PER_BUCKET = 128
 _BUCKETS_PER_STRETCH = 4096
+_BUCKET_NUMBER_BYTES = 16
 
 
 def fits_broadcast(side: Pinned) -> bool:
@@ -155,7 +156,14 @@ def rows_in_spans(numbered: DataFrame, spans: DataFrame) -> DataFrame:
     """
     first = divide(F.col("first_row"), _ROWS_PER_BUCKET)
     last = divide(F.col("last_row"), _ROWS_PER_BUCKET)
-    pinned = pin(spans, stretched=F.count_if(last - first >= _BUCKETS_PER_STRETCH))
+    # The buckets are measured along with the spans, and so need no copy of their own.
+    per_span = last - first + 1
+    pinned = pin(
+        spans,
+        stretched=F.count_if(per_span > _BUCKETS_PER_STRETCH),
+        buckets=F.sum(per_span),
+        bucket_bytes=F.sum(per_span * (row_bytes(spans) + _BUCKET_NUMBER_BYTES)),
+    )
     every_stretch = F.explode(F.sequence(first, last, F.lit(_BUCKETS_PER_STRETCH)))
     stretches = pinned.rows.withColumn("_stretch", every_stretch)
     if pinned.measures["stretched"]:
@@ -164,7 +172,8 @@ def rows_in_spans(numbered: DataFrame, spans: DataFrame) -> DataFrame:
     buckets = stretches.withColumn("_bucket", F.explode(F.sequence("_stretch", stretch_end))).drop("_stretch")
     bucketed = numbered.withColumn("_bucket", divide(F.col("row_no"), _ROWS_PER_BUCKET))
     inside = F.col("row_no").between(F.col("first_row"), F.col("last_row"))
-    return bucketed.join(sized(buckets), "_bucket").where(inside).drop("_bucket")
+    measured = Pinned(buckets, pinned.measures["buckets"] or 0, pinned.measures["bucket_bytes"] or 0, {})
+    return bucketed.join(sized(measured), "_bucket").where(inside).drop("_bucket")
 
 
 def _pinned(side: DataFrame | Pinned) -> Pinned:

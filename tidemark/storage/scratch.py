@@ -97,9 +97,13 @@ def measure(stored: DataFrame, **measures: Column) -> Pinned:
     return _pinned(stored, stored.agg(*_aggregates(stored, measures)).first().asDict())
 
 
+def row_bytes(rows: DataFrame) -> Column:
+    """A generous estimate of the bytes of each row."""
+    return sum((_bytes_of(field) for field in rows.schema), F.lit(0).cast("long"))
+
+
 def _aggregates(rows: DataFrame, measures: dict[str, Column]) -> list[Column]:
-    row_bytes = sum((_bytes_of(field) for field in rows.schema), F.lit(0).cast("long"))
-    named = {"_count": count_rows(), "_size": F.sum(row_bytes), **measures}
+    named = {"_count": count_rows(), "_size": F.sum(row_bytes(rows)), **measures}
     return [value.alias(name) for name, value in named.items()]
 
 
