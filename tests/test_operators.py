@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.support import bag, frame, nulls_first, plan_of, tuples
-from tidemark.operators.joins import as_of, lookup, rows_in_spans, unseen
+from tidemark.operators.joins import as_of, lookup, rows_in_spans, salted_join, unseen
 from tidemark.operators.ordering import (
     OrderedGroups,
     neighbour,
@@ -119,3 +119,13 @@ def test_spans_get_exactly_their_rows(spark, any_plan):
     paired = rows_in_spans(numbered, frame(spark, spans, "name string, first_row bigint, last_row bigint"))
     found = paired.groupBy("name").agg(F.min("row_no"), F.max("row_no"), F.count("row_no"))
     assert bag(found) == Counter((*span, span[2] - span[1] + 1) for span in spans)
+
+
+def test_a_salted_join_spreads_a_hot_key_and_keeps_every_row(spark, split_plans):
+    pairs = [(0 if number % 2 else number, number) for number in range(200)]
+    rows = frame(spark, pairs, "key long, number long").repartition(8)
+    side = frame(spark, [(key, -key) for key in range(200)], "key long, value long")
+    joined = salted_join(rows, side, ["key"])
+    assert bag(joined) == {(key, number, -key): 1 for key, number in pairs}
+    assert "_salt" in plan_of(joined)
+    assert "_salt" not in plan_of(salted_join(rows.limit(5), side, ["key"], at_most=5))
