@@ -37,10 +37,12 @@ def test_groups_equal_those_of_all_pairs(spark, any_plan, dimensions):
     ]
 
 
-def test_pairs_are_exactly_those_at_the_threshold(spark):
+@pytest.mark.parametrize("tile_blocks", [1, 3])
+def test_pairs_are_exactly_those_at_the_threshold(spark, tile_blocks):
     vectors = np.unique(clustered(4), axis=0)
     expected = np.argwhere(np.triu(unit(vectors) @ unit(vectors).T >= 0.97, 1)).tolist()
-    found = near_duplicate_pairs(table(spark, enumerate(vectors.tolist())), Closeness(0.97, block_rows=30))
+    closeness = Closeness(0.97, block_rows=30, tile_blocks=tile_blocks)
+    found = near_duplicate_pairs(table(spark, enumerate(vectors.tolist())), closeness)
     assert sorted(tuples(found)) == sorted(map(tuple, expected))
 
 
