@@ -66,6 +66,44 @@ def test_repeats_equal_those_of_all_pairs(spark, any_plan, tolerance):
     assert set(tuples(lines.repeated_lines(documents(spark, rows), tolerance))) == expected
 
 
+def test_the_edits_allowed_grow_with_the_length(spark):
+    dice, rows, expected = random.Random(2), [], set()
+    for length in (89, 90, 119, 120, 149, 150, 629, 3000):
+        for letters in (LETTERS, "abcdefghé🌱"):
+            for extra in (0, 1):
+                # Made-up lines, with a foreign letter put in or over at even distances.
+                base, edits = "".join(dice.choices(letters, k=length)), length // 30 + extra
+                for replaces in (0, 1):
+                    base = base[::-1]
+                    changed = list(base)
+                    for edit in range(edits):
+                        place = (2 * edit + 1) * length // (2 * edits)
+                        changed[place] = "#" if replaces else "#" + changed[place]
+                    pair = dice.sample([base, "".join(changed)], 2)
+                    rows.append((len(rows), "\n".join(pair)))
+                    if not extra:
+                        expected.add((len(rows) - 1, 1, False))
+    assert set(tuples(lines.repeated_lines(documents(spark, rows)))) == expected
+
+
+@pytest.mark.parametrize("chars_per_edit", [4, 12])
+def test_long_repeats_equal_those_of_all_pairs(spark, any_plan, chars_per_edit):
+    dice = random.Random(3)
+    bases = ["".join(dice.choices(LETTERS, k=length)) for length in (14, 17, 46, 49, 60, 90)] + ["ab" * 30]
+    texts = list(dict.fromkeys(mistyped(dice, dice.choice(bases), dice.randrange(12)) for _ in range(90)))
+
+    def match(one, other):
+        allowed = min(len(one), len(other)) // chars_per_edit
+        return abs(len(one) - len(other)) <= allowed and edit_distance(one, other) <= allowed
+
+    expected = {
+        (no, 0, False) for no, text in enumerate(texts) if any(match(text, other) for other in texts[:no])
+    }
+    assert 15 < len(expected) < len(texts) - len(bases)
+    tolerance = lines.Tolerance(chars_per_edit=chars_per_edit)
+    assert set(tuples(lines.repeated_lines(documents(spark, list(enumerate(texts))), tolerance))) == expected
+
+
 def test_dropping_leaves_odd_rows_and_other_columns_alone(spark):
     long = "long " * 20_000
     rows = [

@@ -26,6 +26,11 @@ def banded_distance(one: Column, other: Column, band: int) -> Column:
     return _let(long, lambda rows: _let(short, lambda columns: _distance(rows, columns, band)))
 
 
+def is_within(one: Column, other: Column, edits: Column) -> Column:
+    """Whether two texts are at most `edits` apart in code points, for bands of any width."""
+    return F.call_function("levenshtein", one, other, edits.cast("int")) >= 0
+
+
 def letter_parity(text: Column) -> Column:
     """64 bits, of which one edit flips two at most."""
     return F.aggregate(

@@ -3,7 +3,8 @@
 A line that allows t edits is cut into t + 1 segments, one of which any match must hold unchanged.
 The segments are indexed by line length and number, and each line probes with just those of its
 substrings that could be such a segment of a line no longer than itself. Only hashes are shuffled
-until it is known which lines meet. See Li, Deng, Wang and Feng, "Pass-Join".
+until it is known which lines meet. See Li, Deng, Wang and Feng, "Pass-Join". Lines that allow many
+edits would take too many such probes, and meet in `long_lines` instead.
 """
 
 from __future__ import annotations
@@ -15,6 +16,7 @@ from pyspark.sql import functions as F
 
 from tidemark.functions.columns import compute_once, count_rows, divide
 from tidemark.llm.edit_distance import banded_distance, letter_parity
+from tidemark.llm.long_lines import FEWEST_EDITS, long_repeats
 from tidemark.operators.joins import lookup, sized
 from tidemark.storage.scratch import store
 
@@ -23,17 +25,23 @@ _PLACE = ["doc_id", "line_no"]
 
 @dataclass(frozen=True)
 class Tolerance:
-    """Lines match within one edit per `chars_per_edit` characters of the shorter, and `max_edits` at most."""
+    """Lines match within one edit per `chars_per_edit` characters of the shorter, and any `max_edits`."""
 
-    max_edits: int = 2
+    max_edits: int | None = None
     chars_per_edit: int = 30
 
     def __post_init__(self):
-        if self.max_edits < 1 or self.chars_per_edit < 2:
+        if (self.max_edits is not None and self.max_edits < 1) or self.chars_per_edit < 2:
             raise ValueError("an edit must be allowed, and take two characters or more")
 
     def edits(self, length: Column) -> Column:
-        return F.least(divide(length, self.chars_per_edit), F.lit(self.max_edits))
+        edits = divide(length, self.chars_per_edit)
+        return edits if self.max_edits is None else F.least(edits, F.lit(self.max_edits))
+
+    @property
+    def probed_edits(self) -> int:
+        """The most edits that a line found by `probes` allows."""
+        return min(self.max_edits or FEWEST_EDITS, FEWEST_EDITS - 1)
 
     def probes(self) -> list[tuple[int, int, int, int]]:
         """Each (edits allowed, characters by which the match is shorter, segment, shift of its start).
@@ -43,7 +51,7 @@ class Tolerance:
         """
         return [
             (edits, shorter, segment, shift)
-            for edits in range(1, self.max_edits + 1)
+            for edits in range(1, self.probed_edits + 1)
             for shorter in range(edits + 1)
             for segment in range(edits + 1)
             for shift in range(
@@ -63,7 +71,10 @@ def repeated_lines(docs: DataFrame, tolerance: Tolerance = Tolerance()) -> DataF
     exact = store(_exact_repeats(texts)).rows
     fresh = _without(texts, exact).select("doc_id", "lines", F.explode("kept").alias("line_no"))
     lines = fresh.select(*_PLACE, F.col("lines")[F.col("line_no")].alias("line"))
-    near = _near_repeats(lines.where(_has_content(F.col("line"))), tolerance)
+    lines, length = lines.where(_has_content(F.col("line"))), F.length("line")
+    short = lines.where(tolerance.edits(length - tolerance.probed_edits) <= tolerance.probed_edits)
+    long = long_repeats(lines.withColumn("edits", tolerance.edits(length)), tolerance.chars_per_edit)
+    near = _short_repeats(short, tolerance).unionByName(long).distinct()
     return exact.withColumn("is_exact", F.lit(True)).unionByName(near.withColumn("is_exact", F.lit(False)))
 
 
@@ -129,8 +140,8 @@ def _substrings(lines: DataFrame, tolerance: Tolerance) -> DataFrame:
     )
 
 
-def _near_repeats(lines: DataFrame, tolerance: Tolerance) -> DataFrame:
-    """The distinct `lines` that match an earlier one. The semi join stops at a line's first match."""
+def _short_repeats(lines: DataFrame, tolerance: Tolerance) -> DataFrame:
+    """The `lines` whose probes find an earlier match. The semi join stops at a line's first match."""
     keys = _substrings(lines, tolerance).drop("line")
     met = keys.groupBy("key").agg((F.max("indexed") & (count_rows() > 1)).alias("met"))
     hits = lookup(keys, store(met.where("met").select("key")), ["key"], "left_semi")
@@ -150,6 +161,6 @@ def _near_repeats(lines: DataFrame, tolerance: Tolerance) -> DataFrame:
         & (y["place"] < x["place"])
     )
     matches = F.when(
-        may_match, banded_distance(x["line"], y["line"], tolerance.max_edits) <= edits
+        may_match, banded_distance(x["line"], y["line"], tolerance.probed_edits) <= edits
     ).otherwise(False)
-    return lookup(side("x"), store(side("y")), ["key"], "left_semi", matches).select("x.place.*").distinct()
+    return lookup(side("x"), store(side("y")), ["key"], "left_semi", matches).select("x.place.*")

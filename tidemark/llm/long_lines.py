@@ -1,0 +1,120 @@
+"""Find the lines that repeat an earlier one within many edits, in Spark functions alone.
+
+Trying every length and shift of a segment takes probes by the cube of the edits. Here the text itself
+says where a *gram* starts: at a space, or where none follows for a while. Grams that do not overlap
+are a line's segments. It has more of them than it allows edits, and each edit spoils one at most, so
+any match holds the others among its own grams. The rarest segments are looked up.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from tidemark import tuning
+from tidemark.functions.columns import count_rows
+from tidemark.llm.edit_distance import is_within
+from tidemark.operators.joins import lookup, sized
+from tidemark.storage.scratch import Pinned, store
+
+# Lines that allow fewer edits are too short for grams that tell them apart.
+FEWEST_EDITS = 4
+
+# A band of lengths is this many times as wide as the edits that its lines allow.
+_BAND_WIDTH = 6
+
+_PLACE = ["doc_id", "line_no"]
+# Rows that share an id may have different lines in one place.
+_LINE = [*_PLACE, "print"]
+
+
+def long_repeats(lines: DataFrame, chars_per_edit: int) -> DataFrame:
+    """The places of the `lines` that match an earlier one, both allowing `FEWEST_EDITS` or more.
+
+    `lines` has `doc_id`, `line_no`, `line` and its `edits`, at most one per `chars_per_edit` characters.
+    A place may come more than once.
+    """
+    long = lines.where(F.col("edits") >= FEWEST_EDITS).withColumns(
+        {"print": F.xxhash64("line"), "length": F.length("line")}
+    )
+    wanted = store(_wanted_keys(long, chars_per_edit))
+    suspects = store(long.join(sized(store(wanted.rows.select(*_LINE).distinct())), _LINE).distinct())
+    described = F.struct(*_LINE, "length", "edits")
+    sought = store(wanted.rows.select(F.explode("keys").alias("key"), described.alias("x")).distinct())
+    grams = _grams(suspects.rows, chars_per_edit).select("key", described.alias("y"))
+    keys = store(sought.rows.select("key").distinct())
+    held = store(lookup(grams, keys, ["key"], "left_semi").distinct())
+
+    # Most of a family of near copies match its first line, and then need not meet each other.
+    firsts = store(held.rows.groupBy("key").agg(F.min("y").alias("y")))
+    settled = store(_matched(sought.rows, firsts, suspects))
+    unsettled = lookup(sought.rows.select("*", "x.doc_id", "x.line_no"), settled, _PLACE, "left_anti")
+    return settled.rows.unionByName(_matched(unsettled.select("key", "x"), held, suspects))
+
+
+def _gram_pattern(chars_per_edit: int) -> str:
+    """Every stretch of `room` characters holds a gram, and a line has more such stretches than edits."""
+    room = chars_per_edit * FEWEST_EDITS // (FEWEST_EDITS + 1)
+    word = max(1, room * 5 // 12)
+    width = room - word + 1
+    return f"(?s)( .{{{width - 1}}}|[^ ]{{{word}}}.{{{width - word}}})"
+
+
+def _banded(lines: DataFrame, chars_per_edit: int) -> DataFrame:
+    """Each line in its own `band` of lengths, and in any other where a longer match may lie."""
+
+    def band(length: Column) -> Column:
+        return F.floor(F.log(length) * (chars_per_edit / _BAND_WIDTH))
+
+    bands = F.sequence(band(F.col("length")), band(F.col("length") + F.col("edits")))
+    return lines.withColumn("band", F.explode(bands))
+
+
+def _grams(lines: DataFrame, chars_per_edit: int) -> DataFrame:
+    """A row per band and gram of each line, with the `key` of the two."""
+    overlapping = F.regexp_extract_all("line", F.lit(f"(?={_gram_pattern(chars_per_edit)})"))
+    grams = _banded(lines, chars_per_edit).withColumn("gram", F.explode(overlapping))
+    return grams.withColumn("key", F.xxhash64("band", "gram"))
+
+
+def _wanted_keys(lines: DataFrame, chars_per_edit: int) -> DataFrame:
+    """Per line and band in which it can have a match: the `keys` of which any match there holds one.
+
+    These are its rarest segments, one more than its edits, less those that no other line holds.
+    """
+    counts = _grams(lines, chars_per_edit).groupBy("key").agg(count_rows().alias("holders"))
+    shared = store(counts.where(F.col("holders") > 1))
+    cut = _banded(lines, chars_per_edit).withColumn(
+        "segments", F.regexp_extract_all("line", F.lit(_gram_pattern(chars_per_edit)))
+    )
+    kept = [*_LINE, "length", "edits", "band", "spare"]
+    # No line is without segments, but for an inner explode Spark would cut it again to make sure.
+    segments = (
+        cut.withColumn("spare", F.size("segments") - F.col("edits") - 1)
+        .select(*kept, F.posexplode_outer("segments").alias("number", "gram"))
+        .select(*kept, "number", F.xxhash64("band", "gram").alias("key"))
+    )
+    met = lookup(segments, shared, ["key"]).groupBy(*kept).agg(
+        F.sort_array(F.collect_set(F.struct("holders", "key", "number"))).alias("met")
+    )
+    needed = F.size("met") - F.col("spare")
+    return met.where(needed > 0).select(
+        *_LINE, "length", "edits", F.slice("met.key", 1, needed.cast("int")).alias("keys")
+    )
+
+
+def _matched(sought: DataFrame, held: Pinned, texts: Pinned) -> DataFrame:
+    """The places of the lines `x` that match an earlier line `y` with the same `key`."""
+    x, y = F.col("x"), F.col("y")
+    edits = F.least(x["edits"], y["edits"])
+    is_earlier = F.struct(*(y[name] for name in _PLACE)) < F.struct(*(x[name] for name in _PLACE))
+    may_match = is_earlier & (F.abs(x["length"] - y["length"]) <= edits)
+    met = lookup(sought, held, ["key"], where=may_match).select("x", "y")
+    pairs = store(met.repartition(tuning.partitions(met.sparkSession), "x", "y").distinct()).rows
+    for side in ("x", "y"):
+        text = texts.rows.select(
+            F.struct(*_LINE, "length", "edits").alias(side), F.col("line").alias(f"{side}_line")
+        )
+        pairs = lookup(pairs, texts.reduced(text), [side])
+    matches = pairs.where(is_within(F.col("x_line"), F.col("y_line"), edits))
+    return matches.select("x.doc_id", "x.line_no").distinct()

@@ -56,7 +56,7 @@ def chat_digests(turns: DataFrame) -> DataFrame:
 
 
 def deduplicated_lines(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Every document without the lines that an earlier one has, exactly or within two edits."""
+    """Every document without the lines that an earlier one has, up to one edit per 30 characters."""
     cleaned = lines.drop_repeated_lines(Tables(spark, sf_dir)["documents"].select("doc_id", "text"))
     return cleaned.select("doc_id", "text", "lines_removed")
 
