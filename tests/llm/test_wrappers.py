@@ -55,6 +55,20 @@ def test_templates_go_and_articles_stay_whole(spark, any_plan):
     assert extracted(spark, rows) == expected
 
 
+@pytest.mark.parametrize("layout", [marked_page, unmarked_page])
+def test_a_text_that_many_pages_share_erases_no_other(spark, layout):
+    dice = random.Random(7)
+    stories = [(prose(dice, 4), [prose(dice, 30), prose(dice, 30)]) for _ in range(10)]
+    stubs = [(f"Stub {number}", ["This page has not been written yet."]) for number in range(60)]
+    rows = [
+        (page_id, f"https://a.example.com/{page_id}", layout(dice, *story))
+        for page_id, story in enumerate([*stories, *stubs])
+    ]
+    texts = dict(extracted(spark, rows).keys())
+    for page_id, (title, paragraphs) in enumerate(stories):
+        assert texts[page_id] == "\n".join([title, *paragraphs])
+
+
 def test_odd_pages_have_a_defined_text(spark):
     long = "word " * 100_000
     cases = [

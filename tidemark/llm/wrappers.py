@@ -2,7 +2,8 @@
 
 Every page of a host is aligned with the host's largest page, whose nodes are the *slots*. A slot
 that says the same on page after page is template; one that varies holds content. Since adverts and
-comments vary too, the page's own markup then narrows the varying slots down to the article.
+comments vary too, the page's own markup then narrows the varying slots down to the article. In a slot
+that does both, only the texts that repeat are template.
 """
 
 from __future__ import annotations
@@ -21,8 +22,8 @@ from tidemark.llm.tasks import map_rows, map_stream
 from tidemark.operators.joins import lookup
 from tidemark.storage.scratch import store
 
-# How many different stories each text of a slot must go with, on average, to make it template. Within
-# a marked article, where two stories may well share a heading, the proof must be stronger.
+# How many different stories a text, and the texts of its slot on average, must go with to be template.
+# Within a marked article, where two stories may well share a heading, the proof must be stronger.
 _STORIES_PER_TEXT = 2
 _STORIES_PER_ARTICLE_TEXT = 5
 
@@ -33,7 +34,10 @@ _WRAPPING_TAGS = ("article", "div", "form", "main", "section")
 
 
 def induce_wrappers(pages: DataFrame) -> DataFrame:
-    """Per `host` of `pages` (`url`, `html`): the `model` tree, and its slots that are `template`."""
+    """Per `host` of `pages` (`url`, `html`): the `model` tree, and what is `template` in it.
+
+    That is a slot if all of its texts repeat, and else each of the slot's texts that does.
+    """
     hosted = _hosted(pages).where(F.col("host").isNotNull() & F.col("html").isNotNull())
     ranked = hosted.withColumn("rank", F.struct(F.octet_length("html"), F.xxhash64("html")))
     largest = ranked.groupBy("host").agg(F.max("rank").alias("rank"))
@@ -60,11 +64,17 @@ def induce_wrappers(pages: DataFrame) -> DataFrame:
         rows_per_batch=4096,
     )
     texts = said.distinct().groupBy("host", "slot", "in_article", "text").agg(count_rows().alias("stories"))
-    slots = texts.groupBy("host", "slot", "in_article").agg(F.avg("stories").alias("stories"))
     needed = F.when(F.col("in_article"), _STORIES_PER_ARTICLE_TEXT).otherwise(_STORIES_PER_TEXT)
-    templates = slots.where(F.col("stories") >= needed).groupBy("host").agg(
-        F.collect_set("slot").alias("template")
+    repeats = F.col("stories") >= needed
+    slots = texts.groupBy("host", "slot", "in_article").agg(
+        F.avg("stories").alias("stories"),
+        F.bool_and(repeats).alias("all_repeat"),
+        F.collect_list(F.when(repeats, F.col("text"))).alias("repeated"),
     )
+    named = F.when(F.col("all_repeat"), F.array(F.lit(None).cast("long"))).otherwise(F.col("repeated"))
+    entries = slots.where(repeats).withColumn("text", F.explode(named))
+    entry = F.concat_ws(":", "slot", F.col("in_article").cast("int"), "text")
+    templates = entries.groupBy("host").agg(F.collect_set(entry).alias("template"))
     return models.rows.join(templates, "host", "left")
 
 
@@ -116,13 +126,28 @@ def _slot(node: Node) -> str | None:
 
 def _sayings(page: Page) -> Iterator[tuple[str, bool, int, int]]:
     """Per slot: whether it lies in a marked article, a hash of its text, and one of the page's story."""
-    texts = defaultdict(list)
-    for node, text, _ in page.lines:
-        if (slot := _slot(node)) is not None:
-            texts[slot, any(above.is_main for above in node.upwards())].append(text)
     story = _hash([text for _, text, _ in _article(page, ())])
-    for (slot, in_article), lines in texts.items():
-        yield slot, in_article, _hash(lines), story
+    for (slot, in_article), lines in _by_slot(page).items():
+        yield slot, in_article, _hash([text for _, text, _ in lines]), story
+
+
+def _by_slot(page: Page) -> dict[tuple[str, bool], list[tuple[Node, str, int]]]:
+    """The lines that have a slot, by that and by whether they lie in a marked article."""
+    slots = defaultdict(list)
+    for line in page.lines:
+        if (slot := _slot(line[0])) is not None:
+            slots[slot, any(above.is_main for above in line[0].upwards())].append(line)
+    return slots
+
+
+def _template_nodes(page: Page, template: Collection[str]) -> set[Node]:
+    """The nodes whose slot is in `template`, as a whole or with the text that it has on this page."""
+    nodes = set()
+    for (slot, in_article), lines in _by_slot(page).items():
+        entry = f"{slot}:{in_article:d}"
+        if entry in template or f"{entry}:{_hash([text for _, text, _ in lines])}" in template:
+            nodes.update(node for node, _, _ in lines)
+    return nodes
 
 
 def _hash(lines: list[str]) -> int:
@@ -130,8 +155,9 @@ def _hash(lines: list[str]) -> int:
 
 
 def _article(page: Page, template: Collection[str]) -> list[tuple[Node, str, int]]:
-    """The lines of the article: those in varying slots, below the node that holds the story."""
-    varying = [line for line in page.lines if _is_title(line[0]) or _slot(line[0]) not in template]
+    """The lines of the article: those that are no template, below the node that holds the story."""
+    constant = _template_nodes(page, template) if template else ()
+    varying = [line for line in page.lines if line[0] not in constant or _is_title(line[0])]
     lines = _without_sides(varying)
     chars, linked = Counter(), Counter()
     for node, text, in_links in lines:
