@@ -95,6 +95,19 @@ def test_odd_pages_have_a_defined_text(spark):
     assert extracted(spark, [*rows, *copies]) == {**expected, (None, "Title\nStory"): 9}
 
 
+def test_deep_blocks_keep_their_markup_and_close_only_themselves(spark):
+    sides = '<nav>menu</nav><aside>aside</aside><div class="ad">advert</div><div id="comments">reply</div>'
+    rows = []
+    for depth in (3, 98, 150, 5000):
+        opened, closed = "<div>" * depth, "</div>" * depth
+        for html in (
+            f"{opened}{sides}<article><h1>Title</h1><p>One</p>{sides}<p>Two</p></article>rest",
+            f"<div><article><h1>Title</h1>{opened}<p>One</p>{closed}<p>Two</p></article></div>",
+        ):
+            rows.append((len(rows), f"https://host{len(rows)}.example.com/", html))
+    assert extracted(spark, rows) == {(page_id, "Title\nOne\nTwo"): 1 for page_id, _, _ in rows}
+
+
 def test_no_pages_give_no_articles(spark):
     assert not extracted(spark, [])
 

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import html
 import re
-from collections.abc import Iterator
+from collections import Counter
 
 # Elements that start a new line; all others are inline and leave no node.
 BLOCKS = frozenset(
@@ -48,8 +48,8 @@ _ATTRIBUTE = re.compile(r"""([^\s=/]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|(\S*)))?"
 _NAME_PART = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 _HIDDEN_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 
-# Deeper elements still break lines, but their text goes to the deepest node.
-_MAX_DEPTH = 100
+# Trees are matched by recursion. Deeper blocks keep their markup, and share the slot of the last level.
+_MATCHED_LEVELS = 100
 _LIST_LENGTH = 4
 
 # A label, and the shapes of the runs of children.
@@ -57,17 +57,26 @@ Shape = tuple[str, tuple]
 
 
 class Node:
-    """A block element. `side` is set if its markup puts it outside the article."""
+    """A block element. `side` is set if its markup puts it outside the article.
 
-    __slots__ = ("children", "is_main", "label", "parent", "runs", "side", "slot", "tag")
+    `in_main` is set if it is or lies in a marked article. `holder` stands for it in tree matching, if it
+    lies too deep to be matched itself.
+    """
+
+    __slots__ = (
+        "children", "depth", "holder", "in_main", "is_main", "label", "parent", "runs", "side", "slot", "tag"
+    )
 
     def __init__(self, tag: str, attributes: str, parent: Node | None):
         self.tag = self.label = tag
         self.parent, self.children, self.runs, self.slot = parent, [], [], None
+        self.depth = parent.depth + 1 if parent else 0
+        self.holder = (parent.holder or parent) if self.depth >= _MATCHED_LEVELS else None
         self.is_main = tag in ("article", "main")
-        self.side = tag in SIDE_TAGS or tag == "header" and not any(node.is_main for node in parent.upwards())
+        self.side = tag in SIDE_TAGS or tag == "header" and not parent.in_main
         if attributes.strip():
             self._read({name.lower(): "".join(value) for name, *value in _ATTRIBUTE.findall(attributes)})
+        self.in_main = self.is_main or bool(parent and parent.in_main)
 
     def _read(self, given: dict[str, str]) -> None:
         names = [
@@ -86,12 +95,6 @@ class Node:
             or bool(_HIDDEN_STYLE.search(given.get("style", "")))
         )
 
-    def upwards(self) -> Iterator[Node]:
-        node = self
-        while node:
-            yield node
-            node = node.parent
-
 
 class Page:
     """The `root` of a page's blocks, and its `lines` in order: node, text, and characters in links."""
@@ -100,6 +103,7 @@ class Page:
         self.root = Node("body", "", None)
         self.lines: list[tuple[Node, str, int]] = []
         self._open, self._pieces, self._linked, self._in_link = [self.root], [], 0, False
+        self._open_tags = Counter()
         source, position = source or "", 0
         for match in _MARKUP.finditer(source):
             if match.start() > position:
@@ -127,18 +131,22 @@ class Page:
 
     def _start(self, tag: str, attributes: str) -> None:
         while self._open[-1].tag == "p" or self._open[-1].tag in IMPLIED_ENDS.get(tag, ()):
-            self._open.pop()
-        if len(self._open) < _MAX_DEPTH:
-            node = Node(tag, attributes, self._open[-1])
-            node.parent.children.append(node)
-            self._open.append(node)
+            self._pop()
+        node = Node(tag, attributes, self._open[-1])
+        node.parent.children.append(node)
+        self._open.append(node)
+        self._open_tags[tag] += 1
 
     def _close(self, tag: str) -> None:
-        for depth in range(len(self._open) - 1, 0, -1):
-            if self._open[depth].tag == tag:
-                del self._open[depth:]
+        while self._open_tags[tag]:
+            if self._pop() == tag:
                 return
 
+    def _pop(self) -> str:
+        tag = self._open.pop().tag
+        self._open_tags[tag] -= 1
+        return tag
+
     def _end_line(self) -> None:
         if self._pieces:
             if text := " ".join("".join(self._pieces).split()):
@@ -148,7 +156,7 @@ class Page:
 
 def _shape(node: Node) -> Shape:
     """Gather the node's children into runs that repeat one thing, and give the shape that results."""
-    if not node.children:
+    if not node.children or node.children[0].holder:
         return node.label, ()
     alike: list[tuple[Shape, list[Node]]] = []
     for child in node.children:

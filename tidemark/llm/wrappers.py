@@ -9,8 +9,9 @@ that does both, only the texts that repeat are template.
 from __future__ import annotations
 
 import json
-from collections import Counter, defaultdict
-from collections.abc import Collection, Iterator
+from collections import defaultdict
+from collections.abc import Collection, Iterable, Iterator
+from operator import attrgetter
 
 import xxhash
 from pyspark.sql import DataFrame
@@ -117,6 +118,7 @@ def _as_shape(listed: list) -> Shape:
 
 def _slot(node: Node) -> str | None:
     """The node's slot; the inside of a list or a table counts with the whole."""
+    node = node.holder or node
     while node.slot is None and node.parent:
         node = node.parent
         if node.slot is not None and node.label not in PROSE:
@@ -136,7 +138,7 @@ def _by_slot(page: Page) -> dict[tuple[str, bool], list[tuple[Node, str, int]]]:
     slots = defaultdict(list)
     for line in page.lines:
         if (slot := _slot(line[0])) is not None:
-            slots[slot, any(above.is_main for above in line[0].upwards())].append(line)
+            slots[slot, line[0].in_main].append(line)
     return slots
 
 
@@ -159,29 +161,44 @@ def _article(page: Page, template: Collection[str]) -> list[tuple[Node, str, int
     constant = _template_nodes(page, template) if template else ()
     varying = [line for line in page.lines if line[0] not in constant or _is_title(line[0])]
     lines = _without_sides(varying)
-    chars, linked = Counter(), Counter()
-    for node, text, in_links in lines:
-        while node:
-            chars[node] += len(text) - in_links
-            linked[node] += in_links
-            node = node.parent
+    chars = _totals((node, len(text) - in_links) for node, text, in_links in lines)
+    linked = _totals((node, in_links) for node, _, in_links in lines)
     root = _story_root(chars) or page.root
+    inside, in_menu = {root}, set()
+    for node in _downwards(chars):
+        if node.parent in inside:
+            inside.add(node)
+        # A box of links is a menu, whatever it is called; a paragraph may well be one link.
+        if node is not root and (node.parent in in_menu or node.children and linked[node] > 2 * chars[node]):
+            in_menu.add(node)
+    has_title = any(node.tag == "h1" and node in inside for node, _, _ in lines)
 
     def belongs(node: Node) -> bool:
-        for above in node.upwards():
-            if above is root:
-                return True
-            # A box of links is a menu, whatever it is called; a paragraph may well be one link.
-            if above.children and linked[above] > 2 * chars[above]:
-                return False
-        return node.tag == "h1" and not has_title
-
-    has_title = any(node.tag == "h1" and root in node.upwards() for node, _, _ in lines)
+        return node not in in_menu and (node in inside or node.tag == "h1" and not has_title)
+
     return [line for line in lines if belongs(line[0])]
 
 
+def _totals(amounts: Iterable[tuple[Node, int]]) -> dict[Node, int]:
+    """For the given nodes and all above them, the sum of the amounts at or below each."""
+    totals = {}
+    for node, amount in amounts:
+        above = node
+        while above and above not in totals:
+            totals[above], above = 0, above.parent
+        totals[node] += amount
+    for node in reversed(_downwards(totals)):
+        if node.parent:
+            totals[node.parent] += totals[node]
+    return totals
+
+
+def _downwards(nodes: Iterable[Node]) -> list[Node]:
+    return sorted(nodes, key=attrgetter("depth"))
+
+
 def _is_title(node: Node) -> bool:
-    return node.tag == "h1" and any(above.is_main for above in node.upwards())
+    return node.tag == "h1" and node.in_main
 
 
 def _without_sides(lines: list[tuple[Node, str, int]]) -> list[tuple[Node, str, int]]:
@@ -189,19 +206,18 @@ def _without_sides(lines: list[tuple[Node, str, int]]) -> list[tuple[Node, str,
 
     Such an element wraps the page, as a form or a box named after its sidebar may.
     """
-    paths = [[above for above in node.upwards() if above.side] for node, _, _ in lines]
-    chars, titled = Counter(), set()
-    for (node, text, _), sides in zip(lines, paths):
-        for side in sides:
-            chars[side] += len(text)
-        if node.tag == "h1":
-            titled.update(sides)
+    chars = _totals((node, len(text)) for node, text, _ in lines)
+    titled = _totals((node, 1) for node, _, _ in lines if node.tag == "h1")
     half = sum(len(text) for _, text, _ in lines) / 2
-    wrapping = {side for side in titled if side.tag in _WRAPPING_TAGS and chars[side] > half}
-    return [line for line, sides in zip(lines, paths) if wrapping.issuperset(sides)]
+    wrapping = {node for node in titled if node.tag in _WRAPPING_TAGS and chars[node] > half}
+    outside = set()
+    for node in _downwards(chars):
+        if node.parent in outside or node.side and node not in wrapping:
+            outside.add(node)
+    return [line for line in lines if line[0] not in outside]
 
 
-def _story_root(chars: Counter) -> Node | None:
+def _story_root(chars: dict[Node, int]) -> Node | None:
     """The fullest marked article, or else the smallest container of most of the text."""
     total = max(chars.values(), default=0)
     articles = [node for node in chars if node.tag == "article"]
@@ -212,4 +228,4 @@ def _story_root(chars: Counter) -> Node | None:
         for node in chars
         if node.children and node.label not in PROSE and chars[node] >= _ARTICLE_SHARE * total
     ]
-    return max(holders, key=lambda node: sum(1 for _ in node.upwards()), default=None)
+    return max(holders, key=attrgetter("depth"), default=None)
