@@ -19,9 +19,13 @@ from pyspark.sql.types import (
     StructField,
 )
 
+from tidemark import tuning
 from tidemark.errors import SettingsError
 from tidemark.functions.columns import column, count_rows
-from tidemark.storage.locations import Location
+from tidemark.storage.locations import Draft, Location
+
+_REMOVE_SHUFFLE_FILES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+_TIGHT = {"compression": "zstd", "parquet.compression.codec.zstd.level": "1"}
 
 _FIELD_BYTES = 16
 _FIXED_WIDTH = (NumericType, DatetimeType, BooleanType)
@@ -87,9 +91,28 @@ def pin(rows: DataFrame, **measures: Column) -> Pinned:
 
 def store(rows: DataFrame, **measures: Column) -> Pinned:
     """Like `pin`, but as Parquet: smaller on disk, and later reads take only the columns they need."""
-    observation, path = Observation(), workspace(rows.sparkSession, "stored").path
-    rows.observe(observation, *_aggregates(rows, measures)).write.parquet(path)
-    return _pinned(rows.sparkSession.read.schema(rows.schema).parquet(path), observation.get)
+    return _written(rows, workspace(rows.sparkSession, "stored"), measures)
+
+
+class Steps:
+    """Room for the large intermediate results of one computation, which go when its block is left.
+
+    Whatever is to outlive the block must be stored elsewhere within it.
+    """
+
+    def __init__(self, spark: SparkSession):
+        self._draft = Draft(Location(spark, shared_folder(spark)) / "tidemark")
+
+    def __enter__(self) -> Steps:
+        return self
+
+    def __exit__(self, *_exception) -> None:
+        self._draft.discard()
+
+    def store(self, rows: DataFrame, **measures: Column) -> Pinned:
+        """Like `store`, but tightly compressed, and the shuffle files that led to the rows go at once."""
+        with tuning.applied(rows.sparkSession, _REMOVE_SHUFFLE_FILES):
+            return _written(rows, self._draft.location / uuid.uuid4().hex, measures, **_TIGHT)
 
 
 def measure(stored: DataFrame, **measures: Column) -> Pinned:
@@ -102,6 +125,12 @@ def row_bytes(rows: DataFrame) -> Column:
     return sum((_bytes_of(field) for field in rows.schema), F.lit(0).cast("long"))
 
 
+def _written(rows: DataFrame, folder: Location, measures: dict[str, Column], **options: str) -> Pinned:
+    observation = Observation()
+    rows.observe(observation, *_aggregates(rows, measures)).write.options(**options).parquet(folder.path)
+    return _pinned(rows.sparkSession.read.schema(rows.schema).parquet(folder.path), observation.get)
+
+
 def _aggregates(rows: DataFrame, measures: dict[str, Column]) -> list[Column]:
     named = {"_count": count_rows(), "_size": F.sum(row_bytes(rows)), **measures}
     return [value.alias(name) for name, value in named.items()]

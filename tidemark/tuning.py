@@ -3,11 +3,15 @@
 They change plans, never results.
 """
 
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
+
 from pyspark.sql import SparkSession
 
 BROADCAST_BYTES = "spark.tidemark.broadcastBytes"
 TASK_ROWS = "spark.tidemark.taskRows"
 FAN_OUT = "spark.tidemark.fanOut"
+LISTED_PATHS = "spark.tidemark.listedPaths"
 
 
 def broadcast_bytes(spark: SparkSession) -> int:
@@ -25,6 +29,24 @@ def fan_out(spark: SparkSession) -> int:
     return int(spark.conf.get(FAN_OUT, "32"))
 
 
+def listed_paths(spark: SparkSession) -> int:
+    """The most paths that the driver gathers to hand them to a reader."""
+    return int(spark.conf.get(LISTED_PATHS, "1000"))
+
+
 def partitions(spark: SparkSession) -> int:
     """The number of tasks that a shuffle spreads its rows over."""
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
+@contextmanager
+def applied(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """For the length of a block, give those of Spark's own `settings` a value that the user has left open."""
+    unset = [name for name in settings if spark.conf.get(name, None) is None]
+    for name in unset:
+        spark.conf.set(name, settings[name])
+    try:
+        yield
+    finally:
+        for name in unset:
+            spark.conf.unset(name)
