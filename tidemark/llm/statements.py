@@ -1,4 +1,4 @@
-"""What four of the `queries` return, stated by brute force in DuckDB's SQL for tables with unique ids."""
+"""What some of the `queries` return, stated by brute force in DuckDB's SQL for tables with unique ids."""
 
 # Given `nodes` (node) and `links` (a, b) in both directions, the smallest node that each reaches.
 _COMPONENTS = """
@@ -98,3 +98,28 @@ SHINGLE_GROUPS_SQL = rf"""
     SELECT node AS doc_id, count(shingle) AS n_shingles, component_id
     FROM components LEFT JOIN shingles ON doc_id = node GROUP BY node, component_id
 """
+
+INFILLED_LINES_SQL = r"""
+    WITH drawn AS (
+        SELECT doc_id, coalesce(text, '') AS whole,
+            regexp_extract_all(whole, '[^\n]*\n|[^\n]+') AS lines, len(lines) AS n,
+            [('0x' || substr(sha256('7:' || doc_id), start, 8))::BIGINT FOR start IN [1, 9, 17, 25]] AS draws
+        FROM documents
+    ),
+    cut AS (
+        SELECT *, list_sort([draws[1] % (n + 1), draws[2] % (n + 1)]) AS ends,
+            coalesce(array_to_string(lines[:ends[1]], ''), '') AS prefix,
+            coalesce(array_to_string(lines[ends[1] + 1:ends[2]], ''), '') AS middle,
+            coalesce(array_to_string(lines[ends[2] + 1:], ''), '') AS suffix,
+            CASE WHEN whole = '' OR regexp_matches(whole, '<[PSM]>') THEN 'plain'
+                WHEN draws[4] % 100 < 50 THEN 'spm' ELSE 'psm' END AS form
+        FROM drawn
+    )
+    SELECT doc_id, n, form,
+        CASE WHEN form <> 'plain' THEN length(prefix) END AS prefix_chars,
+        CASE WHEN form <> 'plain' THEN length(middle) END AS middle_chars,
+        sha256(CASE form WHEN 'psm' THEN '<P>' || prefix || '<S>' || suffix || '<M>' || middle
+            WHEN 'spm' THEN '<S>' || suffix || '<P>' || prefix || '<M>' || middle ELSE whole END) AS output_sha256,
+        sha256(whole) AS restored_sha256
+    FROM cut
+"""
