@@ -13,8 +13,9 @@ from tidemark.llm import queries, statements
         (queries.embedding_groups, statements.COSINE_GROUPS_SQL),
         (queries.benchmark_leaks, statements.CONTAINED_ITEMS_SQL),
         (queries.jaccard_groups, statements.SHINGLE_GROUPS_SQL),
+        (queries.infilled_documents, statements.INFILLED_LINES_SQL),
     ],
-    ids=["archives", "embeddings", "leaks", "jaccard"],
+    ids=["archives", "embeddings", "leaks", "jaccard", "infilling"],
 )
 def test_queries_return_what_their_statements_do(spark, sample_folder, query, statement):
     assert_matches_sql(query(spark, sample_folder), statement, sample_folder)

@@ -15,12 +15,14 @@ from tidemark.llm import (
     chat,
     decontamination,
     embeddings,
+    infilling,
     jaccard,
     language,
     lines,
     mixing,
     reply_trees,
     sharding,
+    suffix_tree,
     warc,
     wrappers,
 )
@@ -33,6 +35,7 @@ from tidemark.storage.scratch import store, workspace
 MIX = mixing.Budget(share=1.5, max_repeats=2)
 MEAN_WEIGHTS = (5.0, 2.0, 1.0)
 SHARDS = sharding.Balance(shards=24)
+INFILLING = infilling.Infilling(seed=7, percent=100, spm_percent=50)
 
 # What a stored row takes besides its text.
 _ROW_OVERHEAD_BYTES = 8
@@ -117,8 +120,8 @@ def document_languages(spark: SparkSession, sf_dir: str) -> DataFrame:
     return language.identify_language(docs, model).select("doc_id", "held_out", "lang_pred", "score")
 
 
-def is_held_out(doc_id: Column) -> Column:
-    return F.crc32(doc_id.cast("string").cast("binary")) % 3 == 1
+def is_held_out(doc_id: Column, folds: int = 3, fold: int = 1) -> Column:
+    return F.crc32(doc_id.cast("string").cast("binary")) % folds == fold
 
 
 def balanced_shards(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -165,3 +168,34 @@ def shards_by_text(docs: DataFrame, *carried: Column) -> DataFrame:
 def jaccard_groups(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Every document's group, where documents link that share 85% of their 4-word shingles."""
     return jaccard.similar_groups(Tables(spark, sf_dir)["documents"], Similarity(words=4, percent=85))
+
+
+def infilled_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Every document with a run of its lines moved to the end, and proof that the move can be undone."""
+    filled = infilling.fill_in_middle(Tables(spark, sf_dir)["documents"].select("doc_id", "text"), INFILLING)
+    restored = infilling.restore(F.col("output"), F.col("form"), INFILLING)
+    return filled.select(
+        "doc_id",
+        "n",
+        "form",
+        "prefix_chars",
+        "middle_chars",
+        F.sha2("output", 256).alias("output_sha256"),
+        F.sha2(restored, 256).alias("restored_sha256"),
+    )
+
+
+def document_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Every document's log probability, by a suffix tree that has not seen the seventh that is `held_out`."""
+    docs = Tables(spark, sf_dir)["documents"]
+    held_out = F.coalesce(is_held_out(F.col("doc_id"), folds=7, fold=2), F.lit(False))
+    tree = suffix_tree.grow_tree(docs.where(~held_out))
+    return suffix_tree.score_documents(docs, tree).select(
+        "doc_id",
+        held_out.alias("held_out"),
+        "n_tokens",
+        "n_known",
+        F.lit(tree.tokens).cast("long").alias("train_tokens"),
+        "base_score",
+        "score",
+    )

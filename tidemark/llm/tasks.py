@@ -51,6 +51,16 @@ def map_stream(
     return rows.mapInArrow(run, schema)
 
 
+def in_slices(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The same rows in batches of a few megabytes, for work that takes many times its input's memory."""
+    for batch in batches:
+        if batch.num_rows > 1 and batch.nbytes > 2 * _BYTES_PER_STEP:
+            half = batch.num_rows // 2
+            yield from in_slices(iter([batch.slice(0, half), batch.slice(half)]))
+        elif batch.num_rows:
+            yield batch
+
+
 def _values(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
     for batch in batches:
         step = min(_ROWS_PER_STEP, batch.num_rows * _BYTES_PER_STEP // (batch.nbytes + 1) + 1)
