@@ -110,9 +110,13 @@ class Steps:
         self._draft.discard()
 
     def store(self, rows: DataFrame, **measures: Column) -> Pinned:
-        """Like `store`, but tightly compressed, and the shuffle files that led to the rows go at once."""
+        """Like `store`, but tightly compressed."""
+        return _written(rows, self._draft.location / uuid.uuid4().hex, measures, **_TIGHT)
+
+    def store_summary(self, rows: DataFrame, **measures: Column) -> Pinned:
+        """Store an aggregate of far more rows, and have Spark remove their shuffle files at once."""
         with tuning.applied(rows.sparkSession, _REMOVE_SHUFFLE_FILES):
-            return _written(rows, self._draft.location / uuid.uuid4().hex, measures, **_TIGHT)
+            return self.store(rows, **measures)
 
 
 def measure(stored: DataFrame, **measures: Column) -> Pinned:
