@@ -11,8 +11,11 @@ import copy
 import errno
 import os
 import uuid
+from collections.abc import Sequence
+from dataclasses import dataclass
 
-from pyspark.sql import SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 DRAFTS = "_drafts"
 SET_ASIDE = "_set_aside"
@@ -105,6 +108,27 @@ class Location:
         return self._path_class(self.path)
 
 
+@dataclass(frozen=True)
+class FileSet:
+    """The files that Spark's readers find at some `paths`, or `only` those with the given `file_key`s."""
+
+    spark: SparkSession
+    paths: str | Sequence[str]
+    only: Sequence[int] | None = None
+
+    def load(self, format: str, schema: str | None = None, **options: object) -> DataFrame:
+        """Their rows. Spark applies a filter on the path to its list of files, and opens no others."""
+        rows = self.spark.read.load(self.paths, format, schema, **options)
+        if self.only is None:
+            return rows
+        return rows.where(f"xxhash64(_metadata.file_path) IN ({', '.join(f'{key}L' for key in self.only)})")
+
+
+def file_key(file_path: str) -> Column:
+    """A number for the path in a column, as Spark's readers report it."""
+    return F.xxhash64(file_path)
+
+
 class Draft:
     """A private folder below `root`, hidden from readers until it is moved to a name.
 
