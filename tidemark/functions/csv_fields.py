@@ -9,18 +9,28 @@ import string
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# A quoted field with doubled quotes inside, or a bare one. Possessive quantifiers keep
-# matching linear and off the stack however long the line is.
-_FIELD = r'"(?:[^"]++|"")*+"|[^",]*+'
-_SOUND_LINE = rf"\A(?:{_FIELD})(?:,(?:{_FIELD}))*+\z"
+# A quoted field up to its closing quote. Possessive quantifiers keep matching linear and off the
+# stack however long the line is.
+_OPEN_FIELD = r'"(?:[^"]++|"")*+'
 
 
-def split_line(line: Column) -> Column:
+def split_line(line: Column, separator: str = ",") -> Column:
     """The line's fields, still quoted, or null if its quoting is broken."""
-    quoted_fields = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(f"({_FIELD}),"), 1)
-    return F.when(~line.contains('"'), F.split(line, ",")).when(
-        line.rlike(_SOUND_LINE), quoted_fields
-    )
+    one, between = _patterns(separator)
+    quoted_fields = F.regexp_extract_all(F.concat(line, F.lit(separator)), F.lit(f"({one}){between}"), 1)
+    return F.when(~line.contains('"'), F.split(line, between)).when(is_sound(line, separator), quoted_fields)
+
+
+def is_sound(line: Column, separator: str = ",") -> Column:
+    """Whether the line is a whole record."""
+    one, between = _patterns(separator)
+    return line.rlike(rf"\A{one}(?:{between}{one})*+\z")
+
+
+def ends_in_quotes(line: Column, separator: str = ",") -> Column:
+    """Whether the line is sound up to a quoted field that it does not close."""
+    one, between = _patterns(separator)
+    return line.rlike(rf"\A(?:{one}{between})*+{_OPEN_FIELD}\z")
 
 
 def unquote(raw: Column) -> Column:
@@ -45,3 +55,9 @@ def place_of(names: Column, name: str) -> Column:
     """The first place, from 1, of a name in `header_names`; null if it is not there."""
     folded = name.translate(str.maketrans(string.ascii_uppercase, string.ascii_lowercase))
     return F.nullif(F.array_position(names, folded), F.lit(0)).cast("int")
+
+
+def _patterns(separator: str) -> tuple[str, str]:
+    """Those of a field, quoted or bare, and of the separator."""
+    between = separator if separator.isalnum() else f"\\{separator}"
+    return f'(?:{_OPEN_FIELD}"|[^"{between}]*+)', between

@@ -6,6 +6,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
 
 from tidemark.errors import InvalidCursorError, SettingsError
 from tidemark.functions.columns import column, compute_once
@@ -14,12 +15,20 @@ from tidemark.storage.locations import Draft, Location
 from tidemark.storage.splits import ACCEPTED, QUARANTINE, quarantine_if, read_parts, write_parts
 
 
-def bind_by_position(rows: DataFrame, names: Sequence[str]) -> DataFrame:
-    """Name the first columns, whatever they were called, and drop the others."""
-    if len(rows.columns) < len(names):
-        raise SettingsError(f"cannot bind {len(names)} names to the columns {rows.columns}")
+def bind_by_position(rows: DataFrame, names: Sequence[str], kept: Sequence[str] = ()) -> DataFrame:
+    """Name the first columns, whatever they were called, and drop the others but for the last, `kept` ones."""
+    own = len(rows.columns) - len(kept)
+    if own < len(names):
+        raise SettingsError(f"cannot bind {len(names)} names to the columns {rows.columns[:own]}")
     placeholders = [f"_{place}" for place in range(len(rows.columns))]
-    return rows.toDF(*placeholders).select(*placeholders[: len(names)]).toDF(*names)
+    return rows.toDF(*placeholders).select(*placeholders[: len(names)], *placeholders[own:]).toDF(*names, *kept)
+
+
+def with_typed_cursor(rows: DataFrame, cursor: str) -> DataFrame:
+    """The rows with a text cursor turned into a number or null; any others as they are."""
+    if cursor in rows.columns and isinstance(rows.schema[cursor].dataType, StringType):
+        return with_cursor(rows, cursor, cursor)
+    return rows
 
 
 def with_cursor(rows: DataFrame, text: str, name: str) -> DataFrame:

@@ -1,4 +1,4 @@
-"""CSV with one record per line, from files or from a table of their lines.
+"""Bind CSV records to columns, from files or from a table of their lines.
 
 A table of lines has `file_id`, `line_no` and `line_text`. The files that go with it have `file_id`
 and `header_option`; only the exact text 'true' means that line 1 is a header.
@@ -17,8 +17,9 @@ from tidemark.functions.columns import compute_once, count_rows, zero_filled
 from tidemark.functions.csv_fields import field, header_names, place_of, split_line, unquote
 from tidemark.functions.cursors import parse_cursor
 from tidemark.operators.joins import lookup
-from tidemark.sources.text_files import data_lines, with_origin
-from tidemark.storage.locations import Location
+from tidemark.sources.csv_reader import CsvReader
+from tidemark.storage.formats import csv_read_options
+from tidemark.storage.locations import FileSet, Location
 from tidemark.storage.splits import ACCEPTED, QUARANTINE, publish_parts, quarantine_if, read_parts
 
 log = logging.getLogger(__name__)
@@ -36,27 +37,49 @@ def scan_csv(
     paths: str | Sequence[str],
     header: bool = False,
     names: Sequence[str] | None = None,
-    keep_broken: bool = False,
+    **layout,
 ) -> DataFrame:
-    """Read CSV files as text columns, plus `file_path`. No type is guessed.
+    """The sound records of CSV files as `text_rows`, plus `file_path`. `layout` is for the `CsvReader`."""
+    reader = CsvReader(header, **layout)
+    rows = text_rows(reader.records(FileSet(spark, paths)), reader, names)
+    return rows.where(F.col("reason").isNull()).select("row.*", "file_path")
+
+
+def text_rows(records: DataFrame, reader: CsvReader, names: Sequence[str] | None = None) -> DataFrame:
+    """Add to a reader's records, less the headers, a `row` of text columns. No type is guessed.
 
     The first fields get `names`, which default to those of a header or else to `_c0`, `_c1`, ...
-    Missing fields are null and further ones are dropped. A line with broken quoting is left out,
-    or with `keep_broken` becomes a row of nulls, so that it can be counted. Where the names come from
-    a header, a file with another header fails the scan, since its columns would be taken for others.
+    Missing fields are null and further ones are dropped. A broken record has a row of nulls and the
+    `reason` 'bad_quoting'. Where the names come from a header, a file with another header fails the
+    scan, since its columns would be taken for others.
     """
-    text = with_origin(spark.read.text(paths))
-    is_right_header = None
+    is_header, values = F.col("opens_file"), F.transform("fields", unquote)
     if names is None:
-        first = _first_fields(text)
-        names = [name if header and name else f"_c{place}" for place, name in enumerate(first)]
-        expected = F.array(*(F.lit(name).cast("string") for name in first))
-        is_right_header = (F.col("line_text") == "") | _values_of(F.col("line_text")).eqNullSafe(expected)
-    lines = _with_fields(data_lines(text, header, is_right_header))
-    if not keep_broken:
-        lines = lines.where(F.col("_fields").isNotNull())
-    values = [field(F.col("_fields"), place).alias(name) for place, name in enumerate(names, 1)]
-    return lines.select(*values, "file_path")
+        first = records.where("near_start").select(values).first()
+        if first is None or first[0] is None:
+            raise SettingsError("the CSV source has no sound first line to take its columns from")
+        names = [name if reader.header and name else f"_c{place}" for place, name in enumerate(first[0])]
+        differs = ~values.eqNullSafe(F.array(*(F.lit(name).cast("string") for name in first[0])))
+        complaint = F.concat(F.lit("the header differs from that of the other files: "), "file_path")
+        is_header = F.when(is_header & differs, F.raise_error(complaint)).otherwise(is_header)
+    row = F.struct(*(field(F.col("fields"), place).alias(name) for place, name in enumerate(names, 1)))
+    data = records.where(~is_header) if reader.header else records
+    return data.withColumns({"row": row, "reason": F.when(F.col("fields").isNull(), "bad_quoting")})
+
+
+def typed_rows(records: DataFrame, reader: CsvReader, schema: str, options: Mapping[str, object]) -> DataFrame:
+    """Like `text_rows`, with the fields bound by position to a `schema`, under Spark's `options` for values.
+
+    A pair of quotes is then the empty text, and not null. A record with a value that does not fit its type,
+    or with too few or too many, has a row of nulls and the `reason` 'bad_value'.
+    """
+    settings = {**csv_read_options(), "mode": "PERMISSIVE", "columnNameOfCorruptRecord": "_unfit"}
+    settings |= {"sep": reader.sep, **{name: str(value) for name, value in options.items()}}
+    is_sound, unfit = F.col("fields").isNotNull(), F.col("row._unfit")
+    values = F.when(is_sound, F.from_csv("line_text", f"{schema}, _unfit string", settings))
+    parsed = compute_once(records.where(~F.col("opens_file")) if reader.header else records, "row", values)
+    reason = F.when(~is_sound, "bad_quoting").when(unfit.isNotNull(), "bad_value")
+    return parsed.withColumns({"row": F.when(unfit.isNull(), F.col("row").dropFields("_unfit")), "reason": reason})
 
 
 def without_headers(lines: DataFrame, files: DataFrame) -> DataFrame:
@@ -158,15 +181,3 @@ def _headers(lines: DataFrame, files: DataFrame) -> DataFrame:
 
 def _with_fields(lines: DataFrame) -> DataFrame:
     return compute_once(lines, "_fields", split_line(F.col("line_text")))
-
-
-def _values_of(line: Column) -> Column:
-    return F.transform(split_line(line), unquote)
-
-
-def _first_fields(text: DataFrame) -> list[str | None]:
-    opening = text.where((F.col("split_start") == 0) & (F.col("line_text") != ""))
-    first = opening.select(_values_of(F.col("line_text"))).first()
-    if first is None or first[0] is None:
-        raise SettingsError("the CSV source has no sound first line to take its columns from")
-    return first[0]

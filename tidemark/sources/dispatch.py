@@ -2,29 +2,54 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping, Sequence
-from dataclasses import dataclass, field
+from collections.abc import Mapping, Sequence
+from dataclasses import dataclass, field, replace
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tidemark.errors import SettingsError
 from tidemark.functions.columns import column
 from tidemark.functions.positions import Position
 from tidemark.operators.validation import bind_by_position
-from tidemark.sources.csv_files import scan_csv
+from tidemark.sources.csv_files import text_rows, typed_rows
+from tidemark.sources.csv_reader import CsvReader
 from tidemark.sources.database import DatabaseTable
-from tidemark.storage.formats import csv_read_options
+from tidemark.sources.families import Family, csv_family, parquet_family, table_family
+from tidemark.storage.locations import FileSet, Location
+
+# The column in which `Source.load_files` gives each row's file.
+FILE = "_file_path"
+
+_NEEDED_OPTIONS = {"csv": ("path",), "parquet": ("path",), "mysql": ("url", "table"), "jdbc": ("url", "table")}
+
+# Spark's options for reading the values of a typed CSV source.
+_VALUE_OPTIONS = {
+    "dateFormat",
+    "emptyValue",
+    "ignoreLeadingWhiteSpace",
+    "ignoreTrailingWhiteSpace",
+    "locale",
+    "nanValue",
+    "negativeInf",
+    "nullValue",
+    "positiveInf",
+    "timeZone",
+    "timestampFormat",
+    "timestampNTZFormat",
+}
 
 
 @dataclass(frozen=True)
 class Source:
     """What to read. Types are matched exactly.
 
-    - `csv`: option `path`, and `header`, which is false by default. Without a `schema` every
-      column is text, a line is a record, and one with broken quoting becomes a row of nulls. Set
-      `multi_line` if quoted fields hold line breaks; each file is then read by one task. Files whose
-      headers differ are refused, unless `schema` or `columns` bind them by position.
+    - `csv`: option `path`, and those of a `CsvReader`: `header` and `multi_line`, both false by default,
+      `sep` and `longest_record`. Without a `schema` every column is text; with one, Spark's options for
+      values apply, such as `timestampFormat`. A broken record becomes a row of nulls, which a job counts
+      as invalid, and harms no other. Files whose headers differ are refused, unless `schema` or
+      `columns` bind them by position.
     - `parquet`: option `path`.
     - `mysql` or `jdbc`: options `url` and `table`; `split_by` and `connections` for a parallel
       read. `horizon` is a query for `DatabaseTable.read_settled`, which holds back rows that open
@@ -41,17 +66,21 @@ class Source:
     columns: Sequence[str] | None = None
 
     def __post_init__(self) -> None:
-        if self.type not in _READERS:
+        if self.type not in _NEEDED_OPTIONS:
             raise SettingsError(
-                f"source type {self.type!r} is not supported; use one of {', '.join(_READERS)}"
+                f"source type {self.type!r} is not supported; use one of {', '.join(_NEEDED_OPTIONS)}"
             )
-        for option in _READERS[self.type][1]:
+        for option in _NEEDED_OPTIONS[self.type]:
             if not self.options.get(option):
                 raise SettingsError(f"a {self.type} source needs the option {option!r}")
+        if self.type == "csv":
+            _, others = CsvReader.split_off(self._file_options)
+            if unknown := sorted(set(others) - (_VALUE_OPTIONS if self.schema else set())):
+                raise SettingsError(f"the CSV options {unknown} are unknown, or can only be used with a schema")
 
     @property
     def is_database(self) -> bool:
-        return _READERS[self.type][0] is _read_database
+        return "url" in _NEEDED_OPTIONS[self.type]
 
     def table(self, spark: SparkSession) -> DatabaseTable:
         """The table that a database source describes."""
@@ -65,39 +94,63 @@ class Source:
         self, spark: SparkSession, cursor: str | None = None, start: Position | None = None
     ) -> DataFrame:
         """The source's rows. For a job, a database also takes its `cursor` and where it stands."""
-        if self.is_database:
-            rows = _read_database(spark, self, cursor, start)
-        else:
-            rows = _READERS[self.type][0](spark, self)
+        if not self.is_database:
+            return self.load_files(spark).drop(FILE)
+        rows = _read_database(spark, self, cursor, start)
         return rows if self.columns is None else bind_by_position(rows, self.columns)
 
+    def load_each(self, names: DataFrame) -> Family:
+        """Open many sources that differ from this one only in where they lie and in having a header.
 
-def _read_csv(spark: SparkSession, source: Source) -> DataFrame:
-    options = dict(source.options)
-    path, header, multi_line = options.pop("path"), _flag(options, "header"), _flag(options, "multi_line")
-    if source.schema is not None:
-        reader = spark.read.schema(source.schema)
-        return reader.options(**{**csv_read_options(), **options, "header": header}).csv(path)
-    if options:
-        raise SettingsError(f"the CSV options {sorted(options)} can only be used with a schema")
-    if multi_line:
-        by_position = source.columns is not None
-        return spark.read.options(**{**csv_read_options(), "header": header}).csv(
-            path, enforceSchema=by_position
-        )
-    return scan_csv(spark, path, header, source.columns, keep_broken=True).drop("file_path")
+        `names` has distinct rows of a `name` and a `header`. A name is that of a folder below `path`, or
+        what takes the place of `{}` in `table`.
+        """
+        spark = names.sparkSession
+        if self.is_database:
 
+            def load(name: str) -> DataFrame:
+                table = str(self.options["table"]).replace("{}", name)
+                return replace(self, options={**self.options, "table": table}).load(spark)
+
+            return table_family(names, load)
+        root = Location(spark, self.options["path"])
+        if self.type == "parquet":
+            return parquet_family(root, names)
+        return csv_family(root, names, CsvReader.split_off(self._file_options)[0])
+
+    def list_files(self, spark: SparkSession) -> DataFrame:
+        """The `file_path`, `length` and time `modified` of a file source's files, none of which is opened."""
+        options = self._file_options if self.type == "parquet" else {}
+        found = FileSet(spark, self.options["path"]).load("binaryFile", **options)
+        facts = (f"_metadata.{name}" for name in ("file_path", "file_size", "file_modification_time"))
+        return found.select(*facts).toDF("file_path", "length", "modified")
+
+    def load_files(self, spark: SparkSession, only: Sequence[int] | None = None) -> DataFrame:
+        """The rows of a file source, or `only` of some of its files as in a `FileSet`, each with its `FILE`."""
+        files = FileSet(spark, self.options["path"], only)
+        if self.type == "csv":
+            rows = self._csv_records(files).select("row.*", F.col("file_path").alias(FILE))
+        else:
+            rows = files.load("parquet", self.schema, **self._file_options)
+            rows = rows.select("*", F.col("_metadata.file_path").alias(FILE))
+        return rows if self.columns is None else bind_by_position(rows, self.columns, kept=[FILE])
 
-def _flag(options: dict[str, object], name: str) -> bool:
-    value = str(options.pop(name, False)).lower()
-    if value not in ("true", "false"):
-        raise SettingsError(f"the option {name!r} is true or false, not {value!r}")
-    return value == "true"
+    def broken_records(self, spark: SparkSession) -> DataFrame:
+        """What a CSV source gives as rows of nulls: `file_path`, `line_text` and the `reason`."""
+        if self.type != "csv":
+            raise SettingsError(f"a {self.type} source has no broken records")
+        records = self._csv_records(FileSet(spark, self.options["path"]))
+        return records.dropna(subset="reason").select("file_path", "line_text", "reason")
 
+    @property
+    def _file_options(self) -> dict[str, object]:
+        return {name: value for name, value in self.options.items() if name != "path"}
 
-def _read_parquet(spark: SparkSession, source: Source) -> DataFrame:
-    reader = spark.read if source.schema is None else spark.read.schema(source.schema)
-    return reader.format("parquet").options(**source.options).load()
+    def _csv_records(self, files: FileSet) -> DataFrame:
+        reader, value_options = CsvReader.split_off(self._file_options)
+        if self.schema is None:
+            return text_rows(reader.records(files), reader, self.columns)
+        return typed_rows(reader.records(files), reader, self.schema, value_options)
 
 
 def _read_database(
@@ -115,11 +168,3 @@ def _read_database(
         return rows
     declared = StructType.fromDDL(source.schema)
     return rows.select([column(one.name).cast(one.dataType) for one in declared])
-
-
-_READERS: dict[str, tuple[Callable[[SparkSession, Source], DataFrame], tuple[str, ...]]] = {
-    "csv": (_read_csv, ("path",)),
-    "parquet": (_read_parquet, ("path",)),
-    "mysql": (_read_database, ("url", "table")),
-    "jdbc": (_read_database, ("url", "table")),
-}

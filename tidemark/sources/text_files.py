@@ -8,7 +8,6 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tidemark.functions.columns import count_rows
 from tidemark.operators.joins import sized
 from tidemark.storage.scratch import store
 
@@ -28,13 +27,27 @@ def number_lines(text: DataFrame) -> DataFrame:
     The lines are never sorted, but they are stored: Spark sizes splits by the cores that it has at
     the time, so counts and lines must come from one and the same scan.
     """
-    split = ["file_path", "split_start"]
-    with_ids = store(text.withColumn("_id", F.monotonically_increasing_id())).rows
-    sizes = with_ids.groupBy(*split).agg(F.min("_id").alias("_first"), count_rows().alias("_lines"))
-    through = F.sum("_lines").over(Window.partitionBy("file_path").orderBy("split_start"))
-    shifts = sizes.select(*split, (through - F.col("_lines") + 1 - F.col("_first")).alias("_shift"))
-    line_no = (F.col("_id") + F.col("_shift")).alias("line_no")
-    return with_ids.join(sized(shifts), split).select("file_path", line_no, "line_text")
+    numbered = _counted_from_start(text, F.monotonically_increasing_id(), F.lit(1), "line_no")
+    return numbered.withColumn("line_no", F.col("line_no") + 1)
+
+
+def place_lines(text: DataFrame) -> DataFrame:
+    """Like `number_lines`, but with the byte offset `line_start`, where each line ends in one byte."""
+
+    @F.pandas_udf("long")
+    def total_before(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+        total = 0
+        for sizes in batches:
+            yield total + sizes.cumsum() - sizes
+            total += sizes.sum()
+
+    size = F.octet_length("line_text").cast("long") + 1
+    return _counted_from_start(text, total_before.asNondeterministic()(size), size, "line_start")
+
+
+def without_return(line: Column) -> Column:
+    """A line that was cut off at its line feed, without the carriage return of a CRLF."""
+    return F.when(line.endswith("\r"), F.left(line, F.length(line) - 1)).otherwise(line)
 
 
 def read_lines(spark: SparkSession, paths: str | Sequence[str]) -> DataFrame:
@@ -42,17 +55,10 @@ def read_lines(spark: SparkSession, paths: str | Sequence[str]) -> DataFrame:
     return number_lines(with_origin(spark.read.text(paths)))
 
 
-def data_lines(text: DataFrame, header: bool, is_right_header: Column | None = None) -> DataFrame:
-    """`file_path` and `line_text` of the non-empty lines, without each file's first if `header`.
-
-    This takes a single scan. A header for which `is_right_header` does not hold makes it fail.
-    """
+def data_lines(text: DataFrame, header: bool) -> DataFrame:
+    """`file_path` and `line_text` of the non-empty lines, without each file's first if `header`."""
     if header:
-        is_first = F.col("_is_first")
-        if is_right_header is not None:
-            complaint = F.concat(F.lit("the header differs from that of the other files: "), "file_path")
-            is_first = F.when(is_first & ~is_right_header, F.raise_error(complaint)).otherwise(is_first)
-        text = text.withColumn("_is_first", opens_file()).where(~is_first)
+        text = text.withColumn("_is_first", opens_file()).where(~F.col("_is_first"))
     return text.where(F.col("line_text") != "").select("file_path", "line_text")
 
 
@@ -74,3 +80,14 @@ def opens_file() -> Column:
     # As a nondeterministic function it keeps later filters from taking rows away before it.
     opens_split = differs_from_last.asNondeterministic()(F.xxhash64("file_path", "split_start"))
     return opens_split & (F.col("split_start") == 0)
+
+
+def _counted_from_start(text: DataFrame, in_task: Column, size: Column, name: str) -> DataFrame:
+    """Turn the total `size` of the lines before each in its task into that of those before it in its file."""
+    split = ["file_path", "split_start"]
+    stored = store(text.withColumn("_before", in_task)).rows
+    sizes = stored.groupBy(*split).agg(F.min("_before").alias("_first"), F.sum(size).alias("_size"))
+    through = F.sum("_size").over(Window.partitionBy("file_path").orderBy("split_start"))
+    shifts = sizes.select(*split, (through - F.col("_size") - F.col("_first")).alias("_shift"))
+    total = (F.col("_before") + F.col("_shift")).alias(name)
+    return stored.join(sized(shifts), split).select("file_path", total, "line_text")
