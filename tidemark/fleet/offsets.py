@@ -2,14 +2,28 @@
 
 from __future__ import annotations
 
+from dataclasses import dataclass
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidemark.functions.columns import count_rows
-from tidemark.storage.ledger import COMMIT_ORDER
+from tidemark.storage.ledger import COMMIT_ORDER, Ledger
 from tidemark.storage.scratch import checkpoint
 
 
+@dataclass(frozen=True)
+class Standing:
+    """Where all jobs stood at one moment: `commits` that include each job's last, and the `batch` to add."""
+
+    batch: int
+    commits: DataFrame
+
+    @classmethod
+    def of(cls, ledger: Ledger) -> Standing:
+        return cls(ledger.next_batch(), ledger.recent())
+
+
 def last_commit(where: Column | None = None) -> Column:
     """Aggregates a job's commits, or those for which `where` holds, to the last one as a struct."""
     commit = F.struct(*COMMIT_ORDER, "offset_key")

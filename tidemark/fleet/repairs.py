@@ -69,11 +69,11 @@ def start_at_latest(jobs: DataFrame, records: DataFrame, ledger: Ledger, now: in
 
 
 def repair_future_offsets(
-    jobs: DataFrame, records: DataFrame, ledger: Ledger, now: int, quarantine: Location
+    jobs: DataFrame, records: DataFrame, ledger: Ledger, now: int, quarantine: Location | None = None
 ) -> DataFrame:
     """Set jobs whose offset lies beyond `now` back to their last sound one.
 
-    The future records of their feeds are copied to the next batch in `quarantine`, for the source's
+    The future records of their feeds are copied to the next batch in any `quarantine`, for the source's
     owner to correct. Returns those jobs with `bad_offset`, `repaired_offset` (null if they never
     had a sound one), `hidden_rows` that the bad offset kept from them, and `future_rows`.
     """
@@ -94,9 +94,10 @@ def repair_future_offsets(
         )
     )
     is_future = F.col("ts") > now
-    quarantined = Batches(quarantine)
-    with quarantined.writing(quarantined.next_number()) as draft:
-        PARQUET.write(of_feeds(records.where(is_future), stalled), draft / "future_rows")
+    if quarantine is not None:
+        quarantined = Batches(quarantine)
+        with quarantined.writing(quarantined.next_number()) as draft:
+            PARQUET.write(of_feeds(records.where(is_future), stalled), draft / "future_rows")
     ledger.append(stalled.where(F.col("offset_value").isNotNull()), batch)
     counted = totals_by_job(
         stalled, records, hidden_rows=row_count(~is_future), future_rows=row_count(is_future)
@@ -168,7 +169,7 @@ def recover_from_folders(
 
 
 def _never_committed(jobs: DataFrame, ledger: Ledger) -> DataFrame:
-    return jobs.join(ledger.commits().select("job_id").distinct(), "job_id", "left_anti")
+    return jobs.join(ledger.recent().select("job_id").distinct(), "job_id", "left_anti")
 
 
 def _first_commits(jobs: DataFrame) -> DataFrame:

@@ -23,6 +23,7 @@ from tidemark.queries.setups import csv_folders, feed_job, new_job, people_job,
 from tidemark.queries.tables import Tables
 from tidemark.sinks.folders import UniqueFolders
 from tidemark.storage.database_ledger import DatabaseLedger
+from tidemark.storage.scratch import workspace
 
 
 def resume_from_saved_offset(spark: SparkSession, folder: str) -> DataFrame:
@@ -220,7 +221,7 @@ def separate_offset_store_runs(spark: SparkSession, folder: str) -> DataFrame:
     job = people_job(Tables(spark, folder), parts=4)
     job.launch()
     with closing(sqlite3.connect(":memory:")) as connection:
-        offsets = DatabaseLedger(spark, connection)
+        offsets = DatabaseLedger(spark, connection, root=workspace(spark, "offsets"))
         offsets.adopt(job.ledger, job.job_id)
         job = replace(job, ledger=offsets, sink=UniqueFolders(job.sink.root))
         with suppress(DrillFault):

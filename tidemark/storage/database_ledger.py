@@ -1,14 +1,17 @@
-"""A ledger in a database table, for jobs whose storage cannot rename atomically.
+"""A ledger whose commits are decided by a database, for storage that cannot rename atomically.
 
-The table's primary key is what refuses a writer that started from an outdated position. It holds one
-short row per commit and never a record, and only the driver talks to it.
+A single commit is one short row. A batch of commits is written by Spark to a folder with a unique name,
+and is then committed by one row that names it, so no commit of a fleet passes through the driver.
+Every write first advances a clock, whose row lock puts the writers in order. No record is ever stored.
 """
 
 from __future__ import annotations
 
 import json
-from collections.abc import Iterable, Sequence
-from contextlib import closing
+import uuid
+from collections.abc import Iterable, Iterator, Sequence
+from contextlib import closing, contextmanager, suppress
+from dataclasses import asdict
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -21,56 +24,69 @@ from tidemark.storage.ledger import (
     SCHEMA,
     Commit,
     Ledger,
+    Snapshot,
     commit_from,
     commit_line,
     in_ledger_columns,
 )
+from tidemark.storage.locations import Location
 
-_CREATE = (
-    "CREATE TABLE IF NOT EXISTS tidemark_commits (job_id VARCHAR(255) NOT NULL, run_seq BIGINT NOT NULL, "
-    "line TEXT NOT NULL, PRIMARY KEY (job_id, run_seq))"
-)
+_TABLES = {
+    "tidemark_clock": "id INT PRIMARY KEY, tick BIGINT NOT NULL",
+    "tidemark_commits": "job_id VARCHAR(255) NOT NULL, run_seq BIGINT NOT NULL, line TEXT NOT NULL, "
+    "tick BIGINT NOT NULL, PRIMARY KEY (job_id, run_seq), UNIQUE (tick, job_id, run_seq)",
+    "tidemark_batches": "batch BIGINT PRIMARY KEY, folder VARCHAR(255) NOT NULL",
+    "tidemark_snapshots": "snapshot_no BIGINT PRIMARY KEY, note TEXT NOT NULL",
+}
 
 
 class DatabaseLedger(Ledger):
-    """The commits of single jobs, behind a DB-API `connection` such as that of `sqlite3.connect`.
+    """The commits behind a DB-API `connection` without autocommit, such as that of `sqlite3.connect`.
 
-    `mark` is the driver's parameter marker. Work on many jobs at once needs a ledger of files.
+    `mark` is the driver's parameter marker. Batches and snapshots go to the folder `root`, which may lie
+    on an object store. Without one, the ledger takes single commits only.
     """
 
-    def __init__(self, spark: SparkSession, connection, mark: str = "?"):
-        self._spark, self._connection, self._mark = spark, connection, mark
-        self._run(_CREATE)
+    renames = False
+
+    def __init__(
+        self, spark: SparkSession, connection, mark: str = "?", root: Location | None = None, tail: int = 16
+    ):
+        super().__init__(root, tail)
+        self._spark, self._connection, self._mark, self._is_writing = spark, connection, mark, False
+        for name, columns in _TABLES.items():
+            self._run(f"CREATE TABLE IF NOT EXISTS {name} ({columns})")
+        with suppress(StaleOffsetError), self._writing():
+            self._run("INSERT INTO tidemark_clock VALUES (0, 0)")
 
-    def adopt(self, ledger: Ledger, job_id: str) -> None:
-        """Copy a job's commits from another ledger, with their whole positions and their folders.
+    @property
+    def spark(self) -> SparkSession:
+        return self._spark
 
-        Stop the job's launches first. Of rival commits with one number, the last is taken.
+    def adopt(self, ledger: Ledger, job_id: str | None = None) -> None:
+        """Copy the commits of one job, or all, from another ledger, with their whole positions and folders.
+
+        Stop the launches first. Of one job's rival commits with one number, the last is taken.
         """
+        if job_id is None:
+            self.append(ledger.history(), self.next_batch())
+            return
         last = ledger.last(job_id)
         commits = in_ledger_columns(ledger.history([job_id])).withColumn("peak", F.lit(last and last.peak))
         line = F.to_json(
             F.struct("*"), {"ignoreNullFields": "false", "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"}
         )
         lines = commits.groupBy("job_id", "run_seq").agg(F.max_by(line, F.struct(*COMMIT_ORDER)))
-        self._insert(map(tuple, lines.toLocalIterator()))
-
-    def commits(self, job_ids: Sequence[str] | None = None) -> DataFrame:
-        marks = ", ".join(["NULL", *(self._mark for _ in job_ids or ())])
-        wanted = "" if job_ids is None else f" WHERE job_id IN ({marks})"
-        lines = local_rows(
-            self._spark, self._run(f"SELECT line FROM tidemark_commits{wanted}", job_ids or ()), "line string"
-        )
-        return lines.select(F.from_json("line", SCHEMA).alias("commit")).select("commit.*")
+        with self._writing():
+            self._insert(lines.toLocalIterator())
 
     def history(self, job_ids: Sequence[str] | None = None) -> DataFrame:
         return self.commits(job_ids)
 
     def last(self, job_id: str) -> Commit | None:
-        newest = (
-            f"SELECT line FROM tidemark_commits WHERE job_id = {self._mark} ORDER BY run_seq DESC LIMIT 1"
-        )
-        return next((commit_from(json.loads(line)) for (line,) in self._run(newest, [job_id])), None)
+        lines = self._run("SELECT line FROM tidemark_commits WHERE job_id = ? ORDER BY run_seq DESC LIMIT 1", job_id)
+        found = [self._last_folded(job_id)[0], *(commit_from(json.loads(line)) for (line,) in lines)]
+        return max(filter(None, found), key=lambda commit: commit.run_seq, default=None)
 
     def commit(
         self,
@@ -80,33 +96,96 @@ class DatabaseLedger(Ledger):
         rows_in: int | None = None,
         output_path: str | None = None,
     ) -> Commit:
-        self.check_current(job_id, previous)
         line = commit_line(job_id, previous, position, rows_in, output_path)
-        self._insert([(job_id, line["run_seq"], json.dumps(line))])
+        # The first check reads the batches, so that the one under the lock seldom has to.
+        self.check_current(job_id, previous)
+        with self._writing():
+            self.check_current(job_id, previous)
+            self._insert([(job_id, line["run_seq"], json.dumps(line))])
+        if self.root is not None:
+            self._tidy(run_seq=line["run_seq"])
         return commit_from(line)
 
     def next_batch(self) -> int:
-        raise SettingsError("commits for many jobs or chunks at once need a ledger of files")
+        [(last,)] = self._run("SELECT MAX(batch) FROM tidemark_batches")
+        return (last or 0) + 1
 
     def append(self, commits: DataFrame, batch: int) -> None:
-        self.next_batch()
-
-    def _insert(self, rows: Iterable[tuple]) -> None:
-        """Add all rows or none."""
-        statement = f"INSERT INTO tidemark_commits VALUES ({', '.join([self._mark] * 3)})"
+        if self.root is None:
+            raise SettingsError("commits for many jobs or chunks at once need a ledger with a folder")
+        folder, checked = f"batches/{uuid.uuid4().hex}", Snapshot(tick=self._tick())
+        added = self._write(in_ledger_columns(commits), self.root / folder)
+        _refuse_outdated(added, self.recent())
+        with self._writing():
+            if batch != self.next_batch():
+                raise StaleOffsetError(f"the ledger's next batch is not {batch}")
+            if (meanwhile := self._singles_since(checked, None, None, None)) is not None:
+                _refuse_outdated(added, meanwhile)
+            self._run("INSERT INTO tidemark_batches VALUES (?, ?)", batch, folder)
+        self._tidy(batch=batch)
+
+    def _snapshot(self) -> Snapshot:
+        notes = self._run("SELECT note FROM tidemark_snapshots ORDER BY snapshot_no DESC LIMIT 1")
+        return next((Snapshot(**json.loads(note)) for (note,) in notes), Snapshot())
+
+    def _publish(self, snapshot: Snapshot) -> bool:
+        with suppress(StaleOffsetError):
+            with self._writing():
+                self._run("INSERT INTO tidemark_snapshots VALUES (?, ?)", snapshot.number, json.dumps(asdict(snapshot)))
+            return True
+        return False
+
+    def _tick(self) -> int:
+        return self._run("SELECT tick FROM tidemark_clock")[0][0]
+
+    def _batch_folders(self, first: int, end: int) -> list[Location]:
+        named = self._run("SELECT folder FROM tidemark_batches WHERE batch >= ? AND batch < ?", first, end)
+        if named and self.root is None:
+            raise SettingsError("this ledger has batches, and needs the folder that they lie in")
+        return [self.root / folder for (folder,) in named]
+
+    def _singles_since(
+        self, snapshot: Snapshot, batched: DataFrame | None, job_ids: Sequence[str] | None, tick: int | None
+    ) -> DataFrame | None:
+        wanted = "" if job_ids is None else f" AND job_id IN ({', '.join(['NULL', *'?' * len(job_ids)])})"
+        ticks = snapshot.tick, self._tick() if tick is None else tick
+        lines = self._run(f"SELECT line FROM tidemark_commits WHERE tick > ? AND tick <= ?{wanted}", *ticks, *job_ids or ())
+        if not lines:
+            return None
+        return local_rows(self._spark, lines, "line string").select(F.inline(F.array(F.from_json("line", SCHEMA))))
+
+    @contextmanager
+    def _writing(self) -> Iterator[None]:
+        """One transaction, which no other writer's overlaps. A key that is taken makes it stale."""
+        self._is_writing = True
         try:
-            with closing(self._connection.cursor()) as cursor:
-                cursor.executemany(statement, rows)
+            self._run("UPDATE tidemark_clock SET tick = tick + 1")
+            yield
+            self._connection.commit()
         except BaseException as error:
             self._connection.rollback()
             if isinstance(error, self._connection.IntegrityError):
-                raise StaleOffsetError("the job already has a commit with this number") from error
+                raise StaleOffsetError("another writer has already taken this number") from error
             raise
-        self._connection.commit()
+        finally:
+            self._is_writing = False
+
+    def _insert(self, lines: Iterable[tuple]) -> None:
+        statement, tick = "INSERT INTO tidemark_commits VALUES (?, ?, ?, ?)", self._tick()
+        with closing(self._connection.cursor()) as cursor:
+            cursor.executemany(statement.replace("?", self._mark), ((*line, tick) for line in lines))
 
-    def _run(self, statement: str, values: Sequence = ()) -> list[tuple]:
+    def _run(self, statement: str, *values: object) -> list[tuple]:
         with closing(self._connection.cursor()) as cursor:
-            cursor.execute(statement, tuple(values))
+            cursor.execute(statement.replace("?", self._mark), values)
             rows = cursor.fetchall() if cursor.description else []
-        self._connection.commit()
+        if not self._is_writing:
+            self._connection.commit()
         return rows
+
+
+def _refuse_outdated(added: DataFrame, saved: DataFrame) -> None:
+    reached = saved.groupBy("job_id").agg(F.max("run_seq").alias("reached"))
+    outdated = added.groupBy("job_id").agg(F.min("run_seq").alias("run_seq")).join(reached, "job_id")
+    if (first := outdated.where(F.col("run_seq") <= F.col("reached")).first()) is not None:
+        raise StaleOffsetError(f"job {first.job_id} already has commit {first.reached}")

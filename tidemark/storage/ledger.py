@@ -9,19 +9,25 @@ other: a batch that finds a rival file gives up, and a single commit that finds
 takes that batch's number, or withdraws if the batch was faster and has moved the same job.
 
 A job's position is that of its last commit, not its greatest, so a rewind is just another commit.
+
+Now and then a writer folds everything into a *snapshot*: each job's last commit, and the earlier ones as
+Parquet. Positions are read from that and from the short *tail* of commits since, so their cost does not
+grow with the history. A snapshot only repeats what the files and batches say, which stay as they are.
 """
 
 from __future__ import annotations
 
 import json
+import logging
 import re
-from collections.abc import Sequence
+import uuid
+from collections.abc import Callable, Iterator, Sequence
 from contextlib import suppress
-from dataclasses import dataclass
+from dataclasses import asdict, dataclass, field
 from datetime import UTC, datetime
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark.errors import SettingsError, StaleOffsetError
@@ -30,6 +36,11 @@ from tidemark.functions.positions import Position
 from tidemark.functions.times import timestamp
 from tidemark.storage.batches import Batches
 from tidemark.storage.locations import DRAFTS, Draft, Location
+from tidemark.storage.manifests import expand, tasks_can_open
+from tidemark.storage.scratch import checkpoint
+from tidemark.storage.task_files import children, numbered_texts
+
+log = logging.getLogger(__name__)
 
 COLUMN_TYPES = {
     "job_id": "string",
@@ -41,6 +52,8 @@ COLUMN_TYPES = {
     "offset_key": "string",
     # Set if the chunk lies in a folder that many jobs share, instead of in one of its own.
     "output_batch": "bigint",
+    # Set if the chunk has a folder of its own, but under another path than its name.
+    "output_folder": "string",
     # Set if an earlier commit of the job may have had a greater offset.
     "peak": "bigint",
 }
@@ -52,6 +65,9 @@ COMMIT_ORDER = ("run_seq", "committed_at", "offset_value")
 # A compacted ledger has this file, with the name of the folder beside it that holds the older commits.
 ARCHIVE_NOTE = "archive.txt"
 
+# A job may add this many single commits to the tail for each batch that the tail may have.
+_SINGLES_PER_BATCH = 4
+
 _JOB_ID = re.compile(r"[A-Za-z0-9][A-Za-z0-9_.-]*")
 
 
@@ -84,16 +100,38 @@ def namesakes(folder: str) -> list[str]:
     return [folder[: match.start()] for match in re.finditer("_", folder)]
 
 
+@dataclass(frozen=True)
+class Snapshot:
+    """What has been folded: the batches up to `batch` and, in a database, the commits up to `tick`.
+
+    Each of the `folders` has a part of those `commits`, and the last one also the jobs' `heads`.
+    """
+
+    number: int = 0
+    batch: int = 0
+    tick: int = 0
+    folders: list[str] = field(default_factory=list)
+
+
 class Ledger:
-    """The commits stored below one folder, which need not exist yet."""
+    """The commits stored below one folder, which need not exist yet.
+
+    A snapshot is taken once there are `tail` batches since the last.
+    """
 
-    def __init__(self, root: Location):
-        if not root.renames_atomically:
+    # Whether commits rest on atomic renames, so that output may do so too.
+    renames = True
+
+    def __init__(self, root: Location, tail: int = 16):
+        if self.renames and not root.renames_atomically:
             raise SettingsError(f"{root.path} cannot rename atomically; use a DatabaseLedger there")
-        self.root = root
-        self._batches = Batches(root / "batches")
+        self.root, self._tail = root, tail
         # Batches never change, so what was found in them holds until there is another.
-        self._found: dict[str, tuple[list[int], Commit | None]] = {}
+        self._found: dict[str, tuple[int, Commit | None, int | None]] = {}
+
+    @property
+    def spark(self) -> SparkSession:
+        return self.root.spark
 
     @classmethod
     def starting_with(cls, root: Location, commits: DataFrame) -> Ledger:
@@ -104,30 +142,33 @@ class Ledger:
 
     def commits(self, job_ids: Sequence[str] | None = None) -> DataFrame:
         """All commits as of now, or those of a few jobs."""
-        spark = self.root.spark
-        folders = [self.root / "jobs"]
-        if job_ids is not None:
-            folders = [self.root / "jobs" / job_id for job_id in job_ids]
-        folders = [folder for folder in folders if folder.exists()]
-        parts = [self._batched(job_ids), self._singles(folders) if folders else None]
-        parts = [part for part in parts if part is not None]
-        return reduce(DataFrame.unionByName, parts) if parts else local_rows(spark, [], SCHEMA)
+        snapshot = self._snapshot()
+        folded = self._read([self.root / folder / "commits" for folder in snapshot.folders], job_ids)
+        return self._together(folded, *self._since(snapshot, self.next_batch(), job_ids))
+
+    def recent(self) -> DataFrame:
+        """Each job's last commit among few others, however long the history is."""
+        snapshot = self._snapshot()
+        return self._together(self._heads(snapshot), *self._since(snapshot, self.next_batch()))
+
+    def batch(self, number: int) -> DataFrame:
+        """The commits that were appended under a number."""
+        return self._read(self._batch_folders(number, number + 1))
 
     def history(self, job_ids: Sequence[str] | None = None) -> DataFrame:
         """Like `commits`, but with those that compaction has archived, which still name their folders."""
         commits, note = self.commits(job_ids), self.root / ARCHIVE_NOTE
         if not note.exists():
             return commits
-        archived = self.root.spark.read.schema(SCHEMA).parquet((self.root.parent / note.read_text()).path)
+        archived = self.spark.read.schema(SCHEMA).parquet((self.root.parent / note.read_text()).path)
         return commits.unionByName(_of_jobs(archived, job_ids))
 
     def last(self, job_id: str) -> Commit | None:
         """The job's last commit, or None if it has never committed."""
-        batched = self._last_batched(job_id)
-        run_seq = self._last_file(job_id, next_run_seq(batched))
-        if run_seq is None:
-            return batched
-        return commit_from(json.loads(self._file(job_id, run_seq).read_text()))
+        folded, _ = self._last_folded(job_id)
+        first = next_run_seq(folded)
+        run_seq = _last_in_a_row(first, lambda number: self._file(job_id, number).exists())
+        return folded if run_seq < first else commit_from(json.loads(self._file(job_id, run_seq).read_text()))
 
     def names(self, folder: str) -> bool:
         """Whether a commit names the folder `<job_id>_<suffix>`, wherever its job id may end."""
@@ -156,76 +197,203 @@ class Ledger:
             except FileExistsError as error:
                 raise StaleOffsetError(f"job {job_id} already has commit {line['run_seq']}") from error
             self._preempt_batch()
-            if next_run_seq(self._last_batched(job_id)) > line["run_seq"]:
+            _, batched = self._last_folded(job_id)
+            if batched is not None and batched >= line["run_seq"]:
                 file.move_to(draft / "withdrawn.json")
                 raise StaleOffsetError(f"a batch has moved job {job_id} since this launch read its offset")
+        self._tidy(run_seq=line["run_seq"])
         return commit_from(line)
 
     def next_batch(self) -> int:
         """The number to `append` under. Take it before reading the commits to build on."""
-        return self._batches.next_number()
+        return _last_in_a_row(1, lambda number: (self.root / "batches" / number).exists()) + 1
 
     def append(self, commits: DataFrame, batch: int) -> None:
         """Add many commits, all or none. A missing `committed_at` is now; other columns, null.
 
         Raises `StaleOffsetError` if another batch was first, or one of the jobs has committed meanwhile.
         """
-        with Draft(self._batches.root) as draft, Draft(self.root / "arriving" / batch) as sign:
-            in_ledger_columns(commits).sortWithinPartitions("job_id").write.parquet(draft.path)
+        if batch > self.next_batch():
+            raise SettingsError(f"batch {batch} would leave a gap")
+        with Draft(self.root / "batches") as draft, Draft(self.root / "arriving" / batch) as sign:
+            added = self._write(in_ledger_columns(commits), draft)
             sign.make_folder()
             if (self.root / "jobs").exists():
-                added = self.root.spark.read.schema(SCHEMA).parquet(draft.path)
-                rival = added.join(self._singles([self.root / "jobs"]), ["job_id", "run_seq"]).first()
+                numbers = added.select("job_id", "run_seq")
+                rival = self._singles_from(numbers).join(numbers, numbers.columns, "left_semi").first()
                 if rival is not None:
                     raise StaleOffsetError(f"job {rival.job_id} already has commit {rival.run_seq}")
             try:
-                draft.move_to(self._batches.root / batch)
+                draft.move_to(self.root / "batches" / batch)
             except FileExistsError as error:
                 raise StaleOffsetError(f"the ledger already has batch {batch}") from error
+        self._tidy(batch=batch)
+
+    def take_snapshot(self) -> bool:
+        """Fold the tail into a new snapshot. Returns False if another writer got in the way, which is harmless."""
+        last, end, tick = self._snapshot(), self.next_batch(), self._tick()
+        batched, singles = self._since(last, end, through_tick=tick)
+        name = f"snapshots/{uuid.uuid4().hex}"
+        # Readers of the whole history get a list of these folders, so they are merged before it grows long.
+        kept = last.folders if len(last.folders) < self._tail else []
+        merged = self._read([self.root / folder / "commits" for folder in last.folders[len(kept) :]])
+        self._write(self._together(merged, batched, singles), self.root / name / "commits")
+        self._write(self._folded(self._heads(last), batched, singles), self.root / name / "heads")
+        return self._publish(Snapshot(last.number + 1, end - 1, tick, [*kept, name]))
+
+    def _tidy(self, batch: int = 0, run_seq: int = 1) -> None:
+        """Take a snapshot if one is due. The commit before it is saved, so no failure here may be raised."""
+        try:
+            is_long = batch >= self._tail and batch - self._snapshot().batch >= self._tail
+            if is_long or run_seq % (_SINGLES_PER_BATCH * self._tail) == 0:
+                self.take_snapshot()
+        except Exception:
+            log.exception("the ledger's snapshot failed, and is left to a later commit")
+
+    def _snapshot(self) -> Snapshot:
+        number = _last_in_a_row(1, lambda number: self._note(number).exists())
+        return Snapshot(**json.loads(self._note(number).read_text())) if number else Snapshot()
+
+    def _publish(self, snapshot: Snapshot) -> bool:
+        # A batch that is on its way, or has just come, may yet make a folded single commit withdraw.
+        if self._is_arriving(snapshot.batch + 1) or self.next_batch() != snapshot.batch + 1:
+            return False
+        with suppress(FileExistsError), Draft(self.root) as draft:
+            (draft / "note.json").write_text(json.dumps(asdict(snapshot)))
+            (draft / "note.json").move_to(self._note(snapshot.number))
+            return True
+        return False
+
+    def _tick(self) -> int:
+        return 0
+
+    def _is_arriving(self, batch: int) -> bool:
+        return bool((self.root / "arriving" / batch / DRAFTS).names())
 
     def _preempt_batch(self) -> None:
         """Take the number of a batch that may have looked for rivals too early to see this writer."""
         batch = self.next_batch()
-        if (self.root / "arriving" / batch / DRAFTS).names():
-            with suppress(FileExistsError), self._batches.writing(batch) as draft:
+        if self._is_arriving(batch):
+            with suppress(FileExistsError), Batches(self.root / "batches").writing(batch) as draft:
                 (draft / "_preempted").write_text("")
 
-    def _singles(self, folders: Sequence[Location]) -> DataFrame:
-        reader = self.root.spark.read.schema(SCHEMA).options(recursiveFileLookup=True, mode="FAILFAST")
+    def _since(
+        self, snapshot: Snapshot, end: int, job_ids: Sequence[str] | None = None, through_tick: int | None = None
+    ) -> tuple[DataFrame | None, DataFrame | None]:
+        """The tail: the commits of the batches below `end`, and the single ones."""
+        batched = self._read(self._batch_folders(snapshot.batch + 1, end), job_ids)
+        return batched, self._singles_since(snapshot, batched, job_ids, through_tick)
+
+    def _singles_since(
+        self, snapshot: Snapshot, batched: DataFrame | None, job_ids: Sequence[str] | None, _tick: int | None
+    ) -> DataFrame | None:
+        jobs = self.root / "jobs"
+        folders = [jobs] if job_ids is None else [jobs / job_id for job_id in job_ids]
+        if not (folders := [folder for folder in folders if folder.exists()]):
+            return None
+        if not snapshot.number:
+            return self._singles_in(folders)
+        heads = self._heads(snapshot, job_ids)
+        if tasks_can_open(jobs):
+            # A run of files starts at a job's first number, or right after a commit that is no file of the tail.
+            named = _of_jobs(_subfolders(jobs, "job_id"), job_ids)
+            known = self._together(heads, batched).join(named, "job_id", "left_semi")
+            fresh = named.join(heads, "job_id", "left_anti").withColumn("run_seq", F.lit(1))
+            singles = self._singles_from(fresh.union(known.select("job_id", F.col("run_seq") + 1)))
+        else:
+            singles = self._singles_in(folders)
+        is_folded = (F.col("job_id") == F.col("_job_id")) & (F.col("run_seq") <= F.col("_run_seq"))
+        folded = heads.select("job_id", "run_seq").toDF("_job_id", "_run_seq")
+        return checkpoint(singles.distinct().join(folded, is_folded, "left_anti"))
+
+    def _singles_from(self, starts: DataFrame) -> DataFrame:
+        """At least the single commits from each `job_id` and `run_seq` up to the next gap."""
+        jobs = (self.root / "jobs").path
+        if not tasks_can_open(self.root):
+            return self._singles_in([self.root / "jobs"])
+
+        def walk(job_id: str, run_seq: int) -> Iterator[list]:
+            if lines := list(numbered_texts(f"{jobs}/{job_id}", run_seq, ".json")):
+                yield [lines]
+
+        named = starts.where(F.col("job_id").rlike(rf"\A{_JOB_ID.pattern}\z"))
+        commit = F.from_json("line", SCHEMA, {"mode": "FAILFAST"})
+        return expand(named, [], walk, "line string").select(F.inline(F.array(commit)))
+
+    def _singles_in(self, folders: Sequence[Location]) -> DataFrame:
+        reader = self.spark.read.schema(SCHEMA).options(recursiveFileLookup=True, mode="FAILFAST")
         return reader.json([folder.path for folder in folders])
 
-    def _batched(self, job_ids: Sequence[str] | None) -> DataFrame | None:
-        paths = [(self._batches.root / number).path for number in self._batches.numbers()]
-        return _of_jobs(self.root.spark.read.schema(SCHEMA).parquet(*paths), job_ids) if paths else None
-
-    def _last_batched(self, job_id: str) -> Commit | None:
-        numbers = self._batches.numbers()
-        if numbers and self._found.get(job_id, ([], None))[0] != numbers:
-            last = F.max(F.struct(*COMMIT_ORDER, "offset_key", "rows_in", "output_path", "job_id"))
-            peak = F.max(F.greatest("offset_value", "peak"))
-            found = self._batched([job_id]).agg(last.alias("last"), peak.alias("peak")).first()
-            self._found[job_id] = numbers, found.last and commit_from(
-                {**found.last.asDict(), "peak": found.peak}
-            )
-        return self._found[job_id][1] if numbers else None
-
-    def _last_file(self, job_id: str, first: int) -> int | None:
-        """Files are numbered without gaps, so a search finds the last without listing them all."""
-        if not self._file(job_id, first).exists():
-            return None
-        last, step = first, 1
-        while self._file(job_id, last + step).exists():
-            last, step = last + step, step * 2
-        while step > 1:
-            step //= 2
-            if self._file(job_id, last + step).exists():
-                last += step
-        return last
+    def _batch_folders(self, first: int, end: int) -> list[Location]:
+        return [self.root / "batches" / number for number in range(first, end)]
+
+    def _heads(self, snapshot: Snapshot, job_ids: Sequence[str] | None = None) -> DataFrame | None:
+        folders = [self.root / folder / "heads" for folder in snapshot.folders[-1:]]
+        return self._read(folders, job_ids, f"{SCHEMA}, batched bigint")
+
+    def _folded(self, heads: DataFrame | None, batched: DataFrame | None, singles: DataFrame | None) -> DataFrame:
+        """Per job its last commit with its `peak`, and the greatest number that it was `batched` under."""
+        parts = [heads, self._together(batched).withColumn("batched", F.col("run_seq")), singles]
+        commits = reduce(lambda a, b: a.unionByName(b, True), (part for part in parts if part is not None))
+        others = (name for name in COLUMN_TYPES if name not in (*COMMIT_ORDER, "offset_key", "job_id", "peak"))
+        folded = commits.groupBy("job_id").agg(
+            F.max(F.struct(*COMMIT_ORDER, "offset_key", *others)).alias("last"),
+            F.max(F.greatest("offset_value", "peak")).alias("peak"),
+            F.max("batched").alias("batched"),
+        )
+        return folded.select("job_id", "last.*", "peak", "batched")
+
+    def _last_folded(self, job_id: str) -> tuple[Commit | None, int | None]:
+        """The job's last commit in the snapshot and the batches, and the last number that a batch gave it."""
+        snapshot, end = self._snapshot(), self.next_batch()
+        if end == 1:
+            return None, None
+        if self._found.get(job_id, (None,))[0] != end:
+            batched = self._read(self._batch_folders(snapshot.batch + 1, end), [job_id])
+            head = self._folded(self._heads(snapshot, [job_id]), batched, None).first()
+            self._found[job_id] = end, head and commit_from(head.asDict()), head and head.batched
+        return self._found[job_id][1:]
+
+    def _read(
+        self, folders: Sequence[Location], job_ids: Sequence[str] | None = None, schema: str = SCHEMA
+    ) -> DataFrame | None:
+        paths = [folder.path for folder in folders]
+        return _of_jobs(self.spark.read.schema(schema).parquet(*paths), job_ids) if paths else None
+
+    def _write(self, commits: DataFrame, folder: Location) -> DataFrame:
+        commits.sortWithinPartitions("job_id").write.parquet(folder.path)
+        return self._read([folder])
+
+    def _together(self, *parts: DataFrame | None) -> DataFrame:
+        present = [part.select(*COLUMN_TYPES) for part in parts if part is not None]
+        return reduce(DataFrame.union, present) if present else local_rows(self.spark, [], SCHEMA)
+
+    def _note(self, number: int) -> Location:
+        return self.root / "snapshots" / f"{number}.json"
 
     def _file(self, job_id: str, run_seq: int) -> Location:
         return self.root / "jobs" / job_id / f"{run_seq}.json"
 
 
+def _last_in_a_row(first: int, exists: Callable[[int], bool]) -> int:
+    """The last of the numbers that exist without a gap from `first` on, found without listing them."""
+    last, step = first - 1, 1
+    while exists(last + step):
+        last, step = last + step, step * 2
+    while step > 1:
+        step //= 2
+        if exists(last + step):
+            last += step
+    return last
+
+
+def _subfolders(folder: Location, name: str) -> DataFrame:
+    def names(path: str) -> Iterator[list]:
+        yield [[child.base_name for child in children(path)]]
+
+    return expand(local_rows(folder.spark, [(folder.path,)], "path string"), [], names, f"{name} string")
+
+
 def commit_line(
     job_id: str, previous: Commit | None, position: Position, rows_in: int | None, output_path: str | None
 ) -> dict:

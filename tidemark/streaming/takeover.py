@@ -38,7 +38,7 @@ class Takeover(BatchedStream):
         Jobs that save a key are refused, since the stream would skip the rest of their offset's tie.
         """
         if not (self.root / "start").exists():
-            states = with_offsets(jobs.select("job_id", "feed_id"), self.ledger.commits())
+            states = with_offsets(jobs.select("job_id", "feed_id"), self.ledger.recent())
             if keyed := some_job_ids(states.where(F.col("offset_key").isNotNull())):
                 raise SettingsError(f"these jobs save a key with their offset: {keyed}")
             starts = states.select("job_id", "feed_id", F.col("offset_value").alias("start_offset"))
@@ -58,7 +58,7 @@ class Takeover(BatchedStream):
         starts, delivered = self._starts().drop("feed_id"), self.read()
         rows = starts.limit(0) if delivered is None else delivered
         counts = rows.groupBy("job_id").agg(count_rows().alias("rows_delivered"))
-        final = last_commits(self.ledger.commits()).select(
+        final = last_commits(self.ledger.recent()).select(
             "job_id", F.col("offset_value").alias("final_offset")
         )
         counted = zero_filled(starts.join(counts, "job_id", "left"), "rows_delivered")
@@ -102,4 +102,4 @@ class Takeover(BatchedStream):
         if (current.root / (batch - 1)).exists():
             with suppress(StaleOffsetError):
                 return advance(PARQUET.read([current.root / (batch - 1)]))
-        advance(last_commits(self.ledger.commits()))
+        advance(last_commits(self.ledger.recent()))
