@@ -17,6 +17,7 @@ SPLIT_EVERYTHING = {
     tuning.BROADCAST_BYTES: "0",
     tuning.TASK_ROWS: "5",
     tuning.FAN_OUT: "2",
+    tuning.LISTED_PATHS: "1",
     "spark.sql.adaptive.coalescePartitions.enabled": "false",
 }
 

@@ -205,8 +205,9 @@ def test_draining_at_once_leaves_what_the_loop_leaves(job_on, place):
     assert drain_at_once(at_once).count() == 4
     assert at_once.launch().status == "empty"
     assert bag(at_once.delivered()) == bag(looped.delivered())
-    assert bag(at_once.ledger.commits().drop("committed_at")) == bag(
-        looped.ledger.commits().drop("committed_at")
+    when_and_where = "committed_at", "output_folder"
+    assert bag(at_once.ledger.commits().drop(*when_and_where)) == bag(
+        looped.ledger.commits().drop(*when_and_where)
     )
 
 

@@ -2,39 +2,39 @@
 
 from __future__ import annotations
 
-from concurrent.futures import ThreadPoolExecutor
-from itertools import islice
+import uuid
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tidemark.errors import SettingsError, StaleOffsetError
+from tidemark.errors import SettingsError
 from tidemark.functions.columns import count_rows, divide_up
 from tidemark.functions.positions import Order
 from tidemark.operators.chains import plan_chunks
 from tidemark.operators.chunking import check_chunk_size, pending_rows
 from tidemark.operators.joins import rows_in_spans
 from tidemark.operators.ordering import number_rows
+from tidemark.operators.transforms import unchanged
 from tidemark.plans.job import Job
-from tidemark.sinks.folders import ChunkFolders
-from tidemark.storage.formats import save_schema
+from tidemark.sinks.folders import CHUNK_NO, ChunkFolders
 from tidemark.storage.ledger import Commit, namesakes, next_run_seq
-from tidemark.storage.locations import Draft, Location
+from tidemark.storage.locations import FileSet, Location
 from tidemark.storage.scratch import checkpoint
 
-CHUNK_NO = "chunk_no"
-
-_RENAMES_AT_ONCE = 16
-_FOLDERS_PER_PAGE = 4096
+# Each task puts its own files in their final place, instead of leaving that to the driver.
+_TASKS_FINISH_THEIR_FILES = {"mapreduce.fileoutputcommitter.algorithm.version": "2"}
 
 
 def drain_at_once(job: Job) -> DataFrame:
     """Leave the folders and commits that launching until empty would, but sort the source once.
 
     The job needs a unique key and `ChunkFolders`. Its transform sees all chunks together, so it
-    must work row by row and keep the column `chunk_no`. The folders are published side by side, and
-    all commits are then saved in one step, or none.
+    must work row by row and keep the column `chunk_no`.
+
+    Tasks write the chunks straight to `<job_id>_backlog_<random suffix>/chunk_no=<number>`. One batch of
+    commits then gives each its usual name and says where it lies, so nothing is renamed, and either all
+    chunks count or none. The folder of a failed drain stays, named by no commit.
 
     Returns per chunk `chunk_no`, `rows_in`, and the order columns of its `first` and `last` row.
     """
@@ -55,12 +55,13 @@ def drain_at_once(job: Job) -> DataFrame:
             count_rows().alias("rows_in"), F.min(place).alias("first"), F.max(place).alias("last")
         )
     )
-    commits = checkpoint(_as_commits(job, previous, chunks, source.schema))
-    with Draft(job.sink.root) as draft:
-        job.sink.format.write(output, draft, partition_by=[CHUNK_NO])
-        job.ledger.check_current(job.job_id, previous)
-        _publish(job, draft, commits, output.drop(CHUNK_NO).schema)
-    job.ledger.append(commits, batch)
+    name = f"{job.job_id}_backlog_{uuid.uuid4().hex}"
+    job.sink.format.write(output, job.sink.root / name, [CHUNK_NO], **_TASKS_FINISH_THEIR_FILES)
+    commits = _as_commits(job, previous, chunks, source.schema)
+    if job.transform is not unchanged:
+        commits = _with_emptied_as_zero(commits, job.sink.root / name)
+    folder = F.concat(F.lit(f"{name}/{CHUNK_NO}="), F.col(CHUNK_NO).cast("string"))
+    job.ledger.append(commits.withColumn("output_folder", folder), batch)
     return chunks
 
 
@@ -89,23 +90,13 @@ def _as_commits(job: Job, previous: Commit | None, chunks: DataFrame, schema: St
     )
 
 
-def _publish(job: Job, draft: Location, commits: DataFrame, schema: StructType) -> None:
-    """Give each chunk's folder its name. Renames are the driver's work, so it pages through them."""
-    root = job.sink.root
-
-    def publish(chunk: tuple[int, str]) -> None:
-        chunk_no, name = chunk
-        save_schema(schema, draft / f"{CHUNK_NO}={chunk_no}")
-        if (root / name).exists():
-            if job.ledger.names(name):
-                raise StaleOffsetError(f"another launch has committed {name}")
-            root.set_aside(name)
-        job.sink.publish(draft / f"{CHUNK_NO}={chunk_no}", name)
-
-    names = commits.select(CHUNK_NO, "output_path").toLocalIterator()
-    with ThreadPoolExecutor(_RENAMES_AT_ONCE) as pool:
-        while page := list(islice(names, _FOLDERS_PER_PAGE)):
-            list(pool.map(publish, page))
+def _with_emptied_as_zero(commits: DataFrame, written: Location) -> DataFrame:
+    """A chunk that the transform has emptied got no folder. All such chunks share an empty one, number 0."""
+    (written / f"{CHUNK_NO}=0").make_folder()
+    files = FileSet(written.spark, written.path).load("binaryFile", recursiveFileLookup=True)
+    filled = files.select(F.regexp_extract("path", r"=(\d+)/[^/]+$", 1).cast("long").alias("filled")).distinct()
+    matched = commits.join(filled, F.col(CHUNK_NO) == F.col("filled"), "left")
+    return matched.withColumn(CHUNK_NO, F.coalesce("filled", F.lit(0)))
 
 
 def strict_fates(rows: DataFrame, order: Order, chunk_size: int) -> DataFrame:

@@ -3,23 +3,32 @@
 from __future__ import annotations
 
 import uuid
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
 from functools import partial, reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
+from tidemark import tuning
 from tidemark.errors import SettingsError
 from tidemark.operators.joins import lookup
 from tidemark.sinks.base import Sink
-from tidemark.storage.formats import PARQUET, Format
+from tidemark.storage.formats import PARQUET, Format, stored_schema
 from tidemark.storage.ledger import Commit, Ledger, next_run_seq
 from tidemark.storage.locations import Draft, Location, WrittenInPlace
+from tidemark.storage.manifests import list_files, tasks_can_open
 from tidemark.storage.scratch import pin
 
 # What a row in a folder that many jobs share has besides its own columns.
 SHARED_COLUMNS = ("job_id", "new_offset", "output_path")
 
+# The column by which the chunks of a backlog are divided into folders.
+CHUNK_NO = "chunk_no"
+
+# The columns of a commit that say where its chunk lies, if not under its name.
+_ELSEWHERE = ("output_batch", "output_folder")
+
 
 @dataclass(frozen=True)
 class ChunkFolders(Sink):
@@ -64,40 +73,51 @@ class ChunkFolders(Sink):
     def read(self, commits: DataFrame, with_job: bool = False) -> DataFrame | None:
         """The rows that `commits` name, with `run_seq` and `folder` in front, and `job_id` if asked for.
 
-        None if they name no folder. Folders that no commit names are never opened. A reader takes its
-        paths as a list, so filter the commits to read a long history in parts. The chunks of fleet
+        None if they name no folder. Folders that no commit names are never opened. The chunks of fleet
         launches, which share a folder per batch, are read like any other.
         """
-        batch = F.col("output_batch") if "output_batch" in commits.columns else F.lit(None).cast("long")
-        named = commits.where(F.col("output_path").isNotNull()).groupBy(
-            F.col("job_id").alias("_job_id"), F.col("output_path").alias("_folder"), batch.alias("_batch")
-        )
+        given = {name: F.col(name) if name in commits.columns else F.lit(None) for name in _ELSEWHERE}
+        is_shared = given["output_batch"].isNotNull().alias("is_shared")
+        place = F.coalesce(*(value.cast("string") for value in given.values()), "output_path").alias("place")
+        named = commits.where(F.col("output_path").isNotNull()).groupBy("job_id", "output_path", place, is_shared)
+        when = F.col("committed_at") if "committed_at" in commits.columns else F.lit(0)
         chunks = pin(
-            named.agg(F.min("run_seq").alias("_run_seq")),
-            batches=F.collect_set("_batch"),
-            own=F.count_if(F.col("_batch").isNull()),
+            named.agg(F.min("run_seq").alias("run_seq"), F.min(when).alias("when")),
+            own=F.max_by("place", F.when(~F.col("is_shared"), F.col("run_seq"))),
+            shared=F.max_by("place", F.when(F.col("is_shared"), F.struct("when", "run_seq"))),
         )
         parts = []
-        if chunks.measures["own"]:
-            own = chunks.rows.where(F.col("_batch").isNull()).select("_run_seq", "_folder")
-            rows = self.format.read([self.root / folder for _, folder in sorted(own.collect())])
-            parts.append(rows.withColumns({"_folder": _folder_of_file(), "_batch": F.lit(None).cast("long")}))
-        if chunks.measures["batches"]:
-            rows = PARQUET.read([self.root / number for number in sorted(chunks.measures["batches"])])
-            located = rows.withColumns(
-                {"_folder": F.col("output_path"), "_batch": _folder_of_file().cast("long")}
-            )
-            parts.append(located.drop(*SHARED_COLUMNS))
+        if newest := chunks.measures["own"]:
+            rows = self._rows_in(chunks.rows.where(~F.col("is_shared")), newest, self.format)
+            parts.append(rows.select(F.col("label").alias("_chunk"), "row.*"))
+        if newest := chunks.measures["shared"]:
+            rows = self._rows_in(chunks.rows.where("is_shared"), newest, PARQUET)
+            chunk = F.concat_ws("/", "label", "row.output_path").alias("_chunk")
+            parts.append(rows.select(chunk, "row.*").drop(*SHARED_COLUMNS))
         if not parts:
             return None
         rows = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), parts)
-        place = F.struct("_folder", "_batch")
-        labels = replace(chunks, rows=chunks.rows.select(place.alias("_place"), "_job_id", "_run_seq"))
-        labelled = lookup(rows.withColumn("_place", place), labels, ["_place"])
-        front = {"job_id": "_job_id"} if with_job else {}
-        front |= {"run_seq": "_run_seq", "folder": "_folder"}
-        named_rows = labelled.select(*(F.col(own).alias(name) for name, own in front.items()), "*")
-        return named_rows.drop("_job_id", "_run_seq", "_folder", "_batch", "_place")
+        chunk = F.concat_ws("/", "place", F.when(F.col("is_shared"), F.col("output_path"))).alias("_chunk")
+        front = F.struct(*(["job_id"] if with_job else []), "run_seq", F.col("output_path").alias("folder")).alias("_front")
+        labelled = lookup(rows, chunks.reduced(chunks.rows.select(chunk, front)), ["_chunk"])
+        return labelled.select("_front.*", "*").drop("_front", "_chunk")
+
+    def _rows_in(self, chunks: DataFrame, newest: str, format: Format) -> DataFrame:
+        """Each `row` in the chunks' places, with its place as `label`, in the columns of the `newest` one.
+
+        A few places go to Spark's reader, which can skip rows and columns. Any more stay a table, which
+        tasks list and read, so the driver holds nothing that grows with a job's history.
+        """
+        folder, in_backlog, _ = newest.partition("/")
+        stored = stored_schema(self.root / folder)
+        schema = StructType([field for field in stored if not (in_backlog and field.name == CHUNK_NO)])
+        places, most = chunks.select("place").distinct(), tuning.listed_paths(self.root.spark)
+        few = (places.limit(most + 1) if tasks_can_open(self.root) else places).collect()
+        if len(few) <= most or not tasks_can_open(self.root):
+            rows = format.read([self.root / place for (place,) in few], schema)
+            return rows.select(_place_of_file().alias("label"), F.struct("*").alias("row"))
+        folders = places.select(F.concat(F.lit(f"{self.root.path}/"), "place"), "place").toDF("folder", "label")
+        return format.read_listed(list_files(folders, must_exist=True), schema)
 
 
 @dataclass(frozen=True)
@@ -118,5 +138,7 @@ class UniqueFolders(ChunkFolders):
             raise SettingsError("only plain launches can write to unique folders")
 
 
-def _folder_of_file() -> Column:
-    return F.substring_index(F.substring_index("_metadata.file_path", "/", -2), "/", 1)
+def _place_of_file() -> Column:
+    """A file's folder below the root: one name, or two if the second is that of a chunk in a backlog."""
+    parent, name = (F.substring_index(F.substring_index("_metadata.file_path", "/", -up), "/", 1) for up in (3, 2))
+    return F.when(name.startswith(f"{CHUNK_NO}="), F.concat_ws("/", parent, name)).otherwise(name)

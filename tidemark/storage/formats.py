@@ -5,15 +5,19 @@ from __future__ import annotations
 import json
 import uuid
 from abc import ABC, abstractmethod
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, DataFrameReader, DataFrameWriter, Observation
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from tidemark.functions.columns import column, count_rows
+from tidemark.functions.columns import column, compute_once, count_rows
 from tidemark.storage.locations import Location
+from tidemark.storage.manifests import expand
+from tidemark.storage.task_files import line_blocks, parquet_batches
 
 SCHEMA_FILE = "_schema.json"
 
@@ -51,11 +55,11 @@ def csv_read_options() -> dict[str, str]:
 class Format(ABC):
     """Writes a folder that carries its own schema, and reads such folders back."""
 
-    def write(self, rows: DataFrame, folder: Location, partition_by: Sequence[str] = ()) -> int:
+    def write(self, rows: DataFrame, folder: Location, partition_by: Sequence[str] = (), **options: str) -> int:
         """Write a new folder and return the number of rows in it."""
         observation = Observation()
         counted = self._arrange(rows).observe(observation, count_rows().alias("rows"))
-        self._configure(counted.write).partitionBy(*partition_by).save(folder.path)
+        self._configure(counted.write).partitionBy(*partition_by).save(folder.path, **options)
         save_schema(rows.schema, folder)
         return observation.get["rows"]
 
@@ -64,6 +68,10 @@ class Format(ABC):
         reader = folders[-1].spark.read.schema(schema or stored_schema(folders[-1]))
         return self._open(reader).load([folder.path for folder in folders])
 
+    @abstractmethod
+    def read_listed(self, files: DataFrame, schema: StructType) -> DataFrame:
+        """Have tasks read a manifest's files (`label`, `file_path`, `length`), as `label` and `row`."""
+
     def _arrange(self, rows: DataFrame) -> DataFrame:
         return rows
 
@@ -78,6 +86,19 @@ class Format(ABC):
 class Parquet(Format):
     """Holds every Spark type, nested ones included."""
 
+    def read_listed(self, files: DataFrame, schema: StructType) -> DataFrame:
+        fields = to_arrow_schema(schema.toNullable())
+
+        def rows(_label: str, path: str) -> Iterator[list]:
+            for batch in parquet_batches(path, fields.names):
+                columns = [
+                    batch[one.name].cast(one.type) if one.name in batch.schema.names else pa.nulls(len(batch), one.type)
+                    for one in fields
+                ]
+                yield [pa.StructArray.from_arrays(columns, fields=list(fields))]
+
+        return expand(files.select("label", "file_path"), ["label"], rows, StructType().add("row", schema))
+
     def _configure(self, writer: DataFrameWriter) -> DataFrameWriter:
         return writer.format("parquet")
 
@@ -97,6 +118,15 @@ class Csv(Format):
     rows_per_file: int = 2_000_000
     sort_by: Sequence[str] = ()
 
+    def read_listed(self, files: DataFrame, schema: StructType) -> DataFrame:
+        def records(_label: str, path: str, length: int) -> Iterator[list]:
+            for starts, texts in line_blocks(path, 0, length, honour_quotes=True):
+                yield [texts if starts[0] else texts[1:]]
+
+        texts = expand(files.select("label", "file_path", "length"), ["label"], records, "text binary")
+        row = F.from_csv(F.col("text").cast("string"), schema.toNullable().toDDL(), csv_read_options())
+        return compute_once(texts, "row", row).drop("text")
+
     def _arrange(self, rows: DataFrame) -> DataFrame:
         if len(rows.columns) == 1:
             # The row would be an empty line, which readers skip.
