@@ -58,6 +58,11 @@ class Survey:
     bins: list[_Bin]
     rows_invalid: int
 
+    @classmethod
+    def of_range(cls, low: int | None, high: int | None, rows: int) -> Survey:
+        """The survey of pending rows of which only the number and the extreme offsets are known."""
+        return cls([_Bin(low, high, rows)] if rows else [], 0)
+
 
 def check_chunk_size(size: object) -> None:
     """A size below 1 would look like a job that has caught up, so it is refused."""

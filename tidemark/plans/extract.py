@@ -13,6 +13,7 @@ from tidemark.operators.transforms import Transform, unchanged
 from tidemark.plans.job import Job, LaunchReport, OnInvalid
 from tidemark.sinks.folders import ChunkFolders, UniqueFolders
 from tidemark.sources.dispatch import Source
+from tidemark.sources.zones import ZonedSource
 from tidemark.storage.formats import CSV, Format
 from tidemark.storage.ledger import Ledger
 from tidemark.storage.locations import Location
@@ -32,12 +33,16 @@ def extraction(
     transform: Transform = unchanged,
     on_invalid: OnInvalid = "fail",
     output_format: Format = CSV,
+    zones: str | bool = True,
 ) -> Job:
     """A job that writes each chunk of `source` to a folder below `output`.
 
     `ledger` is a folder or a `DatabaseLedger`. Output to an object store is written without renames.
     Several sources with the same columns count as one. `key` and `strict` choose the `Order`.
     Settings are checked before anything is read; a missing chunk size is refused like a bad one.
+
+    Sources of files get a zone map, which is kept with a ledger of files or in the folder `zones`. Set that
+    to False if files may be rewritten without a change in their length or their time of modification.
     """
     sources = [source] if isinstance(source, Source) else list(source)
     if not sources:
@@ -55,9 +60,10 @@ def extraction(
             DataFrame.unionByName, (one.load(spark, cursor, last and last.position) for one in sources)
         )
 
+    zone_root = Location(spark, zones) if isinstance(zones, str) else ledger.renames and ledger.root / "zones"
     return Job(
         job_id,
-        source=load,
+        source=ZonedSource(sources, cursor, zone_root) if zones and zone_root and not is_live else load,
         order=Order(cursor, tuple(key), strict),
         chunk_size=chunk_size,
         sink=folders(Location(spark, output), output_format),

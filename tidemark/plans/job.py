@@ -8,17 +8,18 @@ from dataclasses import dataclass, replace
 from functools import partial
 from typing import Literal, NamedTuple
 
-from pyspark.sql import DataFrame
-from pyspark.sql.types import StringType
+from pyspark.sql import DataFrame, Observation
+from pyspark.sql import functions as F
 
 from tidemark.errors import InvalidCursorError, SettingsError, SourceChangedError
 from tidemark.functions.columns import column
 from tidemark.functions.positions import Order, Position
 from tidemark.operators.chunking import Chunk, Survey, check_chunk_size, cut_chunk, pending_rows, survey
 from tidemark.operators.transforms import Transform, unchanged
-from tidemark.operators.validation import with_cursor
+from tidemark.operators.validation import with_typed_cursor
 from tidemark.plans.delivery import Delivery
 from tidemark.sinks.base import Sink
+from tidemark.sources.zones import ZonedSource
 from tidemark.storage.formats import PARQUET
 from tidemark.storage.ledger import Commit, Ledger, check_job_id, next_run_seq
 from tidemark.storage.locations import Draft, Location
@@ -61,11 +62,15 @@ class LaunchReport:
 
 
 class Reading(NamedTuple):
-    """A source as one launch sees it. A text cursor has been `surveyed` while it was checked."""
+    """A source as one launch sees it. A text cursor has been `surveyed` while it was checked.
+
+    If it `is_copy`, the rows are only those near the next chunk, and cannot change any more.
+    """
 
     rows: DataFrame
     surveyed: Survey | None
     rows_invalid: int | None
+    is_copy: bool = False
 
 
 @dataclass(frozen=True)
@@ -97,6 +102,7 @@ class Job:
     transform drops rows. Set `is_live` if the source can change while a launch runs, as a
     database can: its cursors and then the chunk are each read once, into a checkpoint. A source
     that can look ahead cheaply may offer a `reach`, so that a launch does not read its whole backlog.
+    Of a `ZonedSource`, a launch opens only the files that are new or near its chunk.
     """
 
     job_id: str
@@ -143,7 +149,7 @@ class Job:
         previous = self.ledger.last(self.job_id)
         start = previous and previous.position
         log.info("job %s starts from %s", self.job_id, start)
-        reading = self.read(start)
+        reading = self._open(start, scratch)
         report = LaunchReport(self.job_id, "empty", start, start, rows_invalid=reading.rows_invalid)
         chunk = self._cut(reading, start, scratch)
         if chunk is None:
@@ -191,12 +197,12 @@ class Job:
 
     def typed_source(self) -> DataFrame:
         """The whole source, with a text cursor turned into a number or null."""
-        return self._typed(self.source())
+        return with_typed_cursor(self.source(), self.order.cursor)
 
     def read(self, start: Position | None) -> Reading:
         """Open the source for a launch from `start`, and deal with rows that have no cursor."""
         source = self.source()
-        rows, surveyed = self._typed(source), None
+        rows, surveyed = with_typed_cursor(source, self.order.cursor), None
         self.order.check(rows.schema)
         if rows is not source and not self.is_live:
             # Parsing text is the dear part, so one pass both checks the cursors and counts them.
@@ -206,11 +212,26 @@ class Job:
             invalid = None
         else:
             invalid = rows.where(column(self.order.cursor).isNull()).count()
+        self._allow(invalid)
+        return Reading(rows, surveyed, invalid)
+
+    def _open(self, start: Position | None, scratch: Location) -> Reading:
+        """As much of the source as the next chunk takes."""
+        if not isinstance(self.source, ZonedSource) or self.source.cursor != self.order.cursor:
+            return self.read(start)
+        near, invalid = self.source.near(self.order, start, self.chunk_size)
+        self._allow(invalid)
+        extremes, offset = Observation(), self.order.offset_of(near.schema)
+        observed = near.observe(extremes, F.min(offset).alias("low"), F.max(offset).alias("high"))
+        copied = PARQUET.write(observed, scratch / "near")
+        surveyed = Survey.of_range(**extremes.get, rows=copied)
+        return Reading(PARQUET.read([scratch / "near"], near.schema), surveyed, invalid, is_copy=True)
+
+    def _allow(self, invalid: int | None) -> None:
         if invalid and self.on_invalid == "fail":
             raise InvalidCursorError(f"{invalid} rows have no valid {self.order.cursor!r}")
         if invalid and self.on_invalid == "report":
             log.warning("job %s leaves out %d rows without a cursor", self.job_id, invalid)
-        return Reading(rows, surveyed, invalid)
 
     @property
     def _stores_chunk_as_is(self) -> bool:
@@ -218,7 +239,9 @@ class Job:
         return self.transform is unchanged and self.sink.stores_each_row
 
     def _cut(self, reading: Reading, start: Position | None, scratch: Location) -> Chunk | None:
-        rows, surveyed, _ = reading
+        rows, surveyed, _, is_copy = reading
+        if is_copy:
+            return cut_chunk(rows, self.order, start, self.chunk_size, surveyed=surveyed)
         bound = self.reach and self.reach(self.order.cursor, start, self.chunk_size)
         if bound is not None:
             rows, surveyed = rows.where(self.order.is_before(rows.schema, bound, or_at=True)), None
@@ -244,11 +267,5 @@ class Job:
         if found != counted:
             raise SourceChangedError(f"job {self.job_id} counted {counted} rows, but then read {found}")
 
-    def _typed(self, rows: DataFrame) -> DataFrame:
-        cursor = self.order.cursor
-        if cursor in rows.columns and isinstance(rows.schema[cursor].dataType, StringType):
-            return with_cursor(rows, cursor, cursor)
-        return rows
-
     def _order_columns(self, rows: DataFrame) -> DataFrame:
         return rows.select([column(name) for name in self.order.columns])

@@ -38,6 +38,9 @@ class LookbackJob(Job):
         if not plain or not isinstance(self.sink, ChunkFolders):
             raise SettingsError("a look-back needs chunk folders, a plain cursor and no transform")
 
+    def _open(self, start: Position | None, scratch: Location) -> Reading:
+        return self.read(start)
+
     def _cut(self, reading: Reading, start: Position | None, scratch: Location) -> Chunk | None:
         ahead = super()._cut(reading, start, scratch)
         if ahead is None:
