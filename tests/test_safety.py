@@ -23,17 +23,16 @@ from tidemark import (
     StaleOffsetError,
     UniqueFolders,
     extraction,
+    fail_jobs,
     per_job,
 )
 from tidemark.fleet import repairs, retention
 from tidemark.fleet.launch import catch_up_all, launch_all
 from tidemark.fleet.offsets import with_offsets
-from tidemark.fleet.sources import launch_from_settings
 from tidemark.operators.chunking import cut_chunk
 from tidemark.plans import mirror
 from tidemark.plans.backlog import drain_at_once
 from tidemark.plans.budget import drain_within
-from tidemark.queries.tables import SCHEMAS
 from tidemark.sources.text_files import read_lines
 from tidemark.streaming.takeover import Takeover
 
@@ -249,25 +248,31 @@ def test_a_failing_transform_stops_only_its_own_job(spark, place):
     }
 
 
-def test_each_job_reads_its_own_source_and_each_file_by_its_own_header(spark, place, tmp_path):
-    write_files(tmp_path, "id,at\n1,100\n", "at,id\n300,3\n")
-    settings = [
-        ("by_time", None, "csv", "in", "true", "at", 5),
-        ("by_id", 7, "csv", "in", "true", "id", 1),
-        ("table", 7, "mysql", None, None, "at", 5),
-        ("nameless", 7, "csv", "in", None, "at", 5),
-        ("lost", 7, "csv", "elsewhere", "true", "at", 5),
-    ]
-    jobs = frame(spark, settings, SCHEMAS["extract_jobs"])
-    tables = frame(spark, [(7, "x", "42"), (7, "y", "no cursor")], "feed_id bigint, id string, at string")
-    outcomes = launch_from_settings(jobs, place, tables, ["id"], Ledger(place / "_ledger"), place / "_out")
-    assert set(tuples(outcomes)) == {
-        ("by_time", "committed", 2, 300),
-        ("by_id", "committed", 1, 1),
-        ("table", "committed", 1, 42),
-        ("nameless", "no_cursor_column", 0, None),
-        ("lost", "no_source", 0, None),
-    }
+@pytest.mark.parametrize("name", ["error", "ERROR", "row", "_error"])
+def test_a_failure_never_commits_whatever_the_columns_are_called(spark, place, name):
+    def refuse_the_second_feed(rows):
+        if rows["feed_id"][0].as_py() == 2:
+            raise ValueError("no good")
+        return rows
+
+    def then_filtered(rows):
+        return per_job(refuse_the_second_feed, f"`{name}` string")(rows).dropna()
+
+    ledger, records = Ledger(place / "ledger"), frame(spark, [*RISING, (2, "z", 1)], RECORDS)
+    jobs, records = settings_of(spark, "a", "b"), records.withColumnRenamed("id", name)
+    outcomes = launch_all(jobs, records, ledger, place / "out", then_filtered)
+    assert set(tuples(outcomes, "job_id", "status", "new_offset")) == {("a", "committed", 2), ("b", "failed", None)}
+    assert set(tuples(ChunkFolders(place / "out").read(ledger.commits()), "folder", name)) == {("a_2", "a"), ("a_2", "b")}
+
+
+def test_an_expression_can_fail_a_job_and_a_clashing_column_is_refused(spark, place):
+    job = job_on(spark, place, RISING)
+    failed = launch_fleet(job, transform=lambda rows: fail_jobs(rows, F.when(F.col("id") == "b", "no b")).limit(0))
+    assert (failed.status, failed.error, job.position()) == ("failed", "no b", None)
+    with pytest.raises(SettingsError, match="fleet launch"):
+        fail_jobs(job.source(), F.lit("too early"))
+    with pytest.raises(SettingsError, match="Job_ID"):
+        launch_fleet(replace(job, source=lambda: job.source().withColumn("Job_ID", F.lit("b"))))
 
 
 def test_a_backlog_is_committed_in_one_step(spark, place):

@@ -4,15 +4,19 @@ A folder per chunk would mean millions of tiny files. The chunks go to one Parqu
 `output/<ledger batch>` instead, sorted by `job_id` within each file and with their commit's
 `new_offset` and `output_path`. All commits are then added in one step, and name that batch, so that
 `ChunkFolders` on the same folder reads them like those of single launches. Tied rows stay together.
+With a ledger that needs no renames, or on an object store, the folder is written in place, under a
+random number.
 
 A `transform` sees the chunks of all jobs, and must keep the three columns above. It fails a job, and
-no other, by giving one of its rows an `error`; `per_job` turns Python code that raises into that.
+no other, through `fail_jobs`; `per_job` does that for Python code that raises.
 """
 
 from __future__ import annotations
 
 import logging
+import secrets
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -20,11 +24,12 @@ from pyspark.sql.types import IntegralType, StringType
 
 from tidemark import tuning
 from tidemark.errors import SettingsError, StaleOffsetError
-from tidemark.fleet.offsets import some_job_ids, with_offsets
+from tidemark.fleet.offsets import Standing, some_job_ids, with_offsets
 from tidemark.fleet.pending import near_next_chunks, numbered_backlogs, pending_for_some_job
 from tidemark.fleet.settings import is_runnable
 from tidemark.functions.columns import column, divide
 from tidemark.operators.chains import plan_chunks
+from tidemark.operators.failures import collecting_failures
 from tidemark.operators.joins import lookup, rows_in_spans, sized
 from tidemark.operators.transforms import Transform, unchanged
 from tidemark.sinks.folders import SHARED_COLUMNS
@@ -35,6 +40,9 @@ from tidemark.storage.scratch import checkpoint, store
 
 log = logging.getLogger(__name__)
 
+# What a launch adds to the records on their way.
+_OWN_COLUMNS = {*SHARED_COLUMNS, "row_no", "first_row", "last_row"}
+
 _UNFIT_KEY = "its saved position has a key that this launch does not order by"
 
 
@@ -46,17 +54,20 @@ def launch_all(
     transform: Transform = unchanged,
     key: Sequence[str] = (),
     is_sound: Column | None = None,
+    standing: Standing | None = None,
 ) -> DataFrame:
     """Deliver each job's next chunk. A job that cannot launch does not stop the others.
 
     Ties are ordered by the text or integer columns in `key`, whose values are saved with the offset. A
     job whose position has another number of key values is rejected, as is one whose settings fail
-    `is_sound`, by default `is_runnable`.
+    `is_sound`, by default `is_runnable`. If the records were chosen by the offsets, pass the `standing`
+    that these were taken from.
 
     Returns per job its `status` ('rejected', 'empty', 'failed' or 'committed'), `previous_offset`,
     `new_offset`, `rows_in`, the new commit's `run_seq`, and any `error`.
     """
-    launch = _FleetLaunch(jobs, ledger, output, transform, key, is_sound)
+    _check_columns(records)
+    launch = _FleetLaunch(jobs, ledger, output, transform, key, is_sound, standing or Standing.of(ledger))
     # Sorting samples its input first, and would otherwise read the source once more for that.
     near = checkpoint(near_next_chunks(launch.runnable, records))
     chunks = launch.deliver(
@@ -85,14 +96,20 @@ def launch_all(
 
 
 def catch_up_all(
-    jobs: DataFrame, records: DataFrame, ledger: Ledger, output: Location, transform: Transform = unchanged
+    jobs: DataFrame,
+    records: DataFrame,
+    ledger: Ledger,
+    output: Location,
+    transform: Transform = unchanged,
+    is_sound: Column | None = None,
 ) -> DataFrame:
     """Deliver the chunks that repeating `launch_all` until nothing is left would, with one sort.
 
     Jobs whose position has a key, and jobs that the transform fails, stay where they are and are logged.
     Returns the new commits: `job_id`, `run_seq`, `new_offset`, `rows_in` and `output_path`.
     """
-    launch = _FleetLaunch(jobs, ledger, output, transform, (), None)
+    _check_columns(records)
+    launch = _FleetLaunch(jobs, ledger, output, transform, (), is_sound, Standing.of(ledger))
     if keyed := some_job_ids(launch.jobs.where(~F.col("key_fits"))):
         log.warning("these jobs save a key with their offset, and are not caught up: %s", keyed)
     numbered, backlogs = numbered_backlogs(launch.runnable, pending_for_some_job(launch.runnable, records))
@@ -118,13 +135,13 @@ class _FleetLaunch:
         transform: Transform,
         key: Sequence[str],
         is_sound: Column | None,
+        standing: Standing,
     ):
         self._ledger, self._output, self._transform = ledger, output, transform
-        self._batch = ledger.next_batch()
-        self._history = ledger.history()
+        self._batch = standing.batch
         self._has_leftover = (output / self._batch).exists()
         sound = (is_runnable() if is_sound is None else is_sound).alias("sound")
-        states = with_offsets(jobs.select("job_id", "feed_id", "chunk_size", sound), ledger.commits())
+        states = with_offsets(jobs.select("job_id", "feed_id", "chunk_size", sound), standing.commits)
         key_fits = F.col("offset_key").isNull() | (F.json_array_length("offset_key") == len(key))
         self.jobs = states.withColumns({"key_fits": key_fits, "runnable": F.col("sound") & key_fits})
         self.runnable = self.jobs.where("runnable")
@@ -142,6 +159,16 @@ class _FleetLaunch:
             .sortWithinPartitions("job_id", "row_no")
         )
         rows, chunks = self._transformed(rows.drop("row_no", "first_row", "last_row"), chunks)
+        commits = chunks.where(F.col("error").isNull()).withColumnRenamed("new_offset", "offset_value")
+        self._ledger.append(commits.withColumn("output_batch", F.lit(self._write(rows))), self._batch)
+        return chunks.drop("first_row", "last_row")
+
+    def _write(self, rows: DataFrame) -> int:
+        """Put the rows into a folder that no commit names yet, and return its number."""
+        if not (self._ledger.renames and self._output.renames_atomically):
+            number = 2**62 + secrets.randbits(62)
+            PARQUET.write(rows, self._output / number)
+            return number
         with Draft(self._output) as draft:
             PARQUET.write(rows, draft)
             if self._ledger.next_batch() != self._batch:
@@ -152,31 +179,29 @@ class _FleetLaunch:
                 draft.move_to(self._output / self._batch)
             except FileExistsError as error:
                 raise StaleOffsetError(f"another launch has just written batch {self._batch}") from error
-        commits = chunks.where(F.col("error").isNull()).withColumnRenamed("new_offset", "offset_value")
-        self._ledger.append(commits.withColumn("output_batch", F.lit(self._batch)), self._batch)
-        return chunks.drop("first_row", "last_row")
+        return self._batch
 
     def _transformed(self, rows: DataFrame, chunks: DataFrame) -> tuple[DataFrame, DataFrame]:
         """The transformed rows of the jobs that did not fail, and all chunks with their job's `error`."""
-        result = self._transform(rows)
+        with collecting_failures() as reported:
+            result = self._transform(rows)
         if missing := [name for name in SHARED_COLUMNS if name not in result.columns]:
             raise SettingsError(f"the transform must keep the columns {missing}")
-        if "error" in rows.columns or "error" not in result.columns:
+        if not reported:
             return result, chunks.withColumn("error", _no_text())
-        stored = store(result).rows
-        failures = store(stored.dropna(subset="error").groupBy("job_id").agg(F.min("error").alias("error")))
+        failures = store(reduce(DataFrame.union, reported).groupBy("job_id").agg(F.min("error").alias("error")))
         if failures.count:
             log.warning(
                 "the transform failed %d jobs, among them %s", failures.count, some_job_ids(failures.rows)
             )
-        sound_rows = lookup(stored.drop("error"), failures.select("job_id"), ["job_id"], "left_anti")
+        sound_rows = lookup(result, failures.select("job_id"), ["job_id"], "left_anti")
         return sound_rows, lookup(chunks, failures, ["job_id"], "left")
 
     def _as_commits(self, spans: DataFrame) -> DataFrame:
         """Give each span its commit's number, size and `output_path`, which no earlier commit has."""
         run_seq = F.coalesce("run_seq", F.lit(0)) + F.col("chunk_no")
         plain = spans.withColumn("output_path", F.concat_ws("_", "job_id", "new_offset"))
-        taken = self._history.select("output_path", F.lit(True).alias("is_taken")).distinct()
+        taken = self._ledger.history().select("output_path", F.lit(True).alias("is_taken")).distinct()
         path = F.concat_ws("_", "output_path", F.when(F.col("is_taken"), run_seq))
         return plain.join(taken, "output_path", "left").select(
             "job_id",
@@ -190,6 +215,11 @@ class _FleetLaunch:
         )
 
 
+def _check_columns(records: DataFrame) -> None:
+    if clashing := [name for name in records.columns if name.lower() in _OWN_COLUMNS]:
+        raise SettingsError(f"a fleet launch adds the columns {clashing} itself; rename those of the records")
+
+
 def _plain_chunks(jobs: DataFrame, records: DataFrame) -> tuple[DataFrame, DataFrame]:
     """The numbered records, and each job's first chunk, stretched to the end of its N-th row's tie."""
     numbered, backlogs = numbered_backlogs(jobs, records)

@@ -11,10 +11,13 @@ from itertools import groupby
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from tidemark.operators.failures import fail_jobs
 from tidemark.sinks.folders import SHARED_COLUMNS
+from tidemark.storage.scratch import store
 
 Transform = Callable[[DataFrame], DataFrame]
 
@@ -45,28 +48,23 @@ def per_row(function: Callable[[dict], dict | None], schema: str) -> Transform:
 
 def per_job(function: Callable[[pa.RecordBatch], pa.RecordBatch], schema: str) -> Transform:
     """Like `per_batch` for fleet launches: a batch has one job's rows, and an error fails only that job."""
-    shared = list(SHARED_COLUMNS)
+    shared, own = list(SHARED_COLUMNS), StructType.fromDDL(schema)
+    names = own.names
 
     def transform(rows: DataFrame) -> DataFrame:
-        full = StructType(
-            [*rows.select(shared).schema, *StructType.fromDDL(f"{schema}, error string")]
-        ).toNullable()
+        # The caller's columns travel nested, apart from the error.
+        full = StructType(list(rows.select(shared).schema)).add("row", own).add("error", "string").toNullable()
         fields = to_arrow_schema(full)
 
         def guarded(chunk: pa.RecordBatch) -> pa.RecordBatch:
-            [labels] = chunk.select(shared).slice(0, 1).to_pylist()
             try:
-                made = function(chunk.drop_columns(shared))
-                values, size = {name: made[name] for name in fields.names[len(shared) : -1]}, made.num_rows
-            except Exception as error:
-                values, size, labels["error"] = {}, 1, f"{type(error).__name__}: {error}"
-            columns = [
-                values[field.name] if field.name in values else pa.repeat(
-                    pa.scalar(labels.get(field.name), field.type), size
-                )
-                for field in fields
-            ]
-            return pa.RecordBatch.from_arrays(columns, schema=fields)
+                made = function(chunk.drop_columns(shared)).select(names)
+                made, error = made.to_struct_array().cast(fields.field("row").type), None
+            except Exception as raised:
+                made, error = pa.nulls(1, fields.field("row").type), f"{type(raised).__name__}: {raised}"
+            labels = [pa.repeat(chunk[name][0], len(made)) for name in shared]
+            errors = pa.repeat(pa.scalar(error, pa.string()), len(made))
+            return pa.RecordBatch.from_arrays([*labels, made, errors], schema=fields)
 
         def over_chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
@@ -76,6 +74,7 @@ def per_job(function: Callable[[pa.RecordBatch], pa.RecordBatch], schema: str) -
                     yield guarded(batch.slice(start, size))
                     start += size
 
-        return rows.mapInArrow(over_chunks, full)
+        results = fail_jobs(store(rows.mapInArrow(over_chunks, full)).rows, F.col("error"))
+        return results.where(F.col("error").isNull()).select(*shared, "row.*")
 
     return transform
