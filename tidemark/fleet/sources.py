@@ -2,114 +2,159 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-from urllib.parse import urlparse
+import logging
+from collections.abc import Mapping, Sequence
+from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tidemark.errors import SettingsError
 from tidemark.fleet.launch import launch_all
-from tidemark.fleet.settings import SOURCE_TYPES, has_chunk_size
-from tidemark.functions.columns import column, compute_once
-from tidemark.functions.cursors import parse_cursor
+from tidemark.fleet.offsets import Standing, lowest_offset, some_job_ids, with_offsets
+from tidemark.fleet.settings import has_chunk_size
+from tidemark.functions.columns import compute_once
+from tidemark.functions.cursors import is_past, parse_cursor
 from tidemark.operators.joins import lookup
 from tidemark.operators.transforms import Transform, unchanged
 from tidemark.sources.csv_files import has_header
-from tidemark.sources.text_files import opens_file
-from tidemark.storage.formats import csv_read_options
+from tidemark.sources.dispatch import Source
 from tidemark.storage.ledger import Ledger
 from tidemark.storage.locations import Location
-from tidemark.storage.scratch import checkpoint, store
+from tidemark.storage.scratch import store
+
+log = logging.getLogger(__name__)
+
+
+@dataclass(frozen=True)
+class FleetReport:
+    """What a launch of all jobs did.
+
+    `jobs` has per job its `status`, `rows_in`, the `new_offset` if it committed, its source's
+    `rows_invalid`, and any `error` with the `file_path` that caused it.
+
+    `left_out` has the records that cannot be delivered: `source_type`, `source`, `cursor`, `file_path`,
+    `line_text` and the `reason`, 'bad_quoting' or 'bad_cursor'.
+    """
+
+    jobs: DataFrame
+    left_out: DataFrame
+
+
+def source_name() -> Column:
+    """A CSV job names a folder in `source_path`; any other reads the table `feed_<feed_id>`."""
+    table = F.concat(F.lit("feed_"), F.col("feed_id").cast("string"))
+    return F.when(F.col("source_type") == "csv", F.col("source_path")).otherwise(table)
 
 
 def launch_from_settings(
     jobs: DataFrame,
-    landing: Location,
-    tables: DataFrame,
+    sources: Mapping[str, Source],
     columns: Sequence[str],
     ledger: Ledger,
     output: Location,
     transform: Transform = unchanged,
-    max_fields: int = 16,
-) -> DataFrame:
-    """Deliver each job's next chunk, as `columns` and the cursor `ts`. Settings compare exactly.
-
-    A 'csv' job reads the folder `source_path` below `landing`, each file by its own header and up to
-    `max_fields` fields. Without a header its columns have no names. A 'mysql' job reads the rows of
-    `tables` that have its `feed_id`. Jobs that name the same source and cursor share one reading of it.
-
-    Returns per job `rows_in`, the `new_offset` if it committed, and a `status`: 'bad_type', 'bad_size',
-    'no_source', 'no_cursor_column', or else that of `launch_all`.
+    name: Column | None = None,
+) -> FleetReport:
+    """Deliver each job's next chunk, as the text `columns` and the cursor `ts`. Settings compare exactly.
+
+    `sources` says for each `source_type` where such sources lie and how they are read, and `name`, by
+    default `source_name`, which of them is a job's; see `Source.load_each`. Each file is bound by its own
+    header, or by the source's `columns`. Jobs that name the same source and cursor share one reading of
+    it, and only the records that one of them has still to deliver are kept.
+
+    A job's status is the first that applies of 'bad_type', 'bad_size', 'no_source', 'unreadable' and
+    'no_cursor_column', or else that of `launch_all`. One unreadable file fails the jobs of its source, which
+    then deliver nothing, not even from their sound files, and no others.
     """
-    lines = _csv_lines(landing, max_fields)
-    names = [name for name in tables.columns if name != "feed_id"]
-    texts = F.array(*(column(name).cast("string") for name in names))
-    table_rows = tables.select(_table_source().alias("part"), texts.alias("fields"))
-    headers = lines.where("is_header").select("part", "source", F.col("fields").alias("names"))
-    table_headers = table_rows.select("part").distinct().select("part", "part", F.lit(names))
-    parts = store(headers.union(table_headers))
-
-    is_csv = F.col("source_type") == "csv"
-    source = F.when(is_csv, F.concat(F.lit("csv:"), "source_path")).otherwise(_table_source())
-    cursor = F.when(~is_csv | has_header(), F.col("cursor_column"))
-    sourced = jobs.withColumns({"source": source, "cursor": cursor})
-    reading = F.xxhash64("source", "cursor", F.col("cursor").isNull())
-    readings = store(
-        lookup(parts.rows, sourced.select("source", "cursor").distinct(), ["source"])
-        .withColumn("feed_id", reading)
-        .withColumn("has_cursor", F.coalesce(F.array_contains("names", F.col("cursor")), F.lit(False)))
-    )
-    found = readings.rows.groupBy("feed_id").agg(F.min("has_cursor").alias("has_cursor"))
-    fault = (
-        F.when(~F.coalesce(F.col("source_type").isin(*SOURCE_TYPES), F.lit(False)), "bad_type")
-        .when(~has_chunk_size(), "bad_size")
-        .when(F.col("has_cursor").isNull(), "no_source")
-        .when(~F.col("has_cursor"), "no_cursor_column")
-    )
-    keyed = sourced.withColumn("feed_id", reading)
-    judged = checkpoint(lookup(keyed, found, ["feed_id"], "left").withColumn("fault", fault))
-
-    rows = lines.where(~F.col("is_header")).select("part", "fields").unionByName(table_rows)
-    read = lookup(
-        rows, readings.rows.where("has_cursor").select("part", "feed_id", "cursor", "names"), ["part"]
-    )
-    parsed = compute_once(read, "ts", parse_cursor(_value(F.col("cursor")))).where(F.col("ts").isNotNull())
-    # Finding the chunks reads the records twice, and parsing them is dearer than a copy.
-    records = store(
-        parsed.select("feed_id", *(_value(F.lit(name)).alias(name) for name in columns), "ts")
-    ).rows
-    outcomes = launch_all(judged, records, ledger, output, transform, is_sound=F.col("fault").isNull())
-    return outcomes.join(judged.select("job_id", "fault"), "job_id").select(
+    if not sources or {"feed_id", "ts"} & {own.lower() for own in columns}:
+        raise SettingsError("a launch needs a type of source, and columns other than 'feed_id' and 'ts'")
+    standing = Standing.of(ledger)
+    is_csv = F.col("source_type").isin([kind for kind, source in sources.items() if source.type == "csv"])
+    described = jobs.select(
         "job_id",
-        F.coalesce("fault", "status").alias("status"),
-        "rows_in",
-        F.when(F.col("status") == "committed", F.col("new_offset")).alias("new_offset"),
+        "source_type",
+        "chunk_size",
+        (source_name() if name is None else name).alias("name"),
+        (~is_csv | has_header()).alias("header"),
+        F.col("cursor_column").alias("cursor"),
+    )
+    reading = F.xxhash64(F.to_json(F.struct("source_type", "name", "header", "cursor")))
+    states = with_offsets(described.withColumn("feed_id", reading), standing.commits)
+    readings = states.where(has_chunk_size()).groupBy("feed_id", "source_type", "name", "header", "cursor")
+    readings = readings.agg(lowest_offset().alias("passed"))
+
+    opened = [_read(source, readings.where(F.col("source_type") == kind), columns) for kind, source in sources.items()]
+    parts, records = (reduce(DataFrame.unionByName, frames) for frames in zip(*opened))
+    records = store(records).rows
+    judged = store(_judged(states, parts, records, list(sources)), unreadable=F.count("fault"))
+    if judged.measures["unreadable"]:
+        log.warning("some sources cannot be read, such as those of %s", some_job_ids(judged.rows.dropna(subset="fault")))
+
+    values = (F.col("values")[place].alias(own) for place, own in enumerate(columns))
+    pending = records.dropna(subset="ts").select("feed_id", *values, "ts")
+    outcomes = launch_all(judged.rows, pending, ledger, output, transform, (), F.col("flaw").isNull(), standing)
+    return FleetReport(
+        outcomes.join(judged.rows.select("job_id", "flaw", "fault", "rows_invalid"), "job_id").select(
+            "job_id",
+            F.coalesce("flaw", "status").alias("status"),
+            "rows_in",
+            F.when(F.col("status") == "committed", F.col("new_offset")).alias("new_offset"),
+            F.coalesce("rows_invalid", F.lit(0)).alias("rows_invalid"),
+            "fault.file_path",
+            F.coalesce("fault.fault", "error").alias("error"),
+        ),
+        records.dropna(subset="left_out").select("left_out.*"),
     )
 
 
-def _table_source() -> Column:
-    return F.concat(F.lit("mysql:"), F.col("feed_id").cast("string"))
-
-
-def _value(name: Column) -> Column:
-    """The field under a name in `names`; null if there is none."""
-    return F.get("fields", (F.array_position("names", name) - 1).cast("int"))
+def _read(source: Source, readings: DataFrame, columns: Sequence[str]) -> tuple[DataFrame, DataFrame]:
+    """Each reading's parts, and of their records the pending ones, those left out, and the faults."""
+    family = source.load_each(readings.select("name", "header").distinct())
+    names = F.when(F.col("header"), F.col("columns")) if source.columns is None else F.lit(list(source.columns))
+
+    def place(name: Column) -> Column:
+        return (F.array_position(names, name) - 1).cast("int")
+
+    # An empty file has no header, and needs none.
+    has_cursor = F.coalesce(place(F.col("cursor")) >= 0, F.col("header") & F.col("columns").isNull())
+    places = F.array(*(place(name) for name in (F.col("cursor"), *map(F.lit, columns))))
+    parts = lookup(family.parts, readings, ["name", "header"]).withColumns({"has_cursor": has_cursor, "places": places})
+    parts = store(parts.drop("columns"))
+    sound = parts.reduced(parts.rows.where(F.col("has_cursor") & F.col("fault").isNull()).drop("fault"))
+
+    files = family.parts.join(sound.rows.select("file_id"), "file_id", "left_semi")
+    is_header = F.coalesce(F.col("header") & F.col("opens_file"), F.lit(False))
+    read = lookup(family.read(files), sound, ["file_id"]).where(~is_header)
+    cursor, *values = (family.value(F.get("fields", F.col("places")[no])) for no in range(len(columns) + 1))
+    ts, fault = F.col("ts"), F.when(F.col("fault").isNotNull(), F.struct("file_path", "fault")).alias("fault")
+    reason = F.when(F.col("fields").isNull(), "bad_quoting").otherwise("bad_cursor").alias("reason")
+    left_out = F.struct("source_type", F.col("name").alias("source"), "cursor", "file_path", "line_text", reason)
+    kept = compute_once(read, "ts", parse_cursor(cursor)).where(ts.isNull() | is_past(ts, F.col("passed")))
+    records = kept.select(
+        "feed_id",
+        ts,
+        F.when(ts.isNotNull(), F.array(*values)).alias("values"),
+        F.when(ts.isNull() & F.col("fault").isNull(), left_out).alias("left_out"),
+        fault,
+    )
+    return parts.rows.select("feed_id", "has_cursor", fault), records
 
 
-def _csv_lines(landing: Location, max_fields: int) -> DataFrame:
-    """The `fields` of all records below `landing`, with their file as `part` and its folder as `source`."""
-    reader = landing.spark.read.schema(", ".join(f"_c{place} string" for place in range(max_fields)))
-    options = {**csv_read_options(), "header": False, "mode": "PERMISSIVE", "recursiveFileLookup": True}
-    rows = reader.options(**options).csv(landing.path).select(
-        F.array("*").alias("fields"), "_metadata.file_path", F.col(
-            "_metadata.file_block_start"
-        ).alias("split_start")
-    )
-    depth = urlparse(landing.path).path.count("/")
-    folder = F.regexp_extract("file_path", rf"^[^:]+:(?://[^/]*)?(?:/[^/]+){{{depth}}}/(.+)/[^/]+$", 1)
-    source = F.concat(
-        F.lit("csv:"), F.url_decode(F.replace(F.nullif(folder, F.lit("")), F.lit("+"), F.lit("%2B")))
+def _judged(jobs: DataFrame, parts: DataFrame, records: DataFrame, types: list[str]) -> DataFrame:
+    """Add the `flaw` that keeps a job from launching, its source's first `fault`, and `rows_invalid`."""
+    findings = parts.unionByName(records.where(F.col("ts").isNull()).select("feed_id", "fault"), True)
+    found = findings.groupBy("feed_id").agg(
+        F.min("has_cursor").alias("has_cursor"),
+        F.min("fault").alias("fault"),
+        F.count_if(F.col("has_cursor").isNull() & F.col("fault").isNull()).alias("rows_invalid"),
     )
-    return rows.select(
-        F.col("file_path").alias("part"), source.alias("source"), "fields", opens_file().alias("is_header")
+    flaw = (
+        F.when(~F.coalesce(F.col("source_type").isin(types), F.lit(False)), "bad_type")
+        .when(~has_chunk_size(), "bad_size")
+        .when(F.col("has_cursor").isNull(), "no_source")
+        .when(F.col("fault").isNotNull(), "unreadable")
+        .when(~F.col("has_cursor"), "no_cursor_column")
     )
+    return lookup(jobs, found, ["feed_id"], "left").withColumn("flaw", flaw)
