@@ -14,18 +14,21 @@ from tidemark.fleet.offsets import passed_offset, with_offsets
 from tidemark.fleet.outputs import committed_folders
 from tidemark.fleet.totals import row_count, totals_by_job
 from tidemark.functions.columns import count_rows, divide_up, zero_filled
-from tidemark.functions.times import seconds_between
-from tidemark.operators.joins import as_of, lookup
-from tidemark.operators.ordering import OrderedGroups, running_max, running_sum
+from tidemark.functions.times import epoch_micros, seconds_between
+from tidemark.operators.joins import as_of, lookup, split_crowded
+from tidemark.operators.ordering import OrderedGroups, neighbour, running_max, running_sum
+from tidemark.operators.ranges import at_or_below, in_boxes
 from tidemark.storage.batches import Batches
 from tidemark.storage.formats import PARQUET
 from tidemark.storage.ledger import COMMIT_ORDER
 from tidemark.storage.locations import Location
-from tidemark.storage.scratch import checkpoint, pin
+from tidemark.storage.scratch import Pinned, checkpoint, pin
 
 # The reported waits, by their place in hundredths of a job's records.
 _WAIT_PERCENTILES = {"median_wait": 50, "p95_wait": 95, "max_wait": 100}
 
+_END_OF_TIME = 2**63 - 1
+
 
 def reconcile(
     jobs: DataFrame, commits: DataFrame, records: DataFrame, outputs: DataFrame, record: Sequence[str]
@@ -75,7 +78,11 @@ def backfill(
     states = with_offsets(jobs.select("job_id", "feed_id"), commits).drop("run_seq")
     identity = F.struct("job_id", *record).alias("record")
     distinct = checkpoint(records.groupBy("feed_id", *record).agg(F.min("arrived_at").alias("arrived_at")))
-    due = lookup(distinct, states, ["feed_id"], where=F.col("ts") <= passed_offset())
+    few, crowded = split_crowded(states, ["feed_id"])
+    due = lookup(distinct, few, ["feed_id"], where=F.col("ts") <= passed_offset())
+    if crowded is not None:
+        shared = _of_feeds(distinct, crowded)
+        due = due.unionByName(at_or_below(shared, crowded.rows, ["feed_id"], F.col("ts"), passed_offset()))
     delivered = _job_outputs(states, commits, outputs).select(identity)
     batches = Batches(target)
     number = batches.next_number()
@@ -101,6 +108,9 @@ def late_records(jobs: DataFrame, commits: DataFrame, records: DataFrame) -> Dat
 
     Adds `job_id` and that `offset_value`. Writers' clocks need not agree with the order of the
     commits, so the offset at any moment is that of the last commit among those made by then.
+
+    Over time, a job's offsets cover a row of boxes in the plane of arrival times and cursors. A record is
+    compared with each job only on feeds that have few; the others take a range join with those boxes.
     """
     moments = pin(
         commits.groupBy("job_id", "committed_at").agg(F.max(F.struct(*COMMIT_ORDER)).alias("commit"))
@@ -115,11 +125,27 @@ def late_records(jobs: DataFrame, commits: DataFrame, records: DataFrame) -> Dat
     reach = offsets.rows.groupBy("job_id").agg(
         F.max("offset_value").alias("_peak"), F.min("committed_at").alias("_since")
     )
-    readers = jobs.select("job_id", "feed_id").join(reach, "job_id")
+    few, crowded = split_crowded(jobs.select("job_id", "feed_id").dropna().join(reach, "job_id"), ["feed_id"])
     could_be_late = (F.col("ts") <= F.col("_peak")) & (F.col("arrived_at") > F.col("_since"))
-    candidates = lookup(records, readers, ["feed_id"], where=could_be_late).drop("_peak", "_since")
+    candidates = lookup(records, few, ["feed_id"], where=could_be_late).drop("_peak", "_since")
     placed = as_of(candidates, offsets, ["job_id"], at="arrived_at", since="committed_at")
-    return placed.where(F.col("ts") <= F.col("offset_value")).drop("committed_at")
+    late = placed.where(F.col("ts") <= F.col("offset_value")).drop("committed_at")
+    return late if crowded is None else late.unionByName(_late_by_range_join(crowded, offsets, records))
+
+
+def _late_by_range_join(jobs: Pinned, offsets: Pinned, records: DataFrame) -> DataFrame:
+    moments = lookup(offsets.rows, jobs.select("job_id", "feed_id"), ["job_id"]).select(
+        "job_id", "feed_id", epoch_micros(F.col("committed_at")).alias("after"), F.col("offset_value").alias("top")
+    )
+    timeline = OrderedGroups.of(moments, ["job_id"], ["after"], at_most=offsets.count)
+    ended = timeline.with_running(through=neighbour(F.col("after"), after=True)).rows
+    boxes = ended.withColumn("through", F.coalesce("through", F.lit(_END_OF_TIME)))
+    late = in_boxes(_of_feeds(records, jobs), boxes, ["feed_id"], epoch_micros(F.col("arrived_at")), F.col("ts"))
+    return late.withColumnRenamed("top", "offset_value").drop("after", "through")
+
+
+def _of_feeds(records: DataFrame, jobs: Pinned) -> DataFrame:
+    return lookup(records, jobs.reduced(jobs.rows.select("feed_id").distinct()), ["feed_id"], "left_semi")
 
 
 def delivery_waits(

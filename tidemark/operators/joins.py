@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
@@ -15,6 +16,9 @@ from tidemark.storage.scratch import Pinned, checkpoint, pin, row_bytes
 # Salted pieces land in tasks by hash. Several small ones per task even out better than one large.
 _PIECES_PER_TASK = 4
 
+# Looking at a pair is about this many times cheaper than shuffling a row.
+_PAIRS_PER_TASK_ROW = 100
+
 _ROWS_PER_BUCKET = 128
 _BUCKETS_PER_STRETCH = 4096
 _BUCKET_NUMBER_BYTES = 16
@@ -84,6 +88,31 @@ def salted_join(
     return joined.drop("_salt")
 
 
+def tiled_join(left: DataFrame, right: DataFrame, on: Sequence[str], where: Column) -> DataFrame:
+    """An inner join in which a key may have many distinct rows on both sides, of whose pairs few pass `where`.
+
+    Such a key is hot by its pairs long before it is by its rows. Each side is cut into blocks, and each
+    pair of blocks is a tile of bounded work. Both sides are read twice, so store them if they are dear.
+    """
+    spark = left.sparkSession
+    block_rows = math.isqrt(_PAIRS_PER_TASK_ROW * tuning.task_rows(spark))
+    counts = (
+        side.groupBy(*on).agg(divide_up(count_rows(), block_rows).alias(f"{name}_blocks"))
+        for name, side in (("_left", left), ("_right", right))
+    )
+    blocks, tile = pin(DataFrame.join(*counts, list(on))), [*on, "_left", "_right"]
+
+    def in_tiles(rows: DataFrame, own: str, other: str) -> DataFrame:
+        block = F.pmod(F.xxhash64(*map(column, rows.columns)), F.col(f"{own}_blocks"))
+        placed = lookup(rows, blocks, on).withColumn(own, block)
+        copied = placed.withColumn(other, F.explode(F.sequence(F.lit(0), F.col(f"{other}_blocks") - 1)))
+        # With a number, so that Spark does not merge tasks that are small only in bytes.
+        return copied.drop("_left_blocks", "_right_blocks").repartition(tuning.partitions(spark), *tile)
+
+    others = in_tiles(right, "_right", "_left").hint("merge")
+    return _join(in_tiles(left, "_left", "_right"), others, tile, "inner", where).drop("_left", "_right")
+
+
 def unseen(rows: DataFrame, seen: DataFrame, on: Sequence[str]) -> DataFrame:
     """The rows that have no equal in `seen`, nulls being equal. Both are distinct in `on`."""
     keyed = rows.withColumn("_record", _record(on))
