@@ -1,12 +1,15 @@
 """Streams that are restarted after every batch, and made to run a stored batch again."""
 
+from collections import Counter
 from datetime import datetime
 from pathlib import Path
 
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 
 from tests.support import bag, frame, tuples
-from tidemark import Ledger, Order, Position
+from tidemark import Ledger, Location, Order, Position
 from tidemark.operators.chunking import covering_ranges
 from tidemark.streaming.base import run_available, watch_folder
 from tidemark.streaming.csv_ingest import CsvIngest, watch_csv
@@ -53,6 +56,28 @@ def test_a_copy_is_dropped_however_late(place, play):
     assert bag(delivered.drop("arrived_at")) == dict.fromkeys({*waves[0], *waves[1]}, 1)
 
 
+def test_no_batch_opens_the_output_of_an_earlier_one(spark, place, tmp_path):
+    class Forgetful(FirstCopies):
+        def store(self, batch, number):
+            """Note what the batch has stored, and then leave its files unreadable."""
+            super().store(batch, number)
+            for path in (tmp_path / "output" / str(number)).rglob("*.parquet"):
+                delivered.update(pq.read_table(path)["ts"].to_pylist())
+                path.write_bytes(b"spoiled for the test")
+
+    delivered, session = Counter(), spark.newSession()
+    session.conf.set("spark.sql.shuffle.partitions", "2")
+    (tmp_path / "landing").mkdir()
+    for waves in (range(12), range(12, 24)):
+        for wave in waves:
+            pq.write_table(pa.table({"ts": [wave, wave // 2, 0]}), tmp_path / "landing" / f"{wave}.parquet")
+        stream = watch_folder(Location(session, tmp_path / "landing"), "ts bigint", files_per_batch=1)
+        run_available(Forgetful(place, "ts").writer(stream))
+    assert delivered == Counter(range(24)) and len((place / "output").names()) == 24
+    assert list((tmp_path / "progress" / "state").rglob("*.changelog"))
+    assert session.conf.get("spark.sql.streaming.stateStore.providerClass", None) is None
+
+
 def test_an_older_row_never_replaces_a_newer_one(place, play):
     upsert = StreamUpsert(place, ["id"], ["ts"], count_as="seen")
     play(upsert, [(1, "a", 9), (1, None, 9)], [(2, "a", 3), (3, "b", 1)])

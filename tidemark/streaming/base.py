@@ -4,12 +4,14 @@ from __future__ import annotations
 
 import logging
 from abc import ABC, abstractmethod
+from collections.abc import Mapping
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
-from pyspark.sql.streaming import DataStreamWriter
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
+from tidemark import tuning
 from tidemark.storage.batches import Batches
 from tidemark.storage.locations import Location
 
@@ -34,6 +36,18 @@ def run_available(writer: DataStreamWriter) -> None:
     writer.trigger(availableNow=True).start().awaitTermination()
 
 
+class _TunedWriter(DataStreamWriter):
+    """A writer whose query starts under some settings. It keeps its own copy, so the session stays as it was."""
+
+    def __init__(self, stream: DataFrame, settings: Mapping[str, str]):
+        super().__init__(stream)
+        self._session, self._settings = stream.sparkSession, settings
+
+    def start(self, *arguments, **options) -> StreamingQuery:
+        with tuning.applied(self._session, self._settings):
+            return super().start(*arguments, **options)
+
+
 @dataclass(frozen=True)
 class BatchedStream(ABC):
     """A stream that stores each batch, however many outputs it has, as one numbered folder.
@@ -49,8 +63,12 @@ class BatchedStream(ABC):
         return Batches(self.root / "output")
 
     def writer(self, stream: DataFrame) -> DataStreamWriter:
-        progress = (self.root / "progress").path
-        return stream.writeStream.foreachBatch(self.store).option("checkpointLocation", progress)
+        writer = _TunedWriter(stream, self._settings)
+        return writer.foreachBatch(self.store).option("checkpointLocation", (self.root / "progress").path)
+
+    @property
+    def _settings(self) -> Mapping[str, str]:
+        return {}
 
     def store(self, batch: DataFrame, number: int) -> None:
         if (self.batches.root / number).exists():

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -10,14 +11,19 @@ from pyspark.sql.types import StructType
 
 from tidemark.functions.columns import column
 from tidemark.functions.positions import Order, Position
-from tidemark.operators.chunking import covering_ranges, pending_rows
-from tidemark.operators.joins import narrowed, unseen
+from tidemark.operators.chunking import pending_rows
 from tidemark.operators.transforms import Transform, unchanged
 from tidemark.storage.formats import PARQUET
 from tidemark.storage.locations import Location
-from tidemark.storage.scratch import pin
 from tidemark.streaming.base import BatchedStream
 
+_STATE_ON_DISK = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
 
 @dataclass(frozen=True)
 class StreamExtract:
@@ -46,23 +52,24 @@ class StreamExtract:
 class FirstCopies(BatchedStream):
     """Appends each distinct row once, however long after the first its copies come.
 
-    No watermark could promise that, and without one `dropDuplicates` would hold a second copy of
-    the whole output as state. So the output is the memory. A copy has the same `cursor` as its
-    original, so a batch is compared only with the output rows that have one of its cursors. The
-    output is sorted, so the scan skips what lies outside the few ranges that those cursors fill.
+    No watermark could promise that, so the delivered rows are keys in Spark's state store, for good. It is
+    divided by their hash and kept on the executors' disks by RocksDB, and each batch saves only the keys that
+    it adds. A batch therefore looks up just its own rows, and never opens earlier output.
+
+    The state keeps the number of shuffle partitions of the first start, so choose that for the final size.
     """
 
     cursor: str
 
+    def writer(self, stream: DataFrame) -> DataStreamWriter:
+        return super().writer(stream.where(column(self.cursor).isNotNull()).dropDuplicates())
+
     def read(self) -> DataFrame | None:
         return self.batches.read("records")
 
+    @property
+    def _settings(self) -> Mapping[str, str]:
+        return _STATE_ON_DISK
+
     def _write(self, batch: DataFrame, draft: Location, number: int) -> None:
-        cursor = column(self.cursor)
-        records = batch.where(cursor.isNotNull()).distinct()
-        delivered = self.batches.read("records", before=number)
-        if delivered is not None:
-            cursors = pin(records.select(cursor).distinct())
-            in_range = covering_ranges(cursors.rows, Order(self.cursor))
-            records = unseen(records, narrowed(delivered.where(in_range), cursors), batch.columns)
-        PARQUET.write(records.sortWithinPartitions(cursor), draft / "records")
+        PARQUET.write(batch.sortWithinPartitions(column(self.cursor)), draft / "records")
