@@ -58,6 +58,7 @@ STATED_IN_SQL = [
     (offsets.recover_offsets_from_folders, offsets.RECOVERED_OFFSETS_SQL),
     (offsets.ledger_compaction, offsets.COMPACTED_LEDGER_SQL),
     (offsets.source_retention, offsets.RETAINED_ROWS_SQL),
+    (offsets.move_fleet_to_offset_store, offsets.COMMITS_BY_PHASE_SQL),
     (transforms.row_transform_runs, transforms.FULL_NAMES_SQL),
     (transforms.filtering_transform_runs, transforms.FILTERED_CHUNKS_SQL),
     (transforms.fleet_transform_runs, transforms.DATED_CHUNKS_SQL),

@@ -2,16 +2,23 @@
 
 from __future__ import annotations
 
+import sqlite3
+from contextlib import closing
 from datetime import datetime
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tidemark.fleet import repairs, retention
+from tidemark.fleet.launch import catch_up_all, launch_all
 from tidemark.fleet.offsets import all_offsets
+from tidemark.fleet.settings import has_chunk_size
 from tidemark.queries import shared_sql as sql
 from tidemark.queries.setups import ledger_copy
-from tidemark.queries.tables import NOW, Tables
+from tidemark.queries.tables import NOW, RECORD, Tables
 from tidemark.reports.ledger import audit_commits
+from tidemark.storage.database_ledger import DatabaseLedger
 from tidemark.storage.ledger import Ledger
 from tidemark.storage.scratch import workspace
 
@@ -160,3 +167,60 @@ SELECT feed_id, safe_offset, count(*) FILTER (ts <= safe_offset) AS archived_row
        count(*) - archived_rows AS kept_rows
 FROM parsed LEFT JOIN safe USING (feed_id) GROUP BY feed_id, safe_offset
 """
+
+
+def move_fleet_to_offset_store(spark: SparkSession, folder: str) -> DataFrame:
+    """Move all commits to a store apart from the data, and repair, launch and drain all jobs from there.
+
+    Each phase adds one batch, which is committed by a row in a database and by no rename. The database is
+    an embedded one that lasts for the run. Returns the new commits with their `phase`.
+    """
+    tables, output = Tables(spark, folder), workspace(spark, "chunks")
+    jobs, records = tables["extract_jobs"], tables.records("feed_id", *RECORD)
+    due = records.where(F.col("ts") <= NOW)
+    with closing(sqlite3.connect(":memory:")) as connection:
+        ledger = DatabaseLedger(spark, connection, root=workspace(spark, "offsets"))
+        ledger.append(tables["offset_commits"], ledger.next_batch())
+        phases = {
+            "repair": partial(repairs.repair_future_offsets, jobs, records, ledger, NOW),
+            "launch": partial(launch_all, jobs, due, ledger, output, is_sound=has_chunk_size()),
+            "drain": partial(catch_up_all, jobs, due, ledger, output, is_sound=has_chunk_size()),
+        }
+        added = []
+        for phase, run in phases.items():
+            batch = ledger.next_batch()
+            run()
+            added.append(ledger.batch(batch).withColumn("phase", F.lit(phase)))
+    return reduce(DataFrame.union, added).select("job_id", "run_seq", "phase", "offset_value", "rows_in")
+
+
+COMMITS_BY_PHASE_SQL = f"""
+WITH RECURSIVE {sql.RECORDS}, {sql.OFFSETS},
+sound AS (
+    SELECT job_id, arg_max(offset_value, (run_seq, committed_at, offset_value)) AS sound_offset
+    FROM offset_commits WHERE offset_value <= {NOW} GROUP BY job_id
+),
+starts AS (
+    SELECT job_id, feed_id, chunk_size, coalesce(offset_value > {NOW} AND sound_offset IS NOT NULL, false) AS repaired,
+           coalesce(run_seq, 0) + repaired::INT AS last_run, if(repaired, sound_offset, offset_value) AS start
+    FROM jobs LEFT JOIN sound USING (job_id)
+),
+places AS MATERIALIZED (
+    SELECT job_id, ts, row_number() OVER backlog AS place, count(*) OVER backlog AS tie_end,
+           count(*) OVER (PARTITION BY job_id) AS total, chunk_size, last_run
+    FROM starts JOIN records USING (feed_id)
+    WHERE chunk_size >= 1 AND ts <= {NOW} AND coalesce(ts > start, true)
+    WINDOW backlog AS (PARTITION BY job_id ORDER BY ts)
+),
+chunks AS (
+    SELECT *, last_run + 1 AS run_seq, tie_end AS rows_in FROM places WHERE place = least(chunk_size, total)
+    UNION ALL
+    SELECT p.*, c.run_seq + 1, p.tie_end - c.tie_end
+    FROM chunks c JOIN places p ON p.job_id = c.job_id AND p.place = least(c.tie_end + c.chunk_size, c.total)
+    WHERE c.tie_end < c.total
+)
+SELECT job_id, last_run AS run_seq, 'repair' AS phase, start AS offset_value, NULL::BIGINT AS rows_in
+FROM starts WHERE repaired
+UNION ALL
+SELECT job_id, run_seq, if(run_seq = last_run + 1, 'launch', 'drain'), ts, rows_in FROM chunks
+"""
