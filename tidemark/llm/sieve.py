@@ -50,7 +50,8 @@ class Sieve:
             for place in range(_WORDS_PER_PAGE)
         ]
         placed = keys.select("page", slot.alias("slot"), bits.alias("bits"))
-        return cls(steps.store(placed.groupBy("page").agg(F.array(words).alias("words"))).rows, address_bits)
+        pages = steps.store_summary(placed.groupBy("page").agg(F.array(words).alias("words")))
+        return cls(pages.rows, address_bits)
 
     def sift(self, rows: DataFrame, needs_mark: Column | None = None) -> DataFrame:
         """The rows whose `key` may be in the sieve, and may be marked there if the row `needs_mark`."""

@@ -27,7 +27,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidemark import tuning
-from tidemark.functions.columns import count_rows
+from tidemark.functions.columns import count_rows, divide_up
+from tidemark.llm.packs import bucket_of, packed, unpacked
 from tidemark.llm.sieve import Sieve, may_hold
 from tidemark.llm.tasks import in_slices
 from tidemark.llm.word_grams import Grams, gram_keys
@@ -36,9 +37,14 @@ from tidemark.storage.scratch import Pinned, Steps, store
 
 # What one occurrence of an n-gram adds to a text: a known token, its log count, and the tree's weight.
 _SUMMED = ("known", "log_count", "weight")
+_SUMS = ", ".join(f"{name} double" for name in _SUMMED)
 _ENTRY_BYTES = 8 * (1 + len(_SUMMED))
 _BINS_PER_DOUBLING = 8
 
+# The n-grams that a task holds at once, and the entries of the tree that it looks them up in.
+_GRAMS_AT_ONCE = 2_000_000
+_ENTRIES_PER_BUCKET = 400_000
+
 
 @dataclass(frozen=True)
 class Growth:
@@ -82,13 +88,14 @@ def grow_tree(docs: DataFrame, growth: Growth = Growth()) -> SuffixTree:
     """
     texts = docs.select(F.coalesce("text", F.lit("")).alias("text"))
     with Steps(docs.sparkSession) as steps:
-        words = steps.store(_word_counts(texts), tokens=F.sum("count"))
+        words = steps.store_summary(_word_counts(texts), tokens=F.sum("count"))
         tokens = words.measures["tokens"] or 0
         frequent = [steps.store(words.rows.where(F.col("count") >= growth.min_symbol))]
         is_context = F.max("count") >= growth.min_context
         for length in range(2, growth.depth + 2):
             shorter = _for_tasks(Sieve.of(frequent[-1].rows, frequent[-1].count, steps, is_context))
-            frequent.append(steps.store(_frequent_grams(texts, length, shorter, growth.min_symbol)))
+            packs = _counted_in_packs(texts, length, shorter, buckets=tokens // _grams_at_once(texts) + 1)
+            frequent.append(steps.store_summary(_frequent_grams(packs, length, growth.min_symbol)))
             shorter.unpersist()
 
         grams = reduce(DataFrame.unionByName, (level.rows for level in frequent))
@@ -106,13 +113,14 @@ def score_documents(docs: DataFrame, tree: SuffixTree) -> DataFrame:
     Time and memory are linear in a text's length.
 
     The commonest n-grams, as many as fit a broadcast, are added up where the text lies. Of the others,
-    those that the tree may hold are joined to it.
+    those that the tree may hold travel to its buckets.
     """
     with Steps(docs.sparkSession) as steps:
         sieve = _for_tasks(Sieve.of(tree.grams.rows, tree.grams.count, steps))
-        begun = _score_in_place(docs, tree.depth, sieve, _commonest(tree.grams))
-        rows = steps.store(begun.withColumn("row", F.monotonically_increasing_id())).rows
-        rare = lookup(rows.select("row", F.explode("rare").alias("key")), tree.grams, ["key"])
+        buckets = tree.grams.count // min(_ENTRIES_PER_BUCKET, _grams_at_once(docs)) + 1
+        begun = steps.store(_score_in_place(docs, tree.depth, sieve, _commonest(tree.grams), buckets)).rows
+        rows = begun.dropna(subset="row").select("row", "doc_id", "n_tokens", *_SUMMED)
+        rare = _look_up(begun.dropna(subset="bucket"), tree.grams.rows, buckets)
         rest = rare.groupBy("row").agg(*(F.sum(name).alias(f"more_{name}") for name in _SUMMED))
         known, log_count, weight = (F.col(name) + F.coalesce(f"more_{name}", F.lit(0.0)) for name in _SUMMED)
         base = log_count - F.col("n_tokens") * math.log10(tree.tokens + tree.vocabulary + 1)
@@ -130,10 +138,15 @@ def _for_tasks(sieve: Sieve) -> Broadcast:
     return sieve.pages.sparkSession.sparkContext.broadcast(sieve.words())
 
 
-def _tallied(**columns: np.ndarray) -> list[pa.RecordBatch]:
-    """The distinct rows of some columns, each with its `count`."""
-    counted = pa.table(columns).group_by(list(columns), use_threads=False).aggregate([([], "count_all")])
-    return counted.select([*columns, "count_all"]).rename_columns([*columns, "count"]).to_batches()
+def _grams_at_once(rows: DataFrame) -> int:
+    return min(_GRAMS_AT_ONCE, 40 * tuning.task_rows(rows.sparkSession))
+
+
+def _tallied(counts: np.ndarray | None = None, **columns: np.ndarray) -> list[np.ndarray]:
+    """The distinct rows of some columns, and last the sum of their `counts`, which are 1 by default."""
+    rows = pa.table(columns if counts is None else {**columns, "count": counts})
+    total = ([], "count_all") if counts is None else ("count", "sum")
+    return [values.to_numpy() for values in rows.group_by(list(columns), use_threads=False).aggregate([total])]
 
 
 def _word_counts(texts: DataFrame) -> DataFrame:
@@ -142,37 +155,61 @@ def _word_counts(texts: DataFrame) -> DataFrame:
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in in_slices(batches):
             grams = Grams(batch["text"])
-            yield from _tallied(key=grams.keys[grams.places])
+            yield pa.record_batch(_tallied(key=grams.keys[grams.places]), ["key", "count"])
 
     counts = texts.mapInArrow(count, "key long, count long").groupBy("key").agg(F.sum("count").alias("count"))
     nothing = F.lit(None).cast("long")
     return counts.withColumns({"context": nothing, "suffix": nothing, "length": F.lit(1)})
 
 
-def _frequent_grams(texts: DataFrame, length: int, shorter: Broadcast, min_count: int) -> DataFrame:
-    """The frequent n-grams of a `length`, given a sieve of the next `shorter` in which contexts are marked.
+def _counted_in_packs(texts: DataFrame, length: int, shorter: Broadcast, buckets: int) -> DataFrame:
+    """Partial counts of the n-grams of a `length`, given a sieve of the next `shorter` with contexts marked.
 
     An n-gram is no more frequent than its context or its suffix, so it is counted only if both may be.
+    However common it is, it leaves a task once per batch of n-grams, so the buckets fill evenly.
     """
+    at_once = _grams_at_once(texts)
+
+    def halves(batch: pa.RecordBatch) -> np.ndarray:
+        grams = Grams(batch["text"])
+        while grams.length < length - 1:
+            grams.extend()
+        grams.keep_extensible()
+        grams.keep(may_hold(shorter.value, grams.keys[grams.places - 1], marked=True))
+        grams.keep(may_hold(shorter.value, grams.keys[grams.places]))
+        return grams.keys[np.stack([grams.places - 1, grams.places])]
+
+    def flushed(waiting: list[np.ndarray]) -> list[pa.RecordBatch]:
+        contexts, suffixes = np.hstack(waiting)
+        waiting.clear()
+        contexts, suffixes, counts = _tallied(context=contexts, suffix=suffixes)
+        homes = bucket_of(gram_keys(contexts, suffixes), buckets)
+        return packed(homes, contexts, contexts=contexts, suffixes=suffixes, counts=counts).to_batches()
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        words = shorter.value
+        waiting = []
         for batch in in_slices(batches):
-            grams = Grams(batch["text"])
-            while grams.length < length - 1:
-                grams.extend()
-            grams.keep_extensible()
-            grams.keep(may_hold(words, grams.keys[grams.places - 1], marked=True))
-            grams.keep(may_hold(words, grams.keys[grams.places]))
-            yield from _tallied(context=grams.keys[grams.places - 1], suffix=grams.keys[grams.places])
+            waiting.append(halves(batch))
+            if sum(part.shape[1] for part in waiting) >= at_once:
+                yield from flushed(waiting)
+        if waiting:
+            yield from flushed(waiting)
+
+    return texts.mapInArrow(count, "bucket long, records long, contexts binary, suffixes binary, counts binary")
 
-    @F.pandas_udf("long")
-    def key_of(contexts: pd.Series, suffixes: pd.Series) -> pd.Series:
-        return pd.Series(gram_keys(contexts.to_numpy(), suffixes.to_numpy()))
 
-    counted = texts.mapInArrow(count, "context long, suffix long, count long").groupBy("context", "suffix")
-    frequent = counted.agg(F.sum("count").alias("count")).where(F.col("count") >= min_count)
-    return frequent.withColumns({"key": key_of("context", "suffix"), "length": F.lit(length)})
+def _frequent_grams(packs: DataFrame, length: int, min_count: int) -> DataFrame:
+    """Add up each bucket's partial counts, and keep the n-grams that reach `min_count`."""
+    names = ("key", "count", "context", "suffix")
+
+    def add_up(bucket: pa.Table) -> pa.Table:
+        counts, contexts, suffixes = (unpacked(bucket, name) for name in ("counts", "contexts", "suffixes"))
+        tallied = np.stack(_tallied(counts, context=contexts, suffix=suffixes))
+        contexts, suffixes, counts = np.ascontiguousarray(tallied[:, tallied[-1] >= min_count])
+        return pa.table([gram_keys(contexts, suffixes), counts, contexts, suffixes], names)
+
+    frequent = packs.groupBy("bucket").applyInArrow(add_up, ", ".join(f"{name} long" for name in names))
+    return frequent.withColumn("length", F.lit(length))
 
 
 def _symbols(grams: DataFrame, root_total: int, growth: Growth, steps: Steps) -> DataFrame:
@@ -236,29 +273,59 @@ def _commonest(grams: Pinned) -> Broadcast:
             if (room := room - entries) < 0:
                 break
     table = grams.rows.where(bin_no > left_out).select("key", *_SUMMED).toArrow()
-    values = np.column_stack([table[name].to_numpy() for name in _SUMMED])
-    return spark.sparkContext.broadcast((table["key"].to_numpy(), values))
+    return spark.sparkContext.broadcast((table["key"].to_numpy(), _values(table)))
 
 
-def _score_in_place(docs: DataFrame, depth: int, sieve: Broadcast, commonest: Broadcast) -> DataFrame:
-    """Per text: `n_tokens`, the sums over its common n-grams, and the keys of its `rare` ones."""
+def _score_in_place(
+    docs: DataFrame, depth: int, sieve: Broadcast, commonest: Broadcast, buckets: int
+) -> DataFrame:
+    """Two kinds of rows: each text's number `row` with its common n-grams added up, and packs of the others."""
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         index, values = pd.Index(commonest.value[0]), commonest.value[1]
         for batch in in_slices(batches):
-            grams, size = Grams(batch["text"]), batch.num_rows
-            keys, rows = map(np.concatenate, zip(*_suffix_walk(grams, depth, sieve.value)))
+            grams = Grams(batch["text"])
+            keys, texts = map(np.concatenate, zip(*_suffix_walk(grams, depth, sieve.value)))
             entries = index.get_indexer(keys)
-            is_rare = entries < 0
-            common_rows, rare_rows = rows[~is_rare], rows[is_rare]
-            sums = [np.bincount(common_rows, value, size).astype(float) for value in values[entries[~is_rare]].T]
-            offsets = np.r_[0, np.bincount(rare_rows, minlength=size).cumsum()].astype(np.int32)
-            rare = pa.ListArray.from_arrays(offsets, keys[is_rare][rare_rows.argsort(kind="stable")])
-            yield pa.record_batch([batch["doc_id"], grams.sizes, *sums, rare], ["doc_id", "n_tokens", *_SUMMED, "rare"])
-
-    summed = ", ".join(f"{name} double" for name in _SUMMED)
-    schema = f"doc_id {docs.schema['doc_id'].dataType.simpleString()}, n_tokens long, {summed}, rare array<long>"
-    return docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text")).mapInArrow(score, schema)
+            sums = _sums(values, entries, texts, batch.num_rows)
+            begun = pa.table({"row": batch["row"], "doc_id": batch["doc_id"], "n_tokens": grams.sizes, **sums})
+            keys, rows = keys[entries < 0], batch["row"].to_numpy()[texts[entries < 0]]
+            packs = packed(bucket_of(keys, buckets), rows, keys=keys, rows=rows)
+            yield from pa.concat_tables([begun, packs], promote_options="default").to_batches()
+
+    texts = docs.select(
+        F.monotonically_increasing_id().alias("row"), "doc_id", F.coalesce("text", F.lit("")).alias("text")
+    )
+    own = f"row long, doc_id {docs.schema['doc_id'].dataType.simpleString()}, n_tokens long, {_SUMS}"
+    return texts.mapInArrow(score, f"{own}, bucket long, records long, keys binary, rows binary")
+
+
+def _look_up(packs: DataFrame, grams: DataFrame, buckets: int) -> DataFrame:
+    """Partial sums per `row`. A bucket that is asked more than a task can hold is copied to several lanes."""
+    loads = store(packs.groupBy("bucket").agg(divide_up(F.sum("records"), _grams_at_once(packs)).alias("lanes")))
+    asked = lookup(packs.select("bucket", "keys", "rows"), loads, ["bucket"])
+    held = lookup(grams.withColumn("bucket", F.pmod("key", F.lit(buckets))), loads, ["bucket"])
+    asked = asked.select("bucket", F.pmod(F.xxhash64("rows"), "lanes").alias("lane"), "keys", "rows")
+    every_lane = F.explode(F.sequence(F.lit(0), F.col("lanes") - 1)).alias("lane")
+    held = held.select(F.col("bucket").alias("home"), every_lane, "key", *_SUMMED)
+
+    def answer(questions: pa.Table, bucket: pa.Table) -> pa.Table:
+        entries = pd.Index(bucket["key"].to_numpy()).get_indexer(unpacked(questions, "keys"))
+        texts, rows = pd.factorize(unpacked(questions, "rows"))
+        return pa.table({"row": rows, **_sums(_values(bucket), entries, texts, len(rows))})
+
+    lanes = asked.groupBy("bucket", "lane").cogroup(held.groupBy("home", "lane"))
+    return lanes.applyInArrow(answer, f"row long, {_SUMS}")
+
+
+def _values(entries: pa.Table) -> np.ndarray:
+    return np.column_stack([entries[name].to_numpy() for name in _SUMMED])
+
+
+def _sums(values: np.ndarray, entries: np.ndarray, texts: np.ndarray, size: int) -> dict[str, np.ndarray]:
+    """For each of `size` texts, the sums of the `values` of its entries. Entry -1 is none."""
+    found, texts = values[entries[entries >= 0]], texts[entries >= 0]
+    return {name: np.bincount(texts, value, size).astype(float) for name, value in zip(_SUMMED, found.T)}
 
 
 def _suffix_walk(grams: Grams, depth: int, sieve: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
