@@ -5,10 +5,11 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
-from tests.llm.corpus import documents, edit_distance
+from tests.llm.corpus import documents, edit_distance, prose, reworded
 from tests.support import bag, frame, plan_of, tuples
-from tidemark.llm import lines
-from tidemark.llm.edit_distance import banded_distance, letter_parity
+from tidemark.llm import edit_join, lines
+from tidemark.llm.edit_distance import banded_distance, piecewise_distance
+from tidemark.storage import scratch
 
 LETTERS = "ab cé🌱"
 
@@ -29,12 +30,44 @@ def test_banded_distance_is_exact_within_the_band(spark, band):
     pairs = frame(
         spark, [(word, mistyped(dice, word, dice.randrange(9))) for word in words], "a string, b string"
     )
-    a, b = F.col("a"), F.col("b")
-    flipped = F.bit_count(letter_parity(a).bitwiseXOR(letter_parity(b)))
-    for one, other, found, flips in tuples(pairs, a, b, banded_distance(a, b, band), flipped):
+    for one, other, found in tuples(pairs, "a", "b", banded_distance(F.col("a"), F.col("b"), band)):
+        assert min(found, band + 1) == min(edit_distance(one, other), band + 1), (one, other)
+
+
+def test_bands_of_several_words_are_exact(spark):
+    dice, rows = random.Random(4), []
+    for _ in range(40):
+        one = "".join(dice.choices(LETTERS[: dice.randrange(2, 7)], k=dice.randrange(150, 320)))
+        moved = dice.choice([0, 0, 35, 70])
+        other = mistyped(dice, one[moved:] + "#" * dice.choice([0, moved]), dice.choice([5, 100, 300]))
         distance = edit_distance(one, other)
-        assert min(found, band + 1) == min(distance, band + 1), (one, other)
-        assert flips <= 2 * distance
+        rows += [(one, other, band, distance) for band in (61, 62, 124, max(distance - 1, 0), distance, 400)]
+    assert sum(distance > 124 for *_, distance in rows) > 10
+    pairs = frame(spark, rows, "a string, b string, band int, distance int")
+    found = banded_distance(F.col("a"), F.col("b"), F.col("band"))
+    for band, distance, walked in tuples(pairs, "band", "distance", found):
+        assert min(walked, band + 1) == min(distance, band + 1)
+
+
+def test_the_piecewise_distance_is_never_too_small_and_mostly_exact(spark):
+    dice = random.Random(7)
+    texts = [prose(dice, dice.randrange(60), 50) for _ in range(150)]
+    rows = [(text, reworded(dice, text, dice.choice([0, 1, 3, 30]))) for text in texts] + [("ab" * 99, "b")]
+    bounds = tuples(frame(spark, rows, "a string, b string"), "a", "b", piecewise_distance(F.col("a"), F.col("b")))
+    excess = sorted(bound - edit_distance(one, other) for one, other, bound in bounds)
+    assert excess[0] == excess[len(excess) * 2 // 3] == 0
+
+
+def test_parities_never_overstate_a_distance(spark):
+    dice = random.Random(5)
+    words = ["".join(dice.choices(LETTERS, k=dice.randrange(4, 40))) for _ in range(300)]
+    pairs = frame(spark, [(word, mistyped(dice, word, dice.randrange(4))) for word in words], "a string, b string")
+    texts = pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct().withColumn("line", F.col("id"))
+    parities = edit_join.gram_parities(texts)
+    both = pairs.join(parities.toDF("a", "one"), "a").join(parities.toDF("b", "other"), "b")
+    bounds = tuples(both, "a", "b", edit_join.fewest_edits(F.col("one"), F.col("other")))
+    assert all(bound <= edit_distance(one, other) for one, other, bound in bounds)
+    assert max(bound for *_, bound in bounds) == 3
 
 
 @pytest.mark.parametrize("tolerance", [lines.Tolerance(2, 6), lines.Tolerance(3, 4)], ids=str)
@@ -104,29 +137,55 @@ def test_long_repeats_equal_those_of_all_pairs(spark, any_plan, chars_per_edit):
     assert set(tuples(lines.repeated_lines(documents(spark, list(enumerate(texts))), tolerance))) == expected
 
 
-def test_dropping_leaves_odd_rows_and_other_columns_alone(spark):
+@pytest.fixture
+def stored_steps(monkeypatch):
+    """The plan, the columns and the row count of everything that is stored on the way."""
+    seen, write = [], scratch._written
+
+    def watched(rows, *arguments, **options):
+        stored = write(rows, *arguments, **options)
+        seen.append((plan_of(rows), rows.columns, stored.count))
+        return stored
+
+    monkeypatch.setattr(scratch, "_written", watched)
+    return seen
+
+
+def test_neither_form_letters_nor_near_copies_are_verified_pair_by_pair(spark, stored_steps):
+    dice = random.Random(6)
+    letter, story = prose(dice, 40), prose(dice, 60)
+    texts = [f"{prose(dice, 8)} {letter} {prose(dice, 8)}" for _ in range(1500)]
+    # The first line with the story matches none of its near copies.
+    texts += [f"{story} {prose(dice, 9)}", *(f"{story} {number}" for number in range(1500))]
+    found = {doc_id for (doc_id,) in tuples(lines.repeated_lines(documents(spark, [*enumerate(texts)])), "doc_id")}
+    assert found == set(range(1502, 3001))
+    assert sum(count for _, columns, count in stored_steps if "other_id" in columns) < 25 * len(texts)
+
+
+def test_dropping_leaves_odd_rows_and_other_columns_alone(spark, stored_steps):
     long = "long " * 20_000
     rows = [
         (1, f"a\n\na\n{long}."),
         (1, f"a\n\na\n{long}."),
         (2, f"{long}!\nb"),
-        (3, "b"),
+        (3, f"b\n!{long}?"),
         (4, None),
         (5, ""),
         (None, "a"),
     ]
     docs = documents(spark, rows)
-    cleaned = lines.drop_repeated_lines(docs)
+    cleaned = lines.drop_repeated_lines(docs.withColumn("lines_removed", F.lit("extra")))
     assert cleaned.columns == [*docs.columns, "lines_removed"]
     assert bag(cleaned, "doc_id", "text", "lines_removed") == {
         (1, f"a\n\n{long}.", 1): 2,
         (2, "b", 1): 1,
-        (3, "", 1): 1,
+        (3, "", 2): 1,
         (4, None, 0): 1,
         (5, "", 0): 1,
         (None, "a", 0): 1,
     }
-    assert "Python" not in plan_of(cleaned)
+    plans = plan_of(cleaned) + "".join(plan for plan, _, _ in stored_steps)
+    assert len(stored_steps) > 10 and not any(name in plans for name in ("Python", "Arrow", "Pandas"))
 
 
 def test_no_documents_have_no_repeats(spark):

@@ -1,8 +1,8 @@
 """Edit distance within a band, bit-parallel and in Spark functions alone.
 
 One bit stands for each diagonal that a path of few edits can touch, so a column of the usual table
-takes a few operations on one integer. See Hyyrö, "A bit-vector algorithm for computing Levenshtein
-and Damerau edit distances".
+takes a few operations on one integer, or on several where the band is wider. See Hyyrö, "A bit-vector
+algorithm for computing Levenshtein and Damerau edit distances".
 """
 
 from __future__ import annotations
@@ -12,81 +12,226 @@ from collections.abc import Callable
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-MAX_BAND = 30
+from tidemark.functions.columns import divide
 
+# Two words and a carry must add up without an overflow.
+_WORD_BITS = 62
+_FULL_WORD = 2**_WORD_BITS - 1
 
-def banded_distance(one: Column, other: Column, band: int) -> Column:
-    """The edit distance of two texts in code points if it is at most `band`, and else some larger number."""
-    if not 0 <= band <= MAX_BAND:
-        raise ValueError(f"the band must lie from 0 to {MAX_BAND}")
-    swap = F.length(one) < F.length(other)
-    long, short = _characters(F.when(swap, other).otherwise(one)), _characters(
-        F.when(swap, one).otherwise(other)
-    )
-    return _let(long, lambda rows: _let(short, lambda columns: _distance(rows, columns, band)))
+_PIECE, _LANDMARK = 64, 10
+
+# From the bits of the diagonals (first, count) on which a column's letters match, the number of
+# columns, the diagonals above the main one, the band's width, the last cell's diagonal and a limit.
+_Walk = Callable[[Callable[[Column, Column, Column], Column], Column, Column, Column, Column, Column], Column]
+
+
+def banded_distance(one: Column, other: Column, band: Column | int) -> Column:
+    """The edit distance of two texts in code points if it is at most `band`, and else some larger number.
+
+    Equal starts and ends cost next to nothing. The rest is first walked with the diagonals of one word,
+    which settles every distance below 62, so that only distant texts pay for a wider band.
+    """
+    band = F.lit(band).cast("int")
+
+    def distance(long: Column, short: Column) -> Column:
+        excess = F.length(long) - F.length(short)
+        walked = _let(_letters(long, short), lambda *letters: _widening(*letters, band))
+        return F.when((excess > band) | (short == ""), excess).otherwise(walked)
+
+    return _on_differing_parts(one, other, distance)
 
 
 def is_within(one: Column, other: Column, edits: Column) -> Column:
-    """Whether two texts are at most `edits` apart in code points, for bands of any width."""
-    return F.call_function("levenshtein", one, other, edits.cast("int")) >= 0
-
-
-def letter_parity(text: Column) -> Column:
-    """64 bits, of which one edit flips two at most."""
-    return F.aggregate(
-        _characters(text),
-        F.lit(0).cast("long"),
-        lambda bits, letter: bits.bitwiseXOR(
-            F.call_function("shiftleft", F.lit(1).cast("long"), F.ascii(letter))
-        ),
+    """Whether two texts are at most `edits` apart. Only those that two cheap bounds leave open are walked."""
+    # One edit spoils two words at most.
+    lost_words = F.size(F.array_except(F.split(one, " "), F.split(other, " ")))
+    return (
+        F.when(lost_words > 2 * edits, False)
+        .when(piecewise_distance(one, other) <= edits, True)
+        .otherwise(banded_distance(one, other, edits) <= edits)
     )
 
 
-def _characters(text: Column) -> Column:
-    return F.when(text == "", F.array().cast("array<string>")).otherwise(F.split(text, ""))
+def piecewise_distance(one: Column, other: Column) -> Column:
+    """An upper bound of the edit distance, which is close to it where the changes are few and small.
+
+    Whenever the end of a piece of `one` turns up nearby in `other`, both are cut there. The distances of
+    the stretches between the cuts add up, and equal stretches cost one comparison.
+    """
+
+    def state(pending: Column, rest: Column, edits: Column) -> Column:
+        return F.struct(pending.alias("pending"), rest.alias("rest"), edits.alias("edits"))
+
+    def narrow_distance(long: Column, short: Column) -> Column:
+        size, band = F.length(long), F.least(F.length(long), F.lit(_WORD_BITS - 1))
+        walked = _let(_letters(long, short), lambda *letters: _in_band(_walk_word, *letters, band, size))
+        return F.when((short == "") | (size - F.length(short) > band) | (size > 4 * _PIECE), size).otherwise(walked)
+
+    def next_state(before: Column, piece: Column) -> Column:
+        own, rest = F.concat(before["pending"], piece), before["rest"]
+        skipped = F.greatest(F.length(own) - _LANDMARK - _PIECE // 2, F.lit(0))
+        found = F.instr(F.substr(rest, skipped + 1, F.lit(_PIECE + _LANDMARK)), F.right(own, F.lit(_LANDMARK)))
+
+        def cut_at(size: Column) -> Column:
+            edits = _on_differing_parts(own, F.left(rest, size), narrow_distance)
+            edits = before["edits"] + F.when(own == F.left(rest, size), 0).otherwise(edits)
+            uncut = state(own, rest, before["edits"])
+            return F.when(size.isNull(), uncut).otherwise(state(F.lit(""), F.substr(rest, size + 1), edits))
+
+        return _let([F.when(piece == "", F.length(rest)).when(found > 0, skipped + found - 1 + _LANDMARK)], cut_at)
+
+    # The last match is empty, and stands for the end of both texts.
+    pieces = F.regexp_extract_all(one, F.lit(f"(?s).{{0,{_PIECE}}}"), 0)
+    return F.aggregate(pieces, state(F.lit(""), other, F.lit(0)), next_state)["edits"]
+
+
+def _letters(*texts: Column) -> list[Column]:
+    return [F.split(text, "") for text in texts]
+
+
+def _let(values: list[Column], body: Callable[..., Column]) -> Column:
+    """`body(*values)` with each value computed once; Spark shares nothing inside a lambda by itself."""
+    if not values:
+        return body()
+    return F.transform(F.array(values[0]), lambda first: _let(values[1:], lambda *rest: body(first, *rest)))[0]
+
+
+def _on_differing_parts(one: Column, other: Column, body: Callable[[Column, Column], Column]) -> Column:
+    """`body` of the longer and the shorter text, without the start and the end that they share."""
+
+    def shared(limit: Column, is_shared: Callable[[Column], Column]) -> Column:
+        def try_bit(found: Column, bit: Column) -> Column:
+            more = found + F.call_function("shiftleft", F.lit(1), bit)
+            return F.when((more <= limit) & is_shared(more), more).otherwise(found)
+
+        return F.aggregate(F.sequence(F.length(F.bin(limit)) - 1, F.lit(0)), F.lit(0), try_bit)
+
+    def trimmed(long: Column, short: Column) -> Column:
+        def from_start(start: Column) -> Column:
+            end = shared(F.length(short) - start, lambda size: long.endswith(F.right(short, size)))
+            return _let([end], lambda end: _let(middles(start, end), body))
+
+        def middles(start: Column, end: Column) -> list[Column]:
+            return [F.substr(text, start + 1, F.length(text) - start - end) for text in (long, short)]
+
+        return _let([shared(F.length(short), lambda size: long.startswith(F.left(short, size)))], from_start)
+
+    swap = F.length(one) < F.length(other)
+    return _let([F.when(swap, other).otherwise(one), F.when(swap, one).otherwise(other)], trimmed)
+
+
+def _widening(rows: Column, columns: Column, band: Column) -> Column:
+    """A walk in too narrow a band finds a path that is no shorter than the best, and so bounds the next band."""
+    narrow, excess = F.least(band, F.lit(_WORD_BITS - 1)), F.size(rows) - F.size(columns)
+    bound = F.when(excess <= narrow, _in_band(_walk_word, rows, columns, narrow, band)).otherwise(band + 1)
+
+    def settle(found: Column) -> Column:
+        wide = _in_band(_walk_words, rows, columns, F.least(found, band), band)
+        return F.when((found <= narrow) | (band == narrow), found).otherwise(wide)
+
+    return _let([bound], settle)
+
+
+def _in_band(walk: _Walk, rows: Column, columns: Column, band: Column, limit: Column) -> Column:
+    """Walk the diagonals that a path of `band` edits can touch, and give up beyond `limit` edits."""
+
+    def with_diagonals(excess: Column, above: Column) -> Column:
+        width, nothing = 2 * above + excess + 1, F.lit("")
+        # In reverse, so that folding a slice leaves its first diagonal in the lowest bit.
+        padded = F.reverse(F.concat(F.array_repeat(nothing, above), rows, F.array_repeat(nothing, above)))
+
+        def over(upwards: Column, width: Column) -> Column:
+            def matches(column: Column, first: Column, count: Column) -> Column:
+                window = F.slice(upwards, F.size(upwards) - column - first - count + 1, count)
+                return _let([F.get(columns, column)], lambda letter: _bits_of(window, letter))
+
+            return walk(matches, F.size(columns), above, width, above + excess, limit)
+
+        return _let([padded, width], over)
+
+    excess = F.size(rows) - F.size(columns)
+    return _let([excess, F.shiftright(band - excess, 1)], with_diagonals)
+
+
+def _bits_of(window: Column, letter: Column) -> Column:
+    return F.aggregate(window, _long(0), lambda bits, own: bits + bits + (own == letter).cast("long"))
+
+
+def _walk_word(matches, columns: Column, above: Column, width: Column, last: Column, limit: Column) -> Column:
+    def step(word: Column, column: Column, then: Callable[[Column, Column], Column]) -> Column:
+        def advance(same: Column) -> Column:
+            return then(_next_word(word, same, _long(0)), F.bit_get(same, last))
+
+        return _let([_let([matches(column, F.lit(0), width)], lambda equal: _same(word, equal, _long(0)))], advance)
+
+    return _over_columns(_first_word(above), step, columns, last - above, limit)
+
+
+def _walk_words(matches, columns: Column, above: Column, width: Column, last: Column, limit: Column) -> Column:
+    numbers = F.sequence(F.lit(0), divide(width - 1, _WORD_BITS).cast("int"))
+
+    def step(words: Column, column: Column, then: Callable[[Column, Column], Column]) -> Column:
+        def add_word(lower: Column, number: Column) -> Column:
+            def with_matches(word: Column, equal: Column) -> Column:
+                carry = F.shiftright(_total(word, equal, lower["carry"]), _WORD_BITS)
+                sames = F.array_append(lower["sames"], _same(word, equal, lower["carry"]))
+                return F.struct(sames.alias("sames"), carry.alias("carry"))
+
+            first = number * _WORD_BITS
+            equal = matches(column, first, F.least(width - first, F.lit(_WORD_BITS)))
+            return _let([words[number], equal], with_matches)
+
+        def advance(sames: Column) -> Column:
+            def next_word(same: Column, number: Column) -> Column:
+                return _next_word(words[number], same, F.coalesce(F.get(sames, number + 1), _long(0)))
+
+            stays = F.bit_get(sames[divide(last, _WORD_BITS)], last % _WORD_BITS)
+            return then(F.transform(sames, next_word), stays)
+
+        none = F.struct(F.array().cast("array<long>").alias("sames"), _long(0).alias("carry"))
+        return _let([F.aggregate(numbers, none, add_word)["sames"]], advance)
+
+    first_words = F.transform(numbers, lambda number: _first_word(above - number * _WORD_BITS))
+    return _over_columns(first_words, step, columns, last - above, limit)
+
+
+def _over_columns(first: Column, step: Callable, columns: Column, excess: Column, limit: Column) -> Column:
+    """Follow the diagonal of the last cell, whose value either stays or rises by one in each column."""
+
+    def state(bits: Column, edits: Column) -> Column:
+        return F.struct(bits.alias("bits"), edits.alias("edits"))
+
+    def next_state(before: Column, column: Column) -> Column:
+        after = step(before["bits"], column, lambda bits, stays: state(bits, before["edits"] + 1 - stays))
+        return F.when(before["edits"] > limit, before).otherwise(after)
 
+    return F.aggregate(F.sequence(F.lit(0), columns - 1), state(first, excess), next_state)["edits"]
 
-def _let(value: Column, body: Callable[[Column], Column]) -> Column:
-    """`body(value)` with the value computed once; Spark shares nothing inside a lambda by itself."""
-    return F.transform(F.array(value), body)[0]
 
+def _first_word(level: Column) -> Column:
+    """Where values go `up` or `down` along the first column: up, but for the `level` cells above the table."""
+    skipped = F.greatest(F.least(level, F.lit(_WORD_BITS)), F.lit(0))
+    up = F.call_function("shiftleft", _long(_FULL_WORD), skipped).bitwiseAND(_FULL_WORD)
+    return F.struct(up.alias("up"), _long(0).alias("down"))
 
-def _distance(rows: Column, columns: Column, band: int) -> Column:
-    excess, width = F.size(rows) - F.size(columns), 2 * band + 1
-    every_bit = F.lit(2**width - 1).cast("long")
 
-    def state(up: Column, down: Column, edits: Column) -> Column:
-        return F.struct(up.alias("up"), down.alias("down"), edits.alias("edits"))
+def _total(word: Column, equal: Column, carry: Column) -> Column:
+    return equal.bitwiseAND(word["up"]) + word["up"] + carry
 
-    def from_column(start: Column) -> Column:
-        def matches(column: Column) -> Column:
-            bits = (
-                F.when(
-                    (row >= start) & (F.get(rows, row) == F.get(columns, column)), F.lit(2**bit)
-                ).otherwise(0)
-                for bit, row in enumerate(column + offset for offset in range(-band, band + 1))
-            )
-            return sum(bits, F.lit(0).cast("long"))
 
-        def advance(before: Column, same: Column) -> Column:
-            """The next state, from the diagonals whose value stays the `same`."""
-            rises = before["down"].bitwiseOR(F.bitwise_not(same.bitwiseOR(before["up"])))
-            falls, lower = same.bitwiseAND(before["up"]), F.shiftright(same, 1)
-            up = falls.bitwiseOR(F.bitwise_not(lower.bitwiseOR(rises))).bitwiseAND(every_bit)
-            return state(up, lower.bitwiseAND(rises), before["edits"] + 1 - F.bit_get(same, band + excess))
+def _same(word: Column, equal: Column, carry: Column) -> Column:
+    """The diagonals whose value stays the same in the next column."""
+    carried = _total(word, equal, carry).bitwiseXOR(word["up"])
+    return carried.bitwiseOR(equal).bitwiseOR(word["down"]).bitwiseAND(_FULL_WORD)
 
-        def step(before: Column, column: Column) -> Column:
-            def unchanged(equal: Column) -> Column:
-                carried = (equal.bitwiseAND(before["up"]) + before["up"]).bitwiseXOR(before["up"])
-                return carried.bitwiseOR(equal).bitwiseOR(before["down"]).bitwiseAND(every_bit)
 
-            after = _let(_let(matches(column), unchanged), lambda same: advance(before, same))
-            return F.when(before["edits"] > band, before).otherwise(after)
+def _next_word(word: Column, same: Column, same_beyond: Column) -> Column:
+    """A word of the next column, in which the band lies one row lower."""
+    rises = word["down"].bitwiseOR(F.bitwise_not(same.bitwiseOR(word["up"])))
+    lower = F.shiftright(same, 1).bitwiseOR(F.shiftleft(same_beyond.bitwiseAND(1), _WORD_BITS - 1))
+    up = same.bitwiseAND(word["up"]).bitwiseOR(F.bitwise_not(lower.bitwiseOR(rises)))
+    return F.struct(up.bitwiseAND(_FULL_WORD).alias("up"), lower.bitwiseAND(rises).alias("down"))
 
-        first = state(F.lit(2**width - 2**band).cast("long"), F.lit(0).cast("long"), excess)
-        walked = F.aggregate(F.sequence(start, F.size(columns) - 1), first, step)["edits"]
-        return F.when(start < F.size(columns), walked).otherwise(excess)
 
-    # A common prefix costs nothing, and is skipped.
-    differs = F.array_position(F.zip_with(rows, columns, lambda a, b: a.eqNullSafe(b)), False)
-    return F.when(differs == 0, 0).otherwise(_let((differs - 1).cast("int"), from_column))
+def _long(value: int) -> Column:
+    return F.lit(value).cast("long")

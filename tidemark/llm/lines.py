@@ -1,87 +1,46 @@
 """Remove lines that repeat an earlier line of the corpus up to a few edits, in Spark functions alone.
 
-A line that allows t edits is cut into t + 1 segments, one of which any match must hold unchanged.
-The segments are indexed by line length and number, and each line probes with just those of its
-substrings that could be such a segment of a line no longer than itself. Only hashes are shuffled
-until it is known which lines meet. See Li, Deng, Wang and Feng, "Pass-Join". Lines that allow many
-edits would take too many such probes, and meet in `long_lines` instead.
+Exact repeats are found by their hashes. The remaining lines meet in the segment-partition join of
+`edit_join`. No text is shuffled until it is known which lines meet.
 """
 
 from __future__ import annotations
 
-from dataclasses import dataclass
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tidemark.functions.columns import compute_once, count_rows, divide
-from tidemark.llm.edit_distance import banded_distance, letter_parity
-from tidemark.llm.long_lines import FEWEST_EDITS, long_repeats
+from tidemark.functions.columns import count_rows
+from tidemark.llm.edit_join import near_repeats
+from tidemark.llm.segments import Tolerance
 from tidemark.operators.joins import lookup, sized
-from tidemark.storage.scratch import store
+from tidemark.storage.scratch import Steps, store
 
 _PLACE = ["doc_id", "line_no"]
 
 
-@dataclass(frozen=True)
-class Tolerance:
-    """Lines match within one edit per `chars_per_edit` characters of the shorter, and any `max_edits`."""
-
-    max_edits: int | None = None
-    chars_per_edit: int = 30
-
-    def __post_init__(self):
-        if (self.max_edits is not None and self.max_edits < 1) or self.chars_per_edit < 2:
-            raise ValueError("an edit must be allowed, and take two characters or more")
-
-    def edits(self, length: Column) -> Column:
-        edits = divide(length, self.chars_per_edit)
-        return edits if self.max_edits is None else F.least(edits, F.lit(self.max_edits))
-
-    @property
-    def probed_edits(self) -> int:
-        """The most edits that a line found by `probes` allows."""
-        return min(self.max_edits or FEWEST_EDITS, FEWEST_EDITS - 1)
-
-    def probes(self) -> list[tuple[int, int, int, int]]:
-        """Each (edits allowed, characters by which the match is shorter, segment, shift of its start).
-
-        A shift needs edits before the segment and the opposite after it. Some unchanged segment has
-        no more edits on either side than there are segments on that side, which bounds the shifts.
-        """
-        return [
-            (edits, shorter, segment, shift)
-            for edits in range(1, self.probed_edits + 1)
-            for shorter in range(edits + 1)
-            for segment in range(edits + 1)
-            for shift in range(
-                max(-segment, shorter - edits + segment), min(segment, shorter + edits - segment) + 1
-            )
-        ]
-
-
 def repeated_lines(docs: DataFrame, tolerance: Tolerance = Tolerance()) -> DataFrame:
     """The lines (`doc_id`, `line_no` from 0, `is_exact`) that match a line before them in that order.
 
     Lines end at a line feed. Blank lines never repeat, and null texts and rows without an id have no
     lines. Rows that share an id are one document, whose lines are pooled by number. Other columns are
-    ignored.
+    ignored, and no rows give none. A line may have any length; verifying two takes time by the stretch
+    from their first difference to their last.
     """
     texts = docs.select("doc_id", F.split("text", "\n").alias("lines")).where(F.col("doc_id").isNotNull())
-    exact = store(_exact_repeats(texts)).rows
-    fresh = _without(texts, exact).select("doc_id", "lines", F.explode("kept").alias("line_no"))
-    lines = fresh.select(*_PLACE, F.col("lines")[F.col("line_no")].alias("line"))
-    lines, length = lines.where(_has_content(F.col("line"))), F.length("line")
-    short = lines.where(tolerance.edits(length - tolerance.probed_edits) <= tolerance.probed_edits)
-    long = long_repeats(lines.withColumn("edits", tolerance.edits(length)), tolerance.chars_per_edit)
-    near = _short_repeats(short, tolerance).unionByName(long).distinct()
-    return exact.withColumn("is_exact", F.lit(True)).unionByName(near.withColumn("is_exact", F.lit(False)))
+    with Steps(docs.sparkSession) as steps:
+        exact = steps.store(_exact_repeats(texts, steps)).rows
+        fresh = _without(texts, exact).select("doc_id", "lines", F.explode_outer("kept").alias("line_no"))
+        lines = fresh.select(*_PLACE, F.col("lines")[F.col("line_no")].alias("line"))
+        near = near_repeats(lines.where(_has_content(F.col("line"))), tolerance, steps)
+        marked = exact.withColumn("is_exact", F.lit(True)), near.withColumn("is_exact", F.lit(False))
+        return store(DataFrame.unionByName(*marked)).rows
 
 
 def drop_repeated_lines(docs: DataFrame, tolerance: Tolerance = Tolerance()) -> DataFrame:
     """`docs` with the `repeated_lines` taken out of `text`, and their number added as `lines_removed`.
 
-    All rows and other columns stay. A null text stays null, and one that loses every line is empty.
+    All rows and other columns stay, but for an earlier `lines_removed`. A null text stays null, and one
+    that loses every line is empty.
     """
     rows = docs.select("doc_id", F.split("text", "\n").alias("lines"), F.struct("*").alias("row"))
     thinned = _without(rows, repeated_lines(docs, tolerance))
@@ -93,7 +52,8 @@ def drop_repeated_lines(docs: DataFrame, tolerance: Tolerance = Tolerance()) ->
 
 
 def _has_content(line: Column) -> Column:
-    return line.rlike(r"\S")
+    """Most lines start with a character beyond the blank ones, and need no closer look."""
+    return (line >= "!") | line.rlike(r"\S")
 
 
 def _without(texts: DataFrame, places: DataFrame) -> DataFrame:
@@ -104,63 +64,20 @@ def _without(texts: DataFrame, places: DataFrame) -> DataFrame:
     return texts.join(sized(store(gone)), "doc_id", "left").withColumn("kept", kept).drop("gone")
 
 
-def _exact_repeats(texts: DataFrame) -> DataFrame:
+def _exact_repeats(texts: DataFrame, steps: Steps) -> DataFrame:
     line = F.col("line")
-    lines = texts.select("doc_id", F.posexplode("lines").alias("line_no", "line")).where(_has_content(line))
+    # For an inner explode, Spark would split each text twice more to see whether it has lines.
+    lines = texts.select("doc_id", F.posexplode_outer("lines").alias("line_no", "line"))
     # 96 bits, so that no two of a trillion lines are likely to collide.
-    prints = store(lines.select(*_PLACE, F.xxhash64(line).alias("high"), F.hash(line).alias("low"))).rows
+    hashes = F.xxhash64(line).alias("high"), F.hash(line).alias("low")
+    prints = steps.store(lines.where(_has_content(line)).select(*_PLACE, *hashes)).rows
     groups = prints.groupBy("high", "low").agg(
         F.min(F.struct(*_PLACE)).alias("first"), count_rows().alias("rows")
     )
-    firsts = store(
+    firsts = steps.store(
         groups.where(F.col("rows") > 1).select(
             "high", "low", *(F.col("first")[name].alias(f"first_{name}") for name in _PLACE)
         )
     )
     later = (F.col("doc_id") != F.col("first_doc_id")) | (F.col("line_no") != F.col("first_line_no"))
     return lookup(prints, firsts, ["high", "low"]).where(later).select(*_PLACE)
-
-
-def _substrings(lines: DataFrame, tolerance: Tolerance) -> DataFrame:
-    """A row per probe of each line, with its `key` and whether it is one of the line's own segments."""
-    names = ("edits", "shorter", "segment", "shift")
-    probes = F.array(
-        *(
-            F.struct(*(F.lit(value).alias(name) for name, value in zip(names, probe)))
-            for probe in tolerance.probes()
-        )
-    )
-    probed = lines.withColumn("length", F.length("line")).select("*", F.inline(probes))
-    length, segment = F.col("length") - F.col("shorter"), F.col("segment")
-    start, end = (divide(length.cast("long") * cut, F.col("edits") + 1) for cut in (segment, segment + 1))
-    piece = F.substr("line", (start + F.col("shift") + 1).cast("int"), (end - start).cast("int"))
-    indexed = (F.col("shorter") == 0) & (F.col("shift") == 0)
-    return probed.where(tolerance.edits(length) == F.col("edits")).select(
-        *_PLACE, "line", F.xxhash64(length, segment, piece).alias("key"), indexed.alias("indexed")
-    )
-
-
-def _short_repeats(lines: DataFrame, tolerance: Tolerance) -> DataFrame:
-    """The `lines` whose probes find an earlier match. The semi join stops at a line's first match."""
-    keys = _substrings(lines, tolerance).drop("line")
-    met = keys.groupBy("key").agg((F.max("indexed") & (count_rows() > 1)).alias("met"))
-    hits = lookup(keys, store(met.where("met").select("key")), ["key"], "left_semi")
-    per_line = store(hits.groupBy(*_PLACE).agg(F.collect_set(F.struct("key", "indexed")).alias("keys")))
-    suspects = compute_once(lines.join(sized(per_line), _PLACE), "parity", letter_parity(F.col("line")))
-    stored = store(suspects.withColumn("length", F.length("line"))).rows
-
-    def side(name: str) -> DataFrame:
-        described = F.struct(F.struct(*_PLACE).alias("place"), "indexed", "length", "parity", "line")
-        return stored.select("*", F.inline("keys")).select("key", described.alias(name))
-
-    x, y = F.col("x"), F.col("y")
-    edits = tolerance.edits(F.least(x["length"], y["length"]))
-    may_match = (
-        (F.bit_count(x["parity"].bitwiseXOR(y["parity"])) <= 2 * edits)
-        & (x["indexed"] | y["indexed"])
-        & (y["place"] < x["place"])
-    )
-    matches = F.when(
-        may_match, banded_distance(x["line"], y["line"], tolerance.probed_edits) <= edits
-    ).otherwise(False)
-    return lookup(side("x"), store(side("y")), ["key"], "left_semi", matches).select("x.place.*")
