@@ -1,13 +1,16 @@
 """Article extraction from made-up pages whose articles are known."""
 
 import random
+import time
+from itertools import combinations
 
 import pytest
 
 from tests.llm.corpus import prose, with_clashes
 from tests.support import bag, frame
-from tidemark.llm.dom import Matcher, Page
-from tidemark.llm.wrappers import extract_articles, induce_wrappers
+from tidemark.llm.dom import Page
+from tidemark.llm.tree_matching import Matcher, Shape
+from tidemark.llm.wrappers import assign_slots, extract_articles, induce_wrappers
 
 
 def extracted(spark, rows):
@@ -69,6 +72,35 @@ def test_a_text_that_many_pages_share_erases_no_other(spark, layout):
         assert texts[page_id] == "\n".join([title, *paragraphs])
 
 
+def test_near_copies_are_one_story_and_keep_their_body(spark):
+    dice, rows, expected = random.Random(8), [], {}
+    body = prose(dice, 200)
+    for number in range(6):
+        own = prose(dice, 25)
+        layouts = {
+            "updated": (f"<div><div>Updated {number}</div><p>{body}</div>", f"Updated {number}\n{body}"),
+            "retitled": (f"<article><h1>{own}</h1><p>{body}</article>", f"{own}\n{body}"),
+            "reintroduced": (f"<article><div>{own}</div><p>{body}</article>", f"{own}\n{body}"),
+            f"twice{number // 2}": (f"<div><div>{own}</div><p>{body}</div>", f"{own}\n{body}"),
+            # Here the long text goes with six stories, and is their template.
+            "wordy": (f"<div><p>{own}<div>{body}</div></div>", own),
+        }
+        for host, (html, text) in layouts.items():
+            expected[len(rows), text] = 1
+            rows.append((len(rows), f"https://{host}.example.com/", html))
+    assert extracted(spark, rows) == expected
+
+
+def test_template_is_told_from_content_at_any_depth(spark):
+    dice = random.Random(9)
+    stories = [prose(dice, 30) for _ in range(3)]
+    rows = [
+        (number, "https://deep.example.com/", "<div>" * 3000 + f"<div>Read us daily</div><p>{story}")
+        for number, story in enumerate(stories)
+    ]
+    assert extracted(spark, rows) == dict.fromkeys(enumerate(stories), 1)
+
+
 def test_odd_pages_have_a_defined_text(spark):
     long = "word " * 100_000
     cases = [
@@ -86,6 +118,11 @@ def test_odd_pages_have_a_defined_text(spark):
         ("<form><nav>menu</nav><h1>Title</h1><p>Story</p></form>", "Title\nStory"),
         ('<div class="sidebar-left"><article><h1>Title</h1><p>Story</article></div>end', "Title\nStory"),
         ("<nav>only a menu</nav>", ""),
+        ('<article><p>One<section id="related-work">Two</section><div id="related-posts">No</div>', "One\nTwo"),
+        ('<article><p>Story<ul><li><a href="/1">A source</a><li><a href="/2">More</a></ul>', "Story\nA source\nMore"),
+        ("<article>Teaser</article><main><h1>Title</h1><p>The real story</p></main>", "Title\nThe real story"),
+        ('<p>a <span class="ad">buy <span>it</span> now</span>b <i hidden>unclosed<p>c', "a b\nc"),
+        ('<body class="sidebar"><pre>x <span class="comment"># kept</span></pre>', "x # kept"),
         ("<div>" * 5000 + "deep", "deep"),
         (f"<p>{long}</p>", long.strip()),
     ]
@@ -115,12 +152,46 @@ def test_no_pages_give_no_articles(spark):
 @pytest.mark.parametrize(
     ("html", "slots"),
     [
-        ("<nav></nav><div><h1></h1><p></p></div><footer></footer>", ["/0", "/2", "/3"]),
-        ("<div><h1></h1></div><aside></aside><footer></footer>", ["/2", None, "/3"]),
-        ("<footer></footer><div></div><div><p></p><p></p></div>", [None, "/1", "/2"]),
+        ("<nav></nav><div><h1></h1><p></p></div><footer></footer>", [1, 3, 6]),
+        ("<div><h1></h1></div><aside></aside><footer></footer>", [3, None, 6]),
+        ("<footer></footer><div></div><div><p></p><p></p></div>", [None, 2, 3]),
     ],
 )
 def test_matching_takes_the_largest_mapping_that_keeps_the_order(html, slots):
     model, page = Page("<nav></nav><div></div><div><h1></h1><p></p></div><footer></footer>"), Page(html)
-    Matcher().assign_slots(page.root, page.shape, model.shape)
+    assign_slots(page, model.root.shape, Matcher())
     assert [node.slot for node in page.root.children] == slots
+
+
+def largest_mapping(one, other):
+    """By trying every choice of children on both sides."""
+    if one.label != other.label:
+        return 0
+    return 1 + max(
+        sum(map(largest_mapping, own, others))
+        for size in range(min(len(one.children), len(other.children)) + 1)
+        for own in combinations(one.children, size)
+        for others in combinations(other.children, size)
+    )
+
+
+def test_matching_equals_trying_every_mapping():
+    dice, matcher = random.Random(10), Matcher()
+
+    def tree(levels):
+        return Shape(dice.choice("aab"), [tree(levels - 1) for _ in range(dice.randrange(5) if levels else 0)])
+
+    for _ in range(300):
+        one, other = tree(2), Shape.from_json(tree(2).to_json())
+        size, pairs = matcher.match(one, other)
+        assert size == largest_mapping(one, other)
+        assert all(a < c and b < d for (a, b), (c, d) in combinations(pairs, 2))
+        assert not size or size == 1 + sum(largest_mapping(one.children[a], other.children[b]) for a, b in pairs)
+
+
+def test_twenty_thousand_siblings_that_differ_at_both_ends_take_seconds():
+    siblings = "<p>a</p><div>b</div>" * 10_000
+    started = time.process_time()
+    one, other = Page(f"<nav></nav>{siblings}"), Page(f"{siblings}<footer></footer>")
+    assert Matcher().match(one.root.shape, other.root.shape)[0] == 20_001
+    assert time.process_time() - started < 30

@@ -1,10 +1,14 @@
-"""What a task does with one page: parse it into a tree of blocks, and match that tree to another."""
+"""What a task does with one page: parse it into a tree of blocks and their lines of text."""
 
 from __future__ import annotations
 
 import html
 import re
 from collections import Counter
+from itertools import groupby
+from operator import attrgetter
+
+from tidemark.llm.tree_matching import Shape
 
 # Elements that start a new line; all others are inline and leave no node.
 BLOCKS = frozenset(
@@ -34,6 +38,16 @@ SIDE_NAMES = frozenset(
     "cookie cookies footer masthead menu nav navbar navigation newsletter notice popup promo related "
     "replies share sidebar social sponsor sponsored subscribe".split()
 )
+# The words that such a name may have besides, as in "comment-list". With any other, as in "related-work",
+# it names a subject.
+LAYOUT_NAMES = frozenset(
+    "and area articles bar block body bottom box button buttons col column container content desktop form "
+    "global header icons inline inner item items js label left link links list main media mobile modal "
+    "news outer page panel post posts primary reader right secondary section side signup site slot space "
+    "sticky stories text thread tools top unit user widget wrap wrapper".split()
+)
+# Inline elements that have no content, or whose names describe the whole page.
+UNMARKABLE = frozenset("area base body col embed head html img input link meta source track wbr".split())
 
 _MARKUP = re.compile(
     r"""<(?: !--.*?(?:-->|\Z)
@@ -47,34 +61,30 @@ _MARKUP = re.compile(
 _ATTRIBUTE = re.compile(r"""([^\s=/]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|(\S*)))?""")
 _NAME_PART = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 _HIDDEN_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
+_MAY_MARK = re.compile("class|hidden|id|itemprop|role|style", re.IGNORECASE)
 
-# Trees are matched by recursion. Deeper blocks keep their markup, and share the slot of the last level.
-_MATCHED_LEVELS = 100
 _LIST_LENGTH = 4
-
-# A label, and the shapes of the runs of children.
-Shape = tuple[str, tuple]
+_PROSE_SHAPE = Shape("prose")
 
 
 class Node:
-    """A block element. `side` is set if its markup puts it outside the article.
+    """An element. `side` is set if its markup puts it outside the article.
 
-    `in_main` is set if it is or lies in a marked article. `holder` stands for it in tree matching, if it
-    lies too deep to be matched itself.
+    `in_main` is set if it is or lies in a marked article. `runs` are its children, gathered into runs
+    that repeat one thing; its `shape` has one child per run.
     """
 
     __slots__ = (
-        "children", "depth", "holder", "in_main", "is_main", "label", "parent", "runs", "side", "slot", "tag"
+        "children", "depth", "in_main", "is_main", "label", "parent", "runs", "shape", "side", "slot", "tag"
     )
 
     def __init__(self, tag: str, attributes: str, parent: Node | None):
         self.tag = self.label = tag
         self.parent, self.children, self.runs, self.slot = parent, [], [], None
         self.depth = parent.depth + 1 if parent else 0
-        self.holder = (parent.holder or parent) if self.depth >= _MATCHED_LEVELS else None
         self.is_main = tag in ("article", "main")
         self.side = tag in SIDE_TAGS or tag == "header" and not parent.in_main
-        if attributes.strip():
+        if _MAY_MARK.search(attributes):
             self._read({name.lower(): "".join(value) for name, *value in _ATTRIBUTE.findall(attributes)})
         self.in_main = self.is_main or bool(parent and parent.in_main)
 
@@ -84,12 +94,9 @@ class Node:
         ]
         self.label = "-".join([self.tag, *(names[0] if names else ())])
         self.is_main |= given.get("role") == "main" or given.get("itemprop") == "articleBody"
-        # A name such as "has-sidebar" tells what is beside an element, not what it is.
-        telling = [
-            parts for parts in names if parts and parts[0] not in ("has", "no", "with", "tag", "category")
-        ]
+        subjects = ({part.lower() for part in parts} - LAYOUT_NAMES for parts in names)
         self.side |= (
-            any(part.lower() in SIDE_NAMES for parts in telling for part in parts)
+            any(subject and subject <= SIDE_NAMES for subject in subjects)
             or given.get("role") in SIDE_ROLES
             or "hidden" in given
             or bool(_HIDDEN_STYLE.search(given.get("style", "")))
@@ -97,13 +104,16 @@ class Node:
 
 
 class Page:
-    """The `root` of a page's blocks, and its `lines` in order: node, text, and characters in links."""
+    """A page's block `nodes` from the `root` on, and its `lines`: node, text, and characters in links."""
 
     def __init__(self, source: str | None):
         self.root = Node("body", "", None)
+        self.nodes = [self.root]
         self.lines: list[tuple[Node, str, int]] = []
         self._open, self._pieces, self._linked, self._in_link = [self.root], [], 0, False
         self._open_tags = Counter()
+        # While an inline element's markup silences its text: its node, and how many of its tag are open.
+        self._muted, self._muted_depth = None, 0
         source, position = source or "", 0
         for match in _MARKUP.finditer(source):
             if match.start() > position:
@@ -113,27 +123,42 @@ class Page:
                 self._add_tag(match["tag"].lower(), bool(match["end"]), match["attributes"])
         self._add_text(source[position:])
         self._end_line()
-        self.shape = _shape(self.root)
+        for node in reversed(self.nodes):
+            node.shape = _PROSE_SHAPE if node.label in PROSE else _shape(node)
 
     def _add_text(self, text: str) -> None:
+        if self._muted:
+            return
         self._pieces.append(html.unescape(text))
         if self._in_link:
             self._linked += len(self._pieces[-1].strip())
 
     def _add_tag(self, tag: str, ends: bool, attributes: str) -> None:
-        if tag == "a":
-            self._in_link = not ends and "href" in attributes.lower()
-        elif tag in ("br", "hr"):
+        if tag in ("br", "hr"):
             self._end_line()
         elif tag in BLOCKS:
             self._end_line()
             self._close(tag) if ends else self._start(tag, attributes)
+        else:
+            if tag == "a":
+                self._in_link = not ends and "href" in attributes.lower()
+            self._add_inline(tag, ends, attributes)
+
+    def _add_inline(self, tag: str, ends: bool, attributes: str) -> None:
+        if self._muted:
+            self._muted_depth += (tag == self._muted.tag) * (-1 if ends else 1)
+            self._muted = self._muted if self._muted_depth else None
+        # In a listing, a name such as "comment" only says how to colour the code.
+        elif attributes and not (ends or tag in UNMARKABLE or attributes.endswith("/") or self._open_tags["pre"]):
+            if (node := Node(tag, attributes, self._open[-1])).side:
+                self._muted, self._muted_depth = node, 1
 
     def _start(self, tag: str, attributes: str) -> None:
         while self._open[-1].tag == "p" or self._open[-1].tag in IMPLIED_ENDS.get(tag, ()):
             self._pop()
         node = Node(tag, attributes, self._open[-1])
         node.parent.children.append(node)
+        self.nodes.append(node)
         self._open.append(node)
         self._open_tags[tag] += 1
 
@@ -143,9 +168,11 @@ class Page:
                 return
 
     def _pop(self) -> str:
-        tag = self._open.pop().tag
-        self._open_tags[tag] -= 1
-        return tag
+        node = self._open.pop()
+        self._open_tags[node.tag] -= 1
+        if self._muted and self._muted.parent is node:
+            self._muted = None
+        return node.tag
 
     def _end_line(self) -> None:
         if self._pieces:
@@ -155,65 +182,9 @@ class Page:
 
 
 def _shape(node: Node) -> Shape:
-    """Gather the node's children into runs that repeat one thing, and give the shape that results."""
-    if not node.children or node.children[0].holder:
-        return node.label, ()
-    alike: list[tuple[Shape, list[Node]]] = []
-    for child in node.children:
-        shape = ("prose", ()) if child.label in PROSE else _shape(child)
-        if alike and alike[-1][0] == shape:
-            alike[-1][1].append(child)
-        else:
-            alike.append((shape, [child]))
-    for shape, nodes in alike:
-        is_list = shape[0] == "prose" or len(nodes) >= _LIST_LENGTH
-        node.runs += [(shape, nodes)] if is_list else [(shape, [one]) for one in nodes]
-    return node.label, tuple(shape for shape, _ in node.runs)
-
-
-class Matcher:
-    """Yang's simple tree matching: the largest mapping that keeps labels, levels and sibling order."""
-
-    _REMEMBERED = 20_000
-
-    def __init__(self):
-        self._known: dict[tuple[Shape, Shape], tuple[int, dict[int, int]]] = {}
-
-    def assign_slots(self, node: Node, shape: Shape, model: Shape, slot: str = "") -> None:
-        """Set the `slot` of every node that matches one of `model` to the path of that one."""
-        node.slot = slot
-        for own, other in self._match(shape, model)[1].items():
-            run_shape, members = node.runs[own]
-            for member in members:
-                self.assign_slots(member, run_shape, model[1][other], f"{slot}/{other}")
-
-    def _match(self, shape: Shape, model: Shape) -> tuple[int, dict[int, int]]:
-        """The number of matched nodes, and which children match which."""
-        if shape[0] != model[0]:
-            return 0, {}
-        if not (shape[1] and model[1]):
-            return 1, {}
-        if (shape, model) not in self._known:
-            if len(self._known) >= self._REMEMBERED:
-                self._known.clear()
-            self._known[shape, model] = self._align(shape[1], model[1])
-        return self._known[shape, model]
-
-    def _align(self, own: tuple[Shape, ...], other: tuple[Shape, ...]) -> tuple[int, dict[int, int]]:
-        best = [[0] * (len(other) + 1) for _ in range(len(own) + 1)]
-        for i in reversed(range(len(own))):
-            for j in reversed(range(len(other))):
-                best[i][j] = max(
-                    best[i + 1][j], best[i][j + 1], best[i + 1][j + 1] + self._match(own[i], other[j])[0]
-                )
-        pairs, i, j = {}, 0, 0
-        while i < len(own) and j < len(other):
-            gain = self._match(own[i], other[j])[0]
-            if gain and best[i][j] == best[i + 1][j + 1] + gain:
-                pairs[i] = j
-                i, j = i + 1, j + 1
-            elif best[i][j] == best[i + 1][j]:
-                i += 1
-            else:
-                j += 1
-        return best[0][0] + 1, pairs
+    """Gather the node's children, whose shapes are known, into its `runs`, and give the shape that results."""
+    for _, alike in groupby(node.children, attrgetter("shape.key")):
+        nodes = list(alike)
+        is_list = nodes[0].label in PROSE or len(nodes) >= _LIST_LENGTH
+        node.runs += [nodes] if is_list else [[one] for one in nodes]
+    return Shape(node.label, [run[0].shape for run in node.runs])

@@ -1,57 +1,58 @@
 """The main text of web pages, by wrappers that are induced per host.
 
-Every page of a host is aligned with the host's largest page, whose nodes are the *slots*. A slot
-that says the same on page after page is template; one that varies holds content. Since adverts and
-comments vary too, the page's own markup then narrows the varying slots down to the article. In a slot
-that does both, only the texts that repeat are template.
+Every page of a host is aligned with one of typical size, whose nodes are the *slots*. A slot that says
+the same beside one story after another is template; one that varies holds content. In a slot that does
+both, only the constant texts are template. Since adverts and comments vary too, the page's own markup
+then narrows the varying slots down to the article.
+
+Pages that have next to no text of their own are near copies, and count as one story.
 """
 
 from __future__ import annotations
 
-import json
-from collections import defaultdict
-from collections.abc import Collection, Iterable, Iterator
-from operator import attrgetter
+from collections import Counter, defaultdict
+from collections.abc import Iterator, Mapping
+from functools import lru_cache
+from itertools import accumulate
 
 import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tidemark.functions.columns import count_rows
-from tidemark.llm.dom import PROSE, Matcher, Node, Page, Shape
+from tidemark.llm.articles import Line, article_lines
+from tidemark.llm.dom import PROSE, Page
 from tidemark.llm.tasks import map_rows, map_stream
+from tidemark.llm.tree_matching import Matcher, Shape
 from tidemark.operators.joins import lookup
-from tidemark.storage.scratch import store
+from tidemark.storage.scratch import Pinned, store
 
 # How many different stories a text, and the texts of its slot on average, must go with to be template.
-# Within a marked article, where two stories may well share a heading, the proof must be stronger.
-_STORIES_PER_TEXT = 2
-_STORIES_PER_ARTICLE_TEXT = 5
+# The proof must be stronger within a marked article, and for a text that makes up most of a page.
+_STORIES_FOR_PROOF, _STORIES_FOR_STRONG_PROOF = 2, 5
+
+# Beside texts that vary, one is constant if it goes with one in so many of the slot's stories.
+_CONSTANT_ONE_IN = 32
 
-# A container with this share of a page's text is the article, where no markup names one.
-_ARTICLE_SHARE = 2 / 3
+# A page has a story of its own with this many characters that no other has, or with half of its text.
+_STORY_CHARS = 80
 
-_WRAPPING_TAGS = ("article", "div", "form", "main", "section")
+_SLOT = ["host", "slot", "in_article"]
+
+# A slot's number, and whether it lies in a marked article.
+_Place = tuple[int, bool]
 
 
 def induce_wrappers(pages: DataFrame) -> DataFrame:
     """Per `host` of `pages` (`url`, `html`): the `model` tree, and what is `template` in it.
 
-    That is a slot if all of its texts repeat, and else each of the slot's texts that does.
+    That is a slot if all of its texts repeat, and else each of its constant texts, of which there can be
+    32. Each comes with the number of stories that prove it. Pages without a host or with null html take no
+    part, and repeated rows count once. Of equally typical pages, a hash picks the model, so reruns agree.
+    Other columns are ignored, and no rows give none.
     """
     hosted = _hosted(pages).where(F.col("host").isNotNull() & F.col("html").isNotNull())
-    ranked = hosted.withColumn("rank", F.struct(F.octet_length("html"), F.xxhash64("html")))
-    largest = ranked.groupBy("host").agg(F.max("rank").alias("rank"))
-    examples = (
-        lookup(ranked, store(largest), ["host", "rank"]).select("host", "html").dropDuplicates(["host"])
-    )
-    models = store(
-        map_rows(
-            examples,
-            lambda host, source: [(host, json.dumps(Page(source).shape))],
-            "host string, model string",
-        )
-    )
+    models = _models(hosted)
 
     def sayings(rows):
         for (host,), page in _aligned(rows):
@@ -61,21 +62,22 @@ def induce_wrappers(pages: DataFrame) -> DataFrame:
     said = map_stream(
         lookup(hosted, models, ["host"]).select("html", "model", "host"),
         sayings,
-        "host string, slot string, in_article boolean, text long, story long",
+        "host string, slot int, in_article boolean, text long, chars long, page long, page_chars long, bulk long",
         rows_per_batch=4096,
     )
-    texts = said.distinct().groupBy("host", "slot", "in_article", "text").agg(count_rows().alias("stories"))
-    needed = F.when(F.col("in_article"), _STORIES_PER_ARTICLE_TEXT).otherwise(_STORIES_PER_TEXT)
-    repeats = F.col("stories") >= needed
-    slots = texts.groupBy("host", "slot", "in_article").agg(
-        F.avg("stories").alias("stories"),
-        F.bool_and(repeats).alias("all_repeat"),
-        F.collect_list(F.when(repeats, F.col("text"))).alias("repeated"),
+    told = _with_stories(store(said.distinct()).rows).select(*_SLOT, "text", "story").distinct()
+    texts = store(told.groupBy(*_SLOT, "text").agg(count_rows().alias("stories"))).rows
+    stories = F.col("stories")
+    needed = F.when(F.col("in_article"), _STORIES_FOR_STRONG_PROOF).otherwise(_STORIES_FOR_PROOF)
+    slots = texts.groupBy(_SLOT).agg(
+        F.avg(stories).alias("mean"), F.min(stories).alias("fewest"), F.sum(stories).alias("total")
     )
-    named = F.when(F.col("all_repeat"), F.array(F.lit(None).cast("long"))).otherwise(F.col("repeated"))
-    entries = slots.where(repeats).withColumn("text", F.explode(named))
-    entry = F.concat_ws(":", "slot", F.col("in_article").cast("int"), "text")
-    templates = entries.groupBy("host").agg(F.collect_set(entry).alias("template"))
+    slots = store(slots.where(F.col("mean") >= needed))
+    whole = slots.rows.withColumn("stories", F.col("fewest")).where(stories >= needed)
+    is_constant = (F.col("fewest") < needed) & (stories >= needed) & (stories * _CONSTANT_ONE_IN >= F.col("total"))
+    entries = lookup(texts, slots, _SLOT).where(is_constant).unionByName(whole, allowMissingColumns=True)
+    entry = F.struct(F.concat_ws(":", "slot", F.col("in_article").cast("int"), "text"), stories)
+    templates = entries.groupBy("host").agg(F.map_from_entries(F.collect_list(entry)).alias("template"))
     return models.rows.join(templates, "host", "left")
 
 
@@ -85,147 +87,136 @@ def extract_articles(pages: DataFrame, wrappers: DataFrame) -> DataFrame:
     References are decoded, white space in a block becomes one space, and blocks are joined by a line
     break; `<br>` starts a new one. Null or empty html gives an empty text, and broken html what can be
     read of it. A page without a host or a wrapper is judged by its markup alone. Repeated rows stay,
-    and lend a template no weight. Other columns are ignored.
+    and lend a template no weight. Other columns are ignored, and no rows give none.
+
+    Pages may have any depth and length. Memory is linear; time is too, but for aligning a stretch of
+    siblings with one that differs in the model, which takes the product of their lengths.
     """
 
     def extract(rows):
         for (page_id, url, template), page in _aligned(rows):
-            yield page_id, url, "\n".join(text for _, text, _ in _article(page, set(template or ())))
+            yield page_id, url, "\n".join(text for _, text, _ in _article(page, dict(template or ())))
 
     wrapped = lookup(_hosted(pages, "page_id"), store(wrappers), ["host"], "left")
     schema = f"page_id {pages.schema['page_id'].dataType.simpleString()}, url string, text string"
     return map_stream(wrapped.select("html", "model", "page_id", "url", "template"), extract, schema)
 
 
+def assign_slots(page: Page, model: Shape, matcher: Matcher) -> None:
+    """Set the `slot` of every node that matches one of the model's to the number of that one, in page order.
+
+    The inside of a list or a table counts with the whole.
+    """
+    waiting = [(page.root, model, 0)]
+    while waiting:
+        node, counterpart, slot = waiting.pop()
+        node.slot = slot
+        if node.label in PROSE or counterpart is None:
+            waiting += [(child, None, slot) for child in node.children]
+        elif node.children:
+            slots = list(accumulate((child.size for child in counterpart.children), initial=slot + 1))
+            for own, other in matcher.match(node.shape, counterpart)[1]:
+                waiting += [(member, counterpart.children[other], slots[other]) for member in node.runs[own]]
+
+
 def _hosted(pages: DataFrame, *others: str) -> DataFrame:
     host = F.lower(F.regexp_extract("url", r"^\s*[A-Za-z][\w+.-]*://(?:[^/?#@]*@)?([^/?#:]+)", 1))
     return pages.select(*others, "url", "html", F.nullif(host, F.lit("")).alias("host"))
 
 
+def _models(hosted: DataFrame) -> Pinned:
+    """Per host, the shape of its first page from the geometric mean of the distinct page sizes up."""
+    ranked = hosted.withColumns({"bytes": F.octet_length("html"), "hash": F.xxhash64("html")})
+    sizes = store(ranked.groupBy("host", "bytes").agg(F.min("hash").alias("hash"))).rows
+    # Whole steps add up to the same sum in any order.
+    steps = F.floor(16 * F.log2(F.col("bytes") + 1))
+    large = lookup(sizes, store(sizes.groupBy("host").agg(F.avg(steps).alias("mean"))), ["host"]).where(steps >= F.col("mean"))
+    typical = store(large.groupBy("host").agg(F.min_by("hash", "bytes").alias("hash")))
+    examples = lookup(ranked, typical, ["host", "hash"]).select("host", "html").dropDuplicates(["host"])
+    shapes = map_rows(examples, lambda host, source: [(host, Page(source).root.shape.to_json())], "host string, model string")
+    return store(shapes)
+
+
+def _with_stories(said: DataFrame) -> DataFrame:
+    """Add each page's `story`: itself if it has enough text of its own, and else the bulk that it shares."""
+    texts = said.groupBy(*_SLOT, "text").agg(
+        F.min("page").alias("page"), F.max("page").alias("last"), F.max("chars").alias("chars")
+    )
+    own = texts.where(F.col("page") == F.col("last")).groupBy("host", "page").agg(F.sum("chars").alias("own"))
+    has_story = (F.col("own") >= _STORY_CHARS) | (2 * F.col("own") >= F.col("page_chars"))
+    story = F.when(has_story, F.col("page")).otherwise(F.col("bulk"))
+    return lookup(said.dropna(subset="slot"), store(own), ["host", "page"], "left").withColumn("story", story)
+
+
 def _aligned(rows: Iterator[tuple]) -> Iterator[tuple[list, Page]]:
     """For rows that start with html and a model: their other values, and the page with its slots set."""
-    matcher = Matcher()
+    matcher, shape_of = Matcher(), lru_cache(maxsize=1024)(Shape.from_json)
     for source, model, *others in rows:
         page = Page(source)
         if model:
-            matcher.assign_slots(page.root, page.shape, _as_shape(json.loads(model)))
+            matcher.forget_if_full()
+            assign_slots(page, shape_of(model), matcher)
         yield others, page
 
 
-def _as_shape(listed: list) -> Shape:
-    return listed[0], tuple(map(_as_shape, listed[1]))
-
-
-def _slot(node: Node) -> str | None:
-    """The node's slot; the inside of a list or a table counts with the whole."""
-    node = node.holder or node
-    while node.slot is None and node.parent:
-        node = node.parent
-        if node.slot is not None and node.label not in PROSE:
-            return None
-    return node.slot
-
+def _sayings(page: Page) -> Iterator[tuple]:
+    """Per place, a hash of its text and its characters in the article; then the same of the whole article.
 
-def _sayings(page: Page) -> Iterator[tuple[str, bool, int, int]]:
-    """Per slot: whether it lies in a marked article, a hash of its text, and one of the page's story."""
-    story = _hash([text for _, text, _ in _article(page, ())])
-    for (slot, in_article), lines in _by_slot(page).items():
-        yield slot, in_article, _hash([text for _, text, _ in lines]), story
-
-
-def _by_slot(page: Page) -> dict[tuple[str, bool], list[tuple[Node, str, int]]]:
-    """The lines that have a slot, by that and by whether they lie in a marked article."""
-    slots = defaultdict(list)
-    for line in page.lines:
-        if (slot := _slot(line[0])) is not None:
-            slots[slot, line[0].in_main].append(line)
-    return slots
+    Last comes a hash of the article's bulk, which is the text of the place that gives it most.
+    """
+    texts, article = _texts(page), article_lines(page, page.lines)
+    chars = _body_chars(article)
+    whole = _hash(article), chars.total(), texts[max(chars, key=chars.get)] if chars else 0
+    for place, text in texts.items():
+        yield *place, text, chars[place], *whole
 
 
-def _template_nodes(page: Page, template: Collection[str]) -> set[Node]:
-    """The nodes whose slot is in `template`, as a whole or with the text that it has on this page."""
-    nodes = set()
-    for (slot, in_article), lines in _by_slot(page).items():
+def _article(page: Page, template: Mapping[str, int]) -> list[Line]:
+    """The lines of the article, once the template is gone."""
+    proofs = {}
+    for (slot, in_article), text in _texts(page).items() if template else ():
         entry = f"{slot}:{in_article:d}"
-        if entry in template or f"{entry}:{_hash([text for _, text, _ in lines])}" in template:
-            nodes.update(node for node, _, _ in lines)
-    return nodes
-
-
-def _hash(lines: list[str]) -> int:
-    return xxhash.xxh3_64_intdigest("\n".join(lines).encode()) >> 1
-
+        if stories := template.get(entry) or template.get(f"{entry}:{text}"):
+            proofs[slot, in_article] = stories
+    article = article_lines(page, page.lines)
+    if not proofs:
+        return article
 
-def _article(page: Page, template: Collection[str]) -> list[tuple[Node, str, int]]:
-    """The lines of the article: those that are no template, below the node that holds the story."""
-    constant = _template_nodes(page, template) if template else ()
-    varying = [line for line in page.lines if line[0] not in constant or _is_title(line[0])]
-    lines = _without_sides(varying)
-    chars = _totals((node, len(text) - in_links) for node, text, in_links in lines)
-    linked = _totals((node, in_links) for node, _, in_links in lines)
-    root = _story_root(chars) or page.root
-    inside, in_menu = {root}, set()
-    for node in _downwards(chars):
-        if node.parent in inside:
-            inside.add(node)
-        # A box of links is a menu, whatever it is called; a paragraph may well be one link.
-        if node is not root and (node.parent in in_menu or node.children and linked[node] > 2 * chars[node]):
-            in_menu.add(node)
-    has_title = any(node.tag == "h1" and node in inside for node, _, _ in lines)
+    chars = _body_chars(article)
+    left = sum(size for place, size in chars.items() if place not in proofs)
+    if 2 * left < chars.total():
+        # What makes up most of a page is its story, unless another one is left and the proof is strong.
+        for place in chars.keys() & proofs.keys():
+            _, in_article = place
+            if in_article or left < _STORY_CHARS or proofs[place] < _STORIES_FOR_STRONG_PROOF:
+                del proofs[place]
+    return article_lines(page, [line for line in page.lines if _place(line) not in proofs or _is_title(line)])
 
-    def belongs(node: Node) -> bool:
-        return node not in in_menu and (node in inside or node.tag == "h1" and not has_title)
 
-    return [line for line in lines if belongs(line[0])]
+def _place(line: Line) -> _Place:
+    return line[0].slot, line[0].in_main
 
 
-def _totals(amounts: Iterable[tuple[Node, int]]) -> dict[Node, int]:
-    """For the given nodes and all above them, the sum of the amounts at or below each."""
-    totals = {}
-    for node, amount in amounts:
-        above = node
-        while above and above not in totals:
-            totals[above], above = 0, above.parent
-        totals[node] += amount
-    for node in reversed(_downwards(totals)):
-        if node.parent:
-            totals[node.parent] += totals[node]
-    return totals
+def _is_title(line: Line) -> bool:
+    return line[0].tag == "h1" and line[0].in_main
 
 
-def _downwards(nodes: Iterable[Node]) -> list[Node]:
-    return sorted(nodes, key=attrgetter("depth"))
-
+def _texts(page: Page) -> dict[_Place, int]:
+    """A hash of the text in each place. All nodes without a slot count as one."""
+    places = defaultdict(list)
+    for line in page.lines:
+        places[_place(line)].append(line)
+    return {place: _hash(lines) for place, lines in places.items()}
 
-def _is_title(node: Node) -> bool:
-    return node.tag == "h1" and node.in_main
 
+def _body_chars(lines: list[Line]) -> Counter[_Place]:
+    """The characters in each place, less those of titles."""
+    chars = Counter()
+    for line in lines:
+        if line[0].tag != "h1":
+            chars[_place(line)] += len(line[1])
+    return chars
 
-def _without_sides(lines: list[tuple[Node, str, int]]) -> list[tuple[Node, str, int]]:
-    """Drop what markup puts outside the article, unless it holds the title and most of the text.
 
-    Such an element wraps the page, as a form or a box named after its sidebar may.
-    """
-    chars = _totals((node, len(text)) for node, text, _ in lines)
-    titled = _totals((node, 1) for node, _, _ in lines if node.tag == "h1")
-    half = sum(len(text) for _, text, _ in lines) / 2
-    wrapping = {node for node in titled if node.tag in _WRAPPING_TAGS and chars[node] > half}
-    outside = set()
-    for node in _downwards(chars):
-        if node.parent in outside or node.side and node not in wrapping:
-            outside.add(node)
-    return [line for line in lines if line[0] not in outside]
-
-
-def _story_root(chars: dict[Node, int]) -> Node | None:
-    """The fullest marked article, or else the smallest container of most of the text."""
-    total = max(chars.values(), default=0)
-    articles = [node for node in chars if node.tag == "article"]
-    if marked := articles or [node for node in chars if node.is_main]:
-        return max(marked, key=chars.get)
-    holders = [
-        node
-        for node in chars
-        if node.children and node.label not in PROSE and chars[node] >= _ARTICLE_SHARE * total
-    ]
-    return max(holders, key=attrgetter("depth"), default=None)
+def _hash(lines: list[Line]) -> int:
+    return xxhash.xxh3_64_intdigest("\n".join(text for _, text, _ in lines).encode()) >> 1
