@@ -12,6 +12,7 @@ from pyspark.errors import PythonException
 
 from tests.llm.corpus import prose, with_clashes
 from tests.support import bag, frame, tuples
+from tidemark import Location
 from tidemark.llm import warc
 
 CAPTURED = datetime(2024, 1, 2, tzinfo=UTC)
@@ -65,8 +66,19 @@ def test_a_record_needs_only_its_offset_and_the_leading_dictionary(spark, place,
 
 
 @pytest.mark.parametrize("count", [0, 1])
-def test_too_few_records_for_a_dictionary(spark, place, count):
+def test_too_few_records_for_a_dictionary(spark, place, caplog, count):
     assert warc.list_payloads(archive(spark, sample_pages(count), place / "pages")).count() == count
+    assert "no dictionary" in caplog.text
+
+
+def test_large_pages_get_a_dictionary_and_the_driver_moves_only_the_folder(spark, place, tmp_path, monkeypatch):
+    moves, move_to = [], Location.move_to
+    monkeypatch.setattr(Location, "move_to", lambda own, target: moves.append(move_to(own, target)))
+    dice = random.Random(8)
+    rows = [(number, url, html + prose(dice, 12_000)) for number, url, html in sample_pages(60)]
+    assert archive(spark, rows, place / "pages", archive_bytes=200_000).count() == 60
+    leads = [path.read_bytes()[:4] for path in (tmp_path / "pages").glob("*.warc.zst")]
+    assert len(leads) > 4 and set(leads) == {struct.pack("<I", 0x184D2A5D)} and len(moves) == 1
 
 
 def test_a_folder_is_never_overwritten_and_a_cut_archive_fails(spark, place, tmp_path):

@@ -6,6 +6,7 @@ be read from its offset and that frame alone, and still compresses nearly as if
 
 from __future__ import annotations
 
+import logging
 import struct
 import uuid
 from collections.abc import Iterator
@@ -20,7 +21,11 @@ from pyspark.sql import functions as F
 from tidemark.llm.tasks import map_rows, map_stream
 from tidemark.operators.joins import lookup
 from tidemark.storage.locations import Draft, Location
+from tidemark.storage.manifests import expand, tasks_can_open
 from tidemark.storage.scratch import store
+from tidemark.storage.task_files import describe, resolve
+
+log = logging.getLogger(__name__)
 
 SUFFIX = ".warc.zst"
 
@@ -37,14 +42,18 @@ _RECORDS = (
     "stated_digest string, payload binary, archive string, offset long"
 )
 _READ_STEP = 16 * 1024
-_LARGEST_SAMPLE = 64 * 1024
+_SAMPLE_PIECE = 16 * 1024
+
+# How Spark's text writer ends a file's name.
+_WRITERS_SUFFIX = ".txt"
 
 
 @dataclass(frozen=True)
 class Archiving:
     """How to write. An archive is closed once it has `archive_bytes`, which a task holds in memory.
 
-    The dictionary is trained on at most `sample_records` records, each of at most 64 KiB.
+    The dictionary is trained on at most `sample_records` records of any size. A large one gives its
+    start, its end and a piece from between, of 16 KiB each.
     """
 
     min_revisit_bytes: int = 100
@@ -56,14 +65,16 @@ class Archiving:
 
 def write_archives(
     pages: DataFrame, folder: Location, captured_at: datetime, archiving: Archiving = Archiving()
-) -> None:
+) -> bytes | None:
     """Write a record per row of `pages` (`page_id`, `url`, `html`) to archives in a new `folder`.
 
     Of equal payloads with `min_revisit_bytes` or more, that of the smallest id is a `response` and the
     others `revisit` it. Null html is an empty payload, a null url is named `about:blank`, and characters
     that a URI may not hold are percent-encoded. Rows without an id, and repeats of a response's row,
-    are responses. Too few records to train on give archives without a dictionary, and no rows no
-    archives. Other columns are ignored. The folder appears whole or not at all.
+    are responses. No rows give no archives, and a page may have any length. Other columns are ignored.
+
+    Returns the dictionary. Too few records to train on give None, a warning, and archives without one.
+    The folder appears whole or not at all. Where tasks cannot rename files, archives end in `.txt`.
     """
     payload = F.coalesce(F.col("html").cast("binary"), F.lit(b""))
     rows = pages.select(
@@ -90,13 +101,13 @@ def write_archives(
     # insists on a line end, and gets a skippable frame without content.
     line_end = struct.pack(_FRAME_HEADER, _SKIPPABLE_MAGIC, 0).decode("ascii")
     with Draft(folder.parent) as draft:
-        parts, named = draft / "parts", draft / "named"
         writer = archives.select(F.col("archive").cast("string")).write.option("maxRecordsPerFile", 1)
-        writer.text(parts.path, compression="none", lineSep=line_end)
-        named.make_folder()
-        for number, name in enumerate(name for name in parts.names() if (parts / name).size()):
-            (parts / name).move_to(named / f"pages-{number:06d}{SUFFIX}")
-        named.move_to(folder)
+        writer.text(draft.path, compression="none", lineSep=line_end)
+        if tasks_can_open(draft):
+            written = _archive_files(draft).select("path")
+            expand(written, [], _give_suffix, "path string").write.format("noop").mode("overwrite").save()
+        draft.move_to(folder)
+    return dictionary
 
 
 def read_archives(folder: Location) -> DataFrame:
@@ -105,8 +116,7 @@ def read_archives(folder: Location) -> DataFrame:
     A revisit has a null `payload`, and names the `record_id` that has it in `refers_to_record`.
     A damaged archive fails the read. A task holds one archive at a time.
     """
-    files = folder.spark.read.format("binaryFile").option("pathGlobFilter", f"*{SUFFIX}").load(folder.path)
-    return map_rows(files.select("path", "content"), _read_archive, _RECORDS)
+    return map_rows(_archive_files(folder).select("path", "content"), _read_archive, _RECORDS)
 
 
 def list_payloads(records: DataFrame) -> DataFrame:
@@ -135,19 +145,36 @@ def list_payloads(records: DataFrame) -> DataFrame:
     return listed.select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
 
 
+def _archive_files(folder: Location) -> DataFrame:
+    return folder.spark.read.load(folder.path, "binaryFile", pathGlobFilter=f"{{*{SUFFIX},part-*{_WRITERS_SUFFIX}}}")
+
+
+def _give_suffix(path: str) -> list:
+    """Rename one archive, unless an earlier attempt of the task has."""
+    if describe(path).is_file:
+        system, inner = resolve(path)
+        system.move(inner, inner.removesuffix(_WRITERS_SUFFIX) + SUFFIX)
+    return []
+
+
 def _train(rows: DataFrame, count: int, date: str, archiving: Archiving) -> bytes | None:
-    draw = F.xxhash64("page_id", "digest")
-    in_sample = F.pmod(F.xxhash64("page_id"), F.lit(max(1, count // archiving.sample_records))) == 0
-    sample = rows.where(in_sample & (F.octet_length("payload") <= _LARGEST_SAMPLE)).orderBy(draw)
+    draw, spare = F.xxhash64("page_id", "digest"), F.octet_length("payload") - 3 * _SAMPLE_PIECE
+    starts = (F.lit(1), (_SAMPLE_PIECE + 1 + F.pmod(draw, spare)).cast("int"), F.lit(-_SAMPLE_PIECE))
+    pieces = F.concat(*(F.substring("payload", start, F.lit(_SAMPLE_PIECE)) for start in starts))
+    # Rows without an id would all draw alike.
+    name = F.coalesce(F.col("page_id"), F.xxhash64("digest"))
+    sample = rows.where(F.pmod(F.xxhash64(name), F.lit(max(1, count // archiving.sample_records))) == 0)
+    sample = sample.withColumn("payload", F.when(spare > 0, pieces).otherwise(F.col("payload")))
     samples = [
         _record(page_id, url, digest, None, payload, date)
-        for page_id, url, payload, digest in sample.limit(archiving.sample_records).collect()
+        for page_id, url, payload, digest in sample.orderBy(draw).limit(archiving.sample_records).collect()
     ]
     try:
         return zstandard.train_dictionary(
             archiving.dictionary_bytes, samples, k=256, d=8, level=archiving.level
         ).as_bytes()
-    except zstandard.ZstdError:
+    except zstandard.ZstdError as error:
+        log.warning("the archives get no dictionary, as %d records gave none: %s", len(samples), error)
         return None
 
 
