@@ -12,7 +12,9 @@ from tests.support import bag, frame, tuples
 from tidemark import tuning
 from tidemark.llm import jaccard
 from tidemark.llm.components import connected_components
+from tidemark.llm.pair_tiles import tile_rows, verified_pairs
 from tidemark.llm.set_signatures import DELETION, FLAG_BITS, VISITING, WIDE, Bands, Similarity
+from tidemark.storage.scratch import store
 
 
 def shingles(text, width):
@@ -110,3 +112,14 @@ def test_components_of_chains_and_stars_that_fit_no_task(spark, split_plans):
     assert bag(connected_components(frame(spark, links, "a long, b long")).rows) == dict.fromkeys(
         expected.items(), 1
     )
+
+
+def test_a_text_travels_once_per_tile_and_tiles_change_no_link(spark):
+    dice = random.Random(11)
+    passage = prose(dice, 70)
+    rows = [(number, f"{passage} {prose(dice, 1 if number % 50 == 0 else 30)}".encode()) for number in range(200)]
+    texts = frame(spark, [*rows, rows[0], (1, None)], "id long, text binary")
+    pairs = store(frame(spark, [(a, b) for b in range(200) for a in range(b)], "a long, b long"))
+    assert tile_rows(pairs, texts, block_bytes=30_000).where("b IS NULL").count() <= 5 * len(rows)
+    links = verified_pairs(pairs, texts, Similarity(), block_bytes=30_000)
+    assert sorted(tuples(links)) == [(a, b) for a in range(0, 200, 50) for b in range(a + 50, 200, 50)]

@@ -23,9 +23,10 @@ from tidemark import tuning
 from tidemark.functions.columns import count_rows
 from tidemark.llm import set_signatures
 from tidemark.llm.components import connected_components
+from tidemark.llm.pair_tiles import verified_pairs
 from tidemark.llm.set_signatures import DELETION, FLAG_BITS, PARITY_WORDS, VISITING, WIDE, Bands, Similarity
 from tidemark.llm.tasks import map_rows, map_stream
-from tidemark.operators.joins import lookup, salted_join, sized
+from tidemark.operators.joins import lookup, sized, tiled_join
 from tidemark.storage.scratch import Pinned, store
 
 # A key that fills a task shows about this often in the sample that looks for such keys.
@@ -85,12 +86,12 @@ def _links(originals: DataFrame, texts: DataFrame, profiles: Pinned, similarity:
     hubs = store(members.where(~F.col("probes")).groupBy("list").agg(F.min("id").alias("hub")))
     to_hubs = lookup(members.where("probes"), hubs, ["list"]).where(F.col("id") != F.col("hub"))
     tried = store(_pairs(to_hubs, "id", "hub"))
-    links = _verified(tried, texts, similarity)
+    links = verified_pairs(tried, texts, similarity)
     groups = connected_components(links).renamed("id", "group")
     labelled = members.join(sized(groups), "id", "left").withColumn("group", F.coalesce("group", "id"))
     across = _pairs_across_groups(labelled, profiles, similarity)
     untried = store(across.join(sized(tried), ["a", "b"], "left_anti"))
-    return links.unionByName(_verified(untried, texts, similarity)) if untried.count else links
+    return links.unionByName(verified_pairs(untried, texts, similarity)) if untried.count else links
 
 
 def _signatures(texts: DataFrame, similarity: Similarity) -> DataFrame:
@@ -195,26 +196,9 @@ def _pairs_across_groups(members: DataFrame, profiles: Pinned, similarity: Simil
     may_link = (x["group"] != y["group"]) & (
         apart * (100 + percent) <= (x["size"] + y["size"]) * (100 - percent)
     )
-    met = lookup(rows.select(*side("x", F.col("probes"))), outsiders, ["list", "probes"], where=may_link)
+    met = tiled_join(rows.select(*side("x", F.col("probes"))), outsiders, ["list", "probes"], may_link)
     return _pairs(met, "x.id", "y.id")
 
 
 def _pairs(rows: DataFrame, one: str, other: str) -> DataFrame:
     return rows.select(F.least(one, other).alias("a"), F.greatest(one, other).alias("b")).distinct()
-
-
-def _verified(pairs: Pinned, texts: DataFrame, similarity: Similarity) -> DataFrame:
-    """The pairs that link, judged on their words and not on hashes."""
-    wanted = pairs.rows.select(F.explode(F.array("a", "b")).alias("id")).distinct()
-    needed = store(texts.join(sized(wanted), "id", "left_semi")).rows
-    # A hub is one end of a pair with each of its near copies, and may be either end.
-    with_first = salted_join(pairs.rows, needed.toDF("a", "first"), ["a"], at_most=pairs.count)
-    with_texts = salted_join(with_first, needed.toDF("b", "second"), ["b"], at_most=pairs.count)
-
-    def verify(rows):
-        shingles = functools.lru_cache(maxsize=16)(similarity.shingles)
-        for a, b, first, second in rows:
-            if first and second and (one := shingles(first)) and similarity.holds(one, shingles(second)):
-                yield a, b
-
-    return store(map_stream(with_texts.select("a", "b", "first", "second"), verify, "a long, b long")).rows
