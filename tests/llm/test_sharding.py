@@ -3,6 +3,9 @@
 import random
 import zlib
 from collections import Counter, defaultdict
+from itertools import product
+
+import pytest
 
 from tests.llm.corpus import documents, with_clashes
 from tests.support import bag, frame, tuples
@@ -41,14 +44,36 @@ def test_a_group_larger_than_a_shard_is_split(spark, split_plans):
     assert max(Counter(shard_of[number] for number in range(100)).values()) >= 45
 
 
-def test_a_fully_linked_graph_loses_most_cut_links_and_stays_even(spark):
+def test_a_fully_linked_graph_loses_all_cut_links_and_stays_even(spark):
     dice = random.Random(13)
     links = [(node, node // 6 * 6 + dice.randrange(6)) for node in range(600) for _ in range(2)]
     shard_of, loads = assign(spark, [(node, 1) for node in range(600)], links, Balance(3, slack=0.05))
-    assert sum(shard_of[a] != shard_of[b] for a, b in links) < 0.2 * len(links)
+    assert all(shard_of[a] == shard_of[b] for a, b in links)
     assert 188 <= min(loads) <= max(loads) <= 212
 
 
+@pytest.mark.parametrize("percent_linked", [10, 51, 90])
+def test_no_group_that_fits_is_split_however_much_is_linked(spark, percent_linked):
+    sizes = [(number, 100) for number in range(300_000 // percent_linked)]
+    links = [(number, number - number % 10) for number in range(3000)]
+    shard_of, loads = assign(spark, sizes, links, Balance(24))
+    assert all(shard_of[a] == shard_of[b] for a, b in links)
+    assert max(loads) <= 1.05 * min(loads)
+
+
+def test_a_small_graph_is_cut_as_little_as_any_even_assignment_cuts_it(spark):
+    sizes, links = [4, 1, 1, 2, 3, 1, 1, 1, 3, 1], [(0, 1), (1, 2), (3, 4), (5, 6), (6, 7), (7, 5)]
+
+    def cut(shards):
+        return sum(shards[a] != shards[b] for a, b in links)
+
+    def is_even(shards):
+        return all(sum(size for size, own in zip(sizes, shards) if own == shard) == 6 for shard in range(3))
+
+    shard_of, loads = assign(spark, list(enumerate(sizes)), links, Balance(3))
+    assert loads == [6, 6, 6] and cut(shard_of) == min(map(cut, filter(is_even, product(range(3), repeat=10))))
+
+
 def test_odd_rows_each_get_a_slot(spark):
     assign(spark, [(None, 5), (None, 5), (1, None), (2, -3), (3, 10**12), (4, 1), (4, 1)], [], Balance(3))
     assert assign(spark, [], [], Balance(3)) == ({}, [0, 0, 0])

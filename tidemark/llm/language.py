@@ -14,7 +14,7 @@ from dataclasses import dataclass
 import numpy as np
 import pandas as pd
 import regex
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidemark.functions.columns import count_rows
@@ -63,12 +63,16 @@ class LanguageModel:
     temperature: float
 
 
+def has_letter() -> Column:
+    return F.col("text").rlike(r"\p{L}")
+
+
 def train_language_model(labelled: DataFrame, training: Training = Training()) -> LanguageModel:
     """Learn from the rows whose `lang` is set and whose `text` has a letter. Reruns agree.
 
     Repeated rows weigh once in the sample. Without such rows the model knows no language.
     """
-    rows = labelled.select("lang", "text").where(F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}"))
+    rows = labelled.select("lang", "text").where(F.col("lang").isNotNull() & has_letter())
     sizes = rows.groupBy("lang").agg(count_rows().alias("rows")).limit(training.max_languages + 1).collect()
     if len(sizes) > training.max_languages:
         raise ValueError(f"there are more than {training.max_languages} languages")

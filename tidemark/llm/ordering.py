@@ -1,12 +1,19 @@
-"""Running totals within groups, any of which may be too large for one task."""
+"""Running totals within groups that may be too large for one task, and the order of stored rows."""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
-from tidemark.operators.ordering import OrderedGroups, running_sum
+from tidemark.functions.columns import count_rows
+from tidemark.operators.joins import lookup
+from tidemark.operators.ordering import OrderedGroups, number_rows, running_sum
+from tidemark.storage.scratch import store
+
+_ROW_INDEX_BITS = 36
 
 
 def with_sum_before(
@@ -19,3 +26,31 @@ def with_sum_before(
 ) -> DataFrame:
     """Add the sum of `value` over the earlier rows of each group. `at_most` bounds the rows, if known."""
     return OrderedGroups.of(rows, by, order, at_most).with_running(**{name: running_sum(value)}).rows
+
+
+def with_stored_order(rows: DataFrame) -> DataFrame:
+    """Each whole `row` with a unique `step`, which rises in the order in which the rows were written.
+
+    Spark reads files in any order, but a sorted write leaves its order in their names and in the rows'
+    places within them. Rows that do not come straight from Parquet files are first stored as they come.
+    """
+    try:
+        located = _located(rows)
+    except AnalysisException:
+        located = _located(store(rows).rows)
+    files = store(
+        located.groupBy("file").agg((count_rows() - F.count_distinct("index")).alias("repeats")),
+        repeats=F.sum("repeats"),
+    )
+    if files.measures["repeats"]:
+        return with_stored_order(store(rows).rows)
+    # Part numbers outgrow their five digits.
+    by_name = files.rows.select("file", F.length("file").alias("digits"))
+    numbers = store(number_rows(by_name, ["digits", "file"], "file_no").drop("digits"))
+    step = F.shiftleft("file_no", _ROW_INDEX_BITS) + F.col("index")
+    return lookup(located, numbers, ["file"]).select("row", step.alias("step"))
+
+
+def _located(rows: DataFrame) -> DataFrame:
+    origin = rows.metadataColumn("_metadata")
+    return rows.select(F.struct("*").alias("row"), origin["file_path"].alias("file"), origin["row_index"].alias("index"))

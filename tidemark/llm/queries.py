@@ -26,8 +26,9 @@ from tidemark.llm import (
     warc,
     wrappers,
 )
-from tidemark.llm.identity import content_hash, with_rows
+from tidemark.llm.ordering import with_stored_order
 from tidemark.llm.set_signatures import Similarity
+from tidemark.operators.joins import sized
 from tidemark.operators.ordering import number_rows
 from tidemark.queries.tables import Tables
 from tidemark.storage.scratch import store, workspace
@@ -138,33 +139,33 @@ def balanced_shards(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def with_shards(docs: DataFrame) -> DataFrame:
-    """Every row of `docs` with its `shard` and `slot` added or replaced. Repeated rows get a slot each."""
-    rows = docs.drop("shard", "slot")
-    places = shards_by_text(rows, content_hash()).select("doc_id", "content", "shard", "slot")
-    return with_rows(places, rows).select("row.*", "shard", "slot")
+    """Every row of `docs` with its `shard` and `slot` added or replaced. Repeated rows get a slot each.
 
-
-def shards_by_text(docs: DataFrame, *carried: Column) -> DataFrame:
-    """Per row: `doc_id`, `size`, `text_crc32`, the `carried` values, `shard` and `slot`.
-
-    A null text has no bytes and no links.
+    Slots rise in the order in which the rows are stored. Documents with equal texts are linked where each
+    first occurs, but the repeats of one document are not, so they spread over the shards.
     """
-    text = F.col("text").cast("binary")
-    content = F.coalesce(text, F.lit(b""))
-    measured = store(
-        docs.select(
-            "doc_id",
-            (F.octet_length(content).cast("long") + _ROW_OVERHEAD_BYTES).alias("size"),
-            F.crc32(content).alias("text_crc32"),
-            F.unhex(F.md5(text)).alias("digest"),
-            *carried,
-        )
-    ).rows
+    rows = with_stored_order(docs.drop("shard", "slot"))
+    measured = _measured(rows.select(F.col("step").alias("doc_id"), "row"), F.col("row.text"), F.col("row.doc_id").alias("document"))
+    firsts = measured.groupBy("digest", "document").agg(F.min("doc_id").alias("doc_id"))
+    links = sharding.equal_value_links(firsts, "digest")
+    places = sharding.assign_shards(measured.select("doc_id", "size"), links, SHARDS, order=["doc_id"])
+    return rows.join(sized(store(places.drop("size")).renamed("step", "shard", "slot")), "step").select("row.*", "shard", "slot")
+
+
+def shards_by_text(docs: DataFrame) -> DataFrame:
+    """Per row: `doc_id`, `size`, `text_crc32`, `shard` and `slot`. A null text has no bytes and no links."""
+    checksum = F.crc32(F.coalesce(F.col("text").cast("binary"), F.lit(b""))).alias("text_crc32")
+    measured = _measured(docs, F.col("text"), checksum)
     return sharding.assign_shards(
         measured.drop("digest"), sharding.equal_value_links(measured, "digest"), SHARDS
     )
 
 
+def _measured(docs: DataFrame, text: Column, carried: Column) -> DataFrame:
+    size = F.coalesce(F.octet_length(text), F.lit(0)).cast("long") + _ROW_OVERHEAD_BYTES
+    return store(docs.select("doc_id", size.alias("size"), carried, F.unhex(F.md5(text)).alias("digest"))).rows
+
+
 def jaccard_groups(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Every document's group, where documents link that share 85% of their 4-word shingles."""
     return jaccard.similar_groups(Tables(spark, sf_dir)["documents"], Similarity(words=4, percent=85))

@@ -4,37 +4,44 @@ Linked documents start spread out. Each round, they ask to move to the shard tha
 neighbours, and the requests with the highest gain per byte are granted within quotas that keep every
 shard near the mean. Documents without links are dealt last and fill the shards up to one level.
 
+Moves of single documents cannot make room for a whole *group*, which is all that links connect. So bulky
+groups get their shards first, and small ones that the quotas have left split are dealt again whole.
+
 See Ugander and Backstrom, "Balanced label propagation for partitioning massive graphs".
 """
 
 from __future__ import annotations
 
+import heapq
 from collections import Counter
+from collections.abc import Sequence
 from dataclasses import dataclass
-from itertools import accumulate
+from itertools import accumulate, count, islice
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidemark.functions.columns import count_rows, local_rows
-from tidemark.llm.components import both_ways
+from tidemark.llm.components import both_ways, connected_components
 from tidemark.llm.ordering import with_sum_before
 from tidemark.llm.tasks import in_few_tasks
 from tidemark.operators.joins import lookup, sized
 from tidemark.storage.scratch import Pinned, store
 
-# A document above this part of a shard would leave a visible step if it were dealt last.
+# A group above this part of a shard would leave a visible step if it were dealt last.
 _BULKY = 0.05
-_KINDS = ("linked", "bulky", "small")
 
 
 @dataclass(frozen=True)
 class Balance:
-    """`shards` shards, which moves may take `slack` away from their mean size, in at most `rounds` rounds."""
+    """`shards` shards, which moves may take `slack` away from their mean size.
+
+    Moves go on until none is granted, which must come since each cuts fewer links, or for any `rounds`.
+    """
 
     shards: int
     slack: float = 0.02
-    rounds: int = 8
+    rounds: int | None = None
 
     def __post_init__(self):
         if self.shards < 1 or self.slack < 0:
@@ -49,41 +56,73 @@ def equal_value_links(rows: DataFrame, name: str) -> DataFrame:
     return lookup(valued, hubs, ["value"]).select(F.col("doc_id").alias("a"), "b")
 
 
-def assign_shards(rows: DataFrame, links: DataFrame, balance: Balance) -> DataFrame:
+def assign_shards(
+    rows: DataFrame, links: DataFrame, balance: Balance, order: Sequence[str] = ()
+) -> DataFrame:
     """Add or replace `shard` and a gapless `slot` from 0 in `rows`, which have a `doc_id` and a `size`.
 
-    `links` (`a`, `b`) pair ids. Repeated links count once; links to the same, a null or an unknown id
-    are ignored. A group larger than a shard is split. Rows that share an id, or have none, stay
-    together and get a slot each. A null or negative size counts as 0. Reruns agree. The driver holds
-    a number per pair of shards. Keep `rows` narrow, since they are sorted to number the slots.
+    Slots follow the columns in `order`, and then a hash of the id. `links` (`a`, `b`) pair ids. Repeated
+    links count once; links to the same, a null or an unknown id are ignored. A group is split only if no
+    shard has room for it beside the larger ones. Rows that share an id, or have none, stay together and
+    get a slot each. A null or negative size counts as 0. Reruns agree, and no rows give none.
+
+    The driver holds a number per pair of shards, and twenty groups per shard. Keep `rows` narrow, since
+    they are sorted to number the slots.
     """
     sizes = rows.select(_key("doc_id"), F.greatest(F.col("size").cast("long"), F.lit(0)).alias("size"))
     nodes = store(sizes.groupBy("id").agg(F.sum("size").alias("size")), total=F.sum("size"))
     mean = (nodes.measures["total"] or 0) / balance.shards
-    edges = store(
-        both_ways(links.where(F.col("a") != F.col("b"))).select(_key("a", "a"), _key("b", "b")).distinct()
-    )
-    linked = edges.rows.select(F.col("a").alias("id"), F.lit(True).alias("linked")).distinct()
-    kind = F.when(F.col("linked"), "linked").when(F.col("size") > _BULKY * mean, "bulky").otherwise("small")
-    marked = store(
-        nodes.rows.join(linked, "id", "left").select("id", "size", kind.alias("kind")),
-        **{name: F.sum(F.when(F.col("kind") == name, F.col("size")).otherwise(0)) for name in _KINDS},
+    edges = _edges(links, nodes)
+    reached = connected_components(edges.rows.where(F.col("a") < F.col("b"))).renamed("id", "group")
+    members = store(nodes.rows.join(sized(reached), "id", "left").withColumn("group", F.coalesce("group", "id")))
+    groups = store(members.rows.groupBy("group").agg(F.sum("size").alias("size"), count_rows().alias("members")))
+
+    bulky = _bulky_groups(groups, balance, mean)
+    homed = members.rows.join(F.broadcast(bulky.dropna()), "group").select("id", "size", "shard")
+    roaming = members.rows.join(sized(reached.select("id")), "id").join(F.broadcast(bulky.dropna()), "group", "left_anti")
+    placed = _with_dealt(store(in_few_tasks(homed, nodes.count)), roaming.withColumn("group", F.col("id")), balance)
+    placed = _propagated(placed, edges, balance, mean)
+
+    located = placed.rows.join(sized(reached), "id").join(F.broadcast(bulky), "group", "left_anti")
+    split = store(located.groupBy("group").agg((F.min("shard") < F.max("shard")).alias("is_split")).where("is_split"))
+    if split.count:
+        lifted = store(lookup(members.rows, split, ["group"], "left_semi"))
+        placed = _with_dealt(store(placed.rows.join(sized(lifted), "id", "left_anti")), lifted.rows, balance)
+    lone = groups.rows.where(F.col("members") == 1).join(F.broadcast(bulky), "group", "left_anti")
+    placed = _with_dealt(placed, lone.select(F.col("group").alias("id"), "size", "group"), balance)
+
+    keyed = rows.drop("shard", "slot").select(
+        _key("doc_id"), F.struct(*order, _key("doc_id")).alias("turn"), F.struct("*").alias("row")
     )
-    linked_bytes = marked.measures["linked"] or 0
-    spread = store(_dealt(marked, "linked", [0] * balance.shards))
-    placed = _propagated(spread, edges, balance, mean, linked_bytes)
-    if marked.measures["bulky"]:
-        placed = store(placed.rows.unionByName(_dealt(marked, "bulky", _loads(placed, balance.shards))))
-    shards = placed.rows.unionByName(_dealt(marked, "small", _loads(placed, balance.shards)))
-    keyed = rows.drop("shard", "slot").select(_key("doc_id"), F.struct("*").alias("row"))
-    sharded = store(keyed.join(shards.drop("size"), "id").withColumn("draw", F.xxhash64("id")))
-    slotted = with_sum_before(sharded.rows, ["shard"], ["draw", "id", "row"], F.lit(1), "slot", sharded.count)
+    sharded = store(keyed.join(placed.rows.drop("size"), "id"))
+    slotted = with_sum_before(sharded.rows, ["shard"], ["turn", "row"], F.lit(1), "slot", sharded.count)
     return slotted.select("row.*", "shard", "slot")
 
 
 def _key(source: str, name: str = "id") -> Column:
-    """An id as text, in which null is a value like any other."""
-    return F.coalesce(F.concat(F.lit("="), F.col(source).cast("string")), F.lit("")).alias(name)
+    """A hash of an id, in which null is a value like any other. Two that collide merely share a shard."""
+    return F.xxhash64(F.col(source).cast("string")).alias(name)
+
+
+def _edges(links: DataFrame, nodes: Pinned) -> Pinned:
+    """The distinct links between known nodes, in both directions."""
+    known = store(links.where(F.col("a") != F.col("b")).select(_key("a", "a"), _key("b", "b"))).rows
+    for end in ("a", "b"):
+        known = lookup(known, nodes.select("id").renamed(end), [end], "left_semi")
+    return store(both_ways(known).distinct())
+
+
+def _bulky_groups(groups: Pinned, balance: Balance, mean: float) -> DataFrame:
+    """Each bulky `group`, largest first, with the emptiest `shard`; or null if that has no room for it."""
+    bulky = groups.rows.where(F.col("size") > _BULKY * mean).select("size", "group", "members").collect()
+    emptiest, homes = [(0, shard) for shard in range(balance.shards)], []
+    for size, group, members in sorted(bulky, reverse=True):
+        load, shard = emptiest[0]
+        fits = members == 1 or load + size <= (1 + balance.slack) * mean
+        if fits:
+            heapq.heapreplace(emptiest, (load + size, shard))
+        homes.append((group, shard if fits else None))
+    return local_rows(groups.rows.sparkSession, homes, "group long, shard int")
 
 
 def _loads(placed: Pinned, shards: int) -> list[int]:
@@ -91,16 +130,16 @@ def _loads(placed: Pinned, shards: int) -> list[int]:
     return [found.get(shard, 0) for shard in range(shards)]
 
 
-def _propagated(placed: Pinned, edges: Pinned, balance: Balance, mean: float, linked_bytes: int) -> Pinned:
+def _propagated(placed: Pinned, edges: Pinned, balance: Balance, mean: float) -> Pinned:
     """Move the linked nodes until no request is granted, or the rounds are over."""
-    # If half of all bytes are still to be dealt, they even out whatever the ceiling allows.
-    share = linked_bytes / balance.shards
-    floor = 0 if 2 * share <= mean else share - balance.slack * mean
-    for round_no in range(balance.rounds):
+    ceiling = (1 + balance.slack) * mean
+    for round_no in islice(count(), balance.rounds):
         requests = _requests(placed, edges, round_no)
         if not requests.count:
             break
-        moves = _granted(requests, _loads(placed, balance.shards), floor, (1 + balance.slack) * mean)
+        # As far below the average as the ceiling is above, which what is still to be dealt can make up for.
+        loads = _loads(placed, balance.shards)
+        moves = _granted(requests, loads, 2 * sum(loads) / balance.shards - ceiling, ceiling)
         if not moves.count:
             break
         moved = placed.rows.join(sized(moves), "id", "left")
@@ -108,15 +147,19 @@ def _propagated(placed: Pinned, edges: Pinned, balance: Balance, mean: float, li
     return placed
 
 
-def _dealt(nodes: Pinned, kind: str, loads: list[int]) -> DataFrame:
-    """Cut the nodes of a kind, in hash order, into the pieces that raise the lowest `loads` to one level."""
-    amount = nodes.measures[kind] or 0
+def _with_dealt(placed: Pinned, nodes: DataFrame, balance: Balance) -> Pinned:
+    """Add `nodes`, by whole values of their `group` in hash order, so that the lowest loads rise to one level."""
+    units = store(nodes.groupBy("group").agg(F.sum("size").alias("size")), total=F.sum("size"))
+    if not units.count:
+        return placed
+    amount, loads = units.measures["total"], _loads(placed, balance.shards)
     level = min((amount + held) / filled for filled, held in enumerate(accumulate(sorted(loads)), 1))
     ends = list(accumulate(max(level - load, 0.0) for load in loads))[:-1]
-    drawn = nodes.rows.where(F.col("kind") == kind).withColumn("draw", F.xxhash64("id", "kind"))
-    queued = with_sum_before(drawn, ["kind"], ["draw", "id"], F.col("size"), "before", nodes.count)
-    shard = _piece(F.col("before") + F.col("size") / 2, ends).alias("shard")
-    return in_few_tasks(queued.select("id", "size", shard), nodes.count)
+    drawn = units.rows.withColumn("draw", F.xxhash64("group"))
+    queued = with_sum_before(drawn, [], ["draw", "group"], F.col("size"), "before", units.count)
+    shards = store(queued.select("group", _piece(F.col("before") + F.col("size") / 2, ends).alias("shard")))
+    dealt = lookup(nodes, shards, ["group"]).select("id", "size", "shard")
+    return store(in_few_tasks(placed.rows.unionByName(dealt), placed.count + units.count))
 
 
 def _piece(place: Column, ends: list[float], first: int = 0) -> Column:
