@@ -43,7 +43,9 @@ def small_splits(spark):
 
 
 @pytest.mark.parametrize("longest", [12, 10**6])
-def test_both_ways_of_reading_frame_records_as_one_pass_would(spark, place, tmp_path, small_splits, any_plan, longest):
+def test_both_ways_of_reading_frame_records_as_one_pass_would(
+    spark, place, tmp_path, small_splits, any_plan, longest
+):
     dice, reader = random.Random(longest), CsvReader(multi_line=True, longest_record=longest)
     contents = {
         "lf.csv": "\n".join(dice.choices(LINES, k=300)),
@@ -69,7 +71,7 @@ def test_an_unclosed_quote_crlf_and_forty_columns_lose_no_sound_row(spark, tmp_p
     names = ["timestamp", *(f"c{place}" for place in range(38)), "id"]
     lines = [f"{row}{',' * 39}person {row}" for row in range(100)]
     lines.insert(3, '500,"never closed')
-    (tmp_path / "in.csv").write_bytes("\r\n".join(["﻿" + ",".join(names), *lines, ""]).encode())
+    (tmp_path / "in.csv").write_bytes("\r\n".join(["\ufeff" + ",".join(names), *lines, ""]).encode())
     schema = ", ".join(f"{name} {'long' if name == 'timestamp' else 'string'}" for name in names)
     options = {"path": str(tmp_path / "in.csv"), "header": True, "multi_line": multi_line}
     source = Source("csv", options, schema if typed else None)
@@ -87,8 +89,12 @@ def test_an_unclosed_quote_crlf_and_forty_columns_lose_no_sound_row(spark, tmp_p
 def test_typed_records_keep_line_breaks_and_report_values_that_do_not_fit(spark, tmp_path):
     (tmp_path / "in.csv").write_bytes(b'1|"a|\r\nb"\r\n2|""\n3|\nx|y\n4\n5|a,b')
     source = Source("csv", {"path": str(tmp_path), "multi_line": True, "sep": "|"}, "id int, name string")
-    assert bag(source.load(spark).dropna(subset="id")) == Counter([(1, "a|\r\nb"), (2, ""), (3, None), (5, "a,b")])
-    assert set(tuples(source.broken_records(spark), "line_text", "reason")) == {("x|y", "bad_value"), ("4", "bad_value")}
+    assert bag(source.load(spark).dropna(subset="id")) == Counter(
+        [(1, "a|\r\nb"), (2, ""), (3, None), (5, "a,b")]
+    )
+    assert set(tuples(source.broken_records(spark), "line_text", "reason")) == {
+        ("x|y", "bad_value"), ("4", "bad_value")
+    }
 
 
 @pytest.mark.parametrize("options", [{"sep": '"'}, {"sep": ";;"}, {"header": "yes"}, {"multiLine": True}])

@@ -1,4 +1,4 @@
-"""Launches in which each job reads its own source, some of them damaged on purpose. All content is made up."""
+"""Launches in which each job reads its own source, some damaged on purpose. All content is made up."""
 
 import gzip
 import uuid
@@ -40,7 +40,9 @@ def delivered(place):
 def test_each_job_reads_its_own_source_and_each_file_by_its_own_header(spark, place, tmp_path, launch):
     wide = b"at" + b",x" * 38 + b",id\r\n" + b'999,"never closed\r\n300' + b"," * 39 + b"3\r\n"
     write(tmp_path, **{"a b+%/1.csv": b"\xef\xbb\xbfid,at\n1,100\n", "a b+%/2.csv": wide, "a b+%/3.csv": b""})
-    frame(spark, [("x", 42), ("y", None)], "id string, at int").write.parquet((place / "tables" / "feed_7").path)
+    frame(spark, [("x", 42), ("y", None)], "id string, at int").write.parquet(
+        (place / "tables" / "feed_7").path
+    )
     report = launch(
         csv_job("by_time", "a b+%"),
         csv_job("by_id", "a b+%", cursor="id", size=1),
@@ -58,7 +60,9 @@ def test_each_job_reads_its_own_source_and_each_file_by_its_own_header(spark, pl
         ("lost", "no_source", 0, None, 0),
         ("climbing", "no_source", 0, None, 0),
     }
-    assert delivered(place) == [("by_id", "1", 1), ("by_time", "1", 100), ("by_time", "3", 300), ("table", "x", 42)]
+    assert delivered(place) == [
+        ("by_id", "1", 1), ("by_time", "1", 100), ("by_time", "3", 300), ("table", "x", 42)
+    ]
     assert set(tuples(report.left_out, "source", "line_text", "reason")) == {
         ("a b+%", '999,"never closed', "bad_quoting"),
         ("feed_7", '["y",null]', "bad_cursor"),
@@ -105,5 +109,7 @@ def test_database_tables_are_read_and_fail_one_by_one(spark, place, launch):
     connection.close()
     jobs = [(f"job{feed}", feed, "mysql", None, None, "at", 5) for feed in (1, 2, 3)]
     report = launch(*jobs, tables=Source("jdbc", {"url": url, "table": "{}"}))
-    assert dict(tuples(report.jobs, "job_id", "status")) == {"job1": "committed", "job2": "unreadable", "job3": "no_source"}
+    assert dict(tuples(report.jobs, "job_id", "status")) == {
+        "job1": "committed", "job2": "unreadable", "job3": "no_source"
+    }
     assert delivered(place) == [("job1", "0", 20), ("job1", "1", 10)]

@@ -62,7 +62,9 @@ def test_snapshots_lose_and_double_no_commit(open_ledger):
     assert bag(fresh.commits(), "job_id", "run_seq", "offset_value") == Counter(made)
     assert bag(fresh.commits(["mixed"]), "run_seq") == {(run_seq,): 1 for run_seq in range(1, 16)}
     recent = fresh.recent()
-    assert dict(tuples(last_commits(recent), "job_id", "offset_value")) == {job: offset for job, _, offset in made}
+    assert dict(tuples(last_commits(recent), "job_id", "offset_value")) == {
+        job: offset for job, _, offset in made
+    }
     assert recent.count() < len(made) / 2
     assert (fresh.last("mixed").run_seq, fresh.last("mixed").peak) == (15, 100)
 
@@ -108,7 +110,11 @@ def test_a_fleet_launches_and_drains_from_a_database_without_any_rename(spark, p
     offsets = DatabaseLedger(spark, sqlite3.connect(":memory:"), root=place / "offsets")
     offsets.adopt(job.ledger)
     job = replace(job, ledger=offsets, sink=UniqueFolders(job.sink.root))
-    settings = frame(spark, [("a", 1, "csv", "ts", 3)], "job_id string, feed_id long, source_type string, cursor_column string, chunk_size int")
+    settings = frame(
+        spark,
+        [("a", 1, "csv", "ts", 3)],
+        "job_id string, feed_id long, source_type string, cursor_column string, chunk_size int",
+    )
     launch_all(settings, rows, offsets, job.sink.root, key=["id"])
     job.launch()
     drain_at_once(job)
@@ -125,8 +131,13 @@ def test_a_drain_that_a_launch_overtakes_commits_nothing(spark, place, open_ledg
 
 @pytest.mark.parametrize("format", [Csv(), Parquet()], ids=["csv", "parquet"])
 def test_tasks_read_a_long_history_as_the_reader_would(request, spark, place, tmp_path, monkeypatch, format):
-    texts = [None, "", " a ", 'q"\n,\r\n\r"', "\\N", "é\r", "﻿", "x" * 2_000_000]
-    others = [Decimal("1.10"), datetime(1, 1, 2, 0, 0, 0, 1), datetime(2024, 3, 10, 10, tzinfo=UTC), date(2024, 2, 29)]
+    texts = [None, "", " a ", 'q"\n,\r\n\r"', "\\N", "é\r", "\ufeff", "x" * 2_000_000]
+    others = [
+        Decimal("1.10"),
+        datetime(1, 1, 2, 0, 0, 0, 1),
+        datetime(2024, 3, 10, 10, tzinfo=UTC),
+        date(2024, 2, 29),
+    ]
     rows = frame(
         spark,
         [(ts, text, *(other if ts % 2 else None for other in others)) for ts, text in enumerate(texts * 2)],
@@ -134,7 +145,8 @@ def test_tasks_read_a_long_history_as_the_reader_would(request, spark, place, tm
     )
     if format == Parquet():
         rows = rows.selectExpr("*", "named_struct('list', array(ts, null), 'map', map('k', ts)) AS row")
-    job = Job("a", lambda: rows, Order("ts", ("money",)), 2, ChunkFolders(place / "out", format), Ledger(place / "ledger"))
+    sink = ChunkFolders(place / "out", format)
+    job = Job("a", lambda: rows, Order("ts", ("money",)), 2, sink, Ledger(place / "ledger"))
     folder = job.launch().folder
     drain_at_once(replace(job, transform=lambda chunks: chunks.where("ts NOT IN (8, 9)")))
     by_reader = job.delivered().orderBy("ts").toArrow().to_pylist()

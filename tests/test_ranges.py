@@ -19,10 +19,15 @@ def test_rows_meet_the_limits_that_they_do_not_exceed(spark, any_plan):
     dice = random.Random(1)
     rows, limits = ([(dice.choice([1, 1, 2, key, None]), some(dice)) for _ in range(200)] for key in (3, 4))
     found = at_or_below(
-        frame(spark, rows, "key int, y long"), frame(spark, limits, "key int, top long"), ["key"], F.col("y"), F.col("top")
+        frame(spark, rows, "key int, y long"), frame(
+            spark, limits, "key int, top long"
+        ), ["key"], F.col("y"), F.col("top")
     )
     assert bag(found) == Counter(
-        (key, y, top) for key, y in rows for own, top in limits if None not in (key, y, top) and key == own and y <= top
+        (key, y, top)
+        for key, y in rows
+        for own, top in limits
+        if None not in (key, y, top) and key == own and y <= top
     )
 
 
@@ -45,8 +50,12 @@ def rows_moved(spark):
     context = spark.sparkContext._jsc.sc()
     context.listenerBus().waitUntilEmpty()
     tracker, store = spark.sparkContext.statusTracker(), context.statusStore()
-    numbers = {number for job in tracker.getJobIdsForGroup("late") for number in tracker.getJobInfo(job).stageIds}
-    return sum(stage.inputRecords() + stage.shuffleWriteRecords() for stage in map(store.lastStageAttempt, numbers))
+    numbers = {
+        number for job in tracker.getJobIdsForGroup("late") for number in tracker.getJobInfo(job).stageIds
+    }
+    return sum(
+        stage.inputRecords() + stage.shuffleWriteRecords() for stage in map(store.lastStageAttempt, numbers)
+    )
 
 
 def test_a_thousand_jobs_on_a_feed_do_not_multiply_its_rows(spark):
@@ -54,13 +63,19 @@ def test_a_thousand_jobs_on_a_feed_do_not_multiply_its_rows(spark):
         return datetime(2024, 1, 1) + timedelta(minutes=minute)
 
     # Every job has long passed every row by now, but only three rows came behind an offset.
-    commits = [(f"job{job}", run, 5000 * run + job, at(5000 * run + job)) for job in range(1000) for run in range(5)]
-    records = [(1, minute, at(minute)) for minute in range(20_000)] + [(1, 5500, at(minute)) for minute in (5600, 9000, 10_001)]
+    commits = [
+        (f"job{job}", run, 5000 * run + job, at(5000 * run + job)) for job in range(1000) for run in range(5)
+    ]
+    records = [(1, minute, at(minute)) for minute in range(20_000)] + [
+        (1, 5500, at(minute)) for minute in (5600, 9000, 10_001)
+    ]
     spark.sparkContext.setLocalProperty("spark.jobGroup.id", "late")
     try:
         late = late_records(
             frame(spark, [(f"job{job}", 1) for job in range(1000)], "job_id string, feed_id long"),
-            frame(spark, commits, "job_id string, run_seq long, offset_value long, committed_at timestamp_ntz"),
+            frame(
+                spark, commits, "job_id string, run_seq long, offset_value long, committed_at timestamp_ntz"
+            ),
             frame(spark, records, "feed_id long, ts long, arrived_at timestamp_ntz"),
         )
         assert bag(late, "arrived_at") == {(at(5600),): 100, (at(9000),): 500, (at(10_001),): 501}

@@ -261,13 +261,19 @@ def test_a_failure_never_commits_whatever_the_columns_are_called(spark, place, n
     ledger, records = Ledger(place / "ledger"), frame(spark, [*RISING, (2, "z", 1)], RECORDS)
     jobs, records = settings_of(spark, "a", "b"), records.withColumnRenamed("id", name)
     outcomes = launch_all(jobs, records, ledger, place / "out", then_filtered)
-    assert set(tuples(outcomes, "job_id", "status", "new_offset")) == {("a", "committed", 2), ("b", "failed", None)}
-    assert set(tuples(ChunkFolders(place / "out").read(ledger.commits()), "folder", name)) == {("a_2", "a"), ("a_2", "b")}
+    assert set(tuples(outcomes, "job_id", "status", "new_offset")) == {
+        ("a", "committed", 2), ("b", "failed", None)
+    }
+    assert set(
+        tuples(ChunkFolders(place / "out").read(ledger.commits()), "folder", name)
+    ) == {("a_2", "a"), ("a_2", "b")}
 
 
 def test_an_expression_can_fail_a_job_and_a_clashing_column_is_refused(spark, place):
     job = job_on(spark, place, RISING)
-    failed = launch_fleet(job, transform=lambda rows: fail_jobs(rows, F.when(F.col("id") == "b", "no b")).limit(0))
+    failed = launch_fleet(
+        job, transform=lambda rows: fail_jobs(rows, F.when(F.col("id") == "b", "no b")).limit(0)
+    )
     assert (failed.status, failed.error, job.position()) == ("failed", "no b", None)
     with pytest.raises(SettingsError, match="fleet launch"):
         fail_jobs(job.source(), F.lit("too early"))

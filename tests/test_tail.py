@@ -23,12 +23,12 @@ def lines_of(job):
 def test_half_a_line_waits_and_bytes_behind_the_offset_are_not_read_again(job, tmp_path):
     assert lines_of(job) == []
     (tmp_path / "in" / "one.csv").write_bytes(b"hea")
-    (tmp_path / "in" / "two.csv").write_bytes("﻿a\n\né".encode()[:-1])
+    (tmp_path / "in" / "two.csv").write_bytes("\ufeffa\n\né".encode()[:-1])
     assert dict(tuples(job.launch(), "file_id", "new_offset")) == {1: 0, 2: 6, 3: 0}
     (tmp_path / "in" / "one.csv").write_bytes(b"head\nhead\r\n")
     (tmp_path / "in" / "two.csv").write_bytes("x\ny\nz,é\né\n".encode())
     job.launch()
-    assert lines_of(job) == [(1, 2, 5, "﻿a"), (2, 1, 11, "head\r"), (2, 2, 9, "é"), (2, 2, 12, "é")]
+    assert lines_of(job) == [(1, 2, 5, "\ufeffa"), (2, 1, 11, "head\r"), (2, 2, 9, "é"), (2, 2, 12, "é")]
 
 
 def test_a_shortened_file_is_refused_and_stops_no_other(job, tmp_path):
@@ -36,7 +36,9 @@ def test_a_shortened_file_is_refused_and_stops_no_other(job, tmp_path):
     job.launch()
     (tmp_path / "in" / "two.csv").write_text("s\n")
     (tmp_path / "in" / "one.csv").write_text("h\na\n")
-    assert set(tuples(job.launch(), "file_id", "status", "new_offset")) == {(1, "committed", 4), (2, "refused", 5), (3, "empty", 0)}
+    assert set(tuples(job.launch(), "file_id", "status", "new_offset")) == {
+        (1, "committed", 4), (2, "refused", 5), (3, "empty", 0)
+    }
     assert lines_of(job) == [(1, 2, 5, "long"), (2, 1, 4, "a")]
 
 

@@ -20,7 +20,9 @@ def write(tmp_path, name, cursors):
     if name.endswith(".parquet"):
         pq.write_table(pa.table({"id": ids, "ts": pa.array(cursors, pa.int64())}), tmp_path / "in" / name)
     else:
-        (tmp_path / "in" / name).write_text("id,ts\n" + "".join(f"{key},{ts}\n" for key, ts in zip(ids, cursors)))
+        (tmp_path / "in" / name).write_text(
+            "id,ts\n" + "".join(f"{key},{ts}\n" for key, ts in zip(ids, cursors))
+        )
     return list(zip(cursors, ids))
 
 
@@ -37,7 +39,10 @@ def opened(monkeypatch):
 
     def watched(*arguments):
         rows = load_files(*arguments)
-        names.update(unquote(urlparse(path).path).rpartition("/")[2] for (path,) in tuples(rows.select(FILE).distinct()))
+        names.update(
+            unquote(urlparse(path).path).rpartition("/")[2]
+            for (path,) in tuples(rows.select(FILE).distinct())
+        )
         return rows
 
     monkeypatch.setattr(Source, "load_files", watched)
@@ -48,7 +53,10 @@ def opened(monkeypatch):
 def test_the_tenth_launch_opens_only_its_chunk_and_what_is_new(spark, tmp_path, opened, kind):
     for day in range(12):
         # A stray cursor in the year 9999 would make every file's range reach every later chunk.
-        write(tmp_path, f"day {day}.{kind}", [*(1_700_000_000 + 86_400 * day + row for row in range(50)), 253_402_300_799])
+        write(
+            tmp_path, f"day {day}.{kind}", [*(1_700_000_000 + 86_400 * day + row
+            for row in range(50)), 253_402_300_799]
+        )
     job = job_on(spark, tmp_path, kind)
     assert [job.launch().rows_in for _ in range(9)] == [50] * 9 and len(opened) == 12
     write(tmp_path, f"new.{kind}", [1_800_000_000])
@@ -73,7 +81,9 @@ def test_a_file_that_is_left_out_is_really_never_opened(spark, tmp_path):
 def test_chunks_equal_those_of_sorting_all_rows(spark, tmp_path, any_plan, key):
     dice, rows = random.Random(1), []
     for number in range(7):
-        cursors = [dice.choice([7, 7, LOWEST, HIGHEST, dice.randrange(-99, 99), 10**12 + number]) for _ in range(30)]
+        cursors = [
+            dice.choice([7, 7, LOWEST, HIGHEST, dice.randrange(-99, 99), 10**12 + number]) for _ in range(30)
+        ]
         rows += write(tmp_path, f"{number}.csv", [*cursors, "junk"])[:-1]
     job = job_on(spark, tmp_path, size=60, key=key)
     assert {report.rows_invalid for report in job.drain()} == {7}
@@ -94,7 +104,9 @@ def test_grown_and_removed_files_are_noticed_and_a_new_header_is_refused(spark,
     assert job.launch().rows_invalid == 1
     write(tmp_path, "grows.csv", [1, 30])
     (tmp_path / "in" / "goes.csv").unlink()
-    assert [(report.new_offset, report.rows_in, report.rows_invalid) for report in job.drain()] == [(30, 1, 0), (30, 0, 0)]
+    assert [
+        (report.new_offset, report.rows_in, report.rows_invalid) for report in job.drain()
+    ] == [(30, 1, 0), (30, 0, 0)]
     (tmp_path / "in" / "other.csv").write_text("name,ts\nx,40\n")
     with pytest.raises(SettingsError, match="header differs"):
         job.launch()

@@ -135,12 +135,16 @@ def late_records(jobs: DataFrame, commits: DataFrame, records: DataFrame) -> Dat
 
 def _late_by_range_join(jobs: Pinned, offsets: Pinned, records: DataFrame) -> DataFrame:
     moments = lookup(offsets.rows, jobs.select("job_id", "feed_id"), ["job_id"]).select(
-        "job_id", "feed_id", epoch_micros(F.col("committed_at")).alias("after"), F.col("offset_value").alias("top")
+        "job_id", "feed_id", epoch_micros(
+            F.col("committed_at")
+        ).alias("after"), F.col("offset_value").alias("top")
     )
     timeline = OrderedGroups.of(moments, ["job_id"], ["after"], at_most=offsets.count)
     ended = timeline.with_running(through=neighbour(F.col("after"), after=True)).rows
     boxes = ended.withColumn("through", F.coalesce("through", F.lit(_END_OF_TIME)))
-    late = in_boxes(_of_feeds(records, jobs), boxes, ["feed_id"], epoch_micros(F.col("arrived_at")), F.col("ts"))
+    late = in_boxes(
+        _of_feeds(records, jobs), boxes, ["feed_id"], epoch_micros(F.col("arrived_at")), F.col("ts")
+    )
     return late.withColumnRenamed("top", "offset_value").drop("after", "through")
 
 

@@ -189,7 +189,9 @@ class _FleetLaunch:
             raise SettingsError(f"the transform must keep the columns {missing}")
         if not reported:
             return result, chunks.withColumn("error", _no_text())
-        failures = store(reduce(DataFrame.union, reported).groupBy("job_id").agg(F.min("error").alias("error")))
+        failures = store(
+            reduce(DataFrame.union, reported).groupBy("job_id").agg(F.min("error").alias("error"))
+        )
         if failures.count:
             log.warning(
                 "the transform failed %d jobs, among them %s", failures.count, some_job_ids(failures.rows)

@@ -85,16 +85,24 @@ def launch_from_settings(
     readings = states.where(has_chunk_size()).groupBy("feed_id", "source_type", "name", "header", "cursor")
     readings = readings.agg(lowest_offset().alias("passed"))
 
-    opened = [_read(source, readings.where(F.col("source_type") == kind), columns) for kind, source in sources.items()]
+    opened = [
+        _read(source, readings.where(F.col("source_type") == kind), columns)
+        for kind, source in sources.items()
+    ]
     parts, records = (reduce(DataFrame.unionByName, frames) for frames in zip(*opened))
     records = store(records).rows
     judged = store(_judged(states, parts, records, list(sources)), unreadable=F.count("fault"))
     if judged.measures["unreadable"]:
-        log.warning("some sources cannot be read, such as those of %s", some_job_ids(judged.rows.dropna(subset="fault")))
+        log.warning(
+            "some sources cannot be read, such as those of %s",
+            some_job_ids(judged.rows.dropna(subset="fault")),
+        )
 
     values = (F.col("values")[place].alias(own) for place, own in enumerate(columns))
     pending = records.dropna(subset="ts").select("feed_id", *values, "ts")
-    outcomes = launch_all(judged.rows, pending, ledger, output, transform, (), F.col("flaw").isNull(), standing)
+    outcomes = launch_all(
+        judged.rows, pending, ledger, output, transform, (), F.col("flaw").isNull(), standing
+    )
     return FleetReport(
         outcomes.join(judged.rows.select("job_id", "flaw", "fault", "rows_invalid"), "job_id").select(
             "job_id",
@@ -112,7 +120,9 @@ def launch_from_settings(
 def _read(source: Source, readings: DataFrame, columns: Sequence[str]) -> tuple[DataFrame, DataFrame]:
     """Each reading's parts, and of their records the pending ones, those left out, and the faults."""
     family = source.load_each(readings.select("name", "header").distinct())
-    names = F.when(F.col("header"), F.col("columns")) if source.columns is None else F.lit(list(source.columns))
+    names = F.when(F.col("header"), F.col("columns")) if source.columns is None else F.lit(
+        list(source.columns)
+    )
 
     def place(name: Column) -> Column:
         return (F.array_position(names, name) - 1).cast("int")
@@ -120,7 +130,9 @@ def _read(source: Source, readings: DataFrame, columns: Sequence[str]) -> tuple[
     # An empty file has no header, and needs none.
     has_cursor = F.coalesce(place(F.col("cursor")) >= 0, F.col("header") & F.col("columns").isNull())
     places = F.array(*(place(name) for name in (F.col("cursor"), *map(F.lit, columns))))
-    parts = lookup(family.parts, readings, ["name", "header"]).withColumns({"has_cursor": has_cursor, "places": places})
+    parts = lookup(family.parts, readings, ["name", "header"]).withColumns(
+        {"has_cursor": has_cursor, "places": places}
+    )
     parts = store(parts.drop("columns"))
     sound = parts.reduced(parts.rows.where(F.col("has_cursor") & F.col("fault").isNull()).drop("fault"))
 
@@ -130,7 +142,9 @@ def _read(source: Source, readings: DataFrame, columns: Sequence[str]) -> tuple[
     cursor, *values = (family.value(F.get("fields", F.col("places")[no])) for no in range(len(columns) + 1))
     ts, fault = F.col("ts"), F.when(F.col("fault").isNotNull(), F.struct("file_path", "fault")).alias("fault")
     reason = F.when(F.col("fields").isNull(), "bad_quoting").otherwise("bad_cursor").alias("reason")
-    left_out = F.struct("source_type", F.col("name").alias("source"), "cursor", "file_path", "line_text", reason)
+    left_out = F.struct(
+        "source_type", F.col("name").alias("source"), "cursor", "file_path", "line_text", reason
+    )
     kept = compute_once(read, "ts", parse_cursor(cursor)).where(ts.isNull() | is_past(ts, F.col("passed")))
     records = kept.select(
         "feed_id",

@@ -34,5 +34,7 @@ def fail_jobs(rows: DataFrame, error: Column) -> DataFrame:
     """
     if _reported.get() is None:
         raise SettingsError("only the transform of a fleet launch can fail jobs one by one")
-    _reported.get().append(rows.select("job_id", error.cast("string")).toDF("job_id", "error").dropna(subset="error"))
+    _reported.get().append(
+        rows.select("job_id", error.cast("string")).toDF("job_id", "error").dropna(subset="error")
+    )
     return rows

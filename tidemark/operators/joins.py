@@ -89,7 +89,7 @@ def salted_join(
 
 
 def tiled_join(left: DataFrame, right: DataFrame, on: Sequence[str], where: Column) -> DataFrame:
-    """An inner join in which a key may have many distinct rows on both sides, of whose pairs few pass `where`.
+    """An inner join for keys with many distinct rows on both sides, of whose pairs few pass `where`.
 
     Such a key is hot by its pairs long before it is by its rows. Each side is cut into blocks, and each
     pair of blocks is a tile of bounded work. Both sides are read twice, so store them if they are dear.

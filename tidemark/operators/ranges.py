@@ -13,15 +13,21 @@ from tidemark.operators.ordering import OrderedGroups, number_rows, running_sum
 from tidemark.storage.scratch import checkpoint, pin
 
 
-def at_or_below(rows: DataFrame, limits: DataFrame, by: Sequence[str], value: Column, limit: Column) -> DataFrame:
+def at_or_below(
+    rows: DataFrame, limits: DataFrame, by: Sequence[str], value: Column, limit: Column
+) -> DataFrame:
     """Pair each of the `limits` with the `rows` of its key whose `value` does not exceed its `limit`.
 
     Both sides are sorted together. The rows below a limit are then one span of numbers, so no pair is
     looked at that is not returned. Nulls match nothing. Only `by` may name a column of both sides.
     """
     keys, others = [column(name) for name in by], [column(name) for name in limits.columns if name not in by]
-    points = rows.select(*keys, value.alias("_at"), F.lit(False).alias("_is_limit"), F.struct("*").alias("_row"))
-    marks = limits.select(*keys, limit.alias("_at"), F.lit(True).alias("_is_limit"), F.struct(*others).alias("_limit"))
+    points = rows.select(
+        *keys, value.alias("_at"), F.lit(False).alias("_is_limit"), F.struct("*").alias("_row")
+    )
+    marks = limits.select(
+        *keys, limit.alias("_at"), F.lit(True).alias("_is_limit"), F.struct(*others).alias("_limit")
+    )
     both = checkpoint(points.unionByName(marks, allowMissingColumns=True).dropna(subset=[*by, "_at"]))
     in_order = OrderedGroups.sliced(both, [], [*by, "_at", "_is_limit"])
     counted = checkpoint(in_order.with_running(_before=running_sum((~F.col("_is_limit")).cast("long"))).rows)
@@ -30,7 +36,9 @@ def at_or_below(rows: DataFrame, limits: DataFrame, by: Sequence[str], value: Co
     ends = counted.where("_is_limit").select(*keys, "_limit", F.col("_before").alias("last_row"))
     spans = lookup(ends, starts, by).where(F.col("first_row") <= F.col("last_row"))
     numbered = counted.where(~F.col("_is_limit")).select("_row", (F.col("_before") + 1).alias("row_no"))
-    return rows_in_spans(numbered, spans.select("_limit", "first_row", "last_row")).select("_row.*", "_limit.*")
+    return rows_in_spans(
+        numbered, spans.select("_limit", "first_row", "last_row")
+    ).select("_row.*", "_limit.*")
 
 
 def in_boxes(rows: DataFrame, boxes: DataFrame, by: Sequence[str], x: Column, y: Column) -> DataFrame:

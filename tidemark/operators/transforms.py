@@ -53,7 +53,9 @@ def per_job(function: Callable[[pa.RecordBatch], pa.RecordBatch], schema: str) -
 
     def transform(rows: DataFrame) -> DataFrame:
         # The caller's columns travel nested, apart from the error.
-        full = StructType(list(rows.select(shared).schema)).add("row", own).add("error", "string").toNullable()
+        full = StructType(
+            list(rows.select(shared).schema)
+        ).add("row", own).add("error", "string").toNullable()
         fields = to_arrow_schema(full)
 
         def guarded(chunk: pa.RecordBatch) -> pa.RecordBatch:

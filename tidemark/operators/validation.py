@@ -16,12 +16,14 @@ from tidemark.storage.splits import ACCEPTED, QUARANTINE, quarantine_if, read_pa
 
 
 def bind_by_position(rows: DataFrame, names: Sequence[str], kept: Sequence[str] = ()) -> DataFrame:
-    """Name the first columns, whatever they were called, and drop the others but for the last, `kept` ones."""
+    """Name the first columns, whatever they were called, and drop the others but the last, `kept` ones."""
     own = len(rows.columns) - len(kept)
     if own < len(names):
         raise SettingsError(f"cannot bind {len(names)} names to the columns {rows.columns[:own]}")
     placeholders = [f"_{place}" for place in range(len(rows.columns))]
-    return rows.toDF(*placeholders).select(*placeholders[: len(names)], *placeholders[own:]).toDF(*names, *kept)
+    return rows.toDF(*placeholders).select(
+        *placeholders[: len(names)], *placeholders[own:]
+    ).toDF(*names, *kept)
 
 
 def with_typed_cursor(rows: DataFrame, cursor: str) -> DataFrame:

@@ -94,7 +94,9 @@ def _with_emptied_as_zero(commits: DataFrame, written: Location) -> DataFrame:
     """A chunk that the transform has emptied got no folder. All such chunks share an empty one, number 0."""
     (written / f"{CHUNK_NO}=0").make_folder()
     files = FileSet(written.spark, written.path).load("binaryFile", recursiveFileLookup=True)
-    filled = files.select(F.regexp_extract("path", r"=(\d+)/[^/]+$", 1).cast("long").alias("filled")).distinct()
+    filled = files.select(
+        F.regexp_extract("path", r"=(\d+)/[^/]+$", 1).cast("long").alias("filled")
+    ).distinct()
     matched = commits.join(filled, F.col(CHUNK_NO) == F.col("filled"), "left")
     return matched.withColumn(CHUNK_NO, F.coalesce("filled", F.lit(0)))
 

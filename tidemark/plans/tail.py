@@ -60,7 +60,9 @@ class TailJob:
             outcomes = store(_outcomes(files, lines), refused=F.count("error"))
             refused = outcomes.reduced(outcomes.rows.dropna(subset="error").select("file_id"))
             wanted = lookup(lines.where("is_data"), refused, ["file_id"], "left_anti")
-            rows_in = sink.write(wanted.select("file_id", "end_offset", "line_text"), self.output / folder, run_seq)
+            rows_in = sink.write(
+                wanted.select("file_id", "end_offset", "line_text"), self.output / folder, run_seq
+            )
         if outcomes.measures["refused"]:
             log.warning("these files are refused: %s", some_job_ids(outcomes.rows.dropna(subset="error")))
 
@@ -100,16 +102,22 @@ class TailJob:
     def _new_lines(self, files: DataFrame) -> DataFrame:
         sound = files.where(F.col("fault").isNull())
         # Each line carries whether its file has a header, which saves joining all lines to their files.
-        lines = listed_lines(sound.withColumn("file_id", F.struct("file_id", "header")), with_unfinished=False)
+        lines = listed_lines(
+            sound.withColumn("file_id", F.struct("file_id", "header")), with_unfinished=False
+        )
         start, text = F.col("line_start"), F.col("line_text")
         is_data = (text != "") & ~(F.col("file_id.header") & (start == 0))
         end = start + F.octet_length(text) + 1
-        return lines.select("file_id.file_id", end.alias("end_offset"), text, is_data.alias("is_data"), "fault")
+        return lines.select(
+            "file_id.file_id", end.alias("end_offset"), text, is_data.alias("is_data"), "fault"
+        )
 
 
 def _outcomes(files: DataFrame, lines: DataFrame) -> DataFrame:
     read = lines.groupBy("file_id").agg(
-        F.max("end_offset").alias("end"), F.count_if("is_data").alias("lines"), F.min("fault").alias("read_fault")
+        F.max("end_offset").alias("end"), F.count_if("is_data").alias("lines"), F.min("fault").alias(
+            "read_fault"
+        )
     )
     error = F.coalesce("fault", "read_fault")
     has_moved = error.isNull() & F.col("end").isNotNull()

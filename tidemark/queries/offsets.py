@@ -201,7 +201,8 @@ sound AS (
     FROM offset_commits WHERE offset_value <= {NOW} GROUP BY job_id
 ),
 starts AS (
-    SELECT job_id, feed_id, chunk_size, coalesce(offset_value > {NOW} AND sound_offset IS NOT NULL, false) AS repaired,
+    SELECT job_id, feed_id, chunk_size,
+           coalesce(offset_value > {NOW} AND sound_offset IS NOT NULL, false) AS repaired,
            coalesce(run_seq, 0) + repaired::INT AS last_run, if(repaired, sound_offset, offset_value) AS start
     FROM jobs LEFT JOIN sound USING (job_id)
 ),

@@ -79,7 +79,9 @@ class ChunkFolders(Sink):
         given = {name: F.col(name) if name in commits.columns else F.lit(None) for name in _ELSEWHERE}
         is_shared = given["output_batch"].isNotNull().alias("is_shared")
         place = F.coalesce(*(value.cast("string") for value in given.values()), "output_path").alias("place")
-        named = commits.where(F.col("output_path").isNotNull()).groupBy("job_id", "output_path", place, is_shared)
+        named = commits.where(F.col("output_path").isNotNull()).groupBy(
+            "job_id", "output_path", place, is_shared
+        )
         when = F.col("committed_at") if "committed_at" in commits.columns else F.lit(0)
         chunks = pin(
             named.agg(F.min("run_seq").alias("run_seq"), F.min(when).alias("when")),
@@ -98,7 +100,9 @@ class ChunkFolders(Sink):
             return None
         rows = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), parts)
         chunk = F.concat_ws("/", "place", F.when(F.col("is_shared"), F.col("output_path"))).alias("_chunk")
-        front = F.struct(*(["job_id"] if with_job else []), "run_seq", F.col("output_path").alias("folder")).alias("_front")
+        front = F.struct(
+            *(["job_id"] if with_job else []), "run_seq", F.col("output_path").alias("folder")
+        ).alias("_front")
         labelled = lookup(rows, chunks.reduced(chunks.rows.select(chunk, front)), ["_chunk"])
         return labelled.select("_front.*", "*").drop("_front", "_chunk")
 
@@ -116,7 +120,9 @@ class ChunkFolders(Sink):
         if len(few) <= most or not tasks_can_open(self.root):
             rows = format.read([self.root / place for (place,) in few], schema)
             return rows.select(_place_of_file().alias("label"), F.struct("*").alias("row"))
-        folders = places.select(F.concat(F.lit(f"{self.root.path}/"), "place"), "place").toDF("folder", "label")
+        folders = places.select(
+            F.concat(F.lit(f"{self.root.path}/"), "place"), "place"
+        ).toDF("folder", "label")
         return format.read_listed(list_files(folders, must_exist=True), schema)
 
 
@@ -140,5 +146,7 @@ class UniqueFolders(ChunkFolders):
 
 def _place_of_file() -> Column:
     """A file's folder below the root: one name, or two if the second is that of a chunk in a backlog."""
-    parent, name = (F.substring_index(F.substring_index("_metadata.file_path", "/", -up), "/", 1) for up in (3, 2))
+    parent, name = (
+        F.substring_index(F.substring_index("_metadata.file_path", "/", -up), "/", 1) for up in (3, 2)
+    )
     return F.when(name.startswith(f"{CHUNK_NO}="), F.concat_ws("/", parent, name)).otherwise(name)

@@ -67,7 +67,9 @@ def text_rows(records: DataFrame, reader: CsvReader, names: Sequence[str] | None
     return data.withColumns({"row": row, "reason": F.when(F.col("fields").isNull(), "bad_quoting")})
 
 
-def typed_rows(records: DataFrame, reader: CsvReader, schema: str, options: Mapping[str, object]) -> DataFrame:
+def typed_rows(
+    records: DataFrame, reader: CsvReader, schema: str, options: Mapping[str, object]
+) -> DataFrame:
     """Like `text_rows`, with the fields bound by position to a `schema`, under Spark's `options` for values.
 
     A pair of quotes is then the empty text, and not null. A record with a value that does not fit its type,
@@ -79,7 +81,9 @@ def typed_rows(records: DataFrame, reader: CsvReader, schema: str, options: Mapp
     values = F.when(is_sound, F.from_csv("line_text", f"{schema}, _unfit string", settings))
     parsed = compute_once(records.where(~F.col("opens_file")) if reader.header else records, "row", values)
     reason = F.when(~is_sound, "bad_quoting").when(unfit.isNotNull(), "bad_value")
-    return parsed.withColumns({"row": F.when(unfit.isNull(), F.col("row").dropFields("_unfit")), "reason": reason})
+    return parsed.withColumns(
+        {"row": F.when(unfit.isNull(), F.col("row").dropFields("_unfit")), "reason": reason}
+    )
 
 
 def without_headers(lines: DataFrame, files: DataFrame) -> DataFrame:

@@ -21,7 +21,7 @@ from tidemark.storage.locations import FileSet
 from tidemark.storage.manifests import expand, listed_lines
 from tidemark.storage.task_files import line_blocks
 
-_BYTE_ORDER_MARK = "﻿"
+_BYTE_ORDER_MARK = "\ufeff"
 
 
 @dataclass(frozen=True)
@@ -52,7 +52,7 @@ class CsvReader:
         return cls(**own), others
 
     def records(self, files: FileSet) -> DataFrame:
-        """The records of files on any file system, with their `file_path` and whether they are `near_start`."""
+        """The records on any file system, with their `file_path` and whether they are `near_start`."""
         if self.multi_line:
             lines = place_lines(with_origin(files.load("text", lineSep="\n")))
             return self._framed(lines, "file_path").withColumn("near_start", F.col("opens_file"))
@@ -61,7 +61,9 @@ class CsvReader:
 
     def listed_records(self, files: DataFrame) -> DataFrame:
         """The records of a manifest's files, with their `file_id`. A file's `fault` has a row of its own."""
-        text = F.when(F.col("line_start") == 0, _without_mark(F.col("line_text"))).otherwise(F.col("line_text"))
+        text = F.when(
+            F.col("line_start") == 0, _without_mark(F.col("line_text"))
+        ).otherwise(F.col("line_text"))
         lines = listed_lines(files.withColumn("start", F.lit(0).cast("long")))
         return self._framed(lines.withColumn("line_text", text), "file_id")
 
@@ -78,8 +80,12 @@ class CsvReader:
 
         rows = files.select("file_path", "length", *(set(files.columns) - {"file_path", "length"}))
         text = without_return(_without_mark(F.col("first").cast("string")))
-        names = F.coalesce(F.transform(split_line(text, self.sep), unquote), F.when(text.isNotNull(), F.array()))
-        return expand(rows, files.columns, first_record, "first binary", "fault").withColumn("columns", names).drop("first")
+        names = F.coalesce(
+            F.transform(split_line(text, self.sep), unquote), F.when(text.isNotNull(), F.array())
+        )
+        return expand(
+            rows, files.columns, first_record, "first binary", "fault"
+        ).withColumn("columns", names).drop("first")
 
     def _framed(self, lines: DataFrame, file: str) -> DataFrame:
         if self.multi_line:

@@ -22,7 +22,9 @@ from tidemark.storage.locations import FileSet, Location
 # The column in which `Source.load_files` gives each row's file.
 FILE = "_file_path"
 
-_NEEDED_OPTIONS = {"csv": ("path",), "parquet": ("path",), "mysql": ("url", "table"), "jdbc": ("url", "table")}
+_NEEDED_OPTIONS = {
+    "csv": ("path",), "parquet": ("path",), "mysql": ("url", "table"), "jdbc": ("url", "table")
+}
 
 # Spark's options for reading the values of a typed CSV source.
 _VALUE_OPTIONS = {
@@ -76,7 +78,9 @@ class Source:
         if self.type == "csv":
             _, others = CsvReader.split_off(self._file_options)
             if unknown := sorted(set(others) - (_VALUE_OPTIONS if self.schema else set())):
-                raise SettingsError(f"the CSV options {unknown} are unknown, or can only be used with a schema")
+                raise SettingsError(
+                    f"the CSV options {unknown} are unknown, or can only be used with a schema"
+                )
 
     @property
     def is_database(self) -> bool:
@@ -126,7 +130,7 @@ class Source:
         return found.select(*facts).toDF("file_path", "length", "modified")
 
     def load_files(self, spark: SparkSession, only: Sequence[int] | None = None) -> DataFrame:
-        """The rows of a file source, or `only` of some of its files as in a `FileSet`, each with its `FILE`."""
+        """A file source's rows, or `only` those of some files as in a `FileSet`, each with its `FILE`."""
         files = FileSet(spark, self.options["path"], only)
         if self.type == "csv":
             rows = self._csv_records(files).select("row.*", F.col("file_path").alias(FILE))

@@ -28,6 +28,8 @@ from tidemark.storage.manifests import check_tasks_can_open, expand, list_files
 from tidemark.storage.scratch import store, workspace
 from tidemark.storage.task_files import parquet_batches, parquet_columns
 
+_PARTS = "name string, header boolean, file_id long, file_path string, columns array<string>, fault string"
+
 # A path that stays below its root, in the one way to spell it.
 _RELATIVE_PATH = r"\A(?!(?s:.*/)?\.\.?(?:/|\z))[^/\x00]+(?:/[^/\x00]+)*\z"
 _TABLE_NAME = r"\A\w+(?:\.\w+)?\z"
@@ -58,9 +60,12 @@ def csv_family(root: Location, names: DataFrame, reader: CsvReader) -> Family:
 def parquet_family(root: Location, names: DataFrame) -> Family:
     """Each name is a folder of Parquet files below `root`. Nested and binary columns are read as null."""
 
+    def names_in_footer(path: str, *_others) -> Iterator[list]:
+        yield [[parquet_columns(path)]]
+
     def with_columns(files: DataFrame) -> DataFrame:
         rows = files.select("file_path", *(set(files.columns) - {"file_path"}))
-        return expand(rows, files.columns, lambda path, *_: [[[parquet_columns(path)]]], "columns array<string>", "fault")
+        return expand(rows, files.columns, names_in_footer, "columns array<string>", "fault")
 
     def as_text(values: pa.Array) -> pa.Array:
         has_text = not (pa.types.is_nested(values.type) or pa.types.is_binary(values.type))
@@ -96,14 +101,15 @@ def table_family(names: DataFrame, load: Callable[[str], DataFrame]) -> Family:
         except (Py4JJavaError, PySparkException) as error:
             if _sql_state(error) in _NO_SUCH_TABLE:
                 return None
-            return name, True, file_id, name, None, str(getattr(error, "java_exception", error)).splitlines()[0]
+            return name, True, file_id, name, None, str(
+                getattr(error, "java_exception", error)
+            ).splitlines()[0]
         return name, True, file_id, name, rows.columns, None
 
     tables = names.select("name").where(F.col("name").rlike(_TABLE_NAME)).distinct().toLocalIterator()
     with ThreadPoolExecutor(_TABLES_AT_ONCE) as pool:
         found = filter(None, pool.map(lambda table: copy(table[0], table[1].name), enumerate(tables)))
-        schema = "name string, header boolean, file_id long, file_path string, columns array<string>, fault string"
-        manifest = local_rows(spark, found, schema)
+        manifest = local_rows(spark, found, _PARTS)
 
     def read(parts: DataFrame) -> DataFrame:
         copies.make_folder()

@@ -36,7 +36,9 @@ def joined_records(lines: DataFrame, file: str, separator: str, longest: int) ->
     """
     spans = _spans(lines, file, separator, longest)
     buckets = F.sequence(*(divide(F.col(edge), _BYTES_PER_BUCKET) for edge in ("first", "last")))
-    spread = store(spans.select(F.col(file).alias("_file"), "first", "last", F.explode(buckets).alias("bucket")))
+    spread = store(
+        spans.select(F.col(file).alias("_file"), "first", "last", F.explode(buckets).alias("bucket"))
+    )
     if not spread.count:
         return lines
 
@@ -54,7 +56,9 @@ def joined_records(lines: DataFrame, file: str, separator: str, longest: int) ->
 
 def _spans(lines: DataFrame, file: str, separator: str, longest: int) -> DataFrame:
     """Per record of several lines: its `file`, and where its `first` and its `last` line start."""
-    text, start, opens, closes = without_return(F.col("line_text")), *map(F.col, ("line_start", "opens", "closes"))
+    text, start, opens, closes = without_return(F.col("line_text")), *map(
+        F.col, ("line_start", "opens", "closes")
+    )
     from_inside = F.concat(F.lit('"'), text)
     changes_state = F.when(F.col("line_text").contains('"'), ~ends_in_quotes(from_inside, separator))
     events = store(

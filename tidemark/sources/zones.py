@@ -79,7 +79,7 @@ class ZonedSource:
         return MergedTable(Batches(self.root / name), "files", _last_versions, max_changes=16)
 
     def _brought_up_to_date(self) -> tuple[Pinned, StructType | None]:
-        """The files that are there now with their `zones` and `rows_invalid`, and the columns of their rows."""
+        """The present files with their `zones` and `rows_invalid`, and the columns of their rows."""
         table, number = self._table, self._table.batches.next_number()
         new = self._listing()
         known, schema = table.read(before=number), None
@@ -89,7 +89,9 @@ class ZonedSource:
             if not files.measures["new"]:
                 return files, schema
             log.info("%d of %d files are new or have changed", files.measures["new"], files.count)
-            new, known = files.rows.where(F.col("zones").isNull()).select(_VERSION), files.rows.dropna(subset="zones")
+            new, known = files.rows.where(F.col("zones").isNull()).select(_VERSION), files.rows.dropna(
+                subset="zones"
+            )
 
         rows = self._read(None if known is None else new, schema)
         added = new.join(_zones(rows, Order(self.cursor)), _FILE, "left").fillna({"rows_invalid": 0})
@@ -106,18 +108,24 @@ class ZonedSource:
             source.list_files(self.root.spark).withColumn("source_no", F.lit(source_no))
             for source_no, source in enumerate(self.sources)
         )
-        return reduce(DataFrame.unionByName, listings).withColumn("file", file_key("file_path")).select(_VERSION)
+        return reduce(
+            DataFrame.unionByName, listings
+        ).withColumn("file", file_key("file_path")).select(_VERSION)
 
     def _read(self, files: DataFrame | None, schema: StructType | None) -> DataFrame:
         """The rows of some files, by default all. If they are too many to name, the others are read too."""
         spark, most, parts = self.root.spark, tuning.task_rows(self.root.spark), []
         named = None if files is None else files.select(_FILE).distinct().limit(most + 1).collect()
         for source_no, source in enumerate(self.sources):
-            only = None if named is None or len(named) > most else [file for no, file in named if no == source_no]
+            only = None if named is None or len(named) > most else [
+                file for no, file in named if no == source_no
+            ]
             if only != []:
                 parts.append(source.load_files(spark, only).withColumn("_source_no", F.lit(source_no)))
                 if source.type == "csv" and schema and set(parts[-1].columns) != set(schema.names):
-                    raise SettingsError(f"a header differs from that of the earlier files: {parts[-1].columns[:-2]}")
+                    raise SettingsError(
+                        f"a header differs from that of the earlier files: {parts[-1].columns[:-2]}"
+                    )
         if not parts:
             return local_rows(spark, [], schema)
         rows = with_typed_cursor(reduce(DataFrame.unionByName, parts), self.cursor)
@@ -139,11 +147,13 @@ def _last_versions(files: DataFrame) -> DataFrame:
 
 
 def _zones(rows: DataFrame, order: Order) -> DataFrame:
-    """Per file its `zones` (`low`, `high`, `rows`) and `rows_invalid`. Only counts in fine bins are shuffled."""
+    """Per file its `zones` (`low`, `high`, `rows`) and `rows_invalid`. Only counts are shuffled."""
     order.check(rows.schema)
     offset, low, high, size = order.offset_of(rows.schema), F.col("low"), F.col("high"), F.col("rows")
     bins = rows.groupBy(
-        F.col("_source_no").alias("source_no"), file_key(FILE).alias("file"), log_bin(offset, F.lit(0), _BINS_PER_E_FOLD)
+        F.col("_source_no").alias("source_no"), file_key(FILE).alias("file"), log_bin(
+            offset, F.lit(0), _BINS_PER_E_FOLD
+        )
     ).agg(F.min(offset).alias("low"), F.max(offset).alias("high"), count_rows().alias("rows"))
 
     of_file = Window.partitionBy(_FILE)
@@ -154,8 +164,12 @@ def _zones(rows: DataFrame, order: Order) -> DataFrame:
             "step": divide((F.sum(size).over(rising) - size) * _STEPS_PER_FILE, F.sum(size).over(of_file)),
         }
     )
-    follows_wide_gap = F.row_number().over(of_file.orderBy(F.desc_nulls_first("gap"), "low")) <= _GAPS_PER_FILE
-    numbered = stepped.withColumn("wide", follows_wide_gap).withColumn("stretch", F.count_if("wide").over(rising))
+    follows_wide_gap = F.row_number().over(
+        of_file.orderBy(F.desc_nulls_first("gap"), "low")
+    ) <= _GAPS_PER_FILE
+    numbered = stepped.withColumn("wide", follows_wide_gap).withColumn(
+        "stretch", F.count_if("wide").over(rising)
+    )
     zones = numbered.groupBy(*_FILE, "step", "stretch").agg(
         F.min(low).alias("low"), F.max(high).alias("high"), F.sum(size).alias("rows")
     )

@@ -84,7 +84,9 @@ class DatabaseLedger(Ledger):
         return self.commits(job_ids)
 
     def last(self, job_id: str) -> Commit | None:
-        lines = self._run("SELECT line FROM tidemark_commits WHERE job_id = ? ORDER BY run_seq DESC LIMIT 1", job_id)
+        lines = self._run(
+            "SELECT line FROM tidemark_commits WHERE job_id = ? ORDER BY run_seq DESC LIMIT 1", job_id
+        )
         found = [self._last_folded(job_id)[0], *(commit_from(json.loads(line)) for (line,) in lines)]
         return max(filter(None, found), key=lambda commit: commit.run_seq, default=None)
 
@@ -131,7 +133,11 @@ class DatabaseLedger(Ledger):
     def _publish(self, snapshot: Snapshot) -> bool:
         with suppress(StaleOffsetError):
             with self._writing():
-                self._run("INSERT INTO tidemark_snapshots VALUES (?, ?)", snapshot.number, json.dumps(asdict(snapshot)))
+                self._run(
+                    "INSERT INTO tidemark_snapshots VALUES (?, ?)",
+                    snapshot.number,
+                    json.dumps(asdict(snapshot)),
+                )
             return True
         return False
 
@@ -149,10 +155,14 @@ class DatabaseLedger(Ledger):
     ) -> DataFrame | None:
         wanted = "" if job_ids is None else f" AND job_id IN ({', '.join(['NULL', *'?' * len(job_ids)])})"
         ticks = snapshot.tick, self._tick() if tick is None else tick
-        lines = self._run(f"SELECT line FROM tidemark_commits WHERE tick > ? AND tick <= ?{wanted}", *ticks, *job_ids or ())
+        lines = self._run(
+            f"SELECT line FROM tidemark_commits WHERE tick > ? AND tick <= ?{wanted}", *ticks, *job_ids or ()
+        )
         if not lines:
             return None
-        return local_rows(self._spark, lines, "line string").select(F.inline(F.array(F.from_json("line", SCHEMA))))
+        return local_rows(self._spark, lines, "line string").select(
+            F.inline(F.array(F.from_json("line", SCHEMA)))
+        )
 
     @contextmanager
     def _writing(self) -> Iterator[None]:

@@ -55,7 +55,9 @@ def csv_read_options() -> dict[str, str]:
 class Format(ABC):
     """Writes a folder that carries its own schema, and reads such folders back."""
 
-    def write(self, rows: DataFrame, folder: Location, partition_by: Sequence[str] = (), **options: str) -> int:
+    def write(
+        self, rows: DataFrame, folder: Location, partition_by: Sequence[str] = (), **options: str
+    ) -> int:
         """Write a new folder and return the number of rows in it."""
         observation = Observation()
         counted = self._arrange(rows).observe(observation, count_rows().alias("rows"))
@@ -92,7 +94,9 @@ class Parquet(Format):
         def rows(_label: str, path: str) -> Iterator[list]:
             for batch in parquet_batches(path, fields.names):
                 columns = [
-                    batch[one.name].cast(one.type) if one.name in batch.schema.names else pa.nulls(len(batch), one.type)
+                    batch[one.name].cast(one.type) if one.name in batch.schema.names else pa.nulls(
+                        len(batch), one.type
+                    )
                     for one in fields
                 ]
                 yield [pa.StructArray.from_arrays(columns, fields=list(fields))]

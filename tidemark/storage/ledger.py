@@ -230,7 +230,7 @@ class Ledger:
         self._tidy(batch=batch)
 
     def take_snapshot(self) -> bool:
-        """Fold the tail into a new snapshot. Returns False if another writer got in the way, which is harmless."""
+        """Fold the tail into a new snapshot. False means that another writer got in the way, harmlessly."""
         last, end, tick = self._snapshot(), self.next_batch(), self._tick()
         batched, singles = self._since(last, end, through_tick=tick)
         name = f"snapshots/{uuid.uuid4().hex}"
@@ -278,7 +278,11 @@ class Ledger:
                 (draft / "_preempted").write_text("")
 
     def _since(
-        self, snapshot: Snapshot, end: int, job_ids: Sequence[str] | None = None, through_tick: int | None = None
+        self,
+        snapshot: Snapshot,
+        end: int,
+        job_ids: Sequence[str] | None = None,
+        through_tick: int | None = None,
     ) -> tuple[DataFrame | None, DataFrame | None]:
         """The tail: the commits of the batches below `end`, and the single ones."""
         batched = self._read(self._batch_folders(snapshot.batch + 1, end), job_ids)
@@ -295,7 +299,7 @@ class Ledger:
             return self._singles_in(folders)
         heads = self._heads(snapshot, job_ids)
         if tasks_can_open(jobs):
-            # A run of files starts at a job's first number, or right after a commit that is no file of the tail.
+            # A run of files starts at a job's first number, or right after a folded or batched commit.
             named = _of_jobs(_subfolders(jobs, "job_id"), job_ids)
             known = self._together(heads, batched).join(named, "job_id", "left_semi")
             fresh = named.join(heads, "job_id", "left_anti").withColumn("run_seq", F.lit(1))
@@ -331,11 +335,15 @@ class Ledger:
         folders = [self.root / folder / "heads" for folder in snapshot.folders[-1:]]
         return self._read(folders, job_ids, f"{SCHEMA}, batched bigint")
 
-    def _folded(self, heads: DataFrame | None, batched: DataFrame | None, singles: DataFrame | None) -> DataFrame:
+    def _folded(
+        self, heads: DataFrame | None, batched: DataFrame | None, singles: DataFrame | None
+    ) -> DataFrame:
         """Per job its last commit with its `peak`, and the greatest number that it was `batched` under."""
         parts = [heads, self._together(batched).withColumn("batched", F.col("run_seq")), singles]
         commits = reduce(lambda a, b: a.unionByName(b, True), (part for part in parts if part is not None))
-        others = (name for name in COLUMN_TYPES if name not in (*COMMIT_ORDER, "offset_key", "job_id", "peak"))
+        others = (
+            name for name in COLUMN_TYPES if name not in (*COMMIT_ORDER, "offset_key", "job_id", "peak")
+        )
         folded = commits.groupBy("job_id").agg(
             F.max(F.struct(*COMMIT_ORDER, "offset_key", *others)).alias("last"),
             F.max(F.greatest("offset_value", "peak")).alias("peak"),

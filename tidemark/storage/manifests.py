@@ -106,7 +106,9 @@ def listed_lines(files: DataFrame, with_unfinished: bool = True) -> DataFrame:
     is_whole = F.substring_index("file_path", ".", -1).isin(*task_files.CODECS)
     splits = F.when(is_whole, F.array(start)).otherwise(F.sequence(start, length - 1, F.lit(split_bytes)))
 
-    def lines(_file_id, path: str, length: int, first: int, is_inner: bool, end: int | None) -> Iterator[list]:
+    def lines(
+        _file_id, path: str, length: int, first: int, is_inner: bool, end: int | None
+    ) -> Iterator[list]:
         # One byte early, so that a line which starts with the split is seen to start there.
         for starts, texts in line_blocks(path, first - is_inner, length, with_unfinished):
             low, high = starts.searchsorted(first), len(starts) if end is None else starts.searchsorted(end)
@@ -115,7 +117,9 @@ def listed_lines(files: DataFrame, with_unfinished: bool = True) -> DataFrame:
                 return
 
     work = files.where(start < length).withColumn("split", F.explode(splits))
-    work = work.select("file_id", "file_path", length, split, split > start, F.when(~is_whole, split + split_bytes))
+    work = work.select(
+        "file_id", "file_path", length, split, split > start, F.when(~is_whole, split + split_bytes)
+    )
     named = work.toDF("file_id", "file_path", "length", "first", "is_inner", "end")
     read = expand(named, ["file_id"], lines, "line_start long, line_text binary", "fault")
     return read.withColumn("line_text", F.col("line_text").cast("string"))

@@ -86,7 +86,9 @@ def line_blocks(
         if len(ends):
             edges = np.r_[0, ends]
             buffers = [None, pa.py_buffer(edges.astype(np.int32)), pa.py_buffer(rest)]
-            yield start + edges[:-1], pc.binary_slice(pa.Array.from_buffers(pa.binary(), len(ends), buffers), 0, -1)
+            yield start + edges[:-1], pc.binary_slice(
+                pa.Array.from_buffers(pa.binary(), len(ends), buffers), 0, -1
+            )
             start, rest = start + int(ends[-1]), rest[ends[-1] :]
     if rest and with_unfinished:
         yield np.array([start]), pa.array([rest])

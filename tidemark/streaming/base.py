@@ -37,7 +37,7 @@ def run_available(writer: DataStreamWriter) -> None:
 
 
 class _TunedWriter(DataStreamWriter):
-    """A writer whose query starts under some settings. It keeps its own copy, so the session stays as it was."""
+    """A writer whose query starts under some settings. It keeps a copy, and the session stays as it was."""
 
     def __init__(self, stream: DataFrame, settings: Mapping[str, str]):
         super().__init__(stream)
