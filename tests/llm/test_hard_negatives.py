@@ -32,7 +32,8 @@ def by_sorting(rows, mining):
             window = [
                 (key, -score)
                 for score, key, label in scored
-                if label != own_label and mining.low_percent * top <= -100 * score <= mining.high_percent * top
+                if label != own_label
+                and mining.low_percent * top <= -100 * score <= mining.high_percent * top
             ]
             for rank, (negative, score) in enumerate(window[: mining.negatives], 1):
                 yield anchor, positive, rank, negative, top, score
@@ -52,7 +53,9 @@ def test_triples_equal_those_of_sorting_all_scores(spark, panel_rows):
     hot = [0.5] * 40
 
     def vector():
-        return hot if dice.random() < 1 / 3 else dice.choices([-0.3, 0, 0.5, 1], k=dice.choice([0, 3, 40, 40]))
+        return hot if dice.random() < 1 / 3 else dice.choices(
+            [-0.3, 0, 0.5, 1], k=dice.choice([0, 3, 40, 40])
+        )
 
     rows = [(key, dice.choice([0, 0, 1, 2]), vector()) for key in range(-100, 200)] + [(500, 9, hot)]
     expected = sorted(by_sorting(rows, mining))

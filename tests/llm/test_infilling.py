@@ -82,7 +82,9 @@ def test_outputs_equal_plain_slicing_and_can_be_undone(spark, memo_bytes):
 def test_the_memo_keeps_to_its_size_and_holds_only_what_recurs(spark):
     dice = random.Random(3)
     shared = prose(dice, 300)
-    docs = documents(spark, [(1, shared), (2, shared), (3, " ".join(f"only{number}" for number in range(300)))])
+    docs = documents(
+        spark, [(1, shared), (2, shared), (3, " ".join(f"only{number}" for number in range(300)))]
+    )
     memo = shared_chunks(docs, Chunking(16, 16, 64, memo_bytes=640))
     assert len(memo) == 10 and all(content in shared.encode() for content, _ in memo.values())
 

@@ -117,7 +117,9 @@ def test_components_of_chains_and_stars_that_fit_no_task(spark, split_plans):
 def test_a_text_travels_once_per_tile_and_tiles_change_no_link(spark):
     dice = random.Random(11)
     passage = prose(dice, 70)
-    rows = [(number, f"{passage} {prose(dice, 1 if number % 50 == 0 else 30)}".encode()) for number in range(200)]
+    rows = [
+        (number, f"{passage} {prose(dice, 1 if number % 50 == 0 else 30)}".encode()) for number in range(200)
+    ]
     texts = frame(spark, [*rows, rows[0], (1, None)], "id long, text binary")
     pairs = store(frame(spark, [(a, b) for b in range(200) for a in range(b)], "a long, b long"))
     assert tile_rows(pairs, texts, block_bytes=30_000).where("b IS NULL").count() <= 5 * len(rows)

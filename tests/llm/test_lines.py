@@ -53,7 +53,9 @@ def test_the_piecewise_distance_is_never_too_small_and_mostly_exact(spark):
     dice = random.Random(7)
     texts = [prose(dice, dice.randrange(60), 50) for _ in range(150)]
     rows = [(text, reworded(dice, text, dice.choice([0, 1, 3, 30]))) for text in texts] + [("ab" * 99, "b")]
-    bounds = tuples(frame(spark, rows, "a string, b string"), "a", "b", piecewise_distance(F.col("a"), F.col("b")))
+    bounds = tuples(
+        frame(spark, rows, "a string, b string"), "a", "b", piecewise_distance(F.col("a"), F.col("b"))
+    )
     excess = sorted(bound - edit_distance(one, other) for one, other, bound in bounds)
     assert excess[0] == excess[len(excess) * 2 // 3] == 0
 
@@ -61,7 +63,9 @@ def test_the_piecewise_distance_is_never_too_small_and_mostly_exact(spark):
 def test_parities_never_overstate_a_distance(spark):
     dice = random.Random(5)
     words = ["".join(dice.choices(LETTERS, k=dice.randrange(4, 40))) for _ in range(300)]
-    pairs = frame(spark, [(word, mistyped(dice, word, dice.randrange(4))) for word in words], "a string, b string")
+    pairs = frame(
+        spark, [(word, mistyped(dice, word, dice.randrange(4))) for word in words], "a string, b string"
+    )
     texts = pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct().withColumn("line", F.col("id"))
     parities = edit_join.gram_parities(texts)
     both = pairs.join(parities.toDF("a", "one"), "a").join(parities.toDF("b", "other"), "b")
@@ -157,7 +161,9 @@ def test_neither_form_letters_nor_near_copies_are_verified_pair_by_pair(spark, s
     texts = [f"{prose(dice, 8)} {letter} {prose(dice, 8)}" for _ in range(1500)]
     # The first line with the story matches none of its near copies.
     texts += [f"{story} {prose(dice, 9)}", *(f"{story} {number}" for number in range(1500))]
-    found = {doc_id for (doc_id,) in tuples(lines.repeated_lines(documents(spark, [*enumerate(texts)])), "doc_id")}
+    found = {
+        doc_id for (doc_id,) in tuples(lines.repeated_lines(documents(spark, [*enumerate(texts)])), "doc_id")
+    }
     assert found == set(range(1502, 3001))
     assert sum(count for _, columns, count in stored_steps if "other_id" in columns) < 25 * len(texts)
 

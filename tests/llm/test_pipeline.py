@@ -47,12 +47,16 @@ def test_each_stage_removes_its_own_cases_and_nothing_else(spark, tmp_path):
 
 def test_slots_follow_the_curriculum_and_repeats_lie_apart(spark, tmp_path):
     dice = random.Random(15)
-    write_tables(spark, tmp_path, [(number, prose(dice, 10), "en", "ab"[number % 2]) for number in range(900)], [])
+    write_tables(
+        spark, tmp_path, [(number, prose(dice, 10), "en", "ab"[number % 2]) for number in range(900)], []
+    )
     docs = Tables(spark, str(tmp_path))["documents"]
     corpus_pipeline.mix_sources(spark, docs, "").write.parquet(str(tmp_path / "mixed"))
     sharded = corpus_pipeline.assign_shards(spark, spark.read.parquet(str(tmp_path / "mixed")), "")
     plan = mixing.plan_curriculum(docs, queries.rising_schedules(docs), queries.MIX)
-    positions, rows = dict(tuples(plan, "doc_id", "positions")), sorted(tuples(sharded, "shard", "slot", "doc_id"))
+    positions, rows = dict(tuples(plan, "doc_id", "positions")), sorted(
+        tuples(sharded, "shard", "slot", "doc_id")
+    )
     reached = 0
     for _, slot, doc_id in rows:
         later = [position for position in positions[doc_id] if position >= reached or slot == 0]
@@ -63,7 +67,9 @@ def test_slots_follow_the_curriculum_and_repeats_lie_apart(spark, tmp_path):
 
 def test_a_corpus_without_labels_is_refused_and_not_emptied(spark):
     with pytest.raises(ValueError, match="nothing to learn"):
-        corpus_pipeline.keep_known_languages(spark, frame(spark, [(1, "some text", None, "web")], DOCUMENTS), "")
+        corpus_pipeline.keep_known_languages(
+            spark, frame(spark, [(1, "some text", None, "web")], DOCUMENTS), ""
+        )
 
 
 def test_an_empty_corpus_passes_all_stages(spark, tmp_path):

@@ -71,7 +71,9 @@ def test_a_small_graph_is_cut_as_little_as_any_even_assignment_cuts_it(spark):
         return all(sum(size for size, own in zip(sizes, shards) if own == shard) == 6 for shard in range(3))
 
     shard_of, loads = assign(spark, list(enumerate(sizes)), links, Balance(3))
-    assert loads == [6, 6, 6] and cut(shard_of) == min(map(cut, filter(is_even, product(range(3), repeat=10))))
+    assert loads == [6, 6, 6] and cut(shard_of) == min(
+        map(cut, filter(is_even, product(range(3), repeat=10)))
+    )
 
 
 def test_odd_rows_each_get_a_slot(spark):

@@ -93,7 +93,9 @@ def test_scores_equal_those_of_walking_a_plain_tree(spark, any_plan):
 
     tree = grow_tree(documents(spark, list(enumerate(training))), SMALL)
     assert (tree.tokens, tree.vocabulary) == (plain.following[()].total(), len(plain.following[()]))
-    assert Counter(length for (length,) in tuples(tree.nodes, "length")) == Counter(map(len, plain.nodes - {()}))
+    assert Counter(length for (length,) in tuples(tree.nodes, "length")) == Counter(
+        map(len, plain.nodes - {()})
+    )
     found = sorted(tuples(score_documents(documents(spark, rows), tree)), key=nulls_first)
     expected = sorted(((doc_id, *plain.scores(text)) for doc_id, text in rows), key=nulls_first)
     assert [row[:3] for row in found] == [row[:3] for row in expected]

@@ -71,7 +71,9 @@ def test_too_few_records_for_a_dictionary(spark, place, caplog, count):
     assert "no dictionary" in caplog.text
 
 
-def test_large_pages_get_a_dictionary_and_the_driver_moves_only_the_folder(spark, place, tmp_path, monkeypatch):
+def test_large_pages_get_a_dictionary_and_the_driver_moves_only_the_folder(
+    spark, place, tmp_path, monkeypatch
+):
     moves, move_to = [], Location.move_to
     monkeypatch.setattr(Location, "move_to", lambda own, target: moves.append(move_to(own, target)))
     dice = random.Random(8)

@@ -118,9 +118,18 @@ def test_odd_pages_have_a_defined_text(spark):
         ("<form><nav>menu</nav><h1>Title</h1><p>Story</p></form>", "Title\nStory"),
         ('<div class="sidebar-left"><article><h1>Title</h1><p>Story</article></div>end', "Title\nStory"),
         ("<nav>only a menu</nav>", ""),
-        ('<article><p>One<section id="related-work">Two</section><div id="related-posts">No</div>', "One\nTwo"),
-        ('<article><p>Story<ul><li><a href="/1">A source</a><li><a href="/2">More</a></ul>', "Story\nA source\nMore"),
-        ("<article>Teaser</article><main><h1>Title</h1><p>The real story</p></main>", "Title\nThe real story"),
+        (
+            '<article><p>One<section id="related-work">Two</section><div id="related-posts">No</div>',
+            "One\nTwo",
+        ),
+        (
+            '<article><p>Story<ul><li><a href="/1">A source</a><li><a href="/2">More</a></ul>',
+            "Story\nA source\nMore",
+        ),
+        (
+            "<article>Teaser</article><main><h1>Title</h1><p>The real story</p></main>",
+            "Title\nThe real story",
+        ),
         ('<p>a <span class="ad">buy <span>it</span> now</span>b <i hidden>unclosed<p>c', "a b\nc"),
         ('<body class="sidebar"><pre>x <span class="comment"># kept</span></pre>', "x # kept"),
         ("<div>" * 5000 + "deep", "deep"),
@@ -179,14 +188,18 @@ def test_matching_equals_trying_every_mapping():
     dice, matcher = random.Random(10), Matcher()
 
     def tree(levels):
-        return Shape(dice.choice("aab"), [tree(levels - 1) for _ in range(dice.randrange(5) if levels else 0)])
+        return Shape(
+            dice.choice("aab"), [tree(levels - 1) for _ in range(dice.randrange(5) if levels else 0)]
+        )
 
     for _ in range(300):
         one, other = tree(2), Shape.from_json(tree(2).to_json())
         size, pairs = matcher.match(one, other)
         assert size == largest_mapping(one, other)
         assert all(a < c and b < d for (a, b), (c, d) in combinations(pairs, 2))
-        assert not size or size == 1 + sum(largest_mapping(one.children[a], other.children[b]) for a, b in pairs)
+        assert not size or size == 1 + sum(
+            largest_mapping(one.children[a], other.children[b]) for a, b in pairs
+        )
 
 
 def test_twenty_thousand_siblings_that_differ_at_both_ends_take_seconds():

@@ -31,7 +31,8 @@ def article_lines(page: Page, lines: list[Line]) -> list[Line]:
         if node.parent in inside:
             inside.add(node)
         # A box of links is a menu, whatever it is called, unless it is part of the story's running text.
-        if node.parent in running or node.tag == "article" or node.tag in PROSE and node.parent in with_paragraphs:
+        is_among_paragraphs = node.tag in PROSE and node.parent in with_paragraphs
+        if node.parent in running or node.tag == "article" or is_among_paragraphs:
             running.add(node)
         is_box_of_links = node.children and node not in running and linked.get(node, 0) > 2 * chars[node]
         if node is not root and (node.parent in in_menu or is_box_of_links):

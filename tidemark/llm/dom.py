@@ -149,7 +149,9 @@ class Page:
             self._muted_depth += (tag == self._muted.tag) * (-1 if ends else 1)
             self._muted = self._muted if self._muted_depth else None
         # In a listing, a name such as "comment" only says how to colour the code.
-        elif attributes and not (ends or tag in UNMARKABLE or attributes.endswith("/") or self._open_tags["pre"]):
+        elif attributes and not (
+            ends or tag in UNMARKABLE or attributes.endswith("/") or self._open_tags["pre"]
+        ):
             if (node := Node(tag, attributes, self._open[-1])).side:
                 self._muted, self._muted_depth = node, 1
 
@@ -182,7 +184,7 @@ class Page:
 
 
 def _shape(node: Node) -> Shape:
-    """Gather the node's children, whose shapes are known, into its `runs`, and give the shape that results."""
+    """Gather the node's children, whose shapes are known, into its `runs`, and give its own shape."""
     for _, alike in groupby(node.children, attrgetter("shape.key")):
         nodes = list(alike)
         is_list = nodes[0].label in PROSE or len(nodes) >= _LIST_LENGTH

@@ -65,12 +65,16 @@ def piecewise_distance(one: Column, other: Column) -> Column:
     def narrow_distance(long: Column, short: Column) -> Column:
         size, band = F.length(long), F.least(F.length(long), F.lit(_WORD_BITS - 1))
         walked = _let(_letters(long, short), lambda *letters: _in_band(_walk_word, *letters, band, size))
-        return F.when((short == "") | (size - F.length(short) > band) | (size > 4 * _PIECE), size).otherwise(walked)
+        return F.when(
+            (short == "") | (size - F.length(short) > band) | (size > 4 * _PIECE), size
+        ).otherwise(walked)
 
     def next_state(before: Column, piece: Column) -> Column:
         own, rest = F.concat(before["pending"], piece), before["rest"]
         skipped = F.greatest(F.length(own) - _LANDMARK - _PIECE // 2, F.lit(0))
-        found = F.instr(F.substr(rest, skipped + 1, F.lit(_PIECE + _LANDMARK)), F.right(own, F.lit(_LANDMARK)))
+        found = F.instr(
+            F.substr(rest, skipped + 1, F.lit(_PIECE + _LANDMARK)), F.right(own, F.lit(_LANDMARK))
+        )
 
         def cut_at(size: Column) -> Column:
             edits = _on_differing_parts(own, F.left(rest, size), narrow_distance)
@@ -78,7 +82,9 @@ def piecewise_distance(one: Column, other: Column) -> Column:
             uncut = state(own, rest, before["edits"])
             return F.when(size.isNull(), uncut).otherwise(state(F.lit(""), F.substr(rest, size + 1), edits))
 
-        return _let([F.when(piece == "", F.length(rest)).when(found > 0, skipped + found - 1 + _LANDMARK)], cut_at)
+        return _let(
+            [F.when(piece == "", F.length(rest)).when(found > 0, skipped + found - 1 + _LANDMARK)], cut_at
+        )
 
     # The last match is empty, and stands for the end of both texts.
     pieces = F.regexp_extract_all(one, F.lit(f"(?s).{{0,{_PIECE}}}"), 0)
@@ -93,7 +99,9 @@ def _let(values: list[Column], body: Callable[..., Column]) -> Column:
     """`body(*values)` with each value computed once; Spark shares nothing inside a lambda by itself."""
     if not values:
         return body()
-    return F.transform(F.array(values[0]), lambda first: _let(values[1:], lambda *rest: body(first, *rest)))[0]
+    return F.transform(
+        F.array(values[0]), lambda first: _let(values[1:], lambda *rest: body(first, *rest))
+    )[0]
 
 
 def _on_differing_parts(one: Column, other: Column, body: Callable[[Column, Column], Column]) -> Column:
@@ -121,7 +129,7 @@ def _on_differing_parts(one: Column, other: Column, body: Callable[[Column, Colu
 
 
 def _widening(rows: Column, columns: Column, band: Column) -> Column:
-    """A walk in too narrow a band finds a path that is no shorter than the best, and so bounds the next band."""
+    """A walk in too narrow a band finds a path no shorter than the best, which bounds the next band."""
     narrow, excess = F.least(band, F.lit(_WORD_BITS - 1)), F.size(rows) - F.size(columns)
     bound = F.when(excess <= narrow, _in_band(_walk_word, rows, columns, narrow, band)).otherwise(band + 1)
 
@@ -162,12 +170,16 @@ def _walk_word(matches, columns: Column, above: Column, width: Column, last: Col
         def advance(same: Column) -> Column:
             return then(_next_word(word, same, _long(0)), F.bit_get(same, last))
 
-        return _let([_let([matches(column, F.lit(0), width)], lambda equal: _same(word, equal, _long(0)))], advance)
+        return _let(
+            [_let([matches(column, F.lit(0), width)], lambda equal: _same(word, equal, _long(0)))], advance
+        )
 
     return _over_columns(_first_word(above), step, columns, last - above, limit)
 
 
-def _walk_words(matches, columns: Column, above: Column, width: Column, last: Column, limit: Column) -> Column:
+def _walk_words(
+    matches, columns: Column, above: Column, width: Column, last: Column, limit: Column
+) -> Column:
     numbers = F.sequence(F.lit(0), divide(width - 1, _WORD_BITS).cast("int"))
 
     def step(words: Column, column: Column, then: Callable[[Column, Column], Column]) -> Column:
@@ -209,7 +221,7 @@ def _over_columns(first: Column, step: Callable, columns: Column, excess: Column
 
 
 def _first_word(level: Column) -> Column:
-    """Where values go `up` or `down` along the first column: up, but for the `level` cells above the table."""
+    """Where values go `up` or `down` in the first column: up, but for the `level` cells above it."""
     skipped = F.greatest(F.least(level, F.lit(_WORD_BITS)), F.lit(0))
     up = F.call_function("shiftleft", _long(_FULL_WORD), skipped).bitwiseAND(_FULL_WORD)
     return F.struct(up.alias("up"), _long(0).alias("down"))

@@ -122,13 +122,17 @@ def _best_in_windows(
         return rows.withColumn(own, panel).withColumn(other, partners).groupBy("down", "across")
 
     described = ("vec_id", "label", "vector")
-    left = dealt(anchors.select(*described, "lows", "highs"), "down", anchor_panels, "across", candidate_panels)
+    left = dealt(
+        anchors.select(*described, "lows", "highs"), "down", anchor_panels, "across", candidate_panels
+    )
     right = dealt(
         candidates.rows.select([F.col(name).alias(name) for name in described]),
         "across", candidate_panels, "down", anchor_panels,
     )
     heaps = left.cogroup(right).applyInArrow(
-        lambda own, others: _search(own, others, size, same_label), ", ".join(f"{name} long" for name in _FOUND)
+        lambda own, others: _search(own, others, size, same_label), ", ".join(
+            f"{name} long" for name in _FOUND
+        )
     )
     # Spark cuts each task's rows to the best of each window before it shuffles them, which merges the heaps.
     best_first = Window.partitionBy("anchor_id", "window_no").orderBy(F.desc("score"), "vec_id")

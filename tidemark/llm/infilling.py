@@ -71,7 +71,9 @@ def fill_in_middle(
     located = rows.withColumns({"form": form, "cuts": _cuts(docs, chunking)(text.cast("binary"), one, other)})
 
     def part(start: Column, end: Column) -> Column:
-        return F.substring(text.cast("binary"), (start + 1).cast("int"), (end - start).cast("int")).cast("string")
+        return F.substring(
+            text.cast("binary"), (start + 1).cast("int"), (end - start).cast("int")
+        ).cast("string")
 
     first, second = F.col("cuts.prefix_end"), F.col("cuts.middle_end")
     parts = {"prefix": (F.lit(0), first), "middle": (first, second), "suffix": (second, F.octet_length(text))}
@@ -98,8 +100,14 @@ def restore(output: Column, form: Column, infilling: Infilling = Infilling()) ->
 
     middle = F.substring_index(output, middle_mark, -1)
     return (
-        F.when(form == "psm", F.concat(between(prefix_mark, suffix_mark), middle, between(suffix_mark, middle_mark)))
-        .when(form == "spm", F.concat(between(prefix_mark, middle_mark), middle, between(suffix_mark, prefix_mark)))
+        F.when(
+            form == "psm",
+            F.concat(between(prefix_mark, suffix_mark), middle, between(suffix_mark, middle_mark)),
+        )
+        .when(
+            form == "spm",
+            F.concat(between(prefix_mark, middle_mark), middle, between(suffix_mark, prefix_mark)),
+        )
         .otherwise(output)
     )
 

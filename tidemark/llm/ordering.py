@@ -53,4 +53,6 @@ def with_stored_order(rows: DataFrame) -> DataFrame:
 
 def _located(rows: DataFrame) -> DataFrame:
     origin = rows.metadataColumn("_metadata")
-    return rows.select(F.struct("*").alias("row"), origin["file_path"].alias("file"), origin["row_index"].alias("index"))
+    return rows.select(
+        F.struct("*").alias("row"), origin["file_path"].alias("file"), origin["row_index"].alias("index")
+    )

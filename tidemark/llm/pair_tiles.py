@@ -55,19 +55,25 @@ def verified_pairs(
 
     spark = texts.sparkSession
     tasks = min(tuning.partitions(spark), pairs.count // 100 + 1)
-    tiles = tile_rows(pairs, texts, block_bytes).repartition(tasks, "tile").sortWithinPartitions("tile", "b", "a")
+    tiles = tile_rows(pairs, texts, block_bytes).repartition(tasks, "tile").sortWithinPartitions(
+        "tile", "b", "a"
+    )
     return store(map_stream(tiles, verify, "a long, b long")).rows
 
 
 def tile_rows(pairs: Pinned, texts: DataFrame, block_bytes: int) -> DataFrame:
     """Per `tile`, a row for each of its pairs (`a`, `b`), and one for each id `a` with its `text`."""
-    partners = store(both_ways(pairs.rows).groupBy(F.col("a").alias("id")).agg(F.min(F.least("a", "b")).alias("kin")))
+    partners = store(
+        both_ways(pairs.rows).groupBy(F.col("a").alias("id")).agg(F.min(F.least("a", "b")).alias("kin"))
+    )
     needed = store(texts.join(sized(partners), "id").withColumn("bytes", F.octet_length("text")))
     sizes = needed.rows.groupBy("kin", "id").agg(F.max("bytes").alias("bytes"))
     queued = with_sum_before(sizes, [], ["kin", "id"], F.col("bytes"), "before", partners.count)
     blocks = store(queued.select("id", divide(F.col("before"), block_bytes).alias("block")))
 
-    placed = lookup(lookup(pairs.rows, blocks.renamed("a", "one"), ["a"]), blocks.renamed("b", "other"), ["b"])
+    placed = lookup(
+        lookup(pairs.rows, blocks.renamed("a", "one"), ["a"]), blocks.renamed("b", "other"), ["b"]
+    )
     tile = F.shiftleft(F.least("one", "other"), 32) + F.greatest("one", "other")
     tiled = store(placed.select(tile.alias("tile"), "a", "b")).rows
     wanted = store(tiled.select("tile", F.explode(F.array("a", "b")).alias("id")).distinct())

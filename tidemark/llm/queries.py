@@ -145,11 +145,17 @@ def with_shards(docs: DataFrame) -> DataFrame:
     first occurs, but the repeats of one document are not, so they spread over the shards.
     """
     rows = with_stored_order(docs.drop("shard", "slot"))
-    measured = _measured(rows.select(F.col("step").alias("doc_id"), "row"), F.col("row.text"), F.col("row.doc_id").alias("document"))
+    measured = _measured(
+        rows.select(F.col("step").alias("doc_id"), "row"),
+        F.col("row.text"),
+        F.col("row.doc_id").alias("document"),
+    )
     firsts = measured.groupBy("digest", "document").agg(F.min("doc_id").alias("doc_id"))
     links = sharding.equal_value_links(firsts, "digest")
     places = sharding.assign_shards(measured.select("doc_id", "size"), links, SHARDS, order=["doc_id"])
-    return rows.join(sized(store(places.drop("size")).renamed("step", "shard", "slot")), "step").select("row.*", "shard", "slot")
+    return rows.join(
+        sized(store(places.drop("size")).renamed("step", "shard", "slot")), "step"
+    ).select("row.*", "shard", "slot")
 
 
 def shards_by_text(docs: DataFrame) -> DataFrame:
@@ -163,7 +169,9 @@ def shards_by_text(docs: DataFrame) -> DataFrame:
 
 def _measured(docs: DataFrame, text: Column, carried: Column) -> DataFrame:
     size = F.coalesce(F.octet_length(text), F.lit(0)).cast("long") + _ROW_OVERHEAD_BYTES
-    return store(docs.select("doc_id", size.alias("size"), carried, F.unhex(F.md5(text)).alias("digest"))).rows
+    return store(
+        docs.select("doc_id", size.alias("size"), carried, F.unhex(F.md5(text)).alias("digest"))
+    ).rows
 
 
 def jaccard_groups(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -74,17 +74,27 @@ def assign_shards(
     mean = (nodes.measures["total"] or 0) / balance.shards
     edges = _edges(links, nodes)
     reached = connected_components(edges.rows.where(F.col("a") < F.col("b"))).renamed("id", "group")
-    members = store(nodes.rows.join(sized(reached), "id", "left").withColumn("group", F.coalesce("group", "id")))
-    groups = store(members.rows.groupBy("group").agg(F.sum("size").alias("size"), count_rows().alias("members")))
+    members = store(
+        nodes.rows.join(sized(reached), "id", "left").withColumn("group", F.coalesce("group", "id"))
+    )
+    groups = store(
+        members.rows.groupBy("group").agg(F.sum("size").alias("size"), count_rows().alias("members"))
+    )
 
     bulky = _bulky_groups(groups, balance, mean)
     homed = members.rows.join(F.broadcast(bulky.dropna()), "group").select("id", "size", "shard")
-    roaming = members.rows.join(sized(reached.select("id")), "id").join(F.broadcast(bulky.dropna()), "group", "left_anti")
-    placed = _with_dealt(store(in_few_tasks(homed, nodes.count)), roaming.withColumn("group", F.col("id")), balance)
+    roaming = members.rows.join(sized(reached.select("id")), "id").join(
+        F.broadcast(bulky.dropna()), "group", "left_anti"
+    )
+    placed = _with_dealt(
+        store(in_few_tasks(homed, nodes.count)), roaming.withColumn("group", F.col("id")), balance
+    )
     placed = _propagated(placed, edges, balance, mean)
 
     located = placed.rows.join(sized(reached), "id").join(F.broadcast(bulky), "group", "left_anti")
-    split = store(located.groupBy("group").agg((F.min("shard") < F.max("shard")).alias("is_split")).where("is_split"))
+    split = store(
+        located.groupBy("group").agg((F.min("shard") < F.max("shard")).alias("is_split")).where("is_split")
+    )
     if split.count:
         lifted = store(lookup(members.rows, split, ["group"], "left_semi"))
         placed = _with_dealt(store(placed.rows.join(sized(lifted), "id", "left_anti")), lifted.rows, balance)
@@ -148,7 +158,7 @@ def _propagated(placed: Pinned, edges: Pinned, balance: Balance, mean: float) ->
 
 
 def _with_dealt(placed: Pinned, nodes: DataFrame, balance: Balance) -> Pinned:
-    """Add `nodes`, by whole values of their `group` in hash order, so that the lowest loads rise to one level."""
+    """Add `nodes`, each `group` whole and in hash order, so that the lowest loads rise to one level."""
     units = store(nodes.groupBy("group").agg(F.sum("size").alias("size")), total=F.sum("size"))
     if not units.count:
         return placed

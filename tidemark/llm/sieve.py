@@ -93,4 +93,6 @@ def _address(address_bits: int) -> tuple[Column, Column]:
 def _bits(starts: tuple[int, ...]) -> Column:
     one = F.lit(1).cast("long")
     numbers = (F.shiftright("key", start).bitwiseAND(63).cast("int") for start in starts)
-    return reduce(lambda a, b: a.bitwiseOR(b), (F.call_function("shiftleft", one, number) for number in numbers))
+    return reduce(
+        lambda a, b: a.bitwiseOR(b), (F.call_function("shiftleft", one, number) for number in numbers)
+    )

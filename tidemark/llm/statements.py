@@ -119,7 +119,8 @@ INFILLED_LINES_SQL = r"""
         CASE WHEN form <> 'plain' THEN length(prefix) END AS prefix_chars,
         CASE WHEN form <> 'plain' THEN length(middle) END AS middle_chars,
         sha256(CASE form WHEN 'psm' THEN '<P>' || prefix || '<S>' || suffix || '<M>' || middle
-            WHEN 'spm' THEN '<S>' || suffix || '<P>' || prefix || '<M>' || middle ELSE whole END) AS output_sha256,
+            WHEN 'spm' THEN '<S>' || suffix || '<P>' || prefix || '<M>' || middle
+            ELSE whole END) AS output_sha256,
         sha256(whole) AS restored_sha256
     FROM cut
 """

@@ -23,7 +23,9 @@ class Shape:
 
     def __init__(self, label: str, children: Sequence[Shape] = ()):
         self.label, self.children = label, children
-        self.key = xxhash.xxh3_128_digest(b"".join([label.encode(), b"\0", *(child.key for child in children)]))
+        self.key = xxhash.xxh3_128_digest(
+            b"".join([label.encode(), b"\0", *(child.key for child in children)])
+        )
         self.size = 1 + sum(child.size for child in children)
 
     def to_json(self) -> str:
@@ -35,7 +37,9 @@ class Shape:
                 waiting += shape.children
         rising = sorted(distinct.values(), key=lambda shape: shape.size)
         numbers = {shape.key: number for number, shape in enumerate(rising)}
-        return json.dumps([[shape.label, *(numbers[child.key] for child in shape.children)] for shape in rising])
+        return json.dumps(
+            [[shape.label, *(numbers[child.key] for child in shape.children)] for shape in rising]
+        )
 
     @classmethod
     def from_json(cls, text: str) -> Shape:
@@ -69,7 +73,9 @@ class Matcher:
                     waiting += unknown
                     continue
                 gains = np.array([self._size(*pair) for pair in pairs], np.int32)
-                middle = _aligned(gains.reshape(len(own_kinds), len(their_kinds)), _coded(mine), _coded(theirs))
+                middle = _aligned(
+                    gains.reshape(len(own_kinds), len(their_kinds)), _coded(mine), _coded(theirs)
+                )
                 self._known[own.key, model.key] = self._completed(own, model, start, len(mine), middle)
             waiting.pop()
         if one.key == other.key:
@@ -93,7 +99,7 @@ class Matcher:
 
 
 def _differing(one: Sequence[Shape], other: Sequence[Shape]) -> tuple[int, Sequence[Shape], Sequence[Shape]]:
-    """How many first siblings are equal, and both lists without their equal ends, which match best as they are."""
+    """The length of the equal start, and both lists without their equal ends, which match as they are."""
     start, end, shortest = 0, 0, min(len(one), len(other))
     while start < shortest and one[start].key == other[start].key:
         start += 1
@@ -112,7 +118,9 @@ def _aligned(gains: np.ndarray, own: np.ndarray, other: np.ndarray) -> list[tupl
     """The places in two lists of kinds whose pairing, in order, has the greatest sum of `gains`."""
 
     def best_by_prefix(rows: np.ndarray, columns: np.ndarray) -> np.ndarray:
-        best, against = np.zeros(len(columns) + 1, np.int32), {kind: gains[kind, columns] for kind in set(rows.tolist())}
+        best, against = np.zeros(len(columns) + 1, np.int32), {
+            kind: gains[kind, columns] for kind in set(rows.tolist())
+        }
         for kind in rows.tolist():
             np.maximum.accumulate(np.maximum(best[1:], best[:-1] + against[kind]), out=best[1:])
         return best
@@ -124,7 +132,9 @@ def _aligned(gains: np.ndarray, own: np.ndarray, other: np.ndarray) -> list[tupl
             continue
         columns, half = other[left:right], (top + bottom) // 2
         if half > top:
-            through = best_by_prefix(own[top:half], columns) + best_by_prefix(own[half:bottom][::-1], columns[::-1])[::-1]
+            through = best_by_prefix(own[top:half], columns) + best_by_prefix(
+                own[half:bottom][::-1], columns[::-1]
+            )[::-1]
             # The last of the best cuts, so that of equal choices the earlier siblings are matched.
             cut = right - int(through[::-1].argmax())
             waiting += [(half, bottom, cut, right), (top, half, left, cut)]

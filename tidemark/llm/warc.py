@@ -146,7 +146,9 @@ def list_payloads(records: DataFrame) -> DataFrame:
 
 
 def _archive_files(folder: Location) -> DataFrame:
-    return folder.spark.read.load(folder.path, "binaryFile", pathGlobFilter=f"{{*{SUFFIX},part-*{_WRITERS_SUFFIX}}}")
+    return folder.spark.read.load(
+        folder.path, "binaryFile", pathGlobFilter=f"{{*{SUFFIX},part-*{_WRITERS_SUFFIX}}}"
+    )
 
 
 def _give_suffix(path: str) -> list:

@@ -62,7 +62,8 @@ def induce_wrappers(pages: DataFrame) -> DataFrame:
     said = map_stream(
         lookup(hosted, models, ["host"]).select("html", "model", "host"),
         sayings,
-        "host string, slot int, in_article boolean, text long, chars long, page long, page_chars long, bulk long",
+        "host string, slot int, in_article boolean, text long, chars long, "
+        "page long, page_chars long, bulk long",
         rows_per_batch=4096,
     )
     told = _with_stories(store(said.distinct()).rows).select(*_SLOT, "text", "story").distinct()
@@ -74,7 +75,9 @@ def induce_wrappers(pages: DataFrame) -> DataFrame:
     )
     slots = store(slots.where(F.col("mean") >= needed))
     whole = slots.rows.withColumn("stories", F.col("fewest")).where(stories >= needed)
-    is_constant = (F.col("fewest") < needed) & (stories >= needed) & (stories * _CONSTANT_ONE_IN >= F.col("total"))
+    is_constant = (F.col("fewest") < needed) & (stories >= needed) & (
+        stories * _CONSTANT_ONE_IN >= F.col("total")
+    )
     entries = lookup(texts, slots, _SLOT).where(is_constant).unionByName(whole, allowMissingColumns=True)
     entry = F.struct(F.concat_ws(":", "slot", F.col("in_article").cast("int"), "text"), stories)
     templates = entries.groupBy("host").agg(F.map_from_entries(F.collect_list(entry)).alias("template"))
@@ -130,11 +133,16 @@ def _models(hosted: DataFrame) -> Pinned:
     sizes = store(ranked.groupBy("host", "bytes").agg(F.min("hash").alias("hash"))).rows
     # Whole steps add up to the same sum in any order.
     steps = F.floor(16 * F.log2(F.col("bytes") + 1))
-    large = lookup(sizes, store(sizes.groupBy("host").agg(F.avg(steps).alias("mean"))), ["host"]).where(steps >= F.col("mean"))
+    large = lookup(
+        sizes, store(sizes.groupBy("host").agg(F.avg(steps).alias("mean"))), ["host"]
+    ).where(steps >= F.col("mean"))
     typical = store(large.groupBy("host").agg(F.min_by("hash", "bytes").alias("hash")))
     examples = lookup(ranked, typical, ["host", "hash"]).select("host", "html").dropDuplicates(["host"])
-    shapes = map_rows(examples, lambda host, source: [(host, Page(source).root.shape.to_json())], "host string, model string")
-    return store(shapes)
+
+    def model(host: str, source: str) -> Iterator[tuple[str, str]]:
+        yield host, Page(source).root.shape.to_json()
+
+    return store(map_rows(examples, model, "host string, model string"))
 
 
 def _with_stories(said: DataFrame) -> DataFrame:
