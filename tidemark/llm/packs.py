@@ -1,4 +1,4 @@
-"""Shuffle very many small records of integers as a few packs per bucket, instead of as a row each.
+"""Shuffle very many small records of numbers as a few packs per bucket, instead of as a row each.
 
 Spark's cost per row is many times that of such a record, and a pack's columns also compress far better.
 """
@@ -15,7 +15,7 @@ def bucket_of(keys: np.ndarray, buckets: int) -> np.ndarray:
 
 
 def packed(buckets: np.ndarray, nearby: np.ndarray, **columns: np.ndarray) -> pa.Table:
-    """A row per `bucket`, with its number of `records` and the bytes of each int64 column.
+    """A row per `bucket`, with its number of `records` and the bytes of each 64-bit column.
 
     Records with equal values in `nearby` come to lie together, which helps compression.
     """

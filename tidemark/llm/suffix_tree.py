@@ -33,7 +33,7 @@ from tidemark.llm.sieve import Sieve, may_hold
 from tidemark.llm.tasks import in_slices
 from tidemark.llm.word_grams import Grams, gram_keys
 from tidemark.operators.joins import lookup
-from tidemark.storage.scratch import Pinned, Steps, store
+from tidemark.storage.scratch import Pinned, Steps, measure, store
 
 # What one occurrence of an n-gram adds to a text: a known token, its log count, and the tree's weight.
 _SUMMED = ("known", "log_count", "weight")
@@ -45,6 +45,9 @@ _BINS_PER_DOUBLING = 8
 _GRAMS_AT_ONCE = 2_000_000
 _ENTRIES_PER_BUCKET = 400_000
 
+# Few words are rare, so hardly a pair is ruled out. Counting half at a time halves their shuffle files.
+_WAVES_FOR_PAIRS = 2
+
 
 @dataclass(frozen=True)
 class Growth:
@@ -62,7 +65,9 @@ class Growth:
 
     def __post_init__(self):
         if self.depth < 1 or not 1 <= self.min_symbol <= self.min_context or not 0 < self.discount < 1:
-            raise ValueError("depth and counts start at 1, contexts need no fewer, and the discount is a part of 1")
+            raise ValueError(
+                "depth and counts start at 1, contexts need no fewer, and the discount is a part of 1"
+            )
 
 
 @dataclass(frozen=True)
@@ -94,14 +99,22 @@ def grow_tree(docs: DataFrame, growth: Growth = Growth()) -> SuffixTree:
         is_context = F.max("count") >= growth.min_context
         for length in range(2, growth.depth + 2):
             shorter = _for_tasks(Sieve.of(frequent[-1].rows, frequent[-1].count, steps, is_context))
-            packs = _counted_in_packs(texts, length, shorter, buckets=tokens // _grams_at_once(texts) + 1)
-            frequent.append(steps.store_summary(_frequent_grams(packs, length, growth.min_symbol)))
+            waves = _WAVES_FOR_PAIRS if length == 2 else 1
+            buckets = (tokens // _grams_at_once(texts) // waves + 1) * waves
+            packs = (
+                _counted_in_packs(texts, length, shorter, range(wave, buckets, waves))
+                for wave in range(waves)
+            )
+            parts = [steps.store_summary(_frequent_grams(part, length, growth.min_symbol)) for part in packs]
+            frequent.append(measure(reduce(DataFrame.union, (part.rows for part in parts))))
             shorter.unpersist()
 
         grams = reduce(DataFrame.unionByName, (level.rows for level in frequent))
         symbols = _symbols(grams, tokens + words.count + 1, growth, steps)
         nodes = store(_retained(steps.store(_candidates(symbols)).rows, growth))
-        return SuffixTree(nodes.rows, store(_weights(words.rows, symbols, nodes)), tokens, words.count, growth.depth)
+        return SuffixTree(
+            nodes.rows, store(_weights(words.rows, symbols, nodes)), tokens, words.count, growth.depth
+        )
 
 
 def score_documents(docs: DataFrame, tree: SuffixTree) -> DataFrame:
@@ -118,10 +131,11 @@ def score_documents(docs: DataFrame, tree: SuffixTree) -> DataFrame:
     with Steps(docs.sparkSession) as steps:
         sieve = _for_tasks(Sieve.of(tree.grams.rows, tree.grams.count, steps))
         buckets = tree.grams.count // min(_ENTRIES_PER_BUCKET, _grams_at_once(docs)) + 1
-        begun = steps.store(_score_in_place(docs, tree.depth, sieve, _commonest(tree.grams), buckets)).rows
-        rows = begun.dropna(subset="row").select("row", "doc_id", "n_tokens", *_SUMMED)
-        rare = _look_up(begun.dropna(subset="bucket"), tree.grams.rows, buckets)
-        rest = rare.groupBy("row").agg(*(F.sum(name).alias(f"more_{name}") for name in _SUMMED))
+        begun = _score_in_place(docs, tree.depth, sieve, _commonest(tree.grams), buckets)
+        begun = steps.store(begun, rare=F.sum("records"))
+        rows = begun.rows.dropna(subset="row").select("row", "doc_id", "n_tokens", *_SUMMED)
+        row_buckets = (begun.measures["rare"] or 0) // _grams_at_once(docs) + 1
+        rest = _per_row(_look_up(begun.rows.dropna(subset="bucket"), tree.grams.rows, buckets, row_buckets))
         known, log_count, weight = (F.col(name) + F.coalesce(f"more_{name}", F.lit(0.0)) for name in _SUMMED)
         base = log_count - F.col("n_tokens") * math.log10(tree.tokens + tree.vocabulary + 1)
         scored = rows.join(rest.hint("merge"), "row", "left").select(
@@ -146,7 +160,9 @@ def _tallied(counts: np.ndarray | None = None, **columns: np.ndarray) -> list[np
     """The distinct rows of some columns, and last the sum of their `counts`, which are 1 by default."""
     rows = pa.table(columns if counts is None else {**columns, "count": counts})
     total = ([], "count_all") if counts is None else ("count", "sum")
-    return [values.to_numpy() for values in rows.group_by(list(columns), use_threads=False).aggregate([total])]
+    return [
+        values.to_numpy() for values in rows.group_by(list(columns), use_threads=False).aggregate([total])
+    ]
 
 
 def _word_counts(texts: DataFrame) -> DataFrame:
@@ -162,11 +178,12 @@ def _word_counts(texts: DataFrame) -> DataFrame:
     return counts.withColumns({"context": nothing, "suffix": nothing, "length": F.lit(1)})
 
 
-def _counted_in_packs(texts: DataFrame, length: int, shorter: Broadcast, buckets: int) -> DataFrame:
+def _counted_in_packs(texts: DataFrame, length: int, shorter: Broadcast, buckets: range) -> DataFrame:
     """Partial counts of the n-grams of a `length`, given a sieve of the next `shorter` with contexts marked.
 
     An n-gram is no more frequent than its context or its suffix, so it is counted only if both may be.
     However common it is, it leaves a task once per batch of n-grams, so the buckets fill evenly.
+    Of all buckets below the end of their range, only those in it are counted.
     """
     at_once = _grams_at_once(texts)
 
@@ -177,13 +194,14 @@ def _counted_in_packs(texts: DataFrame, length: int, shorter: Broadcast, buckets
         grams.keep_extensible()
         grams.keep(may_hold(shorter.value, grams.keys[grams.places - 1], marked=True))
         grams.keep(may_hold(shorter.value, grams.keys[grams.places]))
-        return grams.keys[np.stack([grams.places - 1, grams.places])]
+        both = grams.keys[np.stack([grams.places - 1, grams.places])]
+        return both.compress(bucket_of(gram_keys(*both), buckets.step) == buckets.start, axis=1)
 
     def flushed(waiting: list[np.ndarray]) -> list[pa.RecordBatch]:
         contexts, suffixes = np.hstack(waiting)
         waiting.clear()
         contexts, suffixes, counts = _tallied(context=contexts, suffix=suffixes)
-        homes = bucket_of(gram_keys(contexts, suffixes), buckets)
+        homes = bucket_of(gram_keys(contexts, suffixes), buckets.stop)
         return packed(homes, contexts, contexts=contexts, suffixes=suffixes, counts=counts).to_batches()
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -195,7 +213,9 @@ def _counted_in_packs(texts: DataFrame, length: int, shorter: Broadcast, buckets
         if waiting:
             yield from flushed(waiting)
 
-    return texts.mapInArrow(count, "bucket long, records long, contexts binary, suffixes binary, counts binary")
+    return texts.mapInArrow(
+        count, "bucket long, records long, contexts binary, suffixes binary, counts binary"
+    )
 
 
 def _frequent_grams(packs: DataFrame, length: int, min_count: int) -> DataFrame:
@@ -230,7 +250,9 @@ def _candidates(symbols: DataFrame) -> DataFrame:
     share, parent_share = F.col("share"), F.col("parent_share")
     rest = 1 - F.sum(share)
     backoff = rest / (1 - F.sum(parent_share))
-    return symbols.groupBy(F.col("context").alias("key"), "parent", (F.col("length") - 1).alias("length")).agg(
+    return symbols.groupBy(
+        F.col("context").alias("key"), "parent", (F.col("length") - 1).alias("length")
+    ).agg(
         F.max("total").alias("count"),
         count_rows().alias("symbols"),
         (F.sum(share * F.ln(share / parent_share)) + rest * F.ln(backoff)).alias("divergence"),
@@ -279,7 +301,7 @@ def _commonest(grams: Pinned) -> Broadcast:
 def _score_in_place(
     docs: DataFrame, depth: int, sieve: Broadcast, commonest: Broadcast, buckets: int
 ) -> DataFrame:
-    """Two kinds of rows: each text's number `row` with its common n-grams added up, and packs of the others."""
+    """Two kinds of rows: each text's `row` with its common n-grams added up, and packs of the others."""
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         index, values = pd.Index(commonest.value[0]), commonest.value[1]
@@ -288,7 +310,9 @@ def _score_in_place(
             keys, texts = map(np.concatenate, zip(*_suffix_walk(grams, depth, sieve.value)))
             entries = index.get_indexer(keys)
             sums = _sums(values, entries, texts, batch.num_rows)
-            begun = pa.table({"row": batch["row"], "doc_id": batch["doc_id"], "n_tokens": grams.sizes, **sums})
+            begun = pa.table(
+                {"row": batch["row"], "doc_id": batch["doc_id"], "n_tokens": grams.sizes, **sums}
+            )
             keys, rows = keys[entries < 0], batch["row"].to_numpy()[texts[entries < 0]]
             packs = packed(bucket_of(keys, buckets), rows, keys=keys, rows=rows)
             yield from pa.concat_tables([begun, packs], promote_options="default").to_batches()
@@ -300,9 +324,11 @@ def _score_in_place(
     return texts.mapInArrow(score, f"{own}, bucket long, records long, keys binary, rows binary")
 
 
-def _look_up(packs: DataFrame, grams: DataFrame, buckets: int) -> DataFrame:
-    """Partial sums per `row`. A bucket that is asked more than a task can hold is copied to several lanes."""
-    loads = store(packs.groupBy("bucket").agg(divide_up(F.sum("records"), _grams_at_once(packs)).alias("lanes")))
+def _look_up(packs: DataFrame, grams: DataFrame, buckets: int, row_buckets: int) -> DataFrame:
+    """Packs of partial sums per text. A bucket that is asked more than a task can hold gets several lanes."""
+    loads = store(
+        packs.groupBy("bucket").agg(divide_up(F.sum("records"), _grams_at_once(packs)).alias("lanes"))
+    )
     asked = lookup(packs.select("bucket", "keys", "rows"), loads, ["bucket"])
     held = lookup(grams.withColumn("bucket", F.pmod("key", F.lit(buckets))), loads, ["bucket"])
     asked = asked.select("bucket", F.pmod(F.xxhash64("rows"), "lanes").alias("lane"), "keys", "rows")
@@ -312,10 +338,24 @@ def _look_up(packs: DataFrame, grams: DataFrame, buckets: int) -> DataFrame:
     def answer(questions: pa.Table, bucket: pa.Table) -> pa.Table:
         entries = pd.Index(bucket["key"].to_numpy()).get_indexer(unpacked(questions, "keys"))
         texts, rows = pd.factorize(unpacked(questions, "rows"))
-        return pa.table({"row": rows, **_sums(_values(bucket), entries, texts, len(rows))})
+        sums = _sums(_values(bucket), entries, texts, len(rows))
+        return packed(bucket_of(gram_keys(rows, rows), row_buckets), rows, rows=rows, **sums)
 
     lanes = asked.groupBy("bucket", "lane").cogroup(held.groupBy("home", "lane"))
-    return lanes.applyInArrow(answer, f"row long, {_SUMS}")
+    columns = ", ".join(f"{name} binary" for name in ("rows", *_SUMMED))
+    return lanes.applyInArrow(answer, f"bucket long, records long, {columns}")
+
+
+def _per_row(packs: DataFrame) -> DataFrame:
+    """Each text's `row` with the totals of its partial sums, whose names get the prefix `more_`."""
+
+    def add_up(bucket: pa.Table) -> pa.Table:
+        texts, rows = pd.factorize(unpacked(bucket, "rows"))
+        sums = {f"more_{name}": np.bincount(texts, unpacked(bucket, name).view(float)) for name in _SUMMED}
+        return pa.table({"row": rows, **sums})
+
+    totals = ", ".join(f"more_{name} double" for name in _SUMMED)
+    return packs.groupBy("bucket").applyInArrow(add_up, f"row long, {totals}")
 
 
 def _values(entries: pa.Table) -> np.ndarray:
