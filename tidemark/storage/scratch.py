@@ -114,7 +114,7 @@ class Steps:
         return _written(rows, self._draft.location / uuid.uuid4().hex, measures, **_TIGHT)
 
     def store_summary(self, rows: DataFrame, **measures: Column) -> Pinned:
-        """Store an aggregate of far more rows, and have Spark remove their shuffle files at once."""
+        """Store what a large shuffle boils down to, and have Spark remove the shuffle's files at once."""
         with tuning.applied(rows.sparkSession, _REMOVE_SHUFFLE_FILES):
             return self.store(rows, **measures)
 
