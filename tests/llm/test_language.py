@@ -1,12 +1,17 @@
 """Language identification by held-out accuracy, on made-up languages with a shared alphabet."""
 
+import math
 import random
+from dataclasses import replace
+from itertools import product
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from tests.llm.corpus import documents, with_clashes
 from tests.support import frame, tuples
+from tidemark.llm import language
 from tidemark.llm.language import Training, identify_language, keep_identified, train_language_model
 
 SYLLABLES = {"aa": "ka ti ro me su".split(), "bb": "ak it or em us".split(), "cc": "kor tim res mau".split()}
@@ -72,3 +77,31 @@ def test_without_labels_nothing_is_known_and_one_row_is_enough(spark):
         assert tuples(
             identify_language(docs, train_language_model(labelled(spark, rows))), "lang_pred", "score"
         ) == [expected]
+
+
+def test_a_tie_goes_to_the_language_that_sorts_first(spark, model):
+    undecided = replace(model, weights=np.zeros_like(model.weights))
+    found = identify_language(documents(spark, [(1, "kor tim")]), undecided)
+    assert tuples(found, "lang_pred", "score") == [("aa", pytest.approx(1 / 3))]
+
+
+def test_one_learner_follows_the_regularised_leader_coordinate_by_coordinate(spark):
+    dice, settings = random.Random(10), Training(learners=1, epochs=1)
+    rows = [(place % 2, place, dice.sample(range(6), 3), [0.5, 0.25, 0.75]) for place in range(40)]
+    sample = frame(spark, rows, "label int, place int, present array<int>, values array<float>")
+    pull, squares = np.zeros((6, 2)), np.zeros((6, 2))
+
+    def weight(at):
+        shrunk = math.copysign(max(abs(pull[at]) - settings.l1, 0), -pull[at])
+        return shrunk / ((settings.smoothing + math.sqrt(squares[at])) / settings.rate + settings.l2)
+
+    for label, _, present, values in tuples(sample.orderBy(F.xxhash64("label", "place", F.lit(0)))):
+        odds = [math.exp(sum(x * weight((at, lang)) for at, x in zip(present, values))) for lang in (0, 1)]
+        for (feature, value), lang in product(zip(present, values), (0, 1)):
+            at, gradient = (feature, lang), value * (odds[lang] / sum(odds) - (lang == label))
+            step = (math.sqrt(squares[at] + gradient**2) - math.sqrt(squares[at])) / settings.rate
+            pull[at] += gradient - step * weight(at)
+            squares[at] += gradient**2
+    features, weights = language._fit(sample, 2, settings)
+    assert features.tolist() == list(range(6))
+    assert np.allclose(weights, [[weight((at, lang)) for lang in (0, 1)] for at in range(6)], atol=1e-4)

@@ -75,3 +75,21 @@ def test_repeated_rows_are_taken_as_often_as_planned(spark):
 def test_no_documents_give_no_plan(spark):
     docs = documents(spark, [])
     assert plan_curriculum(docs, queries.rising_schedules(docs)).isEmpty()
+
+
+def test_positions_equal_those_of_stepping_through_time(spark):
+    curves = {"early": [3.0, 0.5, 0.0], "late": [0.0, 1.0, 1.0, 4.0]}
+    docs = documents(spark, [(number, list(curves)[number % 2], "w " * 10) for number in range(100)])
+    plan = plan_curriculum(docs, schedules(spark, curves.items()), Budget(share=1.2, max_repeats=2))
+    moments = (np.arange(100_000) + 0.5) / 100_000
+    rates = {name: np.interp(moments, np.linspace(0, 1, len(curve)), curve) for name, curve in curves.items()}
+    words_per_weight = 1200 / sum(rate.sum() for rate in rates.values())
+    for name, rate in rates.items():
+        owed, due = 0, []
+        for moment, weight in zip(moments, rate):
+            owed += weight * words_per_weight
+            if owed >= 5:
+                owed -= 10
+                due.append(moment)
+        found = tuples(plan.where(f"source = '{name}'").selectExpr("explode(positions)"))
+        assert sorted(position for (position,) in found) == pytest.approx(due, abs=1e-4)

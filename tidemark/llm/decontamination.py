@@ -42,7 +42,9 @@ def find_items(docs: DataFrame, items: DataFrame, containment: Containment = Con
     Returns `doc_id`, `item_id` and `containment`, the share of the item's shingles that was found.
     Words are runs of letters, marks and digits, lower-cased. An item shorter than a shingle must occur
     whole. Texts without words and rows without an id match nothing. Rows that share an id give one
-    pair, with their highest share. Other columns are ignored.
+    pair, with their highest share. Other columns are ignored, texts may have any length, and no rows give none.
+
+    Beware of items of a word or two: "The" is held by nearly every English document.
     """
     texts = docs.select("doc_id", "text").where(F.col("doc_id").isNotNull())
     shingled = store(_shingled_items(items, containment), widths=F.collect_set("width"))
