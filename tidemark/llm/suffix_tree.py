@@ -42,11 +42,12 @@ _ENTRY_BYTES = 8 * (1 + len(_SUMMED))
 _BINS_PER_DOUBLING = 8
 
 # The n-grams that a task holds at once, and the entries of the tree that it looks them up in.
-_GRAMS_AT_ONCE = 2_000_000
+_GRAMS_AT_ONCE = 1_000_000
 _ENTRIES_PER_BUCKET = 400_000
 
-# Few words are rare, so hardly a pair is ruled out. Counting half at a time halves their shuffle files.
-_WAVES_FOR_PAIRS = 2
+# The two largest shuffles, those of all pairs of tokens and of all rare n-grams, are done half at a time,
+# which halves the disk that they need.
+_WAVES = 2
 
 
 @dataclass(frozen=True)
@@ -99,7 +100,7 @@ def grow_tree(docs: DataFrame, growth: Growth = Growth()) -> SuffixTree:
         is_context = F.max("count") >= growth.min_context
         for length in range(2, growth.depth + 2):
             shorter = _for_tasks(Sieve.of(frequent[-1].rows, frequent[-1].count, steps, is_context))
-            waves = _WAVES_FOR_PAIRS if length == 2 else 1
+            waves = _WAVES if length == 2 else 1
             buckets = (tokens // _grams_at_once(texts) // waves + 1) * waves
             packs = (
                 _counted_in_packs(texts, length, shorter, range(wave, buckets, waves))
@@ -112,9 +113,8 @@ def grow_tree(docs: DataFrame, growth: Growth = Growth()) -> SuffixTree:
         grams = reduce(DataFrame.unionByName, (level.rows for level in frequent))
         symbols = _symbols(grams, tokens + words.count + 1, growth, steps)
         nodes = store(_retained(steps.store(_candidates(symbols)).rows, growth))
-        return SuffixTree(
-            nodes.rows, store(_weights(words.rows, symbols, nodes)), tokens, words.count, growth.depth
-        )
+        weights = steps.store_summary(_weights(words.rows, symbols, nodes))
+        return SuffixTree(nodes.rows, store(weights.rows), tokens, words.count, growth.depth)
 
 
 def score_documents(docs: DataFrame, tree: SuffixTree) -> DataFrame:
@@ -135,7 +135,11 @@ def score_documents(docs: DataFrame, tree: SuffixTree) -> DataFrame:
         begun = steps.store(begun, rare=F.sum("records"))
         rows = begun.rows.dropna(subset="row").select("row", "doc_id", "n_tokens", *_SUMMED)
         row_buckets = (begun.measures["rare"] or 0) // _grams_at_once(docs) + 1
-        rest = _per_row(_look_up(begun.rows.dropna(subset="bucket"), tree.grams.rows, buckets, row_buckets))
+        waves = (begun.rows.where(F.col("bucket") % _WAVES == wave) for wave in range(min(_WAVES, buckets)))
+        answers = [
+            steps.store_summary(_look_up(asked, tree.grams.rows, buckets, row_buckets)) for asked in waves
+        ]
+        rest = _per_row(reduce(DataFrame.union, (part.rows for part in answers)))
         known, log_count, weight = (F.col(name) + F.coalesce(f"more_{name}", F.lit(0.0)) for name in _SUMMED)
         base = log_count - F.col("n_tokens") * math.log10(tree.tokens + tree.vocabulary + 1)
         scored = rows.join(rest.hint("merge"), "row", "left").select(
@@ -239,10 +243,11 @@ def _symbols(grams: DataFrame, root_total: int, growth: Growth, steps: Steps) ->
     )
     share = (F.col("count") - growth.discount) / F.col("total")
     longer = grams.where(F.col("length") > 1)
-    symbols = steps.store(lookup(longer, steps.store(contexts), ["context"]).withColumn("share", share)).rows
+    in_context = lookup(longer, steps.store(contexts), ["context"])
+    symbols = steps.store_summary(in_context.withColumn("share", share)).rows
     at_root = grams.where(F.col("length") == 1).select("key", (F.col("count") + 1) / root_total)
     inherited = symbols.select("key", "share").union(at_root).toDF("suffix", "parent_share")
-    return steps.store(lookup(symbols, steps.store(inherited), ["suffix"])).rows
+    return steps.store_summary(lookup(symbols, steps.store(inherited), ["suffix"])).rows
 
 
 def _candidates(symbols: DataFrame) -> DataFrame:
