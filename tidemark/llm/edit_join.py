@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from tidemark import tuning
 from tidemark.functions.columns import compute_once, count_rows, divide_up
 from tidemark.llm.edit_distance import is_within
-from tidemark.llm.segments import Tolerance, probes, with_segment_keys
+from tidemark.llm.segments import Tolerance, key_by_length, probes, with_segment_keys
 from tidemark.llm.sieve import Sieve
 from tidemark.operators.joins import lookup, sized, tiled_join
 from tidemark.storage.scratch import Pinned, Steps
@@ -62,7 +62,9 @@ def near_repeats(lines: DataFrame, tolerance: Tolerance, steps: Steps) -> DataFr
 
     found, matches = [stored.rows.limit(0)], is_within(F.col("line"), F.col("other"), F.col("edits"))
     for paired in (with_firsts, with_some, with_all):
-        named = paired(owners).select("x.*", F.col("y.id").alias("other_id"), _allowed(tolerance).alias("edits"))
+        named = paired(owners).select(
+            "x.*", F.col("y.id").alias("other_id"), _allowed(tolerance).alias("edits")
+        )
         if (pairs := steps.store(named.distinct())).count:
             settled = steps.store(_verified(pairs, texts, matches))
             owners = owners.join(sized(settled.select("id")), F.col("x.id") == F.col("id"), "left_anti")
@@ -94,17 +96,27 @@ def _shared_keys(lines: Pinned, tolerance: Tolerance, steps: Steps) -> tuple[Dat
     # A line finds its own segments in the sieve. They matter only if a second line owns them too.
     is_own = F.array_contains("keys", F.col("key"))
     hits = (segments.sift(part, is_own).select(index.columns) for part in probes(lines.rows, tolerance))
-    held = steps.store(reduce(DataFrame.unionByName, hits))
-    owned = steps.store(Sieve.of(held.rows.select("key"), held.count, steps).sift(index))
-    return owned.rows, steps.store(Sieve.of(owned.rows.select("key"), owned.count, steps).sift(held.rows)).rows
+    held = steps.store(reduce(DataFrame.unionByName, hits).withColumn("key", key_by_length(0, tolerance)))
+    # Few probes are left, so now their keys can say closely how long a line is.
+    near_lengths = F.array(*(key_by_length(step, tolerance) for step in (-1, 0, 1)))
+    asked = Sieve.of(held.rows.select("key"), held.count, steps)
+    owned = steps.store(asked.sift(index.withColumn("key", F.explode(near_lengths))))
+    return owned.rows, steps.store(
+        Sieve.of(owned.rows.select("key"), owned.count, steps).sift(held.rows)
+    ).rows
 
 
 def _members(owned: DataFrame, held: DataFrame, steps: Steps) -> DataFrame:
     """Per `family` in which an owner comes after a holder: its `size`, its `first` holder, and its lines."""
-    families = held.select("key", "id").distinct().groupBy("key").agg(F.bit_xor(F.xxhash64("id")).alias("family"))
     roles = owned.withColumn("owns", F.lit(True)).unionByName(held.withColumn("owns", F.lit(False)))
-    members = steps.store(lookup(roles, steps.store(families), ["key"]).drop("key").distinct()).rows
-    own, owns = F.struct(*_DESCRIBED), F.col("owns")
+    roles, owns = steps.store_summary(roles.distinct()).rows, F.col("owns")
+    keys = roles.groupBy("key").agg(
+        F.bit_xor(F.when(~owns, F.xxhash64("id"))).alias("family"),
+        (F.max(owns) & (F.min("id") < F.max("id"))).alias("is_shared"),
+    )
+    families = steps.store_summary(keys.where("is_shared").drop("is_shared").dropna())
+    members = steps.store(lookup(roles, families, ["key"]).drop("key").distinct()).rows
+    own = F.struct(*_DESCRIBED)
     summaries = members.groupBy("family").agg(
         F.count_if(~owns).alias("size"),
         F.min(F.when(~owns, own)).alias("first"),
@@ -112,7 +124,7 @@ def _members(owned: DataFrame, held: DataFrame, steps: Steps) -> DataFrame:
     )
     worthwhile = summaries.where(_place(F.col("first")) < _place(F.col("last"))).drop("last")
     described = members.select("family", "owns", own.alias("own"))
-    return steps.store(lookup(described, steps.store(worthwhile), ["family"])).rows
+    return steps.store(lookup(described, steps.store_summary(worthwhile), ["family"])).rows
 
 
 def _place(line: Column) -> Column:
@@ -132,14 +144,18 @@ def _only(texts: DataFrame, ids: DataFrame, steps: Steps) -> DataFrame:
     return texts.join(sized(steps.store(ids.distinct())), "id", "left_semi")
 
 
-def _in_tiles(owners: DataFrame, holders: DataFrame, texts: Pinned, tolerance: Tolerance, steps: Steps) -> DataFrame:
+def _in_tiles(
+    owners: DataFrame, holders: DataFrame, texts: Pinned, tolerance: Tolerance, steps: Steps
+) -> DataFrame:
     """The pairs of an owner `x` and a holder `y` of one family that their lengths and parities allow."""
     holders = lookup(holders, steps.store(owners.select("family").distinct()), ["family"], "left_semi")
     needed = _only(texts.rows, owners.select("x.id").union(holders.select("y.id")), steps)
     parities = steps.store(gram_parities(needed))
 
     def side(rows: DataFrame, name: str) -> DataFrame:
-        own = lookup(rows.withColumn("id", F.col(name)["id"]), parities.renamed("id", f"{name}_parity"), ["id"])
+        own = lookup(
+            rows.withColumn("id", F.col(name)["id"]), parities.renamed("id", f"{name}_parity"), ["id"]
+        )
         return steps.store(own.drop("id", "size")).rows
 
     is_near = fewest_edits(F.col("x_parity"), F.col("y_parity")) <= _allowed(tolerance)

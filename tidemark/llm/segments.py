@@ -41,7 +41,9 @@ class Tolerance:
 def with_segment_keys(lines: DataFrame, tolerance: Tolerance) -> DataFrame:
     """Add the distinct `keys` of the segments of each `line`, whose `length` is given."""
     length, edits = F.col("length"), tolerance.edits(F.col("length"))
-    numbered = F.transform(F.sequence(F.lit(0), edits), lambda number: _numbered_key(length, edits, number, 0))
+    numbered = F.transform(
+        F.sequence(F.lit(0), edits), lambda number: _numbered_key(length, edits, number, 0)
+    )
 
     def anchored_key(segment: Column) -> Column:
         anchor = _to_anchor(segment, tolerance) + 1
@@ -59,6 +61,15 @@ def probes(lines: DataFrame, tolerance: Tolerance) -> list[DataFrame]:
     return [_numbered_probes(lines, tolerance), _anchored_probes(lines, tolerance)]
 
 
+def key_by_length(step: int, tolerance: Tolerance) -> Column:
+    """The `key` for the class of lengths `step` above the line's own. Those of two matches are neighbours.
+
+    Only low bits change, so a sieve finds all such keys of a segment in the same word.
+    """
+    length_class = F.floor(F.ln("length") * tolerance.chars_per_edit) + step
+    return F.col("key").bitwiseXOR(F.shiftrightunsigned(F.xxhash64(length_class), 40))
+
+
 def _numbered_key(length: Column, edits: Column, number: Column, shift: Column | int) -> Column:
     start, end = (divide(length.cast("long") * cut, edits + 1).cast("int") for cut in (number, number + 1))
     return F.xxhash64(length, number, F.substr("line", start + shift + 1, end - start))
@@ -74,7 +85,9 @@ def _numbered_probes(lines: DataFrame, tolerance: Tolerance) -> DataFrame:
     short = lines.where(tolerance.edits(length - _FEW_EDITS) <= _FEW_EDITS)
     lengths = short.withColumn("shorter", F.explode(F.sequence(F.lit(-_FEW_EDITS), F.lit(_FEW_EDITS))))
     lengths = lengths.where(edits.between(1, _FEW_EDITS) & (F.abs(shorter) <= edits))
-    shifts = F.sequence(F.greatest(-number, shorter - edits + number), F.least(number, shorter + edits - number))
+    shifts = F.sequence(
+        F.greatest(-number, shorter - edits + number), F.least(number, shorter + edits - number)
+    )
     placed = lengths.withColumn("number", F.explode(F.sequence(F.lit(0), edits)))
     key = _numbered_key(length - shorter, edits, number, F.col("shift"))
     return placed.withColumn("shift", F.explode(shifts)).select(*lines.columns, key.alias("key"))
@@ -115,6 +128,8 @@ def _anchored_probes(lines: DataFrame, tolerance: Tolerance) -> DataFrame:
     fewest, most = (tolerance.edits(length + sign * tolerance.edits(length)) for sign in (-1, 1))
     banded = _in_bands(lines.where(most > _FEW_EDITS), F.sequence(_band(fewest), _band(most)), tolerance)
     every_place = F.sequence(F.lit(1), F.length(content) - F.col("width") + 1)
-    placed = banded.withColumn("content", F.col("line").cast("binary")).withColumn("place", F.explode(every_place))
+    placed = banded.withColumn("content", F.col("line").cast("binary")).withColumn(
+        "place", F.explode(every_place)
+    )
     anchors = placed.where(_to_anchor(_gram(content, place).cast("string"), tolerance) == 0)
     return anchors.select(*lines.columns, F.xxhash64("band", _gram(content, place)).alias("key"))
