@@ -5,7 +5,8 @@
 2. The lines that hold a key are a *family*. A passage that many lines share has many keys but one family.
 3. An owner is verified against the first line of each of its families, then against a few more, and only
    then against all. It leaves at its first match, so near copies take linear work however many they are.
-4. In that last step, pairs meet in tiles of bounded size, under a bound that needs no text.
+4. Only pairs that pass a bound on their trigrams fetch their texts. In the last step they meet in tiles
+   of bounded size, and that bound is part of the join.
 """
 
 from __future__ import annotations
@@ -42,6 +43,7 @@ def near_repeats(lines: DataFrame, tolerance: Tolerance, steps: Steps) -> DataFr
     stored = steps.store(keyed.withColumn("id", F.monotonically_increasing_id()), keys=F.sum(F.size("keys")))
     members = _members(*_shared_keys(stored, tolerance, steps), steps)
     texts = steps.store(_only(stored.rows.select("id", "line"), members.select("own.id"), steps))
+    parities = steps.store_summary(gram_parities(texts.rows))
     owners = members.where("owns").select("family", "size", "first", F.col("own").alias("x"))
     holders = members.where(~F.col("owns") & (F.col("own") != F.col("first")))
     holders = holders.select("family", "size", F.col("own").alias("y"))
@@ -58,14 +60,14 @@ def near_repeats(lines: DataFrame, tolerance: Tolerance, steps: Steps) -> DataFr
         crowded = steps.store(waiting.where(F.col("size") > few))
         if not crowded.count:
             return with_firsts(crowded.rows)
-        return _in_tiles(crowded.rows.drop("first"), holders.where(~is_drawn), texts, tolerance, steps)
+        return _in_tiles(crowded.rows.drop("first"), holders.where(~is_drawn), parities, tolerance, steps)
 
     found, matches = [stored.rows.limit(0)], is_within(F.col("line"), F.col("other"), F.col("edits"))
     for paired in (with_firsts, with_some, with_all):
         named = paired(owners).select(
             "x.*", F.col("y.id").alias("other_id"), _allowed(tolerance).alias("edits")
         )
-        if (pairs := steps.store(named.distinct())).count:
+        if (pairs := _close_by_parity(steps.store(named.distinct()), parities, steps)).count:
             settled = steps.store(_verified(pairs, texts, matches))
             owners = owners.join(sized(settled.select("id")), F.col("x.id") == F.col("id"), "left_anti")
             found.append(settled.rows)
@@ -144,13 +146,22 @@ def _only(texts: DataFrame, ids: DataFrame, steps: Steps) -> DataFrame:
     return texts.join(sized(steps.store(ids.distinct())), "id", "left_semi")
 
 
+def _close_by_parity(pairs: Pinned, parities: Pinned, steps: Steps) -> Pinned:
+    """The pairs of an `id` and an `other_id` whose parities allow their `edits`."""
+    if not pairs.count:
+        return pairs
+    own = lookup(pairs.rows, parities.renamed("other_id", "other"), ["other_id"])
+    close = lookup(
+        own, parities, ["id"], where=fewest_edits(F.col("parity"), F.col("other")) <= F.col("edits")
+    )
+    return steps.store_summary(close.drop("parity", "other"))
+
+
 def _in_tiles(
-    owners: DataFrame, holders: DataFrame, texts: Pinned, tolerance: Tolerance, steps: Steps
+    owners: DataFrame, holders: DataFrame, parities: Pinned, tolerance: Tolerance, steps: Steps
 ) -> DataFrame:
     """The pairs of an owner `x` and a holder `y` of one family that their lengths and parities allow."""
     holders = lookup(holders, steps.store(owners.select("family").distinct()), ["family"], "left_semi")
-    needed = _only(texts.rows, owners.select("x.id").union(holders.select("y.id")), steps)
-    parities = steps.store(gram_parities(needed))
 
     def side(rows: DataFrame, name: str) -> DataFrame:
         own = lookup(
