@@ -18,7 +18,7 @@ from tidemark.functions.columns import divide
 _WORD_BITS = 62
 _FULL_WORD = 2**_WORD_BITS - 1
 
-_PIECE, _LANDMARK = 64, 10
+_PIECE, _LANDMARK, _SNIPPET = 64, 10, 7
 
 # From the bits of the diagonals (first, count) on which a column's letters match, the number of
 # columns, the diagonals above the main one, the band's width, the last cell's diagonal and a limit.
@@ -42,12 +42,15 @@ def banded_distance(one: Column, other: Column, band: Column | int) -> Column:
 
 
 def is_within(one: Column, other: Column, edits: Column) -> Column:
-    """Whether two texts are at most `edits` apart. Only those that two cheap bounds leave open are walked."""
-    # One edit spoils two words at most.
+    """Whether two texts are at most `edits` apart. Only those that cheaper bounds leave open are walked."""
+    # One edit spoils two words at most, and one snippet.
     lost_words = F.size(F.array_except(F.split(one, " "), F.split(other, " ")))
+    snippets = F.regexp_extract_all(one, F.lit(f"(?s).{{{_SNIPPET}}}"), 0)
+    lost_snippets = F.size(F.filter(snippets, lambda snippet: ~other.contains(snippet)))
     return (
         F.when(lost_words > 2 * edits, False)
         .when(piecewise_distance(one, other) <= edits, True)
+        .when(lost_snippets > edits, False)
         .otherwise(banded_distance(one, other, edits) <= edits)
     )
 
