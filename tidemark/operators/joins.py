@@ -3,10 +3,11 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Sequence
+from collections.abc import Callable, Iterator, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import BinaryType, DatetimeType, DecimalType, IntegralType, StringType, StructType
 
 from tidemark import tuning
 from tidemark.functions.columns import column, count_rows, divide, divide_up
@@ -19,6 +20,8 @@ _PIECES_PER_TASK = 4
 # Looking at a pair is about this many times cheaper than shuffling a row.
 _PAIRS_PER_TASK_ROW = 100
 
+_EXACT_TYPES = (IntegralType, DecimalType, DatetimeType, StringType, BinaryType)
+
 _ROWS_PER_BUCKET = 128
 _BUCKETS_PER_STRETCH = 4096
 _BUCKET_NUMBER_BYTES = 16
@@ -79,9 +82,11 @@ def salted_join(
         joined = frame.join(F.broadcast(hot), _record(on) == F.col("_key"), "left")
         return joined.withColumn("_ways", F.coalesce("_ways", F.lit(1))).drop("_key")
 
-    # Unlike a random salt, the input partition is the same again when a task is retried.
-    origins = rows.withColumn("_salt", F.spark_partition_id())
-    salted = with_ways(origins).withColumn("_salt", F.col("_salt") % F.col("_ways"))
+    # Unlike a random salt, a row's input partition and values are the same again when a task is retried.
+    # The first spreads copies of one row, and the second a key that lies in one partition.
+    origins, ways = rows.withColumn("_salt", F.spark_partition_id()), F.col("_ways")
+    salt = F.pmod(F.hash("_salt", *_repeatable_values(rows.schema, column)), ways)
+    salted = with_ways(origins).withColumn("_salt", F.when(ways > 1, salt).otherwise(0))
     every_salt = F.explode(F.sequence(F.lit(0), F.col("_ways") - 1))
     copied = with_ways(side).withColumn("_salt", every_salt).hint("merge")
     joined = _join(salted.drop("_ways"), copied.drop("_ways"), [*on, "_salt"], how, where)
@@ -214,6 +219,15 @@ def _record(names: Sequence[str]) -> Column:
     return F.struct(*map(column, names))
 
 
+def _repeatable_values(fields: StructType, named: Callable[[str], Column]) -> Iterator[Column]:
+    """All values but floats and collections, which may be sums or lists that depend on the order of rows."""
+    for field in fields:
+        if isinstance(field.dataType, StructType):
+            yield from _repeatable_values(field.dataType, named(field.name).getField)
+        elif isinstance(field.dataType, _EXACT_TYPES):
+            yield named(field.name)
+
+
 def _join(
     rows: DataFrame, side: DataFrame, on: Sequence[str], how: str, where: Column | None
 ) -> DataFrame:
