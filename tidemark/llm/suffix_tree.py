@@ -108,7 +108,7 @@ def grow_tree(docs: DataFrame, growth: Growth = Growth()) -> SuffixTree:
             )
             parts = [steps.store_summary(_frequent_grams(part, length, growth.min_symbol)) for part in packs]
             frequent.append(measure(reduce(DataFrame.union, (part.rows for part in parts))))
-            shorter.unpersist()
+            shorter.destroy()
 
         grams = reduce(DataFrame.unionByName, (level.rows for level in frequent))
         symbols = _symbols(grams, tokens + words.count + 1, growth, steps)
@@ -131,8 +131,12 @@ def score_documents(docs: DataFrame, tree: SuffixTree) -> DataFrame:
     with Steps(docs.sparkSession) as steps:
         sieve = _for_tasks(Sieve.of(tree.grams.rows, tree.grams.count, steps))
         buckets = tree.grams.count // min(_ENTRIES_PER_BUCKET, _grams_at_once(docs)) + 1
-        begun = _score_in_place(docs, tree.depth, sieve, _commonest(tree.grams), buckets)
+        commonest = _commonest(tree.grams)
+        begun = _score_in_place(docs, tree.depth, sieve, commonest, buckets)
         begun = steps.store(begun, rare=F.sum("records"))
+        # Every executor keeps a file per broadcast, and nothing that is stored can need these again.
+        sieve.destroy()
+        commonest.destroy()
         rows = begun.rows.dropna(subset="row").select("row", "doc_id", "n_tokens", *_SUMMED)
         row_buckets = (begun.measures["rare"] or 0) // _grams_at_once(docs) + 1
         waves = (begun.rows.where(F.col("bucket") % _WAVES == wave) for wave in range(min(_WAVES, buckets)))
