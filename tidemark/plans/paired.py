@@ -11,16 +11,18 @@ from pyspark.sql import functions as F
 from tidemark.functions.columns import column
 from tidemark.functions.positions import Order, Position
 from tidemark.operators.chunking import cut_chunk
-from tidemark.operators.joins import lookup, narrowed
+from tidemark.operators.joins import lookup
 from tidemark.plans.delivery import Delivery
 from tidemark.sinks.base import Target
 from tidemark.storage.batches import Batches
 from tidemark.storage.formats import PARQUET
+from tidemark.storage.key_index import KeyIndex
 from tidemark.storage.ledger import Commit, Ledger, next_run_seq
 from tidemark.storage.locations import Draft, Location
 from tidemark.storage.scratch import Pinned, pin, store
 
 _PARTNER = "_partner"
+_IS_NEW = "_is_new"
 
 
 @dataclass(frozen=True)
@@ -38,8 +40,8 @@ class PairedJob:
     """Delivers each pair of a parent and a child once, in the launch that takes its later half.
 
     A parent is unique in `join_on`, and may have any number of children. Next to the pairs that it
-    completes, each launch stores its parents and the children that still wait for theirs. One commit
-    holds both offsets.
+    completes, each launch adds its parents to one index, and its children without a parent to another.
+    Later launches open only the buckets of their own keys. One commit holds both offsets.
     """
 
     job_id: str
@@ -62,7 +64,7 @@ class PairedJob:
         )
         delivery = Delivery(self.job_id, self.ledger, Target(self.root), previous, both)
         with Draft(self.root) as draft:
-            self._write(parents, children, draft, delivery.run_seq)
+            self._write(store(parents), store(children), draft, delivery.run_seq)
             return delivery.commit(draft, parent_count + child_count)
 
     def drain(self) -> None:
@@ -87,21 +89,31 @@ class PairedJob:
             return rows.limit(0), start and start.offset, 0
         return chunk.rows, chunk.end.offset, chunk.rows_in
 
-    def _write(self, parents: DataFrame, children: DataFrame, draft: Location, run_seq: int) -> None:
-        """Match the new and the waiting children. Of earlier parents, only the new children's are joined."""
-        key, child_key = self.parents.join_on, column(self.children.join_on)
-        PARQUET.write(parents.sortWithinPartitions(column(key)), draft / "parents")
-        parents, children = PARQUET.read([draft / "parents"]), store(children).rows
+    def _write(self, parents: Pinned, children: Pinned, draft: Location, run_seq: int) -> None:
+        """Match the new children with all parents, and the waiting children with the new parents.
+
+        A child stays in its index once it is matched, since no second parent will ask for its key.
+        """
+        key, child_key = self.parents.join_on, self.children.join_on
+        parent_index = KeyIndex(self.root, "parents", key, parents.rows.schema)
+        waiting_index = KeyIndex(self.root, "waiting", child_key, children.rows.schema)
+        candidates = parents.rows.withColumn(_IS_NEW, F.lit(True))
         if run_seq > 1:
-            wanted = pin(children.select(child_key.alias(key)).distinct())
-            parents = parents.unionByName(narrowed(Batches(self.root).read("parents", run_seq), wanted))
-            children = children.unionByName(PARQUET.read([self.root / (run_seq - 1) / "waiting"]))
-        known = store(parents.withColumn(_PARTNER, column(key)))
-        PARQUET.write(self._pairs(known, children, run_seq), draft / "pairs")
-        unmatched = lookup(
-            children.withColumn(_PARTNER, child_key), known.select(_PARTNER), [_PARTNER], "left_anti"
-        )
-        PARQUET.write(unmatched.where(F.col(_PARTNER).isNotNull()).drop(_PARTNER), draft / "waiting")
+            wanted = pin(children.rows.select(column(child_key).alias(key)).distinct())
+            earlier = lookup(parent_index.near(wanted.rows, run_seq), wanted, [key], "left_semi")
+            candidates = candidates.unionByName(earlier.withColumn(_IS_NEW, F.lit(False)))
+        known = store(candidates.withColumn(_PARTNER, column(key)))
+        every, new = (known.reduced(rows.drop(_IS_NEW)) for rows in (known.rows, known.rows.where(_IS_NEW)))
+        pairs = self._pairs(every, children.rows, run_seq)
+        if run_seq > 1:
+            waiting = waiting_index.near(parents.rows.select(column(key)), run_seq)
+            pairs = pairs.unionByName(self._pairs(new, waiting, run_seq))
+        PARQUET.write(pairs, draft / "pairs")
+
+        keyed = children.rows.withColumn(_PARTNER, column(child_key))
+        unmatched = lookup(keyed, known.select(_PARTNER), [_PARTNER], "left_anti").drop(_PARTNER)
+        parent_index.write(parents, draft, run_seq)
+        waiting_index.write(children.reduced(unmatched), draft, run_seq)
 
     def _pairs(self, parents: DataFrame | Pinned, children: DataFrame, run_seq: int) -> DataFrame:
         joined = lookup(children.withColumn(_PARTNER, column(self.children.join_on)), parents, [_PARTNER])
