@@ -8,12 +8,18 @@ from pyspark.sql import functions as F
 from tests.llm.corpus import documents, edit_distance, prose, reworded
 from tests.support import bag, frame, plan_of, tuples
 from tidemark.llm import edit_join, lines
+from tidemark.llm.edit_batches import ON_ARRAYS
 from tidemark.llm.edit_distance import banded_distance, piecewise_distance
 from tidemark.storage import scratch
 
 LETTERS = "ab cé🌱"
 
 
+@pytest.fixture(params=[edit_join.NATIVE, ON_ARRAYS], ids=["native", "arrays"])
+def kernels(request):
+    return request.param
+
+
 def mistyped(dice, text, edits):
     for _ in range(edits):
         place = dice.randrange(len(text) + 1)
@@ -75,7 +81,7 @@ def test_parities_never_overstate_a_distance(spark):
 
 
 @pytest.mark.parametrize("tolerance", [lines.Tolerance(2, 6), lines.Tolerance(3, 4)], ids=str)
-def test_repeats_equal_those_of_all_pairs(spark, any_plan, tolerance):
+def test_repeats_equal_those_of_all_pairs(spark, any_plan, kernels, tolerance):
     dice = random.Random(1)
     bases = ["".join(dice.choices(LETTERS, k=length)) for length in (3, 5, 7, 11, 12, 13, 18, 25)]
 
@@ -100,10 +106,10 @@ def test_repeats_equal_those_of_all_pairs(spark, any_plan, tolerance):
         if any(match(text, earlier) for _, _, earlier in numbered[:place])
     }
     assert sum(not is_exact for _, _, is_exact in expected) > 20
-    assert set(tuples(lines.repeated_lines(documents(spark, rows), tolerance))) == expected
+    assert set(tuples(lines.repeated_lines(documents(spark, rows), tolerance, kernels))) == expected
 
 
-def test_the_edits_allowed_grow_with_the_length(spark):
+def test_the_edits_allowed_grow_with_the_length(spark, kernels):
     dice, rows, expected = random.Random(2), [], set()
     for length in (89, 90, 119, 120, 149, 150, 629, 3000):
         for letters in (LETTERS, "abcdefghé🌱"):
@@ -120,11 +126,11 @@ def test_the_edits_allowed_grow_with_the_length(spark):
                     rows.append((len(rows), "\n".join(pair)))
                     if not extra:
                         expected.add((len(rows) - 1, 1, False))
-    assert set(tuples(lines.repeated_lines(documents(spark, rows)))) == expected
+    assert set(tuples(lines.repeated_lines(documents(spark, rows), kernels=kernels))) == expected
 
 
 @pytest.mark.parametrize("chars_per_edit", [4, 12])
-def test_long_repeats_equal_those_of_all_pairs(spark, any_plan, chars_per_edit):
+def test_long_repeats_equal_those_of_all_pairs(spark, any_plan, kernels, chars_per_edit):
     dice = random.Random(3)
     bases = ["".join(dice.choices(LETTERS, k=length)) for length in (14, 17, 46, 49, 60, 90)] + ["ab" * 30]
     texts = list(dict.fromkeys(mistyped(dice, dice.choice(bases), dice.randrange(12)) for _ in range(90)))
@@ -138,7 +144,8 @@ def test_long_repeats_equal_those_of_all_pairs(spark, any_plan, chars_per_edit):
     }
     assert 15 < len(expected) < len(texts) - len(bases)
     tolerance = lines.Tolerance(chars_per_edit=chars_per_edit)
-    assert set(tuples(lines.repeated_lines(documents(spark, list(enumerate(texts))), tolerance))) == expected
+    docs = documents(spark, list(enumerate(texts)))
+    assert set(tuples(lines.repeated_lines(docs, tolerance, kernels))) == expected
 
 
 @pytest.fixture
@@ -155,20 +162,19 @@ def stored_steps(monkeypatch):
     return seen
 
 
-def test_neither_form_letters_nor_near_copies_are_verified_pair_by_pair(spark, stored_steps):
+def test_neither_form_letters_nor_near_copies_are_verified_pair_by_pair(spark, kernels, stored_steps):
     dice = random.Random(6)
     letter, story = prose(dice, 40), prose(dice, 60)
     texts = [f"{prose(dice, 8)} {letter} {prose(dice, 8)}" for _ in range(1500)]
     # The first line with the story matches none of its near copies.
     texts += [f"{story} {prose(dice, 9)}", *(f"{story} {number}" for number in range(1500))]
-    found = {
-        doc_id for (doc_id,) in tuples(lines.repeated_lines(documents(spark, [*enumerate(texts)])), "doc_id")
-    }
+    repeats = lines.repeated_lines(documents(spark, [*enumerate(texts)]), kernels=kernels)
+    found = {doc_id for (doc_id,) in tuples(repeats, "doc_id")}
     assert found == set(range(1502, 3001))
     assert sum(count for _, columns, count in stored_steps if "other_id" in columns) < 25 * len(texts)
 
 
-def test_dropping_leaves_odd_rows_and_other_columns_alone(spark, stored_steps):
+def test_dropping_leaves_odd_rows_and_other_columns_alone(spark, kernels, stored_steps):
     long = "long " * 20_000
     rows = [
         (1, f"a\n\na\n{long}."),
@@ -180,7 +186,7 @@ def test_dropping_leaves_odd_rows_and_other_columns_alone(spark, stored_steps):
         (None, "a"),
     ]
     docs = documents(spark, rows)
-    cleaned = lines.drop_repeated_lines(docs.withColumn("lines_removed", F.lit("extra")))
+    cleaned = lines.drop_repeated_lines(docs.withColumn("lines_removed", F.lit("extra")), kernels=kernels)
     assert cleaned.columns == [*docs.columns, "lines_removed"]
     assert bag(cleaned, "doc_id", "text", "lines_removed") == {
         (1, f"a\n\n{long}.", 1): 2,
@@ -191,8 +197,9 @@ def test_dropping_leaves_odd_rows_and_other_columns_alone(spark, stored_steps):
         (None, "a", 0): 1,
     }
     plans = plan_of(cleaned) + "".join(plan for plan, _, _ in stored_steps)
-    assert len(stored_steps) > 10 and not any(name in plans for name in ("Python", "Arrow", "Pandas"))
+    assert len(stored_steps) > 10
+    assert any(name in plans for name in ("Python", "Arrow", "Pandas")) == (kernels is ON_ARRAYS)
 
 
-def test_no_documents_have_no_repeats(spark):
-    assert lines.drop_repeated_lines(documents(spark, [])).isEmpty()
+def test_no_documents_have_no_repeats(spark, kernels):
+    assert lines.drop_repeated_lines(documents(spark, []), kernels=kernels).isEmpty()

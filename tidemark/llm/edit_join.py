@@ -1,4 +1,4 @@
-"""Find the lines that are within a few edits of an earlier one, exactly and in Spark functions alone.
+"""Find the lines that are within a few edits of an earlier one, exactly.
 
 1. Each line *owns* the keys of its segments, and *holds* those of its probes. Sieves keep nearly all
    keys that no other line has out of every shuffle.
@@ -7,12 +7,16 @@
    then against all. It leaves at its first match, so near copies take linear work however many they are.
 4. Only pairs that pass a bound on their trigrams fetch their texts. In the last step they meet in tiles
    of bounded size, and that bound is part of the join.
+
+The steps that look at every letter are `Kernels`. With the `NATIVE` ones here, no Python worker runs.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from functools import reduce
 from operator import add
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -26,24 +30,37 @@ from tidemark.operators.joins import lookup, sized, tiled_join
 from tidemark.storage.scratch import Pinned, Steps
 
 _PLACE = ("doc_id", "line_no")
-_DESCRIBED = (*_PLACE, "id", "length")
+DESCRIBED = (*_PLACE, "id", "length")
 
 _GRAM = 3
-_PARITY_WORDS = 16
+PARITY_WORDS = 16
 _FEWEST_PAIRS_PER_TASK = 100
 
 
-def near_repeats(lines: DataFrame, tolerance: Tolerance, steps: Steps) -> DataFrame:
+class Kernels(NamedTuple):
+    """How lines are stored, and how their shared keys, their parities and their distances are found.
+
+    `shared_keys` gives the distinct owners and holders of every key that one line owns and another holds,
+    and of a few others.
+    """
+
+    stored: Callable[[DataFrame, Tolerance, Steps], Pinned]
+    shared_keys: Callable[[Pinned, Tolerance, Steps], tuple[DataFrame, DataFrame]]
+    parities: Callable[[DataFrame], DataFrame]
+    is_within: Callable[[Column, Column, Column], Column]
+
+
+def near_repeats(lines: DataFrame, tolerance: Tolerance, steps: Steps, kernels: Kernels) -> DataFrame:
     """The `doc_id` and `line_no` of each `line` that matches one before it in that order.
 
     Equal lines should have been reduced to one. The result reads from `steps`.
     """
     measured = compute_once(lines, "length", F.length("line"))
-    keyed = with_segment_keys(measured.where(tolerance.edits(F.col("length")) > 0), tolerance)
-    stored = steps.store(keyed.withColumn("id", F.monotonically_increasing_id()), keys=F.sum(F.size("keys")))
-    members = _members(*_shared_keys(stored, tolerance, steps), steps)
+    editable = measured.where(tolerance.edits(F.col("length")) > 0)
+    stored = kernels.stored(editable.withColumn("id", F.monotonically_increasing_id()), tolerance, steps)
+    members = _members(kernels.shared_keys(stored, tolerance, steps), steps)
     texts = steps.store(_only(stored.rows.select("id", "line"), members.select("own.id"), steps))
-    parities = steps.store_summary(gram_parities(texts.rows))
+    parities = steps.store_summary(kernels.parities(texts.rows))
     owners = members.where("owns").select("family", "size", "first", F.col("own").alias("x"))
     holders = members.where(~F.col("owns") & (F.col("own") != F.col("first")))
     holders = holders.select("family", "size", F.col("own").alias("y"))
@@ -62,38 +79,46 @@ def near_repeats(lines: DataFrame, tolerance: Tolerance, steps: Steps) -> DataFr
             return with_firsts(crowded.rows)
         return _in_tiles(crowded.rows.drop("first"), holders.where(~is_drawn), parities, tolerance, steps)
 
-    found, matches = [stored.rows.limit(0)], is_within(F.col("line"), F.col("other"), F.col("edits"))
+    found, matches = [stored.rows.limit(0)], kernels.is_within(F.col("line"), F.col("other"), F.col("edits"))
     for paired in (with_firsts, with_some, with_all):
         named = paired(owners).select(
             "x.*", F.col("y.id").alias("other_id"), _allowed(tolerance).alias("edits")
         )
         if (pairs := _close_by_parity(steps.store(named.distinct()), parities, steps)).count:
-            settled = steps.store(_verified(pairs, texts, matches))
+            settled = steps.store_summary(_verified(pairs, texts, matches))
             owners = owners.join(sized(settled.select("id")), F.col("x.id") == F.col("id"), "left_anti")
             found.append(settled.rows)
     return reduce(DataFrame.union, (part.select(*_PLACE) for part in found)).distinct()
 
 
+def with_roles(owned: DataFrame, held: DataFrame) -> DataFrame:
+    """Both tables in one, which says whether a line `owns` the key or holds it."""
+    return owned.withColumn("owns", F.lit(True)).unionByName(held.withColumn("owns", F.lit(False)))
+
+
 def gram_parities(texts: DataFrame) -> DataFrame:
     """Per `id`, the `parity` of its `line`: 1,024 bits, one of which each of its trigrams flips."""
     letters = texts.select("id", F.split("line", "").alias("letters"))
     placed = letters.withColumn("place", F.explode(F.sequence(F.lit(1 - _GRAM), F.size("letters") - 1)))
     gram = F.xxhash64(*(F.get("letters", F.col("place") + offset) for offset in range(_GRAM)))
     bit = F.call_function("shiftleft", F.lit(1).cast("long"), gram.bitwiseAND(63).cast("int"))
-    flips = placed.select("id", F.pmod(F.shiftright(gram, 6), _PARITY_WORDS).alias("word"), bit.alias("bit"))
-    words = [F.bit_xor(F.when(F.col("word") == no, F.col("bit")).otherwise(0)) for no in range(_PARITY_WORDS)]
+    flips = placed.select("id", F.pmod(F.shiftright(gram, 6), PARITY_WORDS).alias("word"), bit.alias("bit"))
+    words = [F.bit_xor(F.when(F.col("word") == no, F.col("bit")).otherwise(0)) for no in range(PARITY_WORDS)]
     return flips.groupBy("id").agg(F.array(words).alias("parity"))
 
 
 def fewest_edits(one: Column, other: Column) -> Column:
     """A lower bound from two parities: an edit takes three trigrams away at most, and brings three."""
-    flipped = reduce(add, (F.bit_count(one[no].bitwiseXOR(other[no])) for no in range(_PARITY_WORDS)))
+    flipped = reduce(add, (F.bit_count(one[no].bitwiseXOR(other[no])) for no in range(PARITY_WORDS)))
     return divide_up(flipped, 2 * _GRAM)
 
 
-def _shared_keys(lines: Pinned, tolerance: Tolerance, steps: Steps) -> tuple[DataFrame, DataFrame]:
-    """The owners and the holders of every key that one line owns and another holds, and of a few others."""
-    index = lines.rows.select(*_DESCRIBED, F.explode("keys").alias("key"))
+def _stored_with_keys(lines: DataFrame, tolerance: Tolerance, steps: Steps) -> Pinned:
+    return steps.store(with_segment_keys(lines, tolerance), keys=F.sum(F.size("keys")))
+
+
+def _shared_keys(lines: Pinned, tolerance: Tolerance, steps: Steps) -> DataFrame:
+    index = lines.rows.select(*DESCRIBED, F.explode("keys").alias("key"))
     segments = Sieve.of(index.select("key"), lines.measures["keys"] or 0, steps, marked=count_rows() > 1)
     # A line finds its own segments in the sieve. They matter only if a second line owns them too.
     is_own = F.array_contains("keys", F.col("key"))
@@ -103,22 +128,20 @@ def _shared_keys(lines: Pinned, tolerance: Tolerance, steps: Steps) -> tuple[Dat
     near_lengths = F.array(*(key_by_length(step, tolerance) for step in (-1, 0, 1)))
     asked = Sieve.of(held.rows.select("key"), held.count, steps)
     owned = steps.store(asked.sift(index.withColumn("key", F.explode(near_lengths))))
-    return owned.rows, steps.store(
-        Sieve.of(owned.rows.select("key"), owned.count, steps).sift(held.rows)
-    ).rows
+    answered = steps.store(Sieve.of(owned.rows.select("key"), owned.count, steps).sift(held.rows))
+    return steps.store_summary(with_roles(owned.rows, answered.rows).distinct()).rows
 
 
-def _members(owned: DataFrame, held: DataFrame, steps: Steps) -> DataFrame:
+def _members(roles: DataFrame, steps: Steps) -> DataFrame:
     """Per `family` in which an owner comes after a holder: its `size`, its `first` holder, and its lines."""
-    roles = owned.withColumn("owns", F.lit(True)).unionByName(held.withColumn("owns", F.lit(False)))
-    roles, owns = steps.store_summary(roles.distinct()).rows, F.col("owns")
+    owns = F.col("owns")
     keys = roles.groupBy("key").agg(
         F.bit_xor(F.when(~owns, F.xxhash64("id"))).alias("family"),
         (F.max(owns) & (F.min("id") < F.max("id"))).alias("is_shared"),
     )
     families = steps.store_summary(keys.where("is_shared").drop("is_shared").dropna())
-    members = steps.store(lookup(roles, families, ["key"]).drop("key").distinct()).rows
-    own = F.struct(*_DESCRIBED)
+    members = steps.store_summary(lookup(roles, families, ["key"]).drop("key").distinct()).rows
+    own = F.struct(*DESCRIBED)
     summaries = members.groupBy("family").agg(
         F.count_if(~owns).alias("size"),
         F.min(F.when(~owns, own)).alias("first"),
@@ -181,3 +204,6 @@ def _verified(pairs: Pinned, texts: Pinned, matches: Column) -> DataFrame:
     tasks = min(tuning.partitions(filled.sparkSession), pairs.count // _FEWEST_PAIRS_PER_TASK + 1)
     judged = compute_once(filled.repartition(tasks, "id", "other_id"), "matches", matches)
     return judged.where("matches").select(*_PLACE, "id").distinct()
+
+
+NATIVE = Kernels(_stored_with_keys, _shared_keys, gram_parities, is_within)

@@ -1,7 +1,10 @@
-"""Remove lines that repeat an earlier line of the corpus up to a few edits, in Spark functions alone.
+"""Remove lines that repeat an earlier line of the corpus up to a few edits.
 
 Exact repeats are found by their hashes. The remaining lines meet in the segment-partition join of
 `edit_join`. No text is shuffled until it is known which lines meet.
+
+By default this takes Spark functions alone. The kernels `edit_batches.ON_ARRAYS` give the same result
+for far less processor time, but need Python workers.
 """
 
 from __future__ import annotations
@@ -10,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidemark.functions.columns import count_rows
-from tidemark.llm.edit_join import near_repeats
+from tidemark.llm.edit_join import NATIVE, Kernels, near_repeats
 from tidemark.llm.segments import Tolerance
 from tidemark.operators.joins import lookup, sized
 from tidemark.storage.scratch import Steps, store
@@ -18,7 +21,9 @@ from tidemark.storage.scratch import Steps, store
 _PLACE = ["doc_id", "line_no"]
 
 
-def repeated_lines(docs: DataFrame, tolerance: Tolerance = Tolerance()) -> DataFrame:
+def repeated_lines(
+    docs: DataFrame, tolerance: Tolerance = Tolerance(), kernels: Kernels = NATIVE
+) -> DataFrame:
     """The lines (`doc_id`, `line_no` from 0, `is_exact`) that match a line before them in that order.
 
     Lines end at a line feed. Blank lines never repeat, and null texts and rows without an id have no
@@ -31,19 +36,21 @@ def repeated_lines(docs: DataFrame, tolerance: Tolerance = Tolerance()) -> DataF
         exact = steps.store(_exact_repeats(texts, steps)).rows
         fresh = _without(texts, exact).select("doc_id", "lines", F.explode_outer("kept").alias("line_no"))
         lines = fresh.select(*_PLACE, F.col("lines")[F.col("line_no")].alias("line"))
-        near = near_repeats(lines.where(_has_content(F.col("line"))), tolerance, steps)
+        near = near_repeats(lines.where(_has_content(F.col("line"))), tolerance, steps, kernels)
         marked = exact.withColumn("is_exact", F.lit(True)), near.withColumn("is_exact", F.lit(False))
         return store(DataFrame.unionByName(*marked)).rows
 
 
-def drop_repeated_lines(docs: DataFrame, tolerance: Tolerance = Tolerance()) -> DataFrame:
+def drop_repeated_lines(
+    docs: DataFrame, tolerance: Tolerance = Tolerance(), kernels: Kernels = NATIVE
+) -> DataFrame:
     """`docs` with the `repeated_lines` taken out of `text`, and their number added as `lines_removed`.
 
     All rows and other columns stay, but for an earlier `lines_removed`. A null text stays null, and one
     that loses every line is empty.
     """
     rows = docs.select("doc_id", F.split("text", "\n").alias("lines"), F.struct("*").alias("row"))
-    thinned = _without(rows, repeated_lines(docs, tolerance))
+    thinned = _without(rows, repeated_lines(docs, tolerance, kernels))
     text = F.array_join(F.transform("kept", lambda line_no: F.col("lines")[line_no]), "\n")
     removed = F.coalesce(F.array_size("lines") - F.array_size("kept"), F.lit(0)).cast("long")
     return thinned.select(

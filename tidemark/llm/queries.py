@@ -26,6 +26,7 @@ from tidemark.llm import (
     warc,
     wrappers,
 )
+from tidemark.llm.edit_batches import ON_ARRAYS
 from tidemark.llm.ordering import with_stored_order
 from tidemark.llm.set_signatures import Similarity
 from tidemark.operators.joins import sized
@@ -61,8 +62,8 @@ def chat_digests(turns: DataFrame) -> DataFrame:
 
 def deduplicated_lines(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Every document without the lines that an earlier one has, up to one edit per 30 characters."""
-    cleaned = lines.drop_repeated_lines(Tables(spark, sf_dir)["documents"].select("doc_id", "text"))
-    return cleaned.select("doc_id", "text", "lines_removed")
+    docs = Tables(spark, sf_dir)["documents"].select("doc_id", "text")
+    return lines.drop_repeated_lines(docs, kernels=ON_ARRAYS).select("doc_id", "text", "lines_removed")
 
 
 def page_articles(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -34,7 +34,8 @@ class Tolerance:
             raise ValueError("an edit must be allowed, and take two characters or more")
 
     def edits(self, length: Column) -> Column:
-        edits = divide(length, self.chars_per_edit).cast("int")
+        # Tasks carry this class, so it cannot call on the rest of the library.
+        edits = F.call_function("div", length, F.lit(self.chars_per_edit)).cast("int")
         return edits if self.max_edits is None else F.least(edits, F.lit(self.max_edits))
 
 

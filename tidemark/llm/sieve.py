@@ -2,25 +2,31 @@
 
 All bits of a key lie in one word, so a test reads a single number. A key that was put in always
 passes. The more keys there are beyond about 25 million, the more others pass too; that costs time in
-the exact step that follows, and never changes its result. It is built in Spark functions alone.
+the exact step that follows, and never changes its result. A `Sieve` takes Spark functions alone.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
 from functools import reduce
 
 import numpy as np
+import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidemark import tuning
+from tidemark.llm.packs import packed, unpacked
 from tidemark.storage.scratch import Steps
 
 # No sieve has more than 2 ** 22 words, which is 32 MiB.
 _MOST_ADDRESS_BITS = 22
 _KEYS_PER_WORD = 3
 _WORDS_PER_PAGE = 16
+_KEYS_PER_TASK_ROW = 40
 
 # Where in a key the numbers of its bits start, and those of the further bits that mark it.
 _PLAIN = (0, 6, 12, 18)
@@ -37,7 +43,7 @@ class Sieve:
     @classmethod
     def of(cls, rows: DataFrame, at_most: int, steps: Steps, marked: Column | None = None) -> Sieve:
         """A sieve of `at_most` values of `key`. `marked` aggregates the rows of a key to a yes or no."""
-        address_bits = min((at_most // _KEYS_PER_WORD + _WORDS_PER_PAGE).bit_length(), _MOST_ADDRESS_BITS)
+        address_bits = _address_bits(at_most)
         page, slot = _address(address_bits)
         spark = rows.sparkSession
         tasks = min(tuning.partitions(spark), at_most // tuning.task_rows(spark) + 1)
@@ -75,15 +81,66 @@ class Sieve:
         return words.ravel().view(np.uint64)
 
 
+@contextmanager
+def sieve_in_tasks(keys: DataFrame, at_most: int, steps: Steps) -> Iterator[Broadcast]:
+    """For the length of a block, the words of a sieve for `may_hold`, in which repeated keys are marked.
+
+    `keys` has one column, of numbers or of their packed bytes. They travel in packs to the task that fills
+    their stretch of words, and no key leaves a batch more than twice.
+    """
+    spark, address_bits = keys.sparkSession, _address_bits(at_most)
+    bucket_bits = min((at_most // (_KEYS_PER_TASK_ROW * tuning.task_rows(spark))).bit_length(), address_bits)
+    stretch = 2 ** (address_bits - bucket_bits)
+
+    def addresses(values: np.ndarray) -> np.ndarray:
+        return (values.view(np.uint64) >> 64 - address_bits).view(np.int64)
+
+    def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            is_packed = not pa.types.is_integer(batch["keys"].type)
+            values = np.sort(unpacked(batch, "keys") if is_packed else batch["keys"].to_numpy())
+            values = np.append(values[:2], values[2:][values[2:] != values[:-2]])
+            places = addresses(values)
+            yield from packed(places // stretch, places, keys=values).to_batches()
+
+    def fill(packs: pa.Table) -> pa.Table:
+        values, words = np.sort(unpacked(packs, "keys")), np.zeros(stretch, np.uint64)
+        bits, is_repeat = _key_bits(values, _PLAIN), np.append(False, values[1:] == values[:-1])
+        bits[is_repeat] |= _key_bits(values[is_repeat], _MARK)
+        places = addresses(values) % stretch
+        firsts = np.flatnonzero(np.diff(places, prepend=-1))
+        words[places[firsts]] = np.bitwise_or.reduceat(bits, firsts)
+        return pa.table({"bucket": packs["bucket"][:1], "words": [words.tobytes()]})
+
+    dealt = keys.toDF("keys").mapInArrow(deal, "bucket long, records long, keys binary")
+    filled = steps.store_summary(dealt.groupBy("bucket").applyInArrow(fill, "bucket long, words binary"))
+    table, whole = filled.rows.toArrow(), np.zeros((2**bucket_bits, stretch), np.int64)
+    whole[table["bucket"].to_numpy()] = unpacked(table, "words").reshape(-1, stretch)
+    shared = spark.sparkContext.broadcast(whole.ravel().view(np.uint64))
+    try:
+        yield shared
+    finally:
+        shared.destroy()
+
+
 def may_hold(words: np.ndarray, keys: np.ndarray, marked: bool = False) -> np.ndarray:
     """Whether each key may be in the sieve of these `words` and, if asked for, be marked there."""
-    keys, bits = keys.view(np.uint64), np.zeros(len(keys), np.uint64)
-    for start in _PLAIN + _MARK if marked else _PLAIN:
-        bits |= np.uint64(1) << (keys >> start & 63)
+    keys, bits = keys.view(np.uint64), _key_bits(keys, _PLAIN + _MARK if marked else _PLAIN)
     address_bits = len(words).bit_length() - 1
     return words[(keys >> 64 - address_bits).view(np.int64)] & bits == bits
 
 
+def _key_bits(keys: np.ndarray, starts: tuple[int, ...]) -> np.ndarray:
+    keys, bits = keys.view(np.uint64), np.zeros(len(keys), np.uint64)
+    for start in starts:
+        bits |= np.uint64(1) << (keys >> start & 63)
+    return bits
+
+
+def _address_bits(keys: int) -> int:
+    return min((keys // _KEYS_PER_WORD + _WORDS_PER_PAGE).bit_length(), _MOST_ADDRESS_BITS)
+
+
 def _address(address_bits: int) -> tuple[Column, Column]:
     """The page of a key's word, and its place in that page."""
     page = F.shiftrightunsigned("key", 64 - address_bits + _WORDS_PER_PAGE.bit_length() - 1)
