@@ -35,6 +35,7 @@ DESCRIBED = (*_PLACE, "id", "length")
 _GRAM = 3
 PARITY_WORDS = 16
 _FEWEST_PAIRS_PER_TASK = 100
+_LOTS = 2**40
 
 
 class Kernels(NamedTuple):
@@ -65,7 +66,8 @@ def near_repeats(lines: DataFrame, tolerance: Tolerance, steps: Steps, kernels:
     holders = members.where(~F.col("owns") & (F.col("own") != F.col("first")))
     holders = holders.select("family", "size", F.col("own").alias("y"))
     few, fits = tuning.fan_out(lines.sparkSession), _may_match(tolerance)
-    is_drawn = F.pmod(F.xxhash64("y.id"), F.col("size")) < few
+    # A line has one lot for all its families, so families that overlap draw mostly the same lines.
+    is_drawn = F.pmod(F.xxhash64("y.id"), F.lit(_LOTS)) / _LOTS * F.col("size") < few
 
     def with_firsts(waiting: DataFrame) -> DataFrame:
         return waiting.withColumnRenamed("first", "y").where(fits)
