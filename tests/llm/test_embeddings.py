@@ -7,8 +7,12 @@ import pytest
 
 from tests.llm.corpus import smallest_reachable, with_clashes
 from tests.support import bag, frame, tuples
-from tidemark.llm.cover_tree import CoverTree, chord
+from tidemark.llm.cover_levels import grow, node_pairs
+from tidemark.llm.cover_tree import CoverTree, Split, chord
 from tidemark.llm.embeddings import Closeness, near_duplicate_groups, near_duplicate_pairs
+from tidemark.storage.scratch import Steps
+
+REACH = Closeness().reach
 
 
 def table(spark, rows):
@@ -26,15 +30,66 @@ def unit(vectors):
     return vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
 
 
+def all_pairs_groups(vectors):
+    linked = (unit(vectors) @ unit(vectors).T >= 0.9) & ~np.eye(len(vectors), dtype=bool)
+    groups = smallest_reachable(range(len(vectors)), np.argwhere(linked).tolist())
+    return [(row, linked[row].sum(), first, row == first) for row, first in groups.items()]
+
+
+def traversed(spark, vectors, block_rows):
+    """How many pairs of blocks stay open, and how many pairs of nodes link whole."""
+    rows = [(point, 1, vector.tobytes()) for point, vector in enumerate(unit(vectors))]
+    points = frame(spark, rows, "point long, weight long, unit binary")
+    with Steps(spark) as steps:
+        pairs = node_pairs(grow(points, REACH, block_rows, 64, steps), REACH)
+    return pairs.count - pairs.measures["whole"], pairs.measures["whole"]
+
+
 @pytest.mark.parametrize("dimensions", [3, 32])
 def test_groups_equal_those_of_all_pairs(spark, any_plan, dimensions):
     vectors = clustered(dimensions)
-    linked = (unit(vectors) @ unit(vectors).T >= 0.9) & ~np.eye(len(vectors), dtype=bool)
-    groups = smallest_reachable(range(len(vectors)), np.argwhere(linked).tolist())
     found = near_duplicate_groups(table(spark, enumerate(vectors.tolist())), Closeness(block_rows=25))
-    assert sorted(tuples(found)) == [
-        (row, linked[row].sum(), first, row == first) for row, first in groups.items()
-    ]
+    assert sorted(tuples(found)) == all_pairs_groups(vectors)
+
+
+def test_nodes_that_link_whole_give_the_counts_of_all_pairs(spark):
+    dice, others = np.random.default_rng(1), clustered(8, 60)
+    near = others[0] + 0.02 * dice.normal(size=(70, 8))
+    scaled = others[1] * np.arange(2, 72)[:, None]
+    vectors = np.vstack([others, near, near[:10], scaled])
+    found = near_duplicate_groups(table(spark, enumerate(vectors.tolist())), Closeness(0.9, 20, 4, 2))
+    assert sorted(tuples(found)) == all_pairs_groups(vectors)
+
+
+def test_pairs_of_blocks_grow_with_the_clusters_and_not_with_their_square(spark):
+    def open_pairs(clusters):
+        dice = np.random.default_rng(clusters)
+        centres = unit(dice.normal(size=(clusters, 64))).repeat(120, axis=0)
+        return traversed(spark, centres + 0.035 * dice.normal(size=centres.shape), 60)[0]
+
+    assert 0 < open_pairs(32) <= 6 * open_pairs(8)
+
+
+def test_near_copies_are_not_compared_with_each_other(spark):
+    vectors = 1 + 0.01 * np.random.default_rng(2).normal(size=(1000, 16))
+    open_pairs, whole = traversed(spark, vectors, 100)
+    assert open_pairs == 0 < whole
+
+
+@pytest.mark.parametrize("noise", [[0.0], [0.0, 0.5, 1.0], [0.01, 5.0], [5.0]])
+def test_every_child_has_half_the_radius_or_a_part_of_the_points(noise):
+    dice = np.random.default_rng(3)
+    points = unit(1 + dice.normal(size=(2000, 64)) * dice.choice(noise, (2000, 1)))
+    radius = chord(points @ points[0]).max()
+    split = Split.choose(points[:512], radius, REACH, 10, 64)
+    children, _, distances = split.deal(points, dice.integers(-(2**62), 2**62, len(points)))
+    for child in np.unique(children):
+        assert distances[children == child].max() < radius / 2 or (children == child).mean() < 0.6
+
+
+def test_settings_that_cannot_split_a_node_are_refused():
+    with pytest.raises(ValueError):
+        Closeness(max_pivots=1)
 
 
 @pytest.mark.parametrize("tile_blocks", [1, 3])

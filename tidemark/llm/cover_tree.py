@@ -1,9 +1,11 @@
-"""What a task does with a block of unit vectors: build its cover tree, and traverse two trees at once."""
+"""What a task does with unit vectors: split a node, build a block's cover tree, and traverse two trees."""
 
 from __future__ import annotations
 
 import io
+from collections.abc import Collection
 from dataclasses import dataclass
+from typing import Self
 
 import numpy as np
 
@@ -14,6 +16,11 @@ MARGIN = 1e-6
 
 _APART, _OPEN, _LINKED = 0, 1, 2
 
+# A pivot beyond those that a node's size calls for must stand for so many points of the sample on average.
+_SAMPLE_PER_PIVOT = 8
+# With fewer points of the sample, a pivot's ball is not worth a node of its own.
+_SAMPLE_PER_BALL = 3
+
 
 def chord(cosine: float | np.ndarray) -> np.ndarray:
     """The distance between unit vectors with this cosine."""
@@ -27,8 +34,80 @@ def unit_vector(vector: list[float], dimensions: int) -> np.ndarray:
     return padded / np.sqrt(padded @ padded)
 
 
+def stacked(units: Collection[bytes]) -> np.ndarray:
+    """The bytes of some vectors as the rows of a matrix."""
+    return np.frombuffer(b"".join(units), np.float64).reshape(len(units), -1)
+
+
+class _Arrays:
+    """A record of arrays that travels in one binary column."""
+
+    def to_bytes(self) -> bytes:
+        buffer = io.BytesIO()
+        np.savez(buffer, **vars(self))
+        return buffer.getvalue()
+
+    @classmethod
+    def from_bytes(cls, data: bytes) -> Self:
+        return cls(**np.load(io.BytesIO(data)))
+
+
+@dataclass(frozen=True)
+class Split(_Arrays):
+    """How a large node's points go to its children.
+
+    A point belongs to its nearest pivot: to the ball if it lies within the pivot's `cover`, and else to
+    the fringe. The cover halves from level to level, down to a ball so small that all its points link.
+    `ways[pivot]` says into how many children the ball and the fringe are dealt at random. That is more than
+    one only where distances have no more to tell: in such a last ball, and in a fringe with most of the node.
+    Balls and fringes take turns in `centres`. A mean has a smaller radius than a pivot, and so prunes more.
+    """
+
+    pivots: np.ndarray
+    cover: np.ndarray
+    ways: np.ndarray
+    centres: np.ndarray
+
+    @classmethod
+    def choose(cls, sample: np.ndarray, radius: float, reach: float, blocks: int, max_pivots: int) -> Split:
+        """Pick a pivot per block from the `sample`, farthest first, or a few more if those cover it."""
+        nearest = sample @ sample[0]
+        smallest = max(reach / 2 - MARGIN, MARGIN)
+        cover = max(min(radius, chord(nearest.min())) / 2, smallest)
+        blocks, is_last, chosen = min(blocks, max_pivots), cover == smallest, [0]
+        while len(chosen) < max(blocks, min(max_pivots, len(sample) // _SAMPLE_PER_PIVOT)):
+            if chord(nearest.min()) <= (cover if len(chosen) >= blocks else smallest):
+                break
+            chosen.append(int(nearest.argmin()))
+            nearest = np.maximum(nearest, sample @ sample[chosen[-1]])
+        pivots = sample[chosen if chord(nearest.min()) <= cover else chosen[:blocks]]
+
+        owners, distances = _nearest(sample, pivots)
+        in_ball = np.bincount(owners[distances <= cover], minlength=len(pivots))
+        covers = np.where(in_ball >= _SAMPLE_PER_BALL, cover, -1.0)
+        cells = 2 * owners + (distances > covers[owners])
+        shares = np.bincount(cells, minlength=2 * len(pivots)).reshape(-1, 2) / len(sample)
+        is_dealt = np.column_stack([np.full(len(pivots), is_last), shares[:, 1] > 1 / 2])
+        ways = np.where(is_dealt, np.ceil(shares * blocks), 1).clip(1).astype(int)
+        centres = pivots.repeat(2, axis=0)
+        for cell in np.unique(cells):
+            centres[cell] = sample[cells == cell].mean(axis=0)
+        return cls(pivots, covers, ways, centres)
+
+    def deal(self, points: np.ndarray, draws: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Given a random integer for each point: its child, that child's centre, and its pivot's distance."""
+        owners, distances = _nearest(points, self.pivots)
+        cells, ways = 2 * owners + (distances > self.cover[owners]), self.ways.ravel()
+        return (np.cumsum(ways) - ways)[cells] + draws % ways[cells], self.centres[cells], distances
+
+
+def _nearest(points: np.ndarray, pivots: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    cosines = points @ pivots.T
+    return cosines.argmax(axis=1), chord(cosines.max(axis=1))
+
+
 @dataclass(frozen=True)
-class CoverTree:
+class CoverTree(_Arrays):
     """Points in an order in which every node is a stretch that starts with the node's centre.
 
     `owner[level, point]` is the centre that covers the point, and `radius[level, centre]` its farthest
@@ -60,15 +139,6 @@ class CoverTree:
             np.maximum.at(radius[level], place[owner[level]], distances[owner[level], np.arange(count)])
         return cls(ids[order], weights[order], points[order], place[owner[:, order]], radius)
 
-    def to_bytes(self) -> bytes:
-        buffer = io.BytesIO()
-        np.savez(buffer, **vars(self))
-        return buffer.getvalue()
-
-    @classmethod
-    def from_bytes(cls, data: bytes) -> CoverTree:
-        return cls(**np.load(io.BytesIO(data)))
-
     def links(self, other: CoverTree, threshold: float) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Some points of each tree and a matrix of which of them link. No other points link.
 

@@ -1,8 +1,8 @@
-"""Exact near duplicates among vectors, by dual traversal of cover trees.
+"""Exact near duplicates among vectors, by dual traversal of a cover tree.
 
-The top of the tree is a set of pivots, picked farthest first, each with the measured radius of the
-vectors nearest to it. Such a cell is cut into blocks of a bounded size, and each block has a tree of
-its own. Only blocks whose cells' radii leave a link possible meet. The pairs of blocks are gathered
+Spark grows the tree's upper levels, with halving radii, until each leaf is a block that fits a task and
+has a tree of its own. Pairs of nodes are pruned by their centres and radii, or accepted whole, so a large
+group of near copies is never compared within itself. The pairs of blocks that stay open are gathered
 into square tiles, so that a block travels once per tile and not once per partner.
 
 No bound prunes vectors that are spread evenly over many dimensions. All blocks then meet, and the
@@ -14,7 +14,7 @@ from __future__ import annotations
 import math
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
-from itertools import combinations_with_replacement, groupby
+from itertools import groupby
 
 import numpy as np
 import pandas as pd
@@ -22,28 +22,38 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tidemark import tuning
-from tidemark.functions.columns import count_rows, divide, local_rows
+from tidemark.functions.columns import count_rows, divide
 from tidemark.llm.components import connected_components, smallest_reachable
-from tidemark.llm.cover_tree import MARGIN, CoverTree, chord, unit_vector
+from tidemark.llm.cover_levels import MOST_PIVOTS, Levels, grow, node_pairs, path_to
+from tidemark.llm.cover_tree import CoverTree, chord, stacked, unit_vector
+from tidemark.llm.ordering import with_sum_before
 from tidemark.llm.tasks import map_rows, map_stream
 from tidemark.operators.joins import lookup, sized
-from tidemark.storage.scratch import Pinned, store
-
-_SAMPLE_PER_PIVOT = 8
+from tidemark.storage.scratch import Pinned, Steps, store
 
 
 @dataclass(frozen=True)
 class Closeness:
     """Vectors link at a cosine of `threshold` or more. The other settings change only the plan.
 
-    A task holds twice `tile_blocks` blocks of about `block_rows` vectors at a time.
+    A node is split around at most `max_pivots` centres. A task holds about twice `tile_blocks` blocks
+    of `block_rows` vectors at a time.
     """
 
     threshold: float = 0.9
     block_rows: int = 2000
-    max_pivots: int = 512
+    max_pivots: int = 64
     tile_blocks: int = 8
 
+    def __post_init__(self):
+        if not 2 <= self.max_pivots <= MOST_PIVOTS or min(self.block_rows, self.tile_blocks) < 1:
+            raise ValueError(f"a split needs 2 to {MOST_PIVOTS} pivots, a block a row, and a tile a block")
+
+    @property
+    def reach(self) -> float:
+        """The greatest distance between unit vectors that link."""
+        return float(chord(self.threshold))
+
 
 def near_duplicate_groups(vectors: DataFrame, closeness: Closeness = Closeness()) -> DataFrame:
     """Per row of `vectors` (`vec_id`, `embedding`): `vec_id`, `n_links`, `component_id` and `kept`.
@@ -51,10 +61,16 @@ def near_duplicate_groups(vectors: DataFrame, closeness: Closeness = Closeness()
     `n_links` counts the other rows that link directly, the component is the smallest id that links
     reach, and that row is `kept`. Cosines are in double precision, with shorter vectors padded by
     zeros. A vector that is null, empty or zero, has a null or non-finite part, or has no id links with
-    nothing. Repeated rows link with each other. Other columns are ignored.
+    nothing. Repeated rows link with each other. Other columns are ignored, and no rows give none.
     """
     members, points = _distinct_points(vectors)
-    found = store(_traverse(points, closeness, _summarise, "point long, links long, partner long")).rows
+    with Steps(vectors.sparkSession) as steps:
+        levels = _levels(points, closeness, steps)
+        pairs = node_pairs(levels, closeness.reach)
+        found = _compare(levels, pairs, closeness, steps, _summarise, "point long, links long, partner long")
+        if pairs.measures["whole"]:
+            found = found.unionByName(_summarise_whole(levels, pairs))
+        found = store(found).rows
     forest = found.where(F.col("point") != F.col("partner")).select(
         F.col("point").alias("a"), F.col("partner").alias("b")
     )
@@ -82,7 +98,10 @@ def near_duplicate_groups(vectors: DataFrame, closeness: Closeness = Closeness()
 def near_duplicate_pairs(vectors: DataFrame, closeness: Closeness = Closeness()) -> DataFrame:
     """Every link (`a` <= `b`) between different vectors, each named by the smallest id among its copies."""
     points = _distinct_points(vectors)[1]
-    pairs = _traverse(points, closeness, _list_pairs, "one long, other long")
+    with Steps(vectors.sparkSession) as steps:
+        levels = _levels(points, closeness, steps)
+        blocks = node_pairs(levels, closeness.reach, accept_whole=False)
+        pairs = store(_compare(levels, blocks, closeness, steps, _list_pairs, "one long, other long")).rows
     firsts = store(points.rows.select("point", "first"))
     named = lookup(
         lookup(pairs, firsts.renamed("one", "x"), ["one"]), firsts.renamed("other", "y"), ["other"]
@@ -108,90 +127,83 @@ def _distinct_points(vectors: DataFrame) -> tuple[DataFrame, Pinned]:
     return members.drop("digest"), points
 
 
-def _traverse(
-    points: Pinned, closeness: Closeness, report: Callable[..., Iterator[tuple]], schema: str
-) -> DataFrame:
-    """What `report` makes of the links between each two blocks that may have any."""
-    spark, threshold = points.rows.sparkSession, closeness.threshold
-    if not points.count:
-        return local_rows(spark, [], schema)
+def _levels(points: Pinned, closeness: Closeness, steps: Steps) -> Levels:
     dimensions = points.measures["dimensions"]
-    pivots = _pivots(points, closeness)
-
-    def place(point, weight, vector):
-        unit = unit_vector(vector, dimensions)
-        cosines = pivots @ unit
-        yield point, weight, unit.tobytes(), int(cosines.argmax()), float(chord(cosines.max()))
-
-    located = "point long, weight long, unit binary, cell int, distance double"
-    placed = store(map_rows(points.rows.select("point", "weight", "vector"), place, located)).rows
-    sizes, radii = np.zeros(len(pivots), int), np.full(len(pivots), -np.inf)
-    for cell, size, radius in placed.groupBy("cell").agg(count_rows(), F.max("distance")).collect():
-        sizes[cell], radii[cell] = size, radius
-    # Blocks are numbered cell by cell.
-    parts = -(-sizes // closeness.block_rows)
-    starts, ends = (np.cumsum(parts) - parts).tolist(), np.cumsum(parts).tolist()
+    units = map_rows(
+        points.rows.select("point", "weight", "vector"),
+        lambda point, weight, vector: [(point, weight, unit_vector(vector, dimensions).tobytes())],
+        "point long, weight long, unit binary",
+    )
+    return grow(units, closeness.reach, closeness.block_rows, closeness.max_pivots, steps)
 
-    def build(block: pd.DataFrame) -> pd.DataFrame:
-        units = np.frombuffer(b"".join(block["unit"]), np.float64).reshape(-1, dimensions)
-        tree = CoverTree.build(block["point"].to_numpy(), block["weight"].to_numpy(), units, threshold)
-        return pd.DataFrame([(block["block"].iloc[0], block["cell"].iloc[0], tree.to_bytes())])
 
-    start, end = F.lit(starts)[F.col("cell")], F.lit(ends)[F.col("cell")]
-    cut = placed.withColumn("block", start + F.pmod(F.xxhash64("point"), end - start))
-    trees = store(cut.groupBy("block").applyInPandas(build, "block long, cell int, tree binary")).rows
+def _compare(
+    levels: Levels,
+    pairs: Pinned,
+    closeness: Closeness,
+    steps: Steps,
+    report: Callable[..., Iterator[tuple]],
+    schema: str,
+) -> DataFrame:
+    """What `report` makes of the links in each of the `pairs` of blocks that the radii have left open."""
+    threshold = closeness.threshold
 
-    may_link = np.triu(chord(pivots @ pivots.T) - radii[:, None] - radii <= chord(threshold) + MARGIN)
-    meetings = [(starts[one], ends[one], starts[other], ends[other]) for one, other in np.argwhere(may_link)]
-    ranges = local_rows(spark, meetings, "start long, end long, other_start long, other_end long")
-    side = closeness.tile_blocks
-    tiled = _tiles(ranges, side).join(trees.hint("merge"), "block")
+    def build(block: pd.DataFrame) -> pd.DataFrame:
+        ids, weights = block["point"].to_numpy(), block["weight"].to_numpy()
+        tree = CoverTree.build(ids, weights, stacked(block["unit"]), threshold)
+        return pd.DataFrame([(block["node"].iloc[0], tree.to_bytes())])
 
     def meet(rows):
-        for tile, members in groupby(rows, key=lambda row: row[:2]):
-            blocks = [(block, cell, CoverTree.from_bytes(data)) for *_, block, cell, data in members]
-            for (block, cell, tree), (to, to_cell, other) in combinations_with_replacement(blocks, 2):
-                if (block // side, to // side) == tile and may_link[cell, to_cell]:
-                    own, others, linked = tree.links(other, threshold)
-                    if block == to:
-                        linked &= own[:, None] < others
-                    yield from report(
-                        tree.ids[own], tree.weights[own], other.ids[others], other.weights[others], linked
-                    )
-
+        for _, tile in groupby(rows, key=lambda row: row[:2]):
+            trees = {}
+            for *_, block, partner, data in tile:
+                if partner is None:
+                    trees[block] = CoverTree.from_bytes(data)
+                    continue
+                tree, other = trees[block], trees[partner]
+                own, others, linked = tree.links(other, threshold)
+                if block == partner:
+                    linked &= own[:, None] < others
+                yield from report(
+                    tree.ids[own], tree.weights[own], other.ids[others], other.weights[others], linked
+                )
+
+    built = steps.store(levels.points.groupBy("node").applyInPandas(build, "one string, tree binary")).rows
+    meetings = _in_tiles(levels, pairs, closeness.tile_blocks * closeness.block_rows)
+    wanted = meetings.select("down", "across", F.explode(F.array("one", "other")).alias("one")).distinct()
+    tiled = meetings.unionByName(built.join(sized(store(wanted)), "one"), allowMissingColumns=True)
     # Dealing the tiles in turn is more even than hashing them, as they are few and large.
-    tasks, across = tuning.partitions(spark), F.col("across")
+    tasks, across = tuning.partitions(built.sparkSession), F.col("across")
     task = F.pmod(divide(across * (across + 1), 2) + F.col("down"), F.lit(tasks)).cast("int")
-    dealt = tiled.repartitionById(tasks, task).sortWithinPartitions("down", "across", "block")
-    return map_stream(dealt.select("down", "across", "block", "cell", "tree"), meet, schema)
-
-
-def _pivots(points: Pinned, closeness: Closeness) -> np.ndarray:
-    """About a pivot per block, from a bounded sample: each the farthest from those before it."""
-    count = min(closeness.max_pivots, -(-points.count // closeness.block_rows))
-    drawn = points.rows.orderBy("digest").limit(count * _SAMPLE_PER_PIVOT).select("vector").collect()
-    sample = np.array([unit_vector(vector, points.measures["dimensions"]) for (vector,) in drawn])
-    chosen, nearest = [0], sample @ sample[0]
-    while len(chosen) < count:
-        chosen.append(int(nearest.argmin()))
-        nearest = np.maximum(nearest, sample @ sample[chosen[-1]])
-    return sample[chosen]
-
-
-def _tiles(ranges: DataFrame, side: int) -> DataFrame:
-    """For pairs of ranges of blocks that meet, each `block` that each tile (`down`, `across`) needs."""
-    halves = ranges.withColumn("one", F.explode(F.sequence("start", F.col("end") - 1)))
-    spread = halves.repartition(tuning.partitions(ranges.sparkSession), "one")
-    others = F.sequence(F.greatest("one", "other_start"), F.col("other_end") - 1)
-    return (
-        spread.withColumn("other", F.explode(others))
-        .select(
-            divide(F.col("one"), side).alias("down"),
-            divide(F.col("other"), side).alias("across"),
-            F.explode(F.array("one", "other")).alias("block"),
-        )
-        .distinct()
+    # A tile's trees have no `other`, and so come before its pairs.
+    dealt = tiled.repartitionById(tasks, task).sortWithinPartitions("down", "across", "other")
+    return map_stream(dealt.select("down", "across", "one", "other", "tree"), meet, schema)
+
+
+def _in_tiles(levels: Levels, pairs: Pinned, side_rows: int) -> DataFrame:
+    """Each open pair of blocks (`one`, `other`) with its tile: stretches `down` and `across` the leaves."""
+    leaves = levels.nodes.where("is_leaf").select("node", "rows")
+    queued = with_sum_before(leaves, [], ["node"], F.col("rows"), "before", levels.leaves)
+    stretches = store(queued.select("node", divide(F.col("before"), side_rows).alias("stretch")))
+    blocks = pairs.rows.where(~F.col("whole")).selectExpr("x.node AS one", "y.node AS other")
+    placed = lookup(blocks, stretches.renamed("one", "down"), ["one"])
+    return lookup(placed, stretches.renamed("other", "across"), ["other"])
+
+
+def _summarise_whole(levels: Levels, pairs: Pinned) -> DataFrame:
+    """Like `_summarise` for the pairs of nodes that link whole, from their weights alone."""
+    whole = pairs.rows.where("whole")
+    reverse = whole.where(F.col("x.node") != F.col("y.node")).select("y", "x")
+    gains = whole.select("x", "y").union(reverse).groupBy(F.col("x.node").alias("node")).agg(
+        F.sum("y.weight").alias("gain"),
+        F.count_if(F.col("x.node") == F.col("y.node")).alias("itself"),
+        F.min("y.first").alias("partner"),
     )
+    below = levels.points.select("point", "weight", F.explode(path_to("node")).alias("node"))
+    links = F.col("gain") - F.col("itself") * F.col("weight")
+    per_point = lookup(below, store(gains), ["node"]).select("point", links.alias("links"), "partner")
+    # One partner holds a node's points together, and the first points tie it to all its other partners.
+    return per_point.union(whole.select("x.first", F.lit(0), "y.first"))
 
 
 def _summarise(ids, weights, other_ids, other_weights, linked) -> Iterator[tuple[int, int, int]]:
