@@ -57,6 +57,21 @@ def test_the_best_paths_equal_those_of_a_walk(spark):
     assert set(found) == brute_force(messages, 3)
 
 
+def test_the_replies_to_one_message_are_spread_over_tasks(spark, split_plans):
+    # Made-up messages: a question with 300 answers.
+    messages = [(None, 0, None, "user", "?", 0.0)]
+    messages += [(None, number, 0, "assistant", str(number), number % 7.0) for number in range(1, 301)]
+    table = frame(spark, messages, MESSAGES)
+    links = ["struct(conv_id) AS tree", "message_id", "parent_id AS up"]
+    nodes = table.selectExpr(*links, "0L AS body", "0L AS depth", "score AS total")
+    replies = reply_trees._climb(nodes)[-1].rows.where("depth = 1")
+    per_task = replies.selectExpr("input_file_name() AS task").groupBy("task").count()
+    assert max(count for _, count in tuples(per_task)) < 250
+    paths = reply_trees.best_paths(table, branches=3)
+    found = {(*row[:3], tuple(row[3])) for row in tuples(paths, "conv_id", "branch", "leaf_id", "turns.text")}
+    assert found == brute_force(messages, 3)
+
+
 def test_any_text_survives_the_template_and_opens_no_turn(spark):
     dice = random.Random(5)
     pieces = [*chat.CONTROL_STRINGS, "\\", "\n", "<", "|", ">", "[", "/s>", "🌱", "<|assistant|>\n", " "]

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidemark.llm.ordering import with_sum_before
+from tidemark.operators.joins import salted_join
 from tidemark.storage.scratch import Pinned, store
 
 _MESSAGE = ["tree", "message_id"]
@@ -34,7 +35,9 @@ def best_paths(messages: DataFrame, branches: int = 1) -> DataFrame:
     Ties go to the longer path, then to the smaller leaf id. A null score counts as 0, and a null
     `conv_id` names a conversation like any other. A message whose parent is null or missing is a root.
     Messages without an id, or in or below a cycle, lie on no path. Of rows that share an id, the one
-    with the highest score holds. Other columns are ignored. A path must fit a row; a tree need not.
+    with the highest score holds. Other columns are ignored. No rows give none.
+
+    A path must fit a row; a tree need not. The replies to one message may be any share of all rows.
     """
     score = F.coalesce(F.nanvl(F.col("score").cast("double"), F.lit(0.0)), F.lit(0.0)).alias("score")
     body = F.xxhash64("role", "text").alias("body")
@@ -66,12 +69,14 @@ def _climb(nodes: DataFrame) -> list[Pinned]:
     """Level k gives each message the one 2^k steps `up`, or null beyond the root, and the sums below it."""
     climbing = F.count("up")
     levels = [store(nodes, climbing=climbing)]
+    widest = _widest(levels[0].rows)
     while levels[-1].measures["climbing"]:
         rows = levels[-1].rows
         above = rows.select(
             "tree", F.col("message_id").alias("up"), F.struct("up", "depth", "total").alias("above")
         )
-        climbed = rows.where(F.col("up").isNotNull()).join(above, ["tree", "up"], "left").select(
+        below = rows.where(F.col("up").isNotNull())
+        climbed = salted_join(below, above, ["tree", "up"], "left", at_most=widest).select(
             *_MESSAGE,
             "above.up",
             "body",
@@ -85,6 +90,12 @@ def _climb(nodes: DataFrame) -> list[Pinned]:
     return levels
 
 
+def _widest(nodes: DataFrame) -> int:
+    """A bound on the messages that lie equally far below any one: each but the first takes a fork."""
+    forks = nodes.groupBy("tree").agg((F.count("up") - F.count_distinct("up")).alias("forks"))
+    return (forks.agg(F.max("forks")).first()[0] or 0) + 1
+
+
 def _descend(leaves: DataFrame, levels: list[Pinned]) -> DataFrame:
     """All messages on the paths to `leaves`: from the longest jump down, each adds the one it jumps to."""
     steps = leaves
