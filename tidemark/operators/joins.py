@@ -70,7 +70,7 @@ def salted_join(
 ) -> DataFrame:
     """Like `lookup`, but always shuffled, which spreads dear work that follows the join over all tasks.
 
-    `at_most` bounds the number of `rows`, if known; few rows need not be searched for hot keys.
+    `at_most` bounds the `rows` of any one key, if known; with few, there is no search for hot keys.
     """
     is_small = at_most is not None and at_most <= tuning.task_rows(rows.sparkSession)
     hot = None if is_small else _hot_keys(rows, on)
