@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tests.llm.corpus import documents, edit_distance, prose, reworded
 from tests.support import bag, frame, plan_of, tuples
+from tidemark import tuning
 from tidemark.llm import edit_join, lines
 from tidemark.llm.edit_batches import ON_ARRAYS
 from tidemark.llm.edit_distance import banded_distance, piecewise_distance
@@ -203,3 +204,19 @@ def test_dropping_leaves_odd_rows_and_other_columns_alone(spark, kernels, stored
 
 def test_no_documents_have_no_repeats(spark, kernels):
     assert lines.drop_repeated_lines(documents(spark, []), kernels=kernels).isEmpty()
+
+
+def test_many_keys_are_sifted_in_passes_that_lose_no_match(spark, kernels):
+    dice, sifted = random.Random(8), []
+    originals = ["".join(dice.choices("abcdefgh ", k=length)) for length in range(60, 240)]
+    texts = [*originals, *(text + "#" * (len(text) // 30) for text in originals)]
+
+    def shared_keys(part, tolerance, steps):
+        sifted.append(part.rows.agg(F.sum(tolerance.edits(F.col("length")) + 1)).first()[0])
+        return kernels.shared_keys(part, tolerance, steps)
+
+    with tuning.applied(spark, {tuning.SIEVE_KEYS: "1100"}):
+        watched = kernels._replace(shared_keys=shared_keys)
+        repeats = lines.repeated_lines(documents(spark, [*enumerate(texts)]), kernels=watched)
+    assert sorted(tuples(repeats, "doc_id")) == [(doc_id,) for doc_id in range(180, 360)]
+    assert max(sifted) < 1250 < sum(sifted)
