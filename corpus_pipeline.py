@@ -51,6 +51,7 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 def assign_shards(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Add or replace `shard` and `slot`; within a shard, slots rise in training order.
 
+    The repeats that mixing made of a text share a shard, so no other shard trains on that text.
     Every row stays as it is, whether its text is null, or its id repeats or is null.
     """
     return queries.with_shards(docs)

@@ -124,3 +124,12 @@ def test_rows_that_share_an_id_or_have_none_keep_their_own_texts(spark, any_plan
     # One and a half times a source takes each of its rows once or twice.
     mixed = bag(corpus_pipeline.mix_sources(spark, docs, ""), *columns)
     assert all(times <= mixed[row] <= 2 * times for row, times in Counter(rows).items())
+
+
+def test_the_repeats_that_mixing_makes_share_a_shard(spark):
+    dice = random.Random(16)
+    rows = [(number, prose(dice, 10), "en", "web") for number in range(600)]
+    sharded = corpus_pipeline.assign_shards(spark, frame(spark, rows + rows[:300], DOCUMENTS), "")
+    places = tuples(sharded, "doc_id", "shard")
+    assert (len(places), len(set(places))) == (900, 600)
+    assert {shard for _, shard in places} == set(range(24))
