@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tidemark.functions.columns import column
 from tidemark.operators.joins import narrowed
-from tidemark.operators.ordering import OrderedGroups, neighbour, running_sum
+from tidemark.operators.ordering import OrderedGroups, in_hot_group, neighbour, running_sum, successor
 from tidemark.storage.scratch import pin
 
 
@@ -41,30 +41,60 @@ def history_changes(
     A row opens a version when its `values` differ from those of the key's row before it. Of rows
     with one cursor, the greatest in `tie_break` counts. All rows must be newer than the history,
     which may still hold the open form of versions that were closed later.
+
+    One shuffle and one sort settle ties, find each key's current version and number the new ones. Only
+    keys with too many rows for a task are reduced first, and then cut into slices.
     """
-    latest = pin(
-        newest_rows(rows, [*key, cursor], tie_break).select(
+    rest = [name for name in rows.columns if name not in (*key, cursor, *tie_break)]
+    ties = {name: name if name in values else f"_tie_{no}" for no, name in enumerate([*tie_break, *rest])}
+    fresh = pin(
+        rows.select(
             *key,
             F.lit(None).cast("long").alias("version_no"),
             *values,
             column(cursor).alias("valid_from"),
+            *(column(name).alias(alias) for name, alias in ties.items() if name not in values),
         )
     )
-    timeline = latest.rows
+    timeline, order = fresh.rows, ["valid_from", *ties.values()]
     if history is not None:
         unclosed = history.where(F.col("valid_to").isNull()).drop("valid_to")
-        current = newest_rows(narrowed(unclosed, latest.select(*key)), key, ["version_no"])
-        timeline = timeline.unionByName(current)
+        timeline = timeline.unionByName(narrowed(unclosed, fresh.select(*key)), allowMissingColumns=True)
+
+    is_hot = in_hot_group(fresh.rows, key, fresh.count)
+    if is_hot is None:
+        return _versions(_counting(timeline, key, order), values)
+    ordinary = _versions(_counting(timeline.where(~is_hot), key, order), values)
+    return ordinary.unionByName(_versions(_counting_in_slices(timeline.where(is_hot), key, order), values))
+
+
+def _is_stored() -> Column:
+    return F.col("version_no").isNotNull()
+
+
+def _counting(timeline: DataFrame, key: Sequence[str], order: Sequence[str]) -> OrderedGroups:
+    """The rows that count: each key's last stored version, and its last row of each cursor."""
+    own = F.struct("valid_from", _is_stored().alias("is_stored"))
+    is_superseded = F.col("_next.is_stored") | F.col("_next.valid_from").eqNullSafe(F.col("valid_from"))
+    followed = OrderedGroups(timeline, key, order).with_running(_next=successor(own))
+    return followed.where(F.col("_next").isNull() | ~is_superseded)
+
+
+def _counting_in_slices(timeline: DataFrame, key: Sequence[str], order: Sequence[str]) -> OrderedGroups:
+    """Like `_counting`, for keys that are too large for a task."""
+    latest = newest_rows(timeline.where(~_is_stored()), [*key, "valid_from"], order[1:])
+    current = newest_rows(timeline.where(_is_stored()), key, ["version_no"])
+    return OrderedGroups.sliced(latest.unionByName(current), key, ["valid_from"])
+
 
+def _versions(counting: OrderedGroups, values: Sequence[str]) -> DataFrame:
     content = F.struct(*map(column, values))
-    is_stored = F.col("version_no").isNotNull()
     step = F.coalesce("version_no", F.lit(1))
     return (
-        OrderedGroups.of(timeline, key, ["valid_from"], at_most=latest.count + 1)
-        .with_running(_before=neighbour(content))
+        counting.with_running(_before=neighbour(content))
         .where(~F.col("_before").eqNullSafe(content))
-        .with_running(_versions=running_sum(step), valid_to=neighbour(F.col("valid_from"), after=True))
-        .rows.where(~is_stored | F.col("valid_to").isNotNull())
+        .with_running(_versions=running_sum(step), valid_to=successor(F.col("valid_from")))
+        .rows.where(~_is_stored() | F.col("valid_to").isNotNull())
         .withColumn("version_no", F.col("_versions") + step)
-        .drop("_before", "_versions")
+        .select(*counting.by, "version_no", *values, "valid_from", "valid_to")
     )
