@@ -43,6 +43,22 @@ def plan_of(rows: DataFrame) -> str:
     return rows._jdf.queryExecution().executedPlan().toString()
 
 
+def rows_moved(spark, group: str) -> int:
+    """The rows that all stages of a job group have read from files or written to shuffles.
+
+    A long session soon forgets the stages that it skipped. Those that ran must all still be known.
+    """
+    context = spark.sparkContext._jsc.sc()
+    context.listenerBus().waitUntilEmpty()
+    tracker, store, stages = spark.sparkContext.statusTracker(), context.statusStore(), {}
+    for job in tracker.getJobIdsForGroup(group):
+        known = [number for number in tracker.getJobInfo(job).stageIds if tracker.getStageInfo(number)]
+        stages |= {number: store.lastStageAttempt(number) for number in known}
+        completed = sum(stages[number].status().name() == "COMPLETE" for number in known)
+        assert completed >= store.job(job).numCompletedStages()
+    return sum(stage.inputRecords() + stage.shuffleWriteRecords() for stage in stages.values())
+
+
 def open_tables(folder: str) -> duckdb.DuckDBPyConnection:
     connection = duckdb.connect()
     for path in Path(folder).glob("*.parquet"):

@@ -5,7 +5,7 @@ import uuid
 
 import pytest
 
-from tests.support import frame, tuples
+from tests.support import frame, rows_moved, tuples
 from tidemark import ChunkFolders, Ledger, Position, Source
 from tidemark.fleet import sources
 from tidemark.queries.tables import SCHEMAS
@@ -113,3 +113,22 @@ def test_database_tables_are_read_and_fail_one_by_one(spark, place, launch):
         "job1": "committed", "job2": "unreadable", "job3": "no_source"
     }
     assert delivered(place) == [("job1", "0", 20), ("job1", "1", 10)]
+
+
+def test_records_behind_the_offset_are_never_shuffled(spark, place, tmp_path, launch, split_plans):
+    write(tmp_path, **{"long/1.csv": b"id,at\n" + b"".join(b"x,%d\n" % at for at in range(20_002))})
+    Ledger(place / "ledger").commit("long", None, Position(19_999))
+    spark.sparkContext.setLocalProperty("spark.jobGroup.id", "sifted")
+    try:
+        report = launch(csv_job("long"))
+    finally:
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    assert rows_moved(spark, "sifted") < 2000
+    assert tuples(report.jobs, "status", "rows_in", "new_offset") == [("committed", 2, 20_001)]
+
+
+def test_records_of_several_lines_reach_every_reading_of_their_file(place, tmp_path, launch):
+    write(tmp_path, **{"a/1.csv": b'id,at,seen\n"x\ny",1,7\n', "a/2.csv": b'id,at,seen\n"z",2,8\n'})
+    launch(csv_job("by_at", "a"), csv_job("by_seen", "a", cursor="seen"), multi_line=True)
+    expected = [("by_at", "x\ny", 1), ("by_at", "z", 2), ("by_seen", "x\ny", 7), ("by_seen", "z", 8)]
+    assert delivered(place) == expected

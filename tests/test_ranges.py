@@ -6,7 +6,7 @@ from datetime import datetime, timedelta
 
 from pyspark.sql import functions as F
 
-from tests.support import HIGHEST, LOWEST, bag, frame
+from tests.support import HIGHEST, LOWEST, bag, frame, rows_moved
 from tidemark.fleet.delivery import late_records
 from tidemark.operators.ranges import at_or_below, in_boxes
 
@@ -45,19 +45,6 @@ def test_rows_meet_the_boxes_that_hold_them(spark, any_plan):
     )
 
 
-def rows_moved(spark):
-    """The rows that all stages so far have read from files or written to shuffles."""
-    context = spark.sparkContext._jsc.sc()
-    context.listenerBus().waitUntilEmpty()
-    tracker, store = spark.sparkContext.statusTracker(), context.statusStore()
-    numbers = {
-        number for job in tracker.getJobIdsForGroup("late") for number in tracker.getJobInfo(job).stageIds
-    }
-    return sum(
-        stage.inputRecords() + stage.shuffleWriteRecords() for stage in map(store.lastStageAttempt, numbers)
-    )
-
-
 def test_a_thousand_jobs_on_a_feed_do_not_multiply_its_rows(spark):
     def at(minute):
         return datetime(2024, 1, 1) + timedelta(minutes=minute)
@@ -81,4 +68,4 @@ def test_a_thousand_jobs_on_a_feed_do_not_multiply_its_rows(spark):
         assert bag(late, "arrived_at") == {(at(5600),): 100, (at(9000),): 500, (at(10_001),): 501}
     finally:
         spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
-    assert rows_moved(spark) < 1000 * len(records) / 10
+    assert rows_moved(spark, "late") < 1000 * len(records) / 10

@@ -89,9 +89,8 @@ def launch_from_settings(
         _read(source, readings.where(F.col("source_type") == kind), columns)
         for kind, source in sources.items()
     ]
-    parts, records = (reduce(DataFrame.unionByName, frames) for frames in zip(*opened))
-    records = store(records).rows
-    judged = store(_judged(states, parts, records, list(sources)), unreadable=F.count("fault"))
+    parts, records, unusable = (reduce(DataFrame.unionByName, frames) for frames in zip(*opened))
+    judged = store(_judged(states, parts, unusable, list(sources)), unreadable=F.count("fault"))
     if judged.measures["unreadable"]:
         log.warning(
             "some sources cannot be read, such as those of %s",
@@ -99,7 +98,7 @@ def launch_from_settings(
         )
 
     values = (F.col("values")[place].alias(own) for place, own in enumerate(columns))
-    pending = records.dropna(subset="ts").select("feed_id", *values, "ts")
+    pending = records.select("feed_id", *values, "ts")
     outcomes = launch_all(
         judged.rows, pending, ledger, output, transform, (), F.col("flaw").isNull(), standing
     )
@@ -113,12 +112,15 @@ def launch_from_settings(
             "fault.file_path",
             F.coalesce("fault.fault", "error").alias("error"),
         ),
-        records.dropna(subset="left_out").select("left_out.*"),
+        unusable.dropna(subset="left_out").select("left_out.*"),
     )
 
 
-def _read(source: Source, readings: DataFrame, columns: Sequence[str]) -> tuple[DataFrame, DataFrame]:
-    """Each reading's parts, and of their records the pending ones, those left out, and the faults."""
+def _read(source: Source, readings: DataFrame, columns: Sequence[str]) -> tuple[DataFrame, ...]:
+    """Each reading's parts, their pending records, and the unusable ones: those left out, and the faults.
+
+    A part takes its readings along to the task that opens it, so records are sifted without a shuffle.
+    """
     family = source.load_each(readings.select("name", "header").distinct())
     names = F.when(F.col("header"), F.col("columns")) if source.columns is None else F.lit(
         list(source.columns)
@@ -136,29 +138,41 @@ def _read(source: Source, readings: DataFrame, columns: Sequence[str]) -> tuple[
     parts = store(parts.drop("columns"))
     sound = parts.reduced(parts.rows.where(F.col("has_cursor") & F.col("fault").isNull()).drop("fault"))
 
-    files = family.parts.join(sound.rows.select("file_id"), "file_id", "left_semi")
+    reading = F.struct("feed_id", "header", "passed", "places")
+    wanted = sound.rows.groupBy("file_id").agg(F.collect_list(reading).alias("readings"))
     is_header = F.coalesce(F.col("header") & F.col("opens_file"), F.lit(False))
-    read = lookup(family.read(files), sound, ["file_id"]).where(~is_header)
+    read = family.read(family.parts.join(wanted, "file_id"), ["readings"])
+    read = read.select("*", F.inline("readings")).where(~is_header)
     cursor, *values = (family.value(F.get("fields", F.col("places")[no])) for no in range(len(columns) + 1))
     ts, fault = F.col("ts"), F.when(F.col("fault").isNotNull(), F.struct("file_path", "fault")).alias("fault")
     reason = F.when(F.col("fields").isNull(), "bad_quoting").otherwise("bad_cursor").alias("reason")
+    kept = compute_once(read, "ts", parse_cursor(cursor)).where(ts.isNull() | is_past(ts, F.col("passed")))
+    records = store(
+        kept.select(
+            "feed_id",
+            ts,
+            F.when(ts.isNotNull(), F.array(*values)).alias("values"),
+            F.when(ts.isNull(), F.struct("file_id", "line_text", reason, "fault")).alias("unusable"),
+        )
+    ).rows
+
+    origins = sound.select("feed_id", "file_id", "source_type", "name", "cursor", "file_path")
     left_out = F.struct(
-        "source_type", F.col("name").alias("source"), "cursor", "file_path", "line_text", reason
+        "source_type", F.col("name").alias("source"), "cursor", "file_path", "line_text", "reason"
     )
-    kept = compute_once(read, "ts", parse_cursor(cursor)).where(ts.isNull() | is_past(ts, F.col("passed")))
-    records = kept.select(
-        "feed_id",
-        ts,
-        F.when(ts.isNotNull(), F.array(*values)).alias("values"),
-        F.when(ts.isNull() & F.col("fault").isNull(), left_out).alias("left_out"),
-        fault,
+    unusable = records.where(ts.isNull()).select("feed_id", "unusable.*")
+    return (
+        parts.rows.select("feed_id", "has_cursor", fault),
+        records.where(ts.isNotNull()).drop("unusable"),
+        lookup(unusable, origins, ["feed_id", "file_id"]).select(
+            "feed_id", F.when(F.col("fault").isNull(), left_out).alias("left_out"), fault
+        ),
     )
-    return parts.rows.select("feed_id", "has_cursor", fault), records
 
 
-def _judged(jobs: DataFrame, parts: DataFrame, records: DataFrame, types: list[str]) -> DataFrame:
+def _judged(jobs: DataFrame, parts: DataFrame, unusable: DataFrame, types: list[str]) -> DataFrame:
     """Add the `flaw` that keeps a job from launching, its source's first `fault`, and `rows_invalid`."""
-    findings = parts.unionByName(records.where(F.col("ts").isNull()).select("feed_id", "fault"), True)
+    findings = parts.unionByName(unusable.select("feed_id", "fault"), True)
     found = findings.groupBy("feed_id").agg(
         F.min("has_cursor").alias("has_cursor"),
         F.min("fault").alias("fault"),
