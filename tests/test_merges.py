@@ -3,7 +3,11 @@
 import re
 from collections import Counter
 
+from pyspark.sql import functions as F
+
 from tests.support import bag, frame, plan_of
+from tidemark.functions.positions import Order, Position
+from tidemark.operators.chunking import cut_chunk, survey
 from tidemark.operators.merges import history_changes
 
 
@@ -30,3 +34,23 @@ def test_ties_and_superseded_versions_do_not_count(spark, any_plan):
 def test_a_chunk_is_shuffled_and_sorted_once(spark):
     steps = Counter(re.findall(r"Exchange hash|Sort ", plan_of(changes(spark))))
     assert steps == {"Exchange hash": 1, "Sort ": 1}
+
+
+def test_a_large_chunk_is_merged_without_a_copy(spark, split_plans):
+    stored = frame(spark, [], "id long, version_no long, name string, valid_from long, valid_to long")
+    rows = spark.range(4).select("id", F.lit("x").alias("name"), F.col("id").alias("ts"))
+    found = history_changes(stored, rows, ["id"], ["name"], "ts", [])
+    assert "ExistingRDD" not in plan_of(found) and "Range" in plan_of(found)
+    assert bag(found) == Counter((no, 1, "x", no, None) for no in range(4))
+
+
+def test_the_end_of_a_large_chunk_is_found_in_its_staged_copy(spark, split_plans):
+    rows, order = spark.range(10_000).toDF("ts"), Order("ts")
+    unreadable = rows.where(F.raise_error("the source was searched again").isNull())
+
+    def stage(_near, counted):
+        assert 5000 <= counted < 5100
+        return rows.where(F.col("ts") < counted)
+
+    chunk = cut_chunk(unreadable, order, None, 5000, surveyed=survey(rows, order, None), stage=stage)
+    assert (chunk.end, chunk.rows_in, chunk.rows.count()) == (Position(4999), 5000, 5000)

@@ -3,13 +3,15 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from dataclasses import replace
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tidemark import tuning
 from tidemark.functions.columns import column
 from tidemark.operators.joins import narrowed
-from tidemark.operators.ordering import OrderedGroups, in_hot_group, neighbour, running_sum, successor
+from tidemark.operators.ordering import OrderedGroups, neighbour, running_sum, successor, survey_groups
 from tidemark.storage.scratch import pin
 
 
@@ -43,25 +45,27 @@ def history_changes(
     which may still hold the open form of versions that were closed later.
 
     One shuffle and one sort settle ties, find each key's current version and number the new ones. Only
-    keys with too many rows for a task are reduced first, and then cut into slices.
+    keys with too many rows for a task are reduced first, and then cut into slices. A large chunk is not
+    copied: its keys are read once beforehand, to find those.
     """
     rest = [name for name in rows.columns if name not in (*key, cursor, *tie_break)]
     ties = {name: name if name in values else f"_tie_{no}" for no, name in enumerate([*tie_break, *rest])}
-    fresh = pin(
-        rows.select(
-            *key,
-            F.lit(None).cast("long").alias("version_no"),
-            *values,
-            column(cursor).alias("valid_from"),
-            *(column(name).alias(alias) for name, alias in ties.items() if name not in values),
-        )
+    timeline = rows.select(
+        *key,
+        F.lit(None).cast("long").alias("version_no"),
+        *values,
+        column(cursor).alias("valid_from"),
+        *(column(name).alias(alias) for name, alias in ties.items() if name not in values),
     )
-    timeline, order = fresh.rows, ["valid_from", *ties.values()]
+    order = ["valid_from", *ties.values()]
+    key_bytes, is_hot = survey_groups(timeline, key)
     if history is not None:
         unclosed = history.where(F.col("valid_to").isNull()).drop("valid_to")
-        timeline = timeline.unionByName(narrowed(unclosed, fresh.select(*key)), allowMissingColumns=True)
+        if key_bytes <= tuning.broadcast_bytes(rows.sparkSession):
+            fresh = pin(timeline)
+            timeline, unclosed = fresh.rows, narrowed(unclosed, replace(fresh.select(*key), size=key_bytes))
+        timeline = timeline.unionByName(unclosed, allowMissingColumns=True)
 
-    is_hot = in_hot_group(fresh.rows, key, fresh.count)
     if is_hot is None:
         return _versions(_counting(timeline, key, order), values)
     ordinary = _versions(_counting(timeline.where(~is_hot), key, order), values)
