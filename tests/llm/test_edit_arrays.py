@@ -8,7 +8,8 @@ import pytest
 
 from tests.llm.corpus import edit_distance
 from tests.llm.test_lines import LETTERS, mistyped
-from tidemark.llm.edit_arrays import Lines, are_within
+from tidemark.llm import edit_arrays, edit_batches
+from tidemark.llm.edit_arrays import Lines, are_within, match_earlier
 from tidemark.llm.segments import Tolerance
 
 
@@ -63,3 +64,43 @@ def test_an_edit_flips_six_parity_bits_at_most():
     others = [mistyped(dice, one, 1) for one in ones]
     flips = Lines(pa.array(ones)).parities(16) ^ Lines(pa.array(others)).parities(16)
     assert np.bitwise_count(flips.view(np.uint64)).sum(axis=1).max() == 6
+
+
+@pytest.mark.parametrize("pairs_at_once", [7, 10_000])
+def test_owners_match_the_earlier_holders_of_their_tile(monkeypatch, pairs_at_once):
+    monkeypatch.setattr(edit_arrays, "_PAIRS_AT_ONCE", pairs_at_once)
+    dice, base = random.Random(5), "ab cé ba🌱 cab abc éa"
+    texts = [mistyped(dice, base, dice.randrange(1, 6)) for _ in range(200)]
+    tiles, owns = sorted(dice.choices([-4, 0, 9], k=200)), dice.choices([True, False], k=200)
+
+    def match(one, other):
+        allowed = min(len(texts[one]), len(texts[other])) // 8
+        is_paired = owns[one] and not owns[other] and tiles[one] == tiles[other]
+        return is_paired and edit_distance(texts[one], texts[other]) <= allowed
+
+    expected = [any(match(one, other) for other in range(one)) for one in range(200)]
+    assert 15 < sum(expected) < sum(owns) - 15
+    found = match_earlier(pa.array(texts), np.array(tiles), np.array(owns), Tolerance(None, 8), 16)
+    assert found.tolist() == expected
+
+
+def test_near_copies_are_verified_once_each(monkeypatch):
+    verify, verified = edit_arrays._are_within, []
+
+    def counted(lines, one, other, edits):
+        verified.extend(one)
+        return verify(lines, one, other, edits)
+
+    monkeypatch.setattr(edit_arrays, "_are_within", counted)
+    story = random_text(random.Random(6), 200)
+    texts, owns = pa.array([f"{story} {number // 2}" for number in range(1000)]), np.arange(1000) % 2 == 0
+    assert match_earlier(texts, np.zeros(1000), owns, Tolerance(), 16).sum() == len(verified) == 499
+
+
+@pytest.mark.parametrize("size", [1, 2, 3, 5, 20])
+def test_no_tile_is_divided_between_batches(size):
+    rows = pa.record_batch({"tile": [-1, 2, 2, 2, 2, 2, 2, 3, 4, 4, 4, 4]})
+    batches = edit_batches._whole_tiles(rows[start : start + size] for start in range(0, len(rows), size))
+    numbers = [batch["tile"].to_pylist() for batch in batches]
+    assert sum(numbers, []) == rows["tile"].to_pylist()
+    assert sum(len(set(some)) for some in numbers) == 4

@@ -175,6 +175,19 @@ def test_neither_form_letters_nor_near_copies_are_verified_pair_by_pair(spark, k
     assert sum(count for _, columns, count in stored_steps if "other_id" in columns) < 25 * len(texts)
 
 
+def test_near_misses_store_rows_by_the_line_and_not_by_the_pair(spark, kernels, stored_steps):
+    dice = random.Random(9)
+    base, texts = "".join(dice.choices("abcdefgh ", k=120)), []
+    for number in range(200):
+        # Made-up lines, each spoilt with five letters of its own where four edits are allowed.
+        place = dice.randrange(115)
+        texts.append(base[:place] + chr(0x4E00 + number) * 5 + base[place + 5 :])
+    texts += [f"{text}!" for text in texts[::10]]
+    repeats = lines.repeated_lines(documents(spark, [*enumerate(texts)]), kernels=kernels)
+    assert sorted(tuples(repeats, "doc_id")) == [(doc_id,) for doc_id in range(200, 220)]
+    assert max(count for *_, count in stored_steps) < 25 * len(texts)
+
+
 def test_dropping_leaves_odd_rows_and_other_columns_alone(spark, kernels, stored_steps):
     long = "long " * 20_000
     rows = [
