@@ -36,6 +36,15 @@ def all_pairs_groups(vectors):
     return [(row, linked[row].sum(), first, row == first) for row, first in groups.items()]
 
 
+def tree_of(points, threshold=0.9):
+    return CoverTree.build(np.arange(len(points)), np.ones(len(points)), points, threshold)
+
+
+def linked_ids(tree, other, threshold=0.9):
+    rows, columns, linked = tree.links(other, threshold)
+    return {(tree.ids[rows[row]], other.ids[columns[column]]) for row, column in np.argwhere(linked)}
+
+
 def traversed(spark, vectors, block_rows):
     """How many pairs of blocks stay open, and how many pairs of nodes link whole."""
     rows = [(point, 1, vector.tobytes()) for point, vector in enumerate(unit(vectors))]
@@ -113,6 +122,40 @@ def test_levels_nest_and_halve():
             assert (tree.owner[level - 1, owner] == tree.owner[level - 1]).all()
 
 
+def test_a_tree_that_meets_itself_opens_only_points_with_a_neighbour():
+    apart = np.random.default_rng(4).normal(size=(300, 64))
+    tree = tree_of(unit(np.vstack([apart, apart[0] + 0.01, 2 * apart[1]])))
+    rows, columns, _ = tree.links(tree, 0.9)
+    assert sorted(tree.ids[rows]) == sorted(tree.ids[columns]) == [0, 1, 300, 301]
+    assert {(a, b) for a, b in linked_ids(tree, tree) if a < b} == {(0, 300), (1, 301)}
+
+
+def test_a_wide_node_does_not_make_all_other_points_meet_again(monkeypatch):
+    def with_wide_node(seed):
+        points = unit(np.random.default_rng(seed).normal(size=(500, 64)))
+        return tree_of(unit(np.vstack([points, points[0] + points[1]])))
+
+    tree, other, measured = with_wide_node(6), with_wide_node(7), []
+    assert min(tree.radius.max(), other.radius.max()) > 1.5 * REACH
+
+    def counted_chord(cosines):
+        measured.append(np.size(cosines))
+        return chord(cosines)
+
+    monkeypatch.setattr("tidemark.llm.cover_tree.chord", counted_chord)
+    assert not linked_ids(tree, other)
+    assert sum(measured) < 10 * len(tree.ids)
+
+
+@pytest.mark.parametrize("threshold", [0.9, 0.999999])
+def test_links_are_decided_in_double_precision(threshold):
+    axes = np.linalg.qr(np.random.default_rng(5).normal(size=(400, 400)))[0]
+    cosines = threshold + np.tile([1e-12, -1e-12], 100)[:, None]
+    turned = cosines * axes[:200] + np.sqrt(1 - cosines**2) * axes[200:]
+    found = linked_ids(tree_of(axes[:200], threshold), tree_of(turned, threshold), threshold)
+    assert found == {(row, row) for row in range(0, 200, 2)}
+
+
 def test_unusable_vectors_link_with_nothing(spark):
     unusable = [None, [], [0.0, 0.0], [1.0, None], [math.nan, 1.0], [math.inf, 0.0]] * 2
     rows = [*enumerate(unusable), (20, [1e300, 0.0]), (21, [1e-300]), (21, [1e-300]), (None, [1.0, 0.0])]

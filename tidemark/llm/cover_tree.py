embedding_groups: keep far points out of the block traversal

Symptom: Comparing two blocks of vectors cost many times one product of their matrices, even where hardly any vectors link.
Evidence: On 51,282 vectors the traversal stage took 21 task seconds, nearly half of the query. One wide node, or a block meeting itself, let all points pass the first level, and all their pairs were then bounded again on five levels.
Fix: Nodes of one point are traversed apart from wider ones and no longer count as near themselves. Only open pairs are bounded. The first screen runs in single precision with its worst rounding allowed for; links are still decided in double precision.
Effect, together with 4 more commits on this code: at 0.6 GB of input CPU 461 -> 279 s, shuffle 0.31 -> 0.31 GB, spill 0.00 -> 0.00 GB, read 0.24 -> 0.24 GB, longest task 10 -> 3 s, peak JVM execution memory of a task 6711 -> 6711 MB; at 6 GB of input CPU 13077 -> 2535 s, shuffle 20.11 -> 20.11 GB, spill 0.00 -> 0.00 GB, read 4.43 -> 4.43 GB, longest task 81 -> 67 s, peak JVM execution memory of a task 470 -> 470 MB; with hot keys, at 0.6 GB of input CPU 305 -> 417 s, shuffle 0.23 -> 0.23 GB, spill 0.00 -> 0.00 GB, read 0.28 -> 0.29 GB, longest task 6 -> 4 s, peak JVM execution memory of a task 6711 -> 6711 MB.

@@ -5,6 +5,7 @@ from __future__ import annotations
 import io
 from collections.abc import Collection
 from dataclasses import dataclass
+from itertools import product
 from typing import Self
 
 import numpy as np
@@ -142,31 +143,73 @@ class CoverTree(_Arrays):
     def links(self, other: CoverTree, threshold: float) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Some points of each tree and a matrix of which of them link. No other points link.
 
+        Where a tree meets itself, a point that links only with itself may be left out.
+
+        Nodes of one point are traversed apart from larger ones. A wide node is near very many points,
+        which would otherwise all stay in the matrix and meet each other again on the next level.
+        """
+        parts = [
+            self._links_below(other, rows, columns, threshold)
+            for rows, columns in product(self._first_centres(), other._first_centres())
+        ]
+        rows, columns = (np.unique(np.concatenate([part[side] for part in parts])) for side in (0, 1))
+        linked = np.zeros((len(rows), len(columns)), bool)
+        for some_rows, some_columns, found in parts:
+            linked[np.ix_(rows.searchsorted(some_rows), columns.searchsorted(some_columns))] = found
+        return rows, columns, linked
+
+    def _first_centres(self) -> tuple[np.ndarray, np.ndarray]:
+        """The first level's centres that cover only themselves, and those that cover more."""
+        sizes = np.bincount(self.owner[0])
+        return np.flatnonzero(sizes == 1), np.flatnonzero(sizes > 1)
+
+    def _links_below(
+        self, other: CoverTree, rows: np.ndarray, columns: np.ndarray, threshold: float
+    ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Like `links`, for the points below some centres of the first level.
+
         Level by level, a pair of nodes is dropped if their radii cannot bridge the gap between their
         centres, is accepted whole if even their farthest points are close enough, or else is opened.
         """
         reach = chord(threshold)
-        rows, columns = np.unique(self.owner[0]), np.unique(other.owner[0])
-        cosines = self.points[rows] @ other.points[columns].T
-        near_rows = (
-            chord(cosines.max(axis=1)) - self.radius[0, rows] - other.radius[0].max() <= reach + MARGIN
-        )
-        near_columns = (
-            chord(cosines.max(axis=0)) - other.radius[0, columns] - self.radius[0].max() <= reach + MARGIN
-        )
-        rows, columns = rows[near_rows], columns[near_columns]
+        rows, columns = self._near_centres(other, rows, columns, reach)
         state = np.full((len(rows), len(columns)), _OPEN, np.int8)
         for level in range(_LEVELS):
-            gap = chord(self.points[rows] @ other.points[columns].T)
-            spread = self.radius[level, rows][:, None] + other.radius[level, columns] + MARGIN
-            state[(state == _OPEN) & (gap - spread > reach)] = _APART
-            state[(state == _OPEN) & (gap + spread <= reach)] = _LINKED
+            is_open = state == _OPEN
+            gap = chord((self.points[rows] @ other.points[columns].T)[is_open])
+            spread = (self.radius[level, rows][:, None] + other.radius[level, columns])[is_open] + MARGIN
+            verdicts = np.full(len(gap), _OPEN, np.int8)
+            verdicts[gap - spread > reach] = _APART
+            verdicts[gap + spread <= reach] = _LINKED
+            state[is_open] = verdicts
             rows, row_parents = self._children(level, rows, state.any(axis=1))
             columns, column_parents = other._children(level, columns, state.any(axis=0))
-            state = state[np.ix_(row_parents, column_parents)]
+            state = state.take(row_parents, axis=0).take(column_parents, axis=1)
         close = self.points[rows] @ other.points[columns].T >= threshold
         return rows, columns, (state == _LINKED) | ((state == _OPEN) & close)
 
+    def _near_centres(
+        self, other: CoverTree, rows: np.ndarray, columns: np.ndarray, reach: float
+    ) -> tuple[np.ndarray, np.ndarray]:
+        """Of some centres of each tree's first level, those whose nodes may link with one on the other side.
+
+        All centres meet here, so this is done in single precision, and allows for its worst rounding.
+        """
+        cosines = self.points[rows].astype(np.float32) @ other.points[columns].astype(np.float32).T
+        rounding = (self.points.shape[1] + 2) * np.finfo(np.float32).eps
+        if other is self:
+            # Every node is near itself, but one of a single point has no link within.
+            alone = np.intersect1d(np.intersect1d(rows, columns), self._first_centres()[0])
+            cosines[rows.searchsorted(alone), columns.searchsorted(alone)] = -np.inf
+
+        def are_near(cosines: np.ndarray, own_radii: np.ndarray, other_radii: np.ndarray) -> np.ndarray:
+            gap = chord(cosines.max(axis=1, initial=-np.inf).astype(float) + rounding)
+            return gap - own_radii - other_radii.max(initial=0) <= reach + MARGIN
+
+        row_radii, column_radii = self.radius[0, rows], other.radius[0, columns]
+        near_rows = are_near(cosines, row_radii, column_radii)
+        return rows[near_rows], columns[are_near(cosines[near_rows].T, column_radii, row_radii[near_rows])]
+
     def _children(self, level: int, centres: np.ndarray, alive: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The next level's centres, or at last the points, below those alive; and each one's parent."""
         below = np.flatnonzero(np.isin(self.owner[level], centres[alive]))
