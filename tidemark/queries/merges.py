@@ -52,7 +52,7 @@ def incremental_history(spark: SparkSession, folder: str) -> DataFrame:
         History, key=PERSON_KEY, values=("first_name", "last_name"), cursor="ts", tie_break=NEWEST_BY[1:]
     )
     job = feed_job(Tables(spark, folder), _PARTS, ("feed_id", *RECORD, "arrived_at"), sink=sink)
-    job.drain()
+    job.drain(read_once=True)
     return job.delivered()
 
 
