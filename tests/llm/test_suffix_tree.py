@@ -5,10 +5,15 @@ import random
 import re
 from collections import Counter, defaultdict
 
+import numpy as np
+import pandas as pd
 import pytest
 
 from tests.llm.corpus import documents, prose
 from tests.support import nulls_first, tuples
+from tidemark import tuning
+from tidemark.llm import suffix_tree
+from tidemark.llm.packs import unpacked
 from tidemark.llm.suffix_tree import Growth, grow_tree, score_documents
 
 END = ""
@@ -115,6 +120,39 @@ def test_only_telling_contexts_become_nodes_and_unseen_text_gains_by_them(spark)
     assert dict(tuples(scores.selectExpr("doc_id", "score > base_score"))) == {1: True, 2: False}
 
 
+def shuffled_pairs(spark, monkeypatch, texts):
+    """The `context` and `bucket` of every pair of tokens that is sent off to be counted."""
+    waves, add_up = [], suffix_tree._frequent_grams
+
+    def watched(packs, *settings):
+        sent = packs.toArrow()
+        buckets = np.repeat([f"{len(waves)}/{no}" for no in sent["bucket"]], sent["records"].to_numpy())
+        waves.append(pd.DataFrame({"bucket": buckets, "context": unpacked(sent, "contexts")}))
+        return add_up(packs, *settings)
+
+    monkeypatch.setattr(suffix_tree, "_frequent_grams", watched)
+    with tuning.applied(spark, {tuning.TASK_ROWS: "100"}):
+        grow_tree(documents(spark, list(enumerate(texts))), Growth(depth=1, min_context=2, min_symbol=2))
+    return pd.concat(waves)
+
+
+def test_a_context_goes_to_one_bucket_unless_it_would_overfill_it(spark, monkeypatch):
+    dice = random.Random(3)
+    # Made-up text in which every third word is the same.
+    triples = [f"the {dice.randrange(600)} {dice.randrange(600)}" for _ in range(8000)]
+    texts = [" ".join(triples[start::40]) for start in range(40)]
+    pairs = shuffled_pairs(spark, monkeypatch, [*texts, None, ""])
+    *ordinary, hot = sorted(pairs.groupby("context")["bucket"].nunique())
+    assert set(ordinary) == {1} and hot > 4
+    assert pairs["bucket"].value_counts().max() < len(pairs) / 6
+
+
+def test_contexts_beyond_the_list_of_the_commonest_are_still_spread(spark, monkeypatch):
+    monkeypatch.setattr(suffix_tree, "_LISTED_CONTEXTS", 2)
+    homes = suffix_tree._Homes.of(spark.range(1, 4).selectExpr("id AS key", "id * 10000000 AS count"), 8)
+    assert set(homes.find(np.ones(1000, np.int64), np.arange(1000))) == set(range(8))
+
+
 def test_a_bare_root_scores_zero_and_no_documents_give_no_rows(spark):
     tree = grow_tree(documents(spark, []), Growth(depth=1))
     assert tuples(score_documents(documents(spark, [(1, "two words")]), tree)) == [(1, 3, 0, 0.0, 0.0)]

@@ -45,6 +45,10 @@ _BINS_PER_DOUBLING = 8
 _GRAMS_AT_ONCE = 1_000_000
 _ENTRIES_PER_BUCKET = 400_000
 
+# A common context is cut into pieces, of which a task could hold so many. Tasks get a list of the commonest.
+_PIECES_PER_TASK = 32
+_LISTED_CONTEXTS = 100_000
+
 # The two largest shuffles, those of all pairs of tokens and of all rare n-grams, are done half at a time,
 # which halves the disk that they need.
 _WAVES = 2
@@ -101,11 +105,8 @@ def grow_tree(docs: DataFrame, growth: Growth = Growth()) -> SuffixTree:
         for length in range(2, growth.depth + 2):
             shorter = _for_tasks(Sieve.of(frequent[-1].rows, frequent[-1].count, steps, is_context))
             waves = _WAVES if length == 2 else 1
-            buckets = (tokens // _grams_at_once(texts) // waves + 1) * waves
-            packs = (
-                _counted_in_packs(texts, length, shorter, range(wave, buckets, waves))
-                for wave in range(waves)
-            )
+            homes = _Homes.of(frequent[-1].rows, _buckets_for(tokens // waves, texts))
+            packs = (_counted_in_packs(texts, length, shorter, homes, wave, waves) for wave in range(waves))
             parts = [steps.store_summary(_frequent_grams(part, length, growth.min_symbol)) for part in packs]
             frequent.append(measure(reduce(DataFrame.union, (part.rows for part in parts))))
             shorter.destroy()
@@ -164,6 +165,36 @@ def _grams_at_once(rows: DataFrame) -> int:
     return min(_GRAMS_AT_ONCE, 40 * tuning.task_rows(rows.sparkSession))
 
 
+def _buckets_for(grams: int, rows: DataFrame) -> int:
+    """So many that they are half full on average, which leaves room for those that get more."""
+    return 2 * grams // _grams_at_once(rows) + 1
+
+
+@dataclass(frozen=True)
+class _Homes:
+    """The bucket in which each n-gram is counted.
+
+    Those of one context stay together, so that the context compresses away however many buckets there
+    are. A common context is salted by the suffix into as many `pieces` as its count calls for.
+    """
+
+    buckets: int
+    pieces: pd.Series
+    pieces_if_unlisted: int
+
+    @classmethod
+    def of(cls, contexts: DataFrame, buckets: int) -> _Homes:
+        needed = divide_up(F.col("count") * _PIECES_PER_TASK, _grams_at_once(contexts))
+        common = contexts.select("key", needed.alias("pieces")).where(F.col("pieces") > 1)
+        listed = common.orderBy(F.desc("pieces")).limit(_LISTED_CONTEXTS).toArrow()
+        pieces = pd.Series(listed["pieces"].to_numpy(), listed["key"].to_numpy())
+        return cls(buckets, pieces, pieces.min() if len(pieces) == _LISTED_CONTEXTS else 1)
+
+    def find(self, contexts: np.ndarray, suffixes: np.ndarray) -> np.ndarray:
+        pieces = self.pieces.reindex(contexts, fill_value=self.pieces_if_unlisted).to_numpy()
+        return bucket_of(gram_keys(contexts, suffixes % pieces), self.buckets)
+
+
 def _tallied(counts: np.ndarray | None = None, **columns: np.ndarray) -> list[np.ndarray]:
     """The distinct rows of some columns, and last the sum of their `counts`, which are 1 by default."""
     rows = pa.table(columns if counts is None else {**columns, "count": counts})
@@ -186,12 +217,14 @@ def _word_counts(texts: DataFrame) -> DataFrame:
     return counts.withColumns({"context": nothing, "suffix": nothing, "length": F.lit(1)})
 
 
-def _counted_in_packs(texts: DataFrame, length: int, shorter: Broadcast, buckets: range) -> DataFrame:
+def _counted_in_packs(
+    texts: DataFrame, length: int, shorter: Broadcast, homes: _Homes, wave: int, waves: int
+) -> DataFrame:
     """Partial counts of the n-grams of a `length`, given a sieve of the next `shorter` with contexts marked.
 
     An n-gram is no more frequent than its context or its suffix, so it is counted only if both may be.
     However common it is, it leaves a task once per batch of n-grams, so the buckets fill evenly.
-    Of all buckets below the end of their range, only those in it are counted.
+    The contexts are divided among `waves`, and only those of this `wave` are counted.
     """
     at_once = _grams_at_once(texts)
 
@@ -200,17 +233,18 @@ def _counted_in_packs(texts: DataFrame, length: int, shorter: Broadcast, buckets
         while grams.length < length - 1:
             grams.extend()
         grams.keep_extensible()
+        if waves > 1:
+            grams.keep(bucket_of(grams.keys[grams.places - 1], waves) == wave)
         grams.keep(may_hold(shorter.value, grams.keys[grams.places - 1], marked=True))
         grams.keep(may_hold(shorter.value, grams.keys[grams.places]))
-        both = grams.keys[np.stack([grams.places - 1, grams.places])]
-        return both.compress(bucket_of(gram_keys(*both), buckets.step) == buckets.start, axis=1)
+        return grams.keys[np.stack([grams.places - 1, grams.places])]
 
     def flushed(waiting: list[np.ndarray]) -> list[pa.RecordBatch]:
         contexts, suffixes = np.hstack(waiting)
         waiting.clear()
         contexts, suffixes, counts = _tallied(context=contexts, suffix=suffixes)
-        homes = bucket_of(gram_keys(contexts, suffixes), buckets.stop)
-        return packed(homes, contexts, contexts=contexts, suffixes=suffixes, counts=counts).to_batches()
+        buckets = homes.find(contexts, suffixes)
+        return packed(buckets, contexts, contexts=contexts, suffixes=suffixes, counts=counts).to_batches()
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         waiting = []
