@@ -153,6 +153,32 @@ def test_contexts_beyond_the_list_of_the_commonest_are_still_spread(spark, monke
     assert set(homes.find(np.ones(1000, np.int64), np.arange(1000))) == set(range(8))
 
 
+def test_only_entries_beyond_the_broadcast_are_shuffled_and_none_needs_a_copy(spark, monkeypatch):
+    rare = " ".join(map(str, range(100)))
+    docs = documents(spark, [(1, f"{rare} the the the")] * 100 + [(None, None), (2, "")] * 20)
+    tree = grow_tree(docs, Growth(depth=1, min_context=1000))
+    loads, entries, look_up = [], [], suffix_tree._look_up
+
+    def watched(packs, grams, *buckets):
+        loads.extend(load for _, load in packs.groupBy("bucket").sum("records").collect())
+        entries.append(grams.count())
+        return look_up(packs, grams, *buckets)
+
+    monkeypatch.setattr(suffix_tree, "_look_up", watched)
+    with tuning.applied(spark, {tuning.TASK_ROWS: "100", tuning.BROADCAST_BYTES: "100"}):
+        scores = Counter(tuples(score_documents(docs, tree), "doc_id", "n_tokens", "n_known"))
+        assert max(loads) <= suffix_tree._grams_at_once(docs) < sum(loads)
+    assert set(entries) == {100}
+    assert scores == {(1, 104, 104): 100, (None, 1, 1): 20, (2, 1, 1): 20}
+
+
+def test_unknown_words_that_pass_the_sieve_add_nothing(spark, monkeypatch):
+    tree = grow_tree(documents(spark, [(1, "salt")]), Growth(depth=1))
+    monkeypatch.setattr(suffix_tree.Sieve, "words", lambda _: ~np.zeros(16, np.uint64))
+    scores = score_documents(documents(spark, [(1, "salt and pepper")]), tree)
+    assert tuples(scores, "n_tokens", "n_known", "score") == [(4, 2, pytest.approx(math.log10(4 / 5**4)))]
+
+
 def test_a_bare_root_scores_zero_and_no_documents_give_no_rows(spark):
     tree = grow_tree(documents(spark, []), Growth(depth=1))
     assert tuples(score_documents(documents(spark, [(1, "two words")]), tree)) == [(1, 3, 0, 0.0, 0.0)]
