@@ -6,11 +6,11 @@ import numpy as np
 import pytest
 
 from tests.llm.corpus import smallest_reachable, with_clashes
-from tests.support import bag, frame, tuples
+from tests.support import bag, frame, plan_of, tuples
 from tidemark.llm.cover_levels import grow, node_pairs
 from tidemark.llm.cover_tree import CoverTree, Split, chord
 from tidemark.llm.embeddings import Closeness, near_duplicate_groups, near_duplicate_pairs
-from tidemark.storage.scratch import Steps
+from tidemark.storage.scratch import Steps, store
 
 REACH = Closeness().reach
 
@@ -167,5 +167,18 @@ def test_unusable_vectors_link_with_nothing(spark):
     }
 
 
+def test_copies_are_found_without_hashing_each_vector_as_text(spark):
+    vectors = store(table(spark, [(1, [0.1, 0.7]), (2, [0.1, 0.7]), (3, [0.7, 0.1])])).rows
+    groups = near_duplicate_groups(vectors)
+    assert sorted(tuples(groups)) == [(1, 1, 1, True), (2, 1, 1, False), (3, 0, 3, True)]
+    assert "md5(" not in plan_of(groups)
+
+
+def test_vectors_that_differ_in_one_bit_or_in_length_are_no_copies(spark):
+    vectors = [[1.0, 0.0], [1.0, -0.0], [1.0], [math.nextafter(1, 2), 0.0], [1.0, 0.0], [1.0, None], None]
+    found = near_duplicate_pairs(table(spark, enumerate(vectors)))
+    assert sorted(tuples(found)) == [(a, b) for a in range(4) for b in range(a + 1, 4)]
+
+
 def test_no_vectors_give_no_groups(spark):
     assert near_duplicate_groups(table(spark, [])).isEmpty()

@@ -31,6 +31,9 @@ from tidemark.llm.tasks import map_rows, map_stream
 from tidemark.operators.joins import lookup, sized
 from tidemark.storage.scratch import Pinned, Steps, store
 
+# Equal vectors are found by 128 bits: two hashes, each seeded with the name of its column.
+_DIGEST = ("digest_high", "digest_low")
+
 
 @dataclass(frozen=True)
 class Closeness:
@@ -114,17 +117,24 @@ def _distinct_points(vectors: DataFrame) -> tuple[DataFrame, Pinned]:
     vector = F.col("embedding").cast("array<double>")
     is_finite = F.forall(vector, lambda part: F.coalesce(F.abs(part) < math.inf, F.lit(False)))
     usable = F.col("vec_id").isNotNull() & is_finite & F.exists(vector, lambda part: part != 0)
-    digest = F.when(usable, F.unhex(F.md5(vector.cast("string")))).alias("digest")
-    rows = vectors.select(F.col("vec_id").cast("long"), vector.alias("vector"), digest)
-    distinct = rows.dropna(subset="digest").groupBy("digest").agg(
+    # Spark's hashes take -0.0 for 0.0, so the zeros are also hashed as text.
+    zeros = F.filter(vector, lambda part: part == 0).cast("string")
+    judged = vectors.select(
+        F.col("vec_id").cast("long"), vector.alias("vector"), usable.alias("usable"), zeros.alias("zeros")
+    )
+    rows = judged.withColumns(
+        {half: F.when(F.col("usable"), F.xxhash64(F.lit(half), "vector", "zeros")) for half in _DIGEST}
+    )
+    distinct = rows.where("usable").groupBy(*_DIGEST).agg(
         F.min("vec_id").alias("first"), count_rows().alias("weight"), F.first("vector").alias("vector")
     )
     # Ids may repeat, so points get numbers of their own; storing them makes those final.
     points = store(
         distinct.withColumn("point", F.monotonically_increasing_id()), dimensions=F.max(F.size("vector"))
     )
-    members = lookup(rows.drop("vector"), store(points.rows.select("digest", "point")), ["digest"], "left")
-    return members.drop("digest"), points
+    numbers = store(points.rows.select(*_DIGEST, "point"))
+    members = lookup(rows.select("vec_id", *_DIGEST), numbers, _DIGEST, "left")
+    return members.drop(*_DIGEST), points
 
 
 def _levels(points: Pinned, closeness: Closeness, steps: Steps) -> Levels:
